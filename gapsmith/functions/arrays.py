@@ -30,6 +30,24 @@ def indexes_where(items: Column, test: Callable[[Column], Column]) -> Column:
     return F.array_compact(F.transform(items, lambda item, index: F.when(test(item), index)))
 
 
+def running_totals(numbers: Column, block: int = 64) -> Column:
+    """0, then the sum of each leading part of ``numbers``, which should be a cheap expression.
+
+    Growing an array copies it, so the totals are grown a block at a time.
+    """
+
+    def grown(totals: Column, number: Column) -> Column:
+        return F.array_append(totals, F.element_at(totals, -1) + number)
+
+    def with_block(blocks: Column, start: Column) -> Column:
+        carried = F.slice(F.element_at(blocks, -1), -1, 1)
+        totals = F.aggregate(F.slice(numbers, start + 1, block), carried, grown)
+        return F.array_append(blocks, F.slice(totals, 2, block))
+
+    starts = F.sequence(F.lit(0), F.size(numbers), F.lit(block))
+    return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0))), with_block))
+
+
 def or_empty(items: Column) -> Column:
     """``items``, with an empty array in place of null."""
     return F.coalesce(items, F.array())

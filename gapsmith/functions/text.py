@@ -1,5 +1,7 @@
 """Text expressions. Positions are 0-based, and count code points unless their name says bytes."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,9 +34,21 @@ def has_extension(path: Column | str, *extensions: str) -> Column:
     return F.rlike(path, F.lit(rf"\.(?:{'|'.join(extensions)})\z"))
 
 
+def replaced(text: Column, replacements: Mapping[str, str]) -> Column:
+    """``text`` after each literal replacement in turn, which is far cheaper than a regular expression."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII ``character`` occurs in ``text``."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def newline_count(text: Column | str) -> Column:
     """The number of LF in ``text``."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    return occurrences(text, "\n")
 
 
 def strip(text: Column) -> Column:

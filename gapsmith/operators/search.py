@@ -6,14 +6,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import or_empty
+from gapsmith.functions.arrays import once, or_empty
 from gapsmith.functions.text import utf8_text
 from gapsmith.operators.languages import SUPPORTED_LANGUAGES, with_language
 from gapsmith.operators.script_files import grouped_matches
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar
 from gapsmith.syntax.notation import quoted_tokens
-from gapsmith.syntax.outline import plain_spaces
+from gapsmith.syntax.outline import outline_of, plain_spaces, with_layers
 
 
 class SyntaxPattern(NamedTuple):
@@ -63,7 +63,8 @@ def search(files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPatte
         .select("file_id", "lang", "file_bytes", literals.masked(pieces).alias("code"))
     )
     return (
-        grammar.with_outline(masked, "file_id", plain_spaces(F.col("code")), ["lang", "file_bytes"])
+        with_layers(masked, "file_id", plain_spaces(F.col("code")), grammar, ["lang", "file_bytes"])
+        .select("*", once(outline=outline_of(F.col("layers"), grammar)))
         .select("file_id", "lang", F.inline(grouped_matches(F.col("file_bytes"), spans)))
         .select(
             "file_id",

@@ -27,7 +27,7 @@ def _body_bytes() -> Column:
 
 @cache
 def _body_spans(kind: str) -> Column:
-    outline, shift = F.col("outline"), F.col("header_bytes")
+    shift = F.col("header_bytes")
 
     def in_body(spans: Column, offsets: Sequence[str] = (), flags: Sequence[str] = ()) -> Column:
         return F.transform(
@@ -43,15 +43,15 @@ def _body_spans(kind: str) -> Column:
             text = byte_slice(body, span.start_byte, span.end_byte)
             return span.withField("n_lines", newline_count(text) + 1)
 
-        spans = F.transform(in_body(script.function_spans(outline)), measured)
+        spans = F.transform(in_body(script.function_spans()), measured)
         return F.filter(spans, lambda span: span.n_lines < FUNCTION_LINE_LIMIT)
 
     if kind == "call":
-        return in_body(script.call_spans(outline), ["paren_byte"])
+        return in_body(script.call_spans(), ["paren_byte"])
     if kind == "assignment":
-        return in_body(script.assignment_spans(outline), ["equals_byte"], ["is_declarator"])
+        return in_body(script.assignment_spans(), ["equals_byte"], ["is_declarator"])
     if kind == "if":
-        return in_body(script.if_spans(outline), flags=["has_else"])
+        return in_body(script.if_spans(), flags=["has_else"])
     return let(_body_bytes(), short_functions)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gapsmith.operators import java, java_graph, languages, script_files
 from gapsmith.operators.search import COMMON_PATTERNS, SyntaxPattern, search
 from gapsmith.plans import corpus
-from gapsmith.session import work_folder
+from gapsmith.session import over_all_cores, work_folder
 from gapsmith.sources.tables import read_table, read_tables
 
 
@@ -31,24 +31,25 @@ def source_file_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_comment_strip(spark: SparkSession, folder: str) -> DataFrame:
     """A comment-free copy of the JavaScript, TypeScript, Java, Go, Rust and Python files."""
-    return corpus.strip_comments(_files(spark, folder), work_folder(spark, "comments")).rows
+    return corpus.strip_comments(over_all_cores(_files(spark, folder)), work_folder(spark, "comments")).rows
 
 
 def file_function_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every named JavaScript or TypeScript function and method, with its parameters and body."""
-    return script_files.function_blocks(_files(spark, folder))
+    return script_files.function_blocks(over_all_cores(_files(spark, folder)))
 
 
 def file_captures(spark: SparkSession, folder: str) -> DataFrame:
     """The calls, assignments, ifs and functions of each JavaScript or TypeScript file, by kind."""
-    return script_files.captures(_files(spark, folder))
+    return script_files.captures(over_all_cores(_files(spark, folder)))
 
 
 def syntax_pattern_search(
     spark: SparkSession, folder: str, patterns: Sequence[SyntaxPattern] = COMMON_PATTERNS
 ) -> DataFrame:
     """The matches of token patterns in all supported languages, by file and pattern name."""
-    return search(*read_tables(spark, folder, "source_files", "language_bindings"), patterns)
+    files, bindings = read_tables(spark, folder, "source_files", "language_bindings")
+    return search(over_all_cores(files), bindings, patterns)
 
 
 def java_class_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,17 +3,21 @@
 Labelling is a finite-state cascade (Abney, "Partial parsing via finite-state cascades", 1996): a
 fixed list of steps, each of which renames the tokens whose role their neighbours give away. No step
 adds or removes a token, so a position in a shape always leads back to a byte offset.
+
+Patterns are tried at every token, so they run fastest when they start with a token or a set of
+tokens, and look behind them only after that.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import indexes_where, let, once, record
-from gapsmith.syntax.notation import Notation
-from gapsmith.syntax.outline import is_balanced, outline_of, with_layers
+from gapsmith.functions.arrays import indexes_where, let, record, running_totals
+from gapsmith.functions.text import occurrences, replaced
+from gapsmith.syntax.notation import OPENERS, Notation
+from gapsmith.syntax.outline import byte_range
 
 Step = Callable[[Column], Column]
 
@@ -22,25 +26,25 @@ def _cascade(shape: Column, steps: Sequence[Step]) -> Column:
     return reduce(lambda current, step: step(current), steps, shape)
 
 
-def _quoted(symbol: str) -> str:
-    return f"\\{symbol}"
+def _split_before(shape: Column, symbols: str) -> Column:
+    return F.split(F.ltrim(replaced(shape, {symbol: f" {symbol}" for symbol in symbols})), " ")
 
 
 class Grammar(Notation):
     """A notation, with the Spark expressions that apply its patterns."""
 
-    def label(self, name: str, token: str, *, after: str = "", before: str = "") -> Step:
-        """A step that renames each ``token`` standing between ``after`` and ``before``."""
-        pattern = f"({self.regex(after)}){self.regex(token)}(?={self.regex(before)})"
-        return lambda shape: F.regexp_replace(shape, pattern, "$1" + _quoted(self.symbols(name)))
+    def label(self, name: str, token: str, *, after: str = "") -> Step:
+        """A step that renames each single ``token`` that follows a match of ``after``."""
+        kept, reinserted = (f"({self.regex(after)})", "$1") if after else ("", "")
+        pattern, replacement = kept + self.regex(token), rf"{reinserted}\{self.symbols(name)}"
+        return lambda shape: F.regexp_replace(shape, pattern, replacement)
 
     def label_all(self, name: str, group_name: str, run: str) -> Step:
         """A step that renames every token of each ``run``, and its groups to ``group_name``."""
+        renaming = [self.label(name, "[^ GROUP]"), self.label(group_name, "GROUP")]
 
         def renamed(stretch: Column, index: Column) -> Column:
-            tokens = F.regexp_replace(stretch, self.regex("[^ GROUP]"), _quoted(self.symbols(name)))
-            groups = F.regexp_replace(tokens, self.regex("GROUP"), _quoted(self.symbols(group_name)))
-            return F.when(index % 2 == 1, groups).otherwise(stretch)
+            return F.when(index % 2 == 1, _cascade(stretch, renaming)).otherwise(stretch)
 
         def step(shape: Column) -> Column:
             stretches = F.split(F.regexp_replace(shape, self.regex(run), " $0 "), " ")
@@ -65,15 +69,14 @@ class Grammar(Notation):
         """
 
         def by_role(group: Column, role: Column) -> Column:
-            cases = [
-                F.when(role.isin(*self.symbols(labels)), _cascade(group, steps))
-                for labels, steps in inside.items()
-            ]
-            return F.coalesce(*cases, group)
+            cases = F.when(~self.is_one_of(role, " ".join(inside)), group)
+            for labels, steps in inside.items():
+                cases = cases.when(self.is_one_of(role, labels), _cascade(group, steps))
+            return cases
 
         def descend(above: Column, shape: Column) -> Column:
-            roles = F.regexp_extract_all(F.element_at(above, -1), F.lit(self.regex("GROUP")), 0)
-            groups = F.regexp_extract_all(shape, F.lit(self.regex("START [^ START]*+")), 0)
+            roles = F.split(F.regexp_replace(F.element_at(above, -1), self.regex("[^ GROUP]+"), ""), "")
+            groups = _split_before(shape, self.spell(OPENERS))
             layer = F.array_join(F.zip_with(groups, roles, by_role), "")
             return F.array_append(above, _cascade(layer, last))
 
@@ -81,66 +84,38 @@ class Grammar(Notation):
         done = F.aggregate(prepared, F.array(F.lit(self.symbols(top))), descend)
         return F.substr(F.array_join(done, ""), F.lit(2))
 
-    def with_outline(
-        self,
-        documents: DataFrame,
-        key: str,
-        code: Column,
-        keep: Sequence[str],
-        labelling: Step | None = None,
-    ) -> DataFrame:
-        """``key``, the columns to ``keep`` and the ``outline`` of masked ``code``, null if broken."""
-        layers = F.col("layers")
-        shape = labelling(layers.shape) if labelling else F.array_join(layers.shape, "")
-        outline = F.when(is_balanced(layers, self), outline_of(layers, shape))
-        return with_layers(documents, key, code, self, keep).select(key, *keep, once(outline=outline))
-
-    def matches(self, shape: Column, pattern: str) -> Column:
-        """The match of ``pattern`` at each token where there is one, as ``first`` and ``shape``."""
-        at_each_token = F.regexp_extract_all(shape, F.lit(f"(?=({self.regex(pattern)}))|"), 1)
-        return F.filter(
-            F.transform(at_each_token, lambda hit, i: F.when(hit != "", record(first=i, shape=hit))),
-            lambda match: match.isNotNull(),
-        )
-
-    def ranges(self, outline: Column, pattern: str) -> Column:
-        """The byte range of each match of ``pattern``."""
-        return F.transform(
-            self.matches(outline.shape, pattern),
-            lambda match: byte_range(outline, match.first, match.first + F.length(match.shape)),
-        )
+    def is_one_of(self, symbol: Column, members: str) -> Column:
+        """True if ``symbol`` is among the listed tokens, labels and sets."""
+        return F.lit(self.symbols(members)).contains(symbol)
 
     def positions(self, shape: Column, members: str) -> Column:
         """Where the listed tokens, labels or sets stand in ``shape``."""
-        return indexes_where(F.split(shape, ""), lambda symbol: symbol.isin(*self.symbols(members)))
+        return indexes_where(F.split(shape, ""), lambda symbol: self.is_one_of(symbol, members))
 
-    def length_of(self, shape: Column, pattern: str) -> Column:
-        """How many tokens ``pattern`` matches at the start of ``shape``."""
-        return F.length(F.regexp_extract(shape, rf"\A{self.regex(pattern)}", 0))
-
-    def holds(self, shape: Column, pattern: str) -> Column:
-        """True if ``pattern`` matches somewhere in ``shape``."""
-        return shape.rlike(self.regex(pattern))
-
-    def pairing(self, shape: Column, opener: str, closer: str) -> Column:
-        """Pair each ``closer`` with the nearest ``opener`` that is still open, as ``else`` and ``if``.
+    def matches(self, shape: Column, pattern: str) -> Column:
+        """The match of ``pattern`` at each token where there is one, as ``first`` and ``shape``.
 
-        Gives the ``length`` of the shape up to the first closer that finds none, and whether the
-        outermost opener is ``closed`` within that length.
+        Spark does not tell where a match lies. Each is therefore written into the shape at its
+        place, and the lengths of the stretches between them add up to their positions.
         """
 
-        def advance(state: Column, stretch: Column) -> Column:
-            closes = self.holds(stretch, rf"\A {closer}")
-            still_open = state.open - closes.cast("int")
-            following = record(
-                open=still_open + F.regexp_count(stretch, F.lit(self.regex(opener))),
-                length=state.length + F.length(stretch),
-                closed=state.closed | (closes & (still_open == 0)),
+        def located(stretches: Column) -> Column:
+            lengths = F.transform(stretches, lambda stretch: F.length(F.substring_index(stretch, " ", 1)))
+            count = F.size(stretches) - 1
+            return F.zip_with(
+                F.slice(let(lengths, running_totals), 2, count),
+                F.slice(stretches, 1, count),
+                lambda first, stretch: record(first=first, shape=F.substring_index(stretch, " ", -1)),
             )
-            return F.when(still_open >= 0, following).otherwise(state)
 
-        nothing = record(open=F.lit(0), length=F.lit(0), closed=F.lit(False))
-        return F.aggregate(F.split(shape, f"(?={self.regex(closer)})"), nothing, advance)
+        return let(F.split(F.regexp_replace(shape, f"(?=({self.regex(pattern)}))", " $1\t"), "\t"), located)
+
+    def ranges(self, outline: Column, pattern: str) -> Column:
+        """The byte range of each match of ``pattern`` that is not empty."""
+        return F.transform(
+            F.filter(self.matches(outline.shape, pattern), lambda match: match.shape != ""),
+            lambda match: byte_range(outline, match.first, match.first + F.length(match.shape)),
+        )
 
     def records(
         self,
@@ -153,7 +128,8 @@ class Grammar(Notation):
 
         A part's range has ``start_byte`` and ``end_byte``, and holds no bytes if the part is absent.
         """
-        pattern = " ".join(f"( {part} )" for part in (context, *parts.values()))
+        pattern = " ".join([context, *(f"( {part} )" for part in parts.values())])
+        capturing = "".join(f"({self.regex(part)})" for part in parts.values())
         groups = [f"${number}" for number in range(1, len(parts) + 1)]
         heads = " ".join("".join(groups[:count]) for count in range(len(parts) + 1))
 
@@ -161,13 +137,28 @@ class Grammar(Notation):
             return build({name: byte_range(outline, at[i], at[i + 1]) for i, name in enumerate(parts)})
 
         def described(match: Column) -> Column:
-            marked = F.regexp_replace(match.shape, rf"\A{self.capturing(parts)}\z", heads)
+            marked = F.regexp_replace(match.shape, rf"\A{capturing}\z", heads)
             bounds = F.transform(F.split(marked, " "), lambda head: match.first + F.length(head))
             return let(bounds, from_bounds)
 
         return F.transform(self.matches(outline.shape, pattern), described)
 
+    def pairing(self, shape: Column, opener: str, closers: str) -> Column:
+        """Pair each closer with the nearest ``opener`` that is still open, as ``else`` with ``if``.
+
+        Gives the ``length`` of the shape up to the first closer that finds none, and whether the
+        outermost opener is ``closed`` within that length.
+        """
+
+        def advance(state: Column, stretch: Column) -> Column:
+            closes = state.length > 0
+            still_open = state.open - closes.cast("int")
+            following = record(
+                open=still_open + occurrences(stretch, self.symbols(opener)),
+                length=state.length + F.length(stretch),
+                closed=state.closed | (closes & (still_open == 0)),
+            )
+            return F.when(still_open >= 0, following).otherwise(state)
 
-def byte_range(outline: Column, first: Column, end: Column) -> Column:
-    """The bytes from token ``first`` to before token ``end``."""
-    return record(start_byte=outline.start_bytes[first], end_byte=outline.end_bytes[end - 1])
+        nothing = record(open=F.lit(0), length=F.lit(0), closed=F.lit(False))
+        return F.aggregate(_split_before(shape, self.symbols(closers)), nothing, advance)

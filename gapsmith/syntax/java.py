@@ -4,14 +4,15 @@ Every construct is found as an array of structs of byte ranges, in no particular
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import record
+from gapsmith.functions.arrays import let, once, record
 from gapsmith.syntax import literals
-from gapsmith.syntax.grammar import Grammar, byte_range
-from gapsmith.syntax.outline import plain_spaces
+from gapsmith.syntax.grammar import Grammar
+from gapsmith.syntax.outline import byte_range, outline_of, plain_spaces, with_layers
 
 _MODIFIERS = (
     "public private protected static final abstract synchronized native transient volatile"
@@ -72,7 +73,7 @@ _STEPS_INSIDE = {
     "FILE": [_label("TOP_CLASS_BODY", "TYPE_BODY", after="'class' IN_HEADER*+"), _MEMBER_PARAMS],
     "TOP_CLASS_BODY": [
         _label("TOP_PARAMS", "PARENS", after="MEMBER_HEAD"),
-        _label("FIELD_NAME", "NAME", after="MEMBER_END MODIFIERS TYPE", before="SQUARE*+ ['=' ',' ';']"),
+        _label("FIELD_NAME", "NAME (?= SQUARE*+ ['=' ',' ';'] )", after="MEMBER_END MODIFIERS TYPE"),
     ],
     "TYPE_BODY": [_MEMBER_PARAMS],
     "ANNOTATION_BODY": [_label("COMPONENTS", "PARENS", after="MEMBER_HEAD")],
@@ -83,20 +84,21 @@ _STEPS_INSIDE = {
     ],
 }
 _LAST_STEPS = [
-    _label("ARGS", "PARENS", after="[NAME PROPERTY] (?<! 'yield' | [NAME COMPONENTS] 'when')"),
+    _label("ARGS", "PARENS (?<= [NAME PROPERTY] PARENS ) (?<! ( 'yield' | [NAME COMPONENTS] 'when' ) PARENS )"),
 ]
 
 
-def with_outline(files: DataFrame, key: str, text: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """``key``, the columns to ``keep`` and the labelled ``outline`` of each text, null if broken."""
+@cache
+def _labelled_outline() -> Column:
+    layers = F.col("layers")
+    shape = GRAMMAR.labelled(layers.shape, top="FILE", first=_FIRST_STEPS, inside=_STEPS_INSIDE, last=_LAST_STEPS)
+    return outline_of(layers, GRAMMAR, shape)
 
-    def labelling(shapes: Column) -> Column:
-        return GRAMMAR.labelled(
-            shapes, top="FILE", first=_FIRST_STEPS, inside=_STEPS_INSIDE, last=_LAST_STEPS
-        )
 
-    code = plain_spaces(literals.masked(literals.pieces(text, "java")))
-    return GRAMMAR.with_outline(files, key, code, keep, labelling)
+def with_outline(files: DataFrame, key: str, text: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """``key``, the columns to ``keep`` and the labelled ``outline`` of each text, null if broken."""
+    line = let(literals.masked(literals.pieces(text, "java")), plain_spaces)
+    return with_layers(files, key, line, GRAMMAR, keep).select(key, *keep, once(outline=_labelled_outline()))
 
 
 def _through(first: Column, last: Column) -> Column:

@@ -88,21 +88,24 @@ class Notation:
         return "".join(self._sets[member] for member in members.split())
 
     def regex(self, pattern: str) -> str:
-        """The Java regular expression over shapes that ``pattern`` stands for."""
-        parts, in_class = [], False
-        for part in _PART.findall(pattern):
+        """The Java regular expression over shapes that ``pattern`` stands for.
+
+        It can be joined to other expressions as it is. Groups are added only where they are
+        needed, since the JVM enters a leading group anew at every position that it tries.
+        """
+        parts = _PART.findall(pattern)
+        out, depth, in_class, has_choice = [], 0, False, False
+        for part, following in zip(parts, [*parts[1:], " "]):
             if part in self._sets:
                 members = re.escape(self._sets[part])
-                parts.append(members if in_class or len(self._sets[part]) == 1 else f"[{members}]")
+                out.append(members if in_class or len(self._sets[part]) == 1 else f"[{members}]")
             elif part in self._rules:
-                parts.append(self._rules[part])
+                out.append(f"(?:{self._rules[part]})" if following[0] in "?*+{" else self._rules[part])
             elif part[0] in _REGEX_SYNTAX:
                 in_class = part == "[" or (in_class and part != "]")
-                parts.append("(?:" if part == "(" else part)
+                depth += (part[0] == "(") - (part == ")")
+                has_choice |= part == "|" and depth == 0
+                out.append("(?:" if part == "(" else part)
             else:
                 raise ValueError(f"Unknown name {part} in the pattern {pattern!r}")
-        return f"(?:{''.join(parts)})" if "|" in parts or len(parts) > 1 else "".join(parts)
-
-    def capturing(self, parts: Mapping[str, str]) -> str:
-        """The regular expression for consecutive parts, with one capturing group for each."""
-        return "".join(f"({self.regex(pattern)})" for pattern in parts.values())
+        return f"(?:{''.join(out)})" if has_choice else "".join(out)

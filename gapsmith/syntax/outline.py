@@ -6,44 +6,46 @@ exchange, and no group is ever larger than one document.
 """
 
 import re
+import string
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import record
-from gapsmith.functions.text import or_blank
+from gapsmith.functions.text import or_blank, replaced
 from gapsmith.session import shuffle_partitions
-from gapsmith.syntax.notation import CLOSERS, OPENERS, TEXT_START, Notation
+from gapsmith.syntax.notation import CLOSERS, OPENERS, STATEMENT_BREAK, TEXT_START, Notation
 
-WORD_CHARACTER = r"\w$\x{80}-\x{10FFFF}"
+# Letters, digits, _, $ and everything beyond ASCII. Without ranges, the JVM tests a class at one go.
+_NOT_IN_WORDS = set(string.punctuation + " \r\n" + OPENERS + CLOSERS + TEXT_START + STATEMENT_BREAK) - set("_$")
+WORD_CHARACTER = f"[^{re.escape(''.join(sorted(_NOT_IN_WORDS)))}]"
 
 _TOKEN = "|".join(
     [
-        r"[(){},;]",
-        rf"[A-Za-z_$#\x{{80}}-\x{{10FFFF}}][{WORD_CHARACTER}]*+",
-        r'"++',
-        r"0[xXbBoO]\w*+|(?:\d[\d_]*+(?:\.[\d_]*+)?|\.\d++)(?:[eE][-+]\d)?\w*+",
+        r"[(){}\[\],;]",
+        f"[{string.ascii_letters}_$#]{WORD_CHARACTER}*",
+        r'"+|\.(?![.\d])',
         r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<>=!:]=",
-        r"[^ ]",
+        r"0[xXbBoO]\w*|(?:\d[\d_]*(?:\.[\d_]*)?|\.\d+)(?:[eE][-+]\d)?\w*",
+        f"{WORD_CHARACTER}+|[^ ]",
     ]
 )
+_SPACES = "\t\n\v\f\r\xa0\N{BYTE ORDER MARK}"
+_WIDE_SPACE = r"[\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 
 
-def plain_spaces(code: Column) -> Column:
-    """``code`` with ordinary spaces for all white space beyond ASCII, byte for byte."""
-    wide = r"[\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}]"
-    return F.regexp_replace(F.replace(code, F.lit("\xa0"), F.lit("  ")), rf"\P{{ASCII}}(?<={wide})", "   ")
+def plain_spaces(code: Column, keep: str = "") -> Column:
+    """``code`` with ordinary spaces for all white space but that to ``keep``, byte for byte."""
+    is_ascii = F.length(code) == F.octet_length(code)
+    narrow = F.when(is_ascii, code).otherwise(F.regexp_replace(code, _WIDE_SPACE, "   "))
+    return replaced(narrow, {space: " " * len(space.encode()) for space in _SPACES if space not in keep})
 
 
-def _on_one_line(code: Column) -> Column:
-    for character in "\t\n\v\f\r":
-        code = F.replace(code, F.lit(character), F.lit(" "))
-    return code
-
-
-def _symbol(token: Column, notation: Notation) -> Column:
-    """A token's symbol: its own if the notation has one, else that of its class."""
+@cache
+def _token_columns(notation: Notation) -> list[Column]:
+    """A token's ``symbol``, its ``step`` in depth, and its ``width`` with the ``gap`` after it."""
 
     def class_of(character: str) -> str:
         if re.match(r'[\d".]', character):
@@ -53,59 +55,41 @@ def _symbol(token: Column, notation: Notation) -> Column:
     def listed(texts: Sequence[str]) -> Column:
         return F.split(F.lit(" ".join(texts)), " ")
 
+    token, width = F.rtrim("col.text"), F.octet_length("col.text")
+    first = F.least(F.ascii("col.text"), F.lit(0x80))
     characters = [chr(code) for code in range(0x81)]
-    first = F.least(F.ascii(token), F.lit(0x80))
-    alone = listed([notation.token_symbols.get(c, class_of(c)) for c in characters])
     longer = [text for text in notation.token_symbols if len(text.encode()) > 1]
-    known = F.map_from_arrays(listed(longer), listed(notation.spell(longer)))
-    return (
+    alone = listed([notation.token_symbols.get(c, class_of(c)) for c in characters])
+    symbol = (
         F.when(F.octet_length(token) == 1, alone[first])
-        .when(token.isin(longer), known[token])
+        .when(token.isin(longer), F.map_from_arrays(listed(longer), listed(notation.spell(longer)))[token])
         .otherwise(listed([class_of(c) for c in characters])[first])
     )
+    step = F.when(first.isin(*map(ord, OPENERS)), 1).when(first.isin(*map(ord, CLOSERS)), -1).otherwise(0)
+    gap = width - F.octet_length(token)
+    return [symbol.alias("symbol"), step.alias("step"), width.alias("width"), gap.alias("gap")]
 
 
-def tokens(
-    documents: DataFrame, key: str, code: Column, notation: Notation, keep: Sequence[str]
-) -> DataFrame:
-    """One row per token, with its ``symbol``, ``depth``, ``end_byte`` and ``next_byte``.
+def tokens(documents: DataFrame, key: str, line: Column, notation: Notation, keep: Sequence[str]) -> DataFrame:
+    """One row per token of a ``line`` of code, with ``symbol``, ``depth``, ``end_byte`` and ``next_byte``.
 
     An opening bracket has the depth of what it encloses, and a closing one that of what surrounds
     it. The columns to ``keep`` ride on a document's first token, which saves joining them back.
     """
-    line = F.concat(F.lit(TEXT_START), _on_one_line(or_blank(code)))
-    texts = F.regexp_extract_all(line, F.lit(f"(?:{_TOKEN}) *+"), 0).alias("text")
-    document = F.array(F.struct(key, *keep)).alias("document")
-    token, width = F.col("token"), F.col("width")
-    first = F.ascii(token)
-    step = F.when(first.isin(*map(ord, OPENERS)), 1).when(first.isin(*map(ord, CLOSERS)), -1)
+    texts = F.regexp_extract_all(F.concat(F.lit(TEXT_START), or_blank(line)), F.lit(f"(?:{_TOKEN}) *"), 0)
+    document = F.array(F.struct(key, *keep))
     so_far = Window.partitionBy(key).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    next_byte = (F.sum("width").over(so_far) - len(TEXT_START)).cast("int")
     return (
         documents.repartition(shuffle_partitions(documents.sparkSession), key)
-        .select(key, F.posexplode(F.arrays_zip(texts, document)))
-        .withColumns({"token": F.rtrim("col.text"), "width": F.octet_length("col.text")})
-        .select(
-            key,
-            "pos",
-            "col.document",
-            width,
-            (width - F.octet_length(token)).alias("gap"),
-            _symbol(token, notation).alias("symbol"),
-            step.otherwise(0).alias("step"),
-        )
-        .withColumns(
-            {
-                "next_byte": (F.sum(width).over(so_far) - len(TEXT_START)).cast("int"),
-                "depth": F.sum("step").over(so_far),
-            }
-        )
+        .select(key, F.posexplode(F.arrays_zip(texts.alias("text"), document.alias("document"))))
+        .select(key, "pos", "col.document", *_token_columns(notation))
+        .select("*", next_byte.alias("next_byte"), F.sum("step").over(so_far).alias("depth"))
         .withColumn("end_byte", F.col("next_byte") - F.col("gap"))
     )
 
 
-def with_layers(
-    documents: DataFrame, key: str, code: Column, notation: Notation, keep: Sequence[str]
-) -> DataFrame:
+def with_layers(documents: DataFrame, key: str, line: Column, notation: Notation, keep: Sequence[str]) -> DataFrame:
     """The unique ``key``, the columns to ``keep`` and the ``layers`` of each document.
 
     There is one layer per bracket depth, outermost first, with the shape and the offsets of its
@@ -120,7 +104,7 @@ def with_layers(
         next_bytes=F.col("members.next_byte"),
     )
     return (
-        tokens(documents, key, code, notation, keep)
+        tokens(documents, key, line, notation, keep)
         .groupBy(key, "depth")
         .agg(members.alias("members"), F.collect_list("document").alias("document"))
         .groupBy(key)
@@ -128,28 +112,33 @@ def with_layers(
             F.sort_array(F.collect_list(layer)).alias("layers"),
             F.flatten(F.collect_list("document"))[0].alias("document"),
         )
-        .select(key, *(F.col("document")[name].alias(name) for name in keep), "layers")
+        .select(key, *(f"document.{name}" for name in keep), "layers")
     )
 
 
-def is_balanced(layers: Column, notation: Notation) -> Column:
+def _is_balanced(layers: Column, notation: Notation) -> Column:
     """True if every bracket is closed by one of its own kind, and none is closed too early."""
     shape = F.array_join(layers.shape, "")
     openers, closers = notation.spell(OPENERS), notation.spell(CLOSERS)
-    opened = F.regexp_replace(shape, f"[^{re.escape(openers)}]++", "")
-    closed = F.regexp_replace(shape, f"[^{re.escape(closers)}]++", "")
-    in_order = shape.startswith(notation.spell(TEXT_START))
-    return in_order & (opened == F.translate(closed, closers, openers))
+    opened = F.regexp_replace(shape, f"[^{re.escape(openers)}]+", "")
+    closed = F.regexp_replace(shape, f"[^{re.escape(closers)}]+", "")
+    return shape.startswith(notation.spell(TEXT_START)) & (opened == F.translate(closed, closers, openers))
 
 
-def outline_of(layers: Column, shape: Column) -> Column:
-    """The layers joined into one ``shape``, with the byte offsets of each of its tokens.
+def outline_of(layers: Column, notation: Notation, labelled_shape: Column | None = None) -> Column:
+    """The layers joined into one ``shape``, with each token's byte offsets; null if the code is broken.
 
     A token starts where the one before it in its layer hands over, so a group's range reaches from
     its opening bracket to its closing one.
     """
-    return record(
-        shape=shape,
-        start_bytes=F.array_prepend(F.flatten(layers.next_bytes), 0),
+    outline = record(
+        shape=F.array_join(layers.shape, "") if labelled_shape is None else labelled_shape,
+        start_bytes=F.concat(F.array(F.lit(0)), F.flatten(layers.next_bytes)),
         end_bytes=F.flatten(layers.end_bytes),
     )
+    return F.when(_is_balanced(layers, notation), outline)
+
+
+def byte_range(outline: Column, first: Column, end: Column) -> Column:
+    """The bytes from token ``first`` to before token ``end``."""
+    return record(start_byte=outline.start_bytes[first], end_byte=outline.end_bytes[end - 1])

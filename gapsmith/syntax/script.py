@@ -1,38 +1,53 @@
 """The grammar of JavaScript and TypeScript, as far as calls, assignments, functions and ifs need it.
 
-Every ``*_spans`` function takes an outline and gives an array of structs that start with
-``start_byte`` and ``end_byte``, in no particular order.
+Every ``*_spans`` function reads the ``outline`` column and gives an array of structs that start
+with ``start_byte`` and ``end_byte``, in no particular order.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import let, record
-from gapsmith.functions.text import has_extension
+from gapsmith.functions.arrays import let, once, record
+from gapsmith.functions.text import has_extension, occurrences, replaced
 from gapsmith.syntax import literals
-from gapsmith.syntax.grammar import Grammar
+from gapsmith.syntax.grammar import Grammar, Step
 from gapsmith.syntax.notation import STATEMENT_BREAK
-from gapsmith.syntax.outline import WORD_CHARACTER, plain_spaces
+from gapsmith.syntax.outline import WORD_CHARACTER, outline_of, plain_spaces, with_layers
 from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
 
 SCRIPT_EXTENSIONS = ("js", "jsx", "ts", "tsx")
 
-_MODIFIERS = "async static get set public private protected readonly abstract override declare accessor"
+_PUNCTUATION = ", ; = : ? < > ! * | & - @ => ?."
 _KEYWORDS = (
     "const if new else function let var for while await try catch finally switch case default do"
     " class extends export import void typeof enum with"
 )
+_OTHER_KEYWORDS = "return break continue throw yield delete in instanceof debugger"
+_MODIFIERS = "async static get set public private protected readonly abstract override declare accessor"
+_SOFT_KEYWORDS = "of as satisfies implements type interface keyof infer unique asserts is using"
 
 GRAMMAR = Grammar(
-    tokens=f". , ; = : ? < > ! * | & - @ => ?. ... {_KEYWORDS} {_MODIFIERS} of as satisfies implements"
-    " type interface keyof infer unique asserts is using".split(),
-    reserved=f"{_KEYWORDS} return break continue throw yield delete in instanceof debugger".split(),
-    group_labels="ARGS INDEX TAGGED CONDITION PARAMS ARROW_PARAMS METHOD_PARAMS BLOCK ARROW_BODY"
-    " FUNCTION_VALUE CLASS_BODY CLASS_VALUE PATTERN TYPE_GROUP".split(),
-    start_labels="IN_BLOCK IN_CONDITION".split(),
-    labels="PROPERTY TYPE_TOKEN PLAIN_COLON LABEL_COLON TYPE_COLON DECLARED DEFAULT DECLARATOR".split(),
+    tokens=f"{_PUNCTUATION} {_KEYWORDS} {_MODIFIERS} {_SOFT_KEYWORDS}".split(),
+    reserved=f"{_KEYWORDS} {_OTHER_KEYWORDS}".split(),
+    group_labels=[
+        *("ARGS", "INDEX", "TAGGED"),  # a group that is applied to the operand before it
+        *("CONDITION", "PARAMS", "ARROW_PARAMS", "METHOD_PARAMS"),
+        *("BLOCK", "ARROW_BODY", "CLASS_BODY"),
+        *("FUNCTION_VALUE", "CLASS_VALUE"),  # the body of a function or class that is an operand
+        "PATTERN",  # destructuring, or the members of an enum
+        "TYPE_GROUP",
+    ],
+    start_labels=["IN_BLOCK", "IN_CONDITION"],
+    labels=[
+        "PROPERTY",
+        "DECLARED",  # the word function, where it starts a declaration
+        *("TYPE_ARGUMENT", "TYPE_TOKEN"),  # any token in angle brackets, and in a type elsewhere
+        *("PLAIN_COLON", "LABEL_COLON", "TYPE_COLON"),  # a colon in JavaScript is never a type's
+        *("DEFAULT", "DECLARATOR"),  # the = of a default value or field, and of a variable
+    ],
 )
 GRAMMAR.define_sets(
     MODIFIER=" ".join(f"'{word}'" for word in _MODIFIERS.split()),
@@ -40,42 +55,45 @@ GRAMMAR.define_sets(
     BINDING="NAME BRACES SQUARE PATTERN",
     VARIABLE="'const' 'let' 'var'",
     COLON="':' PLAIN_COLON",
-    TYPED="TYPE_TOKEN TYPE_GROUP",
-    ROUND="PARENS ARROW_PARAMS",
+    TYPED="TYPE_ARGUMENT TYPE_TOKEN TYPE_GROUP",
     END="START ';' BREAK",
-    OPERAND="NAME PROPERTY LITERAL PARENS SQUARE BRACES TEMPLATE ARGS INDEX TAGGED FUNCTION_VALUE CLASS_VALUE",
+    ATOM="NAME LITERAL PARENS SQUARE BRACES TEMPLATE",
+    OPERAND="ATOM PROPERTY ARGS INDEX TAGGED FUNCTION_VALUE CLASS_VALUE",
     SUFFIX="'.' '?.' '!' PROPERTY ARGS INDEX TAGGED TYPED",
     BEFORE_STATEMENT="IN_BLOCK ';' BREAK BRACES CONDITION CLASS_BODY TYPE_GROUP LABEL_COLON 'else' 'do'",
     BEFORE_DECLARATION="BEFORE_STATEMENT 'export' 'default' 'declare' 'abstract' PROPERTY PARENS",
-    IN_TYPE="NAME PROPERTY LITERAL GROUP TYPE_TOKEN '.' '|' '&' '-' 'void' 'typeof' 'new' 'const'",
+    BEFORE_BLOCK="BEFORE_STATEMENT OPERAND PARAMS METHOD_PARAMS TYPE_TOKEN ARROW_BODY 'try' 'catch' 'finally'",
+    IN_TYPE="NAME PROPERTY LITERAL GROUP TYPE_ARGUMENT '.' '|' '&' '-' 'void' 'typeof' 'new' 'const'",
 )
 
 
-def _angle_brackets(levels: int) -> str:
-    nested = f"| {_angle_brackets(levels - 1)}" if levels else ""
-    return f"'<' ( [IN_TYPE ',' '=>' '=' '?' ':' 'extends']++ {nested} )++ '>'"
+def _to_closing_angle(levels: int) -> str:
+    nested = f"| '<' {_to_closing_angle(levels - 1)}" if levels else ""
+    return f"( [IN_TYPE ',' '=>' '=' '?' ':' 'extends']++ {nested} )++ '>'"
 
 
 GRAMMAR.define_rules(
-    # Up to four levels of angle brackets are paired; a deeper nest ends at its last bracket.
-    TYPE_ARGUMENTS=f"""(?= '<' (?! [IN_TYPE ',' '=']*+ ['?' ':']) ) ( {_angle_brackets(3)}
-        | (?= ('<' [IN_TYPE ',' '=>' '>']*+){{5}} ) [IN_TYPE ',' '=>' '<' '>']* '>' )""",
-    TYPE_TERM="""( ['keyof' 'typeof' 'readonly' 'infer' 'unique' 'asserts' 'abstract' 'new' '-' TYPED]*
-        [NAME LITERAL ROUND SQUARE BRACES TEMPLATE 'void' 'const'] )
-        ( ['.' PROPERTY SQUARE TYPED] | PARENS '.' )*+""",
-    TYPE_UNION="['|' '&']? TYPE_TERM ( ( ['|' '&' 'is'] | (?<= ROUND) '=>' ['|' '&']? ) TYPE_TERM )*+",
-    TYPE="(?> TYPE_UNION ( (?= 'extends') ( ['extends' '?' ':' TYPE_COLON] TYPE_UNION )++ )? )",
-    ARROW_TYPE="':' ( TYPE | IN_TYPE++ ) (?= '=>')",
-    DECORATOR="'@' ( PROPERTY ('.' PROPERTY)*+ | PARENS ) TYPED*+ PARENS?+",
-    OBJECT_MEMBER="(?<= [START ',']) MODIFIER* '*'?",
-    CLASS_MEMBER="(?<= [END BRACES]) DECORATOR*+ MODIFIER* '*'?",
-    PARAMETER="(?<= [START ',']) (DECORATOR BREAK?)*+ MODIFIER* '...'?",
+    # What follows a < that opens type arguments. Four levels are paired, and a deeper nest ends at
+    # its last bracket. A ? or : can only come after extends; before it, this is a comparison.
+    TYPE_ARGUMENTS=f"""(?! [IN_TYPE ',' '=']*+ ['?' ':'] ) ( {_to_closing_angle(3)}
+        | (?= ( [IN_TYPE ',' '=>' '>']*+ '<' ){{4}} ) [IN_TYPE ',' '=>' '<' '>']* '>' )""",
+    TYPE_TERM="""['keyof' 'typeof' 'readonly' 'infer' 'unique' 'asserts' 'abstract' 'new' '-' TYPED]*
+        [ATOM ARROW_PARAMS 'void' 'const'] ( ['.' PROPERTY SQUARE TYPED] | PARENS '.' )*+""",
+    TYPE_UNION="""['|' '&']? TYPE_TERM
+        ( ( ['|' '&' 'is'] | (?<= [PARENS ARROW_PARAMS] ) '=>' ['|' '&']? ) TYPE_TERM )*+""",
+    TYPE="(?> TYPE_UNION ( (?= 'extends' ) ( ['extends' '?' ':' TYPE_COLON] TYPE_UNION )++ )? )",
+    ARROW_RESULT="( TYPE | IN_TYPE++ ) (?= '=>' )",
+    DECORATOR="'@' ( PROPERTY ( '.' PROPERTY )*+ | PARENS ) TYPED*+ PARENS?+",
+    OBJECT_MEMBER="[START ','] MODIFIER* '*'?",
+    CLASS_MEMBER="[END BRACES] DECORATOR*+ MODIFIER* '*'?",
+    PARAMETER="[START ','] ( DECORATOR BREAK? )*+ MODIFIER* '...'?",
     FUNCTION_HEAD="'*'? NAME? TYPED*+ PARAMS TYPED*+",
-    PRIMARY="""'async'? 'function' FUNCTION_HEAD FUNCTION_VALUE | 'class' [^ END CLASS_VALUE CLASS_BODY]*+ CLASS_VALUE
-        | [NAME LITERAL PARENS SQUARE BRACES TEMPLATE PATTERN]""",
-    VALUE="( [^ END ',' 'else' BLOCK ARROW_BODY LABEL_COLON]++ | ARROW_BODY COLON )*+ ARROW_BODY?+",
+    CHAIN_START="""(?= [ATOM PATTERN 'new' 'function' 'class'] [^ END ','] ) (?<! ['new' 'async'] ) 'new'*
+        ( [ATOM PATTERN] | 'async'? 'function' FUNCTION_HEAD FUNCTION_VALUE
+        | 'class' [^ END CLASS_VALUE CLASS_BODY]*+ CLASS_VALUE )""",
+    VALUE="( [^ END ',' 'else' BLOCK ARROW_BODY LABEL_COLON]+ | ARROW_BODY COLON )*+ ARROW_BODY?+",
     STATEMENT_HEAD="['if' 'for' 'while' 'with'] 'await'? CONDITION BREAK? | NAME LABEL_COLON",
-    SIMPLE_STATEMENT="""(?> ( 'switch' CONDITION | 'async'? DECLARED FUNCTION_HEAD )? BLOCK
+    STATEMENT="""STATEMENT_HEAD*+ (?> ( 'switch' CONDITION | 'async'? DECLARED FUNCTION_HEAD )? BLOCK
         | 'try' BLOCK ( BREAK? ['catch' 'finally'] PARAMS? BLOCK )*+
         | 'do' ANY*? [BLOCK ';' BREAK] 'while' CONDITION ';'?
         | VALUE ( ',' VALUE )*+ ';'? )""",
@@ -84,37 +102,34 @@ GRAMMAR.define_rules(
 _label = GRAMMAR.label
 
 
-def _label_types(run: str):
-    return GRAMMAR.label_all("TYPE_TOKEN", "TYPE_GROUP", run)
-
-
-def _member_steps(member: str) -> list:
+def _member_steps(member: str) -> list[Step]:
     return [
         _label("WORD", "KEYWORD", after=member),
         _label("METHOD_PARAMS", "PARENS", after=f"{member} KEY '?'? TYPED*+"),
     ]
 
 
-_DECLARED_TYPE = _label("TYPE_COLON", "':'", after="[VARIABLE ','] BINDING '!'?")
+_VARIABLE_TYPE = _label("TYPE_COLON", "':' (?<= [VARIABLE ','] BINDING '!'? ':' )")
 _ELEMENT_DEFAULT = _label("DEFAULT", "'='", after="[START ','] [^ START ',' '=']*+")
 
 _FIRST_STEPS = [
     _label("PROPERTY", "[NAME KEYWORD]", after="['.' '?.' '@']"),
-    _label("WORD", "'new' (?= '.') | 'import' (?= ['.' PARENS])"),
-    _label("'const'", "'using'", before="NAME ['=' ':']"),
-    _label_types(
-        """(?= '<') ( (?<! [OPERAND OPERATOR '!']) TYPE_ARGUMENTS | TYPE_ARGUMENTS
-        (?! [WORD MODIFIER 'type' LITERAL OPERATOR '>' '-' '!' 'new' 'typeof' 'await'] ) )"""
+    _label("WORD", "['new' 'import'] (?= '.' | (?<= 'import' ) PARENS )"),
+    GRAMMAR.label_all(
+        "TYPE_ARGUMENT",
+        "TYPE_GROUP",
+        """'<' ( (?<! [OPERAND OPERATOR '!'] '<' ) TYPE_ARGUMENTS | TYPE_ARGUMENTS
+        (?! [WORD MODIFIER 'type' LITERAL OPERATOR '>' '-' '!' 'new' 'typeof' 'await'] ) )""",
     ),
-    _label("OPERATOR", "BREAK", after="'>'"),
+    _label("OPERATOR", "BREAK (?<= '>' BREAK )"),
 ]
 
 _STEPS_INSIDE = {
-    "BLOCK ARROW_BODY FUNCTION_VALUE": [_label("IN_BLOCK", "START"), _DECLARED_TYPE],
+    "BLOCK ARROW_BODY FUNCTION_VALUE": [_label("IN_BLOCK", r"\A START"), _VARIABLE_TYPE],
     "CONDITION": [
-        _label("IN_CONDITION", "START"),
-        _label("RESERVED", "'of'", after="[BINDING PROPERTY]"),
-        _DECLARED_TYPE,
+        _label("IN_CONDITION", r"\A START"),
+        _label("RESERVED", "'of' (?<= [BINDING PROPERTY] 'of' )"),
+        _VARIABLE_TYPE,
     ],
     "BRACES": _member_steps("OBJECT_MEMBER"),
     "CLASS_BODY CLASS_VALUE": [
@@ -129,7 +144,7 @@ _STEPS_INSIDE = {
     ],
     "PATTERN": [
         _label("WORD", "KEYWORD", after="[START ',']"),
-        _label("PATTERN", "[BRACES SQUARE] (?! COLON)", after="[START ','] ( '...' | KEY COLON )?"),
+        _label("PATTERN", "[BRACES SQUARE] (?! COLON )", after="[START ','] ( '...' | KEY COLON )?"),
         _ELEMENT_DEFAULT,
     ],
     "TYPE_GROUP": [_label("TYPE_TOKEN", "[^ START GROUP]"), _label("TYPE_GROUP", "GROUP")],
@@ -140,64 +155,86 @@ _PARENTHESES_STEPS = [
     _label("PARAMS", "PARENS", after="['function' 'catch'] '*'? NAME? TYPED*+"),
     _label(
         "ARROW_PARAMS",
-        """PARENS ( (?= '=>') | (?<! [WORD PROPERTY GROUP '?' 'case'] PARENS) (?= ARROW_TYPE)
-        | (?<= '?' PARENS) (?= ARROW_TYPE [^ END ',' '?' ':']*+ ':') )""",
+        """PARENS (?= '=>' | ':' ( (?<! [WORD PROPERTY GROUP '?' 'case'] PARENS ':' ) ARROW_RESULT
+        | (?<= '?' PARENS ':' ) ARROW_RESULT [^ END ',' '?' ':']*+ ':' ) )""",
     ),
-    _label_types(
-        """(?= [':' TYPE_COLON 'as' 'satisfies' 'type' 'interface' 'import']) (
-        ( TYPE_COLON | (?<= [PARAMS METHOD_PARAMS]) ':' | (?<= [OPERAND TYPED] '!'?) ['as' 'satisfies']
-          | 'type' NAME TYPED*+ '=' ) TYPE
-        | (?<= ARROW_PARAMS) ARROW_TYPE | 'interface' NAME [^ END BRACES]*+ BRACES
-        | 'import' NAME++ '=' [^ END]*+ )"""
+    GRAMMAR.label_all(
+        "TYPE_TOKEN",
+        "TYPE_GROUP",
+        """[':' TYPE_COLON 'as' 'satisfies' 'type' 'interface' 'import'] (
+        (?<= TYPE_COLON | [PARAMS METHOD_PARAMS] ':' | [OPERAND TYPED] '!'? ['as' 'satisfies'] ) TYPE
+        | (?<= ARROW_PARAMS ':' ) ARROW_RESULT
+        | (?<= 'type' ) NAME TYPED*+ '=' TYPE
+        | (?<= 'interface' ) NAME [^ END BRACES]*+ BRACES
+        | (?<= 'import' ) NAME++ '=' [^ END]*+ )""",
     ),
 ]
 _BRACES_STEPS = [
-    _label(
-        "LABEL_COLON",
-        "COLON",
-        after=r"""'case' [^ END COLON '?']*+ ( '?' [^ END COLON]*+ COLON [^ END COLON '?']*+ )*+
-        | 'default' | ( BEFORE_STATEMENT | \G ) NAME""",
-    ),
-    _label("DECLARED", "'function'", after="BEFORE_DECLARATION 'async'?"),
-    _label("CLASS_BODY", "BRACES", after="'class' (?<= BEFORE_DECLARATION 'class') [^ END BRACES]*+"),
+    _label("LABEL_COLON", "COLON", after="'case' ( [^ END COLON '?']++ | '?' [^ END COLON]*+ COLON )*+"),
+    _label("LABEL_COLON", "COLON (?<= 'default' COLON | ( BEFORE_STATEMENT | 'default' COLON ) ( NAME COLON ){1,4} )"),
+    _label("DECLARED", "'function' (?<= BEFORE_DECLARATION 'async'? 'function' )"),
+    _label("CLASS_BODY", "BRACES", after="'class' (?<= BEFORE_DECLARATION 'class' ) [^ END BRACES]*+"),
     _label("CLASS_VALUE", "BRACES", after="'class' [^ END BRACES CLASS_BODY]*+"),
     _label("FUNCTION_VALUE", "BRACES", after="'function' FUNCTION_HEAD"),
-    _label("ARROW_BODY", "BRACES", after="'=>'"),
-    _label(
-        "BLOCK",
-        "BRACES (?<! 'enum' NAME BRACES) (?! '=')",
-        after="(?<= [BEFORE_STATEMENT OPERAND ARROW_BODY 'try' 'catch' 'finally'])"
-        " | [PARAMS METHOD_PARAMS] TYPED*+",
-    ),
+    _label("ARROW_BODY", "BRACES (?<= '=>' BRACES )"),
+    _label("BLOCK", "BRACES (?<= BEFORE_BLOCK BRACES ) (?<! 'enum' NAME BRACES ) (?! '=' )"),
 ]
+_APPLIED = "(?<= [OPERAND '?.'] '!'? ANY )"
 _OPERAND_STEPS = [
-    _label("ARGS", "PARENS", after="(?<= [OPERAND '?.']) '!'*+ TYPED*+"),
-    _label("INDEX", "SQUARE (?<! VARIABLE NAME SQUARE)", after="(?<= [OPERAND '?.']) '!'*+"),
-    _label("TAGGED", "TEMPLATE", after="(?<= OPERAND) '!'*+ TYPED*+"),
-    _label("PATTERN", "[BRACES SQUARE] ( (?= '=') | (?<= VARIABLE ANY | 'enum' NAME ANY) | (?<= IN_CONDITION ANY) (?= RESERVED) )"),
+    _label("WORD", "PROPERTY", after="'@'"),
+    # The type arguments of a call continue its callee, as a property does.
+    _label("PROPERTY", "TYPE_ARGUMENT (?= [PARENS TEMPLATE] )", after=f"TYPE_ARGUMENT {_APPLIED} TYPED*"),
+    _label("ARGS", f"PARENS {_APPLIED}"),
+    _label("INDEX", f"SQUARE {_APPLIED} (?<! VARIABLE NAME SQUARE )"),
+    _label("TAGGED", f"TEMPLATE {_APPLIED}"),
+    _label(
+        "PATTERN",
+        """[BRACES SQUARE] ( (?= '=' ) | (?<= VARIABLE ANY | 'enum' NAME ANY )
+        | (?<= IN_CONDITION ANY ) (?= RESERVED ) )""",
+    ),
     _label(
         "DECLARATOR",
         "'='",
-        after=r"( VARIABLE | \G VALUE ',' ) ( BINDING '!'? TYPED*+ ',' )*+ BINDING '!'? TYPED*+",
+        after=r"( [VARIABLE 'using'] | \G VALUE ',' ) ( BINDING '!'? TYPED*+ ',' )*+ BINDING '!'? TYPED*+",
     ),
 ]
 
-_WORD_START, _WORD_END = rf"(?<![{WORD_CHARACTER}.\#])", rf"(?![{WORD_CHARACTER}])"
-
-# A line break ends a statement if the token before it can end one and the next cannot continue it.
-_STATEMENT_BREAK = rf"""(?x) \s (?<!\s\s) (?: (?<=[\r\n]) | (?=[\ \t]*+[\r\n]) ) (?:
-    (?<= (?: [{WORD_CHARACTER}")\]}}{TEMPLATE_CLOSE}]!? | \+\+ | -- | [^=]> ) \s )
-    (?= \s*+ (?: !(?!=) | \+\+ | -- |
-        (?!(?:in|instanceof|extends|implements|else){_WORD_END}) [{WORD_CHARACTER}\#"~@] ) )
-    (?<! {_WORD_START} (?: new|typeof|delete|await|in|instanceof|var|let|(?<!as\ )const|else|do
-        |case|function|class|extends|implements|export|import|keyof ) \s )
-    | (?= \s*+ [-+(\[{{{TEMPLATE_OPEN}] ) (?<= {_WORD_START} (?:return|break|continue|yield) \s )
+_WORD_START = rf"(?<!{WORD_CHARACTER}|[.\#])"
+
+# The first character of a gap that holds a line break and ends a statement: either the token before
+# it can end one and the next cannot continue it, or the word before it allows no line break.
+_STATEMENT_BREAK = rf"""(?x) [\ \r\n] (?<![\ \r\n;,{{] [\ \r\n]) (?: (?<=[\r\n]) | (?=\ *[\r\n]) ) (?:
+    (?<= (?: (?:{WORD_CHARACTER}|[")\]}}{TEMPLATE_CLOSE}])!? | \+\+ | -- | [^=]> ) \s )
+    (?= \s* (?: [\#"~@] | !(?!=) | \+\+ | -- |
+        (?!(?:in|instanceof|extends|implements|else)(?!{WORD_CHARACTER})) {WORD_CHARACTER} ) )
+    (?<! (?=[a-z]) {_WORD_START} (?: new|typeof|delete|await|in|instanceof|var|let|(?<!as\ )const
+        |else|do|case|function|class|extends|implements|export|import|keyof ) \s )
+    | (?= \s* [-+(\[{{{TEMPLATE_OPEN}] ) (?<= {_WORD_START} (?:return|break|continue|yield) \s )
 )"""
 
 
-def with_outline(
-    documents: DataFrame, key: str, text: Column, path: str, keep: Sequence[str] = ()
-) -> DataFrame:
+@cache
+def _line_with_breaks() -> Column:
+    marked = F.regexp_replace(plain_spaces(F.col("code"), keep="\r\n"), _STATEMENT_BREAK, STATEMENT_BREAK)
+    return replaced(marked, {"\r": " ", "\n": " "})
+
+
+@cache
+def _labelled_outline() -> Column:
+    layers = F.col("layers")
+    untyped = dict(zip(GRAMMAR.symbols("'<' ':'"), GRAMMAR.symbols("OPERATOR PLAIN_COLON")))
+    untyped_shapes = F.transform(layers.shape, lambda shape: replaced(shape, untyped))
+    shape = GRAMMAR.labelled(
+        F.when(F.col("typed"), layers.shape).otherwise(untyped_shapes),
+        top="BLOCK",
+        first=_FIRST_STEPS,
+        inside=_STEPS_INSIDE,
+        last=[*_PARENTHESES_STEPS, *_BRACES_STEPS, *_OPERAND_STEPS],
+    )
+    return outline_of(layers, GRAMMAR, shape)
+
+
+def with_outline(documents: DataFrame, key: str, text: Column, path: str, keep: Sequence[str] = ()) -> DataFrame:
     """``key``, the columns to ``keep`` and the labelled ``outline`` of each ``text``.
 
     The extension in the ``path`` column names the dialect. The outline of broken code is null,
@@ -210,74 +247,67 @@ def with_outline(
         has_extension(path, "ts", "tsx").alias("typed"),
         literals.masked(literals.script_pieces(script, ~has_extension(path, "ts"))).alias("code"),
     )
-
-    def labelling(shapes: Column) -> Column:
-        comparisons = GRAMMAR.symbols("'<' ':'"), GRAMMAR.symbols("OPERATOR PLAIN_COLON")
-        untyped = F.transform(shapes, lambda shape: F.translate(shape, *comparisons))
-        return GRAMMAR.labelled(
-            F.when(F.col("typed"), shapes).otherwise(untyped),
-            top="BLOCK",
-            first=_FIRST_STEPS,
-            inside=_STEPS_INSIDE,
-            last=[*_PARENTHESES_STEPS, *_BRACES_STEPS, *_OPERAND_STEPS],
-        )
-
-    code = F.regexp_replace(plain_spaces(F.col("code")), _STATEMENT_BREAK, STATEMENT_BREAK)
-    return GRAMMAR.with_outline(masked, key, code, [*keep, "typed"], labelling).drop("typed")
+    layered = with_layers(masked, key, _line_with_breaks(), GRAMMAR, [*keep, "typed"])
+    return layered.select(key, *keep, once(outline=_labelled_outline()))
 
 
-def application_spans(outline: Column) -> Column:
+@cache
+def application_spans() -> Column:
     """Every call, ``new`` with arguments and tagged template, with its ``form`` and ``paren_byte``.
 
     One match covers a whole chain such as ``new A(b).c(d)(e)``. Its leading ``new`` words take the
     first argument lists, innermost first, and each later list is a call from the chain's start.
     """
+    outline = F.col("outline")
 
     def in_chain(chain: Column) -> Column:
-        def span(position: Column) -> Column:
-            head = F.left(chain.shape, position + 1)
-            lists_before = F.regexp_count(F.left(head, position), F.lit(GRAMMAR.regex("ARGS")))
-            open_news = F.greatest(GRAMMAR.length_of(head, "'new'*+") - lists_before, F.lit(0))
-            tagged = head.endswith(GRAMMAR.symbols("TAGGED"))
-            return let(
-                open_news,
-                lambda news: record(
-                    start_byte=outline.start_bytes[chain.first + news - (~tagged & (news > 0)).cast("int")],
-                    end_byte=outline.end_bytes[chain.first + position],
-                    paren_byte=outline.start_bytes[chain.first + position],
-                    form=F.when(tagged, "tagged").when(news > 0, "new").otherwise("call"),
-                ),
+        def span(position: Column, open_news: Column) -> Column:
+            is_tagged = F.substring(chain.shape, position + 1, 1) == GRAMMAR.symbols("TAGGED")
+            is_new = (open_news > 0) & ~is_tagged
+            return record(
+                start_byte=outline.start_bytes[chain.first + open_news - is_new.cast("int")],
+                end_byte=outline.end_bytes[chain.first + position],
+                paren_byte=outline.start_bytes[chain.first + position],
+                form=F.when(is_new, "new").when(is_tagged, "tagged").otherwise("call"),
             )
 
-        return F.transform(GRAMMAR.positions(chain.shape, "ARGS TAGGED"), span)
+        def at(position: Column) -> Column:
+            news = F.length(chain.shape) - F.length(F.ltrim(chain.shape, F.lit(GRAMMAR.symbols("'new'"))))
+            lists_before = occurrences(F.left(chain.shape, position), GRAMMAR.symbols("ARGS"))
+            return let(F.greatest(news - lists_before, F.lit(0)), lambda open_news: span(position, open_news))
 
-    chains = GRAMMAR.matches(outline.shape, "(?<! ['new' 'async']) 'new'*+ PRIMARY SUFFIX* [ARGS TAGGED] | (?<= '@') PROPERTY SUFFIX* ARGS")
-    return F.flatten(F.transform(chains, in_chain))
+        return F.transform(GRAMMAR.positions(chain.shape, "ARGS TAGGED"), at)
 
+    return F.flatten(F.transform(GRAMMAR.matches(outline.shape, "CHAIN_START SUFFIX* [ARGS TAGGED]"), in_chain))
 
-def call_spans(outline: Column) -> Column:
+
+def call_spans() -> Column:
     """Every call and ``new`` expression that has an argument list."""
-    return F.filter(application_spans(outline), lambda span: span.form != "tagged")
+    return F.filter(application_spans(), lambda span: span.form != "tagged")
 
 
-def assignment_spans(outline: Column) -> Column:
+@cache
+def assignment_spans() -> Column:
     """Every initialised declarator and plain assignment, with ``equals_byte`` and ``is_declarator``."""
+    outline = F.col("outline")
 
     def span(match: Column) -> Column:
-        target = GRAMMAR.length_of(match.shape, "[^ '=' DECLARATOR]*+")
+        target = F.regexp_extract(match.shape, GRAMMAR.regex("[^ '=' DECLARATOR]*"), 0)
+        length = GRAMMAR.pairing(match.shape, "'?'", "COLON").length
         return record(
             start_byte=outline.start_bytes[match.first],
-            end_byte=outline.end_bytes[match.first + GRAMMAR.pairing(match.shape, "'?'", "COLON").length - 1],
-            equals_byte=outline.start_bytes[match.first + target],
-            is_declarator=GRAMMAR.holds(match.shape, "DECLARATOR"),
+            end_byte=outline.end_bytes[match.first + length - 1],
+            equals_byte=outline.start_bytes[match.first + F.length(target)],
+            is_declarator=match.shape.contains(GRAMMAR.symbols("DECLARATOR")),
         )
 
-    pattern = "(?<! ['new' 'async']) 'new'*+ PRIMARY SUFFIX*+ ['=' DECLARATOR] VALUE"
-    return F.transform(GRAMMAR.matches(outline.shape, pattern), span)
+    return F.transform(GRAMMAR.matches(outline.shape, "CHAIN_START SUFFIX* ['=' DECLARATOR] VALUE"), span)
 
 
-def if_spans(outline: Column) -> Column:
+@cache
+def if_spans() -> Column:
     """Every if statement through the end of its last branch, with ``has_else``."""
+    outline = F.col("outline")
 
     def span(match: Column) -> Column:
         return let(
@@ -289,14 +319,15 @@ def if_spans(outline: Column) -> Column:
             ),
         )
 
-    pattern = "(?= 'if') STATEMENT_HEAD++ SIMPLE_STATEMENT ( 'else' STATEMENT_HEAD*+ SIMPLE_STATEMENT )*+"
+    pattern = "'if' CONDITION BREAK? STATEMENT ( 'else' STATEMENT )*+"
     return F.transform(GRAMMAR.matches(outline.shape, pattern), span)
 
 
-def function_spans(outline: Column) -> Column:
+@cache
+def function_spans() -> Column:
     """Every function declaration and method, with the ranges of ``key``, ``parameters`` and ``body``."""
     parts = {
-        "head": "'async'? DECLARED | MODIFIER* '*'? (?= KEY '?'? TYPED*+ METHOD_PARAMS)",
+        "head": "'async'? DECLARED | MODIFIER* '*'? (?= KEY '?'? TYPED*+ METHOD_PARAMS )",
         "key": "KEY",
         "generics": "'?'? TYPED*+",
         "parameters": "[PARAMS METHOD_PARAMS]",
@@ -311,4 +342,5 @@ def function_spans(outline: Column) -> Column:
             **{name: part[name] for name in ("key", "parameters", "body")},
         )
 
-    return GRAMMAR.records(outline, "(?<! [MODIFIER '*'])", parts, span)
+    context = "(?= [KEY DECLARED TYPED '*' '?']+ [PARAMS METHOD_PARAMS] ) (?<! [MODIFIER '*'] )"
+    return GRAMMAR.records(F.col("outline"), context, parts, span)
