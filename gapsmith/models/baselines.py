@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapsmith.functions.clock import utc_time
 from gapsmith.functions.text import or_blank
 from gapsmith.models import naive_bayes
 from gapsmith.operators import examples
@@ -54,7 +55,7 @@ def predict_success(scored: DataFrame, trained_before: str, output: str) -> Data
         F.concat_ws(" ", F.lit("extension"), "ext"),
         F.concat_ws(" ", F.lit("cut"), size, or_blank("strategy")),
     )
-    is_training = F.col("saved_at") < F.lit(trained_before).cast("timestamp_ntz")
+    is_training = F.col("saved_at") < utc_time(trained_before)
     rows = checkpointed(scored.select(*PAIR, "saved_at", "is_correct", features.alias("features")))
     model = publish(naive_bayes.fit(rows.where(is_training), F.col("features"), "is_correct"), f"{output}/model")
     chance = F.when(F.isnull("label"), 0.5).otherwise(F.coalesce(F.col("chances")[True], F.lit(0.0)))

@@ -1,0 +1,78 @@
+"""A small causal language model that can be tuned on plain CPU executors."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from gapsmith.functions.padding import IGNORED_LABEL
+
+# A model is sent to every executor, so each of its three matrices may have this many weights.
+MAX_WEIGHTS = 32_000_000
+
+
+def _normalised(vectors: np.ndarray) -> np.ndarray:
+    centred = vectors - vectors.mean(axis=-1, keepdims=True)
+    return centred / np.sqrt(centred.var(axis=-1, keepdims=True) + 1e-5)
+
+
+@dataclass(frozen=True)
+class ContextModel:
+    """Predicts a token from an embedding of the last token and the summed embeddings of all so far.
+
+    Each of the two passes through a normalisation layer of its own, and their sum is read out into
+    logits. The matrices have one row per token and stay frozen; the adapter is the gains and biases
+    of the two layers.
+    """
+
+    token_ids: np.ndarray
+    last: np.ndarray
+    context: np.ndarray
+    readout: np.ndarray
+
+    @classmethod
+    def from_table(cls, weights: DataFrame) -> "ContextModel":
+        """From a table of ``token_id`` and the arrays ``last``, ``context`` and ``readout``."""
+        size = weights.agg(F.sum(F.size("readout"))).first()[0] or 0
+        if not 0 < size <= MAX_WEIGHTS:
+            raise ValueError(f"A model needs 1 to {MAX_WEIGHTS:,} weights per matrix, not {size:,}.")
+        table = weights.toArrow().sort_by("token_id")
+        matrices = (np.array(table[name].to_pylist(), np.float32) for name in ("last", "context", "readout"))
+        return cls(table["token_id"].to_numpy(), *matrices)
+
+    def initial_adapter(self) -> np.ndarray:
+        return np.repeat([1.0, 1.0, 0.0, 0.0], self.readout.shape[1])
+
+    def _layer_inputs(self, tokens: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        rows = np.searchsorted(self.token_ids, tokens)
+        sums = (np.arange(len(rows)) <= positions[:, None]).astype(np.float32) @ self.context[rows]
+        return np.stack([self.last[rows[positions]], sums], axis=1)
+
+    def _logits(self, adapter: np.ndarray, normalised: np.ndarray) -> np.ndarray:
+        gains, biases = adapter.reshape(2, 2, -1)
+        return (normalised * gains + biases).sum(axis=1).astype(self.readout.dtype) @ self.readout.T
+
+    def step(
+        self, adapter: np.ndarray, tokens: Sequence[np.ndarray], labels: Sequence[np.ndarray]
+    ) -> tuple[float | None, np.ndarray, list[int]]:
+        """A batch's mean loss, its gradient, and the likeliest token at each labelled position."""
+        positions = [np.flatnonzero(row[1:] != IGNORED_LABEL) for row in labels]
+        targets = np.concatenate([row[at + 1] for row, at in zip(labels, positions)])
+        if not len(targets):
+            return None, np.zeros_like(adapter), []
+        normalised = _normalised(np.concatenate(list(map(self._layer_inputs, tokens, positions))))
+        logits = self._logits(adapter, normalised)
+        logits -= logits.max(axis=1, keepdims=True)
+        logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
+        rows = np.searchsorted(self.token_ids, targets)
+        slope = (np.exp(logits) @ self.readout - self.readout[rows])[:, None] / len(rows)
+        gradient = np.concatenate([(slope * normalised).sum(axis=0), slope.sum(axis=0), slope.sum(axis=0)])
+        loss = -logits[np.arange(len(rows)), rows].mean()
+        return float(loss), gradient.ravel(), self.token_ids[logits.argmax(axis=1)].tolist()
+
+    def next_tokens(self, adapter: np.ndarray, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        """The likeliest token after each sequence."""
+        inputs = [self._layer_inputs(tokens, np.array([len(tokens) - 1])) for tokens in sequences]
+        return self.token_ids[self._logits(adapter, _normalised(np.concatenate(inputs))).argmax(axis=1)]

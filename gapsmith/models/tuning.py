@@ -1,0 +1,190 @@
+"""Tunes the adapter of a frozen language model across the cluster, and generates with it.
+
+Training is local SGD (Stich, "Local SGD converges fast and communicates little", 2019). An epoch's
+shuffled batches are dealt into shards of bounded size, each shard takes AdamW steps on its own copy
+of the adapter, and Spark averages the copies. With a single shard this is plain sequential AdamW.
+"""
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import groupby, starmap
+from operator import itemgetter
+from typing import Protocol
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gapsmith.functions.clock import utc_now
+from gapsmith.operators import batches
+from gapsmith.operators.tokens import decoded
+from gapsmith.session import checkpointed, shuffle_partitions
+from gapsmith.sources.schemas import SCHEMAS
+from gapsmith.sources.store import ChangeLog
+
+_STATE = ("value", "moment", "square_moment", "steps")
+_STATE_SCHEMA = ", ".join(f"{name} double" for name in _STATE)
+_STEP_SCHEMA = "batch_no bigint, loss double, predicted_tokens array<bigint>"
+
+
+class TunableModel(Protocol):
+    """A frozen model whose only trainable part, the adapter, is one vector. It must be picklable."""
+
+    def initial_adapter(self) -> np.ndarray:
+        """The adapter under which the model behaves as it was pretrained."""
+
+    def step(
+        self, adapter: np.ndarray, tokens: Sequence[np.ndarray], labels: Sequence[np.ndarray]
+    ) -> tuple[float | None, np.ndarray, list[int]]:
+        """The loss, gradient and predicted tokens of unpadded examples; no loss without labels."""
+
+    def next_tokens(self, adapter: np.ndarray, sequences: Sequence[np.ndarray]) -> np.ndarray:
+        """The likeliest token after each sequence."""
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How to train. The learning rate falls linearly to zero over all epochs."""
+
+    epochs: int = batches.EPOCHS
+    batch_size: int = batches.BATCH_SIZE
+    learning_rate: float = 3e-4
+    weight_decay: float = 0.01
+    batches_per_shard: int = 128
+    seed: int = 0
+
+    def stepped(self, state: np.ndarray, gradient: np.ndarray, epochs_done: float) -> np.ndarray:
+        """One AdamW step on the rows of ``_STATE``."""
+        value, moment, square_moment, steps = state
+        moment, square_moment = 0.9 * moment + 0.1 * gradient, 0.999 * square_moment + 0.001 * gradient**2
+        direction = moment / (1 - 0.9 ** (steps + 1)) / (np.sqrt(square_moment / (1 - 0.999 ** (steps + 1))) + 1e-8)
+        rate = self.learning_rate * (1 - epochs_done / self.epochs)
+        return np.stack([value - rate * (direction + self.weight_decay * value), moment, square_moment, steps + 1])
+
+
+def _sharded(examples: DataFrame, schedule: Schedule, epochs: int) -> DataFrame:
+    """One row per epoch and shard, with the shard's unpadded ``examples`` in training order."""
+    start = F.array_position("attention_mask", 1).cast("int")
+    unpadded = examples.select(
+        "text_id",
+        F.slice("input_ids", start, F.size("input_ids")).alias("tokens"),
+        F.slice("labels", start, F.size("labels")).alias("labels"),
+    )
+    return checkpointed(
+        batches.shuffled(examples, epochs, schedule.batch_size, schedule.seed)
+        .join(unpadded, "text_id")
+        .withColumn("shard", F.floor(F.col("batch_no") / schedule.batches_per_shard).cast("int"))
+        .repartitionById(shuffle_partitions(examples.sparkSession), "shard")
+        .groupBy("shard", "epoch_no")
+        .agg(F.sort_array(F.collect_list(F.struct("batch_no", "slot", "tokens", "labels"))).alias("examples"))
+    )
+
+
+def _batches_of(examples: Iterable[dict]) -> list[tuple[int, tuple, tuple]]:
+    """Each batch's number, the tokens of its examples and their labels."""
+    return [
+        (number, *zip(*map(itemgetter("tokens", "labels"), batch)))
+        for number, batch in groupby(examples, itemgetter("batch_no"))
+    ]
+
+
+def _trained(shards: DataFrame, model: TunableModel, start: np.ndarray, schedule: Schedule, epoch: int) -> DataFrame:
+    """Per shard, the ``state`` that its steps lead to from ``start``, and the ``log`` of those steps."""
+
+    def train(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for steps in (_batches_of(shard) for chunk in chunks for shard in chunk["examples"]):
+            state, log = start, []
+            for done, (number, tokens, labels) in enumerate(steps):
+                loss, gradient, _ = model.step(state[0], tokens, labels)
+                state = schedule.stepped(state, gradient, epoch + done / len(steps))
+                log.append({"batch_no": number, "loss": loss})
+            yield pd.DataFrame({"state": [[dict(zip(_STATE, row)) for row in state.T]], "log": [log]})
+
+    return shards.mapInPandas(train, f"state array<struct<{_STATE_SCHEMA}>>, log array<struct<{_STEP_SCHEMA}>>")
+
+
+def _evaluated(shards: DataFrame, model: TunableModel, adapter: np.ndarray) -> DataFrame:
+    def step(number: int, tokens: tuple, labels: tuple) -> dict:
+        loss, _, predicted = model.step(adapter, tokens, labels)
+        return {"batch_no": number, "loss": loss, "predicted_tokens": predicted}
+
+    def evaluate(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for steps in (_batches_of(shard) for chunk in chunks for shard in chunk["examples"]):
+            yield pd.DataFrame(starmap(step, steps))
+
+    return shards.mapInPandas(evaluate, _STEP_SCHEMA)
+
+
+def _averaged(trained: DataFrame) -> DataFrame:
+    weight = F.col("weight")
+    return (
+        trained.select(F.size("log").alias("weight"), F.posexplode("state").alias("index", "state"))
+        .groupBy("index")
+        .agg(*((F.sum(F.col("state")[name] * weight) / F.sum(weight)).alias(name) for name in _STATE))
+    )
+
+
+class TuningRun:
+    """A run that keeps each epoch's adapter in ``<output>/adapter`` and every loss in ``<output>/losses``."""
+
+    def __init__(self, spark: SparkSession, output: str, model: TunableModel, run_id: int = 1):
+        self.spark, self.model, self.run_id = spark, model, run_id
+        self.adapters = ChangeLog(spark, f"{output}/adapter", f"index int, {_STATE_SCHEMA}")
+        self.losses = ChangeLog(spark, f"{output}/losses", SCHEMAS["loss_steps"])
+
+    def _state(self, epochs_done: int) -> np.ndarray:
+        """The optimiser's state after some epochs; it has one column per weight of the adapter."""
+        saved = self.adapters.rows(self.adapters.parts()[:epochs_done][-1:]).toArrow().sort_by("index")
+        if saved.num_rows:
+            return np.stack([saved[name].to_numpy() for name in _STATE])
+        return np.pad([self.model.initial_adapter()], [(0, len(_STATE) - 1), (0, 0)])
+
+    def _records(self, steps: DataFrame, epoch: int, phase: str) -> DataFrame:
+        step = {
+            "run_id": F.lit(self.run_id).cast("bigint"),
+            "epoch_no": F.lit(epoch),
+            "phase": F.lit(phase),
+            "step_no": F.col("batch_no").cast("int"),
+        }
+        return steps.withColumns({**step, "record_id": F.xxhash64(*step.values()), "logged_at": utc_now()}).drop("batch_no")
+
+    def train(self, examples: DataFrame, schedule: Schedule = Schedule(), held_out: DataFrame | None = None) -> DataFrame:
+        """Train on padded ``examples``, going on after the last complete epoch, and return the loss log.
+
+        After each epoch the adapter is evaluated on ``held_out``, or else on the examples themselves.
+        """
+        model = self.model
+        training = _sharded(examples, schedule, schedule.epochs)
+        evaluation = training if held_out is None else _sharded(held_out, schedule, 1)
+        for epoch in range(len(self.losses.parts()), schedule.epochs):
+            shards = training.where(F.col("epoch_no") == epoch)
+            trained = checkpointed(_trained(shards, model, self._state(epoch), schedule, epoch))
+            self.adapters.append(_averaged(trained), f"epoch-{epoch}")
+            evaluated = _evaluated(evaluation.where(F.col("epoch_no") == 0), model, self._state(epoch + 1)[0])
+            log = self._records(trained.select(F.inline("log")), epoch, "train")
+            self.losses.append(log.unionByName(self._records(evaluated, epoch, "eval")), f"epoch-{epoch}")
+        return self.losses.rows().drop("load_no")
+
+    def generate(self, prompts: DataFrame, vocabulary: DataFrame, end_token: int, max_new_tokens: int = 10) -> DataFrame:
+        """Continue each ``prompt`` greedily with the saved adapter, up to the end token or the limit."""
+        if not self.adapters.parts():
+            raise FileNotFoundError(f"No adapter has been saved in {self.adapters.folder}")
+        adapter = self._state(len(self.adapters.parts()))[0]
+        model = self.model
+
+        def continuation(prompt: np.ndarray) -> np.ndarray:
+            tokens = prompt
+            for _ in range(max_new_tokens):
+                tokens = np.append(tokens, model.next_tokens(adapter, [tokens]))
+                if tokens[-1] == end_token:
+                    break
+            return tokens[len(prompt) :]
+
+        @F.pandas_udf("array<bigint>")
+        def continued(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            return (chunk.map(continuation) for chunk in chunks)
+
+        generated = prompts.select("text_id", continued("prompt").alias("generated_tokens"))
+        texts = decoded(generated, generated.columns, "generated_tokens", vocabulary)
+        return texts.select(*generated.columns, F.col("decoded_text").alias("generated_text"))

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import record
 from gapsmith.functions.completions import rounded_share
-from gapsmith.functions.text import or_blank, strip
+from gapsmith.functions.text import extension, or_blank, strip
 from gapsmith.operators.bands import problem_bands
 from gapsmith.syntax.script import SCRIPT_EXTENSIONS
 
@@ -24,8 +23,9 @@ def matrix(scored: DataFrame, extensions: Sequence[str] = SCRIPT_EXTENSIONS) ->
     """Rounded accuracy per model: a column for each of ``extensions``, and a list of all others."""
     ext, accuracy = F.col("ext"), F.col("accuracy")
     others = F.collect_list(F.when(~ext.isin(*extensions), F.struct(ext, accuracy)))
+    with_path = scored.where(F.isnotnull("import_filepath")).withColumn("ext", extension("import_filepath"))
     return (
-        tally(scored.where(F.isnotnull("import_filepath")), "model", "ext")
+        tally(with_path, "model", "ext")
         .withColumn("accuracy", rounded_share(F.col("correct"), F.col("scored")))
         .groupBy("model")
         .agg(

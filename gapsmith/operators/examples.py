@@ -52,7 +52,8 @@ def _label_tokens(classes: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return label_words(classes).select("label_id", tokenizer.target(F.col("text_label")).alias("target"))
 
 
-def _prompt_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def prompt_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """The rows that have a text, with the uncut tokens of their ``prompt``."""
     return texts.where(F.isnotnull("post_text")).select("*", once(prompt=tokenizer.prompt(label_prompt())))
 
 
@@ -65,7 +66,7 @@ def _laid_out(rows: DataFrame, key: str, padding: Padding) -> DataFrame:
 
 def training_examples(texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer, padding: Padding) -> DataFrame:
     """Each trainable text followed by its label. A ``truncated`` example has lost label tokens."""
-    rows = _prompt_tokens(texts, tokenizer).join(_label_tokens(classes, tokenizer), "label_id")
+    rows = prompt_tokens(texts, tokenizer).join(_label_tokens(classes, tokenizer), "label_id")
     return _laid_out(rows, "text_id", padding)
 
 
@@ -73,7 +74,7 @@ def inference_examples(texts: DataFrame, tokenizer: Tokenizer, padding: Padding)
     """The prompt of each text, for a model to continue."""
     lists = padding.inputs(F.col("prompt"))
     truncated = F.size("prompt") > padding.length
-    return _prompt_tokens(texts, tokenizer).withColumns(lists).select("text_id", *lists, truncated.alias("truncated"))
+    return prompt_tokens(texts, tokenizer).withColumns(lists).select("text_id", *lists, truncated.alias("truncated"))
 
 
 def infill_examples(dataset: DataFrame, tokenizer: Tokenizer, padding: Padding, budget: Budget) -> DataFrame:
@@ -87,17 +88,17 @@ def truncation(texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer, lengt
     """Per split and class, how many examples keep all, part or none of their label at ``length``."""
     labels = _label_tokens(classes, tokenizer).select("label_id", F.size("target").alias("label_tokens"))
     labels, longest = checkpointed_with(labels, F.max("label_tokens"))
-    prompt_tokens = F.size("prompt")
-    room = length - prompt_tokens - F.col("label_tokens")
+    prompt_size = F.size("prompt")
+    room = length - prompt_size - F.col("label_tokens")
     return (
-        _prompt_tokens(texts.where(F.isnotnull("label_id")), tokenizer)
+        prompt_tokens(texts.where(F.isnotnull("label_id")), tokenizer)
         .join(labels, "label_id")
         .groupBy("split_name", "label_id")
         .agg(
             F.count("*").alias("examples"),
             F.count_if(room >= 0).alias("intact"),
-            F.count_if((room < 0) & (prompt_tokens < length)).alias("label_cut"),
-            F.count_if(prompt_tokens >= length).alias("label_lost"),
+            F.count_if((room < 0) & (prompt_size < length)).alias("label_cut"),
+            F.count_if(prompt_size >= length).alias("label_lost"),
             F.sum(F.greatest(room, F.lit(0))).alias("padding_tokens"),
             F.max("label_tokens").alias("label_tokens"),
             F.lit(longest).alias("longest_label_tokens"),

@@ -68,10 +68,12 @@ def build_dataset(
     null for a middle outside the usual band of its kind in its repository, and ``drop_outliers``
     leaves those rows out. ``lossless`` keeps the two line breaks that a cut by lines would lose.
     """
+    figures = {}
     if isinstance(mapping, str):
-        mapping = ingest_mapping(repos.sparkSession, mapping, output).rows
+        ingested = ingest_mapping(repos.sparkSession, mapping, output)
+        mapping, figures["malformed"] = ingested.rows, ingested.figures["malformed"]
     checkouts = validate_checkouts(repos)
-    rejected = set_aside(_rejected_rows(mapping, checkouts), f"{output}/rejected_rows")
+    figures["rejected_rows"] = set_aside(_rejected_rows(mapping, checkouts), f"{output}/rejected_rows")
     accepted = mapping.join(checkouts.where(F.col("status") == "ok"), "repo_id", "left_semi")
 
     parsing = Observation()
@@ -86,7 +88,7 @@ def build_dataset(
         rows = rows.where(F.isnotnull("middle_length"))
     dataset = write_result(rows, f"{output}/dataset")
     publish(flattened(dataset.rows), f"{output}/dataset_csv", CSV)
-    return dataset.noting(rejected_rows=rejected, **parsing.get)
+    return dataset.noting(**figures, **parsing.get)
 
 
 def store_spans(mapping: DataFrame, output: str) -> Outcome:

@@ -55,6 +55,7 @@ def export_records(predictions: DataFrame, configs: DataFrame, output: str, lang
     """
     records = (
         current_predictions(predictions)
+        .withColumn("saved_at", F.col("saved_at").cast("timestamp_ntz"))
         .join(configs, "config_id")
         .select(
             *PREDICTION_COLUMNS,

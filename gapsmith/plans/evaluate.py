@@ -4,10 +4,11 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gapsmith.functions.clock import utc_now
 from gapsmith.functions.completions import cleaned, scores, short_model_name
 from gapsmith.functions.text import or_blank
 from gapsmith.operators import accuracy
@@ -57,10 +58,9 @@ def _answers(requests: DataFrame, completer: Completer) -> DataFrame:
     return requests.select(*PAIR, "prompt", *REQUEST_SETTINGS).mapInArrow(answer, from_arrow_schema(schema))
 
 
-def _save_answers(answers: DataFrame, cache: PredictionCache, newest_entry) -> None:
+def _save_answers(answers: DataFrame, cache: PredictionCache, newest_entry: Column) -> None:
     """Store answers as attempts that are newer than any entry, even if clocks disagree."""
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    saved_at = F.greatest(now, newest_entry + F.expr("INTERVAL 1 MICROSECOND"))
+    saved_at = F.greatest(utc_now(), newest_entry + F.expr("INTERVAL 1 MICROSECOND"))
     failures = Observation()
     cache.log.append(
         answers.observe(failures, F.max("failure").alias("failure"))
@@ -178,6 +178,11 @@ def report_accuracy(predictions: DataFrame, dataset: DataFrame, configs: DataFra
     return write_result(accuracy.matrix(scored_predictions(predictions, dataset, configs)), f"{output}/accuracy")
 
 
+def report_results(results: DataFrame, output: str) -> Outcome:
+    """Like ``report_accuracy``, for the results of ``evaluate``, in which skipped problems are wrong."""
+    return write_result(accuracy.matrix(results), f"{output}/accuracy")
+
+
 def export_results(predictions: DataFrame, dataset: DataFrame, configs: DataFrame, output: str) -> Outcome:
     """Write one CSV result set per model to ``<output>/results_csv``, and total each from its files.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapsmith.operators.problems import load_problems
 from gapsmith.operators.repos import validate_checkouts
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
-from gapsmith.sources.csv import CSV
+from gapsmith.sources.csv import CSV, flattened
 from gapsmith.sources.deliveries import read_mapping_csv, read_problems_csv, read_problems_table
 from gapsmith.sources.schemas import PROBLEM_COLUMNS
 from gapsmith.sources.store import published_path
@@ -50,7 +50,11 @@ def check_checkouts(repos: DataFrame, output: str) -> Outcome:
 
 
 def open_dataset(spark: SparkSession, path: str, output: str, *, csv: bool = False) -> DataFrame:
-    """A delivered dataset, from Parquet or from CSV; bad records go to ``<output>/malformed``."""
+    """A dataset in Parquet or CSV, as delivered or as published by a build.
+
+    Bad CSV records go to ``<output>/malformed``.
+    """
+    path = published_path(spark, path) or path
     if not csv:
         return read_problems_table(spark, path)
     rows, malformed = read_problems_csv(spark, path)
@@ -58,6 +62,13 @@ def open_dataset(spark: SparkSession, path: str, output: str, *, csv: bool = Fal
     return rows
 
 
+def hand_over_dataset(dataset: DataFrame, output: str) -> DataFrame:
+    """Write a dataset to ``<output>/dataset_csv``, and open it from there."""
+    spark, folder = dataset.sparkSession, f"{output}/dataset_csv"
+    write_result(flattened(dataset), folder, CSV)
+    return open_dataset(spark, published_path(spark, folder), output, csv=True)
+
+
 def load_dataset(dataset: DataFrame, output: str) -> Outcome:
     """Write the complete, distinct problems to ``<output>/problems``, and report what was dropped."""
     columns = ["problem_id", *PROBLEM_COLUMNS]

@@ -44,6 +44,11 @@ def file_captures(spark: SparkSession, folder: str) -> DataFrame:
     return script_files.captures(over_all_cores(_files(spark, folder)))
 
 
+def file_trigger_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The offsets of the parentheses and equals signs at which an editor asks for a completion."""
+    return script_files.trigger_points(over_all_cores(_files(spark, folder)))
+
+
 def syntax_pattern_search(
     spark: SparkSession, folder: str, patterns: Sequence[SyntaxPattern] = COMMON_PATTERNS
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsmith.functions.clock import utc_time
 from gapsmith.functions.text import newline_count
 from gapsmith.operators import datapoints, languages, mapping as mappings, spans
 from gapsmith.plans import build, ingest
@@ -37,7 +38,7 @@ def fim_dataset_build(spark: SparkSession, folder: str, seed: int = 0) -> DataFr
 def fim_dataset_refresh(spark: SparkSession, folder: str, second_from: str = "2025-03-22") -> DataFrame:
     """What happens to each stored identifier when the rows mapped from a given time on are merged."""
     mapping = _mapping(spark, folder)
-    is_early = F.col("mapped_at") < F.lit(second_from).cast("timestamp_ntz")
+    is_early = F.col("mapped_at") < utc_time(second_from)
     dataset = RefreshedDataset(spark, work_folder(spark, "refresh"))
     dataset.merge(mapping.where(is_early), "first")
     dataset.merge(mapping.where(~is_early), "second")

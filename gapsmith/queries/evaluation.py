@@ -40,6 +40,12 @@ def eval_problems_load(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.load_dataset(ingest.open_dataset(spark, f"{folder}/fim_problems.parquet", output), output).rows
 
 
+def eval_problems_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The problems that are left when the dataset is handed over as CSV, where empty text reads as null."""
+    output = work_folder(spark, "problems")
+    return ingest.load_dataset(ingest.hand_over_dataset(_dataset(spark, folder), output), output).rows
+
+
 def problem_numbering(spark: SparkSession, folder: str) -> DataFrame:
     """Gapless positions and file names for the loaded problems."""
     return problems.numbered_problems(_dataset(spark, folder))
@@ -95,6 +101,14 @@ def completion_eval_run(spark: SparkSession, folder: str, completer: evaluate.Co
     return results.rows.select(*PAIR, "model_name", "origin", "prompt_chars", "predicted_code", "is_correct")
 
 
+def evaluation_accuracy(spark: SparkSession, folder: str, completer: evaluate.Completer = echo_completer) -> DataFrame:
+    """The accuracy matrix of a whole evaluation, in which every configuration meets every problem."""
+    predictions, dataset, configs = read_tables(spark, folder, *_SCORING_TABLES)
+    output = work_folder(spark, "evaluation")
+    results = evaluate.evaluate(dataset, configs, predictions, output, completer)
+    return evaluate.report_results(results.rows, output).rows
+
+
 def pending_completions(spark: SparkSession, folder: str) -> DataFrame:
     """The completions that a stopped or partial evaluation still has to request."""
     return cache.pending_pairs(*_cache_inputs(spark, folder))

@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from gapsmith.sources.schemas import SCHEMAS
 
 
+def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path``, with the declared schema of the input table ``name``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``<folder>/<name>.parquet``, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """The input table ``<folder>/<name>.parquet``."""
+    return read_path(spark, f"{folder}/{name}.parquet", name)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

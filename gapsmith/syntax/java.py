@@ -187,6 +187,6 @@ def calls(outline: Column) -> Column:
             ),
         )
 
-    pattern = """(?<! '.') ( [NAME LITERAL PARENS 'this' 'super'] | CREATION )
+    pattern = """(?<! ['.' 'new']) ( [NAME LITERAL PARENS 'this' 'super'] | CREATION )
         ( '.' CREATION | ['.' PROPERTY ARGS SQUARE] | (?<= ['.' TYPED]) TYPED )++"""
     return F.flatten(F.transform(GRAMMAR.matches(outline.shape, pattern), in_chain))

@@ -31,9 +31,9 @@ _MOVES = {
     "hole_end": (True, None, "]"),
     "braces": (False, "braces", "{"),
     "braces_end": (True, None, "}"),
-    "tag": (False, "tag", "("),
+    "tag": (False, "tag", "["),
     "tag_end": (True, "children", BLANK),
-    "element_end": (True, None, ")"),
+    "element_end": (True, None, "]"),
     "type": (False, "type", BLANK),
     "type_end": (True, None, BLANK),
     "string": (False, None, LITERAL),
@@ -118,7 +118,7 @@ class _Scan:
 def split_script(text: str, markup: bool) -> list[Piece]:
     """Split ``text`` into the pieces that ``literals`` describes; ``markup`` allows JSX.
 
-    A template is made to look like a bracket group, a JSX element like a parenthesised
-    expression, and the code embedded in either like a list.
+    A template is made to look like a bracket group of its own kind. A JSX element, and the code
+    that is embedded in either, is made to look like a list.
     """
     return _Scan(text, markup).run()

@@ -19,7 +19,7 @@ def arrow_table(name, records):
 
 
 def table(spark, name, records):
-    return spark.createDataFrame(arrow_table(name, records))
+    return spark.createDataFrame(arrow_table(name, records), StructType.fromDDL(SCHEMAS[name]))
 
 
 def rows(frame):
