@@ -61,7 +61,8 @@ def _training_inputs(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Turn the labelled texts of a split into padded token, mask and label lists."""
     texts, classes = read_path(spark, args.texts, "labelled_texts"), read_path(spark, args.classes, "label_classes")
     tokenizer = greedy_tokenizer(read_path(spark, args.vocabulary, "token_vocab"))
-    return training.build_training_inputs(texts, classes, tokenizer, args.output, split=args.split, length=args.length).figures
+    options = {"split": args.split, "length": args.length}
+    return training.build_training_inputs(texts, classes, tokenizer, args.output, **options).figures
 
 
 def _java_classes(spark: SparkSession, args: argparse.Namespace) -> Figures:

@@ -147,9 +147,12 @@ class TuningRun:
             "phase": F.lit(phase),
             "step_no": F.col("batch_no").cast("int"),
         }
-        return steps.withColumns({**step, "record_id": F.xxhash64(*step.values()), "logged_at": utc_now()}).drop("batch_no")
+        stamp = {"record_id": F.xxhash64(*step.values()), "logged_at": utc_now()}
+        return steps.withColumns(step | stamp).drop("batch_no")
 
-    def train(self, examples: DataFrame, schedule: Schedule = Schedule(), held_out: DataFrame | None = None) -> DataFrame:
+    def train(
+        self, examples: DataFrame, schedule: Schedule = Schedule(), held_out: DataFrame | None = None
+    ) -> DataFrame:
         """Train on padded ``examples``, going on after the last complete epoch, and return the loss log.
 
         After each epoch the adapter is evaluated on ``held_out``, or else on the examples themselves.
@@ -166,7 +169,9 @@ class TuningRun:
             self.losses.append(log.unionByName(self._records(evaluated, epoch, "eval")), f"epoch-{epoch}")
         return self.losses.rows().drop("load_no")
 
-    def generate(self, prompts: DataFrame, vocabulary: DataFrame, end_token: int, max_new_tokens: int = 10) -> DataFrame:
+    def generate(
+        self, prompts: DataFrame, vocabulary: DataFrame, end_token: int, max_new_tokens: int = 10
+    ) -> DataFrame:
         """Continue each ``prompt`` greedily with the saved adapter, up to the end token or the limit."""
         if not self.adapters.parts():
             raise FileNotFoundError(f"No adapter has been saved in {self.adapters.folder}")

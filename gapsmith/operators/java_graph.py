@@ -61,18 +61,20 @@ def _distances_in_small_packages(calls: DataFrame) -> DataFrame:
 
 
 def _distances_level_by_level(calls: DataFrame) -> list[DataFrame]:
-    """A breadth-first search by joins. Calls of names that are reached drop out as it goes."""
+    """A breadth-first search by joins, one table per distance.
+
+    Each pass merges the names that it reaches into the null caller and drops the calls that lead
+    to them, so the graph shrinks as the search goes on.
+    """
     levels = []
     while not calls.where(F.isnull("caller")).isEmpty():
-        level = calls.where(F.isnull("caller")).select(*PACKAGE, "callee").distinct()
-        levels.append(level.select(*PACKAGE, F.col("callee").alias("method_name"), F.lit(len(levels) + 1).alias("distance")))
-        callers = level.select(*PACKAGE, F.col("callee").alias("caller"), F.lit(True).alias("reached"))
-        open_calls = salted_join(calls, level, [*PACKAGE, "callee"], ["caller"], "left_anti")
-        calls = checkpointed(
-            salted_join(open_calls, callers, [*PACKAGE, "caller"], ["callee"]).select(
-                *PACKAGE, F.when(F.isnull("reached"), F.col("caller")).alias("caller"), "callee"
-            )
-        )
+        reached = calls.where(F.isnull("caller")).select(*PACKAGE, "callee").distinct()
+        levels.append(reached.toDF(*METHOD_NAME).withColumn("distance", F.lit(len(levels) + 1)))
+        open_calls = salted_join(calls, reached, [*PACKAGE, "callee"], ["caller"], "left_anti")
+        merged = reached.toDF(*PACKAGE, "caller").withColumn("is_merged", F.lit(True))
+        marked = salted_join(open_calls, merged, [*PACKAGE, "caller"], ["callee"])
+        caller = F.when(F.isnull("is_merged"), F.col("caller")).alias("caller")
+        calls = checkpointed(marked.select(*PACKAGE, caller, "callee"))
     return levels
 
 
@@ -144,8 +146,6 @@ def ancestry(classes: DataFrame) -> DataFrame:
         chains, remaining = checkpointed_with(chains.where(F.isnotnull("root_name")).union(extended), unfinished)
         if remaining == before:
             break
-    return chains.select(
-        "class_id.*",
-        "class_name",
-        *(F.when(F.isnotnull("root_name"), F.col(name)).alias(name) for name in ("depth", "root_name", "inherited_methods")),
-    )
+    has_root = F.isnotnull("root_name")
+    facts = (F.when(has_root, F.col(name)).alias(name) for name in ("depth", "root_name", "inherited_methods"))
+    return chains.select("class_id.*", "class_name", *facts)

@@ -25,15 +25,15 @@ class SyntaxPattern(NamedTuple):
 
 
 _SCRIPTS = ("javascript", "javascriptreact", "typescript", "typescriptreact")
-_DEFINES = "'def' 'fn' 'func' 'function'"
+_DOTTED_IMPORTS = ("java", "python", "scala", "swift", "matlab")
 
 COMMON_PATTERNS = (
-    SyntaxPattern("member_call", "(?<! '.') NAME ('.' NAME)++ PARENS"),
-    SyntaxPattern("function_head", f"[{_DEFINES}] NAME ('<' [^ START PARENS]*+)? PARENS"),
-    SyntaxPattern("construction", "'new' NAME ('.' NAME)*+ ('<' [NAME ',' '<' '>']*+)? PARENS"),
+    SyntaxPattern("member_call", "(?<! '.' ) NAME ( '.' NAME )++ PARENS"),
+    SyntaxPattern("function_head", "['def' 'fn' 'func' 'function'] NAME ( '<' [^ START PARENS]*+ )? PARENS"),
+    SyntaxPattern("construction", "'new' NAME ( '.' NAME )*+ ( '<' [NAME ',' '<' '>']*+ )? PARENS"),
     SyntaxPattern("condition", "['if' 'while'] PARENS", (*_SCRIPTS, "java", "cpp", "csharp", "php", "scala")),
     SyntaxPattern("import", "'import' [NAME BRACES ',' '*']*+ LITERAL", (*_SCRIPTS, "go")),
-    SyntaxPattern("import", "'import' 'static'? NAME ('.' [NAME BRACES '*'])*+", ("java", "python", "scala", "swift", "matlab")),
+    SyntaxPattern("import", "'import' 'static'? NAME ( '.' [NAME BRACES '*'] )*+", _DOTTED_IMPORTS),
 )
 
 

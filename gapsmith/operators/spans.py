@@ -105,17 +105,17 @@ def _span_ends() -> Column:
     return let(_body_bytes(), lambda body: F.concat(*(of_kind(body, kind) for kind in SPAN_LISTS)))
 
 
-def span_lists(identifiers: DataFrame) -> DataFrame:
-    """Per identifier, ``broken`` and four ordered lists of byte ranges with rows and columns.
+def _located_span_ends(spans: DataFrame) -> DataFrame:
+    """One row per end of a span, and one for the start of the body, with its ``row`` and ``col``.
 
-    Calls and assignments come longest first, functions and ifs in source order. The ends of all
-    spans are sorted, each takes the lines since the end before it, and a running sum gives rows and
-    columns, so a body is read once however many spans it has.
+    The ends are sorted, each looks only at the text since the end before it, and a window adds
+    that up. A body is thus read once, however many spans it has.
     """
 
-    def with_stretches(body: Column) -> Column:
+    def with_lines(body: Column) -> Column:
         def since_previous(end: Column, index: Column) -> Column:
-            stretch = byte_slice(body, F.col("ends")[F.greatest(index - 1, F.lit(0))].offset, end.offset)
+            previous = F.col("ends")[F.greatest(index - 1, F.lit(0))]
+            stretch = byte_slice(body, previous.offset, end.offset)
             last_line = F.octet_length(F.substring_index(stretch, "\n", -1))
             line_start = F.when(stretch.contains("\n"), end.offset - last_line).otherwise(0)
             return end.withField("newlines", newline_count(stretch)).withField("line_start", line_start)
@@ -125,22 +125,34 @@ def span_lists(identifiers: DataFrame) -> DataFrame:
     zero = F.lit(0)
     body_start = record(offset=zero, kind=F.lit(""), start_byte=zero, end_byte=zero, chars=zero)
     so_far = Window.partitionBy("identifier_id").orderBy("offset")
-    place = {"row": F.sum("newlines").over(so_far).cast("int"), "col": F.col("offset") - F.max("line_start").over(so_far)}
+    return (
+        spans.select("*", once(ends=F.sort_array(F.array_append(_span_ends(), body_start))))
+        .select("identifier_id", "broken", F.inline(let(_body_bytes(), with_lines)))
+        .select(
+            "*",
+            F.sum("newlines").over(so_far).cast("int").alias("row"),
+            (F.col("offset") - F.max("line_start").over(so_far)).alias("col"),
+        )
+    )
+
+
+def span_lists(identifiers: DataFrame) -> DataFrame:
+    """Per identifier, ``broken`` and four ordered lists of byte ranges with rows and columns.
+
+    Calls and assignments come longest first, functions and ifs in source order.
+    """
     spans = (
-        with_spans(identifiers)
-        .select("identifier_id", "broken", "body", once(ends=F.sort_array(F.array_append(_span_ends(), body_start))))
-        .select("identifier_id", "broken", F.inline(let(_body_bytes(), with_stretches)))
-        .withColumns(place)
+        _located_span_ends(with_spans(identifiers))
         .groupBy("identifier_id", "broken", "kind", "start_byte", "end_byte")
         .agg(
             F.max("chars").alias("chars"),
-            *(F.min_by(name, "offset").alias(f"start_{name}") for name in place),
-            *(F.max_by(name, "offset").alias(f"end_{name}") for name in place),
+            *(F.min_by(name, "offset").alias(f"start_{name}") for name in ("row", "col")),
+            *(F.max_by(name, "offset").alias(f"end_{name}") for name in ("row", "col")),
         )
     )
 
     def listed(kind: str) -> Column:
-        rank = -F.col("chars") if kind in ("call", "assignment") else zero
+        rank = -F.col("chars") if kind in ("call", "assignment") else F.lit(0)
         span = F.struct("start_byte", "end_byte", "start_row", "start_col", "end_row", "end_col")
         ranked = F.collect_list(F.when(F.col("kind") == kind, record(rank=rank, span=span)))
         return F.sort_array(ranked).span.alias(SPAN_LISTS[kind])

@@ -9,7 +9,7 @@ from gapsmith.operators.bands import band_of, length_bands
 from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
 from gapsmith.operators.prompts import prompted_problems
 from gapsmith.operators.repos import validate_checkouts
-from gapsmith.operators.skew import lookup_join
+from gapsmith.operators.skew import lookup_join, salted_join
 from gapsmith.operators.spans import span_lists
 from gapsmith.plans.ingest import ingest_mapping
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
@@ -44,11 +44,11 @@ def _repo_facts(cut: DataFrame, checkouts: DataFrame) -> DataFrame:
 
 
 def _dataset_rows(cut: DataFrame, tests: DataFrame, checkouts: DataFrame) -> DataFrame:
-    with_repo = lookup_join(cut, _repo_facts(cut, checkouts), ["repo_id"], ["identifier_id"])
-    with_tests = lookup_join(with_repo, tests, NAME_KEY, ["identifier_id"])
+    with_tests = salted_join(cut, tests, NAME_KEY, ["identifier_id"])
+    with_repo = lookup_join(with_tests, _repo_facts(cut, checkouts), ["repo_id"], ["identifier_id"])
     length, band = F.length("middle"), F.col("bands")[F.col("kind")]
     is_usual = band_of(length, band.low_hundredths, band.high_hundredths) == "within"
-    rows = datapoints.rendered(with_tests).withColumn("middle_length", F.when(is_usual, length))
+    rows = datapoints.rendered(with_repo).withColumn("middle_length", F.when(is_usual, length))
     return rows.select(*DATASET_COLUMNS)
 
 
@@ -102,7 +102,9 @@ def _perfect_results(dataset: DataFrame) -> DataFrame:
     truth = F.col("ground_truth")
     is_correct = (F.col("prompt_chars") > 0) & scores(truth, truth)["is_correct"]
     return problems.select(
-        F.col("problem_id").alias("identifier_id"), "kind", "repo_id", "prompt_chars", truth, is_correct.alias("is_correct")
+        F.col("problem_id").alias("identifier_id"), "kind", "repo_id", "prompt_chars", truth, is_correct.alias(
+            "is_correct"
+        )
     )
 
 

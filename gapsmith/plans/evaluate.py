@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gapsmith.functions.clock import utc_now
+from gapsmith.functions.clock import utc_now, utc_time
 from gapsmith.functions.completions import cleaned, scores, short_model_name
 from gapsmith.functions.text import or_blank
 from gapsmith.operators import accuracy
@@ -79,7 +79,11 @@ def _fill_cache(
     parallel_calls: int,
     requests_per_save: int,
 ) -> int:
-    """Request what the cache lacks, in waves that are saved one by one, and return how much."""
+    """Request what the cache lacks, in waves that are saved one by one, and return how much.
+
+    The configurations are broadcast, since a shuffle would undo the limit on parallel calls;
+    ``pending_pairs`` has checked that they are few.
+    """
     missing, requests = checkpointed_with(
         pending_pairs(prompted, configs, cache.entries())
         .groupBy("problem_id")
@@ -91,8 +95,8 @@ def _fill_cache(
         "wave", F.pmod(F.xxhash64("problem_id"), F.lit(waves))
     )
     if waves > 1:
-        work = staged(work.repartitionByRange(waves, "wave"), "waves")
-    newest_entry = cache.log.rows().agg(F.max("saved_at")).scalar()
+        work = staged(work.repartition("wave"), "waves", partition_by=["wave"])
+    newest_entry = utc_time(cache.log.rows().agg(F.max("saved_at").cast("string")).first()[0])
     for wave in range(waves):
         calls = (
             work.where(F.col("wave") == wave)
@@ -117,7 +121,7 @@ def _results(prompted: DataFrame, configs: DataFrame, entries: DataFrame, first_
     return (
         prompted.join(answers, "problem_id", "left")
         .withColumn("config_id", F.explode(config_ids(configs)))
-        .join(F.broadcast(configs), "config_id")
+        .join(configs, "config_id")
         .select(
             *PAIR,
             *REQUEST_SETTINGS,

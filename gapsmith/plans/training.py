@@ -31,7 +31,8 @@ def build_training_inputs(
     rejected = set_aside(examples.untrainable(rows, classes), f"{output}/rejected")
     laid_out = examples.training_examples(rows, classes, tokenizer, padding_for(tokenizer, length, pad_token))
     lost = F.count_if("truncated")
-    return write_result(laid_out, f"{output}/examples", omit=["truncated"], lost_label_tokens=lost).noting(rejected=rejected)
+    written = write_result(laid_out, f"{output}/examples", omit=["truncated"], lost_label_tokens=lost)
+    return written.noting(rejected=rejected)
 
 
 def build_inference_inputs(

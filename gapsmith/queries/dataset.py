@@ -8,7 +8,7 @@ from gapsmith.functions.text import newline_count
 from gapsmith.operators import datapoints, languages, mapping as mappings, spans
 from gapsmith.plans import build, ingest
 from gapsmith.plans.refresh import RefreshedDataset
-from gapsmith.session import work_folder
+from gapsmith.session import over_all_cores, work_folder
 from gapsmith.sources.tables import read_table, read_tables
 
 _PIECES = ("prefix", "middle", "suffix")
@@ -53,7 +53,7 @@ def build_and_evaluate(spark: SparkSession, folder: str, seed: int = 0) -> DataF
 
 def map_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The valid mappings as they arrive when the mapping is handed over as CSV files."""
-    ingested = ingest.hand_over_mapping(_mapping(spark, folder), work_folder(spark, "mapping"))
+    ingested = ingest.hand_over_mapping(over_all_cores(_mapping(spark, folder)), work_folder(spark, "mapping"))
     return ingested.rows.where("is_valid").drop("is_valid", "mapped_at")
 
 

@@ -6,13 +6,13 @@ from gapsmith.models import baselines
 from gapsmith.operators import batches, examples, losses
 from gapsmith.operators.tokens import Tokenizer, greedy_tokenizer, tokenized_texts
 from gapsmith.plans import training
-from gapsmith.session import work_folder
+from gapsmith.session import over_all_cores, work_folder
 from gapsmith.sources.store import publish
 from gapsmith.sources.tables import read_table, read_tables
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "labelled_texts")
+    return over_all_cores(read_table(spark, folder, "labelled_texts"))
 
 
 def _labelled(spark: SparkSession, folder: str) -> list[DataFrame]:
@@ -35,8 +35,8 @@ def tokenize_texts(spark: SparkSession, folder: str, tokenizer: Tokenizer | None
 
 def training_inputs_build(spark: SparkSession, folder: str) -> DataFrame:
     """The training texts as fixed-length token, mask and label lists."""
-    output = work_folder(spark, "training-inputs")
-    return training.build_training_inputs(*_labelled(spark, folder), _tokenizer(spark, folder), output).rows
+    classes, output = read_table(spark, folder, "label_classes"), work_folder(spark, "training-inputs")
+    return training.build_training_inputs(_texts(spark, folder), classes, _tokenizer(spark, folder), output).rows
 
 
 def inference_inputs_build(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,5 +89,7 @@ def label_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_model_perplexity(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and perplexity per split under a next-token count model of the training split."""
-    texts, vocabulary = read_tables(spark, folder, "labelled_texts", "token_vocab")
-    return baselines.bigram_perplexity(texts, greedy_tokenizer(vocabulary), vocabulary.count(), work_folder(spark, "bigrams"))
+    texts, vocabulary = _texts(spark, folder), read_table(spark, folder, "token_vocab")
+    return baselines.bigram_perplexity(
+        texts, greedy_tokenizer(vocabulary), vocabulary.count(), work_folder(spark, "bigrams")
+    )

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -60,8 +61,8 @@ def checkpointed_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, in
     return stored, observation.get["value"] or 0
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for wide rows whose readers need only some columns."""
     path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

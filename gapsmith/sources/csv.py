@@ -1,9 +1,10 @@
 """CSV files whose cells hold code: quotes, backslashes, line breaks and outer white space."""
 
+import csv
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StringType, StructType
 
@@ -53,8 +54,8 @@ def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()
     if line is None:
         raise ValueError(f"No CSV header was found in {path}")
-    cells = line.value.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r").split(",")
-    return [cell.strip('"') for cell in cells], "\r\n" if line.value.endswith("\r") else "\n"
+    names = next(csv.reader([line.value.removeprefix("\N{BYTE ORDER MARK}")]))
+    return names, "\r\n" if line.value.endswith("\r") else "\n"
 
 
 def read_csv(
@@ -84,7 +85,7 @@ def read_csv(
     known = [name if name in declared else f"unknown_{i}" for i, name in enumerate(names)]
     records = staged(require_columns(records.toDF(*known, _MALFORMED), required), "csv")
 
-    def typed(name: str):
+    def typed(name: str) -> Column:
         if not isinstance(declared[name], AtomicType):
             return F.from_json(name, declared[name]).alias(name)
         if null_texts and declared[name] == StringType():

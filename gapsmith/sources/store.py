@@ -5,6 +5,7 @@ left its ``_SUCCESS`` marker. Nothing is overwritten or deleted, so a reader see
 before a write or the state after it. One job at a time may write to a folder.
 """
 
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -57,8 +58,8 @@ def committed_parts(spark: SparkSession, folder: str) -> list[Part]:
 
 
 def _next_part(parts: list[Part], folder: str, label: str) -> Part:
-    if not label.replace("-", "_").isidentifier():
-        raise ValueError(f"A label is a letter, then letters, digits, - and _; got {label!r}.")
+    if not re.fullmatch(r"[\w-]+", label, re.ASCII):
+        raise ValueError(f"A label may hold only letters, digits, - and _; got {label!r}.")
     number = parts[-1].number + 1 if parts else 0
     return Part(number, label, f"{folder}/{number:06d}.{label}.{uuid.uuid4().hex[:12]}")
 
@@ -117,14 +118,15 @@ class ChangeLog:
 
     def has(self, label: str) -> bool:
         """Whether the load called ``label`` is stored."""
-        return any(part.label == label for part in self.parts())
+        return any(part.label == label for part in committed_parts(self.spark, self.folder))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, unless they have a ``label`` that is stored already."""
-        parts = self.parts()
-        if all(part.label != label for part in parts):
-            part = _next_part(parts, self.folder, label or "load")
-            PARQUET.write(rows.withColumn("load_no", F.lit(part.number)), part.path)
+        if label is None or not self.has(label):
+            self._write(rows, _next_part(self.parts(), self.folder, label or "load"))
+
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        PARQUET.write(rows.withColumn("load_no", F.lit(part.number)), part.path)
 
     def rows(self, parts: list[Part] | None = None) -> DataFrame:
         """The rows of all loads, or of the given ``parts``, each with its ``load_no``."""
@@ -133,12 +135,31 @@ class ChangeLog:
         stored = PARQUET.read(self.spark, paths, StructType(list(schema)).add("load_no", "integer"))
         return stored if paths else stored.where(F.lit(False))
 
-    def latest(self, keys: Sequence[str]) -> DataFrame:
-        """The table as if each load had been upserted by ``keys``."""
-        return latest_loads(self.rows(), keys)
 
+@dataclass(frozen=True)
+class KeyedLog(ChangeLog):
+    """A ``ChangeLog`` whose loads are upserts: per value of ``keys``, the row stored last counts.
+
+    After ``max_parts`` loads the current rows are written out as a snapshot. Parts before the last
+    snapshot are never read again, and may be expired.
+    """
 
-def latest_loads(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the row of a ``ChangeLog`` that was stored last."""
-    values = [name for name in rows.columns if name not in (*keys, "load_no")]
-    return rows.groupBy(*keys).agg(*(F.max_by(name, "load_no").alias(name) for name in values))
+    keys: Sequence[str]
+    max_parts: int = 100
+
+    def parts(self) -> list[Part]:
+        parts = super().parts()
+        return parts[max((i for i, part in enumerate(parts) if part.label == "snapshot"), default=0) :]
+
+    def upsert(self, rows: DataFrame, label: str) -> None:
+        """Store ``rows``, which are unique in the keys, unless their ``label`` is stored already."""
+        parts = self.parts()
+        if len(parts) >= self.max_parts and not self.has(label):
+            self._write(self.current(), _next_part(parts, self.folder, "snapshot"))
+        self.append(rows, label)
+
+    def current(self, rows: DataFrame | None = None) -> DataFrame:
+        """The row that counts for each key, in the whole log or among some of its ``rows``."""
+        rows = self.rows() if rows is None else rows
+        values = [name for name in rows.columns if name not in (*self.keys, "load_no")]
+        return rows.groupBy(*self.keys).agg(*(F.max_by(name, "load_no").alias(name) for name in values))

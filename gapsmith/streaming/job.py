@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gapsmith.session import work_folder
 from gapsmith.sources.schemas import SCHEMAS
-from gapsmith.sources.store import ChangeLog, list_paths
+from gapsmith.sources.store import ChangeLog, KeyedLog, list_paths
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,8 +41,10 @@ def replay(log: DataFrame, table: str, batches: int = 3) -> DataFrame:
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each ``key``. Copies are thinned out before the shuffle, which Spark's
-    streaming deduplication does not do, so a flood of them cannot pile up in one task.
+    """The first row of each ``key``.
+
+    Spark's streaming deduplication shuffles every copy. They are thinned out before that, so a
+    flood of copies cannot pile up in one task.
     """
 
     def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +103,9 @@ class StreamJob(ABC):
     def log(self, name: str, schema: str) -> ChangeLog:
         return ChangeLog(self.spark, f"{self.output}/{name}", schema)
 
+    def keyed_log(self, name: str, schema: str, keys: Sequence[str]) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.output}/{name}", schema, keys)
+
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, by the names of their checkpoints."""

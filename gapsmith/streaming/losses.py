@@ -7,9 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from gapsmith.operators.losses import STEP_KEY, current_steps, run_status
 from gapsmith.operators.skew import lookup_join
 from gapsmith.session import checkpointed
-from gapsmith.sources.store import latest_loads
 from gapsmith.streaming.job import StreamJob, each_batch
 
+_STEP_SCHEMA = "run_id bigint, epoch_no int, phase string, step_no int, loss double"
+_STATUS_SCHEMA = "run_id bigint, steps bigint, last_epoch int, last_step int, recent_loss double, diverged boolean"
+
 
 class LossMonitor(StreamJob):
     """Keeps the current loss of each training step in ``steps``, and each run's ``status``.
@@ -20,22 +22,19 @@ class LossMonitor(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.steps = self.log("steps", "run_id bigint, epoch_no int, phase string, step_no int, loss double")
-        self.status = self.log(
-            "status",
-            "run_id bigint, steps bigint, last_epoch int, last_step int, recent_loss double, diverged boolean",
-        )
+        self.steps = self.keyed_log("steps", _STEP_SCHEMA, STEP_KEY)
+        self.status = self.keyed_log("status", _STATUS_SCHEMA, ["run_id"])
 
     def _store(self, touched: DataFrame, label: str) -> None:
         touched = checkpointed(touched)
-        self.steps.append(touched, label)
+        self.steps.upsert(touched, label)
         runs = touched.select("run_id").distinct()
         history = lookup_join(self.steps.rows(), runs, ["run_id"], ["step_no"], "left_semi")
-        self.status.append(run_status(latest_loads(history, STEP_KEY)), label)
+        self.status.upsert(run_status(self.steps.current(history)), label)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         steps = current_steps(stream.where(F.col("phase") == "train"))
         return {"status": each_batch(steps, self._store, self.status)}
 
     def result(self) -> DataFrame:
-        return self.status.latest(["run_id"])
+        return self.status.current()

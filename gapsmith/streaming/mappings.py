@@ -16,9 +16,8 @@ class PairIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.pairs = self.log(
-            "pairs", f"{_NAME_SCHEMA}, test_filepath string, test_name string, first_map_id bigint, first_day date"
-        )
+        schema = f"{_NAME_SCHEMA}, test_filepath string, test_name string, first_map_id bigint, first_day date"
+        self.pairs = self.keyed_log("pairs", schema, [*NAME_KEY, *TEST_KEY])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         pairs = (
@@ -28,12 +27,12 @@ class PairIngest(StreamJob):
         )
         rejected = mappings.unusable_rows(stream).writeStream.format("parquet")
         return {
-            "pairs": each_batch(pairs, self.pairs.append, self.pairs),
+            "pairs": each_batch(pairs, self.pairs.upsert, self.pairs),
             "rejected": rejected.option("path", f"{self.output}/rejected"),
         }
 
     def result(self) -> DataFrame:
-        return self.pairs.latest([*NAME_KEY, *TEST_KEY]).select("first_map_id", *NAME_KEY, *TEST_KEY, "first_day")
+        return self.pairs.current().select("first_map_id", *NAME_KEY, *TEST_KEY, "first_day")
 
 
 class DatapointBuild(StreamJob):
@@ -42,10 +41,8 @@ class DatapointBuild(StreamJob):
     def __init__(self, spark: SparkSession, output: str, seed: int = datapoints.DEFAULT_SEED):
         super().__init__(spark, output)
         self.seed = seed
-        self.dataset = self.log(
-            "dataset",
-            f"fingerprint binary, {_NAME_SCHEMA}, kind string, strategy string, prefix string, middle string, suffix string",
-        )
+        cut_schema = "kind string, strategy string, prefix string, middle string, suffix string"
+        self.dataset = self.log("dataset", f"fingerprint binary, {_NAME_SCHEMA}, {cut_schema}")
 
     def _store(self, identifiers: DataFrame, label: str) -> None:
         cut = datapoints.with_cuts(identifiers, seed=self.seed, keep=NAME_KEY)

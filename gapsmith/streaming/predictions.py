@@ -8,9 +8,14 @@ from gapsmith.functions.text import or_blank
 from gapsmith.operators.cache import PAIR
 from gapsmith.operators.scores import score
 from gapsmith.session import checkpointed
-from gapsmith.sources.store import latest_loads
 from gapsmith.streaming.job import StreamJob, add_to_totals, each_batch, first_arrivals, totals
 
+_SCORE_SCHEMA = "problem_id bigint, config_id bigint, ext string, is_correct boolean"
+_BOARD_SCHEMA = "config_id bigint, ext string, scored bigint, correct bigint"
+_PROGRESS_SCHEMA = """
+    saved_day date, config_id bigint, attempts bigint, unreadable bigint, empty_answers bigint,
+    output_chars bigint"""
+
 
 class AccuracyBoard(StreamJob):
     """Keeps the accuracy per configuration and extension in ``board``.
@@ -22,8 +27,8 @@ class AccuracyBoard(StreamJob):
     def __init__(self, spark: SparkSession, output: str, dataset: DataFrame, configs: DataFrame):
         super().__init__(spark, output)
         self.dataset, self.configs = dataset, configs
-        self.scores = self.log("scores", "problem_id bigint, config_id bigint, ext string, is_correct boolean")
-        self.board = self.log("board", "config_id bigint, ext string, scored bigint, correct bigint")
+        self.scores = self.keyed_log("scores", _SCORE_SCHEMA, PAIR)
+        self.board = self.log("board", _BOARD_SCHEMA)
 
     def _store(self, touched: DataFrame, label: str) -> None:
         def counted(scores: DataFrame, sign: int) -> DataFrame:
@@ -31,10 +36,10 @@ class AccuracyBoard(StreamJob):
             return scores.select("config_id", "ext", F.lit(sign).alias("scored"), correct.alias("correct"))
 
         scored = score(checkpointed(touched), self.dataset, self.configs)
-        self.scores.append(scored.select(*PAIR, "ext", "is_correct"), label)
+        self.scores.upsert(scored.select(*PAIR, "ext", "is_correct"), label)
         *earlier, this_batch = self.scores.parts()
         current = self.scores.rows([this_batch])
-        replaced = latest_loads(self.scores.rows(earlier).join(current, list(PAIR), "left_semi"), PAIR)
+        replaced = self.scores.current(self.scores.rows(earlier).join(current, list(PAIR), "left_semi"))
         add_to_totals(self.board, counted(current, 1).union(counted(replaced, -1)), ["config_id", "ext"], label)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -51,10 +56,7 @@ class CompletionProgress(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.progress = self.log(
-            "progress",
-            "saved_day date, config_id bigint, attempts bigint, unreadable bigint, empty_answers bigint, output_chars bigint",
-        )
+        self.progress = self.log("progress", _PROGRESS_SCHEMA)
 
     def _store(self, attempts: DataFrame, label: str) -> None:
         add_to_totals(self.progress, attempts.drop("prediction_id"), ["saved_day", "config_id"], label)

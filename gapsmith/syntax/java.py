@@ -14,21 +14,24 @@ from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar
 from gapsmith.syntax.outline import byte_range, outline_of, plain_spaces, with_layers
 
-_MODIFIERS = (
-    "public private protected static final abstract synchronized native transient volatile"
-    " strictfp default"
-)
-_KEYWORDS = (
-    "new this super class interface enum extends implements throws import package instanceof case"
-)
+_PUNCTUATION = ", ; = ? < > & - @"
+_KEYWORDS = "new this super class interface enum extends implements throws import package instanceof case"
+_OTHER_KEYWORDS = "return if else for while do switch try catch finally throw assert break continue"
+_MODIFIERS = "public private protected static final abstract synchronized native transient volatile strictfp default"
+_SOFT_KEYWORDS = "record sealed non permits yield when"
 
 GRAMMAR = Grammar(
-    tokens=f". , ; = ? < > & - @ {_KEYWORDS} {_MODIFIERS} record sealed non permits yield when".split(),
-    reserved=f"{_KEYWORDS} {_MODIFIERS} return if else for while do switch try catch finally throw"
-    " assert break continue ...".split(),
-    group_labels="FILE TOP_CLASS_BODY TYPE_BODY ENUM_BODY ANNOTATION_BODY TOP_PARAMS PARAMS ARGS"
-    " NEW_ARGS COMPONENTS ANNOTATION_GROUP TYPE_GROUP".split(),
-    labels="PROPERTY ANNOTATION_TOKEN TYPE_TOKEN FIELD_NAME".split(),
+    tokens=f"{_PUNCTUATION} {_KEYWORDS} {_MODIFIERS} {_SOFT_KEYWORDS}".split(),
+    reserved=f"{_KEYWORDS} {_MODIFIERS} {_OTHER_KEYWORDS}".split(),
+    group_labels=[
+        *("FILE", "TOP_CLASS_BODY", "TOP_PARAMS"),  # a file, its classes, and their methods' parameters
+        *("TYPE_BODY", "ENUM_BODY", "ANNOTATION_BODY", "PARAMS"),  # the same for all other types
+        *("ARGS", "NEW_ARGS"),  # the arguments of a method, and of a constructor or enum constant
+        "COMPONENTS",  # the parentheses of a record, a record pattern or an annotation element
+        *("ANNOTATION_GROUP", "TYPE_GROUP"),
+    ],
+    labels=["PROPERTY", "FIELD_NAME", "ANNOTATION_TOKEN", "TYPE_TOKEN"],
+    leaf_marks=";",
 )
 GRAMMAR.define_sets(
     ANNOTATION="ANNOTATION_TOKEN ANNOTATION_GROUP",

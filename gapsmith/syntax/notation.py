@@ -17,7 +17,7 @@ So ``'new' NAME ('.' NAME)*+ PARENS`` is a constructor call. Repeat parentheses
 
 import itertools
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
 from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
 
@@ -41,6 +41,9 @@ class Notation:
     ``tokens`` are the words and punctuation that patterns may quote, and ``reserved`` the words
     that are not names. ``labels`` are further symbols that a grammar gives to tokens once it knows
     their role; ``group_labels`` and ``start_labels`` are those for groups and their beginnings.
+
+    Two options save tokens that no pattern needs. With ``dotted_names``, ``a.b.c`` is one name. With
+    ``leaf_marks``, an innermost group counts as empty unless it holds one of those characters.
     """
 
     def __init__(
@@ -50,7 +53,10 @@ class Notation:
         labels: Iterable[str] = (),
         group_labels: Iterable[str] = (),
         start_labels: Iterable[str] = (),
+        dotted_names: bool = False,
+        leaf_marks: str = "",
     ):
+        self.dotted_names, self.leaf_marks = dotted_names, leaf_marks
         free = map(chr, itertools.chain(range(0x21, 0x7F), range(0x0E, 0x20), itertools.count(0x3400)))
         spelled_out = dict.fromkeys([*OPENERS, *CLOSERS, TEXT_START, STATEMENT_BREAK, ".", "...", *tokens])
         self.token_symbols = {token: next(free) for token in spelled_out}

@@ -22,15 +22,11 @@ from gapsmith.syntax.notation import CLOSERS, OPENERS, STATEMENT_BREAK, TEXT_STA
 _NOT_IN_WORDS = set(string.punctuation + " \r\n" + OPENERS + CLOSERS + TEXT_START + STATEMENT_BREAK) - set("_$")
 WORD_CHARACTER = f"[^{re.escape(''.join(sorted(_NOT_IN_WORDS)))}]"
 
-_TOKEN = "|".join(
-    [
-        r"[(){}\[\],;]",
-        f"[{string.ascii_letters}_$#]{WORD_CHARACTER}*",
-        r'"+|\.(?![.\d])',
-        r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<>=!:]=",
-        r"0[xXbBoO]\w*|(?:\d[\d_]*(?:\.[\d_]*)?|\.\d+)(?:[eE][-+]\d)?\w*",
-        f"{WORD_CHARACTER}+|[^ ]",
-    ]
+_OTHER_TOKENS = (
+    r'[(){}\[\],;]|"+|\.(?![.\d])',
+    r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<>=!:]=",
+    r"0[xXbBoO]\w*|(?:\d[\d_]*(?:\.[\d_]*)?|\.\d+)(?:[eE][-+]\d)?\w*",
+    f"{WORD_CHARACTER}+|[^ ]",
 )
 _SPACES = "\t\n\v\f\r\xa0\N{BYTE ORDER MARK}"
 _WIDE_SPACE = r"[\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
@@ -43,6 +39,15 @@ def plain_spaces(code: Column, keep: str = "") -> Column:
     return replaced(narrow, {space: " " * len(space.encode()) for space in _SPACES if space not in keep})
 
 
+def _token_with_gap(notation: Notation) -> str:
+    word = f"[{string.ascii_letters}_$#]{WORD_CHARACTER}*"
+    forms = [rf"{word}(?:\.{word})*+" if notation.dotted_names else word, *_OTHER_TOKENS]
+    if notation.leaf_marks:
+        ends = re.escape(OPENERS + CLOSERS + notation.leaf_marks)
+        forms.insert(1, f"[{re.escape(OPENERS)}](?:(?>[^{ends}]+)(?=[{re.escape(CLOSERS)}]))?")
+    return f"(?:{'|'.join(forms)}) *"
+
+
 @cache
 def _token_columns(notation: Notation) -> list[Column]:
     """A token's ``symbol``, its ``step`` in depth, and its ``width`` with the ``gap`` after it."""
@@ -60,12 +65,13 @@ def _token_columns(notation: Notation) -> list[Column]:
     characters = [chr(code) for code in range(0x81)]
     longer = [text for text in notation.token_symbols if len(text.encode()) > 1]
     alone = listed([notation.token_symbols.get(c, class_of(c)) for c in characters])
+    opens = first.isin(*map(ord, OPENERS))
     symbol = (
-        F.when(F.octet_length(token) == 1, alone[first])
+        F.when(opens | (F.octet_length(token) == 1), alone[first])
         .when(token.isin(longer), F.map_from_arrays(listed(longer), listed(notation.spell(longer)))[token])
         .otherwise(listed([class_of(c) for c in characters])[first])
     )
-    step = F.when(first.isin(*map(ord, OPENERS)), 1).when(first.isin(*map(ord, CLOSERS)), -1).otherwise(0)
+    step = F.when(opens, 1).when(first.isin(*map(ord, CLOSERS)), -1).otherwise(0)
     gap = width - F.octet_length(token)
     return [symbol.alias("symbol"), step.alias("step"), width.alias("width"), gap.alias("gap")]
 
@@ -76,7 +82,7 @@ def tokens(documents: DataFrame, key: str, line: Column, notation: Notation, kee
     An opening bracket has the depth of what it encloses, and a closing one that of what surrounds
     it. The columns to ``keep`` ride on a document's first token, which saves joining them back.
     """
-    texts = F.regexp_extract_all(F.concat(F.lit(TEXT_START), or_blank(line)), F.lit(f"(?:{_TOKEN}) *"), 0)
+    texts = F.regexp_extract_all(F.concat(F.lit(TEXT_START), or_blank(line)), F.lit(_token_with_gap(notation)), 0)
     document = F.array(F.struct(key, *keep))
     so_far = Window.partitionBy(key).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     next_byte = (F.sum("width").over(so_far) - len(TEXT_START)).cast("int")

@@ -48,6 +48,8 @@ GRAMMAR = Grammar(
         *("PLAIN_COLON", "LABEL_COLON", "TYPE_COLON"),  # a colon in JavaScript is never a type's
         *("DEFAULT", "DECLARATOR"),  # the = of a default value or field, and of a variable
     ],
+    dotted_names=True,
+    leaf_marks="=",
 )
 GRAMMAR.define_sets(
     MODIFIER=" ".join(f"'{word}'" for word in _MODIFIERS.split()),
@@ -342,5 +344,5 @@ def function_spans() -> Column:
             **{name: part[name] for name in ("key", "parameters", "body")},
         )
 
-    context = "(?= [KEY DECLARED TYPED '*' '?']+ [PARAMS METHOD_PARAMS] ) (?<! [MODIFIER '*'] )"
+    context = "(?= [KEY DECLARED '*'] [KEY DECLARED '*' '?' TYPE_ARGUMENT METHOD_PARAMS] ) (?<! [MODIFIER '*'] )"
     return GRAMMAR.records(F.col("outline"), context, parts, span)

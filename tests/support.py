@@ -107,7 +107,12 @@ def prediction_row(prediction_id, problem_id, config_id, text, day=1):
 def source_files(spark, contents, repo_id=1):
     """A ``source_files`` table from pairs of a path and a text or bytes; ids count from 0."""
     records = [
-        {"file_id": i, "repo_id": repo_id, "file_path": path, "file_bytes": text.encode() if isinstance(text, str) else text}
+        {
+            "file_id": i,
+            "repo_id": repo_id,
+            "file_path": path,
+            "file_bytes": text.encode() if isinstance(text, str) else text,
+        }
         for i, (path, text) in enumerate(contents)
     ]
     return table(spark, "source_files", records)

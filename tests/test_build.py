@@ -100,7 +100,9 @@ def test_rehearsal_accounts_for_every_row_and_skips_complete_stages(spark, input
 
 def test_refresh_arrives_at_the_full_build(spark, built, tmp_path):
     late = {1, 29}
-    first = table(spark, "identifier_tests", [row for row in MAPPING if row["map_id"] not in late and row["map_id"] < 43])
+    first = table(
+        spark, "identifier_tests", [row for row in MAPPING if row["map_id"] not in late and row["map_id"] < 43]
+    )
     second = table(spark, "identifier_tests", [row for row in MAPPING if row["map_id"] in {*late, 2}])
     stored = RefreshedDataset(spark, str(tmp_path))
     stored.merge(first, "first")

@@ -16,7 +16,9 @@ def test_build_then_evaluate(spark, small_tables, tmp_path, capsys):
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
     pd.DataFrame([mapping_row(1), mapping_row(2, "{ a = 1 }")], columns=MAPPING_COLUMNS).to_csv(tmp_path / "map.csv")
-    built = run(f"build-repo --mapping {tmp_path}/map.csv --url https://code.example/a --commit c0ffee --output {tmp_path}")
+    built = run(
+        f"build-repo --mapping {tmp_path}/map.csv --url https://code.example/a --commit c0ffee --output {tmp_path}"
+    )
     assert built["rows"] == 4
     evaluated = run(
         f"evaluate --dataset {tmp_path}/dataset --configs {small_tables}/model_configs.parquet"

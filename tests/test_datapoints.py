@@ -79,7 +79,9 @@ def test_short_bodies_give_empty_pieces_unless_lossless(spark):
         rows(datapoints.rendered(datapoints.with_cuts(identifiers, ["random"], lossless=flag)).orderBy("identifier_id"))
         for flag in (False, True)
     )
-    assert (lossy[0]["prefix"], lossy[0]["middle"], lossy[0]["suffix"], lossy[0]["cut"]["end_line"]) == (BEFORE, "", AFTER, None)
+    assert (
+        lossy[0]["prefix"], lossy[0]["middle"], lossy[0]["suffix"], lossy[0]["cut"]["end_line"]
+    ) == (BEFORE, "", AFTER, None)
     files = [row["prefix"] + row["middle"] + row["suffix"] for row in lossless]
     assert files == [BEFORE + "{\n\n\n}" + AFTER] + [BEFORE + BODY + AFTER] * 40
 
@@ -111,8 +113,13 @@ def test_bad_weights_are_rejected(weights):
 
 @pytest.mark.parametrize("query", [dataset.call_fim, dataset.assignment_fim, dataset.if_fim, dataset.function_fim])
 def test_queries_round_trip_the_files(spark, small_tables, query):
-    parts = ("file_prefix_to_identifier", "identifier_header_content", "identifier_body_content", "file_suffix_to_identifier")
-    files = {row["map_id"]: "".join(row[part] or "" for part in parts) for row in stored_rows(small_tables, "identifier_tests")}
+    parts = (
+        "file_prefix_to_identifier", "identifier_header_content", "identifier_body_content", "file_suffix_to_identifier"
+    )
+    files = {
+        row["map_id"]: "".join(row[part] or "" for part in parts)
+        for row in stored_rows(small_tables, "identifier_tests")
+    }
     found = rows(query(spark, small_tables))
     assert len({row["identifier_id"] for row in found}) == len(found) > 0
     assert all(row["prefix"] + row["middle"] + row["suffix"] == files[row["identifier_id"]] for row in found)

@@ -56,7 +56,9 @@ def test_estimated_quantiles_and_counts(spark, request, inputs):
 def test_intervals_are_binomial_quantiles(spark):
     cases = [(1, 0), (1, 1), (7, 7), (9, 1), (50, 20), (900, 2), (900, 450)]
     scored = spark.createDataFrame(
-        [(case, i < correct) for case, (n, correct) in enumerate(cases) for i in range(n)], "config_id long, is_correct boolean"
+        [
+            (case, i < correct) for case, (n, correct) in enumerate(cases) for i in range(n)
+        ], "config_id long, is_correct boolean"
     )
     for row, (n, correct) in zip(rows(accuracy.intervals(scored).orderBy("config_id")), cases, strict=True):
         weights = list(accumulate(math.comb(n, k) * correct**k * (n - correct) ** (n - k) for k in range(n + 1)))
@@ -75,9 +77,14 @@ def test_each_epoch_is_a_permutation_of_its_own(spark):
 
 def test_inputs_with_another_tokenizer_length_and_pad_token(spark, tmp_path):
     posts = [("a", 0), ("a b c d e", 0), (None, 0), ("a", 5)]
-    texts = [{"text_id": i, "split_name": "dev", "post_text": text, "label_id": label} for i, (text, label) in enumerate(posts)]
+    texts = [
+        {"text_id": i, "split_name": "dev", "post_text": text, "label_id": label}
+        for i, (text, label) in enumerate(posts)
+    ]
     classes = table(spark, "label_classes", [{"label_id": 0, "class_name": "yes_sir"}])
-    word_lengths = Tokenizer(lambda: lambda batch: [[len(word) for word in text.split()] for text in batch], begin=8, end=9)
+    word_lengths = Tokenizer(
+        lambda: lambda batch: [[len(word) for word in text.split()] for text in batch], begin=8, end=9
+    )
     outcome = build_training_inputs(
         table(spark, "labelled_texts", texts), classes, word_lengths, str(tmp_path), split="dev", length=12, pad_token=7
     )
@@ -91,7 +98,9 @@ def test_classifier_on_held_out_texts(spark, tables):
     texts = {row["text_id"]: row for row in stored_rows(tables, "labelled_texts")}
     found = rows(training.label_classifier(spark, tables))
     assert len(found) == sum(row["split_name"] != "train" and row["post_text"] is not None for row in texts.values())
-    judged = [row for row in found if row["split_name"] == "validation" and texts[row["text_id"]]["label_id"] in range(5)]
+    judged = [
+        row for row in found if row["split_name"] == "validation" and texts[row["text_id"]]["label_id"] in range(5)
+    ]
     assert np.mean([row["predicted_label_id"] == texts[row["text_id"]]["label_id"] for row in judged]) >= 0.7
 
 
@@ -110,9 +119,15 @@ def test_classifier_without_words_or_training_rows(spark, tmp_path, training_tex
 def test_success_model_ranks_held_out_predictions(spark, tables):
     found = rows(evaluation.completion_success_model(spark, tables))
     failures = sorted(row["probability"] for row in found if not row["is_correct"])
-    ranks = [bisect_left(failures, row["probability"]) + bisect_right(failures, row["probability"]) for row in found if row["is_correct"]]
+    ranks = [
+        bisect_left(failures, row["probability"]) + bisect_right(failures, row["probability"])
+        for row in found
+        if row["is_correct"]
+    ]
     assert np.mean(ranks) / 2 / len(failures) >= 0.6
-    assert {row["probability"] for row in rows(evaluation.completion_success_model(spark, tables, "2000-01-01"))} == {0.5}
+    assert {
+        row["probability"] for row in rows(evaluation.completion_success_model(spark, tables, "2000-01-01"))
+    } == {0.5}
 
 
 PIECES = ["<unk>", "<s>", "</s>", "Tweet text : ", " Label : ", "x", "y", "good", "bad"]
@@ -126,10 +141,14 @@ def model():
 @pytest.fixture(scope="module")
 def task(spark):
     """Texts of x are good and texts of y are bad; one is so long that it loses its label."""
-    vocabulary = table(spark, "token_vocab", [{"token_id": i, "piece": p, "is_special": i < 3} for i, p in enumerate(PIECES)])
+    vocabulary = table(
+        spark, "token_vocab", [{"token_id": i, "piece": p, "is_special": i < 3} for i, p in enumerate(PIECES)]
+    )
     posts = [{"text_id": i, "post_text": "xy"[i % 2] * (3 + i % 3 if i else 40), "label_id": i % 2} for i in range(60)]
     texts, tokenizer = table(spark, "labelled_texts", posts), greedy_tokenizer(vocabulary)
-    classes = table(spark, "label_classes", [{"label_id": 0, "class_name": "good"}, {"label_id": 1, "class_name": "bad"}])
+    classes = table(
+        spark, "label_classes", [{"label_id": 0, "class_name": "good"}, {"label_id": 1, "class_name": "bad"}]
+    )
     laid_out = checkpointed(examples.training_examples(texts, classes, tokenizer, Padding(16, tokenizer.end)))
     return laid_out, examples.prompt_tokens(texts.where("text_id > 0"), tokenizer), vocabulary
 
@@ -148,13 +167,17 @@ def test_one_shard_equals_sequential_training(spark, model, task, tmp_path):
     steps = defaultdict(list)
     for row in rows(batches.shuffled(laid_out, 2).join(laid_out, "text_id").orderBy("epoch_no", "batch_no", "slot")):
         start = row["attention_mask"].index(1)
-        steps[row["epoch_no"] + row["batch_no"] / row["batches"]].append(np.array([row["input_ids"], row["labels"]])[:, start:])
+        steps[row["epoch_no"] + row["batch_no"] / row["batches"]].append(
+            np.array([row["input_ids"], row["labels"]])[:, start:]
+        )
     state, expected = np.pad([model.initial_adapter()], [(0, 3), (0, 0)]), []
     for progress, batch in steps.items():
         loss, gradient, _ = model.step(state[0], *zip(*batch))
         state = schedule.stepped(state, gradient, progress)
         expected.append(loss)
-    assert np.allclose([row["loss"] for row in rows(log.where("phase = 'train'").orderBy("epoch_no", "step_no"))], expected)
+    assert np.allclose(
+        [row["loss"] for row in rows(log.where("phase = 'train'").orderBy("epoch_no", "step_no"))], expected
+    )
 
 
 def test_sharded_tuning_learns_the_labels_and_a_restart_trains_no_more(spark, model, task, tmp_path):
@@ -165,5 +188,7 @@ def test_sharded_tuning_learns_the_labels_and_a_restart_trains_no_more(spark, mo
     assert_same_rows(rows(again), log)
     by_epoch = [row["eval_loss"] for row in rows(losses.epoch_losses(again).orderBy("epoch_no"))]
     assert len(by_epoch) == 3 and by_epoch == sorted(by_epoch, reverse=True)
-    generated = {row["text_id"]: row["generated_text"] for row in rows(reopened.generate(prompts, vocabulary, end_token=2))}
+    generated = {
+        row["text_id"]: row["generated_text"] for row in rows(reopened.generate(prompts, vocabulary, end_token=2))
+    }
     assert generated == {i: ("good", "bad")[i % 2] for i in range(1, 60)}

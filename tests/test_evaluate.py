@@ -83,7 +83,9 @@ def test_another_layout_and_budget(inputs, tmp_path):
 
 
 def test_cache_is_the_same_for_any_division_into_loads(spark, tmp_path):
-    writes = [prediction_row(9, 1, 1, "old"), prediction_row(2, 1, 1, "tie", day=2), prediction_row(3, 1, 1, None, day=2)]
+    writes = [
+        prediction_row(9, 1, 1, "old"), prediction_row(2, 1, 1, "tie", day=2), prediction_row(3, 1, 1, None, day=2)
+    ]
     for name, loads in {"whole": [writes], "overlapping": [writes[2:], writes[:1], writes, writes]}.items():
         cache = PredictionCache(spark, str(tmp_path / name))
         for load in loads:

@@ -67,14 +67,25 @@ def values(frame, *columns):
 
 def test_classes(parsed):
     assert values(java.classes(parsed).drop("class_body")) == [
-        (0, 1, "Cart", '@Entity(name = "}") public final', "<T extends List<T>>", "extends Base<T>", "implements A, b.B<T>", 2),
+        (
+            0,
+            1,
+            "Cart",
+            '@Entity(name = "}") public final',
+            "<T extends List<T>>",
+            "extends Base<T>",
+            "implements A, b.B<T>",
+            2,
+        ),
         (0, 2, "Second", "non-sealed", "", "extends a.Dotted", "", 2),
     ]
     assert values(java.classes(parsed), "class_body")[0] == (SHOP[SHOP.index("@Entity") : SHOP.index("\ninterface")],)
 
 
 def test_fields(parsed):
-    found = values(java.fields(parsed), "field_no", "modifiers", "field_type", "var_name", "declarator", "original_string")
+    found = values(
+        java.fields(parsed), "field_no", "modifiers", "field_type", "var_name", "declarator", "original_string"
+    )
     assert [field[:4] for field in found] == [
         (1, "@Inject private", "Map<String, List<T>>", "byName"),
         (2, "", "int", "sizes"),
@@ -87,7 +98,9 @@ def test_fields(parsed):
 
 def test_methods(parsed):
     parameters = "(@Nullable U u, String... rest)"
-    assert values(java.methods(parsed), "method_no", "full_signature", "class_method_signature", "is_constructor", "is_test") == [
+    assert values(
+        java.methods(parsed), "method_no", "full_signature", "class_method_signature", "is_constructor", "is_test"
+    ) == [
         (1, "public  Cart(int n)", "Cart.Cart(int n)", True, False),
         (2, f"@Test(timeout = 5) public java.util.List<U>[] find{parameters}", f"Cart.find{parameters}", False, True),
         (3, " void testBare()", "Cart.testBare()", False, False),
@@ -158,10 +171,14 @@ def test_distances_are_the_same_in_one_task_and_by_joins(methods, local_limit):
 
 
 def test_ancestry_follows_long_chains_and_stops_at_cycles(spark):
-    chain = "".join(f"class C{i} extends C{i - 1 if i else 'Missing'}<T> {{ C{i}() {{}} void m() {{}} }}" for i in range(21))
+    chain = "".join(
+        f"class C{i} extends C{i - 1 if i else 'Missing'}<T> {{ C{i}() {{}} void m() {{}} }}" for i in range(21)
+    )
     loops = "class X extends Y {} class Y extends X {} class Z extends X {} class S extends S {}"
     others = "class C0 { void a() {} void b() {} } class D extends p.C3 {}"
-    files = source_files(spark, [("A.java", chain), ("B.java", loops + others), ("C.java", "package q; class E extends C3 {}")])
+    files = source_files(
+        spark, [("A.java", chain), ("B.java", loops + others), ("C.java", "package q; class E extends C3 {}")]
+    )
     found = rows(java_graph.ancestry(java.class_parents(java.parse(files))).orderBy("file_id", "class_no"))
     expected = [*((i, "C0", i) for i in range(21)), *[(None, None, None)] * 4, (0, "C0", 0), (0, "D", 0), (0, "E", 0)]
     assert [tuple(row.values())[3:] for row in found] == expected

@@ -45,7 +45,9 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, request):
 
 def test_tiled_join_and_group_sizes_equal_their_plain_forms(skewed, no_broadcasts):
     other = skewed.where("id BETWEEN 980 AND 1020").withColumnRenamed("id", "other_id")
-    assert_same_rows(rows(skew.tiled_join(skewed, other, ["key"], ["id"], ["other_id"])), rows(skewed.join(other, "key")))
+    assert_same_rows(
+        rows(skew.tiled_join(skewed, other, ["key"], ["id"], ["other_id"])), rows(skewed.join(other, "key"))
+    )
     plain = skewed.join(skewed.groupBy("key").count(), "key")
     assert_same_rows(rows(skew.with_group_size(skewed, ["key"], ["id"], "count")), rows(plain))
 
@@ -62,7 +64,12 @@ def test_positions_are_gapless_in_every_group(skewed):
 
 @pytest.mark.parametrize(
     ("query", "exchanges"),
-    [(corpus.java_invocations, 1), (corpus.java_methods, 1), (dataset.span_tree, 2), (dataset.weighted_strategy_fim, 2)],
+    [
+        (corpus.java_invocations, 1),
+        (corpus.java_methods, 1),
+        (dataset.span_tree, 2),
+        (dataset.weighted_strategy_fim, 2),
+    ],
 )
 def test_tokens_and_spans_are_never_shuffled(spark, small_tables, query, exchanges):
     plan = plan_of(query(spark, small_tables))

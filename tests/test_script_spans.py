@@ -129,7 +129,9 @@ def test_example(found, number):
     actual = sorted((span["start_byte"], span["end_byte"]) for span in found[number][spans.SPAN_LISTS[kind]])
     content = body.encode()
     assert not found[number]["broken"]
-    assert [(start, content[start:end]) for start, end in actual] == [(start, content[start:end]) for start, end in expected]
+    assert [(start, content[start:end]) for start, end in actual] == [
+        (start, content[start:end]) for start, end in expected
+    ]
 
 
 def test_details_headers_and_bodies_without_spans(spark):
@@ -144,7 +146,9 @@ def test_details_headers_and_bodies_without_spans(spark):
     ]
     by_id = spans_of(spark, records)
     assert by_id[0]["calls"] == [{"start_byte": 10, "end_byte": 15, "paren_byte": 12}]
-    assert [(span["equals_byte"], span["is_declarator"]) for span in by_id[0]["assignments"]] == [(8, True), (33, False)]
+    assert [
+        (span["equals_byte"], span["is_declarator"]) for span in by_id[0]["assignments"]
+    ] == [(8, True), (33, False)]
     assert [span["has_else"] for span in by_id[0]["ifs"]] == [False, True]
     counts = {key: [len(row[name]) for name in spans.SPAN_LISTS.values()] for key, row in by_id.items()}
     assert (counts[1], counts[2]) == ([1, 0, 1, 0], [1, 0, 0, 0])
@@ -174,7 +178,9 @@ def test_lists_and_nesting_match_brute_force(spark, example_rows, found):
         def place(offset):
             return body.count(b"\n", 0, offset), offset - body.rfind(b"\n", 0, offset) - 1
 
-        every = [(kind, s["start_byte"], s["end_byte"]) for kind, name in spans.SPAN_LISTS.items() for s in found[key][name]]
+        every = [
+            (kind, s["start_byte"], s["end_byte"]) for kind, name in spans.SPAN_LISTS.items() for s in found[key][name]
+        ]
         for kind, name in spans.SPAN_LISTS.items():
             ranges = sorted(span[1:] for span in every if span[0] == kind)
             if kind in ("call", "assignment"):
@@ -193,11 +199,15 @@ def test_yield_agrees_with_the_span_rows(spark, small_tables):
     for kind in spans.SPAN_LISTS:
         span_rows = rows(getattr(dataset, f"{kind}_spans")(spark, small_tables))
         for span in span_rows:
-            assert bodies[span["identifier_id"]].encode()[span["start_byte"] : span["end_byte"]] == span["span_text"].encode()
+            assert bodies[span["identifier_id"]].encode()[
+                span["start_byte"] : span["end_byte"]
+            ] == span["span_text"].encode()
         assert sum(row[f"with_{kind}"] for row in report) == len({span["identifier_id"] for span in span_rows}) > 0
     assert sum(row["identifiers"] for row in report) == len(bodies)
     assert sum(row["with_lines"] for row in report) == sum(body.count("\n") >= 4 for body in bodies.values())
-    assert all(row["datapoints"] == row["identifiers"] + sum(row[f"with_{k}"] for k in spans.SPAN_LISTS) for row in report)
+    assert all(
+        row["datapoints"] == row["identifiers"] + sum(row[f"with_{k}"] for k in spans.SPAN_LISTS) for row in report
+    )
 
 
 def test_whole_files(spark):
@@ -217,5 +227,8 @@ def test_whole_files(spark):
         "if_statement": ["if (s) ;"],
         "function_declaration": [function, "#p() {}", "['q']() {}", "get r() { if (s) ; }"],
     }
-    marks = {row["mark"]: bytes(text.encode()[at] for at in row["offsets"]) for row in rows(script_files.trigger_points(files))}
+    marks = {
+        row["mark"]: bytes(text.encode()[at] for at in row["offsets"])
+        for row in rows(script_files.trigger_points(files))
+    }
     assert marks == {"opening_paren": b"((((((", "closing_paren": b"))", "equal_sign": b"="}

@@ -12,12 +12,14 @@ from gapsmith.session import checkpoint_folder, work_folder
 from gapsmith.sources.csv import PANDAS_NULLS
 from gapsmith.sources.deliveries import COLUMN_ALIASES, read_bindings_json
 from gapsmith.sources.schemas import MAPPING_COLUMNS
-from gapsmith.sources.store import ChangeLog, publish, read_published
+from gapsmith.sources.store import ChangeLog, KeyedLog, publish, read_published
 from tests.support import mapping_row, problem_row, rows, table
 
 
 def failing_rows(spark):
-    return spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    return spark.range(100, numPartitions=4).select(
+        F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id")
+    )
 
 
 def test_a_failed_write_leaves_the_earlier_version(spark, tmp_path):
@@ -42,6 +44,14 @@ def test_a_load_counts_once_and_only_when_complete(spark, tmp_path):
     assert (log.rows().count(), log.rows().agg(F.max("load_no")).first()[0]) == (5, 1)
 
 
+def test_upserts_survive_snapshots(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), "id bigint, value int", ["id"], max_parts=2)
+    for load in (0, 1, 2, 3, 0):
+        log.upsert(spark.range(load, 4).withColumn("value", F.lit(load * 10)), f"2025-03-0{load}")
+    assert [part.label for part in log.parts()] == ["snapshot", "2025-03-03"]
+    assert [row["value"] for row in rows(log.current().orderBy("id"))] == [0, 10, 20, 30]
+
+
 def test_work_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
     assert work_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
@@ -52,7 +62,9 @@ def test_work_goes_to_the_shared_folder_which_a_cluster_must_name(spark):
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_mapping_of_one_repository_as_pandas_writes_it(spark, tmp_path, line_end):
     records = [mapping_row(1, '{\r\n "a", \\ \n}', test_name="NA"), mapping_row(2, is_valid=False)]
-    frame = pd.DataFrame(records, columns=MAPPING_COLUMNS[::-1]).rename(columns={v: k for k, v in COLUMN_ALIASES.items()})
+    frame = pd.DataFrame(records, columns=MAPPING_COLUMNS[::-1]).rename(
+        columns={v: k for k, v in COLUMN_ALIASES.items()}
+    )
     path = tmp_path / "map.csv"
     # The last record is deliberately malformed, and made up for the test.
     path.write_bytes((frame.to_csv(lineterminator=line_end) + f"too,short{line_end}").encode())

@@ -38,7 +38,9 @@ def resumed(spark, odd_tables, monkeypatch):
 
 
 def test_pair_ingest(spark, odd_tables, resumed, tmp_path):
-    assert_same_rows(resumed(PairIngest(spark, str(tmp_path)), "identifier_tests"), sql_rows(odd_tables, "stream_map_ingest"))
+    assert_same_rows(
+        resumed(PairIngest(spark, str(tmp_path)), "identifier_tests"), sql_rows(odd_tables, "stream_map_ingest")
+    )
     unusable = mapping.unusable_rows(read_table(spark, odd_tables, "identifier_tests"))
     assert_same_rows(rows(spark.read.parquet(f"{tmp_path}/rejected")), rows(unusable))
 
@@ -71,4 +73,6 @@ def test_service_health(spark, odd_tables, resumed, tmp_path):
 
 
 def test_loss_monitor(spark, odd_tables, resumed, tmp_path):
-    assert_same_rows(resumed(LossMonitor(spark, str(tmp_path)), "loss_steps"), sql_rows(odd_tables, "stream_loss_monitor"))
+    assert_same_rows(
+        resumed(LossMonitor(spark, str(tmp_path)), "loss_steps"), sql_rows(odd_tables, "stream_loss_monitor")
+    )
