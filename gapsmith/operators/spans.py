@@ -112,13 +112,15 @@ def _located_span_ends(spans: DataFrame) -> DataFrame:
     that up. A body is thus read once, however many spans it has.
     """
 
+    def lines_in(stretch: Column, end: Column) -> Column:
+        last_line = F.octet_length(F.substring_index(stretch, "\n", -1))
+        line_start = F.when(stretch.contains("\n"), end.offset - last_line).otherwise(0)
+        return record(end=end, newlines=newline_count(stretch), line_start=line_start)
+
     def with_lines(body: Column) -> Column:
         def since_previous(end: Column, index: Column) -> Column:
             previous = F.col("ends")[F.greatest(index - 1, F.lit(0))]
-            stretch = byte_slice(body, previous.offset, end.offset)
-            last_line = F.octet_length(F.substring_index(stretch, "\n", -1))
-            line_start = F.when(stretch.contains("\n"), end.offset - last_line).otherwise(0)
-            return end.withField("newlines", newline_count(stretch)).withField("line_start", line_start)
+            return let(byte_slice(body, previous.offset, end.offset), lambda stretch: lines_in(stretch, end))
 
         return F.transform("ends", since_previous)
 
@@ -128,10 +130,12 @@ def _located_span_ends(spans: DataFrame) -> DataFrame:
     return (
         spans.select("*", once(ends=F.sort_array(F.array_append(_span_ends(), body_start))))
         .select("identifier_id", "broken", F.inline(let(_body_bytes(), with_lines)))
-        .select(
-            "*",
-            F.sum("newlines").over(so_far).cast("int").alias("row"),
-            (F.col("offset") - F.max("line_start").over(so_far)).alias("col"),
+        .select("*", "end.*")
+        .withColumns(
+            {
+                "row": F.sum("newlines").over(so_far).cast("int"),
+                "col": F.col("offset") - F.max("line_start").over(so_far),
+            }
         )
     )
 
