@@ -44,7 +44,7 @@ def running_totals(numbers: Column, block: int = 64) -> Column:
         totals = F.aggregate(F.slice(numbers, start + 1, block), carried, grown)
         return F.array_append(blocks, F.slice(totals, 2, block))
 
-    starts = F.sequence(F.lit(0), F.size(numbers), F.lit(block))
+    starts = F.sequence(F.lit(0), F.array_size(numbers), F.lit(block))
     return F.flatten(F.aggregate(starts, F.array(F.array(F.lit(0))), with_block))
 
 

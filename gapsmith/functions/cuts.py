@@ -31,14 +31,14 @@ def _cut(strategy: str, start: Column, end: Column, **details: Column) -> Column
 
 
 def _one_of(spans: Column, draw: Draw, cut: Callable[[Column], Column]) -> Column:
-    chosen = spans[integer_below(draw("span"), F.size(spans))]
-    return F.when(F.size(spans) > 0, let(chosen, cut))
+    chosen = spans[integer_below(draw("span"), F.array_size(spans))]
+    return F.when(F.array_size(spans) > 0, let(chosen, cut))
 
 
 def span_cut(spans: Column, strategy: str, draw: Draw) -> Column:
     """Hide one whole span, each as likely as any other; null if there is none."""
     return _one_of(
-        spans, draw, lambda span: _cut(strategy, span.start_byte, span.end_byte, candidates=F.size(spans))
+        spans, draw, lambda span: _cut(strategy, span.start_byte, span.end_byte, candidates=F.array_size(spans))
     )
 
 
@@ -50,7 +50,7 @@ def function_cut(spans: Column, body: Column, draw: Draw) -> Column:
             return span.start_byte + F.octet_length(F.left(code, position))
 
         def cut(variant: str, start: Column, end: Column) -> Column:
-            details = {"candidates": F.size(spans), "span_start": span.start_byte}
+            details = {"candidates": F.array_size(spans), "span_start": span.start_byte}
             return _cut(f"function_block-{variant}", start, end, **details)
 
         word = text.alphanumeric_before(code, integer_below(draw("word"), F.length(code)))

@@ -17,18 +17,18 @@ class Padding:
     pad_token: int
 
     def _fitted(self, values: Column, filler: Column) -> Column:
-        padded = F.concat(F.array_repeat(filler, self.length - F.size(values)), values)
+        padded = F.concat(F.array_repeat(filler, self.length - F.array_size(values)), values)
         return F.slice(padded, 1, self.length)
 
     def inputs(self, tokens: Column) -> dict[str, Column]:
         """``input_ids``, and the ``attention_mask`` that tells them from the padding."""
         return {
             "input_ids": self._fitted(tokens, F.lit(self.pad_token).cast("bigint")),
-            "attention_mask": self._fitted(F.array_repeat(F.lit(1), F.size(tokens)), F.lit(0)),
+            "attention_mask": self._fitted(F.array_repeat(F.lit(1), F.array_size(tokens)), F.lit(0)),
         }
 
     def example(self, prompt: Column, target: Column) -> dict[str, Column]:
         """The inputs for a prompt and its target, with ``labels`` that cover the target alone."""
         ignored = F.lit(IGNORED_LABEL).cast("bigint")
-        labels = F.concat(F.array_repeat(ignored, F.size(prompt)), target)
+        labels = F.concat(F.array_repeat(ignored, F.array_size(prompt)), target)
         return {**self.inputs(F.concat(prompt, target)), "labels": self._fitted(labels, ignored)}

@@ -68,7 +68,7 @@ def predict_success(scored: DataFrame, trained_before: str, output: str) -> Data
 def _pair_counts(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Per split, how often each token follows another, and how many ``texts`` start that way."""
     tokens = F.col("tokens")
-    earlier = F.array_prepend(F.slice(tokens, 1, F.size(tokens) - 1), tokenizer.begin)
+    earlier = F.array_prepend(F.slice(tokens, 1, F.array_size(tokens) - 1), tokenizer.begin)
     pairs = F.arrays_zip(earlier.alias("token"), tokens.alias("next_token"))
     return (
         texts.where(F.isnotnull("post_text"))

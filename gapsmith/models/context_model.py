@@ -35,7 +35,7 @@ class ContextModel:
     @classmethod
     def from_table(cls, weights: DataFrame) -> "ContextModel":
         """From a table of ``token_id`` and the arrays ``last``, ``context`` and ``readout``."""
-        size = weights.agg(F.sum(F.size("readout"))).first()[0] or 0
+        size = weights.agg(F.sum(F.array_size("readout"))).first()[0] or 0
         if not 0 < size <= MAX_WEIGHTS:
             raise ValueError(f"A model needs 1 to {MAX_WEIGHTS:,} weights per matrix, not {size:,}.")
         table = weights.toArrow().sort_by("token_id")

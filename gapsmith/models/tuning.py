@@ -68,8 +68,8 @@ def _sharded(examples: DataFrame, schedule: Schedule, epochs: int) -> DataFrame:
     start = F.array_position("attention_mask", 1).cast("int")
     unpadded = examples.select(
         "text_id",
-        F.slice("input_ids", start, F.size("input_ids")).alias("tokens"),
-        F.slice("labels", start, F.size("labels")).alias("labels"),
+        F.slice("input_ids", start, F.array_size("input_ids")).alias("tokens"),
+        F.slice("labels", start, F.array_size("labels")).alias("labels"),
     )
     return checkpointed(
         batches.shuffled(examples, epochs, schedule.batch_size, schedule.seed)
@@ -119,7 +119,7 @@ def _evaluated(shards: DataFrame, model: TunableModel, adapter: np.ndarray) -> D
 def _averaged(trained: DataFrame) -> DataFrame:
     weight = F.col("weight")
     return (
-        trained.select(F.size("log").alias("weight"), F.posexplode("state").alias("index", "state"))
+        trained.select(F.array_size("log").alias("weight"), F.posexplode("state").alias("index", "state"))
         .groupBy("index")
         .agg(*((F.sum(F.col("state")[name] * weight) / F.sum(weight)).alias(name) for name in _STATE))
     )

@@ -86,7 +86,7 @@ def difficulty(scored: DataFrame) -> DataFrame:
         solved.alias("solved"),
         F.sort_array(F.collect_list(F.when(F.col("is_correct"), F.col("config_id")))).alias("solvers"),
         F.when(solved == 0, "none").when(solved == answered, "all").otherwise("some").alias("verdict"),
-        F.size(F.collect_set(strip(F.col("answer")))).alias("distinct_answers"),
+        F.array_size(F.collect_set(strip(F.col("answer")))).alias("distinct_answers"),
     )
 
 

@@ -50,7 +50,7 @@ def without_comments(files: DataFrame) -> DataFrame:
 
     def cleaned(pieces: Column) -> Column:
         text = F.regexp_replace(F.array_join(F.transform(pieces, kept), ""), r"\n{3,}", "\n\n")
-        return F.array(record(clean_text=text, comments_removed=F.size(F.filter(pieces, goes))))
+        return F.array(record(clean_text=text, comments_removed=F.array_size(F.filter(pieces, goes))))
 
     text = utf8_text(F.col("file_bytes"))
     pieces = literals.pieces_by_language(text, language, list(STRIPPED_LANGUAGES.values()))

@@ -60,7 +60,7 @@ def prompt_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 def _laid_out(rows: DataFrame, key: str, padding: Padding) -> DataFrame:
     prompt, target = F.col("prompt"), F.col("target")
     lists = padding.example(prompt, target)
-    truncated = F.size(prompt) + F.size(target) > padding.length
+    truncated = F.array_size(prompt) + F.array_size(target) > padding.length
     return rows.withColumns(lists).select(key, *lists, truncated.alias("truncated"))
 
 
@@ -73,7 +73,7 @@ def training_examples(texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer
 def inference_examples(texts: DataFrame, tokenizer: Tokenizer, padding: Padding) -> DataFrame:
     """The prompt of each text, for a model to continue."""
     lists = padding.inputs(F.col("prompt"))
-    truncated = F.size("prompt") > padding.length
+    truncated = F.array_size("prompt") > padding.length
     return prompt_tokens(texts, tokenizer).withColumns(lists).select("text_id", *lists, truncated.alias("truncated"))
 
 
@@ -86,9 +86,9 @@ def infill_examples(dataset: DataFrame, tokenizer: Tokenizer, padding: Padding,
 
 def truncation(texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Per split and class, how many examples keep all, part or none of their label at ``length``."""
-    labels = _label_tokens(classes, tokenizer).select("label_id", F.size("target").alias("label_tokens"))
+    labels = _label_tokens(classes, tokenizer).select("label_id", F.array_size("target").alias("label_tokens"))
     labels, longest = checkpointed_with(labels, F.max("label_tokens"))
-    prompt_size = F.size("prompt")
+    prompt_size = F.array_size("prompt")
     room = length - prompt_size - F.col("label_tokens")
     return (
         prompt_tokens(texts.where(F.isnotnull("label_id")), tokenizer)

@@ -237,7 +237,7 @@ def with_declarations(parsed: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "package_name": F.regexp_replace("package", not_name, ""),
-                "imports": F.size("imported"),
+                "imports": F.array_size("imported"),
                 "declarations": F.concat("package", F.lit("\n"), F.array_join("imported", "\n")),
             }
         )
@@ -256,7 +256,7 @@ def with_comment_free_body(parsed: DataFrame) -> DataFrame:
     return (
         _sound(parsed)
         .select("*", once(found=literals.comments(literals.pieces(text, "java"))))
-        .withColumns({"comments": F.size("found"), "file_body": body})
+        .withColumns({"comments": F.array_size("found"), "file_body": body})
         .drop("found")
     )
 

@@ -27,7 +27,7 @@ class Prompter:
     use_context: bool = False
 
     def has_context(self) -> Column:
-        return F.size(or_empty(F.col("context_items"))) > 0 if self.use_context else F.lit(False)
+        return F.array_size(or_empty(F.col("context_items"))) > 0 if self.use_context else F.lit(False)
 
     def kept_prefix(self) -> Column:
         return F.right(or_blank("prefix"), self.budget.prefix_chars(self.has_context()))
@@ -106,7 +106,7 @@ def budget_sweep(dataset: DataFrame, budgets: Sequence[int], layout: PromptLayou
         "item_chars": F.transform(prompter.items(), lambda item: F.length(item)),
     }
     frame, prefix, suffix, items = map(F.col, lengths)
-    has_context = F.size(items) > 0
+    has_context = F.array_size(items) > 0
 
     def outcome(budget: Budget) -> Column:
         prefix_limit, suffix_limit = budget.prefix_chars(has_context), budget.suffix_chars(has_context)

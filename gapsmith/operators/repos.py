@@ -13,7 +13,7 @@ def _command_output(name: str) -> Column:
 def validate_checkouts(repos: DataFrame) -> DataFrame:
     """Each checkout's ``status``: ``ok`` if it holds one repository with an address and a commit."""
     visible = F.filter(or_empty(F.col("checkout_entries")), lambda name: ~name.startswith("."))
-    count = F.size(visible)
+    count = F.array_size(visible)
     url, commit = _command_output("repo_url"), _command_output("commit_hash")
     status = (
         F.when(count == 0, "no_repo")

@@ -70,7 +70,7 @@ def search(files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPatte
             "file_id",
             "lang",
             F.col("capture_name").alias("pattern_name"),
-            F.size("texts").alias("matches"),
+            F.array_size("texts").alias("matches"),
             "texts",
         )
     )

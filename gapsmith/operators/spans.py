@@ -205,7 +205,7 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
 def yield_by_extension(identifiers: DataFrame) -> DataFrame:
     """Per extension, how many identifiers are broken and how many each strategy can cut."""
     served = {
-        f"with_{kind}": F.count_if(F.size(SPAN_LISTS[kind]) > 0)
+        f"with_{kind}": F.count_if(F.array_size(SPAN_LISTS[kind]) > 0)
         for kind in ("call", "assignment", "if", "function")
     }
     return (

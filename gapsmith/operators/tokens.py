@@ -85,8 +85,8 @@ def tokenized_texts(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         .select(
             "text_id",
             tokenizer.with_unknowns(matches).alias("token_ids"),
-            F.size(matches).alias("n_tokens"),
-            (F.size(matches) - F.size(F.array_compact(matches))).alias("unknown_tokens"),
+            F.array_size(matches).alias("n_tokens"),
+            (F.array_size(matches) - F.array_size(F.array_compact(matches))).alias("unknown_tokens"),
         )
     )
 

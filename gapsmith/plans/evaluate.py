@@ -88,7 +88,7 @@ def _fill_cache(
         pending_pairs(prompted, configs, cache.entries())
         .groupBy("problem_id")
         .agg(F.collect_list("config_id").alias("config_ids")),
-        F.sum(F.size("config_ids")),
+        F.sum(F.array_size("config_ids")),
     )
     waves = math.ceil(requests / requests_per_save)
     work = missing.join(prompted.select("problem_id", "prompt"), "problem_id").withColumn(

@@ -101,7 +101,7 @@ class Grammar(Notation):
 
         def located(stretches: Column) -> Column:
             lengths = F.transform(stretches, lambda stretch: F.length(F.substring_index(stretch, " ", 1)))
-            count = F.size(stretches) - 1
+            count = F.array_size(stretches) - 1
             return F.zip_with(
                 F.slice(let(lengths, running_totals), 2, count),
                 F.slice(stretches, 1, count),

@@ -130,11 +130,15 @@ def pieces(text: Column, language: str) -> Column:
     return F.zip_with(F.split(text, not_code), F.regexp_extract_all(text, F.lit(not_code), 0), piece)
 
 
-@F.arrow_udf(from_arrow_type(_PIECES))
-def script_pieces(texts: pa.Array, markup: pa.Array) -> pa.Array:
-    """The pieces of JavaScript or TypeScript texts, which may hold JSX where ``markup`` is true."""
-    pairs = zip(texts.to_pylist(), markup.to_pylist())
-    return pa.array([None if text is None else split_script(text, jsx) for text, jsx in pairs], _PIECES)
+def script_pieces(text: Column, markup: Column) -> Column:
+    """The pieces of a JavaScript or TypeScript text, which may hold JSX where ``markup`` is true."""
+
+    @F.arrow_udf(from_arrow_type(_PIECES))
+    def split_scripts(texts: pa.Array, flags: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), flags.to_pylist())
+        return pa.array([None if code is None else split_script(code, jsx) for code, jsx in pairs], _PIECES)
+
+    return split_scripts(text, markup)
 
 
 def pieces_by_language(text: Column, language: Column, languages: Sequence[str]) -> Column:
