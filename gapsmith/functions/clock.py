@@ -4,9 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as one without, whatever the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), utc_time("1970-01-01"))
+
+
 def utc_now() -> Column:
-    """The time at which the query started, whatever the session's zone."""
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    """The time at which the query started."""
+    return in_utc(F.current_timestamp())
 
 
 def utc_time(text: str) -> Column:

@@ -19,6 +19,11 @@ def is_filled(text: Column | str) -> Column:
     return or_blank(text) != ""
 
 
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A few pairs of texts as a map to look values up in."""
+    return F.create_map(*(F.lit(text) for entry in entries.items() for text in entry))
+
+
 def extension(path: Column | str) -> Column:
     """The text after the last dot of the whole path, or the whole path if it has no dot."""
     return F.substring_index(path, ".", -1)

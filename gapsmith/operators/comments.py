@@ -1,14 +1,16 @@
 """Removes the comments of source files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import let, record
-from gapsmith.functions.text import extension, has_extension, utf8_text
-from gapsmith.operators.languages import file_status
+from gapsmith.functions.text import extension, has_extension, text_map, utf8_text
+from gapsmith.operators.languages import file_status, require_supported
 from gapsmith.syntax import literals
 
-# The extensions whose comments are removed, with their languages.
+# The extensions whose comments are removed by default, with their languages.
 STRIPPED_LANGUAGES = {
     "js": "javascript",
     "jsx": "javascriptreact",
@@ -21,26 +23,27 @@ STRIPPED_LANGUAGES = {
 }
 
 
-def _skip_reason() -> Column:
+def _skip_reason(languages: Mapping[str, str]) -> Column:
     status = file_status(F.col("file_bytes"))
     return F.when(status.isin("missing", "undecodable"), status).when(
-        ~has_extension("file_path", *STRIPPED_LANGUAGES), "other_language"
+        ~has_extension("file_path", *languages), "other_language"
     )
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
+def skipped_files(files: DataFrame, languages: Mapping[str, str] = STRIPPED_LANGUAGES) -> DataFrame:
     """The files that ``without_comments`` leaves out, with the ``reason``."""
-    reasons = files.select("file_id", "repo_id", "file_path", _skip_reason().alias("reason"))
+    reasons = files.select("file_id", "repo_id", "file_path", _skip_reason(languages).alias("reason"))
     return reasons.where(F.col("reason").isNotNull())
 
 
-def without_comments(files: DataFrame) -> DataFrame:
+def without_comments(files: DataFrame, languages: Mapping[str, str] = STRIPPED_LANGUAGES) -> DataFrame:
     """Each readable file without its comments, and with runs of blank lines made one.
 
-    The block comments of Rust are kept, and so are the docstrings of Python.
+    ``languages`` maps extensions to any of the supported languages. The block comments of Rust are
+    kept, and so are the docstrings of Python.
     """
-    languages = F.create_map(*(F.lit(text) for entry in STRIPPED_LANGUAGES.items() for text in entry))
-    language = languages[extension("file_path")]
+    names = require_supported(languages.values())
+    language = text_map(languages)[extension("file_path")]
 
     def goes(piece: Column) -> Column:
         return piece.is_comment & ~(piece.text.startswith("/*") & (language == "rust"))
@@ -53,5 +56,5 @@ def without_comments(files: DataFrame) -> DataFrame:
         return F.array(record(clean_text=text, comments_removed=F.array_size(F.filter(pieces, goes))))
 
     text = utf8_text(F.col("file_bytes"))
-    pieces = literals.pieces_by_language(text, language, list(STRIPPED_LANGUAGES.values()))
-    return files.where(_skip_reason().isNull()).select("file_id", "file_path", F.inline(let(pieces, cleaned)))
+    pieces = literals.pieces_by_language(text, language, names)
+    return files.where(_skip_reason(languages).isNull()).select("file_id", "file_path", F.inline(let(pieces, cleaned)))

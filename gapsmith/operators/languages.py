@@ -1,12 +1,14 @@
 """Which language a file is written in, and whether it can be read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.text import base_name, extension, newline_count, utf8_text
+from gapsmith.functions.text import base_name, extension, newline_count, text_map, utf8_text
 from gapsmith.operators.skew import lookup_join
 
-# The languages whose syntax can be searched.
+# The languages whose syntax can be searched, and whose comments can be removed.
 SUPPORTED_LANGUAGES = (
     "python", "typescript", "typescriptreact", "javascript", "javascriptreact", "go", "rust",
     "ruby", "swift", "matlab", "java", "cpp", "csharp", "php", "scala",
@@ -21,6 +23,15 @@ GRAMMAR_NAMES = {
 }
 
 
+def require_supported(languages: Iterable[str]) -> list[str]:
+    """The distinct ``languages``, after checking that all are supported."""
+    names = sorted(set(languages))
+    unsupported = [name for name in names if name not in SUPPORTED_LANGUAGES]
+    if unsupported:
+        raise ValueError(f"Unsupported languages: {', '.join(unsupported)}")
+    return names
+
+
 def extension_languages(bindings: DataFrame) -> DataFrame:
     """The language of each extension; of several ``claims``, the last entry wins."""
     return (
@@ -55,14 +66,13 @@ def mapped_languages(mapping: DataFrame, bindings: DataFrame) -> DataFrame:
         .select("repo_id", "import_filepath")
         .distinct()
     )
-    grammars = F.create_map(*(F.lit(text) for entry in GRAMMAR_NAMES.items() for text in entry))
     return with_language(files, "import_filepath", bindings).select(
         "repo_id",
         "import_filepath",
         "ext",
         "lang",
         F.coalesce(F.col("lang").isin(*SUPPORTED_LANGUAGES), F.lit(False)).alias("supported"),
-        grammars[F.col("lang")].alias("grammar"),
+        text_map(GRAMMAR_NAMES)[F.col("lang")].alias("grammar"),
     )
 
 

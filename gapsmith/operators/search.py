@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import once, or_empty
 from gapsmith.functions.text import utf8_text
-from gapsmith.operators.languages import SUPPORTED_LANGUAGES, with_language
+from gapsmith.operators.languages import SUPPORTED_LANGUAGES, require_supported, with_language
 from gapsmith.operators.script_files import grouped_matches
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar
@@ -44,9 +44,7 @@ def search(files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPatte
     whole. It is tried at every token of every depth, so matches may nest. Unreadable files, broken
     files and files of other languages give no rows.
     """
-    unsupported = {name for each in patterns for name in each.languages} - set(SUPPORTED_LANGUAGES)
-    if unsupported:
-        raise ValueError(f"Unsupported languages: {', '.join(sorted(unsupported))}")
+    searched = require_supported(name for each in patterns for name in each.languages)
     grammar = Grammar(tokens=quoted_tokens(each.pattern for each in patterns))
     language = F.col("lang")
 
@@ -56,10 +54,10 @@ def search(files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPatte
 
     names = dict.fromkeys(each.name for each in patterns)
     spans = {name: F.concat(*(ranges(each) for each in patterns if each.name == name)) for name in names}
-    pieces = literals.pieces_by_language(utf8_text(F.col("file_bytes")), language, SUPPORTED_LANGUAGES)
+    pieces = literals.pieces_by_language(utf8_text(F.col("file_bytes")), language, searched)
     masked = (
         with_language(files, "file_path", bindings)
-        .where(language.isin(*sorted({name for each in patterns for name in each.languages})))
+        .where(language.isin(searched))
         .select("file_id", "lang", "file_bytes", literals.masked(pieces).alias("code"))
     )
     return (

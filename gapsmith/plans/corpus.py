@@ -1,5 +1,7 @@
 """Jobs over whole source files, given as a table or as a folder with one subfolder per repository."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +22,12 @@ def extract_java_classes(files: DataFrame | str, output: str) -> Outcome:
     return write_result(java.class_records(parsed), f"{output}/classes").noting(unsound_files=unsound)
 
 
-def strip_comments(files: DataFrame | str, output: str) -> Outcome:
+def strip_comments(
+    files: DataFrame | str, output: str, languages: Mapping[str, str] = comments.STRIPPED_LANGUAGES
+) -> Outcome:
     """Write a comment-free copy to ``<output>/clean_files``, and list ``<output>/skipped_files``."""
     files = _source_files(files)
-    skipped = set_aside(comments.skipped_files(files), f"{output}/skipped_files")
+    skipped = set_aside(comments.skipped_files(files, languages), f"{output}/skipped_files")
+    cleaned = comments.without_comments(files, languages)
     removed = F.zeroifnull(F.sum("comments_removed"))
-    cleaned = write_result(comments.without_comments(files), f"{output}/clean_files", comments_removed=removed)
-    return cleaned.noting(skipped_files=skipped)
+    return write_result(cleaned, f"{output}/clean_files", comments_removed=removed).noting(skipped_files=skipped)

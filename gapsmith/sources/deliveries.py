@@ -1,17 +1,18 @@
-"""Inputs as other tools deliver them: CSV files, a JSON object or a folder of checkouts."""
+"""Inputs as other tools deliver them: CSV files, JSON files or a folder of checkouts."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsmith.functions.clock import in_utc
 from gapsmith.functions.hashing import fingerprint
 from gapsmith.sources.csv import CsvRecords, read_csv
 from gapsmith.sources.schemas import MAPPING_COLUMNS, PROBLEM_COLUMNS, SCHEMAS
 from gapsmith.sources.store import list_paths
 from gapsmith.sources.tables import require_columns
 
-# The column names that mapping tools write, and the names that they have here.
+# The column names that mapping and evaluation tools write, and the names that they have here.
 COLUMN_ALIASES = {
     "import filepath": "import_filepath",
     "import name": "import_name",
@@ -24,8 +25,15 @@ COLUMN_ALIASES = {
     "file-prefix-to-identifier": "file_prefix_to_identifier",
     "file-suffix-to-identifier": "file_suffix_to_identifier",
     "commit": "commit_hash",
+    "llm-predicted_code": "predicted_code",
 }
 
+# The fields that are read from a saved prediction. A service key in the file is not among them.
+_PREDICTION_FILE = """
+    repo_url string, commit string, `import filepath` string, `import name` string, prefix string,
+    ground_truth string, suffix string, strategy string, `llm-predicted_code` string,
+    kwargs struct<model: string, temperature: double, max_tokens: int, top_p: double>"""
+
 
 def with_content_id(rows: DataFrame, name: str, content: Sequence[str]) -> DataFrame:
     """Give rows that lack the id column ``name`` one that depends on their ``content`` alone."""
@@ -69,6 +77,25 @@ def read_problems_table(spark: SparkSession, path: str) -> DataFrame:
     return with_content_id(rows, "problem_id", PROBLEM_COLUMNS)
 
 
+def read_prediction_files(spark: SparkSession, folder: str, configs: DataFrame) -> DataFrame:
+    """A cache with one JSON file per problem and model, as a ``predictions`` table.
+
+    Each file holds its problem, so it gets the id that the same problem gets when a dataset without
+    ids is read. Unreadable files, and files whose settings match none of ``configs``, are left out.
+    """
+    records = spark.read.json(folder, _PREDICTION_FILE, multiLine=True, recursiveFileLookup=True, mode="DROPMALFORMED")
+    named = records.withColumnsRenamed({**COLUMN_ALIASES, "ground_truth": "middle"})
+    saved = with_content_id(named, "problem_id", PROBLEM_COLUMNS).select(
+        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("prediction_id"),
+        "problem_id",
+        "predicted_code",
+        in_utc(F.col("_metadata.file_modification_time")).alias("saved_at"),
+        "kwargs",
+    )
+    settings = F.struct(F.col("model_name").alias("model"), "temperature", "max_tokens", "top_p")
+    return saved.join(configs.select("config_id", settings.alias("kwargs")), "kwargs").drop("kwargs")
+
+
 def read_bindings_json(spark: SparkSession, path: str) -> DataFrame:
     """Language bindings from one JSON object that maps each language to its extensions."""
     bindings = F.from_json("value", "map<string, array<string>>", {"mode": "FAILFAST"})

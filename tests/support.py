@@ -1,6 +1,7 @@
 """Building small tables, and comparing results."""
 
 import math
+import random
 from datetime import datetime
 
 import duckdb
@@ -116,3 +117,14 @@ def source_files(spark, contents, repo_id=1):
         for i, (path, text) in enumerate(contents)
     ]
     return table(spark, "source_files", records)
+
+
+def token_soup(words, count):
+    """Made-up texts with balanced brackets and otherwise random ``words``."""
+    pick = random.Random(3)
+
+    def soup(depth):
+        groups = [f"{pair[0]}{soup(depth - 1)}{pair[1]}" for pair in ("()", "()", "[]", "{}")] if depth else []
+        return " ".join(pick.choices(words + groups * 3, k=pick.randrange(9)))
+
+    return [soup(2) for _ in range(count)]

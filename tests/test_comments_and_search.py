@@ -56,6 +56,13 @@ def test_comments_are_removed_and_skipped_files_listed(spark, tmp_path):
     assert reasons == ["missing", "undecodable", "other_language", "other_language"]
 
 
+def test_comments_of_further_languages(spark, tmp_path):
+    files = source_files(spark, [("a.m", "x = a'; % b"), ("c.js", "// d")])
+    assert [
+        row["clean_text"] for row in rows(strip_comments(files, str(tmp_path), {"m": "matlab"}).rows)
+    ] == ["x = a'; "]
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     bindings = [{"entry_no": i, "lang": name, "file_extensions": [name]} for i, name in enumerate([*SNIPPETS, "prose"])]

@@ -1,8 +1,9 @@
 """The evaluation job, its cache and its exports."""
 
+import json
 import time
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -12,6 +13,8 @@ from gapsmith.functions.prompts import INFILL_MARKERS, Budget
 from gapsmith.operators.prompts import Prompter
 from gapsmith.plans import evaluate
 from gapsmith.plans.cache import PredictionCache, export_records, read_records
+from gapsmith.sources.deliveries import COLUMN_ALIASES, read_prediction_files, with_content_id
+from gapsmith.sources.schemas import PROBLEM_COLUMNS
 from gapsmith.sources.store import published_path
 from tests.support import assert_same_rows, config_row, prediction_row, problem_row, rows, table
 
@@ -107,6 +110,27 @@ def test_records_hold_no_key_and_unreadable_ones_count_as_absent(spark, inputs,
     assert [row["folder"] for row in rows(read.rows)] == ["ts/coder-1/infill_markers/0.2-20-0.00001"] * 2
 
 
+def test_a_cache_of_one_file_per_problem_is_reused(spark, inputs, tmp_path):
+    dataset, configs, _ = inputs
+    names = {**{name: alias for alias, name in COLUMN_ALIASES.items()}, "middle": "ground_truth"}
+    saved = {**problem_row(3, import_filepath="3.ts"), "predicted_code": "from a file"}
+    settings = {"api_key": SERVICE_KEY, "model": "gpt-4o", "temperature": 0.2, "max_tokens": 20}
+    record = {**{names.get(name, name): value for name, value in saved.items()}, "kwargs": settings}
+    (tmp_path / "old/ts").mkdir(parents=True)
+    (tmp_path / "old/ts/problem_0.json").write_text(json.dumps(record, indent=4))
+    # A deliberately cut-off copy, made up for the test.
+    (tmp_path / "old/ts/problem_1.json").write_text(json.dumps(record, indent=4)[:-9])
+    cache = read_prediction_files(spark, str(tmp_path / "old"), configs)
+    assert [abs(row["saved_at"].replace(tzinfo=UTC).timestamp() - time.time()) < 600 for row in rows(cache)] == [True]
+    without_ids = with_content_id(dataset.drop("problem_id"), "problem_id", PROBLEM_COLUMNS)
+    results = evaluate.evaluate(
+        without_ids, configs, cache, str(tmp_path / "out"), lambda prompt, settings: "fresh"
+    ).rows
+    assert rows(results.where("origin = 'cache'").select("import_name", "config_id", "predicted_code")) == [
+        {"import_name": "f3", "config_id": 2, "predicted_code": "from a file"}
+    ]
+
+
 def test_exporting_one_model_leaves_the_others(spark, inputs, tmp_path):
     dataset, configs, _ = inputs
     both = table(spark, "predictions", [prediction_row(1, 0, 1, "no"), prediction_row(2, 0, 2, "no")])

@@ -6,7 +6,7 @@ from gapsmith.operators import java, java_graph
 from gapsmith.plans.corpus import extract_java_classes
 from gapsmith.session import checkpointed
 from gapsmith.sources.store import read_published
-from tests.support import rows, source_files
+from tests.support import rows, source_files, token_soup
 
 SHOP = '''// a
 package com . shop /* x */ .cart;
@@ -130,6 +130,12 @@ def test_facts_per_file(parsed):
     assert values(java.inventory(parsed)) == [(1, 6, 4, 2, 3, 2, 1)]
 
 
+def test_no_text_fails_the_job(spark):
+    words = "a a a a b ; ; , . = < > @ new class enum record extends implements static sealed throws \x01".split()
+    files = source_files(spark, [("A.java", f"class A {{ {text} }} {text}") for text in token_soup(words, 1500)])
+    assert len(rows(java.class_records(checkpointed(java.parse(files))))) >= 1500
+
+
 def test_class_records_from_a_folder(spark, tmp_path):
     (tmp_path / "corpus/shop").mkdir(parents=True)
     for path, content in FILES:

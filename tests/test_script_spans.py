@@ -1,12 +1,10 @@
 """Spans in JavaScript and TypeScript. In the examples, « and » enclose each expected span."""
 
-import random
-
 import pytest
 
 from gapsmith.operators import mapping, script_files, spans
 from gapsmith.queries import dataset
-from tests.support import mapping_row, rows, source_files, sql_rows, table
+from tests.support import mapping_row, rows, source_files, sql_rows, table, token_soup
 
 CALLS = [
     "«««a.b(«c()»)».d()»(e)»; a?.b; «a?.b?.(1)»; «a[«i()»].run()»",
@@ -158,13 +156,14 @@ def test_details_headers_and_bodies_without_spans(spark):
 
 def test_no_text_fails_the_job(spark):
     words = "if else new class function = => ? : , ; . a 1 < > ! * @ do while case async const type as \n".split(" ")
-    pick = random.Random(3)
+    records = [mapping_row(i, "{" + text + "}") for i, text in enumerate(token_soup(words, 1500))]
+    assert len(spans_of(spark, records)) == 1500
 
-    def noise(depth):
-        groups = [f"{pair[0]}{noise(depth - 1)}{pair[1]}" for pair in ("()", "()", "[]", "{}")] if depth else []
-        return " ".join(pick.choices(words + groups * 3, k=pick.randrange(9)))
 
-    assert len(spans_of(spark, [mapping_row(i, "{" + noise(2) + "}") for i in range(1500)])) == 1500
+def test_broken_code_without_ansi_mode(spark):
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.ansi.enabled", "false")
+    assert spans_of(lenient, [mapping_row(1, BROKEN[0])])[1]["broken"]
 
 
 def test_lists_and_nesting_match_brute_force(spark, example_rows, found):
