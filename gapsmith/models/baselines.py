@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.functions.clock import utc_time
-from gapsmith.functions.text import or_blank
 from gapsmith.models import naive_bayes
 from gapsmith.operators import examples
 from gapsmith.operators.cache import PAIR
@@ -48,15 +47,11 @@ def classify_texts(texts: DataFrame, classes: DataFrame, output: str) -> Outcome
 def predict_success(scored: DataFrame, trained_before: str, output: str) -> DataFrame:
     """The chance that a configuration solves a problem, for rows saved from a UTC time on.
 
-    The model learns from the earlier rows, and is saved to ``<output>/model``. Strategy and length
-    go together closely, so they form one feature and are not counted twice.
+    The model learns from the earlier rows, and is saved to ``<output>/model``. It looks at the
+    configuration, the extension, the strategy and the order of magnitude of the middle.
     """
-    size = F.floor(F.log2(F.length("middle")))
-    features = F.array(
-        F.concat_ws(" ", F.lit("config"), "config_id"),
-        F.concat_ws(" ", F.lit("extension"), "ext"),
-        F.concat_ws(" ", F.lit("cut"), size, or_blank("strategy")),
-    )
+    facts = ["config_id", "ext", "strategy", F.floor(F.log2(F.length("middle")))]
+    features = F.array(*(F.concat_ws(":", F.lit(number), fact) for number, fact in enumerate(facts)))
     is_training = F.col("saved_at") < utc_time(trained_before)
     rows = checkpointed(scored.select(*PAIR, "saved_at", "is_correct", features.alias("features")))
     model = publish(naive_bayes.fit(rows.where(is_training), F.col("features"), "is_correct"), f"{output}/model")

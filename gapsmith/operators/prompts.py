@@ -54,11 +54,15 @@ class Prompter:
         bare_chars = F.length(self.context_part()) + F.length(self.infill_part())
         return self.budget.fit(bare_chars, F.transform(self.items(), lambda item: F.length(item)))["items"]
 
-    def prompt(self) -> Column:
-        """The prompt, or empty text if it cannot be made to fit."""
-        items = F.slice(self.items(), 1, self.items_used()) if self.use_context else None
-        text = F.concat(self.context_part(items), self.infill_part())
-        return F.when(F.length(text) < self.budget.chars, text).otherwise("")
+    def with_prompts(self, rows: DataFrame) -> DataFrame:
+        """Add ``items_used``, the ``prompt``, which is empty if it cannot fit, and ``prompt_chars``."""
+        items = F.slice(self.items(), 1, F.col("items_used")) if self.use_context else None
+        return (
+            rows.withColumn("items_used", self.items_used() if self.use_context else F.lit(0))
+            .withColumn("prompt", F.concat(self.context_part(items), self.infill_part()))
+            .withColumn("prompt", F.when(F.length("prompt") < self.budget.chars, F.col("prompt")).otherwise(""))
+            .withColumn("prompt_chars", F.length("prompt"))
+        )
 
 
 PLAIN_PROMPTER, CONTEXT_PROMPTER = Prompter(), Prompter(use_context=True)
@@ -82,12 +86,8 @@ def trimmed(dataset: DataFrame, prompter: Prompter = CONTEXT_PROMPTER) -> DataFr
 def prompted_problems(
     dataset: DataFrame, prompter: Prompter = PLAIN_PROMPTER, within: Sequence[str] = ()
 ) -> DataFrame:
-    """The loaded problems, each with its ``prompt`` and ``prompt_chars``."""
-    prompt = prompter.prompt()
-    derived = {"prompt": prompt, "prompt_chars": F.length(prompt)}
-    if prompter.use_context:
-        derived["items_used"] = prompter.items_used()
-    return load_problems(dataset, derived, within)
+    """The loaded problems with their prompts, which are only shuffled if a later step reads them."""
+    return load_problems(prompter.with_prompts(dataset), within=within)
 
 
 def prompt_parts(dataset: DataFrame, prompter: Prompter = CONTEXT_PROMPTER) -> DataFrame:

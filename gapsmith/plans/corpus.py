@@ -6,15 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.operators import comments, java
+from gapsmith.operators.languages import file_inventory
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
 from gapsmith.session import checkpointed
-from gapsmith.sources.deliveries import read_source_folder
+from gapsmith.sources.deliveries import read_bindings_json, read_source_folder
 
 
 def _source_files(files: DataFrame | str) -> DataFrame:
     return read_source_folder(SparkSession.active(), files) if isinstance(files, str) else files
 
 
+def scan_files(files: DataFrame | str, bindings: DataFrame | str) -> DataFrame:
+    """Each file's language, size and status; ``bindings`` is a table or the path of a JSON object."""
+    if isinstance(bindings, str):
+        bindings = read_bindings_json(SparkSession.active(), bindings)
+    return file_inventory(_source_files(files), bindings)
+
+
 def extract_java_classes(files: DataFrame | str, output: str) -> Outcome:
     """Write a record per top-level class to ``<output>/classes``, and list ``<output>/unsound_files``."""
     parsed = checkpointed(java.parse(_source_files(files)))

@@ -20,6 +20,8 @@ class Outcome:
     figures: Mapping[str, float]
 
     def noting(self, **figures: float) -> "Outcome":
+        """The outcome with further figures, which are logged too."""
+        logger.info("Noted %s", figures)
         return Outcome(self.rows, {**self.figures, **figures})
 
 

@@ -26,7 +26,7 @@ def extension_language_map(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_file_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's language and size, and whether it can be read."""
-    return languages.file_inventory(*read_tables(spark, folder, "source_files", "language_bindings"))
+    return corpus.scan_files(*read_tables(spark, folder, "source_files", "language_bindings"))
 
 
 def source_comment_strip(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,8 +32,12 @@ _PIECES = pa.list_(
 
 @dataclass(frozen=True)
 class LexicalRules:
-    """Regular expressions for the comments and literals of a language, and for their openings."""
+    """Regular expressions for the comments and literals of a language, and for their openings.
 
+    ``first_characters`` lists what any of them can start with, so that other text is passed quickly.
+    """
+
+    first_characters: str
     comment: str
     literal: str
     comment_start: str = r"/[/*]"
@@ -59,50 +63,63 @@ _LINE = r"[^\r\n]*+"
 _C_COMMENT = rf"//{_LINE}|/\*.*?\*/"
 _C_LITERAL = _quoted('"') + "|" + _quoted("'")
 _LONG_STRINGS = _quoted('"', multiline=True) + "|" + _quoted("'", multiline=True)
+_HERE_DOCUMENT = r"""["']?(?<fence>\w++).*?\n\h*+\k<fence>\b"""
 _CHARACTER = r"'(?:[^'\\\r\n]|\\.[^'\r\n]*+)'"
 
 LEXICAL_RULES = {
-    "java": LexicalRules(_C_COMMENT, _block_or_quoted('"') + "|" + _quoted("'")),
-    "go": LexicalRules(_C_COMMENT, f"`[^`]*+`|{_C_LITERAL}", literal_start="[\"'`]"),
+    "java": LexicalRules("/\"'", _C_COMMENT, _block_or_quoted('"') + "|" + _quoted("'")),
+    "go": LexicalRules("/\"'`", _C_COMMENT, f"`[^`]*+`|{_C_LITERAL}", literal_start="[\"'`]"),
     "python": LexicalRules(
-        f"#{_LINE}", _block_or_quoted('"') + "|" + _block_or_quoted("'"), comment_start="#"
+        first_characters="#\"'",
+        comment=f"#{_LINE}",
+        literal=_block_or_quoted('"') + "|" + _block_or_quoted("'"),
+        comment_start="#",
     ),
     "rust": LexicalRules(
-        f"//{_LINE}|{_nested_comment()}",
-        rf'\b[bc]?r(?<fence>#*+)".*?"\k<fence>|{_CHARACTER}|' + _quoted('"', multiline=True),
+        first_characters="/\"'bcr",
+        comment=f"//{_LINE}|{_nested_comment()}",
+        literal=rf'\b[bc]?r(?<fence>#*+)".*?"\k<fence>|{_CHARACTER}|' + _quoted('"', multiline=True),
         literal_start=r'"|\b[bc]?r#*+"',
     ),
     "cpp": LexicalRules(
-        _C_COMMENT,
-        rf'R"(?<fence>[^\s()]*+)\(.*?\)\k<fence>"|(?<![\da-fA-F]){_quoted("'")}|' + _quoted('"'),
+        first_characters="/\"'R",
+        comment=_C_COMMENT,
+        literal=rf'R"(?<fence>[^\s()]*+)\(.*?\)\k<fence>"|(?<![\da-fA-F]){_CHARACTER}|' + _quoted('"'),
         literal_start='"',
     ),
     "csharp": LexicalRules(
-        _C_COMMENT, rf'(?<fence>"{{3,}}+).*?\k<fence>|@\$?"(?:[^"]++|"")*+"|{_C_LITERAL}'
+        first_characters="/\"'@",
+        comment=_C_COMMENT,
+        literal=rf'(?<fence>"{{3,}}+).*?\k<fence>|@\$?"(?:[^"]++|"")*+"|{_C_LITERAL}',
     ),
     "scala": LexicalRules(
-        f"//{_LINE}|{_nested_comment()}",
-        f'""".*?"""+|{_CHARACTER}|' + _quoted('"'),
+        first_characters="/\"'",
+        comment=f"//{_LINE}|{_nested_comment()}",
+        literal=f'""".*?"""+|{_CHARACTER}|' + _quoted('"'),
         literal_start='"',
     ),
     "swift": LexicalRules(
-        f"//{_LINE}|{_nested_comment()}",
-        r'(?<fence>#++)".*?"\k<fence>|' + _block_or_quoted('"'),
+        first_characters='/"#',
+        comment=f"//{_LINE}|{_nested_comment()}",
+        literal=r'(?<fence>#++)".*?"\k<fence>|' + _block_or_quoted('"'),
         literal_start='"',
     ),
     "php": LexicalRules(
-        rf"{_C_COMMENT}|#(?!\[){_LINE}",
-        rf"""<<<\h*+["']?(?<fence>\w++).*?\n\h*+\k<fence>\b|{_LONG_STRINGS}""",
+        first_characters="/#<\"'",
+        comment=rf"{_C_COMMENT}|#(?!\[){_LINE}",
+        literal=rf"<<<\h*+{_HERE_DOCUMENT}|{_LONG_STRINGS}",
         comment_start=r"/[/*]|#(?!\[)",
     ),
     "ruby": LexicalRules(
-        rf"#{_LINE}|(?<![^\n])=begin\b.*?\n=end\b",
-        rf"""<<[~-]["']?(?<fence>\w++).*?\n\h*+\k<fence>\b|{_LONG_STRINGS}""",
+        first_characters="#=<\"'",
+        comment=rf"#{_LINE}|(?<![^\n])=begin\b.*?\n=end\b",
+        literal=f"<<[~-]{_HERE_DOCUMENT}|{_LONG_STRINGS}",
         comment_start=r"#|(?<![^\n])=begin\b",
     ),
     "matlab": LexicalRules(
-        rf"%\{{\h*+\R.*?%\}}|%{_LINE}",
-        r""""(?:[^"\r\n]++|"")*+"|(?<![\w)\]}.'])'(?:[^'\r\n]++|'')*+'""",
+        first_characters="%\"'",
+        comment=rf"%\{{\h*+\R.*?%\}}|%{_LINE}",
+        literal=r""""(?:[^"\r\n]++|"")*+"|(?<![\w)\]}.'])'(?:[^'\r\n]++|'')*+'""",
         comment_start="%",
         literal_start='"',
     ),
@@ -113,7 +130,8 @@ def pieces(text: Column, language: str) -> Column:
     """The pieces of a text in one of the languages of ``LEXICAL_RULES``."""
     rules = LEXICAL_RULES[language]
     closed = f"{rules.comment}|{rules.literal}"
-    not_code = f"(?s){closed}|(?:{rules.comment_start}|{rules.literal_start}).*+"
+    unclosed = f"(?:{rules.comment_start}|{rules.literal_start}).*+"
+    not_code = f"(?s)(?=[{rules.first_characters}])(?:{closed}|{unclosed})"
 
     def piece(code: Column, following: Column) -> Column:
         following = or_blank(following)

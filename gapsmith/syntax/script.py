@@ -106,6 +106,7 @@ _label = GRAMMAR.label
 
 def _member_steps(member: str) -> list[Step]:
     return [
+        _label("'static'", "BREAK", after=f"{member} ['get' 'set' 'static']"),  # the member goes on
         _label("WORD", "KEYWORD", after=member),
         _label("METHOD_PARAMS", "PARENS", after=f"{member} KEY '?'? TYPED*+"),
     ]
@@ -181,13 +182,13 @@ _BRACES_STEPS = [
     _label("ARROW_BODY", "BRACES (?<= '=>' BRACES )"),
     _label("BLOCK", "BRACES (?<= BEFORE_BLOCK BRACES ) (?<! 'enum' NAME BRACES ) (?! '=' )"),
 ]
-_APPLIED = "(?<= [OPERAND '?.'] '!'? ANY )"
+_APPLIED = "(?<= [OPERAND '?.'] '!'? ANY ) (?<! VARIABLE NAME ANY )"
 _OPERAND_STEPS = [
     _label("WORD", "PROPERTY", after="'@'"),
     # The type arguments of a call continue its callee, as a property does.
     _label("PROPERTY", "TYPE_ARGUMENT (?= [PARENS TEMPLATE] )", after=f"TYPE_ARGUMENT {_APPLIED} TYPED*"),
     _label("ARGS", f"PARENS {_APPLIED}"),
-    _label("INDEX", f"SQUARE {_APPLIED} (?<! VARIABLE NAME SQUARE )"),
+    _label("INDEX", f"SQUARE {_APPLIED}"),
     _label("TAGGED", f"TEMPLATE {_APPLIED}"),
     _label(
         "PATTERN",
@@ -210,7 +211,7 @@ _STATEMENT_BREAK = rf"""(?x) [\ \r\n] (?<![\ \r\n;,{{] [\ \r\n]) (?: (?<=[\r\n])
     (?= \s* (?: [\#"~@] | !(?!=) | \+\+ | -- |
         (?!(?:in|instanceof|extends|implements|else)(?!{WORD_CHARACTER})) {WORD_CHARACTER} ) )
     (?<! (?=[a-z]) {_WORD_START} (?: new|typeof|delete|await|in|instanceof|var|let|(?<!as\ )const
-        |else|do|case|function|class|extends|implements|export|import|keyof ) \s )
+        |else|do|case|function|class|extends|implements|export|import|keyof|void(?=\s+\d) ) \s )
     | (?= \s* [-+(\[{{{TEMPLATE_OPEN}] ) (?<= {_WORD_START} (?:return|break|continue|yield) \s )
 )"""
 

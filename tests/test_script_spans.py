@@ -20,6 +20,7 @@ CALLS = [
     "class A extends «mix(B)» { constructor() { «super()» } catch(e) {} static x = «y()» }",
     "function f(a = «g()») {} function* h() { yield («i()») } x = c ? «j()» : { k: 1 }",
     "««a()»\n  // why\n  .b()»\n«c()»\n;«[1].map(d)»\nx\n«é樫.e('🙂')»",
+    "var E\n«(function (E) {})(E)»\n«async.map(a)»",
     "«1.5.toFixed()»; «'a'.at(0)»; «this.#p()»; «new class { m() {} }(1)»",
 ]
 TYPED_CALLS = [
@@ -40,6 +41,7 @@ ASSIGNMENTS = [
     "class A { x = 1; static y = () => «this.z = 2»\n w = 3 }",
     "c ? «a = 1» : «b = d ? e ? 1 : 2 : 3»; f(«g = 1», h); «i = 1» /* x */ ; «j = 'é'» // y",
     "let «a = b\n  .c» \n«d = e +\n f»\n«g = h\n  ? 1\n  : 2»\n«i = j»\n++k\n«l = m\n(n)»\n«o = p.default»\nq()",
+    "«a = void\n0»\n«b = c /* d\n */ + 1» /*\n*/ «e = 2»",
     "let x\n«[x] = y»\n«f = () => {}»\n(g)()\nif (a) «b = 1»\nelse «b = 2»\r\n«c = function ()\r\n{}»",
 ]
 TYPED_ASSIGNMENTS = [
@@ -52,6 +54,7 @@ FUNCTIONS = [
     "«function a() { «async function b() {}» }» c = function d() { «function e() {}» }; function* g() {}",
     "x = { «a() {}», «async *b(c) {}», «get d() {}», «'e'() {}», «[f]() {}», g: () => {}, «get() {}» }",
     "class A { «constructor() {}» «static async #b() {}» x = () => {}\n «delete(k) {}» static { c() } }",
+    "class A { «static\nget\na() {}» b = get\n«c() {}» } x = { «set\nd(e) {}» }",
     "f()\n«function g() {}»\nif (a) { } switch (b) { case 1: «function h() {}» } y = async function () {}",
 ]
 TYPED_FUNCTIONS = [

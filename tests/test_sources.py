@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.operators.languages import extension_languages
 from gapsmith.plans import ingest
+from gapsmith.plans.corpus import scan_files
 from gapsmith.session import checkpoint_folder, work_folder
 from gapsmith.sources.csv import PANDAS_NULLS
 from gapsmith.sources.deliveries import COLUMN_ALIASES, read_bindings_json
@@ -100,3 +101,13 @@ def test_bindings_from_json_keep_their_order(spark, tmp_path):
     (tmp_path / "bindings.json").write_text('{"zeta": ["a", "b"],\n "alpha": ["b"], "none": []}')
     found = rows(extension_languages(read_bindings_json(spark, str(tmp_path / "bindings.json"))).orderBy("ext"))
     assert [tuple(row.values()) for row in found] == [("a", "zeta", 1), ("b", "alpha", 2)]
+
+
+def test_scan_of_a_folder(spark, tmp_path):
+    (tmp_path / "corpus/app/my src").mkdir(parents=True)
+    (tmp_path / "corpus/app/my src/a.go").write_bytes("é\n".encode())
+    (tmp_path / "corpus/app/b.bin").write_bytes(b"\xff")
+    (tmp_path / "bindings.json").write_text('{"go": ["go"]}')
+    found = rows(scan_files(str(tmp_path / "corpus"), str(tmp_path / "bindings.json")).orderBy("ext"))
+    expected = [("bin", None, "undecodable", 1, None, None), ("go", "go", "ok", 3, 2, 2)]
+    assert [tuple(row.values())[2:] for row in found] == expected
