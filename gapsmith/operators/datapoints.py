@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from gapsmith.functions import cuts
 from gapsmith.functions.arrays import once, record
 from gapsmith.functions.hashing import uniform
-from gapsmith.operators.mapping import FILE_PARTS
 from gapsmith.operators.spans import SPAN_LISTS, with_spans
 
 DEFAULT_SEED = 0
 KINDS = ("call", "assignment", "if", "function", "random")
 
+# The text around a body, which ``rendered`` needs besides the body itself.
+SURROUNDINGS = ("file_prefix", "header", "file_suffix")
+
 # The strategy names of the kinds that hide a whole span.
 SPAN_STRATEGIES = {"call": "call_expression", "assignment": "assignment_statement", "if": "if_condition"}
 
@@ -46,11 +48,14 @@ def with_cuts(
     kinds: Sequence[str] = KINDS,
     *,
     seed: int = DEFAULT_SEED,
-    keep: Sequence[str] = (),
+    keep: Sequence[str] = SURROUNDINGS,
     lossless: bool = False,
 ) -> DataFrame:
-    """Each identifier with its file, whether it is ``broken``, and the ``cuts`` that it allows."""
-    carried = ["fingerprint", "file_prefix", "header", "file_suffix", *keep]
+    """Each identifier with its body, whether that is ``broken``, and the ``cuts`` that it allows.
+
+    Of its other columns, only those to ``keep`` go through the analysis with it.
+    """
+    carried = ["fingerprint", *keep]
     span_kinds = [kind for kind in kinds if kind in SPAN_LISTS]
     if span_kinds:
         rows = with_spans(identifiers, span_kinds, carried)
@@ -84,7 +89,7 @@ def rendered(cut_identifiers: DataFrame) -> DataFrame:
                 "suffix": F.concat(cuts.suffix_of(cut, body), "file_suffix"),
             }
         )
-        .drop("cuts", "broken", *FILE_PARTS)
+        .drop("cuts", "broken", "body", *SURROUNDINGS)
     )
 
 

@@ -8,6 +8,7 @@ from gapsmith.functions.padding import Padding
 from gapsmith.functions.prompts import Budget
 from gapsmith.operators.problems import load_problems
 from gapsmith.operators.prompts import Prompter
+from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.operators.tokens import Tokenizer
 from gapsmith.session import checkpointed_with
 
@@ -23,7 +24,7 @@ def label_prompt() -> Column:
 
 def label_words(classes: DataFrame) -> DataFrame:
     """Each class with its ``text_label``: its name, with spaces for underscores."""
-    return classes.select("label_id", F.translate("class_name", "_", " ").alias("text_label"))
+    return broadcast_if_few(classes).select("label_id", F.translate("class_name", "_", " ").alias("text_label"))
 
 
 def labelled_prompts(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def of_split(texts: DataFrame, split: str) -> DataFrame:
 
 def trainable(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """The rows that have a text and a known class."""
-    return texts.where(F.isnotnull("post_text")).join(classes, "label_id", "left_semi")
+    return texts.where(F.isnotnull("post_text")).join(broadcast_if_few(classes), "label_id", "left_semi")
 
 
 def untrainable(texts: DataFrame, classes: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def truncation(texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer, lengt
     room = length - prompt_size - F.col("label_tokens")
     return (
         prompt_tokens(texts.where(F.isnotnull("label_id")), tokenizer)
-        .join(labels, "label_id")
+        .join(broadcast_if_few(labels), "label_id")
         .groupBy("split_name", "label_id")
         .agg(
             F.count("*").alias("examples"),

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapsmith.operators.skew import lookup_join
 from gapsmith.session import checkpointed, shuffle_partitions
 
 
@@ -39,4 +40,4 @@ def with_positions(rows: DataFrame, order_by: Sequence[str], group_by: Sequence[
         )
     )
     position = (F.col("_row") + F.col("_offset")).alias("position")
-    return ranged.join(offsets, ["_group", "_range"]).select(*rows.columns, position, "group_rows")
+    return lookup_join(ranged, offsets, ["_group", "_range"], ["_row"]).select(*rows.columns, position, "group_rows")

@@ -7,11 +7,12 @@ from gapsmith.functions.arrays import once
 from gapsmith.functions.completions import cleaned, cut_at_stop, scores, short_model_name
 from gapsmith.functions.text import extension, or_blank
 from gapsmith.operators.cache import current_predictions
+from gapsmith.operators.skew import broadcast_if_few
 
 
 def _distinct_answers(predictions: DataFrame, configs: DataFrame) -> DataFrame:
     answers = predictions.select("prediction_id", "config_id", "predicted_code").distinct()
-    return answers.join(configs, "config_id")
+    return answers.join(broadcast_if_few(configs), "config_id")
 
 
 def cleaned_predictions(predictions: DataFrame, configs: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def score(entries: DataFrame, dataset: DataFrame, configs: DataFrame) -> DataFra
     unknown, or whose problem has nothing to fill in, are dropped.
     """
     return (
-        entries.join(configs, "config_id")
+        entries.join(broadcast_if_few(configs), "config_id")
         .join(dataset.where(F.col("middle") != ""), "problem_id")
         .withColumns(
             {

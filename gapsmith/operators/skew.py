@@ -27,6 +27,14 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t").index(unit)
 
 
+def broadcast_if_few(table: DataFrame, max_rows: int = 10_000) -> DataFrame:
+    """A table of short rows, marked for broadcast if it has at most ``max_rows``.
+
+    A larger one is left as it is; joined straight from its scan, Spark splits its hot keys itself.
+    """
+    return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

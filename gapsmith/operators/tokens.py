@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.sources.tables import settings_rows
 
 MAX_VOCABULARY = 1_000_000
@@ -97,7 +98,7 @@ def decoded(rows: DataFrame, keys: Sequence[str], tokens: str, vocabulary: DataF
     in_order = F.sort_array(F.collect_list(F.struct("place", "piece")))
     return (
         rows.select(*keys, F.posexplode_outer(tokens).alias("place", "token_id"))
-        .join(pieces, "token_id", "left")
+        .join(broadcast_if_few(pieces, MAX_VOCABULARY), "token_id", "left")
         .groupBy(*keys)
         .agg(
             F.array_join(in_order.piece, "").alias("decoded_text"),

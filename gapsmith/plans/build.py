@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapsmith.functions.completions import scores
 from gapsmith.operators import datapoints, mapping as mappings
 from gapsmith.operators.bands import band_of, length_bands
-from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
+from gapsmith.operators.mapping import FILE_PARTS, NAME_KEY, TEST_KEY
 from gapsmith.operators.prompts import prompted_problems
 from gapsmith.operators.repos import validate_checkouts
 from gapsmith.operators.skew import lookup_join, salted_join
@@ -24,31 +24,37 @@ DATASET_COLUMNS = (
 
 
 def _rejected_rows(mapping: DataFrame, checkouts: DataFrame) -> DataFrame:
-    reason = F.coalesce(mappings.rejection_reason(), "status", F.lit("unknown_repo"))
+    rows = mapping.select("map_id", *NAME_KEY, *TEST_KEY, mappings.rejection_reason().alias("reason"))
     return (
-        mapping.join(checkouts.select("repo_id", "status"), "repo_id", "left")
-        .select("map_id", *NAME_KEY, *TEST_KEY, reason.alias("reason"))
+        lookup_join(rows, checkouts.select("repo_id", "status"), ["repo_id"], ["map_id"])
+        .withColumn("reason", F.coalesce("reason", "status", F.lit("unknown_repo")))
         .where(F.col("reason") != "ok")
+        .select(rows.columns)
     )
 
 
 def _repo_facts(cut: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """Per repository, its address, its commit and the length band of each kind of cut."""
+    """Per accepted repository, its address, its commit and the length band of each kind of cut."""
     band = F.struct("kind", F.struct("low_hundredths", "high_hundredths"))
     return (
         length_bands(cut.select("repo_id", F.inline("lengths")), ["repo_id", "kind"])
         .groupBy("repo_id")
         .agg(F.map_from_entries(F.collect_list(band)).alias("bands"))
-        .join(checkouts.select("repo_id", "repo_url", "commit_hash"), "repo_id")
+        .join(checkouts.where(F.col("status") == "ok").select("repo_id", "repo_url", "commit_hash"), "repo_id")
     )
 
 
-def _dataset_rows(cut: DataFrame, tests: DataFrame, checkouts: DataFrame) -> DataFrame:
-    with_tests = salted_join(cut, tests, NAME_KEY, ["identifier_id"])
-    with_repo = lookup_join(with_tests, _repo_facts(cut, checkouts), ["repo_id"], ["identifier_id"])
+def _described(cuts: DataFrame, mapping: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """The cuts of the accepted repositories, with their tests and the facts of their repository."""
+    tests = mappings.listed_tests(mappings.mapped_tests(mapping))
+    by_name = lookup_join(tests, _repo_facts(cuts, checkouts), ["repo_id"], NAME_KEY, "inner")
+    return salted_join(cuts, by_name, NAME_KEY, ["identifier_id"], "inner")
+
+
+def _dataset_rows(described_files: DataFrame) -> DataFrame:
     length, band = F.length("middle"), F.col("bands")[F.col("kind")]
     is_usual = band_of(length, band.low_hundredths, band.high_hundredths) == "within"
-    rows = datapoints.rendered(with_repo).withColumn("middle_length", F.when(is_usual, length))
+    rows = datapoints.rendered(described_files).withColumn("middle_length", F.when(is_usual, length))
     return rows.select(*DATASET_COLUMNS)
 
 
@@ -74,16 +80,18 @@ def build_dataset(
         mapping, figures["malformed"] = ingested.rows, ingested.figures["malformed"]
     checkouts = validate_checkouts(repos)
     figures["rejected_rows"] = set_aside(_rejected_rows(mapping, checkouts), f"{output}/rejected_rows")
-    accepted = mapping.join(checkouts.where(F.col("status") == "ok"), "repo_id", "left_semi")
 
+    # Whole files are shuffled twice, each time by a key of their own: to merge copies, and to meet
+    # their cuts. All that happens per name or per repository works on offsets and lengths.
+    files = staged(mappings.identifiers(mapping), "identifiers")
+    cut = datapoints.with_cuts(files, seed=seed, keep=NAME_KEY, lossless=lossless)
+    cuts = staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("body", "fingerprint"), "cuts")
     parsing = Observation()
-    cut = staged(
-        datapoints.with_cuts(mappings.identifiers(accepted), seed=seed, keep=NAME_KEY, lossless=lossless)
-        .withColumn("lengths", datapoints.middle_lengths())
-        .observe(parsing, F.count("*").alias("identifiers"), F.count_if("broken").alias("broken")),
-        "cuts",
+    rows = _dataset_rows(
+        files.select("identifier_id", *FILE_PARTS)
+        .join(_described(cuts, mapping, checkouts), "identifier_id")
+        .observe(parsing, F.count("*").alias("identifiers"), F.count_if("broken").alias("broken"))
     )
-    rows = _dataset_rows(cut, mappings.listed_tests(mappings.mapped_tests(accepted)), checkouts)
     if drop_outliers:
         rows = rows.where(F.isnotnull("middle_length"))
     dataset = write_result(rows, f"{output}/dataset")

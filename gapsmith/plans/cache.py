@@ -7,6 +7,7 @@ from gapsmith.functions.completions import parameter_key
 from gapsmith.functions.text import base_name
 from gapsmith.operators.cache import PAIR, current_predictions
 from gapsmith.operators.problems import problem_file_name
+from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.plans.outcome import Outcome, write_result
 from gapsmith.session import checkpointed_with
 from gapsmith.sources.schemas import SCHEMAS
@@ -56,7 +57,7 @@ def export_records(predictions: DataFrame, configs: DataFrame, output: str, lang
     records = (
         current_predictions(predictions)
         .withColumn("saved_at", F.col("saved_at").cast("timestamp_ntz"))
-        .join(configs, "config_id")
+        .join(broadcast_if_few(configs), "config_id")
         .select(
             *PREDICTION_COLUMNS,
             problem_file_name("problem_id").alias("problem_name"),

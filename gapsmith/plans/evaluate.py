@@ -15,6 +15,7 @@ from gapsmith.operators import accuracy
 from gapsmith.operators.cache import PAIR, config_ids, pending_pairs
 from gapsmith.operators.prompts import PLAIN_PROMPTER, Prompter, prompted_problems
 from gapsmith.operators.scores import scored_predictions
+from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.plans.cache import PredictionCache
 from gapsmith.plans.outcome import Outcome, write_result
 from gapsmith.session import checkpointed_with, staged
@@ -110,9 +111,10 @@ def _fill_cache(
 
 def _results(prompted: DataFrame, configs: DataFrame, entries: DataFrame, first_fresh_load: int) -> DataFrame:
     """Every pair, scored. A problem meets its answers before it is copied for each configuration."""
+    known_configs = config_ids(configs)
     entry = F.struct("predicted_code", (F.col("load_no") >= first_fresh_load).alias("is_fresh"))
     answers = (
-        entries.where(F.array_contains(config_ids(configs), F.col("config_id")))
+        entries.where(F.array_contains(known_configs, F.col("config_id")))
         .groupBy("problem_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("config_id", entry))).alias("answers"))
     )
@@ -120,8 +122,8 @@ def _results(prompted: DataFrame, configs: DataFrame, entries: DataFrame, first_
     text = F.when(skipped, "").otherwise(cleaned(or_blank(answer.predicted_code), F.col("model_name")))
     return (
         prompted.join(answers, "problem_id", "left")
-        .withColumn("config_id", F.explode(config_ids(configs)))
-        .join(configs, "config_id")
+        .withColumn("config_id", F.explode(known_configs))
+        .join(broadcast_if_few(configs), "config_id")
         .select(
             *PAIR,
             *REQUEST_SETTINGS,

@@ -45,7 +45,7 @@ class DatapointBuild(StreamJob):
         self.dataset = self.log("dataset", f"fingerprint binary, {_NAME_SCHEMA}, {cut_schema}")
 
     def _store(self, identifiers: DataFrame, label: str) -> None:
-        cut = datapoints.with_cuts(identifiers, seed=self.seed, keep=NAME_KEY)
+        cut = datapoints.with_cuts(identifiers, seed=self.seed, keep=[*NAME_KEY, *datapoints.SURROUNDINGS])
         self.dataset.append(datapoints.rendered(cut).drop("identifier_id", "cut"), label)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
