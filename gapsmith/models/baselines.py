@@ -34,9 +34,11 @@ def classify_texts(texts: DataFrame, classes: DataFrame, output: str) -> Outcome
     is_right = F.when(is_judged, F.col("label_id").eqNullSafe(F.col("label")).cast("int"))
     return write_result(
         predictions.select(
-            "text_id", "split_name", F.col("label").alias("predicted_label_id"), "predicted_label", is_right.alias(
-                "is_right"
-            )
+            "text_id",
+            "split_name",
+            F.col("label").alias("predicted_label_id"),
+            "predicted_label",
+            is_right.alias("is_right"),
         ),
         f"{output}/predictions",
         omit=["is_right"],

@@ -1,20 +1,21 @@
 """Tables of the classes, fields, methods and calls in a corpus of Java files.
 
 A file is sound if it is valid UTF-8 and leaves no bracket, literal or comment unclosed. Other files
-give no rows and never stop a job. Everything here runs in the one shuffle of the outline.
+give no rows and never stop a job. All work within a file reuses the one shuffle of the outline.
 """
 
 from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import let, once, record
+from gapsmith.functions.arrays import let, once, or_empty, record
 from gapsmith.functions.text import WHITE_SPACE, range_text, squeeze, utf8_text
 from gapsmith.operators.languages import file_status
 from gapsmith.syntax import java, literals
 
+PACKAGE = ("repo_id", "package_name")
 CLASS_KEY = ("file_id", "class_no")
 METHOD_KEY = (*CLASS_KEY, "method_no")
 
@@ -46,24 +47,18 @@ def _sound(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("flaw").isNull())
 
 
-def flawed_files(parsed: DataFrame) -> DataFrame:
-    """The unsound files, with the ``reason``."""
-    flawed = parsed.where(F.col("flaw").isNotNull())
-    return flawed.select("file_id", "repo_id", "file_path", F.col("flaw").alias("reason"))
+def _node(kind: str, whole: Column, names: Sequence[str], texts: Column) -> Column:
+    """Nodes of all kinds share one type, so that one window can put them in source order."""
+    named_texts = F.map_from_arrays(F.lit(list(names)), texts)
+    return record(start_byte=whole.start_byte, end_byte=whole.end_byte, kind=F.lit(kind), texts=named_texts)
 
 
 def _described(found: Column, kind: str) -> Column:
     def node(content: Column, ranges: Column) -> Column:
         parts = F.array(*(ranges[part] for part in _PARTS[kind]))
-        texts = F.transform(parts, lambda part: range_text(content, part))
-        return record(
-            start_byte=ranges.whole.start_byte,
-            end_byte=ranges.whole.end_byte,
-            kind=F.lit(kind),
-            texts=F.map_from_arrays(F.lit(list(_PARTS[kind])), texts),
-        )
+        return _node(kind, ranges.whole, _PARTS[kind], F.transform(parts, lambda part: range_text(content, part)))
 
-    return let(F.col("file_bytes"), lambda content: F.transform(found, lambda each: node(content, each)))
+    return let(F.col("file_bytes"), lambda content: F.transform(or_empty(found), lambda each: node(content, each)))
 
 
 @cache
@@ -79,23 +74,22 @@ def _texts(*parts: str) -> list[Column]:
     return [F.col("texts")[part].alias(part) for part in parts]
 
 
-def _nodes(parsed: DataFrame, kinds: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per top-level class and per node of the given kinds, numbered in source order.
+def _in_source_order(*keys: str) -> WindowSpec:
+    ordered = Window.partitionBy(*keys).orderBy("start_byte", F.desc("end_byte"))
+    return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _nodes(parsed: DataFrame, *node_lists: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per top-level class and per listed node, numbered in source order.
 
     A node belongs to the last class, and a call to the last method, that started before it. Calls
     that lie beyond the end of that method, or in a constructor, are left out.
     """
-
-    def running(*keys: str):
-        ordered = Window.partitionBy(*keys).orderBy("start_byte", F.desc("end_byte"))
-        return ordered.rowsBetween(Window.unboundedPreceding, 0)
-
-    in_class = running(*CLASS_KEY)
+    in_class = _in_source_order(*CLASS_KEY)
     method_end = F.when(F.col("texts")["return_type"] != "", F.col("end_byte"))
-    nodes = (
-        _sound(parsed)
-        .select("file_id", *keep, F.inline(F.concat(*map(_nodes_of, ["class", *kinds]))))
-        .withColumn("class_no", F.count_if(_is("class")).over(running("file_id")).cast("int"))
+    return (
+        parsed.select("file_id", *keep, F.inline(F.concat(_nodes_of("class"), *node_lists)))
+        .withColumn("class_no", F.count_if(_is("class")).over(_in_source_order("file_id")).cast("int"))
         .withColumns(
             {
                 "field_no": F.count_if(_is("field")).over(in_class).cast("int"),
@@ -103,8 +97,14 @@ def _nodes(parsed: DataFrame, kinds: Sequence[str], keep: Sequence[str] = ()) ->
                 "method_end": F.max(method_end).over(in_class),
             }
         )
+        .where(~_is("call") | (F.col("start_byte") < F.col("method_end")))
     )
-    return nodes.where(~_is("call") | (F.col("start_byte") < F.col("method_end")))
+
+
+def _file_node(*columns: str) -> Column:
+    """A node ahead of the first class, in class 0, that every file has and that holds ``columns``."""
+    ahead = record(start_byte=F.lit(-1), end_byte=F.lit(0))
+    return F.array(_node("file", ahead, columns, F.array(*columns)))
 
 
 def _only(value: Column) -> Column:
@@ -129,12 +129,13 @@ def _method_columns() -> dict[str, Column]:
     }
 
 
-def _members(parsed: DataFrame, kinds: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Like ``_nodes``, with the calls of each method folded into its ``invocations``."""
+def _members(parsed: DataFrame, *node_lists: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """``_nodes`` with the methods too, each with its calls folded into its ``invocations``."""
     call = record(start=F.col("start_byte"), rank=-F.col("end_byte"), called=F.col("texts")["called_name"])
+    owner = F.when(_is("call"), "method").otherwise(F.col("kind"))
     return (
-        _nodes(parsed, [*kinds, "call"], keep)
-        .groupBy(*METHOD_KEY, *keep, "field_no", F.when(_is("call"), "method").otherwise(F.col("kind")).alias("owner"))
+        _nodes(parsed, _nodes_of("method"), _nodes_of("call"), *node_lists, keep=keep)
+        .groupBy(*METHOD_KEY, "field_no", owner.alias("owner"), *keep)
         .agg(
             _only(F.when(~_is("call"), F.col("texts"))).alias("texts"),
             F.sort_array(F.collect_list(F.when(_is("call"), call))).called.alias("invocations"),
@@ -145,7 +146,7 @@ def _members(parsed: DataFrame, kinds: Sequence[str], keep: Sequence[str] = ())
 
 def classes(parsed: DataFrame) -> DataFrame:
     """The top-level classes with their headers and their text."""
-    return _nodes(parsed, []).select(
+    return _nodes(parsed).select(
         *CLASS_KEY,
         *_texts("class_name", "modifiers", "type_parameters", "superclass", "interfaces"),
         F.col("texts")["whole"].alias("class_body"),
@@ -156,7 +157,7 @@ def classes(parsed: DataFrame) -> DataFrame:
 def fields(parsed: DataFrame) -> DataFrame:
     """The field declarations directly in top-level classes."""
     return (
-        _nodes(parsed, ["field"])
+        _nodes(parsed, _nodes_of("field"))
         .where(_is("field"))
         .select(
             *CLASS_KEY,
@@ -173,34 +174,33 @@ def methods(parsed: DataFrame) -> DataFrame:
     A test has modifiers, and either ``@Test`` among them or ``test`` in its name.
     """
     class_name = F.max(F.col("texts")["class_name"]).over(Window.partitionBy(*CLASS_KEY))
-    *texts, is_constructor, is_test = _method_columns()
+    texts = ("method_name", "modifiers", "return_type", "parameters", "body", "signature", "full_signature")
     qualified = F.concat("class_name", F.lit("."), "method_name", "parameters")
     return (
-        _nodes(parsed, ["method"])
+        _nodes(parsed, _nodes_of("method"))
         .withColumn("class_name", class_name)
         .where(_is("method"))
         .withColumns(_method_columns())
-        .select(*METHOD_KEY, *texts, qualified.alias("class_method_signature"), is_constructor, is_test)
+        .select(*METHOD_KEY, *texts, qualified.alias("class_method_signature"), "is_constructor", "is_test")
     )
 
 
 def invocations(parsed: DataFrame) -> DataFrame:
     """The calls in each method, ordered by where the whole call starts, the longer first."""
-    in_method = Window.partitionBy(*METHOD_KEY).orderBy("start_byte", F.desc("end_byte"))
+    call_no = F.row_number().over(_in_source_order(*METHOD_KEY))
     return (
-        _nodes(parsed, ["method", "call"])
+        _nodes(parsed, _nodes_of("method"), _nodes_of("call"))
         .where(_is("call"))
-        .select(*METHOD_KEY, F.row_number().over(in_method).alias("call_no"), *_texts("called_name"))
+        .select(*METHOD_KEY, call_no.alias("call_no"), *_texts("called_name"))
     )
 
 
 def methods_at_any_depth(parsed: DataFrame) -> DataFrame:
     """Every method, whether in a nested, local or anonymous class, an interface, enum or record."""
     found = _described(java.methods(F.col("outline"), any_depth=True), "method")
-    method_no = F.row_number().over(Window.partitionBy("file_id").orderBy("start_byte"))
+    method_no = F.row_number().over(_in_source_order("file_id"))
     return (
-        _sound(parsed)
-        .select("file_id", F.inline(found))
+        parsed.select("file_id", F.inline(found))
         .withColumns(_method_columns())
         .where(~F.col("is_constructor"))
         .select("file_id", method_no.alias("method_no"), "method_name", "full_signature", "body", "is_test")
@@ -223,46 +223,47 @@ def method_names(parsed: DataFrame) -> DataFrame:
     )
 
 
-def with_declarations(parsed: DataFrame) -> DataFrame:
-    """The sound files with their ``package_name``, number of ``imports`` and ``declarations``."""
-
+def _declaration_columns() -> dict[str, Column]:
     def statements(keyword: str) -> Column:
         ranges = java.statements(F.col("outline"), keyword)
-        return let(F.col("file_bytes"), lambda content: F.transform(ranges, lambda r: range_text(content, r)))
+        return let(F.col("file_bytes"), lambda content: F.transform(ranges, lambda each: range_text(content, each)))
+
+    return {"package": F.array_join(statements("package"), "\n"), "imported": statements("import")}
+
 
+def _with_declarations(parsed: DataFrame) -> DataFrame:
     not_name = rf"(?s)\Apackage|/\*.*?\*/|//[^\r\n]*+|;.*|[{WHITE_SPACE}]"
-    return (
-        _sound(parsed)
-        .select("*", once(package=F.array_join(statements("package"), "\n"), imported=statements("import")))
-        .withColumns(
-            {
-                "package_name": F.regexp_replace("package", not_name, ""),
-                "imports": F.array_size("imported"),
-                "declarations": F.concat("package", F.lit("\n"), F.array_join("imported", "\n")),
-            }
-        )
-        .drop("package", "imported")
+    return parsed.select("*", once(**_declaration_columns())).withColumns(
+        {
+            "package_name": F.regexp_replace("package", not_name, ""),
+            "imports": F.array_size("imported"),
+            "declarations": F.concat("package", F.lit("\n"), F.array_join("imported", "\n")),
+        }
     )
 
 
-def with_comment_free_body(parsed: DataFrame) -> DataFrame:
-    """The sound files with their number of ``comments`` and their ``file_body``.
+def declarations(parsed: DataFrame) -> DataFrame:
+    """Per sound file, its package, its number of imports, and the lines that declare them."""
+    return _with_declarations(_sound(parsed)).select("file_id", "package_name", "imports", "declarations")
 
-    Each comment's text is deleted wherever it occurs, even inside a string, so nothing that a
-    comment gives away is left for a model to read.
-    """
-    text = F.col("file_bytes").cast("string")
+
+def _with_comment_free_body(parsed: DataFrame) -> DataFrame:
+    text = utf8_text(F.col("file_bytes"))
     body = F.aggregate("found", text, lambda rest, comment: F.replace(rest, comment))
-    return (
-        _sound(parsed)
-        .select("*", once(found=literals.comments(literals.pieces(text, "java"))))
-        .withColumns({"comments": F.array_size("found"), "file_body": body})
-        .drop("found")
-    )
+    found = once(found=literals.comments(literals.pieces(text, "java")))
+    return parsed.select("*", found).withColumns({"comments": F.array_size("found"), "file_body": body})
+
+
+def comment_free_bodies(parsed: DataFrame) -> DataFrame:
+    """Per sound file, its number of ``comments`` and its ``file_body``.
+
+    Each comment's text is deleted in turn wherever it occurs, even inside a string.
+    """
+    return _with_comment_free_body(_sound(parsed)).select("file_id", "comments", "file_body")
 
 
 def class_records(parsed: DataFrame) -> DataFrame:
-    """One nested record per top-level class; ``parsed`` is read twice, so it should be stored."""
+    """One nested record per top-level class, and one row with the ``flaw`` of each unsound file."""
     method = _method_columns()
     method_fields = ("method_name", "full_signature", "body", "is_constructor", "is_test")
     entries = {
@@ -274,42 +275,40 @@ def class_records(parsed: DataFrame) -> DataFrame:
         numbered = F.when(_is(kind), record(number=F.col(f"{kind}_no"), entry=entries[kind]))
         return F.sort_array(F.collect_list(numbered)).entry.alias(f"{kind}s")
 
-    records = (
-        _members(parsed, ["field", "method"])
-        .groupBy(*CLASS_KEY)
-        .agg(_only(F.when(_is("class"), F.col("texts"))).alias("texts"), *map(listed, entries))
-        .withColumn("classes_in_file", F.max("class_no").over(Window.partitionBy("file_id")))
-    )
-    return records.join(with_comment_free_body(with_declarations(parsed)), "file_id").select(
-        *CLASS_KEY,
-        "repo_id",
-        "file_path",
-        *_texts("class_name", "superclass", "interfaces"),
-        "classes_in_file",
-        "declarations",
-        "file_body",
-        "fields",
-        "methods",
+    origin, shared = ("repo_id", "file_path"), ("declarations", "file_body")
+    files, in_file = _with_comment_free_body(_with_declarations(parsed)), Window.partitionBy("file_id")
+    return (
+        _members(files, _nodes_of("field"), _file_node("flaw", *shared), keep=origin)
+        .groupBy(*CLASS_KEY, *origin)
+        .agg(_only(F.when(_is("class") | _is("file"), F.col("texts"))).alias("texts"), *map(listed, entries))
+        .select(
+            *CLASS_KEY,
+            *origin,
+            *_texts("flaw", "class_name", "superclass", "interfaces"),
+            F.max("class_no").over(in_file).alias("classes_in_file"),
+            *(F.max(F.col("texts")[name]).over(in_file).alias(name) for name in shared),
+            "fields",
+            "methods",
+        )
+        .where((F.col("class_no") > 0) | F.isnotnull("flaw"))
     )
 
 
 def method_calls(parsed: DataFrame) -> DataFrame:
     """Every method of a top-level class but the constructors, with its package and ``invocations``."""
-    package = ["repo_id", "package_name"]
     return (
-        _members(with_declarations(parsed), ["method"], package)
+        _members(_with_declarations(parsed), keep=PACKAGE)
         .withColumns(_method_columns())
         .where(_is("method") & ~F.col("is_constructor"))
-        .select(*METHOD_KEY, *package, "method_name", "is_test", "invocations")
+        .select(*METHOD_KEY, *PACKAGE, "method_name", "is_test", "invocations")
     )
 
 
 def class_parents(parsed: DataFrame) -> DataFrame:
     """Every class with its package, its number of ``methods`` and the undotted name it extends."""
-    package = ["repo_id", "package_name"]
     return (
-        _nodes(with_declarations(parsed), ["method"], package)
-        .groupBy(*CLASS_KEY, *package)
+        _nodes(_with_declarations(parsed), _nodes_of("method"), keep=PACKAGE)
+        .groupBy(*CLASS_KEY, *PACKAGE)
         .agg(
             F.max(F.col("texts")["class_name"]).alias("class_name"),
             F.max(F.col("texts")["simple_parent"]).alias("parent_name"),
@@ -321,21 +320,18 @@ def class_parents(parsed: DataFrame) -> DataFrame:
 def inventory(parsed: DataFrame) -> DataFrame:
     """Per repository, its numbers of files, classes, methods and tests."""
     method = _method_columns()
-    so_far = Window.partitionBy("file_id").orderBy("start_byte")
-    nodes = F.inline_outer(F.concat(_nodes_of("class"), _nodes_of("method")))
-    first_of_file = F.col("class_no") <= 1
     return (
-        parsed.select("file_id", "repo_id", "flaw", nodes)
-        .withColumn("class_no", F.count_if(_is("class")).over(so_far))
-        .groupBy("repo_id", "flaw", *CLASS_KEY)
+        _nodes(parsed, _nodes_of("method"), _file_node("flaw"), keep=["repo_id"])
+        .groupBy(*CLASS_KEY, "repo_id")
         .agg(
+            F.count(F.col("texts")["flaw"]).alias("flaws"),
             F.count_if(~method["is_constructor"]).alias("methods"),
             F.count_if(~method["is_constructor"] & method["is_test"]).alias("tests"),
         )
         .groupBy("repo_id")
         .agg(
-            F.count_if(first_of_file).alias("java_files"),
-            F.count("flaw").alias("unsound_files"),
+            F.count_if(F.col("class_no") == 0).alias("java_files"),
+            F.sum("flaws").alias("unsound_files"),
             F.count_if(F.col("class_no") > 0).alias("classes"),
             F.sum("methods").alias("methods"),
             F.sum("tests").alias("test_methods"),

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.operators.java import CLASS_KEY, METHOD_KEY
+from gapsmith.operators.java import CLASS_KEY, METHOD_KEY, PACKAGE
 from gapsmith.operators.skew import salted_join, tiled_join, with_group_size
 from gapsmith.session import checkpointed, checkpointed_with
 
-PACKAGE = ("repo_id", "package_name")
 METHOD_NAME = (*PACKAGE, "method_name")
 
 # A package with at most this many distinct calls is searched within one task.

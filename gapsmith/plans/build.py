@@ -82,7 +82,8 @@ def build_dataset(
     figures["rejected_rows"] = set_aside(_rejected_rows(mapping, checkouts), f"{output}/rejected_rows")
 
     # Whole files are shuffled twice, each time by a key of their own: to merge copies, and to meet
-    # their cuts. All that happens per name or per repository works on offsets and lengths.
+    # their cuts. All that happens per name or per repository works on offsets and lengths. That
+    # includes dropping rejected repositories, as cutting those few costs less than a third shuffle.
     files = staged(mappings.identifiers(mapping), "identifiers")
     cut = datapoints.with_cuts(files, seed=seed, keep=NAME_KEY, lossless=lossless)
     cuts = staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("body", "fingerprint"), "cuts")
@@ -110,9 +111,12 @@ def _perfect_results(dataset: DataFrame) -> DataFrame:
     truth = F.col("ground_truth")
     is_correct = (F.col("prompt_chars") > 0) & scores(truth, truth)["is_correct"]
     return problems.select(
-        F.col("problem_id").alias("identifier_id"), "kind", "repo_id", "prompt_chars", truth, is_correct.alias(
-            "is_correct"
-        )
+        F.col("problem_id").alias("identifier_id"),
+        "kind",
+        "repo_id",
+        "prompt_chars",
+        truth,
+        is_correct.alias("is_correct"),
     )
 
 

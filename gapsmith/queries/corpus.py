@@ -84,12 +84,12 @@ def java_invocations(spark: SparkSession, folder: str) -> DataFrame:
 
 def java_declarations(spark: SparkSession, folder: str) -> DataFrame:
     """The package and import lines of each sound Java file."""
-    return java.with_declarations(_java(spark, folder)).select("file_id", "package_name", "imports", "declarations")
+    return java.declarations(_java(spark, folder))
 
 
 def java_comment_free_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Each sound Java file with the text of its comments deleted wherever it occurs."""
-    return java.with_comment_free_body(_java(spark, folder)).select("file_id", "comments", "file_body")
+    return java.comment_free_bodies(_java(spark, folder))
 
 
 def java_all_methods(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,9 +58,8 @@ def test_comments_are_removed_and_skipped_files_listed(spark, tmp_path):
 
 def test_comments_of_further_languages(spark, tmp_path):
     files = source_files(spark, [("a.m", "x = a'; % b"), ("c.js", "// d")])
-    assert [
-        row["clean_text"] for row in rows(strip_comments(files, str(tmp_path), {"m": "matlab"}).rows)
-    ] == ["x = a'; "]
+    outcome = strip_comments(files, str(tmp_path), {"m": "matlab"})
+    assert [row["clean_text"] for row in rows(outcome.rows)] == ["x = a'; "]
 
 
 @pytest.fixture(scope="module")

@@ -79,9 +79,8 @@ def test_short_bodies_give_empty_pieces_unless_lossless(spark):
         rows(datapoints.rendered(datapoints.with_cuts(identifiers, ["random"], lossless=flag)).orderBy("identifier_id"))
         for flag in (False, True)
     )
-    assert (
-        lossy[0]["prefix"], lossy[0]["middle"], lossy[0]["suffix"], lossy[0]["cut"]["end_line"]
-    ) == (BEFORE, "", AFTER, None)
+    assert [lossy[0][piece] for piece in ("prefix", "middle", "suffix")] == [BEFORE, "", AFTER]
+    assert lossy[0]["cut"]["end_line"] is None
     files = [row["prefix"] + row["middle"] + row["suffix"] for row in lossless]
     assert files == [BEFORE + "{\n\n\n}" + AFTER] + [BEFORE + BODY + AFTER] * 40
 

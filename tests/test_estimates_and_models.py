@@ -56,9 +56,8 @@ def test_estimated_quantiles_and_counts(spark, request, inputs):
 def test_intervals_are_binomial_quantiles(spark):
     cases = [(1, 0), (1, 1), (7, 7), (9, 1), (50, 20), (900, 2), (900, 450)]
     scored = spark.createDataFrame(
-        [
-            (case, i < correct) for case, (n, correct) in enumerate(cases) for i in range(n)
-        ], "config_id long, is_correct boolean"
+        [(case, i < correct) for case, (n, correct) in enumerate(cases) for i in range(n)],
+        "config_id long, is_correct boolean",
     )
     for row, (n, correct) in zip(rows(accuracy.intervals(scored).orderBy("config_id")), cases, strict=True):
         weights = list(accumulate(math.comb(n, k) * correct**k * (n - correct) ** (n - k) for k in range(n + 1)))
@@ -125,9 +124,8 @@ def test_success_model_ranks_held_out_predictions(spark, tables):
         if row["is_correct"]
     ]
     assert np.mean(ranks) / 2 / len(failures) >= 0.6
-    assert {
-        row["probability"] for row in rows(evaluation.completion_success_model(spark, tables, "2000-01-01"))
-    } == {0.5}
+    untrained = rows(evaluation.completion_success_model(spark, tables, "2000-01-01"))
+    assert {row["probability"] for row in untrained} == {0.5}
 
 
 PIECES = ["<unk>", "<s>", "</s>", "Tweet text : ", " Label : ", "x", "y", "good", "bad"]

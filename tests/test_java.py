@@ -98,9 +98,8 @@ def test_fields(parsed):
 
 def test_methods(parsed):
     parameters = "(@Nullable U u, String... rest)"
-    assert values(
-        java.methods(parsed), "method_no", "full_signature", "class_method_signature", "is_constructor", "is_test"
-    ) == [
+    columns = ("method_no", "full_signature", "class_method_signature", "is_constructor", "is_test")
+    assert values(java.methods(parsed), *columns) == [
         (1, "public  Cart(int n)", "Cart.Cart(int n)", True, False),
         (2, f"@Test(timeout = 5) public java.util.List<U>[] find{parameters}", f"Cart.find{parameters}", False, True),
         (3, " void testBare()", "Cart.testBare()", False, False),
@@ -121,19 +120,19 @@ def test_methods_at_any_depth(parsed):
 
 def test_facts_per_file(parsed):
     assert values(java.method_names(parsed)) == [(0, ["find", "Latest"], 1), (1, [], 0)]
-    assert values(java.with_declarations(parsed), "file_id", "package_name", "imports", "declarations") == [
+    assert values(java.declarations(parsed)) == [
         (0, "com.shop.cart", 2, "package com . shop /* x */ .cart;\nimport java.util.*;\nimport static a.B.c;"),
         (1, "", 0, "\n"),
     ]
     body = SHOP.replace("// a", "").replace("/* x */", "").replace("/** Doc é. */", "").replace("/* é */", "")
-    assert values(java.with_comment_free_body(parsed), "file_id", "comments", "file_body") == [(0, 5, body), (1, 0, "")]
+    assert values(java.comment_free_bodies(parsed)) == [(0, 5, body), (1, 0, "")]
     assert values(java.inventory(parsed)) == [(1, 6, 4, 2, 3, 2, 1)]
 
 
 def test_no_text_fails_the_job(spark):
     words = "a a a a b ; ; , . = < > @ new class enum record extends implements static sealed throws \x01".split()
     files = source_files(spark, [("A.java", f"class A {{ {text} }} {text}") for text in token_soup(words, 1500)])
-    assert len(rows(java.class_records(checkpointed(java.parse(files))))) >= 1500
+    assert len(rows(java.class_records(java.parse(files)))) >= 1500
 
 
 def test_class_records_from_a_folder(spark, tmp_path):

@@ -147,9 +147,8 @@ def test_details_headers_and_bodies_without_spans(spark):
     ]
     by_id = spans_of(spark, records)
     assert by_id[0]["calls"] == [{"start_byte": 10, "end_byte": 15, "paren_byte": 12}]
-    assert [
-        (span["equals_byte"], span["is_declarator"]) for span in by_id[0]["assignments"]
-    ] == [(8, True), (33, False)]
+    equals_signs = [(span["equals_byte"], span["is_declarator"]) for span in by_id[0]["assignments"]]
+    assert equals_signs == [(8, True), (33, False)]
     assert [span["has_else"] for span in by_id[0]["ifs"]] == [False, True]
     counts = {key: [len(row[name]) for name in spans.SPAN_LISTS.values()] for key, row in by_id.items()}
     assert (counts[1], counts[2]) == ([1, 0, 1, 0], [1, 0, 0, 0])
@@ -201,9 +200,8 @@ def test_yield_agrees_with_the_span_rows(spark, small_tables):
     for kind in spans.SPAN_LISTS:
         span_rows = rows(getattr(dataset, f"{kind}_spans")(spark, small_tables))
         for span in span_rows:
-            assert bodies[span["identifier_id"]].encode()[
-                span["start_byte"] : span["end_byte"]
-            ] == span["span_text"].encode()
+            content = bodies[span["identifier_id"]].encode()
+            assert content[span["start_byte"] : span["end_byte"]] == span["span_text"].encode()
         assert sum(row[f"with_{kind}"] for row in report) == len({span["identifier_id"] for span in span_rows}) > 0
     assert sum(row["identifiers"] for row in report) == len(bodies)
     assert sum(row["with_lines"] for row in report) == sum(body.count("\n") >= 4 for body in bodies.values())
