@@ -19,6 +19,9 @@ PACKAGE = ("repo_id", "package_name")
 CLASS_KEY = ("file_id", "class_no")
 METHOD_KEY = (*CLASS_KEY, "method_no")
 
+# Classes and their members stand within one pair of braces; only calls and inner types lie deeper.
+_MEMBER_DEPTH = 1
+
 # Per kind of node, the parts of it whose texts are kept.
 _PARTS = {
     "class": ("whole", "class_name", "modifiers", "type_parameters", "superclass", "simple_parent", "interfaces"),
@@ -29,7 +32,7 @@ _PARTS = {
 _FINDERS = {"class": java.classes, "field": java.fields, "method": java.methods, "call": java.calls}
 
 
-def parse(files: DataFrame) -> DataFrame:
+def _parse(files: DataFrame, depth: int | None = None) -> DataFrame:
     """Every ``.java`` file with its ``outline``, or else the ``flaw`` that makes it unsound."""
     content = F.col("file_bytes")
     outlined = java.with_outline(
@@ -37,6 +40,7 @@ def parse(files: DataFrame) -> DataFrame:
         "file_id",
         utf8_text(content),
         keep=["repo_id", "file_path", "file_bytes"],
+        depth=depth,
     )
     status = file_status(content)
     flaw = F.when(status.isin("missing", "undecodable"), status).when(F.isnull("outline"), "broken")
@@ -144,9 +148,9 @@ def _members(parsed: DataFrame, *node_lists: Column, keep: Sequence[str] = ()) -
     )
 
 
-def classes(parsed: DataFrame) -> DataFrame:
+def classes(files: DataFrame) -> DataFrame:
     """The top-level classes with their headers and their text."""
-    return _nodes(parsed).select(
+    return _nodes(_parse(files, _MEMBER_DEPTH)).select(
         *CLASS_KEY,
         *_texts("class_name", "modifiers", "type_parameters", "superclass", "interfaces"),
         F.col("texts")["whole"].alias("class_body"),
@@ -154,10 +158,10 @@ def classes(parsed: DataFrame) -> DataFrame:
     )
 
 
-def fields(parsed: DataFrame) -> DataFrame:
+def fields(files: DataFrame) -> DataFrame:
     """The field declarations directly in top-level classes."""
     return (
-        _nodes(parsed, _nodes_of("field"))
+        _nodes(_parse(files, _MEMBER_DEPTH), _nodes_of("field"))
         .where(_is("field"))
         .select(
             *CLASS_KEY,
@@ -168,7 +172,7 @@ def fields(parsed: DataFrame) -> DataFrame:
     )
 
 
-def methods(parsed: DataFrame) -> DataFrame:
+def methods(files: DataFrame) -> DataFrame:
     """The methods and constructors directly in top-level classes, with their signatures.
 
     A test has modifiers, and either ``@Test`` among them or ``test`` in its name.
@@ -177,7 +181,7 @@ def methods(parsed: DataFrame) -> DataFrame:
     texts = ("method_name", "modifiers", "return_type", "parameters", "body", "signature", "full_signature")
     qualified = F.concat("class_name", F.lit("."), "method_name", "parameters")
     return (
-        _nodes(parsed, _nodes_of("method"))
+        _nodes(_parse(files, _MEMBER_DEPTH), _nodes_of("method"))
         .withColumn("class_name", class_name)
         .where(_is("method"))
         .withColumns(_method_columns())
@@ -185,35 +189,36 @@ def methods(parsed: DataFrame) -> DataFrame:
     )
 
 
-def invocations(parsed: DataFrame) -> DataFrame:
+def invocations(files: DataFrame) -> DataFrame:
     """The calls in each method, ordered by where the whole call starts, the longer first."""
     call_no = F.row_number().over(_in_source_order(*METHOD_KEY))
     return (
-        _nodes(parsed, _nodes_of("method"), _nodes_of("call"))
+        _nodes(_parse(files), _nodes_of("method"), _nodes_of("call"))
         .where(_is("call"))
         .select(*METHOD_KEY, call_no.alias("call_no"), *_texts("called_name"))
     )
 
 
-def methods_at_any_depth(parsed: DataFrame) -> DataFrame:
+def methods_at_any_depth(files: DataFrame) -> DataFrame:
     """Every method, whether in a nested, local or anonymous class, an interface, enum or record."""
     found = _described(java.methods(F.col("outline"), any_depth=True), "method")
     method_no = F.row_number().over(_in_source_order("file_id"))
     return (
-        parsed.select("file_id", F.inline(found))
+        _parse(files)
+        .select("file_id", F.inline(found))
         .withColumns(_method_columns())
         .where(~F.col("is_constructor"))
         .select("file_id", method_no.alias("method_no"), "method_name", "full_signature", "body", "is_test")
     )
 
 
-def method_names(parsed: DataFrame) -> DataFrame:
+def method_names(files: DataFrame) -> DataFrame:
     """Per sound file, the names of its methods, but for those whose body is on a single line."""
     method, block = _method_columns(), F.col("texts")["block"]
     is_empty = (block != ";") & ~block.contains("\n")
     named = F.when(~method["is_constructor"] & ~is_empty, record(start=F.col("start_byte"), text=method["method_name"]))
     return (
-        _sound(parsed)
+        _sound(_parse(files, _MEMBER_DEPTH))
         .select("file_id", F.inline_outer(_nodes_of("method")))
         .groupBy("file_id")
         .agg(
@@ -242,9 +247,10 @@ def _with_declarations(parsed: DataFrame) -> DataFrame:
     )
 
 
-def declarations(parsed: DataFrame) -> DataFrame:
+def declarations(files: DataFrame) -> DataFrame:
     """Per sound file, its package, its number of imports, and the lines that declare them."""
-    return _with_declarations(_sound(parsed)).select("file_id", "package_name", "imports", "declarations")
+    declared = _with_declarations(_sound(_parse(files, depth=0)))
+    return declared.select("file_id", "package_name", "imports", "declarations")
 
 
 def _with_comment_free_body(parsed: DataFrame) -> DataFrame:
@@ -254,15 +260,15 @@ def _with_comment_free_body(parsed: DataFrame) -> DataFrame:
     return parsed.select("*", found).withColumns({"comments": F.array_size("found"), "file_body": body})
 
 
-def comment_free_bodies(parsed: DataFrame) -> DataFrame:
+def comment_free_bodies(files: DataFrame) -> DataFrame:
     """Per sound file, its number of ``comments`` and its ``file_body``.
 
     Each comment's text is deleted in turn wherever it occurs, even inside a string.
     """
-    return _with_comment_free_body(_sound(parsed)).select("file_id", "comments", "file_body")
+    return _with_comment_free_body(_sound(_parse(files, depth=0))).select("file_id", "comments", "file_body")
 
 
-def class_records(parsed: DataFrame) -> DataFrame:
+def class_records(files: DataFrame) -> DataFrame:
     """One nested record per top-level class, and one row with the ``flaw`` of each unsound file."""
     method = _method_columns()
     method_fields = ("method_name", "full_signature", "body", "is_constructor", "is_test")
@@ -276,7 +282,7 @@ def class_records(parsed: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(numbered)).entry.alias(f"{kind}s")
 
     origin, shared = ("repo_id", "file_path"), ("declarations", "file_body")
-    files, in_file = _with_comment_free_body(_with_declarations(parsed)), Window.partitionBy("file_id")
+    files, in_file = _with_comment_free_body(_with_declarations(_parse(files))), Window.partitionBy("file_id")
     return (
         _members(files, _nodes_of("field"), _file_node("flaw", *shared), keep=origin)
         .groupBy(*CLASS_KEY, *origin)
@@ -294,20 +300,20 @@ def class_records(parsed: DataFrame) -> DataFrame:
     )
 
 
-def method_calls(parsed: DataFrame) -> DataFrame:
+def method_calls(files: DataFrame) -> DataFrame:
     """Every method of a top-level class but the constructors, with its package and ``invocations``."""
     return (
-        _members(_with_declarations(parsed), keep=PACKAGE)
+        _members(_with_declarations(_parse(files)), keep=PACKAGE)
         .withColumns(_method_columns())
         .where(_is("method") & ~F.col("is_constructor"))
         .select(*METHOD_KEY, *PACKAGE, "method_name", "is_test", "invocations")
     )
 
 
-def class_parents(parsed: DataFrame) -> DataFrame:
+def class_parents(files: DataFrame) -> DataFrame:
     """Every class with its package, its number of ``methods`` and the undotted name it extends."""
     return (
-        _nodes(_with_declarations(parsed), _nodes_of("method"), keep=PACKAGE)
+        _nodes(_with_declarations(_parse(files, _MEMBER_DEPTH)), _nodes_of("method"), keep=PACKAGE)
         .groupBy(*CLASS_KEY, *PACKAGE)
         .agg(
             F.max(F.col("texts")["class_name"]).alias("class_name"),
@@ -317,11 +323,11 @@ def class_parents(parsed: DataFrame) -> DataFrame:
     )
 
 
-def inventory(parsed: DataFrame) -> DataFrame:
+def inventory(files: DataFrame) -> DataFrame:
     """Per repository, its numbers of files, classes, methods and tests."""
     method = _method_columns()
     return (
-        _nodes(parsed, _nodes_of("method"), _file_node("flaw"), keep=["repo_id"])
+        _nodes(_parse(files, _MEMBER_DEPTH), _nodes_of("method"), _file_node("flaw"), keep=["repo_id"])
         .groupBy(*CLASS_KEY, "repo_id")
         .agg(
             F.count(F.col("texts")["flaw"]).alias("flaws"),

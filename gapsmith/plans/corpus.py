@@ -25,7 +25,7 @@ def scan_files(files: DataFrame | str, bindings: DataFrame | str) -> DataFrame:
 
 def extract_java_classes(files: DataFrame | str, output: str) -> Outcome:
     """Write a record per top-level class to ``<output>/classes``, and list ``<output>/unsound_files``."""
-    records = checkpointed(java.class_records(java.parse(_source_files(files))))
+    records = checkpointed(java.class_records(_source_files(files)))
     flawed = records.where(F.isnotnull("flaw")).select("file_id", "repo_id", "file_path", F.col("flaw").alias("reason"))
     unsound = set_aside(flawed, f"{output}/unsound_files")
     classes = records.where(F.isnull("flaw")).drop("flaw")

@@ -15,10 +15,6 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_files")
 
 
-def _java(spark: SparkSession, folder: str) -> DataFrame:
-    return java.parse(_files(spark, folder))
-
-
 def extension_language_map(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup from file extension to language."""
     return languages.extension_languages(read_table(spark, folder, "language_bindings"))
@@ -64,59 +60,59 @@ def java_class_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def java_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The top-level Java classes with their headers and text."""
-    return java.classes(_java(spark, folder))
+    return java.classes(_files(spark, folder))
 
 
 def java_fields(spark: SparkSession, folder: str) -> DataFrame:
     """The field declarations of each top-level class."""
-    return java.fields(_java(spark, folder))
+    return java.fields(_files(spark, folder))
 
 
 def java_methods(spark: SparkSession, folder: str) -> DataFrame:
     """The methods and constructors of each top-level class, with signatures and test flag."""
-    return java.methods(_java(spark, folder))
+    return java.methods(_files(spark, folder))
 
 
 def java_invocations(spark: SparkSession, folder: str) -> DataFrame:
     """The methods that each method calls."""
-    return java.invocations(_java(spark, folder))
+    return java.invocations(_files(spark, folder))
 
 
 def java_declarations(spark: SparkSession, folder: str) -> DataFrame:
     """The package and import lines of each sound Java file."""
-    return java.declarations(_java(spark, folder))
+    return java.declarations(_files(spark, folder))
 
 
 def java_comment_free_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Each sound Java file with the text of its comments deleted wherever it occurs."""
-    return java.comment_free_bodies(_java(spark, folder))
+    return java.comment_free_bodies(_files(spark, folder))
 
 
 def java_all_methods(spark: SparkSession, folder: str) -> DataFrame:
     """Every Java method, whatever type or depth it is declared in."""
-    return java.methods_at_any_depth(_java(spark, folder))
+    return java.methods_at_any_depth(_files(spark, folder))
 
 
 def java_method_names(spark: SparkSession, folder: str) -> DataFrame:
     """Per sound Java file, the names of its non-empty methods."""
-    return java.method_names(_java(spark, folder))
+    return java.method_names(_files(spark, folder))
 
 
 def java_test_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Java classes, methods and tests per repository, for choosing repositories to mine."""
-    return java.inventory(_java(spark, folder))
+    return java.inventory(_files(spark, folder))
 
 
 def java_test_map(spark: SparkSession, folder: str) -> DataFrame:
     """Java methods paired with the tests of their package that call them by name."""
-    return java_graph.methods_with_tests(java.method_calls(_java(spark, folder)))
+    return java_graph.methods_with_tests(java.method_calls(_files(spark, folder)))
 
 
 def java_test_reach(spark: SparkSession, folder: str) -> DataFrame:
     """How many calls separate each Java method from the nearest test."""
-    return java_graph.distances_from_tests(java.method_calls(_java(spark, folder)))
+    return java_graph.distances_from_tests(java.method_calls(_files(spark, folder)))
 
 
 def java_class_ancestry(spark: SparkSession, folder: str) -> DataFrame:
     """Each Java class's root, its depth below it, and the methods declared above it."""
-    return java_graph.ancestry(java.class_parents(_java(spark, folder)))
+    return java_graph.ancestry(java.class_parents(_files(spark, folder)))

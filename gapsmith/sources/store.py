@@ -118,7 +118,7 @@ class ChangeLog:
 
     def has(self, label: str) -> bool:
         """Whether the load called ``label`` is stored."""
-        return any(part.label == label for part in committed_parts(self.spark, self.folder))
+        return bool(list_paths(self.spark, f"{self.folder}/[0-9]*.{label}.*/_SUCCESS"))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Store ``rows``, unless they have a ``label`` that is stored already."""

@@ -92,16 +92,23 @@ _LAST_STEPS = [
 
 
 @cache
-def _labelled_outline() -> Column:
+def _labelled_outline(depth: int | None) -> Column:
     layers = F.col("layers")
-    shape = GRAMMAR.labelled(layers.shape, top="FILE", first=_FIRST_STEPS, inside=_STEPS_INSIDE, last=_LAST_STEPS)
+    shapes = layers.shape if depth is None else F.slice(layers.shape, 1, depth + 1)
+    shape = GRAMMAR.labelled(shapes, top="FILE", first=_FIRST_STEPS, inside=_STEPS_INSIDE, last=_LAST_STEPS)
     return outline_of(layers, GRAMMAR, shape)
 
 
-def with_outline(files: DataFrame, key: str, text: Column, keep: Sequence[str] = ()) -> DataFrame:
-    """``key``, the columns to ``keep`` and the labelled ``outline`` of each text, null if broken."""
+def with_outline(
+    files: DataFrame, key: str, text: Column, keep: Sequence[str] = (), depth: int | None = None
+) -> DataFrame:
+    """``key``, the columns to ``keep`` and the labelled ``outline`` of each text, null if broken.
+
+    With a ``depth``, what lies inside more brackets than that is only checked for balance.
+    """
     line = let(literals.masked(literals.pieces(text, "java")), plain_spaces)
-    return with_layers(files, key, line, GRAMMAR, keep).select(key, *keep, once(outline=_labelled_outline()))
+    layered = with_layers(files, key, line, GRAMMAR, keep, depth)
+    return layered.select(key, *keep, once(outline=_labelled_outline(depth)))
 
 
 def _through(first: Column, last: Column) -> Column:

@@ -95,12 +95,14 @@ def tokens(documents: DataFrame, key: str, line: Column, notation: Notation, kee
     )
 
 
-def with_layers(documents: DataFrame, key: str, line: Column, notation: Notation, keep: Sequence[str]) -> DataFrame:
+def with_layers(
+    documents: DataFrame, key: str, line: Column, notation: Notation, keep: Sequence[str], depth: int | None = None
+) -> DataFrame:
     """The unique ``key``, the columns to ``keep`` and the ``layers`` of each document.
 
     There is one layer per bracket depth, outermost first, with the shape and the offsets of its
     tokens. It lists its groups one after another, each led by its opening bracket, while a closing
-    bracket stands for a whole group of the next layer.
+    bracket stands for a whole group of the next layer. Layers below ``depth`` keep only their brackets.
     """
     members = F.sort_array(F.collect_list(F.struct("next_byte", "end_byte", "symbol")))
     layer = record(
@@ -109,9 +111,11 @@ def with_layers(documents: DataFrame, key: str, line: Column, notation: Notation
         end_bytes=F.col("members.end_byte"),
         next_bytes=F.col("members.next_byte"),
     )
+    wanted = tokens(documents, key, line, notation, keep)
+    if depth is not None:
+        wanted = wanted.where((F.col("depth") <= depth) | (F.col("step") != 0))
     return (
-        tokens(documents, key, line, notation, keep)
-        .groupBy(key, "depth")
+        wanted.groupBy(key, "depth")
         .agg(members.alias("members"), F.collect_list("document").alias("document"))
         .groupBy(key)
         .agg(

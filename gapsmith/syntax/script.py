@@ -106,7 +106,8 @@ _label = GRAMMAR.label
 
 def _member_steps(member: str) -> list[Step]:
     return [
-        _label("'static'", "BREAK", after=f"{member} ['get' 'set' 'static']"),  # the member goes on
+        # These modifiers allow a line break after them, which then counts as one more modifier.
+        _label("'static'", "BREAK", after=rf"( {member} | \G MODIFIER* ) ['get' 'set' 'static']"),
         _label("WORD", "KEYWORD", after=member),
         _label("METHOD_PARAMS", "PARENS", after=f"{member} KEY '?'? TYPED*+"),
     ]

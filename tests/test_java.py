@@ -57,16 +57,16 @@ FILES = [
 
 
 @pytest.fixture(scope="module")
-def parsed(spark):
-    return checkpointed(java.parse(source_files(spark, FILES)))
+def corpus(spark):
+    return source_files(spark, FILES)
 
 
 def values(frame, *columns):
     return sorted((tuple(row.values()) for row in rows(frame.select(*columns or frame.columns))), key=repr)
 
 
-def test_classes(parsed):
-    assert values(java.classes(parsed).drop("class_body")) == [
+def test_classes(corpus):
+    assert values(java.classes(corpus).drop("class_body")) == [
         (
             0,
             1,
@@ -79,12 +79,12 @@ def test_classes(parsed):
         ),
         (0, 2, "Second", "non-sealed", "", "extends a.Dotted", "", 2),
     ]
-    assert values(java.classes(parsed), "class_body")[0] == (SHOP[SHOP.index("@Entity") : SHOP.index("\ninterface")],)
+    assert values(java.classes(corpus), "class_body")[0] == (SHOP[SHOP.index("@Entity") : SHOP.index("\ninterface")],)
 
 
-def test_fields(parsed):
+def test_fields(corpus):
     found = values(
-        java.fields(parsed), "field_no", "modifiers", "field_type", "var_name", "declarator", "original_string"
+        java.fields(corpus), "field_no", "modifiers", "field_type", "var_name", "declarator", "original_string"
     )
     assert [field[:4] for field in found] == [
         (1, "@Inject private", "Map<String, List<T>>", "byName"),
@@ -96,10 +96,10 @@ def test_fields(parsed):
     assert found[1][4:] == ("sizes[] = {1, size()}", "int sizes[] = {1, size()};")
 
 
-def test_methods(parsed):
+def test_methods(corpus):
     parameters = "(@Nullable U u, String... rest)"
     columns = ("method_no", "full_signature", "class_method_signature", "is_constructor", "is_test")
-    assert values(java.methods(parsed), *columns) == [
+    assert values(java.methods(corpus), *columns) == [
         (1, "public  Cart(int n)", "Cart.Cart(int n)", True, False),
         (2, f"@Test(timeout = 5) public java.util.List<U>[] find{parameters}", f"Cart.find{parameters}", False, True),
         (3, " void testBare()", "Cart.testBare()", False, False),
@@ -107,32 +107,32 @@ def test_methods(parsed):
     ]
 
 
-def test_invocations(parsed):
+def test_invocations(corpus):
     in_find = ["c", "b", "x", "y", "start", "load", "when", "z", "clone", "count"]
-    found = sorted(values(java.invocations(parsed), "method_no", "call_no", "called_name"))
+    found = sorted(values(java.invocations(corpus), "method_no", "call_no", "called_name"))
     assert found == [*((2, i + 1, name) for i, name in enumerate(in_find)), (3, 1, "getName")]
 
 
-def test_methods_at_any_depth(parsed):
+def test_methods_at_any_depth(corpus):
     names = ["run", "find", "testInner", "testBare", "Latest", "special", "common", "twice", "promised", "given"]
-    assert sorted(values(java.methods_at_any_depth(parsed), "method_no", "method_name")) == list(enumerate(names, 1))
+    assert sorted(values(java.methods_at_any_depth(corpus), "method_no", "method_name")) == list(enumerate(names, 1))
 
 
-def test_facts_per_file(parsed):
-    assert values(java.method_names(parsed)) == [(0, ["find", "Latest"], 1), (1, [], 0)]
-    assert values(java.declarations(parsed)) == [
+def test_facts_per_file(corpus):
+    assert values(java.method_names(corpus)) == [(0, ["find", "Latest"], 1), (1, [], 0)]
+    assert values(java.declarations(corpus)) == [
         (0, "com.shop.cart", 2, "package com . shop /* x */ .cart;\nimport java.util.*;\nimport static a.B.c;"),
         (1, "", 0, "\n"),
     ]
     body = SHOP.replace("// a", "").replace("/* x */", "").replace("/** Doc é. */", "").replace("/* é */", "")
-    assert values(java.comment_free_bodies(parsed)) == [(0, 5, body), (1, 0, "")]
-    assert values(java.inventory(parsed)) == [(1, 6, 4, 2, 3, 2, 1)]
+    assert values(java.comment_free_bodies(corpus)) == [(0, 5, body), (1, 0, "")]
+    assert values(java.inventory(corpus)) == [(1, 6, 4, 2, 3, 2, 1)]
 
 
 def test_no_text_fails_the_job(spark):
     words = "a a a a b ; ; , . = < > @ new class enum record extends implements static sealed throws \x01".split()
     files = source_files(spark, [("A.java", f"class A {{ {text} }} {text}") for text in token_soup(words, 1500)])
-    assert len(rows(java.class_records(java.parse(files)))) >= 1500
+    assert len(rows(java.class_records(files))) >= 1500
 
 
 def test_class_records_from_a_folder(spark, tmp_path):
@@ -161,7 +161,7 @@ def methods(spark):
         ("A.java", f"package p; class A {{ {chain} void m1(int n) {{}} void m5() {{}} void lone() {{ lone(); }} }}"),
         ("B.java", "package q; class B { void m1() {} }"),
     ]
-    return checkpointed(java.method_calls(java.parse(source_files(spark, files))))
+    return checkpointed(java.method_calls(source_files(spark, files)))
 
 
 def test_methods_are_paired_with_the_tests_that_call_their_name(methods):
@@ -184,6 +184,6 @@ def test_ancestry_follows_long_chains_and_stops_at_cycles(spark):
     files = source_files(
         spark, [("A.java", chain), ("B.java", loops + others), ("C.java", "package q; class E extends C3 {}")]
     )
-    found = rows(java_graph.ancestry(java.class_parents(java.parse(files))).orderBy("file_id", "class_no"))
+    found = rows(java_graph.ancestry(java.class_parents(files)).orderBy("file_id", "class_no"))
     expected = [*((i, "C0", i) for i in range(21)), *[(None, None, None)] * 4, (0, "C0", 0), (0, "D", 0), (0, "E", 0)]
     assert [tuple(row.values())[3:] for row in found] == expected
