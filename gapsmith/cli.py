@@ -18,12 +18,6 @@ from gapsmith.sources.tables import read_path
 Figures = Mapping[str, float]
 
 
-def _mapping(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    if args.csv:
-        return ingest.ingest_mapping(spark, args.mapping, args.output).rows
-    return read_path(spark, args.mapping, "identifier_tests")
-
-
 def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | str:
     return args.files if args.checkouts else read_path(spark, args.files, "source_files")
 
@@ -31,20 +25,26 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | str:
 def _build(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Build the dataset of many repositories from their mapping and their table of checkouts."""
     repos = read_path(spark, args.repos, "repos")
-    return build.build_dataset(_mapping(spark, args), repos, args.output, args.seed).figures
+    mapping = args.mapping if args.csv else read_path(spark, args.mapping, "identifier_tests")
+    return build.build_dataset(mapping, repos, args.output, args.seed).figures
 
 
 def _build_repo(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Build the dataset of one repository from its mapping as CSV, its address and its commit."""
-    mapping = ingest.ingest_mapping(spark, args.mapping, args.output, repo_id=1).rows
+    mapping = ingest.ingest_mapping(spark, args.mapping, args.output, repo_id=1)
     repos = spark.createDataFrame([(1, args.url, args.commit, ["repo"])], SCHEMAS["repos"])
-    return build.build_dataset(mapping, repos, args.output, args.seed).figures
+    built = build.build_dataset(mapping.rows, repos, args.output, args.seed)
+    return built.noting(malformed=mapping.figures["malformed"]).figures
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Merge a delivery of the mapping into a stored dataset, once per label."""
     dataset = RefreshedDataset(spark, f"{args.output}/loads", args.seed)
-    dataset.merge(_mapping(spark, args), args.label)
+    if args.csv:
+        delivery = ingest.ingest_mapping(spark, args.mapping, args.output).rows
+    else:
+        delivery = read_path(spark, args.mapping, "identifier_tests")
+    dataset.merge(delivery, args.label)
     return write_result(dataset.changes(), f"{args.output}/changes").figures
 
 

@@ -7,7 +7,7 @@ of the adapter, and Spark averages the copies. With a single shard this is plain
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby, starmap
+from itertools import batched, groupby, starmap
 from operator import itemgetter
 from typing import Protocol
 
@@ -125,6 +125,18 @@ def _averaged(trained: DataFrame) -> DataFrame:
     )
 
 
+def _continued(
+    model: TunableModel, adapter: np.ndarray, prompts: Sequence[np.ndarray], end_token: int, limit: int
+) -> list[list[int]]:
+    """The tokens that the model adds to each prompt of a batch."""
+    added: list[list[int]] = [[] for _ in prompts]
+    while open_rows := [i for i, tokens in enumerate(added) if len(tokens) < limit and end_token not in tokens]:
+        sequences = [np.append(prompts[i], added[i]).astype(np.int64) for i in open_rows]
+        for row, token in zip(open_rows, model.next_tokens(adapter, sequences)):
+            added[row].append(token)
+    return added
+
+
 class TuningRun:
     """A run that keeps each epoch's adapter in ``<output>/adapter`` and every loss in ``<output>/losses``."""
 
@@ -170,25 +182,18 @@ class TuningRun:
         return self.losses.rows().drop("load_no")
 
     def generate(
-        self, prompts: DataFrame, vocabulary: DataFrame, end_token: int, max_new_tokens: int = 10
+        self, prompts: DataFrame, vocabulary: DataFrame, end_token: int, limit: int = 10, batch_size: int = 64
     ) -> DataFrame:
-        """Continue each ``prompt`` greedily with the saved adapter, up to the end token or the limit."""
+        """Continue each ``prompt`` greedily with the saved adapter, to the end token or ``limit`` tokens."""
         if not self.adapters.parts():
             raise FileNotFoundError(f"No adapter has been saved in {self.adapters.folder}")
         adapter = self._state(len(self.adapters.parts()))[0]
         model = self.model
 
-        def continuation(prompt: np.ndarray) -> np.ndarray:
-            tokens = prompt
-            for _ in range(max_new_tokens):
-                tokens = np.append(tokens, model.next_tokens(adapter, [tokens]))
-                if tokens[-1] == end_token:
-                    break
-            return tokens[len(prompt) :]
-
         @F.pandas_udf("array<bigint>")
-        def continued(chunks: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            return (chunk.map(continuation) for chunk in chunks)
+        def continued(chunk: pd.Series) -> pd.Series:
+            groups = batched(chunk, batch_size)
+            return pd.Series([new for group in groups for new in _continued(model, adapter, group, end_token, limit)])
 
         generated = prompts.select("text_id", continued("prompt").alias("generated_tokens"))
         texts = decoded(generated, generated.columns, "generated_tokens", vocabulary)

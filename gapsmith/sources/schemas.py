@@ -30,7 +30,9 @@ SCHEMAS = {
         predicted_tokens array<bigint>, logged_at timestamp_ntz""",
 }
 
-# What a mapping and a dataset must hold; ids, times and retrieved context are optional.
+OPTIONAL_COLUMNS = ("mapped_at", "context_items", "top_p", "stop_sequences")
+
+# What a delivered mapping and dataset must hold; ids can be derived from these columns.
 MAPPING_COLUMNS = (
     "import_filepath",
     "import_name",

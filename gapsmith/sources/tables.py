@@ -4,17 +4,22 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from gapsmith.sources.schemas import SCHEMAS
+from gapsmith.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
 
 def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet files at ``path``, with the declared schema of the input table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    """The Parquet files at ``path`` as the input table ``name``, after checking their columns.
+
+    A declared schema alone would read a missing column as null, and a wrong path as unusable rows.
+    """
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    require_columns(spark.read.parquet(path), (column for column in table.columns if column not in OPTIONAL_COLUMNS))
+    return table
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The input table ``<folder>/<name>.parquet``."""
-    return read_path(spark, f"{folder}/{name}.parquet", name)
+    """The input table ``<folder>/<name>.parquet``, with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -3,6 +3,7 @@
 import json
 
 import pandas as pd
+import pytest
 
 from gapsmith.cli import main
 from gapsmith.sources.schemas import MAPPING_COLUMNS
@@ -10,11 +11,25 @@ from gapsmith.sources.store import read_published
 from tests.support import mapping_row
 
 
-def test_build_then_evaluate(spark, small_tables, tmp_path, capsys):
-    def run(command):
+@pytest.fixture
+def run(spark, capsys):
+    def run_command(command):
         main(command.split())
         return json.loads(capsys.readouterr().out.splitlines()[-1])
 
+    return run_command
+
+
+def test_a_query_by_name(run, small_tables, tmp_path):
+    assert run(f"query --name training.best_epoch --tables {small_tables} --output {tmp_path}")["rows"] > 0
+
+
+def test_the_wrong_table_is_an_error(run, small_tables, tmp_path):
+    with pytest.raises(ValueError, match="missing: request_id"):
+        run(f"answer --requests {small_tables}/repos.parquet --output {tmp_path}")
+
+
+def test_build_then_evaluate(spark, run, small_tables, tmp_path):
     pd.DataFrame([mapping_row(1), mapping_row(2, "{ a = 1 }")], columns=MAPPING_COLUMNS).to_csv(tmp_path / "map.csv")
     built = run(
         f"build-repo --mapping {tmp_path}/map.csv --url https://code.example/a --commit c0ffee --output {tmp_path}"
