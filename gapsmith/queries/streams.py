@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsmith.session import work_folder
+from gapsmith.session import split_count, work_folder
 from gapsmith.sources.tables import read_table, read_tables
 from gapsmith.streaming.editor import ServiceHealth
 from gapsmith.streaming.job import StreamJob, replay
@@ -12,7 +12,10 @@ from gapsmith.streaming.predictions import AccuracyBoard, CompletionProgress
 
 
 def _backfill(job: StreamJob, folder: str, table: str) -> DataFrame:
-    return job.catch_up(replay(read_table(job.spark, folder, table), table))
+    """Replay a log into a job whose state has a partition per core, or per split of a large log."""
+    log = read_table(job.spark, folder, table)
+    partitions = max(job.spark.sparkContext.defaultParallelism, split_count(log))
+    return job.catch_up(replay(log, table), partitions)
 
 
 def stream_map_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,10 +24,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_count(scan: DataFrame) -> int:
+    """How many tasks read a stored table; finding out runs no job."""
+    return scan.rdd.getNumPartitions()
+
+
 def over_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a table that has too few splits for the cluster; a large one is left as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if split_count(scan) * 2 <= cores else scan
 
 
 def checkpoint_folder(spark: SparkSession) -> str:

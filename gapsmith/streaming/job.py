@@ -6,7 +6,7 @@ good. It lives in RocksDB, on disk and not on the heap, unless the session names
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gapsmith.session import work_folder
+from gapsmith.session import shuffle_partitions, work_folder
 from gapsmith.sources.schemas import SCHEMAS
 from gapsmith.sources.store import ChangeLog, KeyedLog, list_paths
 
@@ -83,15 +83,19 @@ def add_to_totals(log: ChangeLog, increments: DataFrame, keys: Sequence[str], la
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+def _starting_with(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Settings for the streams that start within the block; each keeps its own copy of them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 class StreamJob(ABC):
@@ -114,17 +118,22 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last complete batch."""
 
-    def start(self, stream: DataFrame, **trigger: object) -> list[StreamingQuery]:
-        """Start the job with a Spark trigger, such as ``processingTime="1 minute"``."""
-        with _state_on_disk(self.spark):
+    def start(self, stream: DataFrame, partitions: int | None = None, **trigger: object) -> list[StreamingQuery]:
+        """Start the job with a Spark trigger, such as ``processingTime="1 minute"``.
+
+        The first start fixes the number of ``partitions`` of the state, by default the session's.
+        """
+        settings = {name: self.spark.conf.get(name, default) for name, default in _STATE_SETTINGS.items()}
+        settings["spark.sql.shuffle.partitions"] = partitions or shuffle_partitions(self.spark)
+        with _starting_with(self.spark, settings):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.output}/checkpoints/{name}")
                 for name, writer in self.writers(stream).items()
             ]
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> DataFrame:
         """Process all that has arrived so far, stop, and return the ``result``."""
-        queries = self.start(stream, availableNow=True)
+        queries = self.start(stream, partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
