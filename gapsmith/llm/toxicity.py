@@ -27,7 +27,7 @@ from gapsmith.session import checkpointed, staged
 # A word also counts as its first bytes, so that rare inflections share the evidence of their stem.
 _STEM_BYTES = (4, 6)
 _FOLDS = 4
-# The extreme-value law is fitted to the clean segments that score above this.
+# The extreme-value law describes the segments that score above this. Weaker ones surprise nobody.
 _TAIL_START = 0.5
 
 
@@ -134,7 +134,11 @@ class ExtremeValueLaw:
     def surprise(self, log_odds: Column, n_words: Column) -> Column:
         """Minus the log of the probability that a clean text of ``n_words`` has so good a segment."""
         log_expected = F.log(self.rate * n_words) - self.decay * log_odds
-        return F.when(log_expected < -30, -log_expected).otherwise(-F.log(-F.expm1(-F.exp(log_expected))))
+        return (
+            F.when(log_odds <= _TAIL_START, 0.0)
+            .when(log_expected < -30, -log_expected)
+            .otherwise(-F.log(-F.expm1(-F.exp(log_expected))))
+        )
 
     def evidence(self, segments: Column, n_words: Column) -> Column:
         """The surprise of all segments together, on a logarithmic scale from 0."""
