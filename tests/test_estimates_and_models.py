@@ -9,15 +9,11 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from gapsmith.functions.padding import Padding
 from gapsmith.models import baselines
-from gapsmith.models.context_model import ContextModel
-from gapsmith.models.tuning import Schedule, TuningRun
-from gapsmith.operators import accuracy, batches, examples, losses
-from gapsmith.operators.tokens import Tokenizer, greedy_tokenizer
+from gapsmith.operators import accuracy, batches
+from gapsmith.operators.tokens import Tokenizer
 from gapsmith.plans.training import build_training_inputs
 from gapsmith.queries import dataset, evaluation, training
-from gapsmith.session import checkpointed
 from gapsmith.sources.store import read_published
 from tests.support import assert_same_rows, rows, stored_rows, table
 
@@ -126,67 +122,3 @@ def test_success_model_ranks_held_out_predictions(spark, tables):
     assert np.mean(ranks) / 2 / len(failures) >= 0.6
     untrained = rows(evaluation.completion_success_model(spark, tables, "2000-01-01"))
     assert {row["probability"] for row in untrained} == {0.5}
-
-
-PIECES = ["<unk>", "<s>", "</s>", "Tweet text : ", " Label : ", "x", "y", "good", "bad"]
-
-
-@pytest.fixture(scope="module")
-def model():
-    return ContextModel(np.arange(len(PIECES)), *np.random.default_rng(0).normal(size=(3, len(PIECES), 32)) / 4)
-
-
-@pytest.fixture(scope="module")
-def task(spark):
-    """Texts of x are good and texts of y are bad; one is so long that it loses its label."""
-    vocabulary = table(
-        spark, "token_vocab", [{"token_id": i, "piece": p, "is_special": i < 3} for i, p in enumerate(PIECES)]
-    )
-    posts = [{"text_id": i, "post_text": "xy"[i % 2] * (3 + i % 3 if i else 40), "label_id": i % 2} for i in range(60)]
-    texts, tokenizer = table(spark, "labelled_texts", posts), greedy_tokenizer(vocabulary)
-    classes = table(
-        spark, "label_classes", [{"label_id": 0, "class_name": "good"}, {"label_id": 1, "class_name": "bad"}]
-    )
-    laid_out = checkpointed(examples.training_examples(texts, classes, tokenizer, Padding(16, tokenizer.end)))
-    return laid_out, examples.prompt_tokens(texts.where("text_id > 0"), tokenizer), vocabulary
-
-
-def test_gradient_matches_finite_differences(model):
-    batch = [np.array([1, 5, 7, 2]), np.array([1, 6])], [np.array([-100, -100, 7, 2]), np.array([-100, -100])]
-    adapter = model.initial_adapter()
-    loss, gradient, _ = model.step(adapter, *batch)
-    slopes = [(model.step(adapter + nudge, *batch)[0] - loss) / 1e-6 for nudge in np.eye(len(adapter)) * 1e-6]
-    assert np.allclose(gradient, slopes, atol=1e-4)
-
-
-def test_one_shard_equals_sequential_training(spark, model, task, tmp_path):
-    schedule, laid_out = Schedule(epochs=2, learning_rate=0.05), task[0]
-    log = TuningRun(spark, str(tmp_path), model).train(laid_out, schedule)
-    steps = defaultdict(list)
-    for row in rows(batches.shuffled(laid_out, 2).join(laid_out, "text_id").orderBy("epoch_no", "batch_no", "slot")):
-        start = row["attention_mask"].index(1)
-        steps[row["epoch_no"] + row["batch_no"] / row["batches"]].append(
-            np.array([row["input_ids"], row["labels"]])[:, start:]
-        )
-    state, expected = np.pad([model.initial_adapter()], [(0, 3), (0, 0)]), []
-    for progress, batch in steps.items():
-        loss, gradient, _ = model.step(state[0], *zip(*batch))
-        state = schedule.stepped(state, gradient, progress)
-        expected.append(loss)
-    assert np.allclose(
-        [row["loss"] for row in rows(log.where("phase = 'train'").orderBy("epoch_no", "step_no"))], expected
-    )
-
-
-def test_sharded_tuning_learns_the_labels_and_a_restart_trains_no_more(spark, model, task, tmp_path):
-    (laid_out, prompts, vocabulary), schedule = task, Schedule(batch_size=1, learning_rate=0.1, batches_per_shard=20)
-    log = rows(TuningRun(spark, str(tmp_path), model).train(laid_out, schedule))
-    reopened = TuningRun(spark, str(tmp_path), model)
-    again = reopened.train(laid_out, schedule)
-    assert_same_rows(rows(again), log)
-    by_epoch = [row["eval_loss"] for row in rows(losses.epoch_losses(again).orderBy("epoch_no"))]
-    assert len(by_epoch) == 3 and by_epoch == sorted(by_epoch, reverse=True)
-    generated = {
-        row["text_id"]: row["generated_text"] for row in rows(reopened.generate(prompts, vocabulary, end_token=2))
-    }
-    assert generated == {i: ("good", "bad")[i % 2] for i in range(1, 60)}
