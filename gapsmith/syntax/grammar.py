@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import indexes_where, let, record, running_totals
 from gapsmith.functions.text import occurrences, replaced
-from gapsmith.syntax.notation import OPENERS, Notation
+from gapsmith.syntax.notation import DEPTH_DIGITS, OPENERS, Notation
 from gapsmith.syntax.outline import byte_range
 
 Step = Callable[[Column], Column]
@@ -41,7 +41,7 @@ class Grammar(Notation):
 
     def label_all(self, name: str, group_name: str, run: str) -> Step:
         """A step that renames every token of each ``run``, and its groups to ``group_name``."""
-        renaming = [self.label(name, "[^ GROUP]"), self.label(group_name, "GROUP")]
+        renaming = [self.label(name, "[^ GROUP DEPTH]"), self.label(group_name, "GROUP")]
 
         def renamed(stretch: Column, index: Column) -> Column:
             return F.when(index % 2 == 1, _cascade(stretch, renaming)).otherwise(stretch)
@@ -52,6 +52,32 @@ class Grammar(Notation):
 
         return step
 
+    def with_depths(self, *steps: Step) -> Step:
+        """A step that takes ``steps`` while each ``<`` and ``>`` is followed by its depth.
+
+        Regular expressions cannot count. With the depths written out, the bracket that closes a
+        ``<`` is simply the next ``>`` of the same depth.
+        """
+        opener, closer = self.symbols("'<'"), self.symbols("'>'")
+
+        def numbered(stretches: Column) -> Column:
+            def with_depth(depths: Column) -> Column:
+                def extended(stretch: Column, index: Column) -> Column:
+                    depth = F.greatest(depths[index], depths[index + 1]).cast("string")
+                    digits = F.when(depths[index] != depths[index + 1], F.translate(depth, "-0123456789", DEPTH_DIGITS))
+                    return F.concat_ws("", stretch, digits)
+
+                return F.array_join(F.transform(stretches, extended), "")
+
+            moves = F.transform(stretches, lambda s: s.endswith(opener).cast("int") - s.endswith(closer).cast("int"))
+            return let(let(moves, running_totals), with_depth)
+
+        def step(shape: Column) -> Column:
+            stretches = F.split(replaced(shape, {opener: f"{opener} ", closer: f"{closer} "}), " ")
+            return F.regexp_replace(_cascade(let(stretches, numbered), steps), self.regex("DEPTH++"), "")
+
+        return step
+
     def labelled(
         self,
         shapes: Column,

@@ -41,16 +41,8 @@ GRAMMAR.define_sets(
     IN_HEADER="IN_TYPE ',' 'extends' 'implements'",
     MEMBER_END="START ';' BRACES TOP_CLASS_BODY TYPE_BODY ENUM_BODY ANNOTATION_BODY",
 )
-
-
-def _angle_brackets(levels: int) -> str:
-    nested = f"| {_angle_brackets(levels - 1)}" if levels else ""
-    return f"'<' ( [IN_TYPE SQUARE ',' '?' '&' 'extends' 'super']++ {nested} )*+ '>'"
-
-
+GRAMMAR.define_angled(TYPE_ARGUMENTS="IN_TYPE SQUARE ',' '?' '&' 'extends' 'super'")
 GRAMMAR.define_rules(
-    # Up to four levels of angle brackets are paired; a deeper nest ends at its last bracket.
-    TYPE_ARGUMENTS=f"{_angle_brackets(3)} | '<' [IN_TYPE SQUARE ',' '?' '&' 'extends' 'super' '<' '>']* '>'",
     MODIFIERS="( MODIFIER | ('non' '-')? 'sealed' )*+",
     GENERICS="( TYPED++ ANNOTATION*+ )?+",
     TYPE="NAME ( '.' ANNOTATION*+ [NAME PROPERTY] | [TYPED ANNOTATION SQUARE] )*+",
@@ -64,7 +56,7 @@ _MEMBER_PARAMS = _label("PARAMS", "PARENS", after="MEMBER_HEAD")
 _FIRST_STEPS = [
     _label("PROPERTY", "[NAME 'class' 'this' 'super']", after="'.'"),
     GRAMMAR.label_all("ANNOTATION_TOKEN", "ANNOTATION_GROUP", "'@' NAME ('.' PROPERTY)*+ PARENS?"),
-    GRAMMAR.label_all("TYPE_TOKEN", "TYPE_GROUP", "(?= '<') TYPE_ARGUMENTS"),
+    GRAMMAR.with_depths(GRAMMAR.label_all("TYPE_TOKEN", "TYPE_GROUP", "'<' TYPE_ARGUMENTS")),
     _label("PROPERTY", "NAME", after="'.' TYPED++"),
     _label("NEW_ARGS", "PARENS", after="'new' IN_TYPE*+"),
     _label("COMPONENTS", "PARENS", after="['record' 'instanceof' 'case'] NAME ['.' PROPERTY TYPED]*+"),

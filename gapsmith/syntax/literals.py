@@ -15,7 +15,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gapsmith.functions.arrays import record
 from gapsmith.functions.text import or_blank
-from gapsmith.syntax.script_literals import BLANK, LINE_BREAK, LITERAL, split_script
+from gapsmith.syntax.nested_literals import SCANNERS
+from gapsmith.syntax.script_literals import BLANK, LINE_BREAK, LITERAL, Piece, split_script
 
 _PIECES = pa.list_(
     pa.struct(
@@ -44,78 +45,26 @@ class LexicalRules:
     literal_start: str = "[\"']"
 
 
-def _quoted(quote: str, *, multiline: bool = False) -> str:
-    line_ends = "" if multiline else r"\r\n"
-    return rf"{quote}(?:[^{quote}\\{line_ends}]++|\\\r\n|\\.)*+{quote}"
-
-
-def _block_or_quoted(quote: str) -> str:
-    block = rf"{quote * 3}(?:[^{quote}\\]++|\\.|{quote}(?!{quote * 2}))*+{quote * 3}"
-    return f"{block}|(?!{quote * 3}){_quoted(quote)}"
-
-
-def _nested_comment(levels: int = 16) -> str:
-    inner = f"|{_nested_comment(levels - 1)}" if levels else r"|/\*"
-    return rf"/\*(?:[^/*]++|\*(?!/)|/(?!\*){inner})*+\*/"
+def _quoted(quote: str) -> str:
+    return rf"{quote}(?:[^{quote}\\\r\n]++|\\\r\n|\\.)*+{quote}"
 
 
 _LINE = r"[^\r\n]*+"
 _C_COMMENT = rf"//{_LINE}|/\*.*?\*/"
 _C_LITERAL = _quoted('"') + "|" + _quoted("'")
-_LONG_STRINGS = _quoted('"', multiline=True) + "|" + _quoted("'", multiline=True)
-_HERE_DOCUMENT = r"""["']?(?<fence>\w++).*?\n\h*+\k<fence>\b"""
+_TEXT_BLOCK = r'"""(?:[^"\\]++|\\.|"(?!""))*+"""'
 _CHARACTER = r"'(?:[^'\\\r\n]|\\.[^'\r\n]*+)'"
 
+# The languages in which nothing nests, so that Spark's own regular expressions can split them.
 LEXICAL_RULES = {
-    "java": LexicalRules("/\"'", _C_COMMENT, _block_or_quoted('"') + "|" + _quoted("'")),
+    "java": LexicalRules("/\"'", _C_COMMENT, f'{_TEXT_BLOCK}|(?!""")(?:{_C_LITERAL})'),
     "go": LexicalRules("/\"'`", _C_COMMENT, f"`[^`]*+`|{_C_LITERAL}", literal_start="[\"'`]"),
-    "python": LexicalRules(
-        first_characters="#\"'",
-        comment=f"#{_LINE}",
-        literal=_block_or_quoted('"') + "|" + _block_or_quoted("'"),
-        comment_start="#",
-    ),
-    "rust": LexicalRules(
-        first_characters="/\"'bcr",
-        comment=f"//{_LINE}|{_nested_comment()}",
-        literal=rf'\b[bc]?r(?<fence>#*+)".*?"\k<fence>|{_CHARACTER}|' + _quoted('"', multiline=True),
-        literal_start=r'"|\b[bc]?r#*+"',
-    ),
     "cpp": LexicalRules(
         first_characters="/\"'R",
         comment=_C_COMMENT,
         literal=rf'R"(?<fence>[^\s()]*+)\(.*?\)\k<fence>"|(?<![\da-fA-F]){_CHARACTER}|' + _quoted('"'),
         literal_start='"',
     ),
-    "csharp": LexicalRules(
-        first_characters="/\"'@",
-        comment=_C_COMMENT,
-        literal=rf'(?<fence>"{{3,}}+).*?\k<fence>|@\$?"(?:[^"]++|"")*+"|{_C_LITERAL}',
-    ),
-    "scala": LexicalRules(
-        first_characters="/\"'",
-        comment=f"//{_LINE}|{_nested_comment()}",
-        literal=f'""".*?"""+|{_CHARACTER}|' + _quoted('"'),
-        literal_start='"',
-    ),
-    "swift": LexicalRules(
-        first_characters='/"#',
-        comment=f"//{_LINE}|{_nested_comment()}",
-        literal=r'(?<fence>#++)".*?"\k<fence>|' + _block_or_quoted('"'),
-        literal_start='"',
-    ),
-    "php": LexicalRules(
-        first_characters="/#<\"'",
-        comment=rf"{_C_COMMENT}|#(?!\[){_LINE}",
-        literal=rf"<<<\h*+{_HERE_DOCUMENT}|{_LONG_STRINGS}",
-        comment_start=r"/[/*]|#(?!\[)",
-    ),
-    "ruby": LexicalRules(
-        first_characters="#=<\"'",
-        comment=rf"#{_LINE}|(?<![^\n])=begin\b.*?\n=end\b",
-        literal=f"<<[~-]{_HERE_DOCUMENT}|{_LONG_STRINGS}",
-        comment_start=r"#|(?<![^\n])=begin\b",
-    ),
     "matlab": LexicalRules(
         first_characters="%\"'",
         comment=rf"%\{{\h*+\R.*?%\}}|%{_LINE}",
@@ -161,10 +110,19 @@ def script_pieces(text: Column, markup: Column) -> Column:
 
 def pieces_by_language(text: Column, language: Column, languages: Sequence[str]) -> Column:
     """The pieces of texts whose ``language`` differs from row to row, among ``languages``."""
-    scripts = [name for name in languages if name not in LEXICAL_RULES]
+    flat = [name for name in languages if name in LEXICAL_RULES]
+
+    def split(code: str, name: str) -> list[Piece]:
+        return SCANNERS[name].split(code) if name in SCANNERS else split_script(code, name != "typescript")
+
+    @F.arrow_udf(from_arrow_type(_PIECES))
+    def split_nested(texts: pa.Array, names: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), names.to_pylist())
+        return pa.array([None if code is None else split(code, name) for code, name in pairs], _PIECES)
+
     return F.coalesce(
-        script_pieces(F.when(language.isin(scripts), text), language != "typescript"),
-        *(F.when(language == name, pieces(text, name)) for name in languages if name not in scripts),
+        split_nested(F.when(~language.isin(flat), text), language),
+        *(F.when(language == name, pieces(text, name)) for name in flat),
     )
 
 

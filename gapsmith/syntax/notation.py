@@ -23,6 +23,8 @@ from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
 
 TEXT_START, STATEMENT_BREAK = "\x01", "\x04"
 OPENERS, CLOSERS = "([{" + TEMPLATE_OPEN, ")]}" + TEMPLATE_CLOSE
+# The sign and digits in which a depth is written behind an angle bracket. No token has these symbols.
+DEPTH_DIGITS = "\x7f\x01\x02\x03\x04\x05\x06\x07\x08\x0b\x0c"
 BRACKET_NAMES = ("PARENS", "SQUARE", "BRACES", "TEMPLATE")
 
 _PART = re.compile(r"'[^\s']+'|[A-Z][A-Z_]+|\\.|\(\?<?[=!>:]|\{[\d,]+\}|\S")
@@ -73,6 +75,7 @@ class Notation:
         self._sets["GROUP"] = self.spell(CLOSERS) + self.symbols(" ".join(group_labels))
         self._sets["START"] = self.spell(OPENERS + TEXT_START) + self.symbols(" ".join(start_labels))
         self._sets["ANY"] = "".join(sorted(set("".join(self._sets.values())) - set(self._sets["START"])))
+        self._sets["DEPTH"], self._depth_groups = DEPTH_DIGITS, itertools.count()
         self._rules: dict[str, str] = {}
 
     def define_sets(self, **sets: str) -> None:
@@ -85,6 +88,16 @@ class Notation:
         for name, pattern in patterns.items():
             self._rules[name] = self.regex(pattern)
 
+    def define_angled(self, **contents: str) -> None:
+        """Name patterns for what follows a ``<`` through the ``>`` that closes it, at any depth.
+
+        Each is given by the tokens that may stand inside. They work within ``Grammar.with_depths``.
+        """
+        depth, closer = self.regex("DEPTH"), self.regex("'>'")
+        for name, members in contents.items():
+            inside = self.regex(f"[{members} '<' '>' DEPTH]")
+            self._rules[name] = rf"(?<depth>{depth}++)(?>{inside}*?{closer}\k<depth>(?!{depth}))"
+
     def spell(self, tokens: Iterable[str]) -> str:
         """The shape of a run of tokens."""
         return "".join(self.token_symbols[token] for token in tokens)
@@ -114,4 +127,10 @@ class Notation:
                 out.append("(?:" if part == "(" else part)
             else:
                 raise ValueError(f"Unknown name {part} in the pattern {pattern!r}")
-        return f"(?:{''.join(out)})" if has_choice else "".join(out)
+        joined = re.sub(r"\(\?<depth\d*>(.*?)\\k<depth\d*>", self._renamed_depth, "".join(out), flags=re.S)
+        return f"(?:{joined})" if has_choice else joined
+
+    def _renamed_depth(self, use: re.Match) -> str:
+        """One use of an angled pattern, with a group name of its own."""
+        name = f"depth{next(self._depth_groups)}"
+        return rf"(?<{name}>{use[1]}\k<{name}>"

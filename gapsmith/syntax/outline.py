@@ -24,7 +24,7 @@ WORD_CHARACTER = f"[^{re.escape(''.join(sorted(_NOT_IN_WORDS)))}]"
 
 _OTHER_TOKENS = (
     r'[(){}\[\],;]|"+|\.(?![.\d])',
-    r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<>=!:]=",
+    r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<=!:]=|>=(?!>)",
     r"0[xXbBoO]\w*|(?:\d[\d_]*(?:\.[\d_]*)?|\.\d+)(?:[eE][-+]\d)?\w*",
     f"{WORD_CHARACTER}+|[^ ]",
 )

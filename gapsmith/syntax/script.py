@@ -20,12 +20,13 @@ from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
 
 SCRIPT_EXTENSIONS = ("js", "jsx", "ts", "tsx")
 
-_PUNCTUATION = ", ; = : ? < > ! * | & - @ => ?."
+# Masked code has no backticks, so one can stand for an = that directly follows a >.
+_PUNCTUATION = ", ; = : ? < > ! * | & - @ => ?. `"
 _KEYWORDS = (
     "const if new else function let var for while await try catch finally switch case default do"
-    " class extends export import void typeof enum with"
+    " class extends export import void typeof enum with in"
 )
-_OTHER_KEYWORDS = "return break continue throw yield delete in instanceof debugger"
+_OTHER_KEYWORDS = "return break continue throw yield delete instanceof debugger"
 _MODIFIERS = "async static get set public private protected readonly abstract override declare accessor"
 _SOFT_KEYWORDS = "of as satisfies implements type interface keyof infer unique asserts is using"
 
@@ -67,18 +68,15 @@ GRAMMAR.define_sets(
     BEFORE_BLOCK="BEFORE_STATEMENT OPERAND PARAMS METHOD_PARAMS TYPE_TOKEN ARROW_BODY 'try' 'catch' 'finally'",
     IN_TYPE="NAME PROPERTY LITERAL GROUP TYPE_ARGUMENT '.' '|' '&' '-' 'void' 'typeof' 'new' 'const'",
 )
-
-
-def _to_closing_angle(levels: int) -> str:
-    nested = f"| '<' {_to_closing_angle(levels - 1)}" if levels else ""
-    return f"( [IN_TYPE ',' '=>' '=' '?' ':' 'extends']++ {nested} )++ '>'"
-
-
+GRAMMAR.define_angled(
+    ANGLED_TYPES="IN_TYPE ',' '=>' '?' ':' 'extends'",
+    ANGLED_DEFAULTS="IN_TYPE ',' '=>' '?' ':' 'extends' '='",
+)
 GRAMMAR.define_rules(
-    # What follows a < that opens type arguments. Four levels are paired, and a deeper nest ends at
-    # its last bracket. A ? or : can only come after extends; before it, this is a comparison.
-    TYPE_ARGUMENTS=f"""(?! [IN_TYPE ',' '=']*+ ['?' ':'] ) ( {_to_closing_angle(3)}
-        | (?= ( [IN_TYPE ',' '=>' '>']*+ '<' ){{4}} ) [IN_TYPE ',' '=>' '<' '>']* '>' )""",
+    # These follow a <. A ? or : can only come after extends; before it, this is a comparison.
+    NO_COMPARISON="(?! [DEPTH IN_TYPE ',' '=' '=>']*+ ['?' ':'] )",
+    TYPE_ARGUMENTS="NO_COMPARISON ANGLED_TYPES",
+    TYPE_PARAMETERS="NO_COMPARISON ANGLED_DEFAULTS",
     TYPE_TERM="""['keyof' 'typeof' 'readonly' 'infer' 'unique' 'asserts' 'abstract' 'new' '-' TYPED]*
         [ATOM ARROW_PARAMS 'void' 'const'] ( ['.' PROPERTY SQUARE TYPED] | PARENS '.' )*+""",
     TYPE_UNION="""['|' '&']? TYPE_TERM
@@ -116,15 +114,30 @@ def _member_steps(member: str) -> list[Step]:
 _VARIABLE_TYPE = _label("TYPE_COLON", "':' (?<= [VARIABLE ','] BINDING '!'? ':' )")
 _ELEMENT_DEFAULT = _label("DEFAULT", "'='", after="[START ','] [^ START ',' '=']*+")
 
-_FIRST_STEPS = [
-    _label("PROPERTY", "[NAME KEYWORD]", after="['.' '?.' '@']"),
-    _label("WORD", "['new' 'import'] (?= '.' | (?<= 'import' ) PARENS )"),
+_ANGLE_STEPS = [
+    # A >= is two tokens where its > ends the type of a declaration, and an operator elsewhere.
+    _label(
+        "'='",
+        "'`'",
+        after="""[':' 'type'] (?<= 'type' | [VARIABLE END ',' BRACES PARENS MODIFIER] BINDING ['?' '!']? ':' )
+        ( [IN_TYPE '=>']*+ '<' TYPE_PARAMETERS )++""",
+    ),
+    _label("OPERATOR", "['>' '`'] ( (?<= '`' ) | (?= DEPTH*+ '`' ) )"),
+    # Only the type parameters of a declaration have defaults; the type arguments of a call do not.
     GRAMMAR.label_all(
         "TYPE_ARGUMENT",
         "TYPE_GROUP",
-        """'<' ( (?<! [OPERAND OPERATOR '!'] '<' ) TYPE_ARGUMENTS | TYPE_ARGUMENTS
-        (?! [WORD MODIFIER 'type' LITERAL OPERATOR '>' '-' '!' 'new' 'typeof' 'await'] ) )""",
+        """'<' ( ( (?<! [OPERAND OPERATOR '!'] '<' ) | (?<= ['function' 'class' 'type' 'interface'] NAME '<' ) )
+        TYPE_PARAMETERS
+        | TYPE_ARGUMENTS (?! [WORD MODIFIER 'type' LITERAL OPERATOR '>' '-' '!' 'new' 'typeof' 'await'] )
+        | (?<= [END ',' '*' BRACES PARENS PROPERTY MODIFIER] [KEY KEYWORD] '<' )
+        TYPE_PARAMETERS (?= PARENS [BRACES ':' ';' BREAK] ) )""",
     ),
+]
+_FIRST_STEPS = [
+    _label("PROPERTY", "[NAME KEYWORD]", after="['.' '?.' '@']"),
+    _label("WORD", "['new' 'import'] (?= '.' | (?<= 'import' ) PARENS )"),
+    GRAMMAR.with_depths(*_ANGLE_STEPS),
     _label("OPERATOR", "BREAK (?<= '>' BREAK )"),
 ]
 
@@ -133,6 +146,8 @@ _STEPS_INSIDE = {
     "CONDITION": [
         _label("IN_CONDITION", r"\A START"),
         _label("RESERVED", "'of' (?<= [BINDING PROPERTY] 'of' )"),
+        # The in of a loop ends the initial value of its variable, as a semicolon would.
+        _label("';'", "'in' (?! [^ ';']*+ ';' )", after="IN_CONDITION 'var' NAME '=' [^ ';' 'in']*+"),
         _VARIABLE_TYPE,
     ],
     "BRACES": _member_steps("OBJECT_MEMBER"),
@@ -175,7 +190,7 @@ _PARENTHESES_STEPS = [
 ]
 _BRACES_STEPS = [
     _label("LABEL_COLON", "COLON", after="'case' ( [^ END COLON '?']++ | '?' [^ END COLON]*+ COLON )*+"),
-    _label("LABEL_COLON", "COLON (?<= 'default' COLON | ( BEFORE_STATEMENT | 'default' COLON ) ( NAME COLON ){1,4} )"),
+    _label("LABEL_COLON", r"COLON (?<= 'default' COLON | ( BEFORE_STATEMENT | \G ) NAME COLON )"),
     _label("DECLARED", "'function' (?<= BEFORE_DECLARATION 'async'? 'function' )"),
     _label("CLASS_BODY", "BRACES", after="'class' (?<= BEFORE_DECLARATION 'class' ) [^ END BRACES]*+"),
     _label("CLASS_VALUE", "BRACES", after="'class' [^ END BRACES CLASS_BODY]*+"),
@@ -194,7 +209,7 @@ _OPERAND_STEPS = [
     _label(
         "PATTERN",
         """[BRACES SQUARE] ( (?= '=' ) | (?<= VARIABLE ANY | 'enum' NAME ANY )
-        | (?<= IN_CONDITION ANY ) (?= RESERVED ) )""",
+        | (?<= IN_CONDITION ANY ) (?= [RESERVED 'in'] ) )""",
     ),
     _label(
         "DECLARATOR",
@@ -220,7 +235,7 @@ _STATEMENT_BREAK = rf"""(?x) [\ \r\n] (?<![\ \r\n;,{{] [\ \r\n]) (?: (?<=[\r\n])
 @cache
 def _line_with_breaks() -> Column:
     marked = F.regexp_replace(plain_spaces(F.col("code"), keep="\r\n"), _STATEMENT_BREAK, STATEMENT_BREAK)
-    return replaced(marked, {"\r": " ", "\n": " "})
+    return replaced(marked, {"\r": " ", "\n": " ", ">=": ">`", ">`>": ">=>"})
 
 
 @cache

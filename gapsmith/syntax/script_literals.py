@@ -5,6 +5,7 @@ this the one step of the syntax analysis that a Spark expression cannot state.
 """
 
 import re
+from functools import cached_property
 
 LITERAL, BLANK, LINE_BREAK, TEMPLATE_OPEN, TEMPLATE_CLOSE = '"', " ", "\n", "\x02", "\x03"
 
@@ -41,13 +42,20 @@ _MOVES = {
 }
 
 _REGEX = re.compile(r"/(?:[^/\\\[\r\n]|\\.|\[(?:[^\]\\\r\n]|\\.)*+\])++/[a-z]*")
-_REGEX_IN_USE = re.compile(r"(?!/\s)" + _REGEX.pattern + r"\.(?:test|exec)\(")
 _ELEMENT = re.compile(r"<(?:>|(?!\d)([\w$][\w$.:-]*+)(?!\s*[,=]|\s+extends\s)(>\s*\()?)")
 _ENDS_IN_OPERAND = re.compile(rf"""(?:[\w$)\]"{TEMPLATE_CLOSE}]!*|\d\.|\+\+|--)\Z""")
 _ENDS_IN_KEYWORD = re.compile(
     r"(?<![\w$.#])(?:await|case|default|delete|do|else|in|instanceof|new|of|return|throw|typeof"
     r"|void|yield)!*\Z"
 )
+_CLOSING_TAG = re.compile(r"<\s*/\s*([\w$.:-]++)\s*>")
+# The brackets of masked code, named by what their group is where the code before them tells.
+_BRACKET = re.compile(
+    r"""(?x) (?<![\w$.\#]) (?:if|while|with|for(?:\s+await)?) \s*+ (?P<head>\()
+    | (?: (?<=[-+*/%&|^~!?=(\[,.]) | (?<![\w$.\#]) (?:await|case|in|of|return|throw|typeof|void|yield)\b ) \s*+
+      (?: (?P<object>\{) | (?:async\s++)? function\b [\s*\w$]*+ (?P<function>\() | class\b [\s\w$.]*+ (?P<class>\{) )
+    | :\s*+ (?P<after_colon>\{) | (?P<block>\{) | (?P<operand>[(\[]) | (?P<closer>[)\]}])"""
+)
 _LOOK_BACK = len(".instanceof!!")
 
 Piece = tuple[str, str, str, bool, bool]
@@ -62,6 +70,7 @@ class _Scan:
         self.modes = ["code"]
         self.position = self.code_start = 0
         self.earlier_code = ""
+        self.groups, self.last_group, self.groups_read = ["block"], "", (0, 0)
 
     def run(self) -> list[Piece]:
         while mark := _NEXT_MARK[self.modes[-1]].search(self.text, self.position):
@@ -73,7 +82,7 @@ class _Scan:
                 self.emit(start, LINE_BREAK if "\n" in mark[0] else BLANK, True, closed)
             elif kind == "angle" and self.opens_element(start):
                 self.move(start, *_MOVES["tag"])
-            elif kind == "quote" or (kind == "slash" and self.opens_regex(start)):
+            elif kind == "quote" or (kind == "slash" and self.expects_operand(start)):
                 regex = _REGEX.match(self.text, start)
                 self.position = regex.end() if regex else len(self.text)
                 self.emit(start, LITERAL, closed=bool(regex))
@@ -101,18 +110,39 @@ class _Scan:
         recent = self.text[max(self.code_start, end - _LOOK_BACK) : end]
         return (self.earlier_code + recent)[-_LOOK_BACK:]
 
+    def group_before(self, end: int) -> str:
+        """What the bracket before ``end`` closes. Brackets are followed only as far as this is asked."""
+        first, known = self.groups_read
+        earlier = "".join(code + stand_in for code, _, stand_in, *_ in self.pieces[first:])
+        unread = earlier[known:] + self.text[self.code_start + (0 if earlier else known) : end]
+        self.groups_read = len(self.pieces), end - self.code_start
+        for bracket in _BRACKET.finditer(unread):
+            kind, closed, self.last_group = bracket.lastgroup, self.last_group, ""
+            if kind == "closer":
+                self.last_group = self.groups.pop() if len(self.groups) > 1 else "operand"
+            elif kind == "after_colon":
+                self.groups.append("block" if self.groups[-1] in ("block", "function_body") else "object")
+            else:
+                self.groups.append("function_body" if (kind, closed) == ("block", "function") else kind)
+        return self.last_group
+
     def expects_operand(self, position: int) -> bool:
+        """Whether an operand may start here, as it also may after ``if (a)`` or a block."""
         code = self.code_before(position)
+        if code.endswith((")", "}")):
+            return self.group_before(position) in ("head", "block")
         return not _ENDS_IN_OPERAND.search(code) or bool(_ENDS_IN_KEYWORD.search(code))
 
-    def opens_regex(self, start: int) -> bool:
-        """Whether ``/`` starts a regular expression, as it also does in ``if (a) /b/.test(c)``."""
-        return self.expects_operand(start) or bool(_REGEX_IN_USE.match(self.text, start))
+    @cached_property
+    def last_closing_tags(self) -> dict[str, int]:
+        return {tag[1]: tag.start() for tag in _CLOSING_TAG.finditer(self.text)}
 
     def opens_element(self, start: int) -> bool:
         """Whether ``<`` starts JSX, not a comparison or type parameters as in ``<T>(x: T)``."""
-        tag = self.markup and self.expects_operand(start) and _ELEMENT.match(self.text, start)
-        return bool(tag) and (not tag[2] or self.text.find(f"</{tag[1]}>", start) >= 0)
+        tag = self.markup and _ELEMENT.match(self.text, start)
+        if not tag or not self.expects_operand(start):
+            return False
+        return not tag[2] or self.last_closing_tags.get(tag[1], 0) > start
 
 
 def split_script(text: str, markup: bool) -> list[Piece]:

@@ -23,14 +23,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def stored_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the tables in sf0.001 and sf0.01.", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return stored_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def tables():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return stored_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

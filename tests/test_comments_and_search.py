@@ -13,7 +13,7 @@ from tests.support import rows, source_files, stored_rows, table
 
 # « and » enclose the comments that are to go.
 COMMENTED = [
-    ("a.js", "a = '//' «// b»\r\n/[/*]/.test(`/* ${c «/* d */»} //`) / e «/* f\n */» / g"),
+    ("a.js", "a = '//'; «// b»\r\n/[/*]/.test(`/* ${c «/* d */»} //`) / e «/* f\n */» / g"),
     ("b.tsx", "x = <a href='//' «/* b */»>it's // text {«/* c */»}</a>; «// d»"),
     ("c.ts", "#!/bin/env node\n«// a»\n«// b»\n\n \n\r\n\nf(((«/* open"),
     ("d.js", "«/**/» 'open // a\n// b"),
@@ -22,6 +22,10 @@ COMMENTED = [
     ("g.rs", "«//! a»\nfn f<'a>(s: &'a str) «// b»\n/* c /* d */ // e */ r#\"\"//\"# '\"' «/// f»"),
     ("h.py", "«# a»\n'''# ' b''' \"#\" x // 2 «# c's»\nr'\\'#' «#»"),
     ("i.py", ""),
+    ("m.js", "if (a) /[//]/.lastIndex; keep(); x = {} / 2; «// gone»"),
+    ("n.py", """x = f"{d["#"]}" + y «# a»\nf'{{{b:#x} {f"{c!r:{"#"}>4}"} #' rf"\\{d['#']}" «# e»\nif"{": «# f»"""),
+    ("o.py", 'f"{a} # b\n# c'),
+    ("p.rs", "/* " * 100 + "// keep\n" + "*/ // keep\n" * 99 + "*/ «// gone»"),
 ]
 
 # Per language, code that calls run(1) once and mentions run(2) only in comments and literals.
@@ -42,6 +46,15 @@ SNIPPETS = {
     "php": "<?php # run(2)\n$a = 'x\nrun(2)'; run (1);",
     "scala": "'a; \"\"\"run(2)\\\"\"\"; run (1)",
 }
+# Per language, literals that hold brackets, quotes and code of their own.
+NESTED = {
+    "python": """f"{run(2, ")")} {{" """,
+    "ruby": """a "#{run(2, ")")}", /[#(]run(2)\\/'/, %q(run(2) it's), b / c""",
+    "swift": """ "\\(run(2, ")"))" """ + "/* " * 100 + "*/ run(2) " * 99 + "*/",
+    "csharp": """ $"{run(2, ")")} {{" + $@"\\{a["}"]:'} "" (" """,
+    "php": """ "{$a[")"]} run(2)"; """,
+    "scala": """ s"${run(2, ")")} $a" """ + "/* " * 100 + "*/ run(2) " * 99 + "*/",
+}
 
 
 def test_comments_are_removed_and_skipped_files_listed(spark, tmp_path):
@@ -65,7 +78,8 @@ def test_comments_of_further_languages(spark, tmp_path):
 @pytest.fixture(scope="module")
 def corpus(spark):
     bindings = [{"entry_no": i, "lang": name, "file_extensions": [name]} for i, name in enumerate([*SNIPPETS, "prose"])]
-    files = [*((f"a.{name}", text) for name, text in SNIPPETS.items()), ("b.prose", "run(2)"), ("c.java", "run(2) {")]
+    files = [(f"a.{name}", f"{text}\n{NESTED.get(name, '')}") for name, text in SNIPPETS.items()]
+    files += [("b.prose", "run(2)"), ("c.java", "run(2) {")]
     return source_files(spark, files), table(spark, "language_bindings", bindings)
 
 

@@ -21,16 +21,22 @@ CALLS = [
     "function f(a = «g()») {} function* h() { yield («i()») } x = c ? «j()» : { k: 1 }",
     "««a()»\n  // why\n  .b()»\n«c()»\n;«[1].map(d)»\nx\n«é樫.e('🙂')»",
     "var E\n«(function (E) {})(E)»\n«async.map(a)»",
+    "if (a) /[(]/.lastIndex; «g()»; x = {} / 2; «h()»; while (b) /'/.source; {} /[)]/.flags; «i()»",
+    "x = function () {} / «a()» / 2; y = class {} / «b()» / 2; z = { c: {} / «d()» / 2 }; e: {} /[(]/.flags",
+    "«p.if(a)» / «b()» / 2; for await (c of d) /[(]/.flags; if (/* ) */ ')') /[(]/.flags; «e()»",
     "«1.5.toFixed()»; «'a'.at(0)»; «this.#p()»; «new class { m() {} }(1)»",
 ]
 TYPED_CALLS = [
     "«f<A<B>, C[]>(x)»; «new Map<string, () => void>()»; «a!.b!()»; i < «g<T>(y)»; a < b && c > (d)",
     "let v: { m(x: number): void } = «h(z as T)»; interface I { n(): void; new (a): I }",
     "abstract class A { abstract m(): void; o(a: string): void\n @«dec()» p<T>(@«inj()» q: T) {} }",
+    "«g(«f<A<B<C<D<E>>>>>(x)», «h<T>(y)»)»; «f(a < b, c = d > (e))»; «f(a < b, c >= (d))»",
+    "function f<T = U>(a) {} o = { m<T, U = V>(b) {}, n: (c): A<B>=> «d()» }",
     "type F = import('m').T; type G = <T>(x: T) => T; x = <T>«(y).z()»; «f<A<B<C<D<E<F>>>>>>()»",
 ]
 MARKUP_CALLS = [
     "return <A b='c()' d={«e()»} {...«f()»}>don't g() // {«h(<i>:(</i>)»}<><B /></></A>",
+    "return <b>(x) {«c()»}</b >",
     "const id = <T,>(x: T) => «j(x)»; let k: <T>(x: T) => T; y = <L<T> m={«n()»} />; a < «o()»",
 ]
 ASSIGNMENTS = [
@@ -38,6 +44,8 @@ ASSIGNMENTS = [
     "for (let «i = 0», «n = 2»; i < n; «i = i + 1») {} while ((«m = next()») !== null) {}",
     "«[a, b = 1] = [b, «c = 2»]»; («{ d = 1 } = e»); «f(x).y[«z = 1»] = { k: «v = 3» }»",
     "function f(a = 1, { b = «c = 2» } = {}) {} «g = (h = 1) => «i = 2»»; for (const { j = 1 } of k) {}",
+    "for (var «i = 0» in o) {} for (var «j = a ? b in c : d»; ; ) {} «k = l in m»; n >>>= 1",
+    "const «lo = x < 0», «hi = x > (n - 1)»; «f = [x => x < 0, y => y >= 0]»; «g = a < b», c >= d",
     "class A { x = 1; static y = () => «this.z = 2»\n w = 3 }",
     "c ? «a = 1» : «b = d ? e ? 1 : 2 : 3»; f(«g = 1», h); «i = 1» /* x */ ; «j = 'é'» // y",
     "let «a = b\n  .c» \n«d = e +\n f»\n«g = h\n  ? 1\n  : 2»\n«i = j»\n++k\n«l = m\n(n)»\n«o = p.default»\nq()",
@@ -48,6 +56,8 @@ TYPED_ASSIGNMENTS = [
     "const «a: Map<K, V> = new Map<K, V>()», «b: () => void = c as D<E, F>»; type T<U = V> = W",
     "«f = async (x: number = 1): Promise<A> => x»; enum E { A = 1 } let «g = [] as const»\nh()",
     "«k = function (): void {}»; class A<T = U> { p?: B<C, D> = 1; constructor(private q = 2) {} }",
+    "const «a: Array<T>= x»; let «m: Map<string,Array<number>>=new Map()», «n: A<B> | C<D>=1»; type E<F>= G",
+    "function f(a: B<C>= d) {} class E { f: G<H>= i }",
     "«r = (x = 1): (() => void) => {}»; «s = c ? («t = 1») : u => u»; «v! = a >\n b»",
 ]
 FUNCTIONS = [
@@ -82,6 +92,9 @@ EXAMPLES = [
         ("function", "ts", TYPED_FUNCTIONS),
         ("function", "js", ["«function a() {" + "\n" * 298 + "}» function b() {«function c() {}»" + "\n" * 299 + "}"]),
         ("if", "js ts", IFS),
+        ("call", "ts", ["«g(«f" + "<A" * depth + ">" * depth + "(x)», «h<T>(y)»)»" for depth in (10, 50, 200)]),
+        ("call", "js ts", ["a: " * 50 + "{ «g()» }", "switch (a) { default: " + "b: " * 50 + "{ «g()» } }"]),
+        ("function", "js ts", ["a: " * 50 + "{ «function g() {}» }"]),
         ("if", "js", ["«if (a) {} else " * 400 + "{}" + "»" * 400]),
         ("call", "js", ["«f(" * 300 + ")»" * 300, "«" * 300 + "a" + ".b()»" * 300, "«f()»+" * 20_000 + "1"]),
     ]
