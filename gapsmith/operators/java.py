@@ -14,6 +14,7 @@ from gapsmith.functions.arrays import let, once, or_empty, record
 from gapsmith.functions.text import WHITE_SPACE, range_text, squeeze, utf8_text
 from gapsmith.operators.languages import file_status
 from gapsmith.syntax import java, literals
+from gapsmith.syntax.erasure import erased
 
 PACKAGE = ("repo_id", "package_name")
 CLASS_KEY = ("file_id", "class_no")
@@ -255,7 +256,7 @@ def declarations(files: DataFrame) -> DataFrame:
 
 def _with_comment_free_body(parsed: DataFrame) -> DataFrame:
     text = utf8_text(F.col("file_bytes"))
-    body = F.aggregate("found", text, lambda rest, comment: F.replace(rest, comment))
+    body = erased(text, F.col("found"))
     found = once(found=literals.comments(literals.pieces(text, "java")))
     return parsed.select("*", found).withColumns({"comments": F.array_size("found"), "file_body": body})
 

@@ -1,21 +1,19 @@
 """Calls and inheritance between the Java classes of one package, resolved by name."""
 
+import heapq
 from collections import defaultdict
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.operators.java import CLASS_KEY, METHOD_KEY, PACKAGE
-from gapsmith.operators.skew import salted_join, tiled_join, with_group_size
-from gapsmith.session import checkpointed, checkpointed_with
+from gapsmith.operators.skew import lookup_join, salted_join, tiled_join, with_group_size
+from gapsmith.session import checkpointed, checkpointed_with, staged, work_folder
+from gapsmith.sources.store import ChangeLog
 
 METHOD_NAME = (*PACKAGE, "method_name")
 
-# A package with at most this many distinct calls is searched within one task.
-LOCAL_CALL_LIMIT = 100_000
-
 
 def methods_with_tests(methods: DataFrame) -> DataFrame:
     """Each method that is no test, paired with every test of its package that calls its name."""
@@ -33,68 +31,85 @@ def methods_with_tests(methods: DataFrame) -> DataFrame:
     return pairs.select(*test_key, *METHOD_KEY, "test_name", "method_name", "calls")
 
 
-def _breadth_first(calls: list[dict]) -> list[tuple[str, int]]:
+def _nearest(calls: list[dict], entries: list[dict]) -> list[tuple[str, int]]:
+    """The fewest calls to each name that the ``entries``, which have distances of their own, lead to."""
     callees = defaultdict(list)
     for call in calls:
-        callees[call["caller"]].append(call["callee"])
-    distances, queue = {None: 0}, [None]
-    for caller in queue:
-        for callee in callees[caller]:
-            if callee not in distances:
-                distances[callee] = distances[caller] + 1
-                queue.append(callee)
-    return list(distances.items())[1:]
-
-
-def _distances_in_small_packages(calls: DataFrame) -> DataFrame:
-    @F.arrow_udf("array<struct<method_name: string, distance: int>>")
-    def searched(packages: pa.Array) -> pa.Array:
-        found = pa.list_(pa.struct({"method_name": pa.string(), "distance": pa.int32()}))
-        return pa.array([_breadth_first(package.as_py()) for package in packages], found)
-
+        callees[call["method_name"]].append(call["callee"])
+    distances, queue = {}, sorted((entry["distance"], entry["method_name"]) for entry in entries)
+    while queue:
+        distance, name = heapq.heappop(queue)
+        if name not in distances:
+            distances[name] = distance
+            for callee in callees[name]:
+                heapq.heappush(queue, (distance + 1, callee))
+    return list(distances.items())
+
+
+def _call_blocks(methods: DataFrame, calls_per_block: int) -> DataFrame:
+    """The distinct ``calls`` between names, in blocks of whole files of one package."""
+    calls = methods.select("file_id", *METHOD_NAME, F.explode(F.array_distinct("invocations")).alias("callee"))
+    block = F.pmod(F.xxhash64("file_id"), F.ceil(F.col("size") / calls_per_block))
     return (
-        calls.groupBy(*PACKAGE)
-        .agg(F.collect_list(F.struct("caller", "callee")).alias("calls"))
-        .select(*PACKAGE, F.inline(searched("calls")))
+        with_group_size(calls, PACKAGE, ["file_id"], "size")
+        .groupBy(*PACKAGE, block.alias("block"))
+        .agg(F.collect_set(F.struct("method_name", "callee")).alias("calls"))
     )
 
 
-def _distances_level_by_level(calls: DataFrame) -> list[DataFrame]:
-    """A breadth-first search by joins, one table per distance.
+def _name_distances(tested: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The fewest calls from a test to each name, given the ``tested`` names that tests call themselves.
 
-    Each pass merges the names that it reaches into the null caller and drops the calls that lead
-    to them, so the graph shrinks as the search goes on.
+    A pass searches every block that has news to its very end, and hands on only the names whose
+    distance fell. So the passes count how often a chain changes block, not how long it is.
     """
-    levels = []
-    while not calls.where(F.isnull("caller")).isEmpty():
-        reached = calls.where(F.isnull("caller")).select(*PACKAGE, "callee").distinct()
-        levels.append(reached.toDF(*METHOD_NAME).withColumn("distance", F.lit(len(levels) + 1)))
-        open_calls = salted_join(calls, reached, [*PACKAGE, "callee"], ["caller"], "left_anti")
-        merged = reached.toDF(*PACKAGE, "caller").withColumn("is_merged", F.lit(True))
-        marked = salted_join(open_calls, merged, [*PACKAGE, "caller"], ["callee"])
-        caller = F.when(F.isnull("is_merged"), F.col("caller")).alias("caller")
-        calls = checkpointed(marked.select(*PACKAGE, caller, "callee"))
-    return levels
-
-
-def distances_from_tests(methods: DataFrame, local_limit: int = LOCAL_CALL_LIMIT) -> DataFrame:
+
+    @F.arrow_udf("array<struct<method_name: string, distance: int>>")
+    def searched(calls: pa.Array, entries: pa.Array) -> pa.Array:
+        found = pa.list_(pa.struct({"method_name": pa.string(), "distance": pa.int32()}))
+        return pa.array([_nearest(own.as_py(), given.as_py()) for own, given in zip(calls, entries)], found)
+
+    def shortest(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(*METHOD_NAME).agg(F.min("distance").alias(name))
+
+    spark, block_key = tested.sparkSession, [*PACKAGE, "block"]
+    callers = blocks.select(*block_key, F.explode(F.array_distinct("calls.method_name")).alias("method_name"))
+    news = tested.withColumns({"distance": F.lit(1), "found_in": F.lit(-1).cast("long")})
+    log = ChangeLog(spark, work_folder(spark, "distances"), news.schema)
+    while True:
+        log.append(news)
+        entries, count = checkpointed_with(
+            callers.join(log.rows(log.parts()[-1:]), list(METHOD_NAME))
+            .where(F.col("block") != F.col("found_in"))
+            .groupBy(*block_key)
+            .agg(F.collect_list(F.struct("method_name", "distance")).alias("entries")),
+            F.count("*"),
+        )
+        if not count:
+            return shortest(log.rows(), "distance")
+        news = (
+            lookup_join(blocks, entries, block_key, block_key, "inner")
+            .select(*block_key, F.inline(searched("calls", "entries")))
+            .groupBy(*METHOD_NAME)
+            .agg(F.min("distance").alias("distance"), F.min_by("block", "distance").alias("found_in"))
+            .join(shortest(log.rows(), "known"), list(METHOD_NAME), "left")
+            .where(F.isnull("known") | (F.col("distance") < F.col("known")))
+            .drop("known")
+        )
+
+
+def distances_from_tests(methods: DataFrame, calls_per_block: int = 100_000) -> DataFrame:
     """Each method with the fewest calls that lead to it from a test; null if none do.
 
-    All namesakes are called together, so the graph has one node per name, and one more, the null
-    caller, for all the tests of a package. Packages above ``local_limit`` are searched by joins.
+    All namesakes are called together, so the graph has one node per name. Every package is dealt
+    into as many blocks of about ``calls_per_block`` as it needs, and no task holds more than one.
     """
     methods = checkpointed(methods)
-    caller = F.when(~F.col("is_test"), F.col("method_name")).alias("caller")
-    calls = methods.select(*PACKAGE, caller, F.explode("invocations").alias("callee")).distinct()
-    calls = checkpointed(with_group_size(calls, PACKAGE, ["caller", "callee"], "size"))
-    is_small = F.col("size") <= local_limit
-    distances = reduce(
-        DataFrame.unionByName,
-        _distances_level_by_level(calls.where(~is_small)),
-        _distances_in_small_packages(calls.where(is_small)),
-    )
+    tested = methods.where("is_test").select(*PACKAGE, F.explode("invocations").alias("method_name")).distinct()
+    blocks = staged(_call_blocks(methods.where(~F.col("is_test")), calls_per_block), "calls")
     distance = F.when(F.col("is_test"), 0).otherwise(F.col("distance")).alias("distance")
-    return salted_join(methods, distances, METHOD_NAME, METHOD_KEY).select(*METHOD_KEY, "method_name", distance)
+    reached = salted_join(methods, _name_distances(tested, blocks), METHOD_NAME, METHOD_KEY)
+    return reached.select(*METHOD_KEY, "method_name", distance)
 
 
 def _chain(top: Column, depth: Column, methods: Column, root_name: Column) -> list[Column]:

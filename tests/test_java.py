@@ -1,11 +1,16 @@
 """Classes, members and calls in Java files, and the graphs between them."""
 
+import random
+import timeit
+from functools import reduce
+
 import pytest
 
 from gapsmith.operators import java, java_graph
 from gapsmith.plans.corpus import extract_java_classes
 from gapsmith.session import checkpointed
 from gapsmith.sources.store import read_published
+from gapsmith.syntax.erasure import erase
 from tests.support import rows, source_files, token_soup
 
 SHOP = '''// a
@@ -129,6 +134,59 @@ def test_facts_per_file(corpus):
     assert values(java.inventory(corpus)) == [(1, 6, 4, 2, 3, 2, 1)]
 
 
+@pytest.mark.parametrize("depth", [5, 50])
+def test_type_arguments_of_any_depth(spark, depth):
+    deep = "A<" * depth + "E" + ">" * depth
+    text = f"class K<U extends {deep}> {{ <T extends {deep}> List<T> m(T t) {{ a.<{deep}>b(i < j); }} {deep} f, g; }}"
+    files = source_files(spark, [("K.java", text)])
+    assert values(java.methods(files), "method_name", "return_type", "is_constructor") == [("m", "List<T>", False)]
+    assert values(java.fields(files), "field_type", "var_name") == [(deep, "f")]
+    assert values(java.invocations(files), "called_name") == [("b",)]
+
+
+def test_members_among_other_kinds_of_types(spark):
+    text = """
+    interface Shape { double area(); default void draw() { paint(); } }
+    enum Unit { CM(1) { int scale() { return 2; } }, M(100); Unit(int f) {} }
+    record Point(int x) { Point { check(x); } int twice() { return 2 * x; } }
+    sealed class Box permits Crate {
+        static { load(); }
+        static final int[][] GRID = {{1}, {2}};
+        Comparator<Box> order = (a, b) -> a.size < b.size ? -1 : 1;
+        class Lid { void open() {} }
+        <T> Box(T... items) throws Full { this(); }
+        int[] sides()[] { return switch (kind()) { case 1 -> flat(); default -> null; }; }
+        @Test(timeout = 1) void opens() { for (var lid : lids()) lid.open(); }
+    }"""
+    files = source_files(spark, [("Box.java", text.replace("\n", "\r\n"))])
+    assert values(java.classes(files), "class_name", "modifiers") == [("Box", "sealed")]
+    assert values(java.fields(files), "var_name", "field_type") == [("GRID", "int[][]"), ("order", "Comparator<Box>")]
+    assert values(java.methods(files), "method_no", "method_name", "parameters", "is_constructor", "is_test") == [
+        (1, "Box", "(T... items)", True, False),
+        (2, "sides", "()", False, False),
+        (3, "opens", "()", False, True),
+    ]
+    called = values(java.invocations(files), "method_no", "called_name")
+    assert called == [(2, "flat"), (2, "kind"), (3, "lids"), (3, "open")]
+
+
+def test_comments_are_erased_as_if_one_after_another():
+    pick = random.Random(1)
+    for _ in range(5000):
+        text = "".join(pick.choices(["/", "/", "//", "/*", "*/", "*", "a", "b", "\n"], k=pick.randrange(40)))
+        comments = ["/" + "".join(pick.choices("//*ab\n", k=pick.randrange(1, 4))) for _ in range(pick.randrange(12))]
+        assert erase(text, comments) == reduce(lambda rest, comment: rest.replace(comment, ""), comments, text)
+
+
+def test_erasing_takes_time_in_proportion_to_the_file():
+    def seconds(count):
+        comments = [f"// note {number}" for number in range(count)]
+        text = "".join(f"int field = compute(1, 2); {comment}\n" for comment in comments)
+        return min(timeit.repeat(lambda: erase(text, comments), number=1, repeat=3))
+
+    assert seconds(32_000) < 24 * seconds(4_000)
+
+
 def test_no_text_fails_the_job(spark):
     words = "a a a a b ; ; , . = < > @ new class enum record extends implements static sealed throws \x01".split()
     files = source_files(spark, [("A.java", f"class A {{ {text} }} {text}") for text in token_soup(words, 1500)])
@@ -169,12 +227,24 @@ def test_methods_are_paired_with_the_tests_that_call_their_name(methods):
     assert found == [("t", 1, 1, 2), ("t", 1, 5, 2), ("u", 1, 3, 1)]
 
 
-@pytest.mark.parametrize("local_limit", [java_graph.LOCAL_CALL_LIMIT, 0])
-def test_distances_are_the_same_in_one_task_and_by_joins(methods, local_limit):
-    found = rows(java_graph.distances_from_tests(methods, local_limit).orderBy("file_id", "method_no"))
+@pytest.mark.parametrize("calls_per_block", [100_000, 1])
+def test_distances_are_the_same_for_any_size_of_block(methods, calls_per_block):
+    found = rows(java_graph.distances_from_tests(methods, calls_per_block).orderBy("file_id", "method_no"))
     assert [row["distance"] for row in found] == [0, 0, 1, 2, 1, 2, 1, 3, None, None]
 
 
+def test_a_long_chain_through_a_large_package(spark):
+    """240,000 methods in six files call one another in a row, with one short cut from the first file to the fifth."""
+    methods = spark.range(240_000).selectExpr(
+        "id div 40000 AS file_id",
+        *("1 AS class_no", "int(id) AS method_no", "1L AS repo_id", "'p' AS package_name", "id = 0 AS is_test"),
+        "concat('m', id) AS method_name",
+        "array(concat('m', id + 1), if(id = 10, 'm160000', 'log')) AS invocations",
+    )
+    found = java_graph.distances_from_tests(methods)
+    assert found.where("distance = if(method_no < 160000, method_no, method_no - 160000 + 11)").count() == 240_000
+
+
 def test_ancestry_follows_long_chains_and_stops_at_cycles(spark):
     chain = "".join(
         f"class C{i} extends C{i - 1 if i else 'Missing'}<T> {{ C{i}() {{}} void m() {{}} }}" for i in range(21)
