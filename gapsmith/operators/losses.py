@@ -59,28 +59,50 @@ def best_epochs(epochs: DataFrame) -> DataFrame:
     )
 
 
-def run_status(steps: DataFrame, recent_steps: int = 20) -> DataFrame:
-    """Per run, how far its ``current_steps`` have come, its recent loss and whether it diverged.
+def advanced_runs(runs: DataFrame, steps: DataFrame, replaced: DataFrame, recent_steps: int = 20) -> DataFrame:
+    """The summaries of ``runs`` after some current ``steps`` have arrived, in place of the ``replaced`` ones.
 
-    Spark keeps only the newest steps of each partition before it shuffles for the ranking, so a
-    long run never meets in one task.
+    A summary counts a run's ``steps`` and ``diverged_steps`` and lists its ``recent`` ones, newest first.
+    Spark keeps only the newest steps of each partition before it shuffles for the ranking, so a long
+    run never meets in one task.
     """
-    loss = F.col("loss")
+
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("run_id", F.lit(sign), F.when(~_is_finite(F.col("loss")), sign).otherwise(0))
+
+    place = ["run_id", "epoch_no", "step_no"]
     newest_first = Window.partitionBy("run_id").orderBy(F.desc("epoch_no"), F.desc("step_no"))
     recent = (
-        steps.withColumn("age", F.row_number().over(newest_first))
+        runs.select("run_id", F.inline("recent"))
+        .join(steps, place, "left_anti")
+        .unionByName(steps.select(*place, "loss"))
+        .withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= recent_steps)
         .groupBy("run_id")
-        .agg(
-            F.min_by("epoch_no", "age").alias("last_epoch"),
-            F.min_by("step_no", "age").alias("last_step"),
-            F.avg(F.when(_is_finite(loss), loss)).alias("recent_loss"),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct("epoch_no", "step_no", "loss")), asc=False).alias("recent"))
     )
-    totals = steps.groupBy("run_id").agg(
-        F.count("*").alias("steps"), (F.count_if(~_is_finite(loss)) > 0).alias("diverged")
+    return (
+        runs.select("run_id", "steps", "diverged_steps")
+        .union(counted(steps, 1))
+        .union(counted(replaced, -1))
+        .groupBy("run_id")
+        .agg(F.sum("steps").alias("steps"), F.sum("diverged_steps").alias("diverged_steps"))
+        .join(recent, "run_id")
+    )
+
+
+def run_status(runs: DataFrame) -> DataFrame:
+    """Per summary of ``advanced_runs``: how far the run has come, its recent loss and whether it diverged."""
+    last, losses = F.col("recent")[0], F.filter("recent.loss", _is_finite)
+    mean = F.try_divide(F.aggregate(losses, F.lit(0.0), lambda total, loss: total + loss), F.array_size(losses))
+    return runs.select(
+        "run_id",
+        "steps",
+        last.epoch_no.alias("last_epoch"),
+        last.step_no.alias("last_step"),
+        mean.alias("recent_loss"),
+        (F.col("diverged_steps") > 0).alias("diverged"),
     )
-    return totals.join(recent, "run_id").select("run_id", "steps", "last_epoch", "last_step", "recent_loss", "diverged")
 
 
 def evaluation_texts(log: DataFrame, vocabulary: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gapsmith.sources.buckets import SHORT_PAGES, in_buckets, in_buckets_of
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -31,7 +33,7 @@ class FileFormat:
         return spark.read.load(paths, self.name, schema, recursiveFileLookup=True, **self.options)
 
 
-PARQUET = FileFormat("parquet")
+PARQUET, BUCKETED_PARQUET = FileFormat("parquet"), FileFormat("parquet", SHORT_PAGES)
 
 
 class Part(NamedTuple):
@@ -130,9 +132,12 @@ class ChangeLog:
 
     def rows(self, parts: list[Part] | None = None) -> DataFrame:
         """The rows of all loads, or of the given ``parts``, each with its ``load_no``."""
+        return self._read(parts, "load_no int")
+
+    def _read(self, parts: list[Part] | None, added: str) -> DataFrame:
         schema = StructType.fromDDL(self.schema) if isinstance(self.schema, str) else self.schema
         paths = [part.path for part in (self.parts() if parts is None else parts)]
-        stored = PARQUET.read(self.spark, paths, StructType(list(schema)).add("load_no", "integer"))
+        stored = PARQUET.read(self.spark, paths, StructType([*schema, *StructType.fromDDL(added)]))
         return stored if paths else stored.where(F.lit(False))
 
 
@@ -158,6 +163,20 @@ class KeyedLog(ChangeLog):
             self._write(self.current(), _next_part(parts, self.folder, "snapshot"))
         self.append(rows, label)
 
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        BUCKETED_PARQUET.write(in_buckets(rows.withColumn("load_no", F.lit(part.number)), self.keys), part.path)
+
+    def look_up(self, wanted: DataFrame, parts: list[Part] | None = None) -> DataFrame:
+        """The ``current`` rows for the keys in ``wanted``, from all or some ``parts``. Only their buckets are read."""
+        nearby = self._read(parts, "load_no int, bucket int").where(in_buckets_of(wanted, self.keys)).drop("bucket")
+        return self.current(nearby.join(wanted.select(*self.keys).distinct(), list(self.keys), "left_semi"))
+
+    def last_change(self) -> tuple[DataFrame, DataFrame]:
+        """The rows of the last load, and the rows that they replaced."""
+        *earlier, last = self.parts()
+        stored = self.rows([last]).drop("load_no")
+        return stored, self.look_up(stored, earlier)
+
     def current(self, rows: DataFrame | None = None) -> DataFrame:
         """The row that counts for each key, in the whole log or among some of its ``rows``."""
         rows = self.rows() if rows is None else rows

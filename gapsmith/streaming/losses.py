@@ -4,37 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gapsmith.operators.losses import STEP_KEY, current_steps, run_status
-from gapsmith.operators.skew import lookup_join
+from gapsmith.operators.losses import STEP_KEY, advanced_runs, current_steps, run_status
 from gapsmith.session import checkpointed
 from gapsmith.streaming.job import StreamJob, each_batch
 
 _STEP_SCHEMA = "run_id bigint, epoch_no int, phase string, step_no int, loss double"
-_STATUS_SCHEMA = "run_id bigint, steps bigint, last_epoch int, last_step int, recent_loss double, diverged boolean"
+_RUN_SCHEMA = """
+    run_id bigint, steps bigint, diverged_steps bigint,
+    recent array<struct<epoch_no: int, step_no: int, loss: double>>"""
 
 
 class LossMonitor(StreamJob):
-    """Keeps the current loss of each training step in ``steps``, and each run's ``status``.
+    """Keeps the current loss of each training step in ``steps``, and a summary of each run in ``runs``.
 
-    A restarted run may replace any of its steps, even the one at which it diverged, so the status
-    of the runs that a batch touches is worked out afresh from their stored steps.
+    A restarted run may replace any of its steps, even the one at which it diverged. A batch
+    looks up only the steps that it replaces and the summaries of its own runs, however long they are.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.steps = self.keyed_log("steps", _STEP_SCHEMA, STEP_KEY)
-        self.status = self.keyed_log("status", _STATUS_SCHEMA, ["run_id"])
+        self.runs = self.keyed_log("runs", _RUN_SCHEMA, ["run_id"])
 
     def _store(self, touched: DataFrame, label: str) -> None:
-        touched = checkpointed(touched)
-        self.steps.upsert(touched, label)
-        runs = touched.select("run_id").distinct()
-        history = lookup_join(self.steps.rows(), runs, ["run_id"], ["step_no"], "left_semi")
-        self.status.upsert(run_status(self.steps.current(history)), label)
+        self.steps.upsert(checkpointed(touched), label)
+        steps, replaced = self.steps.last_change()
+        self.runs.upsert(advanced_runs(self.runs.look_up(steps), steps, replaced), label)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         steps = current_steps(stream.where(F.col("phase") == "train"))
-        return {"status": each_batch(steps, self._store, self.status)}
+        return {"runs": each_batch(steps, self._store, self.runs)}
 
     def result(self) -> DataFrame:
-        return self.status.current()
+        return run_status(self.runs.current())

@@ -1,5 +1,7 @@
 """Streaming jobs over the predictions of a running evaluation."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from gapsmith.functions.text import or_blank
 from gapsmith.operators.cache import PAIR
 from gapsmith.operators.scores import score
-from gapsmith.session import checkpointed
+from gapsmith.session import checkpointed, work_folder
+from gapsmith.sources.buckets import in_buckets, in_buckets_of
+from gapsmith.sources.store import BUCKETED_PARQUET, publish
 from gapsmith.streaming.job import StreamJob, add_to_totals, each_batch, first_arrivals, totals
 
 _SCORE_SCHEMA = "problem_id bigint, config_id bigint, ext string, is_correct boolean"
@@ -21,7 +25,8 @@ class AccuracyBoard(StreamJob):
     """Keeps the accuracy per configuration and extension in ``board``.
 
     The stream's state holds the current prediction of each pair. When a batch touches a pair, the
-    score that was stored for it is taken off the board and its current score is put on.
+    score that was stored for it is taken off the board and its current score is put on. A batch
+    reads only the buckets of its own problems and scores.
     """
 
     def __init__(self, spark: SparkSession, output: str, dataset: DataFrame, configs: DataFrame):
@@ -30,16 +35,21 @@ class AccuracyBoard(StreamJob):
         self.scores = self.keyed_log("scores", _SCORE_SCHEMA, PAIR)
         self.board = self.log("board", _BOARD_SCHEMA)
 
+    @cached_property
+    def problems(self) -> DataFrame:
+        """What scoring needs of the dataset, stored by bucket."""
+        truths = in_buckets(self.dataset.select("problem_id", "import_filepath", "middle"), ["problem_id"])
+        return publish(truths, work_folder(self.spark, "truths"), BUCKETED_PARQUET)
+
     def _store(self, touched: DataFrame, label: str) -> None:
         def counted(scores: DataFrame, sign: int) -> DataFrame:
             correct = F.col("is_correct").cast("int") * sign
             return scores.select("config_id", "ext", F.lit(sign).alias("scored"), correct.alias("correct"))
 
-        scored = score(checkpointed(touched), self.dataset, self.configs)
+        touched = checkpointed(touched)
+        scored = score(touched, self.problems.where(in_buckets_of(touched, ["problem_id"])), self.configs)
         self.scores.upsert(scored.select(*PAIR, "ext", "is_correct"), label)
-        *earlier, this_batch = self.scores.parts()
-        current = self.scores.rows([this_batch])
-        replaced = self.scores.current(self.scores.rows(earlier).join(current, list(PAIR), "left_semi"))
+        current, replaced = self.scores.last_change()
         add_to_totals(self.board, counted(current, 1).union(counted(replaced, -1)), ["config_id", "ext"], label)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:

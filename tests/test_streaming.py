@@ -11,7 +11,7 @@ from gapsmith.streaming.job import replay
 from gapsmith.streaming.losses import LossMonitor
 from gapsmith.streaming.mappings import DatapointBuild, PairIngest
 from gapsmith.streaming.predictions import AccuracyBoard, CompletionProgress
-from tests.support import assert_same_rows, rows, sql_rows
+from tests.support import assert_same_rows, config_row, rows, sql_rows, table
 
 
 @pytest.fixture
@@ -76,3 +76,44 @@ def test_loss_monitor(spark, odd_tables, resumed, tmp_path):
     assert_same_rows(
         resumed(LossMonitor(spark, str(tmp_path)), "loss_steps"), sql_rows(odd_tables, "stream_loss_monitor")
     )
+
+
+def bytes_read_by(spark, action):
+    """How many bytes Spark reads from files during ``action``."""
+
+    def so_far():
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    # Vectored reads are not counted, so they are turned off meanwhile.
+    spark.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    before = so_far()
+    action()
+    spark.conf.unset("parquet.hadoop.vectored.io.enabled")
+    return so_far() - before
+
+
+def stored_bytes(folder):
+    return sum(file.stat().st_size for file in folder.rglob("*.parquet"))
+
+
+def test_one_prediction_reads_few_of_the_stored_scores(spark, tmp_path):
+    columns = "xxhash64(id) AS problem_id", "'a.ts' AS import_filepath", "'x' AS middle"
+    problems = spark.range(600_000).selectExpr(*columns)
+    answers = problems.selectExpr("problem_id", "1L AS config_id", "'x' AS predicted_code")
+    job = AccuracyBoard(spark, str(tmp_path), problems, table(spark, "model_configs", [config_row(1)]))
+    job._store(answers, "batch-0")
+    retry = answers.limit(1).replace("x", "wrong")
+    assert bytes_read_by(spark, lambda: job._store(retry, "batch-1")) < stored_bytes(tmp_path / "scores") / 4
+    assert rows(job.result().select("scored", "correct")) == [{"scored": 600_000, "correct": 599_999}]
+
+
+def test_one_step_reads_few_of_the_stored_steps_of_its_run(spark, tmp_path):
+    def steps(first, end, loss):
+        fixed = "1L AS run_id", "0 AS epoch_no", "'train' AS phase"
+        return spark.range(first, end).selectExpr(*fixed, "int(id) AS step_no", f"double({loss}) AS loss")
+
+    job = LossMonitor(spark, str(tmp_path))
+    job._store(steps(0, 600_000, "if(id = 7, double('NaN'), id)"), "batch-0")
+    assert job.result().first().diverged
+    assert bytes_read_by(spark, lambda: job._store(steps(7, 8, 1), "batch-1")) < stored_bytes(tmp_path / "steps") / 4
+    assert tuple(job.result().first()) == (1, 600_000, 0, 599_999, 599_989.5, False)
