@@ -1,15 +1,19 @@
 """Inputs as other tools deliver them: CSV files, JSON files or a folder of checkouts."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from gapsmith.functions.clock import in_utc
+from gapsmith.functions.arrays import once
 from gapsmith.functions.hashing import fingerprint
+from gapsmith.functions.text import utf8_text
+from gapsmith.session import checkpointed
 from gapsmith.sources.csv import CsvRecords, read_csv
+from gapsmith.sources.files import read_files
 from gapsmith.sources.schemas import MAPPING_COLUMNS, PROBLEM_COLUMNS, SCHEMAS
-from gapsmith.sources.store import list_paths
 from gapsmith.sources.tables import require_columns
 
 # The column names that mapping and evaluation tools write, and the names that they have here.
@@ -32,7 +36,7 @@ COLUMN_ALIASES = {
 _PREDICTION_FILE = """
     repo_url string, commit string, `import filepath` string, `import name` string, prefix string,
     ground_truth string, suffix string, strategy string, `llm-predicted_code` string,
-    kwargs struct<model: string, temperature: double, max_tokens: int, top_p: double>"""
+    kwargs struct<model: string, temperature: double, max_tokens: int, top_p: double>, unreadable string"""
 
 
 def with_content_id(rows: DataFrame, name: str, content: Sequence[str]) -> DataFrame:
@@ -77,23 +81,41 @@ def read_problems_table(spark: SparkSession, path: str) -> DataFrame:
     return with_content_id(rows, "problem_id", PROBLEM_COLUMNS)
 
 
-def read_prediction_files(spark: SparkSession, folder: str, configs: DataFrame) -> DataFrame:
-    """A cache with one JSON file per problem and model, as a ``predictions`` table.
+class SavedPredictions(NamedTuple):
+    """A ``predictions`` table, and how many files gave no row for it."""
 
-    Each file holds its problem, so it gets the id that the same problem gets when a dataset without
-    ids is read. Unreadable files, and files whose settings match none of ``configs``, are left out.
+    rows: DataFrame
+    unreadable: int
+    unmatched: int
+
+
+def read_prediction_files(spark: SparkSession, folder: str, dataset: DataFrame, configs: DataFrame) -> SavedPredictions:
+    """A cache with one JSON file per problem and model, each holding its problem and its settings.
+
+    A file is unmatched unless ``dataset`` has that problem and ``configs`` those settings.
     """
-    records = spark.read.json(folder, _PREDICTION_FILE, multiLine=True, recursiveFileLookup=True, mode="DROPMALFORMED")
-    named = records.withColumnsRenamed({**COLUMN_ALIASES, "ground_truth": "middle"})
-    saved = with_content_id(named, "problem_id", PROBLEM_COLUMNS).select(
-        F.xxhash64("_metadata.file_path", "_metadata.file_modification_time").alias("prediction_id"),
-        "problem_id",
-        "predicted_code",
-        in_utc(F.col("_metadata.file_modification_time")).alias("saved_at"),
-        "kwargs",
+    options, record = {"columnNameOfCorruptRecord": "unreadable"}, F.col("record")
+    files = (
+        read_files(spark, folder, r"\.json\z")
+        .select("*", once(record=F.from_json(utf8_text(F.col("content")), _PREDICTION_FILE, options)))
+        .select("path", "modified_at", "record.*", (record.isNull() | record.unreadable.isNotNull()).alias("is_broken"))
+        .withColumnsRenamed({**COLUMN_ALIASES, "ground_truth": "middle"})
     )
+    content = fingerprint(*PROBLEM_COLUMNS).alias("content")
     settings = F.struct(F.col("model_name").alias("model"), "temperature", "max_tokens", "top_p")
-    return saved.join(configs.select("config_id", settings.alias("kwargs")), "kwargs").drop("kwargs")
+    saved = checkpointed(
+        files.select(
+            F.xxhash64("path", "modified_at").alias("file_id"),
+            F.col("modified_at").alias("saved_at"),
+            *(content, "kwargs", "predicted_code", "is_broken"),
+        )
+        .join(dataset.groupBy(content).agg(F.min("problem_id").alias("problem_id")), "content", "left")
+        .join(configs.select("config_id", settings.alias("kwargs")), "kwargs", "left")
+    )
+    is_broken, is_matched = F.col("is_broken"), F.isnotnull("problem_id") & F.isnotnull("config_id")
+    rows = saved.where(~is_broken & is_matched).withColumn("prediction_id", F.xxhash64("file_id", "config_id"))
+    counts = saved.agg(F.count_if(is_broken), F.count_if(~is_broken & ~is_matched)).first()
+    return SavedPredictions(rows.select(StructType.fromDDL(SCHEMAS["predictions"]).names), *counts)
 
 
 def read_bindings_json(spark: SparkSession, path: str) -> DataFrame:
@@ -109,13 +131,9 @@ def read_bindings_json(spark: SparkSession, path: str) -> DataFrame:
 def read_source_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Whole files as a ``source_files`` table; each subfolder of ``folder`` is one repository.
 
-    Ids are hashes of the paths. As everywhere in Spark, empty files and names that start with a
-    dot or an underscore are not listed, and a file that cannot be opened is passed over.
+    Ids are hashes of the paths. Every file gives a row, with null bytes if it cannot be read.
     """
-    files = spark.read.load(
-        folder, "binaryFile", recursiveFileLookup=True, ignoreCorruptFiles=True, ignoreMissingFiles=True
-    )
-    relative = F.substr("path", F.lit(len(list_paths(spark, folder)[0]) + 2))
+    files, relative = read_files(spark, folder), F.col("path")
     return files.select(
         F.xxhash64(relative).alias("file_id"),
         F.xxhash64(F.regexp_extract(relative, r"\A([^/]*)/", 1)).alias("repo_id"),

@@ -1,5 +1,6 @@
 """Readers, output folders and the shared checkpoint folder."""
 
+import os
 from types import SimpleNamespace
 
 import pandas as pd
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 
 from gapsmith.operators.languages import extension_languages
 from gapsmith.plans import ingest
-from gapsmith.plans.corpus import scan_files
+from gapsmith.plans.corpus import extract_java_classes, scan_files
 from gapsmith.session import checkpoint_folder, work_folder
 from gapsmith.sources.csv import PANDAS_NULLS
-from gapsmith.sources.deliveries import COLUMN_ALIASES, read_bindings_json
+from gapsmith.sources.deliveries import COLUMN_ALIASES, read_bindings_json, read_source_folder
 from gapsmith.sources.schemas import MAPPING_COLUMNS
 from gapsmith.sources.store import ChangeLog, KeyedLog, publish, read_published
 from tests.support import mapping_row, problem_row, rows, table
@@ -111,3 +112,23 @@ def test_scan_of_a_folder(spark, tmp_path):
     found = rows(scan_files(str(tmp_path / "corpus"), str(tmp_path / "bindings.json")).orderBy("ext"))
     expected = [("bin", None, "undecodable", 1, None, None), ("go", "go", "ok", 3, 2, 2)]
     assert [tuple(row.values())[2:] for row in found] == expected
+
+
+def test_every_file_of_a_folder_is_read(spark, tmp_path):
+    checkout = tmp_path / "corpus [1]/app"
+    contents = {
+        **dict.fromkeys(["a.ts", "__tests__/a.test.ts", "_app.tsx", "__init__.py", ".eslintrc.js"], b"a"),
+        **{"_gen/B.java": b"class B {}", "Empty.java": b""},
+    }
+    for path, content in contents.items():
+        (checkout / path).parent.mkdir(parents=True, exist_ok=True)
+        (checkout / path).write_bytes(content)
+    os.mkfifo(checkout / "Pipe.java")
+    (checkout / "loop").symlink_to(checkout)
+    files = read_source_folder(spark, str(checkout.parent))
+    assert {row["file_path"]: row["file_bytes"] for row in rows(files)} == {**contents, "Pipe.java": None}
+    statuses = [row["status"] for row in rows(scan_files(files, table(spark, "language_bindings", [])))]
+    assert sorted(statuses) == ["empty", "missing", *["ok"] * 6]
+    assert [row["class_name"] for row in rows(extract_java_classes(files, str(tmp_path)).rows)] == ["B"]
+    unsound = read_published(spark, f"{tmp_path}/unsound_files")
+    assert rows(unsound.select("file_path", "reason")) == [{"file_path": "Pipe.java", "reason": "missing"}]
