@@ -1,20 +1,13 @@
 """Which completions a log of predictions already holds, and which are still to be requested."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.functions.prompts import CHARS_PER_TOKEN
 from gapsmith.functions.text import is_filled
-from gapsmith.sources.tables import settings_rows
+from gapsmith.operators.skew import broadcast_if_few
 
 PAIR = ("problem_id", "config_id")
-MAX_CONFIGS = 1_000
-
-
-def config_ids(configs: DataFrame) -> Column:
-    """The ids of all configurations as one literal array, after checking that they are few."""
-    rows = settings_rows(configs.select("config_id"), MAX_CONFIGS, "model configurations")
-    return F.lit(sorted(row.config_id for row in rows)).cast("array<bigint>")
 
 
 def current_predictions(predictions: DataFrame) -> DataFrame:
@@ -29,13 +22,19 @@ def current_predictions(predictions: DataFrame) -> DataFrame:
 
 
 def pending_pairs(prompted: DataFrame, configs: DataFrame, entries: DataFrame) -> DataFrame:
-    """The pairs that have a prompt but no reusable entry, with the ``reason`` and the ``attempts``."""
-    wanted = prompted.where(F.col("prompt_chars") > 0).select(
-        "problem_id", F.explode(config_ids(configs)).alias("config_id")
-    )
-    state = F.when(F.col("reusable"), "hit").when(F.isnull("predicted_code"), "unreadable").otherwise("empty")
+    """The pairs that have a prompt but no reusable entry, with the ``reason`` and the ``attempts``.
+
+    A problem meets its entries before it meets each configuration, so no pair is ever shuffled.
+    """
+    reason = F.when(F.col("reusable"), "hit").when(F.isnull("predicted_code"), "unreadable").otherwise("empty")
+    entry = F.struct("config_id", F.struct(reason.alias("reason"), "attempts"))
+    known = entries.groupBy("problem_id").agg(F.map_from_entries(F.collect_list(entry)).alias("known"))
     return (
-        wanted.join(entries.select(*PAIR, state.alias("reason"), "attempts"), list(PAIR), "left")
+        prompted.where(F.col("prompt_chars") > 0)
+        .join(known, "problem_id", "left")
+        .join(broadcast_if_few(configs.select("config_id")))
+        .withColumn("entry", F.col("known")[F.col("config_id")])
+        .select(*PAIR, "entry.*")
         .fillna({"reason": "never_saved", "attempts": 0})
         .where(F.col("reason") != "hit")
     )

@@ -66,6 +66,7 @@ class Prompter:
 
 
 PLAIN_PROMPTER, CONTEXT_PROMPTER = Prompter(), Prompter(use_context=True)
+NAMED_LAYOUTS = {"infill_markers": PLAIN_PROMPTER, "retrieved_context": CONTEXT_PROMPTER}
 
 
 def trimmed(dataset: DataFrame, prompter: Prompter = CONTEXT_PROMPTER) -> DataFrame:

@@ -1,8 +1,9 @@
 """The stored cache of completions, and its exchange as JSON records."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapsmith.functions.clock import utc_now
 from gapsmith.functions.completions import parameter_key
 from gapsmith.functions.text import base_name
 from gapsmith.operators.cache import PAIR, current_predictions
@@ -22,22 +23,41 @@ class PredictionCache:
     """One current prediction per problem and configuration, kept while retries and late writes arrive.
 
     A load stores only the attempts that are new, and the newest attempt of a pair wins on reading.
-    Loads may thus overlap and come in any order, and none of them rewrites the cache.
+    Loads may thus overlap and come in any order, and none of them rewrites the cache. An attempt may
+    name the layout that it belongs to, and one that was requested here also the hash of its prompt.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.log = ChangeLog(spark, folder, SCHEMAS["predictions"])
+        self.log = ChangeLog(spark, folder, f"{SCHEMAS['predictions']}, layout_name string, prompt_hash bigint")
 
     def upsert(self, predictions: DataFrame, label: str | None = None) -> None:
         """Merge a load. Merging it again changes nothing, and is skipped if it has a ``label``."""
-        attempts = predictions.select(*PREDICTION_COLUMNS).distinct()
-        self.log.append(attempts.join(self.log.rows(), "prediction_id", "left_anti"), label)
+        layout = F.col("layout_name") if "layout_name" in predictions.columns else F.lit("")
+        attempts = predictions.select(*PREDICTION_COLUMNS, layout.alias("layout_name")).distinct()
+        self.log.append(attempts.join(self.log.rows(), ["prediction_id", "layout_name"], "left_anti"), label)
+
+    def add_answers(self, answers: DataFrame) -> None:
+        """Store fresh completions, each with its pair, ``layout_name`` and ``prompt_hash``."""
+        key = [*PAIR, "layout_name", "prompt_hash"]
+        stamps = F.xxhash64(*key, utc_now()).alias("prediction_id"), utc_now().alias("saved_at")
+        self.log.append(answers.select(*stamps, *key, "predicted_code"))
 
     def entries(self) -> DataFrame:
         """The current prediction of every pair, with the ``load_no`` that brought it."""
         return current_predictions(self.log.rows())
 
 
+def _folder_levels(lang: str) -> list[Column]:
+    parameters = parameter_key(F.col("temperature"), F.col("max_tokens"), F.col("top_p"))
+    levels = F.lit(lang), base_name("model_name"), F.col("template_name"), parameters
+    return [level.alias(name) for level, name in zip(levels, FOLDER_LEVELS)]
+
+
+def record_folder(lang: str = "ts") -> Column:
+    """Where the records of a configuration are filed, such as ``ts/coder/infill_markers/0.2-512-none``."""
+    return F.concat_ws("/", *_folder_levels(lang))
+
+
 def read_records(spark: SparkSession, path: str) -> Outcome:
     """The JSON records under ``path``, each with its ``folder``; unreadable ones count as absent."""
     texts = ", ".join(f"{name} string" for name in (*FOLDER_LEVELS, "problem_name", "unreadable"))
@@ -58,14 +78,7 @@ def export_records(predictions: DataFrame, configs: DataFrame, output: str, lang
         current_predictions(predictions)
         .withColumn("saved_at", F.col("saved_at").cast("timestamp_ntz"))
         .join(broadcast_if_few(configs), "config_id")
-        .select(
-            *PREDICTION_COLUMNS,
-            problem_file_name("problem_id").alias("problem_name"),
-            F.lit(lang).alias("lang"),
-            base_name("model_name").alias("model"),
-            F.col("template_name").alias("template"),
-            parameter_key(F.col("temperature"), F.col("max_tokens"), F.col("top_p")).alias("params"),
-        )
+        .select(*PREDICTION_COLUMNS, problem_file_name("problem_id").alias("problem_name"), *_folder_levels(lang))
     )
     spark, folder = predictions.sparkSession, f"{output}/records"
     written = write_result(records, folder, JSON, split_by=FOLDER_LEVELS)

@@ -1,137 +1,73 @@
 """Evaluates model configurations on a dataset, and writes the results and reports."""
 
-import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from gapsmith.functions.clock import utc_now, utc_time
 from gapsmith.functions.completions import cleaned, scores, short_model_name
-from gapsmith.functions.text import or_blank
+from gapsmith.functions.text import is_filled, or_blank
 from gapsmith.operators import accuracy
-from gapsmith.operators.cache import PAIR, config_ids, pending_pairs
+from gapsmith.operators.cache import PAIR
 from gapsmith.operators.prompts import PLAIN_PROMPTER, Prompter, prompted_problems
 from gapsmith.operators.scores import scored_predictions
 from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.plans.cache import PredictionCache
-from gapsmith.plans.outcome import Outcome, write_result
-from gapsmith.session import checkpointed_with, staged
+from gapsmith.plans.outcome import Outcome, set_aside, write_result
+from gapsmith.plans.requests import PROMPT_KEY, REQUEST_SETTINGS, Completer, request_missing
+from gapsmith.session import checkpointed, staged
 from gapsmith.sources.csv import CSV
 from gapsmith.sources.store import newest_splits
 
-# Takes a prompt and the ``REQUEST_SETTINGS`` and returns the completion. It runs on the executors.
-# Credentials belong inside it: they are never a column, so they cannot reach an output.
-Completer = Callable[[str, Mapping[str, object]], str]
-
-REQUEST_SETTINGS = ("model_name", "temperature", "max_tokens", "top_p", "stop_sequences")
 _PROBLEM_FACTS = ("repo_url", "commit_hash", "import_filepath", "import_name", "strategy", "ground_truth")
 
 
-class CompleterError(RuntimeError):
-    """The completer failed. Everything that it answered before is in the cache."""
+def _prompts(dataset: DataFrame, layouts: Mapping[str, Prompter]) -> DataFrame:
+    def under(name: str) -> DataFrame:
+        prompted = prompted_problems(dataset, layouts[name]).withColumn("layout_name", F.lit(name))
+        return prompted.select(*PROMPT_KEY, *_PROBLEM_FACTS, "prompt", "prompt_chars")
+
+    return reduce(DataFrame.union, map(under, layouts)).withColumn("prompt_hash", F.xxhash64("prompt"))
 
 
-def _answers(requests: DataFrame, completer: Completer) -> DataFrame:
-    """Call the completer once per row, one call at a time per partition, up to its first failure.
+def _attempts(stored: DataFrame, name: str) -> DataFrame:
+    """Per problem and layout, the last attempt of each configuration and prompt, the best first.
 
-    The failure is a row and not an exception, because a failed task would lose the answers that
-    are paid for and Spark would then request them again.
+    An answer to a known prompt is better than a supplied one whatever their clocks say.
     """
-    schema = pa.schema({**dict.fromkeys(PAIR, pa.int64()), "predicted_code": pa.string(), "failure": pa.string()})
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        failure = None
-        for batch in batches:
-            answered = []
-            for request in () if failure else batch.to_pylist():
-                pair = {name: request.pop(name) for name in PAIR}
-                try:
-                    answered.append({**pair, "predicted_code": completer(request.pop("prompt"), request)})
-                except Exception as error:
-                    failure = repr(error)
-                    answered.append({**pair, "failure": failure})
-                    break
-            yield pa.RecordBatch.from_pylist(answered, schema)
-
-    return requests.select(*PAIR, "prompt", *REQUEST_SETTINGS).mapInArrow(answer, from_arrow_schema(schema))
-
-
-def _save_answers(answers: DataFrame, cache: PredictionCache, newest_entry: Column) -> None:
-    """Store answers as attempts that are newer than any entry, even if clocks disagree."""
-    saved_at = F.greatest(utc_now(), newest_entry + F.expr("INTERVAL 1 MICROSECOND"))
-    failures = Observation()
-    cache.log.append(
-        answers.observe(failures, F.max("failure").alias("failure"))
-        .where(F.isnull("failure"))
-        .select(F.xxhash64(*PAIR, saved_at).alias("prediction_id"), *PAIR, "predicted_code", saved_at.alias("saved_at"))
-    )
-    if failures.get["failure"]:
-        raise CompleterError(failures.get["failure"])
+    last = F.max(F.struct("saved_at", "prediction_id", "predicted_code")).alias("last")
+    attempt = F.struct(F.isnotnull("prompt_hash"), "last.*", "config_id", "prompt_hash")
+    by_prompt = stored.groupBy(*PROMPT_KEY, "config_id", "prompt_hash").agg(last)
+    return by_prompt.groupBy(*PROMPT_KEY).agg(F.sort_array(F.collect_list(attempt), asc=False).alias(name))
 
 
-def _fill_cache(
-    prompted: DataFrame,
-    configs: DataFrame,
-    cache: PredictionCache,
-    completer: Completer,
-    parallel_calls: int,
-    requests_per_save: int,
-) -> int:
-    """Request what the cache lacks, in waves that are saved one by one, and return how much.
+def _answer(attempts: str) -> Column:
+    """The text of the best usable attempt for a row's configuration and prompt, or null."""
 
-    The configurations are broadcast, since a shuffle would undo the limit on parallel calls;
-    ``pending_pairs`` has checked that they are few.
-    """
-    missing, requests = checkpointed_with(
-        pending_pairs(prompted, configs, cache.entries())
-        .groupBy("problem_id")
-        .agg(F.collect_list("config_id").alias("config_ids")),
-        F.sum(F.array_size("config_ids")),
-    )
-    waves = math.ceil(requests / requests_per_save)
-    work = missing.join(prompted.select("problem_id", "prompt"), "problem_id").withColumn(
-        "wave", F.pmod(F.xxhash64("problem_id"), F.lit(waves))
-    )
-    if waves > 1:
-        work = staged(work.repartition("wave"), "waves", partition_by=["wave"])
-    newest_entry = utc_time(cache.log.rows().agg(F.max("saved_at").cast("string")).first()[0])
-    for wave in range(waves):
-        calls = (
-            work.where(F.col("wave") == wave)
-            .repartition(parallel_calls, "problem_id")
-            .withColumn("config_id", F.explode("config_ids"))
-            .join(F.broadcast(configs), "config_id")
-        )
-        _save_answers(_answers(calls, completer), cache, newest_entry)
-    return requests
-
-
-def _results(prompted: DataFrame, configs: DataFrame, entries: DataFrame, first_fresh_load: int) -> DataFrame:
-    """Every pair, scored. A problem meets its answers before it is copied for each configuration."""
-    known_configs = config_ids(configs)
-    entry = F.struct("predicted_code", (F.col("load_no") >= first_fresh_load).alias("is_fresh"))
-    answers = (
-        entries.where(F.array_contains(known_configs, F.col("config_id")))
-        .groupBy("problem_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("config_id", entry))).alias("answers"))
-    )
-    answer, skipped = F.col("answers")[F.col("config_id")], F.col("prompt_chars") == 0
-    text = F.when(skipped, "").otherwise(cleaned(or_blank(answer.predicted_code), F.col("model_name")))
+    def serves(attempt: Column) -> Column:
+        same_prompt = attempt.prompt_hash.isNull() | (attempt.prompt_hash == F.col("prompt_hash"))
+        return (attempt.config_id == F.col("config_id")) & same_prompt & is_filled(attempt.predicted_code)
+
+    return F.get(F.filter(attempts, serves), 0).predicted_code
+
+
+def _results(answered: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every run of every problem, scored. A problem meets its answers before it is copied for each run."""
+    skipped, cached = F.col("prompt_chars") == 0, _answer("cached")
+    text = F.when(skipped, "").otherwise(cleaned(or_blank("answer"), F.col("model_name")))
     return (
-        prompted.join(answers, "problem_id", "left")
-        .withColumn("config_id", F.explode(known_configs))
-        .join(broadcast_if_few(configs), "config_id")
+        answered.join(runs, "layout_name")
+        .withColumn("answer", F.coalesce(cached, _answer("fresh")))
         .select(
             *PAIR,
+            "layout_name",
             *REQUEST_SETTINGS,
             short_model_name("model_name").alias("model"),
             *_PROBLEM_FACTS,
             "prompt",
             "prompt_chars",
-            F.when(skipped, "skipped").when(answer.is_fresh, "completer").otherwise("cache").alias("origin"),
+            F.when(skipped, "skipped").when(cached.isNull(), "completer").otherwise("cache").alias("origin"),
             text.alias("predicted_code"),
             (~skipped & scores(text, F.col("ground_truth"))["is_correct"]).alias("is_correct"),
         )
@@ -145,26 +81,45 @@ def evaluate(
     output: str,
     completer: Completer,
     *,
-    prompter: Prompter = PLAIN_PROMPTER,
+    layouts: Prompter | Mapping[str, Prompter] = PLAIN_PROMPTER,
+    also_under: Sequence[str] = (),
     parallel_calls: int = 5,
-    requests_per_save: int = 250_000,
+    requests_per_save: int = 25_000,
 ) -> Outcome:
     """Score every configuration on every problem, requesting only what is not cached.
 
-    Earlier ``predictions`` and fresh completions are merged into ``<output>/cache``, so a restart
-    requests nothing that was saved. The results go to ``<output>/results``, split by model. Empty
-    prompts are never sent and count as wrong.
+    ``layouts`` is one prompter for all configurations, or maps their ``template_name`` to one; each
+    then runs under its own layout, if that is mapped, and under those named in ``also_under``.
+
+    Earlier ``predictions``, which count for their configuration's own layout, and fresh completions
+    are merged into ``<output>/cache``. A fresh one is reused only under the same layout and for the
+    same prompt, so a restart requests nothing again, and a changed layout or budget requests what it
+    changes. Results go to ``<output>/results``, by model. Empty prompts are never sent, and are wrong.
     """
-    cache = PredictionCache(dataset.sparkSession, f"{output}/cache")
+    if isinstance(layouts, Prompter):
+        configs = configs.withColumn("template_name", F.lit(layouts.layout.name))
+        layouts = {layouts.layout.name: layouts}
+    if not layouts or not set(also_under) <= set(layouts):
+        raise ValueError("There must be a layout, and one for every name in also_under.")
+    own = broadcast_if_few(configs.select("config_id", F.col("template_name").alias("layout_name"), *REQUEST_SETTINGS))
+    runs = own.withColumn("layout_name", F.explode(F.array_distinct(F.array("layout_name", *map(F.lit, also_under)))))
+    cache, key = PredictionCache(dataset.sparkSession, f"{output}/cache"), list(PROMPT_KEY)
     if predictions is not None:
-        cache.upsert(predictions)
-    first_fresh_load = len(cache.log.parts())
-    problems = prompted_problems(dataset, prompter)
-    prompted = staged(problems.select("problem_id", *_PROBLEM_FACTS, "prompt", "prompt_chars"), "prompts")
-    requests = _fill_cache(prompted, configs, cache, completer, parallel_calls, requests_per_save)
-    results = _results(prompted, configs, cache.entries(), first_fresh_load)
+        cache.upsert(predictions.drop("layout_name").join(own.select("config_id", "layout_name"), "config_id"))
+    earlier_loads = cache.log.parts()
+    cached = checkpointed(_attempts(cache.log.rows(earlier_loads), "cached"))
+    prompts = staged(_prompts(dataset, layouts), "prompts")
+    missing = (
+        prompts.join(cached, key, "left")
+        .join(runs, "layout_name")
+        .where((F.col("prompt_chars") > 0) & _answer("cached").isNull())
+        .groupBy(*key)
+        .agg(F.collect_list("config_id").alias("config_ids"))
+    )
+    requests = request_missing(missing, prompts, own, cache, completer, parallel_calls, requests_per_save)
+    fresh = _attempts(cache.log.rows(cache.log.parts()[len(earlier_loads) :]), "fresh")
     return write_result(
-        results.withColumn("layout", F.lit(prompter.layout.name)),
+        _results(prompts.join(cached, key, "left").join(fresh, key, "left"), runs),
         f"{output}/results",
         split_by=["model"],
         skipped=F.count_if(F.col("origin") == "skipped"),
@@ -172,6 +127,31 @@ def evaluate(
     ).noting(requests=requests)
 
 
+def compare_layouts(
+    dataset: DataFrame,
+    configs: DataFrame,
+    predictions: DataFrame | None,
+    output: str,
+    completer: Completer,
+    layouts: Mapping[str, Prompter],
+    also_under: Sequence[str],
+    parallel_calls: int = 5,
+) -> Outcome:
+    """``evaluate`` under named ``layouts``, and write the accuracy of each run to ``<output>/layout_accuracy``.
+
+    Configurations whose ``template_name`` has no layout are listed in ``<output>/unmapped_configs``.
+    """
+    unmapped = configs.where(~F.col("template_name").isin(*layouts)).select("config_id", "model_name", "template_name")
+    unmapped_configs = set_aside(unmapped, f"{output}/unmapped_configs")
+    settings = {"layouts": layouts, "also_under": also_under, "parallel_calls": parallel_calls}
+    results = evaluate(dataset, configs, predictions, output, completer, **settings)
+    by_run = results.rows.groupBy("config_id", "layout_name").agg(
+        F.count("*").alias("problems"), F.avg(F.col("is_correct").cast("int")).alias("accuracy")
+    )
+    write_result(by_run, f"{output}/layout_accuracy")
+    return results.noting(unmapped_configs=unmapped_configs)
+
+
 def store_prompts(dataset: DataFrame, output: str, prompter: Prompter = PLAIN_PROMPTER) -> Outcome:
     """Write every problem's prompt to ``<output>/prompts/<layout>``, counting the empty ones."""
     prompts = prompted_problems(dataset, prompter).select("problem_id", "prompt", "prompt_chars")

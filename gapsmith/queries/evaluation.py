@@ -10,6 +10,7 @@ from gapsmith.operators import accuracy, bands, cache, problems, prompts, scores
 from gapsmith.operators.cache import PAIR
 from gapsmith.plans import evaluate, ingest, serve
 from gapsmith.plans.cache import PredictionCache, export_records
+from gapsmith.plans.requests import Completer
 from gapsmith.session import work_folder
 from gapsmith.sources.tables import read_table, read_tables
 
@@ -34,6 +35,11 @@ def echo_completer(prompt: str, settings: Mapping[str, object]) -> str:
     return prompt[max(len(prompt) - settings["max_tokens"], 0) :]
 
 
+def opening_completer(prompt: str, settings: Mapping[str, object]) -> str:
+    """A completer for dry runs of layouts: it answers with the first ``max_tokens`` code points."""
+    return prompt[: max(settings["max_tokens"], 0)]
+
+
 def eval_problems_load(spark: SparkSession, folder: str) -> DataFrame:
     """The complete, distinct problems of the delivered dataset."""
     output = work_folder(spark, "problems")
@@ -94,14 +100,24 @@ def prompt_budget_sweep(
     return prompts.budget_sweep(_dataset(spark, folder), budgets)
 
 
-def completion_eval_run(spark: SparkSession, folder: str, completer: evaluate.Completer = echo_completer) -> DataFrame:
+def completion_eval_run(spark: SparkSession, folder: str, completer: Completer = echo_completer) -> DataFrame:
     """Every configuration on every problem: prompted, completed from the cache or afresh, and scored."""
     predictions, dataset, configs = read_tables(spark, folder, *_SCORING_TABLES)
     results = evaluate.evaluate(dataset, configs, predictions, work_folder(spark, "evaluation"), completer)
     return results.rows.select(*PAIR, "model_name", "origin", "prompt_chars", "predicted_code", "is_correct")
 
 
-def evaluation_accuracy(spark: SparkSession, folder: str, completer: evaluate.Completer = echo_completer) -> DataFrame:
+def layout_comparison_run(spark: SparkSession, folder: str, completer: Completer = opening_completer) -> DataFrame:
+    """Every configuration on every problem, under its own prompt layout and with retrieved context."""
+    predictions, dataset, configs = read_tables(spark, folder, *_SCORING_TABLES)
+    output = work_folder(spark, "layouts")
+    results = evaluate.compare_layouts(
+        dataset, configs, predictions, output, completer, prompts.NAMED_LAYOUTS, also_under=["retrieved_context"]
+    )
+    return results.rows.select(*PAIR, "layout_name", "origin", "prompt_chars", "predicted_code", "is_correct")
+
+
+def evaluation_accuracy(spark: SparkSession, folder: str, completer: Completer = echo_completer) -> DataFrame:
     """The accuracy matrix of a whole evaluation, in which every configuration meets every problem."""
     predictions, dataset, configs = read_tables(spark, folder, *_SCORING_TABLES)
     output = work_folder(spark, "evaluation")

@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from gapsmith.functions.prompts import INFILL_MARKERS, Budget
-from gapsmith.operators.prompts import Prompter
+from gapsmith.operators.cache import current_predictions, pending_pairs
+from gapsmith.operators.prompts import NAMED_LAYOUTS, Prompter, prompted_problems
 from gapsmith.plans import evaluate
 from gapsmith.plans.cache import PredictionCache, export_records, read_records
-from gapsmith.sources.deliveries import COLUMN_ALIASES, read_prediction_files, with_content_id
-from gapsmith.sources.schemas import PROBLEM_COLUMNS
-from gapsmith.sources.store import published_path
+from gapsmith.plans.requests import CompleterError
+from gapsmith.plans.resume import resume_from_folder
+from gapsmith.sources.deliveries import COLUMN_ALIASES, read_prediction_files
+from gapsmith.sources.store import published_path, read_published
 from tests.support import assert_same_rows, config_row, prediction_row, problem_row, rows, table
 
 # A made-up credential, to show that it reaches no output.
@@ -64,7 +66,7 @@ def test_only_misses_are_requested_and_few_at_a_time(inputs, tmp_path):
 
 def test_a_failure_stops_the_job_and_a_restart_repeats_no_request(inputs, tmp_path):
     log, output = tmp_path / "calls", str(tmp_path / "out")
-    with pytest.raises(evaluate.CompleterError, match="service down"):
+    with pytest.raises(CompleterError, match="service down"):
         evaluate.evaluate(*inputs, output, recording_completer(log, fail_on=7), requests_per_save=12)
     saved = len(calls_in(log))
     assert saved > 0 and not (tmp_path / "out/results").exists()
@@ -73,6 +75,89 @@ def test_a_failure_stops_the_job_and_a_restart_repeats_no_request(inputs, tmp_pa
     assert len({tuple(call[:2]) for call in calls_in(log)}) == len(calls_in(log)) == 23
 
 
+def test_no_call_starts_after_a_failure(spark, tmp_path):
+    problems = [problem_row(i, import_filepath=f"{i}.ts") for i in range(1000)]
+    inputs = table(spark, "fim_problems", problems), table(spark, "model_configs", [config_row(1)]), None
+    log, failed = tmp_path / "calls", tmp_path / "failed"
+    answer = recording_completer(log)
+
+    def fails_once(prompt, settings):
+        if not failed.exists() and log.exists() and len(log.read_text().splitlines()) >= 20:
+            failed.write_text(str(time.monotonic()))
+            raise ConnectionError("service down")
+        return answer(prompt, settings)
+
+    with pytest.raises(CompleterError):
+        evaluate.evaluate(*inputs, str(tmp_path / "out"), fails_once)
+    assert sum(float(began) > float(failed.read_text()) for *_, began, _ in calls_in(log)) <= 5
+    assert PredictionCache(spark, f"{tmp_path}/out/cache").log.rows().count() == len(calls_in(log))
+
+
+def test_a_changed_layout_or_budget_requests_again(inputs, tmp_path):
+    dataset, configs, cache = inputs
+
+    def requests(prompter, predictions=None):
+        arguments = dataset.where("problem_id < 10"), configs, predictions, str(tmp_path), lambda prompt, _: prompt
+        outcome = evaluate.evaluate(*arguments, layouts=prompter)
+        assert outcome.rows.where("predicted_code NOT IN (prompt, 'cached')").isEmpty()
+        return outcome.figures["requests"]
+
+    bare = replace(INFILL_MARKERS, name="bare", context_part=lambda repo, items, path: path, infill_part=F.concat)
+    assert [requests(Prompter(), cache), requests(Prompter())] == [19, 0]
+    assert [requests(Prompter(bare, Budget(4))), requests(Prompter(bare), cache)] == [20, 19]
+
+
+def test_each_configuration_runs_under_its_own_layout(spark, tmp_path):
+    templates = ["infill_markers", "retrieved_context", "Infill_Markers"]
+    configs = table(spark, "model_configs", [config_row(i, template_name=name) for i, name in enumerate(templates)])
+    cache = table(spark, "predictions", [prediction_row(i, 0, i, "call0()") for i in range(3)])
+    inputs = table(spark, "fim_problems", [problem_row(0)]), configs, cache, str(tmp_path), lambda prompt, _: "fresh"
+    outcome = evaluate.compare_layouts(*inputs, NAMED_LAYOUTS, ["retrieved_context"])
+    assert sorted(map(tuple, outcome.rows.select("config_id", "layout_name", "origin").collect())) == [
+        (0, "infill_markers", "cache"),
+        (0, "retrieved_context", "completer"),
+        (1, "retrieved_context", "cache"),
+        (2, "retrieved_context", "completer"),
+    ]
+    assert [row.config_id for row in read_published(spark, f"{tmp_path}/unmapped_configs").collect()] == [2]
+    by_run = sorted(read_published(spark, f"{tmp_path}/layout_accuracy").collect())
+    assert [row.accuracy for row in by_run] == [1, 0, 1, 0]
+    assert evaluate.compare_layouts(*inputs, NAMED_LAYOUTS, ["retrieved_context"]).figures["requests"] == 0
+
+
+def test_any_number_of_configurations(spark, inputs, tmp_path):
+    dataset, cache = inputs[0].where("problem_id < 2"), inputs[2]
+    configs = table(spark, "model_configs", [config_row(i) for i in range(1001)])
+    assert pending_pairs(prompted_problems(dataset), configs, current_predictions(cache)).count() == 2001
+    figures = evaluate.evaluate(dataset, configs, cache, str(tmp_path), lambda prompt, _: "call1()").figures
+    assert figures == {"rows": 2002, "skipped": 0, "correct": 1001, "requests": 2001}
+
+
+def test_a_cache_folder_is_reused_and_repaired(spark, inputs, tmp_path):
+    dataset, configs = inputs[0].where("problem_id BETWEEN 2 AND 8"), inputs[1].where("config_id = 1")
+    folder = tmp_path / "cache/ts/coder-1/infill_markers/0.2-20-none"
+    folder.mkdir(parents=True)
+
+    def record(text, **fields):
+        return json.dumps({**fields, "kwargs": {"api_key": SERVICE_KEY}, "llm-predicted_code": text})
+
+    # Records made up for the test; the third, the fourth and the last line are deliberately damaged.
+    singles = [record("call2()").replace(", ", ",\n"), record(""), record("call4()")[:-4], ""]
+    for number, content in [*enumerate(singles), (70, record("no such problem"))]:
+        (folder / f"problem_{number}.json").write_text(content)
+    lines = [record(" ", problem_name="problem_4.json"), record("cut", problem_name="problem_5.json")[:-3]]
+    (folder / "more.jsonl").write_text("\n".join(lines))
+
+    def resume(output):
+        outcome = resume_from_folder(dataset, configs, f"{tmp_path}/cache", f"{tmp_path}/{output}", lambda *_: "new")
+        return tuple(outcome.rows.first())[2:], outcome.figures
+
+    flaws = {"rows": 1, "unreadable_records": 3, "unmatched_records": 1}
+    assert resume("out") == ((0, 1, 3, 1, 2, 1, 7 + 1 + 5 * 3, 7), {**flaws, "requests": 5})
+    assert resume("again") == ((0, 0, 0, 0, 7, 1, 7 + 1 + 5 * 3, 7), {**flaws, "requests": 0})
+    assert not any(SERVICE_KEY in file.read_text() for file in tmp_path.glob("cache/resumed/**/*.json"))
+
+
 def test_another_layout_and_budget(inputs, tmp_path):
     layout = replace(
         INFILL_MARKERS,
@@ -120,12 +205,12 @@ def test_a_cache_of_one_file_per_problem_is_reused(spark, inputs, tmp_path):
     (tmp_path / "old/ts/problem_0.json").write_text(json.dumps(record, indent=4))
     # A deliberately cut-off copy, made up for the test.
     (tmp_path / "old/ts/problem_1.json").write_text(json.dumps(record, indent=4)[:-9])
-    cache = read_prediction_files(spark, str(tmp_path / "old"), configs)
+    (tmp_path / "old/ts/problem_2.json").write_text("")
+    (tmp_path / "old/ts/problem_3.json").write_text(json.dumps({**record, "prefix": "another problem"}))
+    cache, unreadable, unmatched = read_prediction_files(spark, str(tmp_path / "old"), dataset, configs)
+    assert (unreadable, unmatched) == (2, 1)
     assert [abs(row["saved_at"].replace(tzinfo=UTC).timestamp() - time.time()) < 600 for row in rows(cache)] == [True]
-    without_ids = with_content_id(dataset.drop("problem_id"), "problem_id", PROBLEM_COLUMNS)
-    results = evaluate.evaluate(
-        without_ids, configs, cache, str(tmp_path / "out"), lambda prompt, settings: "fresh"
-    ).rows
+    results = evaluate.evaluate(dataset, configs, cache, str(tmp_path / "out"), lambda prompt, settings: "fresh").rows
     assert rows(results.where("origin = 'cache'").select("import_name", "config_id", "predicted_code")) == [
         {"import_name": "f3", "config_id": 2, "predicted_code": "from a file"}
     ]
