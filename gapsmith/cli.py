@@ -7,11 +7,13 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gapsmith.operators.prompts import PLAIN_PROMPTER
 from gapsmith.operators.tokens import greedy_tokenizer
-from gapsmith.plans import build, corpus, evaluate, ingest, serve, training
+from gapsmith.plans import build, corpus, evaluate, ingest, resume, serve, training
 from gapsmith.plans.outcome import write_result
 from gapsmith.plans.refresh import RefreshedDataset
 from gapsmith.session import create_session
+from gapsmith.sources.deliveries import read_prediction_files
 from gapsmith.sources.schemas import SCHEMAS
 from gapsmith.sources.tables import read_path
 
@@ -48,13 +50,39 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> Figures:
     return write_result(dataset.changes(), f"{args.output}/changes").figures
 
 
-def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Figures:
-    """Evaluate configurations on a dataset with a completer given as module:function."""
+def _evaluation_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
     dataset = ingest.open_dataset(spark, args.dataset, args.output, csv=args.csv)
-    configs, completer = read_path(spark, args.configs, "model_configs"), pkgutil.resolve_name(args.completer)
-    results = evaluate.evaluate(dataset, configs, None, args.output, completer, parallel_calls=args.parallel_calls)
+    return dataset, read_path(spark, args.configs, "model_configs")
+
+
+def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Figures:
+    """Evaluate configurations with a completer, and optionally named layouts, given as module:name."""
+    (dataset, configs), predictions, dropped = _evaluation_inputs(spark, args), None, {}
+    if args.prediction_files:
+        saved = read_prediction_files(spark, args.prediction_files, dataset, configs)
+        predictions, dropped = saved.rows, {"unreadable_files": saved.unreadable, "unmatched_files": saved.unmatched}
+    if args.predictions:
+        table = read_path(spark, args.predictions, "predictions")
+        predictions = table if predictions is None else predictions.unionByName(table)
+    layouts = pkgutil.resolve_name(args.layouts) if args.layouts else PLAIN_PROMPTER
+    completer, options = pkgutil.resolve_name(args.completer), {"parallel_calls": args.parallel_calls}
+    results = evaluate.evaluate(dataset, configs, predictions, args.output, completer, layouts=layouts, **options)
     evaluate.report_results(results.rows, args.output).rows.show(truncate=False)
-    return results.figures
+    return results.noting(**dropped).figures
+
+
+def _resume(spark: SparkSession, args: argparse.Namespace) -> Figures:
+    """Evaluate from an existing folder of JSON prediction records, and add what it lacks."""
+    inputs = *_evaluation_inputs(spark, args), args.cache, args.output, pkgutil.resolve_name(args.completer)
+    return resume.resume_from_folder(*inputs, lang=args.lang, parallel_calls=args.parallel_calls).figures
+
+
+def _batches(spark: SparkSession, args: argparse.Namespace) -> Figures:
+    """Turn a chosen text column of a labelled table into collated batches for training and testing."""
+    table, classes = spark.read.parquet(args.texts), read_path(spark, args.classes, "label_classes")
+    tokenizer = greedy_tokenizer(read_path(spark, args.vocabulary, "token_vocab"))
+    options = {name: getattr(args, name) for name in ("text_column", "length", "batch_size", "seed")}
+    return training.build_collated_batches(table, classes, tokenizer, args.output, **options).figures
 
 
 def _training_inputs(spark: SparkSession, args: argparse.Namespace) -> Figures:
@@ -91,7 +119,21 @@ _COMMANDS = {
     "build": (_build, ["mapping", "repos"], {"csv": False, "seed": 0}),
     "build-repo": (_build_repo, ["mapping", "url", "commit"], {"seed": 0}),
     "refresh": (_refresh, ["mapping", "label"], {"csv": False, "seed": 0}),
-    "evaluate": (_evaluate, ["dataset", "configs", "completer"], {"csv": False, "parallel-calls": 5}),
+    "evaluate": (
+        _evaluate,
+        ["dataset", "configs", "completer"],
+        {"csv": False, "parallel-calls": 5, "layouts": "", "predictions": "", "prediction-files": ""},
+    ),
+    "resume": (
+        _resume,
+        ["dataset", "configs", "completer", "cache"],
+        {"csv": False, "parallel-calls": 5, "lang": "ts"},
+    ),
+    "batches": (
+        _batches,
+        ["texts", "text-column", "classes", "vocabulary"],
+        {"length": 256, "batch-size": 8, "seed": 0},
+    ),
     "training-inputs": (_training_inputs, ["texts", "classes", "vocabulary"], {"split": "train", "length": 256}),
     "java-classes": (_java_classes, ["files"], {"checkouts": False}),
     "strip-comments": (_strip_comments, ["files"], {"checkouts": False}),
@@ -112,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
             if default is False:
                 command.add_argument(f"--{option}", action="store_true", help=f"the input is {option}, not Parquet")
             else:
-                command.add_argument(f"--{option}", type=type(default), default=default, help=f"default: {default}")
+                command.add_argument(f"--{option}", type=type(default), default=default, help=f"default: {default!r}")
     return parser
 
 

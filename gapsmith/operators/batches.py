@@ -41,3 +41,22 @@ def in_order(texts: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
             F.max("batches").alias("split_batches"),
         )
     )
+
+
+def seats_in_order(examples: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """The batch and slot of every example within its split, by id."""
+    numbered = with_positions(examples.select("split_name", "text_id"), ["text_id"], ["split_name"])
+    return _dealt(numbered, batch_size).select("text_id", "batch_no", "slot")
+
+
+def collated(examples: DataFrame, seats: DataFrame, series: str) -> DataFrame:
+    """One row per batch of each ``series``, with the ids and the lists of its members in slot order."""
+    lists = ("input_ids", "attention_mask", "labels")
+    members = F.col("members")
+    return (
+        examples.join(seats, "text_id")
+        .groupBy(series, "batch_no")
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "text_id", *lists))).alias("members"))
+        .select(series, "batch_no", members.text_id.alias("text_ids"), *(members[name].alias(name) for name in lists))
+        .withColumn("labels", F.when(F.col("labels")[0].isNotNull(), F.col("labels")))
+    )

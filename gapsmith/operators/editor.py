@@ -14,8 +14,8 @@ STOP_SEQUENCES = ("\n\n", "\n\r\n", "<BLANKLINE>", "<|eos_token|>")
 
 ANSWER_COLUMNS = ("request_id", "status", "completion", "shown_text")
 
-# Choices stay variants, so that a text that is no string is noticed and later choices do not matter.
-REPLY_SCHEMA = "struct<choices: array<variant>>"
+# Choices stay raw JSON, so that later ones do not matter. A variant shows whether a text is a string.
+REPLY_SCHEMA, CHOICE_SCHEMA = "struct<choices: array<string>>", "struct<text: variant>"
 
 
 def reply_text(reply: Column) -> Column:
@@ -29,8 +29,10 @@ def reply_text(reply: Column) -> Column:
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
     def first_text(parsed: Column) -> Column:
-        text = F.try_variant_get(F.get(parsed.reply.choices, 0), "$.text", "variant")
-        return F.when((parsed.checksum == checksum) & (F.schema_of_variant(text) == "STRING"), text.cast("string"))
+        text = F.from_json(F.get(parsed.reply.choices, 0), CHOICE_SCHEMA).text
+        is_object = F.get_json_object(reply, "$.choices[0].text").isNotNull()
+        is_sound = (parsed.checksum == checksum) & is_object & (F.schema_of_variant(text) == "STRING")
+        return F.when(is_sound, text.cast("string"))
 
     return let(F.from_json(wrapped, f"reply {REPLY_SCHEMA}, checksum bigint", strict), first_text)
 

@@ -11,15 +11,23 @@ from gapsmith.operators.prompts import Prompter
 from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.operators.tokens import Tokenizer
 from gapsmith.session import checkpointed_with
+from gapsmith.sources.tables import require_columns
 
 SEQUENCE_LENGTH = 256
 
-# The text around a post in the prompt that asks for its label.
-PROMPT_START, PROMPT_END = "Tweet text : ", " Label : "
+# What a prompt calls its text unless the caller names it, and how it asks for the label.
+CAPTION, PROMPT_END = "Tweet text", " Label : "
 
 
-def label_prompt() -> Column:
-    return F.concat(F.lit(PROMPT_START), "post_text", F.lit(PROMPT_END))
+def label_prompt(caption: str = CAPTION) -> Column:
+    return F.concat(F.lit(f"{caption} : "), "post_text", F.lit(PROMPT_END))
+
+
+def with_text_from(table: DataFrame, text_column: str) -> DataFrame:
+    """Any labelled table as ``labelled_texts``, with the text of the chosen column; an error if it is missing."""
+    require_columns(table, ["text_id", "split_name", "label_id", text_column])
+    text = F.col(f"`{text_column.replace('`', '``')}`").cast("string")
+    return table.select("text_id", "split_name", text.alias("post_text"), "label_id")
 
 
 def label_words(classes: DataFrame) -> DataFrame:
@@ -53,9 +61,9 @@ def _label_tokens(classes: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return label_words(classes).select("label_id", tokenizer.target(F.col("text_label")).alias("target"))
 
 
-def prompt_tokens(texts: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+def prompt_tokens(texts: DataFrame, tokenizer: Tokenizer, caption: str = CAPTION) -> DataFrame:
     """The rows that have a text, with the uncut tokens of their ``prompt``."""
-    return texts.where(F.isnotnull("post_text")).select("*", once(prompt=tokenizer.prompt(label_prompt())))
+    return texts.where(F.isnotnull("post_text")).select("*", once(prompt=tokenizer.prompt(label_prompt(caption))))
 
 
 def _laid_out(rows: DataFrame, key: str, padding: Padding) -> DataFrame:
@@ -65,17 +73,20 @@ def _laid_out(rows: DataFrame, key: str, padding: Padding) -> DataFrame:
     return rows.withColumns(lists).select(key, *lists, truncated.alias("truncated"))
 
 
-def training_examples(texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer, padding: Padding) -> DataFrame:
+def training_examples(
+    texts: DataFrame, classes: DataFrame, tokenizer: Tokenizer, padding: Padding, caption: str = CAPTION
+) -> DataFrame:
     """Each trainable text followed by its label. A ``truncated`` example has lost label tokens."""
-    rows = prompt_tokens(texts, tokenizer).join(_label_tokens(classes, tokenizer), "label_id")
+    rows = prompt_tokens(texts, tokenizer, caption).join(_label_tokens(classes, tokenizer), "label_id")
     return _laid_out(rows, "text_id", padding)
 
 
-def inference_examples(texts: DataFrame, tokenizer: Tokenizer, padding: Padding) -> DataFrame:
+def inference_examples(texts: DataFrame, tokenizer: Tokenizer, padding: Padding, caption: str = CAPTION) -> DataFrame:
     """The prompt of each text, for a model to continue."""
     lists = padding.inputs(F.col("prompt"))
     truncated = F.array_size("prompt") > padding.length
-    return prompt_tokens(texts, tokenizer).withColumns(lists).select("text_id", *lists, truncated.alias("truncated"))
+    prompts = prompt_tokens(texts, tokenizer, caption)
+    return prompts.withColumns(lists).select("text_id", *lists, truncated.alias("truncated"))
 
 
 def infill_examples(dataset: DataFrame, tokenizer: Tokenizer, padding: Padding, budget: Budget) -> DataFrame:

@@ -9,10 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.operators.skew import broadcast_if_few
-from gapsmith.sources.tables import settings_rows
+from gapsmith.operators.skew import lookup_join
 
-MAX_VOCABULARY = 1_000_000
+_BYTES_PER_ENTRY = 200
 
 Encode = Callable[[list[str]], Iterable[Sequence[int | None]]]
 
@@ -64,9 +63,15 @@ def _longest_of(pieces: Iterable[str], shared_levels: int = 4) -> str:
     )
 
 
-def greedy_tokenizer(vocabulary: DataFrame) -> Tokenizer:
-    """Takes the longest piece at each position; of equal pieces, the one with the smallest id."""
-    rows = settings_rows(vocabulary.select("token_id", "piece", "is_special"), MAX_VOCABULARY, "tokens")
+def greedy_tokenizer(vocabulary: DataFrame, max_bytes: int = 512 << 20) -> Tokenizer:
+    """Takes the longest piece at each position; of equal pieces, the one with the smallest id.
+
+    Every task holds the whole vocabulary, so one that would take more than ``max_bytes`` is an error.
+    """
+    size = vocabulary.agg(F.zeroifnull(F.sum(F.octet_length("piece") + _BYTES_PER_ENTRY))).first()[0]
+    if size > max_bytes:
+        raise ValueError(f"The vocabulary takes about {size:,} bytes, more than max_bytes={max_bytes:,}.")
+    rows = vocabulary.select("token_id", "piece", "is_special").collect()
     ids = {row.piece: row.token_id for row in sorted(rows, reverse=True) if row.piece and not row.is_special}
     shared = vocabulary.sparkSession.sparkContext.broadcast(ids)
 
@@ -96,9 +101,9 @@ def decoded(rows: DataFrame, keys: Sequence[str], tokens: str, vocabulary: DataF
     """Per row, the ``decoded_text`` of its ``tokens``; null, special and unknown ones are skipped."""
     pieces = vocabulary.where(~F.col("is_special")).select("token_id", "piece")
     in_order = F.sort_array(F.collect_list(F.struct("place", "piece")))
+    places = rows.select(*keys, F.posexplode_outer(tokens).alias("place", "token_id"))
     return (
-        rows.select(*keys, F.posexplode_outer(tokens).alias("place", "token_id"))
-        .join(broadcast_if_few(pieces, MAX_VOCABULARY), "token_id", "left")
+        lookup_join(places, pieces, ["token_id"], keys)
         .groupBy(*keys)
         .agg(
             F.array_join(in_order.piece, "").alias("decoded_text"),

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.padding import Padding
 from gapsmith.functions.prompts import Budget
-from gapsmith.operators import examples
+from gapsmith.operators import batches, examples
 from gapsmith.operators.examples import SEQUENCE_LENGTH
 from gapsmith.operators.tokens import Tokenizer
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
+from gapsmith.session import staged
 
 
 def padding_for(tokenizer: Tokenizer, length: int = SEQUENCE_LENGTH, pad_token: int | None = None) -> Padding:
@@ -52,6 +53,39 @@ def build_inference_inputs(
     return write_result(laid_out, f"{output}/inputs", truncated=F.count_if("truncated")).noting(rejected=rejected)
 
 
+def build_collated_batches(
+    table: DataFrame,
+    classes: DataFrame,
+    tokenizer: Tokenizer,
+    output: str,
+    *,
+    text_column: str,
+    length: int = SEQUENCE_LENGTH,
+    batch_size: int = batches.BATCH_SIZE,
+    epochs: int = batches.EPOCHS,
+    seed: int = 0,
+) -> Outcome:
+    """Prompt with the name and value of ``text_column``, encode, and write batches that a model can take.
+
+    The training and test splits go in order of their ids to ``<output>/batches``, the training split
+    shuffled for each epoch to ``<output>/epoch_batches``, and unusable rows to ``<output>/rejected``.
+    """
+    texts, padding = examples.with_text_from(table, text_column), padding_for(tokenizer, length)
+    train, test = examples.of_split(texts, "train"), examples.of_split(texts, "test")
+    unusable = examples.untrainable(train.union(test.where(F.isnull("post_text"))), classes)
+    rejected = set_aside(unusable, f"{output}/rejected")
+    labelled = examples.training_examples(train, classes, tokenizer, padding, text_column)
+    unlabelled = examples.inference_examples(test, tokenizer, padding, text_column)
+    encoded = labelled.withColumn("split_name", F.lit("train")).unionByName(
+        unlabelled.withColumn("split_name", F.lit("test")), allowMissingColumns=True
+    )
+    encoded = staged(encoded, "examples")
+    seats = batches.shuffled(examples.of_split(encoded, "train"), epochs, batch_size, seed)
+    write_result(batches.collated(encoded, seats, "epoch_no"), f"{output}/epoch_batches")
+    ordered = batches.collated(encoded, batches.seats_in_order(encoded, batch_size), "split_name")
+    return write_result(ordered, f"{output}/batches").noting(rejected=rejected)
+
+
 def build_infill_inputs(
     dataset: DataFrame,
     tokenizer: Tokenizer,

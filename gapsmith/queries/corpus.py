@@ -40,6 +40,11 @@ def file_captures(spark: SparkSession, folder: str) -> DataFrame:
     return script_files.captures(over_all_cores(_files(spark, folder)))
 
 
+def file_capture_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every capture in JavaScript and TypeScript files, marks included, by byte range, line and column."""
+    return script_files.capture_positions(over_all_cores(_files(spark, folder)))
+
+
 def file_trigger_points(spark: SparkSession, folder: str) -> DataFrame:
     """The offsets of the parentheses and equals signs at which an editor asks for a completion."""
     return script_files.trigger_points(over_all_cores(_files(spark, folder)))

@@ -67,6 +67,12 @@ def ordered_batches(spark: SparkSession, folder: str) -> DataFrame:
     return batches.in_order(_texts(spark, folder))
 
 
+def collated_batches_build(spark: SparkSession, folder: str, text_column: str = "post_text") -> DataFrame:
+    """The training and test texts of a chosen column, prompted, encoded and collated into batches of eight."""
+    inputs = _texts(spark, folder), read_table(spark, folder, "label_classes"), _tokenizer(spark, folder)
+    return training.build_collated_batches(*inputs, work_folder(spark, "batches"), text_column=text_column).rows
+
+
 def epoch_loss_report(spark: SparkSession, folder: str) -> DataFrame:
     """Mean loss and perplexity per run and epoch, written as a table."""
     return publish(losses.epoch_losses(read_table(spark, folder, "loss_steps")), work_folder(spark, "losses"))
