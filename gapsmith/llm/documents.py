@@ -24,7 +24,5 @@ def boxed(documents: DataFrame, *columns: Column | str) -> DataFrame:
 
 def unboxed(rows: DataFrame, **replacing: Column) -> DataFrame:
     """The ``boxed`` rows again, with some columns added or replaced."""
-    document = F.col("document")
-    for name, value in replacing.items():
-        document = document.withField(name, value)
-    return rows.select(F.inline(F.array(document)) if replacing else "document.*")
+    own = {name: F.col("document")[name] for name in rows.schema["document"].dataType.names}
+    return rows.select(*(value.alias(name) for name, value in (own | replacing).items()))

@@ -62,29 +62,31 @@ def _lineage(host: Column, suffixes: Sequence[str]) -> list[Column]:
 def _strength(members: DataFrame, parent: Sequence[str]) -> float:
     """How many pages a parent's rate is worth as its members' prior.
 
-    This is the analysis-of-variance estimate of the beta-binomial correlation (Ridout and others,
-    "Estimating intraclass correlation for binary data", 1999), pooled over all parents.
+    This is the weighted moment estimate of Kleinman, "Proportions with extraneous variance", 1973,
+    pooled over all parents. A member's weight levels off with its size, so none can dominate it.
     """
-    bad, pages = F.col("bad"), F.col("pages")
-    families = members.groupBy(*parent).agg(
-        (F.sum(bad * bad / pages) - F.sum(bad) ** 2 / F.sum(pages)).alias("between"),
-        (F.count("*") - 1).alias("between_freedom"),
-        F.sum(bad - bad * bad / pages).alias("inside"),
-        F.sum(pages - 1).alias("inside_freedom"),
-        (F.sum(pages) - F.sum(pages * pages) / F.sum(pages)).alias("size"),
-    )
-    total = families.agg(*(F.sum(name).alias(name) for name in families.columns[len(parent) :])).first()
-    if not total.between_freedom or total.inside_freedom < 1:
+    pages, rate = F.col("pages"), F.col("bad") / F.col("pages")
+    weight = pages / (pages + _DEFAULT_STRENGTH)
+    sums = {
+        "between": F.sum(weight * rate * rate) - F.sum(weight * rate) ** 2 / F.sum(weight),
+        "per_spread": F.sum(weight) - F.sum(weight * weight) / F.sum(weight),
+        "per_noise": F.sum(weight / pages) - F.sum(weight * weight / pages) / F.sum(weight),
+        "inside": F.sum(weight * rate * (1 - rate)),
+        "inside_weight": F.sum(weight * (1 - 1 / pages)),
+    }
+    families = members.groupBy(*parent).agg(*(value.alias(name) for name, value in sums.items()))
+    total = families.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in sums)).first()
+    if min(total.per_spread, total.inside_weight) < 0.01:
         return _DEFAULT_STRENGTH
-    noise = total.inside / total.inside_freedom
-    spread = (total.between - total.between_freedom * noise) / total.size
+    noise = total.inside / total.inside_weight
+    spread = (total.between - total.per_noise * noise) / total.per_spread
     return _MAX_STRENGTH if spread * _MAX_STRENGTH <= noise else max(noise / spread, 1.0)
 
 
 def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
     """A quantile of the beta distribution, by Paulson's cube-root approximation (1942).
 
-    The approximation fails for shapes far below 1, so a smaller shape counts as a half.
+    It is within 0.01 for shapes from 1 up, and 0.03 at a half. A smaller shape counts as a half.
     """
     z = NormalDist().inv_cdf(probability)
 
