@@ -195,7 +195,7 @@ def find_leaks(
     patterns = _patterns(benchmark, width, min_share)
     widths = patterns.agg(F.collect_set("width")).first()[0]
     keyed = documents.select(document_key().alias("key"), "text")
-    hits = checkpointed(_windows(keyed, widths, sieve_of(patterns, "hash")).drop("width"))
+    hits = checkpointed(_windows(keyed, widths, sieve_of(patterns, "hash")).drop("width").distinct())
     patterns, window = broadcast_if_few(patterns, BROADCAST_ROWS), ["verbatim", "hash"]
     candidates = hits.join(patterns.where("is_anchor").select(*window, "pattern"), window).select("key", "pattern")
     # An inserted or deleted word shifts the alignment a little; a second occurrence shifts it a lot.
