@@ -55,15 +55,14 @@ def with_cuts(
 
     Of its other columns, only those to ``keep`` go through the analysis with it.
     """
-    carried = ["fingerprint", *keep]
     span_kinds = [kind for kind in kinds if kind in SPAN_LISTS]
     if span_kinds:
-        rows = with_spans(identifiers, span_kinds, carried)
+        rows = with_spans(identifiers, span_kinds, keep)
     else:
         rows = identifiers.withColumn("broken", F.lit(False))
     attempts = F.array(*(_cut_of_kind(kind, seed, lossless) for kind in kinds))
     made = F.filter(attempts, lambda attempt: attempt.cut.isNotNull())
-    return rows.select("identifier_id", "body", *carried, "broken", once(cuts=made))
+    return rows.select("identifier_id", "body", "fingerprint", *keep, "broken", once(cuts=made))
 
 
 def middle_lengths() -> Column:

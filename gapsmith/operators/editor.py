@@ -28,11 +28,13 @@ def reply_text(reply: Column) -> Column:
     wrapped = F.concat(F.lit('{"reply": '), reply, F.lit(', "checksum": '), checksum.cast("string"), F.lit("}"))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+    def as_string(text: Column) -> Column:
+        return F.when(F.schema_of_variant(text) == "STRING", text.cast("string"))
+
     def first_text(parsed: Column) -> Column:
-        text = F.from_json(F.get(parsed.reply.choices, 0), CHOICE_SCHEMA).text
         is_object = F.get_json_object(reply, "$.choices[0].text").isNotNull()
-        is_sound = (parsed.checksum == checksum) & is_object & (F.schema_of_variant(text) == "STRING")
-        return F.when(is_sound, text.cast("string"))
+        text = let(F.from_json(F.get(parsed.reply.choices, 0), CHOICE_SCHEMA).text, as_string)
+        return F.when((parsed.checksum == checksum) & is_object, text)
 
     return let(F.from_json(wrapped, f"reply {REPLY_SCHEMA}, checksum bigint", strict), first_text)
 

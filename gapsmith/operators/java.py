@@ -254,8 +254,8 @@ def declarations(files: DataFrame) -> DataFrame:
     return declared.select("file_id", "package_name", "imports", "declarations")
 
 
-def _with_comment_free_body(parsed: DataFrame) -> DataFrame:
-    text = utf8_text(F.col("file_bytes"))
+def _with_comment_free_body(parsed: DataFrame, text: Column) -> DataFrame:
+    """Spark forgets a partitioning after a Python function, so this belongs behind all grouping."""
     body = erased(text, F.col("found"))
     found = once(found=literals.comments(literals.pieces(text, "java")))
     return parsed.select("*", found).withColumns({"comments": F.array_size("found"), "file_body": body})
@@ -266,7 +266,8 @@ def comment_free_bodies(files: DataFrame) -> DataFrame:
 
     Each comment's text is deleted in turn wherever it occurs, even inside a string.
     """
-    return _with_comment_free_body(_sound(_parse(files, depth=0))).select("file_id", "comments", "file_body")
+    bodies = _with_comment_free_body(_sound(_parse(files, depth=0)), utf8_text(F.col("file_bytes")))
+    return bodies.select("file_id", "comments", "file_body")
 
 
 def class_records(files: DataFrame) -> DataFrame:
@@ -283,8 +284,9 @@ def class_records(files: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(numbered)).entry.alias(f"{kind}s")
 
     origin, shared = ("repo_id", "file_path"), ("declarations", "file_body")
-    files, in_file = _with_comment_free_body(_with_declarations(_parse(files))), Window.partitionBy("file_id")
-    return (
+    files = _with_declarations(_parse(files)).withColumn("file_body", utf8_text(F.col("file_bytes")))
+    in_file = Window.partitionBy("file_id")
+    records = (
         _members(files, _nodes_of("field"), _file_node("flaw", *shared), keep=origin)
         .groupBy(*CLASS_KEY, *origin)
         .agg(_only(F.when(_is("class") | _is("file"), F.col("texts"))).alias("texts"), *map(listed, entries))
@@ -299,6 +301,7 @@ def class_records(files: DataFrame) -> DataFrame:
         )
         .where((F.col("class_no") > 0) | F.isnotnull("flaw"))
     )
+    return _with_comment_free_body(records, F.col("file_body")).select(records.columns)
 
 
 def method_calls(files: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapsmith.functions.arrays import once
 from gapsmith.functions.hashing import fingerprint
 from gapsmith.functions.text import newline_count, or_blank
-from gapsmith.operators.skew import with_group_size
+from gapsmith.operators.skew import is_first_in_batch, with_group_size
 from gapsmith.session import checkpointed
 
 NAME_KEY = ("repo_id", "import_filepath", "import_name")
@@ -57,17 +58,33 @@ def with_identity(mapping: DataFrame) -> DataFrame:
     ).withColumn("fingerprint", fingerprint(*NAME_KEY, "identifier_content", *FILE_PARTS))
 
 
+def identifier_copies(mapping: DataFrame) -> DataFrame:
+    """The identifier of each usable row, named by that row's ``map_id``."""
+    rows = with_identity(mapping.where(is_usable())).withColumnRenamed("map_id", "identifier_id")
+    return rows.select(once(fingerprint=F.col("fingerprint")), "identifier_id", *NAME_KEY, *FILE_PARTS)
+
+
+def merge_copies(rows: DataFrame) -> DataFrame:
+    """One of the ``rows`` per ``fingerprint``, with the smallest ``identifier_id`` among them."""
+    shared = (F.first(name).alias(name) for name in rows.columns if name not in ("fingerprint", "identifier_id"))
+    return rows.groupBy("fingerprint").agg(F.min("identifier_id").alias("identifier_id"), *shared)
+
+
 def identifiers(mapping: DataFrame) -> DataFrame:
     """The distinct functions and classes of the usable rows, named by their smallest ``map_id``.
 
     Rows are grouped by fingerprint, so copies are merged before the shuffle, and only the texts
     that a later step reads are shuffled at all.
     """
-    rows = with_identity(mapping.where(is_usable()))
-    return rows.groupBy("fingerprint").agg(
-        F.min("map_id").alias("identifier_id"),
-        *(F.first(name).alias(name) for name in (*NAME_KEY, *FILE_PARTS)),
-    )
+    return merge_copies(identifier_copies(mapping))
+
+
+def thinned_identifiers(mapping: DataFrame) -> DataFrame:
+    """Like ``identifiers``, but without a shuffle: copies are dropped only within each batch of rows.
+
+    This is the cheapest input for the analysis of spans, whose own shuffle merges the rest.
+    """
+    return identifier_copies(mapping).where(is_first_in_batch("fingerprint", "identifier_id"))
 
 
 def identifier_summary(mapping: DataFrame) -> DataFrame:

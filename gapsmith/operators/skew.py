@@ -9,6 +9,9 @@ import math
 import re
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +38,22 @@ def broadcast_if_few(table: DataFrame, max_rows: int = 10_000) -> DataFrame:
     return F.broadcast(table) if table.limit(max_rows + 1).count() <= max_rows else table
 
 
+def is_first_in_batch(key: str, order_by: str) -> Column:
+    """True for the first row of each ``key`` within its batch of rows, wherever those batches end.
+
+    Filtering on it thins out copies without a shuffle, so that a flood of them cannot pile up in
+    the task that later merges them. Only these two columns pass through Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first(keys: pa.Array, ranks: pa.Array) -> pa.Array:
+        order, firsts = pc.sort_indices(ranks), np.zeros(len(keys), bool)
+        firsts[order.take(pc.index_in(pc.unique(keys), keys.take(order))).to_numpy()] = True
+        return pa.array(firsts)
+
+    return is_first(key, order_by)
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
 ) -> DataFrame:

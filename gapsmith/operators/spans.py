@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gapsmith.functions.arrays import let, once, or_empty, record
 from gapsmith.functions.cuts import MIN_NEWLINES
 from gapsmith.functions.text import byte_slice, extension, newline_count
+from gapsmith.operators.mapping import merge_copies
 from gapsmith.syntax import script
 
 FUNCTION_LINE_LIMIT = 300
@@ -20,6 +21,8 @@ FUNCTION_LINE_LIMIT = 300
 # Per kind of span, the column that lists them.
 SPAN_LISTS = {"call": "calls", "assignment": "assignments", "function": "functions", "if": "ifs"}
 
+_KEYS = ("fingerprint", "identifier_id")
+
 
 def _body_bytes() -> Column:
     return F.col("body").cast("binary")
@@ -60,18 +63,20 @@ def with_spans(
 ) -> DataFrame:
     """Each identifier's ``body``, whether it is ``broken``, and a list of spans per kind.
 
-    The header is read with the body, since it tells a class body from a block.
+    The header is read with the body, since it tells a class body from a block. One shuffle by
+    fingerprint both merges any copies among the ``identifiers`` and serves all later steps.
     """
     outlined = script.with_outline(
         identifiers.withColumn("header_bytes", F.octet_length("header")),
-        "identifier_id",
+        "fingerprint",
         F.when(F.col("body") != "", F.concat("header", "body")),
         "import_filepath",
-        keep=["body", "header_bytes", *keep],
+        keep=["identifier_id", "body", "header_bytes", *keep],
+        merge=merge_copies,
     )
     lists = {SPAN_LISTS[kind]: or_empty(_body_spans(kind)) for kind in kinds}
     broken = F.col("outline").isNull().alias("broken")
-    return outlined.select("identifier_id", "body", *keep, broken, once(**lists))
+    return outlined.select(*_KEYS, "body", *keep, broken, once(**lists))
 
 
 def span_rows(identifiers: DataFrame, kind: str) -> DataFrame:
@@ -126,10 +131,10 @@ def _located_span_ends(spans: DataFrame) -> DataFrame:
 
     zero = F.lit(0)
     body_start = record(offset=zero, kind=F.lit(""), start_byte=zero, end_byte=zero, chars=zero)
-    so_far = Window.partitionBy("identifier_id").orderBy("offset")
+    so_far = Window.partitionBy("fingerprint").orderBy("offset")
     return (
         spans.select("*", once(ends=F.sort_array(F.array_append(_span_ends(), body_start))))
-        .select("identifier_id", "broken", F.inline(let(_body_bytes(), with_lines)))
+        .select(*_KEYS, "broken", F.inline(let(_body_bytes(), with_lines)))
         .select("*", "end.*")
         .withColumns(
             {
@@ -147,7 +152,7 @@ def span_lists(identifiers: DataFrame) -> DataFrame:
     """
     spans = (
         _located_span_ends(with_spans(identifiers))
-        .groupBy("identifier_id", "broken", "kind", "start_byte", "end_byte")
+        .groupBy(*_KEYS, "broken", "kind", "start_byte", "end_byte")
         .agg(
             F.max("chars").alias("chars"),
             *(F.min_by(name, "offset").alias(f"start_{name}") for name in ("row", "col")),
@@ -161,7 +166,7 @@ def span_lists(identifiers: DataFrame) -> DataFrame:
         ranked = F.collect_list(F.when(F.col("kind") == kind, record(rank=rank, span=span)))
         return F.sort_array(ranked).span.alias(SPAN_LISTS[kind])
 
-    return spans.groupBy("identifier_id", "broken").agg(*map(listed, SPAN_LISTS))
+    return spans.groupBy(*_KEYS, "broken").agg(*map(listed, SPAN_LISTS)).drop("fingerprint")
 
 
 def span_nesting(identifiers: DataFrame) -> DataFrame:
@@ -172,7 +177,7 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
     """
     opens = F.col("offset") == F.col("start_byte")
     in_source_order = (
-        Window.partitionBy("identifier_id")
+        Window.partitionBy("fingerprint")
         .orderBy("offset", "opens", F.desc("start_byte"), F.desc("end_byte"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -180,18 +185,18 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
 
     # A span's start stands among its siblings, and its end at the head of its children.
     level = F.col("still_open") + F.when(F.col("opens"), -1).otherwise(1)
-    in_level = Window.partitionBy("identifier_id", "level").orderBy("start_byte", "opens")
+    in_level = Window.partitionBy("fingerprint", "level").orderBy("start_byte", "opens")
     head = F.when(~F.col("opens"), F.struct("kind", "start_byte", "end_byte"))
-    family = Window.partitionBy("identifier_id", "level", "head.start_byte")
+    family = Window.partitionBy("fingerprint", "level", "head.start_byte")
     return (
         with_spans(identifiers)
-        .select("identifier_id", F.inline(_span_ends()))
+        .select(*_KEYS, F.inline(_span_ends()))
         .withColumn("opens", opens)
         .withColumn("still_open", still_open)
         .withColumn("level", level.cast("int"))
         .withColumn("head", F.last(head, ignorenulls=True).over(in_level))
         .withColumn("members", F.count("*").over(family).cast("int"))
-        .groupBy("identifier_id", "kind", "start_byte", "end_byte")
+        .groupBy(*_KEYS, "kind", "start_byte", "end_byte")
         .agg(
             F.min("level").alias("depth"),
             F.min_by("head.kind", "level").alias("parent_kind"),
@@ -199,6 +204,7 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
             F.min_by("head.end_byte", "level").alias("parent_end"),
             (F.max_by("members", "level") - 1).alias("children"),
         )
+        .drop("fingerprint")
     )
 
 

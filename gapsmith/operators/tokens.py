@@ -68,10 +68,9 @@ def greedy_tokenizer(vocabulary: DataFrame, max_bytes: int = 512 << 20) -> Token
 
     Every task holds the whole vocabulary, so one that would take more than ``max_bytes`` is an error.
     """
-    size = vocabulary.agg(F.zeroifnull(F.sum(F.octet_length("piece") + _BYTES_PER_ENTRY))).first()[0]
-    if size > max_bytes:
-        raise ValueError(f"The vocabulary takes about {size:,} bytes, more than max_bytes={max_bytes:,}.")
-    rows = vocabulary.select("token_id", "piece", "is_special").collect()
+    rows = vocabulary.select("token_id", "piece", "is_special").take(max_bytes // _BYTES_PER_ENTRY + 1)
+    if sum(len(row.piece or "") + _BYTES_PER_ENTRY for row in rows) > max_bytes:
+        raise ValueError(f"The vocabulary takes more than max_bytes={max_bytes:,}.")
     ids = {row.piece: row.token_id for row in sorted(rows, reverse=True) if row.piece and not row.is_special}
     shared = vocabulary.sparkSession.sparkContext.broadcast(ids)
 

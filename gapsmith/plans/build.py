@@ -6,14 +6,15 @@ from pyspark.sql import functions as F
 from gapsmith.functions.completions import scores
 from gapsmith.operators import datapoints, mapping as mappings
 from gapsmith.operators.bands import band_of, length_bands
-from gapsmith.operators.mapping import FILE_PARTS, NAME_KEY, TEST_KEY
+from gapsmith.operators.datapoints import SURROUNDINGS
+from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
 from gapsmith.operators.prompts import prompted_problems
 from gapsmith.operators.repos import validate_checkouts
-from gapsmith.operators.skew import lookup_join, salted_join
+from gapsmith.operators.skew import broadcast_if_few, lookup_join, salted_join
 from gapsmith.operators.spans import span_lists
 from gapsmith.plans.ingest import ingest_mapping
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
-from gapsmith.session import staged
+from gapsmith.session import side_by_side, staged
 from gapsmith.sources.csv import CSV, flattened
 from gapsmith.sources.store import publish, published_path, read_published
 
@@ -21,34 +22,40 @@ DATASET_COLUMNS = (
     "identifier_id", "kind", "repo_id", "repo_url", "commit_hash", "import_filepath", "import_name",
     "strategy", "prefix", "middle", "suffix", "middle_length", "tests",
 )
+# Repositories are broadcast up to this many, some tens of megabytes, and joined by a shuffle beyond.
+_BROADCAST_REPOS = 500_000
 
 
-def _rejected_rows(mapping: DataFrame, checkouts: DataFrame) -> DataFrame:
+def _judged_rows(mapping: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """The keys of every row, with the ``reason`` why it cannot be used, or ``ok``."""
     rows = mapping.select("map_id", *NAME_KEY, *TEST_KEY, mappings.rejection_reason().alias("reason"))
     return (
-        lookup_join(rows, checkouts.select("repo_id", "status"), ["repo_id"], ["map_id"])
+        rows.join(checkouts.select("repo_id", "status"), "repo_id", "left")
         .withColumn("reason", F.coalesce("reason", "status", F.lit("unknown_repo")))
-        .where(F.col("reason") != "ok")
         .select(rows.columns)
     )
 
 
-def _repo_facts(cut: DataFrame, checkouts: DataFrame) -> DataFrame:
+def _repo_facts(cut: DataFrame, accepted: DataFrame) -> DataFrame:
     """Per accepted repository, its address, its commit and the length band of each kind of cut."""
     band = F.struct("kind", F.struct("low_hundredths", "high_hundredths"))
     return (
         length_bands(cut.select("repo_id", F.inline("lengths")), ["repo_id", "kind"])
         .groupBy("repo_id")
         .agg(F.map_from_entries(F.collect_list(band)).alias("bands"))
-        .join(checkouts.where(F.col("status") == "ok").select("repo_id", "repo_url", "commit_hash"), "repo_id")
+        .join(accepted.select("repo_id", "repo_url", "commit_hash"), "repo_id")
     )
 
 
-def _described(cuts: DataFrame, mapping: DataFrame, checkouts: DataFrame) -> DataFrame:
-    """The cuts of the accepted repositories, with their tests and the facts of their repository."""
-    tests = mappings.listed_tests(mappings.mapped_tests(mapping))
-    by_name = lookup_join(tests, _repo_facts(cuts, checkouts), ["repo_id"], NAME_KEY, "inner")
-    return salted_join(cuts, by_name, NAME_KEY, ["identifier_id"], "inner")
+def _described(files: DataFrame, usable_rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The cut files with the facts of their repository and their tests, in one shuffle of the files.
+
+    The facts are joined to bare names first, so that a list of tests only takes part in the last join.
+    """
+    pairs = usable_rows.select(*NAME_KEY, *TEST_KEY).distinct()
+    names = lookup_join(files.select(*NAME_KEY).distinct(), _repo_facts(files, accepted), ["repo_id"], NAME_KEY)
+    by_name = names.join(mappings.listed_tests(pairs), list(NAME_KEY))
+    return salted_join(files, by_name, NAME_KEY, ["identifier_id"], "inner")
 
 
 def _dataset_rows(described_files: DataFrame) -> DataFrame:
@@ -78,21 +85,22 @@ def build_dataset(
     if isinstance(mapping, str):
         ingested = ingest_mapping(repos.sparkSession, mapping, output)
         mapping, figures["malformed"] = ingested.rows, ingested.figures["malformed"]
-    checkouts = validate_checkouts(repos)
-    figures["rejected_rows"] = set_aside(_rejected_rows(mapping, checkouts), f"{output}/rejected_rows")
-
-    # Whole files are shuffled twice, each time by a key of their own: to merge copies, and to meet
-    # their cuts. All that happens per name or per repository works on offsets and lengths. That
-    # includes dropping rejected repositories, as cutting those few costs less than a third shuffle.
-    files = staged(mappings.identifiers(mapping), "identifiers")
-    cut = datapoints.with_cuts(files, seed=seed, keep=NAME_KEY, lossless=lossless)
-    cuts = staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("body", "fingerprint"), "cuts")
-    parsing = Observation()
-    rows = _dataset_rows(
-        files.select("identifier_id", *FILE_PARTS)
-        .join(_described(cuts, mapping, checkouts), "identifier_id")
-        .observe(parsing, F.count("*").alias("identifiers"), F.count_if("broken").alias("broken"))
-    )
+    checkouts = broadcast_if_few(validate_checkouts(repos), _BROADCAST_REPOS)
+    accepted, is_usable = checkouts.where(F.col("status") == "ok"), F.col("reason") == "ok"
+
+    def judge_rows() -> tuple[DataFrame, int]:
+        judged = staged(_judged_rows(mapping, checkouts), "rows")
+        return judged.where(is_usable), set_aside(judged.where(~is_usable), f"{output}/rejected_rows")
+
+    # Whole files are shuffled twice: to merge and parse their copies, and to meet their tests.
+    def cut_files() -> DataFrame:
+        identifiers = mappings.thinned_identifiers(mapping.join(accepted, "repo_id", "left_semi"))
+        cut = datapoints.with_cuts(identifiers, seed=seed, keep=[*NAME_KEY, *SURROUNDINGS], lossless=lossless)
+        return staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("fingerprint"), "cuts")
+
+    (usable_rows, figures["rejected_rows"]), files = side_by_side(repos.sparkSession, judge_rows, cut_files)
+    parsing, counts = Observation(), (F.count("*").alias("identifiers"), F.count_if("broken").alias("broken"))
+    rows = _dataset_rows(_described(files, usable_rows, accepted).observe(parsing, *counts))
     if drop_outliers:
         rows = rows.where(F.isnotnull("middle_length"))
     dataset = write_result(rows, f"{output}/dataset")
@@ -102,7 +110,7 @@ def build_dataset(
 
 def store_spans(mapping: DataFrame, output: str) -> Outcome:
     """Write the span lists of every identifier to ``<output>/spans``, counting the broken ones."""
-    spans = span_lists(mappings.identifiers(mapping))
+    spans = span_lists(mappings.thinned_identifiers(mapping))
     return write_result(spans, f"{output}/spans", omit=["broken"], broken=F.count_if("broken"))
 
 

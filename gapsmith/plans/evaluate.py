@@ -16,7 +16,7 @@ from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.plans.cache import PredictionCache
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
 from gapsmith.plans.requests import PROMPT_KEY, REQUEST_SETTINGS, Completer, request_missing
-from gapsmith.session import checkpointed, staged
+from gapsmith.session import checkpointed, side_by_side, staged
 from gapsmith.sources.csv import CSV
 from gapsmith.sources.store import newest_splits
 
@@ -103,12 +103,16 @@ def evaluate(
         raise ValueError("There must be a layout, and one for every name in also_under.")
     own = broadcast_if_few(configs.select("config_id", F.col("template_name").alias("layout_name"), *REQUEST_SETTINGS))
     runs = own.withColumn("layout_name", F.explode(F.array_distinct(F.array("layout_name", *map(F.lit, also_under)))))
-    cache, key = PredictionCache(dataset.sparkSession, f"{output}/cache"), list(PROMPT_KEY)
-    if predictions is not None:
-        cache.upsert(predictions.drop("layout_name").join(own.select("config_id", "layout_name"), "config_id"))
+    spark, key = dataset.sparkSession, list(PROMPT_KEY)
+    cache = PredictionCache(spark, f"{output}/cache")
+
+    def load_cache() -> DataFrame:
+        if predictions is not None:
+            cache.upsert(predictions.drop("layout_name").join(own.select("config_id", "layout_name"), "config_id"))
+        return checkpointed(_attempts(cache.log.rows(), "cached"))
+
+    cached, prompts = side_by_side(spark, load_cache, lambda: staged(_prompts(dataset, layouts), "prompts"))
     earlier_loads = cache.log.parts()
-    cached = checkpointed(_attempts(cache.log.rows(earlier_loads), "cached"))
-    prompts = staged(_prompts(dataset, layouts), "prompts")
     missing = (
         prompts.join(cached, key, "left")
         .join(runs, "layout_name")

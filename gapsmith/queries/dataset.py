@@ -19,7 +19,7 @@ def _mapping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _identifiers(spark: SparkSession, folder: str) -> DataFrame:
-    return mappings.identifiers(_mapping(spark, folder))
+    return mappings.thinned_identifiers(_mapping(spark, folder))
 
 
 def _span_datapoints(spark: SparkSession, folder: str, kind: str, seed: int) -> DataFrame:
@@ -147,7 +147,7 @@ def function_fim(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
 
 def random_line_fim(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
     """Up to five consecutive lines hidden per identifier, in any language."""
-    identifiers = _identifiers(spark, folder).withColumn("newlines", newline_count("body"))
+    identifiers = mappings.identifiers(_mapping(spark, folder)).withColumn("newlines", newline_count("body"))
     cut = datapoints.with_cuts(identifiers, ["random"], seed=seed, keep=["newlines", *datapoints.SURROUNDINGS])
     return datapoints.rendered(cut).select(
         "identifier_id", "strategy", "newlines", "cut.first_line", "cut.end_line", *_PIECES

@@ -2,20 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapsmith.session import split_count, work_folder
+from gapsmith.session import shuffle_partitions, split_count, work_folder
 from gapsmith.sources.tables import read_table, read_tables
 from gapsmith.streaming.editor import ServiceHealth
-from gapsmith.streaming.job import StreamJob, replay
+from gapsmith.streaming.job import StreamJob, replay_folder
 from gapsmith.streaming.losses import LossMonitor
 from gapsmith.streaming.mappings import DatapointBuild, PairIngest
 from gapsmith.streaming.predictions import AccuracyBoard, CompletionProgress
 
 
 def _backfill(job: StreamJob, folder: str, table: str) -> DataFrame:
-    """Replay a log into a job whose state has a partition per core, or per split of a large log."""
-    log = read_table(job.spark, folder, table)
-    partitions = max(job.spark.sparkContext.defaultParallelism, split_count(log))
-    return job.catch_up(replay(log, table), partitions)
+    """Replay a log into a job whose state has the session's partitions, or fewer for a small log."""
+    spark = job.spark
+    useful = max(spark.sparkContext.defaultParallelism, split_count(read_table(spark, folder, table)))
+    stream = replay_folder(spark, f"{folder}/{table}.parquet", table)
+    return job.catch_up(stream, min(useful, shuffle_partitions(spark)))
 
 
 def stream_map_ingest(spark: SparkSession, folder: str) -> DataFrame:

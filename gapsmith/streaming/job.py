@@ -9,12 +9,11 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gapsmith.operators.skew import is_first_in_batch
 from gapsmith.session import shuffle_partitions, work_folder
 from gapsmith.sources.schemas import SCHEMAS
 from gapsmith.sources.store import ChangeLog, KeyedLog, list_paths
@@ -40,18 +39,17 @@ def replay(log: DataFrame, table: str, batches: int = 3) -> DataFrame:
     return read_log(spark, folder, table, math.ceil(files / batches))
 
 
-def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
-    """The first row of each ``key``.
-
-    Spark's streaming deduplication shuffles every copy. They are thinned out before that, so a
-    flood of copies cannot pile up in one task.
-    """
+def replay_folder(spark: SparkSession, path: str, table: str, batches: int = 3) -> DataFrame:
+    """``replay`` for the Parquet log at ``path``, which is read in place unless it has too few files."""
+    files = len(list_paths(spark, f"{path}/*.parquet"))
+    if files < batches:
+        return replay(spark.read.schema(SCHEMAS[table]).parquet(path), table, batches)
+    return read_log(spark, path, table, math.ceil(files / batches))
 
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
 
-    return stream.mapInArrow(thinned, stream.schema).dropDuplicates([key])
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """The first row of each ``key``. Spark's streaming deduplication alone would shuffle every copy."""
+    return stream.where(is_first_in_batch(key, key)).dropDuplicates([key])
 
 
 def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], None], last: ChangeLog) -> DataStreamWriter:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gapsmith.operators import datapoints, mapping as mappings
-from gapsmith.operators.mapping import FILE_PARTS, NAME_KEY, TEST_KEY
+from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
 from gapsmith.streaming.job import StreamJob, each_batch, first_arrivals
 
 _NAME_SCHEMA = "repo_id bigint, import_filepath string, import_name string"
@@ -49,8 +49,7 @@ class DatapointBuild(StreamJob):
         self.dataset.append(datapoints.rendered(cut).drop("identifier_id", "cut"), label)
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        rows = mappings.with_identity(stream.where(mappings.is_usable()))
-        identifiers = rows.select("fingerprint", F.col("map_id").alias("identifier_id"), *NAME_KEY, *FILE_PARTS)
+        identifiers = mappings.identifier_copies(stream)
         return {"dataset": each_batch(first_arrivals(identifiers, "fingerprint"), self._store, self.dataset)}
 
     def result(self) -> DataFrame:

@@ -4,7 +4,7 @@ Every ``*_spans`` function reads the ``outline`` column and gives an array of st
 with ``start_byte`` and ``end_byte``, in no particular order.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import let, once, record
 from gapsmith.functions.text import has_extension, occurrences, replaced
+from gapsmith.session import shuffle_partitions
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar, Step
 from gapsmith.syntax.notation import STATEMENT_BREAK
@@ -253,11 +254,19 @@ def _labelled_outline() -> Column:
     return outline_of(layers, GRAMMAR, shape)
 
 
-def with_outline(documents: DataFrame, key: str, text: Column, path: str, keep: Sequence[str] = ()) -> DataFrame:
+def with_outline(
+    documents: DataFrame,
+    key: str,
+    text: Column,
+    path: str,
+    keep: Sequence[str] = (),
+    merge: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """``key``, the columns to ``keep`` and the labelled ``outline`` of each ``text``.
 
     The extension in the ``path`` column names the dialect. The outline of broken code is null,
-    and that of other languages holds no tokens.
+    and that of other languages holds no tokens. Rows that share a key need a function to ``merge``
+    them, which runs after the one shuffle.
     """
     script = F.when(has_extension(path, *SCRIPT_EXTENSIONS), text)
     masked = documents.select(
@@ -266,6 +275,8 @@ def with_outline(documents: DataFrame, key: str, text: Column, path: str, keep:
         has_extension(path, "ts", "tsx").alias("typed"),
         literals.masked(literals.script_pieces(script, ~has_extension(path, "ts"))).alias("code"),
     )
+    if merge:
+        masked = merge(masked.repartition(shuffle_partitions(documents.sparkSession), key))
     layered = with_layers(masked, key, _line_with_breaks(), GRAMMAR, [*keep, "typed"])
     return layered.select(key, *keep, once(outline=_labelled_outline()))
 

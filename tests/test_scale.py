@@ -67,14 +67,17 @@ def test_positions_are_gapless_in_every_group(skewed):
     [
         (corpus.java_invocations, 1),
         (corpus.java_methods, 1),
-        (dataset.span_tree, 2),
-        (dataset.weighted_strategy_fim, 2),
+        (corpus.file_capture_positions, 2),
+        (dataset.call_spans, 1),
+        (dataset.span_tree, 1),
+        (dataset.weighted_strategy_fim, 1),
     ],
 )
 def test_tokens_and_spans_are_never_shuffled(spark, small_tables, query, exchanges):
     plan = plan_of(query(spark, small_tables))
     assert len(re.findall(r"- Exchange ", plan)) == exchanges
-    assert "Generate" not in plan[plan.index("- Exchange ") :]
+    # The one generator before the shuffle gives each row its fingerprint, and makes no further rows.
+    assert not re.search(r"Generate (?!inline\(array\(struct\(fingerprint,)", plan[plan.index("- Exchange ") :])
 
 
 def test_java_analysis_stays_in_the_jvm(spark, small_tables):

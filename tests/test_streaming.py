@@ -7,7 +7,7 @@ from gapsmith.operators import datapoints, mapping
 from gapsmith.sources.store import ChangeLog
 from gapsmith.sources.tables import read_table, read_tables
 from gapsmith.streaming.editor import ServiceHealth
-from gapsmith.streaming.job import replay
+from gapsmith.streaming.job import replay, replay_folder
 from gapsmith.streaming.losses import LossMonitor
 from gapsmith.streaming.mappings import DatapointBuild, PairIngest
 from gapsmith.streaming.predictions import AccuracyBoard, CompletionProgress
@@ -66,6 +66,13 @@ def test_completion_progress(spark, odd_tables, resumed, tmp_path):
     assert_same_rows(found, sql_rows(odd_tables, "stream_completion_progress"))
 
 
+def test_a_log_of_many_files_is_replayed_in_place(spark, odd_tables, tmp_path):
+    read_table(spark, odd_tables, "predictions").repartition(4).write.parquet(f"{tmp_path}/log")
+    stream = replay_folder(spark, f"{tmp_path}/log", "predictions")
+    found = rows(CompletionProgress(spark, f"{tmp_path}/out").catch_up(stream))
+    assert_same_rows(found, sql_rows(odd_tables, "stream_completion_progress"))
+
+
 def test_service_health(spark, odd_tables, resumed, tmp_path):
     job = ServiceHealth(spark, str(tmp_path))
     assert_same_rows(resumed(job, "editor_requests"), sql_rows(odd_tables, "stream_autocomplete_health"))
