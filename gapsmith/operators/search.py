@@ -1,15 +1,19 @@
 """Searches a corpus in any supported language for token patterns that the caller supplies."""
 
+import json
+import string
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import once, or_empty
+from gapsmith.functions.arrays import let, once, record
 from gapsmith.functions.text import utf8_text
 from gapsmith.operators.languages import SUPPORTED_LANGUAGES, require_supported, with_language
-from gapsmith.operators.script_files import grouped_matches
+from gapsmith.operators.script_files import texts_in_order
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar
 from gapsmith.syntax.notation import quoted_tokens
@@ -35,40 +39,85 @@ COMMON_PATTERNS = (
     SyntaxPattern("import", "'import' [NAME BRACES ',' '*']*+ LITERAL", (*_SCRIPTS, "go")),
     SyntaxPattern("import", "'import' 'static'? NAME ( '.' [NAME BRACES '*'] )*+", _DOTTED_IMPORTS),
 )
+_WILDCARDS = {
+    "<word>": "NAME",
+    "<literal>": "[LITERAL TEMPLATE]",
+    "<comment>": "BREAK",
+    "(...)": "PARENS",
+    "[...]": "SQUARE",
+    "{...}": "BRACES",
+}
 
 
-def search(files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPattern]) -> DataFrame:
-    """Per file and pattern name, the matching ``texts`` in source order.
+def search(
+    files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPattern], comment_tokens: bool = False
+) -> DataFrame:
+    """Per file and pattern name, the matching ``texts`` in source order; a range counts once per name.
 
     A pattern never matches inside comments or literals, ignores layout, and takes bracket groups
-    whole. It is tried at every token of every depth, so matches may nest. Unreadable files, broken
-    files and files of other languages give no rows.
+    whole. It is tried at every token of every depth, so matches may nest. With ``comment_tokens``, a
+    comment is the token ``BREAK``. Unreadable files, broken files and those of other languages give no rows.
     """
     searched = require_supported(name for each in patterns for name in each.languages)
     grammar = Grammar(tokens=quoted_tokens(each.pattern for each in patterns))
+    regexes = {name: defaultdict(list) for name in searched}
+    for each in patterns:
+        for name in each.languages:
+            regexes[name][each.name].append(grammar.regex(each.pattern))
     language = F.col("lang")
+    own_patterns = F.from_json(F.lit(json.dumps(regexes)), "map<string, map<string, array<string>>>")[language]
 
-    def ranges(each: SyntaxPattern) -> Column:
-        found = grammar.ranges(F.col("outline"), each.pattern)
-        return or_empty(F.when(language.isin(*each.languages), found))
+    def distinct(ordered: Column) -> Column:
+        return F.filter(ordered, lambda span, index: ~span.eqNullSafe(F.get(ordered, index - 1)))
+
+    def found_in(content: Column) -> Column:
+        def found(named: Column) -> Column:
+            ranges = F.flatten(F.transform(named.value, lambda regex: grammar.ranges(F.col("outline"), regex)))
+            return record(pattern_name=named.key, texts=texts_in_order(content, let(F.sort_array(ranges), distinct)))
+
+        return F.transform(F.map_entries(own_patterns), found)
 
-    names = dict.fromkeys(each.name for each in patterns)
-    spans = {name: F.concat(*(ranges(each) for each in patterns if each.name == name)) for name in names}
     pieces = literals.pieces_by_language(utf8_text(F.col("file_bytes")), language, searched)
     masked = (
         with_language(files, "file_path", bindings)
         .where(language.isin(searched))
-        .select("file_id", "lang", "file_bytes", literals.masked(pieces).alias("code"))
+        .select("file_id", "lang", "file_bytes", literals.masked(pieces, comment_tokens).alias("code"))
     )
     return (
         with_layers(masked, "file_id", plain_spaces(F.col("code")), grammar, ["lang", "file_bytes"])
         .select("*", once(outline=outline_of(F.col("layers"), grammar)))
-        .select("file_id", "lang", F.inline(grouped_matches(F.col("file_bytes"), spans)))
-        .select(
-            "file_id",
-            "lang",
-            F.col("capture_name").alias("pattern_name"),
-            F.array_size("texts").alias("matches"),
-            "texts",
-        )
+        .select("file_id", "lang", F.inline(let(F.col("file_bytes"), found_in)))
+        .select("file_id", "lang", "pattern_name", F.array_size("texts").alias("matches"), "texts")
+        .where(F.col("matches") > 0)
+    )
+
+
+def search_stored_patterns(files: DataFrame, bindings: DataFrame, stored: DataFrame, limit: int = 10_000) -> DataFrame:
+    """``search`` for a ``syntax_patterns`` table. It becomes part of the plan, so over ``limit`` rows are an error.
+
+    A pattern lists ``elements`` that must follow one another, with nothing but comments between them:
+    a token's text, ``<word>``, ``<literal>``, ``<comment>``, or a bracket group such as ``(...)``. Its
+    ``lang`` is null for all languages. One without elements or of another language matches nothing.
+    """
+
+    def in_notation(elements: list[str]) -> str:
+        parts = []
+        for are_signs, run in groupby(elements, lambda element: element in set(string.punctuation) - {"'"}):
+            run = list(run)
+            apart = " BREAK* ".join(_WILDCARDS.get(element, f"'{element}'") for element in run)
+            parts.append(f"( {apart} | '{''.join(run)}' )" if are_signs else apart)
+        return " BREAK* ".join(parts)
+
+    usable = stored.where(
+        (F.array_size("elements") > 0)
+        & F.forall("elements", lambda element: element.rlike(r"\A(?:'|[^\s']+)\z"))
+        & (F.isnull("lang") | F.col("lang").isin(*SUPPORTED_LANGUAGES))
     )
+    rows = usable.take(limit + 1)
+    if len(rows) > limit:
+        raise ValueError(f"There are more than limit={limit:,} patterns.")
+    patterns = [
+        SyntaxPattern(row.pattern_name, in_notation(row.elements), [row.lang] if row.lang else SUPPORTED_LANGUAGES)
+        for row in rows
+    ]
+    return search(files, bindings, patterns, comment_tokens=True)

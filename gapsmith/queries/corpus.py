@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gapsmith.operators import java, java_graph, languages, script_files
-from gapsmith.operators.search import COMMON_PATTERNS, SyntaxPattern, search
+from gapsmith.operators.search import COMMON_PATTERNS, SyntaxPattern, search, search_stored_patterns
 from gapsmith.plans import corpus
 from gapsmith.session import over_all_cores, work_folder
 from gapsmith.sources.tables import read_table, read_tables
@@ -58,6 +59,17 @@ def syntax_pattern_search(
     return search(over_all_cores(files), bindings, patterns)
 
 
+def stored_pattern_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches of a table of patterns in both corpora, by corpus, file and pattern name."""
+
+    def files_of(name: str) -> DataFrame:
+        return read_table(spark, folder, name).withColumn("file_id", F.struct(F.lit(name).alias("corpus"), "file_id"))
+
+    files = over_all_cores(files_of("source_files").union(files_of("polyglot_files")))
+    found = search_stored_patterns(files, *read_tables(spark, folder, "language_bindings", "syntax_patterns"))
+    return found.select("file_id.*", *found.columns[1:])
+
+
 def java_class_extract(spark: SparkSession, folder: str) -> DataFrame:
     """One nested record per top-level Java class, with fields, methods, imports and file text."""
     return corpus.extract_java_classes(_files(spark, folder), work_folder(spark, "java")).rows

@@ -9,6 +9,8 @@ SCHEMAS = {
         file_prefix_to_identifier string, file_suffix_to_identifier string,
         mapped_at timestamp_ntz""",
     "source_files": "file_id bigint, repo_id bigint, file_path string, file_bytes binary",
+    "polyglot_files": "file_id bigint, repo_id bigint, file_path string, file_bytes binary",
+    "syntax_patterns": "pattern_id bigint, pattern_name string, lang string, elements array<string>",
     "language_bindings": "entry_no bigint, lang string, file_extensions array<string>",
     "fim_problems": """
         problem_id bigint, repo_url string, commit_hash string, import_filepath string,

@@ -118,11 +118,12 @@ class Grammar(Notation):
         """Where the listed tokens, labels or sets stand in ``shape``."""
         return indexes_where(F.split(shape, ""), lambda symbol: self.is_one_of(symbol, members))
 
-    def matches(self, shape: Column, pattern: str) -> Column:
+    def matches(self, shape: Column, pattern: Column | str) -> Column:
         """The match of ``pattern`` at each token where there is one, as ``first`` and ``shape``.
 
         Spark does not tell where a match lies. Each is therefore written into the shape at its
-        place, and the lengths of the stretches between them add up to their positions.
+        place, and the lengths of the stretches between them add up to their positions. A column holds
+        what ``regex`` made of a pattern.
         """
 
         def located(stretches: Column) -> Column:
@@ -134,9 +135,10 @@ class Grammar(Notation):
                 lambda first, stretch: record(first=first, shape=F.substring_index(stretch, " ", -1)),
             )
 
-        return let(F.split(F.regexp_replace(shape, f"(?=({self.regex(pattern)}))", " $1\t"), "\t"), located)
+        ahead = f"(?=({self.regex(pattern)}))" if isinstance(pattern, str) else F.format_string("(?=(%s))", pattern)
+        return let(F.split(F.regexp_replace(shape, ahead, " $1\t"), "\t"), located)
 
-    def ranges(self, outline: Column, pattern: str) -> Column:
+    def ranges(self, outline: Column, pattern: Column | str) -> Column:
         """The byte range of each match of ``pattern`` that is not empty."""
         return F.transform(
             F.filter(self.matches(outline.shape, pattern), lambda match: match.shape != ""),

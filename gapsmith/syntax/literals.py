@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from gapsmith.functions.arrays import record
 from gapsmith.functions.text import or_blank
 from gapsmith.syntax.nested_literals import SCANNERS
+from gapsmith.syntax.notation import COMMENT_FILLER, STATEMENT_BREAK
 from gapsmith.syntax.script_literals import BLANK, LINE_BREAK, LITERAL, Piece, split_script
 
 _PIECES = pa.list_(
@@ -126,15 +127,19 @@ def pieces_by_language(text: Column, language: Column, languages: Sequence[str])
     )
 
 
-def masked(text_pieces: Column) -> Column:
+def masked(text_pieces: Column, comment_tokens: bool = False) -> Column:
     """The code with stand-ins for comments and literals, so that all byte offsets stay the same.
 
-    Anything unclosed becomes a mismatched pair of brackets, which marks the code as broken.
+    Anything unclosed becomes a mismatched pair of brackets, which marks the code as broken. A comment
+    becomes white space, or with ``comment_tokens`` a token.
     """
 
     def mask(piece: Column) -> Column:
         filler = F.when(piece.stand_in == LITERAL, LITERAL).otherwise(BLANK)
         stand_in = F.lpad(piece.stand_in, F.octet_length(piece.text), filler)
+        if comment_tokens:
+            token = F.rpad(F.lit(STATEMENT_BREAK), F.octet_length(piece.text), COMMENT_FILLER)
+            stand_in = F.when(piece.is_comment, token).otherwise(stand_in)
         return F.concat(piece.code, F.when(piece.closed, stand_in).otherwise("(]"))
 
     return F.array_join(F.transform(text_pieces, mask), "")

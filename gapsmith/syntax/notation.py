@@ -22,12 +22,14 @@ from collections.abc import Iterable
 from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
 
 TEXT_START, STATEMENT_BREAK = "\x01", "\x04"
+# Where comments are kept as tokens, each is a BREAK that this character fills out to its length.
+COMMENT_FILLER = "\x05"
 OPENERS, CLOSERS = "([{" + TEMPLATE_OPEN, ")]}" + TEMPLATE_CLOSE
 # The sign and digits in which a depth is written behind an angle bracket. No token has these symbols.
 DEPTH_DIGITS = "\x7f\x01\x02\x03\x04\x05\x06\x07\x08\x0b\x0c"
 BRACKET_NAMES = ("PARENS", "SQUARE", "BRACES", "TEMPLATE")
 
-_PART = re.compile(r"'[^\s']+'|[A-Z][A-Z_]+|\\.|\(\?<?[=!>:]|\{[\d,]+\}|\S")
+_PART = re.compile(r"'[^\s']+'|'''|[A-Z][A-Z_]+|\\.|\(\?<?[=!>:]|\{[\d,]+\}|\S")
 _REGEX_SYNTAX = "()[]{}|?*+^$\\"
 
 

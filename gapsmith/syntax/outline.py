@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gapsmith.functions.arrays import record
 from gapsmith.functions.text import or_blank, replaced
 from gapsmith.session import shuffle_partitions
-from gapsmith.syntax.notation import CLOSERS, OPENERS, STATEMENT_BREAK, TEXT_START, Notation
+from gapsmith.syntax.notation import CLOSERS, COMMENT_FILLER, OPENERS, STATEMENT_BREAK, TEXT_START, Notation
 
 # Letters, digits, _, $ and everything beyond ASCII. Without ranges, the JVM tests a class at one go.
 _NOT_IN_WORDS = set(string.punctuation + " \r\n" + OPENERS + CLOSERS + TEXT_START + STATEMENT_BREAK) - set("_$")
@@ -24,6 +24,7 @@ WORD_CHARACTER = f"[^{re.escape(''.join(sorted(_NOT_IN_WORDS)))}]"
 
 _OTHER_TOKENS = (
     r'[(){}\[\],;]|"+|\.(?![.\d])',
+    f"{STATEMENT_BREAK}{COMMENT_FILLER}*",
     r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<=!:]=|>=(?!>)",
     r"0[xXbBoO]\w*|(?:\d[\d_]*(?:\.[\d_]*)?|\.\d+)(?:[eE][-+]\d)?\w*",
     f"{WORD_CHARACTER}+|[^ ]",
@@ -53,6 +54,8 @@ def _token_columns(notation: Notation) -> list[Column]:
     """A token's ``symbol``, its ``step`` in depth, and its ``width`` with the ``gap`` after it."""
 
     def class_of(character: str) -> str:
+        if character == STATEMENT_BREAK:
+            return notation.symbols("BREAK")
         if re.match(r'[\d".]', character):
             return notation.symbols("LITERAL")
         return notation.symbols("WORD" if re.match(r"[\w$#\x80]", character) else "OPERATOR")

@@ -33,7 +33,7 @@ def stored_rows(folder, name):
 
 def sql_rows(folder, name):
     connection = duckdb.connect()
-    for view in SCHEMAS:
+    for view in filter(sql.statement(name).__contains__, SCHEMAS):
         connection.read_parquet(f"{folder}/{view}.parquet").create_view(view)
     result = connection.execute(sql.statement(name))
     columns = [column[0] for column in result.description]

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from gapsmith.operators import languages
-from gapsmith.operators.search import SyntaxPattern, search
+from gapsmith.operators.search import SyntaxPattern, search, search_stored_patterns
 from gapsmith.plans.corpus import strip_comments
 from gapsmith.queries.corpus import syntax_pattern_search
 from gapsmith.sources.store import read_published
@@ -96,6 +96,29 @@ def test_bad_patterns_are_rejected(corpus, pattern):
         search(*corpus, [pattern])
 
 
+def test_stored_patterns(spark, corpus):
+    stored = [
+        ("call", None, ["<word>", "(...)"]),
+        ("call", "cpp", ["b", "(...)"]),
+        ("member", "cpp", ["-", ">", "<word>"]),
+        ("note", None, ["<comment>"]),
+        ("text", None, ["=", "<literal>"]),
+        ("lifetime", "rust", ["<", "'", "<word>", ">"]),
+        *[("nothing", "Rust", ["<word>"]), ("nothing", None, []), ("nothing", None, None), ("nothing", None, ["FN"])],
+    ]
+    patterns = table(spark, "syntax_patterns", [dict(zip(("pattern_name", "lang", "elements"), row)) for row in stored])
+    files = source_files(spark, [("a.cpp", 'a->b /*é*//**/ (c()); d = "e()";'), ("b.rust", "fn f<'a>() {} // g()")])
+    found = rows(search_stored_patterns(files, corpus[1], patterns))
+    assert {(row["lang"], row["pattern_name"]): row["texts"] for row in found} == {
+        ("cpp", "call"): ["b /*é*//**/ (c())", "c()"],
+        ("cpp", "member"): ["->b"],
+        ("cpp", "note"): ["/*é*/", "/**/"],
+        ("cpp", "text"): ['= "e()"'],
+        ("rust", "lifetime"): ["<'a>"],
+        ("rust", "note"): ["// g()"],
+    }
+
+
 def test_common_patterns_find_text_of_the_files(spark, small_tables):
     contents = {row["file_id"]: row["file_bytes"] for row in stored_rows(small_tables, "source_files")}
     found = rows(syntax_pattern_search(spark, small_tables))
