@@ -25,7 +25,7 @@ from gapsmith.session import over_all_cores, staged
 _END = np.uint64(1)
 # Tasks hold the counts of this many tokens, so that no frequent one is ever a join key.
 _FREQUENT_TOKENS = 250_000
-_TOKENS_PER_TASK, _VALUES_PER_ROW = 20_000_000, 16_384
+_TOKENS_PER_TASK, _VALUES_PER_ROW = 2_000_000, 16_384
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class Settings:
     noise_samples: int = 2
     batch_tokens: int = 4_096
     learning_rate: float = 0.1
-    rounds: int = 3
+    phases: int = 3
     epochs: int = 1
     seed: int = 0
 
@@ -87,27 +87,30 @@ def _weighted_mean(parts: DataFrame, fallback: np.ndarray) -> np.ndarray:
         yield {"part": list(sums), "values": [(sums[part] / weights[part]).tobytes() for part in sums]}
 
     means = sorted(map_partitions(parts.repartition("part"), "part int, values binary", averaged).collect())
-    return np.frombuffer(b"".join(values for _, values in means)).astype(np.float32) if means else fallback
+    mean = np.frombuffer(b"".join(values for _, values in means))
+    return mean.astype(np.float32).reshape(fallback.shape) if means else fallback
 
 
-def _train_round(
+def _train_phase(
     texts: DataFrame, known: pd.Index, network: LogBilinear, state: np.ndarray, settings: Settings, number: int
 ) -> np.ndarray:
-    """The weights and AdaGrad sums after each task has trained on its own texts, averaged over the tasks."""
+    """Each vector and its AdaGrad sum after every task has trained on its own texts, averaged over the tasks."""
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         random = np.random.default_rng([settings.seed, number, TaskContext.get().partitionId()])
-        own, seen = state.copy(), 0
-        weights, squares = own.reshape(2, -1)
+        seen = 0
+        vectors, squares = np.ascontiguousarray(state[:, :-1]), state[:, -1].copy()
         for batch in batches:
             hashes, sizes = _tokens(batch["text"])
             tokens = _numbers(known.get_indexer(hashes), network)
             contexts, seen = network.contexts(tokens, places(sizes)), seen + len(tokens)
             for step in np.array_split(random.permutation(len(tokens)), math.ceil(len(tokens) / settings.batch_tokens)):
-                contrasts = network.contrasts(tokens[step], settings.noise_samples, random)
-                gradient = network.contrastive_gradient(weights, contexts[step], contrasts)
-                squares += gradient * gradient
-                weights -= settings.learning_rate * gradient / np.sqrt(squares)
+                contrasts = network.contrasts(tokens.take(step), settings.noise_samples, random)
+                gradient = network.contrastive_gradient(vectors.ravel(), contexts.take(step, axis=0), contrasts)
+                gradient = gradient.reshape(vectors.shape)
+                squares += np.einsum("vd,vd->v", gradient, gradient) / settings.dimensions
+                vectors -= gradient * (settings.learning_rate / np.sqrt(squares))[:, None]
+        own = np.column_stack([vectors, squares]).ravel()
         for first in range(0, len(own) if seen else 0, _VALUES_PER_ROW):
             yield {"part": [first], "tokens": [seen], "values": [own[first : first + _VALUES_PER_ROW].tobytes()]}
 
@@ -117,7 +120,7 @@ def _train_round(
 def fit_language_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count every token of ``documents``, and train on every one by noise-contrastive estimation.
 
-    An epoch is dealt into rounds, after each of which the tasks' weights are averaged (McDonald, Hall
+    An epoch is dealt into phases, after each of which the tasks' weights are averaged (McDonald, Hall
     and Mann, "Distributed training strategies for the structured perceptron", 2010). The weights
     therefore depend on how the input is split; the counts do not. A null text is empty, repeated rows
     count each time, and without any rows every token is unknown and certain.
@@ -129,15 +132,15 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
     frequent = pd.Series(top["count"].to_numpy(), unsigned(top["token"]))
     modelled = frequent.iloc[: settings.vocabulary]
     network = LogBilinear(np.append(modelled, total - modelled.sum() + 1), settings.context, settings.dimensions)
-    weights = network.initial_weights(np.random.default_rng(settings.seed))
-    state = np.concatenate([weights, np.ones_like(weights)])
+    vectors = network.initial_weights(np.random.default_rng(settings.seed)).reshape(-1, settings.dimensions)
+    state = np.pad(vectors, ((0, 0), (0, 1)), constant_values=1)
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(total / settings.rounds / _TOKENS_PER_TASK))
-    turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.rounds))
-    for number in range(settings.epochs * settings.rounds):
-        share = texts.where(turn == number % settings.rounds).coalesce(tasks)
-        state = _train_round(share, modelled.index, network, state, settings, number)
-    return LanguageModel(counts, total, distinct, frequent, network, state[: len(weights)])
+    tasks = max(cores, math.ceil(total / settings.phases / _TOKENS_PER_TASK))
+    turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.phases))
+    for number in range(settings.epochs * settings.phases):
+        share = texts.where(turn == number % settings.phases).coalesce(tasks)
+        state = _train_phase(share, modelled.index, network, state, settings, number)
+    return LanguageModel(counts, total, distinct, frequent, network, state[:, :-1].ravel())
 
 
 def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -148,14 +151,14 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     token. Repeated rows and rows without an id are scored like any other.
     """
     frequent, network, weights = model.frequent, model.network, model.weights
-    rare = network.start - 1
+    rare, frequent_logs = network.start - 1, np.log10(np.append(frequent, 0) + 1)
 
     def scored(batch: pa.RecordBatch) -> Columns:
         hashes, sizes = _tokens(batch["text"])
         ranks, owners = frequent.index.get_indexer(hashes), np.repeat(np.arange(len(batch)), sizes)
         tokens = _numbers(ranks, network)
         logs = network.log_probabilities(weights, network.contexts(tokens, places(sizes)), tokens) / math.log(10)
-        log_counts = np.log10(np.append(frequent, 0)[ranks] + 1)
+        log_counts = frequent_logs.take(ranks)
         others = np.flatnonzero(ranks < 0)
         _, firsts, times = np.unique(within(owners[others], hashes[others]), return_index=True, return_counts=True)
         others, times = others[np.sort(firsts)], times[np.argsort(firsts)]

@@ -1,7 +1,7 @@
 """The arithmetic of a log-bilinear language model, for one batch of tokens at a time.
 
-The vectors of the preceding words, each through a matrix of its position, predict a vector for the
-next word (Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language
+The vectors of the preceding words, each scaled by the weights of its position, predict a vector for
+the next word (Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language
 models", 2012). A word is chosen as a class and then a member, so two small softmaxes normalise exactly.
 """
 
@@ -11,15 +11,18 @@ from itertools import pairwise
 import numpy as np
 
 from gapsmith.llm.numerics import sigmoid
+from gapsmith.llm.words import bounds_of
 
-_NOISE_TABLE, _SCORED_AT_ONCE = 4_096, 4_096
+_NOISE_TABLE, _LOGITS_AT_ONCE = 4_096, 100_000
+# Single precision can hold the exponential of any score within this bound.
+_MAX_SCORE = 60
 
 
-def _log_softmax_at(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """For each column of ``logits``, the log-probability of its ``chosen`` row."""
-    logits -= logits.max(axis=0)
-    picked = logits[chosen, np.arange(len(chosen))]
-    return picked - np.log(np.exp(logits, out=logits).sum(axis=0))
+def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """``table[rows] += values`` for repeated rows. NumPy is quick only by columns, which go two at a time."""
+    paired = np.result_type(table, np.complex64) if table.shape[1] % 2 == 0 else table.dtype
+    for column, added in zip(table.view(paired).T, values.view(paired).T):
+        np.add.at(column, rows, added)
 
 
 class LogBilinear:
@@ -42,18 +45,19 @@ class LogBilinear:
         for first, end in pairwise([*self.bounds, len(shares)]):
             shares[first:end] /= shares[first:end].sum()
             tables.append(first + np.searchsorted(np.cumsum(shares[first:end]), quantiles))
-        self.log_shares, self.noise = np.log(shares).astype(np.float32), np.array(tables, np.int32)
-        self.shapes = [(self.start + 1, dimensions), (context * dimensions, dimensions), (len(shares), dimensions)]
+        self.shares, self.noise = shares.astype(np.float32), np.array(tables, np.min_scalar_type(len(shares)))
+        self.shapes = [(self.start + 1, dimensions), (context, dimensions), (len(shares), dimensions)]
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
-        """The context vectors, position matrices and output vectors inside a flat array."""
+        """The context vectors, position weights and output vectors inside a flat array."""
         ends = np.cumsum([math.prod(shape) for shape in self.shapes])
         return [part.reshape(shape) for part, shape in zip(np.split(flat, ends[:-1]), self.shapes)]
 
     def initial_weights(self, random: np.random.Generator) -> np.ndarray:
         """Weights with which the model is the unigram model."""
         weights = random.normal(0, 0.2, sum(map(math.prod, self.shapes))).astype(np.float32)
-        self._parts(weights)[2][:] = 0
+        _, positions, outputs = self._parts(weights)
+        positions[:], outputs[:] = positions + 1, 0
         return weights
 
     def contexts(self, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -63,50 +67,54 @@ class LogBilinear:
 
     def contrasts(self, tokens: np.ndarray, samples: int, random: np.random.Generator) -> np.ndarray:
         """For each token, its class and itself, each followed by ``samples`` draws from the unigram model."""
-        classes = self.class_of[tokens]
-        groups = np.column_stack([np.full(len(tokens), len(self.noise) - 1), classes])
-        drawn = self.noise[groups[:, :, None], random.integers(_NOISE_TABLE, size=(len(tokens), 2, samples))]
-        return np.concatenate([np.column_stack([self.start + classes, tokens])[:, :, None], drawn], axis=2)
+        classes, contrasts = self.class_of[tokens], np.empty((2, 1 + samples, len(tokens)), np.int64)
+        draws = random.integers(_NOISE_TABLE, size=(2, samples, len(tokens)), dtype=np.uint16)
+        contrasts[0, 0], contrasts[0, 1:] = self.start + classes, self.noise[-1].take(draws[0])
+        contrasts[1, 0], contrasts[1, 1:] = tokens, self.noise.take(classes * _NOISE_TABLE + draws[1])
+        return contrasts.transpose(2, 0, 1)
 
     def contrastive_gradient(self, weights: np.ndarray, contexts: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
         """The gradient of the noise-contrastive loss: how badly the model tells ``contrasts`` apart."""
         inputs, positions, outputs = self._parts(weights)
         count, _, choices = contrasts.shape
-        contrasts = contrasts.reshape(count, -1)
-        history = inputs.take(contexts, axis=0).reshape(count, -1)
-        predicted, offered = history @ positions, outputs.take(contrasts, axis=0)
-        errors = sigmoid(np.einsum("td,tcd->tc", predicted, offered) - math.log(choices - 1))
-        errors[:, ::choices] -= 1
-        by_predicted = np.einsum("tc,tcd->td", errors, offered)
-        gradient = np.empty_like(weights)
+        contexts, contrasts = np.ascontiguousarray(contexts.T), contrasts.reshape(count, -1).T
+        history, offered = inputs.take(contexts, axis=0), outputs.take(contrasts, axis=0)
+        predicted = np.einsum("ptd,pd->td", history, positions)
+        errors = sigmoid(np.einsum("td,ctd->ct", predicted, offered) - math.log(choices - 1))
+        errors[::choices] -= 1
+        by_predicted = np.einsum("ct,ctd->td", errors, offered)
+        gradient = np.zeros_like(weights)
         by_inputs, by_positions, by_outputs = self._parts(gradient)
-        by_positions[:] = history.T @ by_predicted
-        by_history = (positions @ by_predicted.T).reshape(self.context, self.dimensions, count)
-        contexts, contrasts = contexts.T.ravel(), contrasts.T.ravel()
-        errors, predicted = np.ascontiguousarray(errors.T), np.ascontiguousarray(predicted.T)
-        for axis in range(self.dimensions):
-            by_inputs[:, axis] = np.bincount(contexts, by_history[:, axis].ravel(), len(inputs))
-            by_outputs[:, axis] = np.bincount(contrasts, (errors * predicted[axis]).ravel(), len(outputs))
+        by_positions[:] = np.einsum("ptd,td->pd", history, by_predicted)
+        for rows, position in zip(contexts, positions):
+            _add_rows(by_inputs, rows, by_predicted * position)
+        for rows, error in zip(contrasts, errors):
+            _add_rows(by_outputs, rows, np.einsum("td,t->td", predicted, error))
         return gradient
 
     def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """The natural log of each token's normalised probability after its context."""
         inputs, positions, outputs = self._parts(weights)
-        predicted = np.empty((len(tokens), self.dimensions), np.float32)
-        logs, classes = np.zeros(len(tokens)), self.class_of[tokens]
-
-        def choose(rows: np.ndarray, first: int, end: int, chosen: np.ndarray) -> None:
-            logits = outputs[first:end] @ predicted[rows].T
-            logits += self.log_shares[first:end, None]
-            logs[rows] += _log_softmax_at(logits, chosen)
-
-        def blocks(rows: np.ndarray) -> list[np.ndarray]:
-            return [rows[at : at + _SCORED_AT_ONCE] for at in range(0, len(rows), _SCORED_AT_ONCE)]
-
-        for rows in blocks(np.arange(len(tokens))):
-            predicted[rows] = inputs.take(contexts[rows], axis=0).reshape(len(rows), -1) @ positions
-            choose(rows, self.start, len(outputs), classes[rows])
-        for number, (first, end) in enumerate(pairwise(self.bounds[:-1])):
-            for rows in blocks(np.flatnonzero(classes == number)):
-                choose(rows, first, end, tokens[rows] - first)
+        predicted = np.empty((len(tokens), self.dimensions), weights.dtype)
+        logs, classes = np.zeros(len(tokens)), self.class_of.take(tokens)
+        longest = _MAX_SCORE / max(np.linalg.norm(outputs, axis=1).max(), 1)
+
+        def log_softmax(vectors: np.ndarray, first: int, end: int, chosen: np.ndarray) -> np.ndarray:
+            odds = vectors @ outputs[first:end].T
+            own = np.exp(odds, out=odds).take(np.arange(len(chosen)) * (end - first) + chosen - first)
+            return np.log(own) + np.log(self.shares.take(chosen) / (odds @ self.shares[first:end]))
+
+        def blocks(first: int, end: int, choices: int) -> list[slice]:
+            step = math.ceil(_LOGITS_AT_ONCE / choices)
+            return [slice(at, min(at + step, end)) for at in range(first, end, step)]
+
+        for rows in blocks(0, len(tokens), len(self.bounds)):
+            vectors = np.einsum("ptd,pd->td", inputs.take(contexts[rows].T, axis=0), positions)
+            lengths = np.sqrt(np.einsum("td,td->t", vectors, vectors))
+            predicted[rows] = vectors * (longest / np.maximum(lengths, longest))[:, None]
+            logs[rows] = log_softmax(predicted[rows], self.start, len(outputs), self.start + classes[rows])
+        by_class, ends = np.argsort(classes.astype(np.uint16), kind="stable"), bounds_of(np.bincount(classes))
+        for (first, end), members in zip(pairwise(self.bounds[:-1]), pairwise(ends)):
+            for rows in (by_class[block] for block in blocks(*members, end - first)):
+                logs[rows] += log_softmax(predicted.take(rows, axis=0), first, end, tokens.take(rows))
         return logs

@@ -81,7 +81,7 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss(network):
 
     def loss(at):
         inputs, positions, outputs = shape._parts(at)
-        logits = np.einsum("td,tfcd->tfc", inputs[contexts].reshape(4, -1) @ positions, outputs[contrasts]) - np.log(2)
+        logits = np.einsum("tpd,pd,tfcd->tfc", inputs[contexts], positions, outputs[contrasts]) - np.log(2)
         return np.logaddexp(0, -logits[..., 0]).sum() + np.logaddexp(0, logits[..., 1:]).sum()
 
     for nudge in pick.normal(size=(5, len(weights))) * 1e-6:
