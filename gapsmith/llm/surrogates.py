@@ -48,7 +48,7 @@ _SCRIPTS = {
 # Endings of family names that tell gender.
 _GENDERED_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ová|ova|ov|ska|ski|dóttir|son|ου|ος|ης|ας"
 
-_ATTEMPTS_PER_ROUND, _ATTEMPTS_PER_WIDTH = 16, 32
+_ATTEMPTS_PER_PASS, _ATTEMPTS_PER_WIDTH = 16, 32
 _ENTITY_LIST = "array<struct<kind: string, start: int, n_chars: int>>"
 
 
@@ -142,7 +142,7 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
     pending = checkpointed(found.select("kind", "identity").distinct())
     taken = pending.where(F.col("kind") != "given_name").toDF("kind", "surrogate")
     settled, attempts = [], range(2)
-    for end in itertools.count(_ATTEMPTS_PER_ROUND, _ATTEMPTS_PER_ROUND):
+    for end in itertools.count(_ATTEMPTS_PER_PASS, _ATTEMPTS_PER_PASS):
         granted = (
             _proposals(pending, key, attempts)
             .join(taken, ["kind", "surrogate"], "left_anti")
