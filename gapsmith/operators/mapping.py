@@ -64,10 +64,11 @@ def identifier_copies(mapping: DataFrame) -> DataFrame:
     return rows.select(once(fingerprint=F.col("fingerprint")), "identifier_id", *NAME_KEY, *FILE_PARTS)
 
 
-def merge_copies(rows: DataFrame) -> DataFrame:
+def merge_copies(rows: DataFrame, *partitioned_by: str) -> DataFrame:
     """One of the ``rows`` per ``fingerprint``, with the smallest ``identifier_id`` among them."""
-    shared = (F.first(name).alias(name) for name in rows.columns if name not in ("fingerprint", "identifier_id"))
-    return rows.groupBy("fingerprint").agg(F.min("identifier_id").alias("identifier_id"), *shared)
+    keys = [*partitioned_by, "fingerprint"]
+    shared = (F.first(name).alias(name) for name in rows.columns if name not in (*keys, "identifier_id"))
+    return rows.groupBy(*keys).agg(F.min("identifier_id").alias("identifier_id"), *shared)
 
 
 def identifiers(mapping: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def search(
         .select("file_id", "lang", "file_bytes", literals.masked(pieces, comment_tokens).alias("code"))
     )
     return (
-        with_layers(masked, "file_id", plain_spaces(F.col("code")), grammar, ["lang", "file_bytes"])
+        with_layers(masked, ["file_id"], plain_spaces(F.col("code")), grammar, ["lang", "file_bytes"])
         .select("*", once(outline=outline_of(F.col("layers"), grammar)))
         .select("file_id", "lang", F.inline(let(F.col("file_bytes"), found_in)))
         .select("file_id", "lang", "pattern_name", F.array_size("texts").alias("matches"), "texts")

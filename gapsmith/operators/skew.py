@@ -55,11 +55,22 @@ def is_first_in_batch(key: str, order_by: str) -> Column:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    will_grow: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that is unique in ``keys``, spreading each key by other columns."""
-    salted = rows.withColumn("_salt", _salt(spread_by, shuffle_partitions(rows.sparkSession)))
+    """Join ``rows`` to a ``lookup`` that is unique in ``keys``, spreading each key by other columns.
+
+    Spark merges partitions that look small, unless it is told that their rows ``will_grow`` afterwards.
+    """
+    partitions = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("_salt", _salt(spread_by, partitions))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
+    if will_grow:
+        salted = salted.repartition(partitions, *keys, "_salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -21,7 +21,8 @@ FUNCTION_LINE_LIMIT = 300
 # Per kind of span, the column that lists them.
 SPAN_LISTS = {"call": "calls", "assignment": "assignments", "function": "functions", "if": "ifs"}
 
-_KEYS = ("fingerprint", "identifier_id")
+# The shard is a short hash of the fingerprint, which keeps copies together and is cheap to sort by.
+_KEYS = ("shard", "identifier_id")
 
 
 def _body_bytes() -> Column:
@@ -63,20 +64,20 @@ def with_spans(
 ) -> DataFrame:
     """Each identifier's ``body``, whether it is ``broken``, and a list of spans per kind.
 
-    The header is read with the body, since it tells a class body from a block. One shuffle by
-    fingerprint both merges any copies among the ``identifiers`` and serves all later steps.
+    The header is read with the body, since it tells a class body from a block. One shuffle both
+    merges any copies among the ``identifiers`` and serves all later steps.
     """
     outlined = script.with_outline(
-        identifiers.withColumn("header_bytes", F.octet_length("header")),
-        "fingerprint",
+        identifiers.withColumns({"shard": F.xxhash64("fingerprint"), "header_bytes": F.octet_length("header")}),
+        _KEYS,
         F.when(F.col("body") != "", F.concat("header", "body")),
         "import_filepath",
-        keep=["identifier_id", "body", "header_bytes", *keep],
-        merge=merge_copies,
+        keep=["fingerprint", "body", "header_bytes", *keep],
+        merge=lambda rows: merge_copies(rows, "shard"),
     )
     lists = {SPAN_LISTS[kind]: or_empty(_body_spans(kind)) for kind in kinds}
     broken = F.col("outline").isNull().alias("broken")
-    return outlined.select(*_KEYS, "body", *keep, broken, once(**lists))
+    return outlined.select(*_KEYS, "fingerprint", "body", *keep, broken, once(**lists))
 
 
 def span_rows(identifiers: DataFrame, kind: str) -> DataFrame:
@@ -131,7 +132,7 @@ def _located_span_ends(spans: DataFrame) -> DataFrame:
 
     zero = F.lit(0)
     body_start = record(offset=zero, kind=F.lit(""), start_byte=zero, end_byte=zero, chars=zero)
-    so_far = Window.partitionBy("fingerprint").orderBy("offset")
+    so_far = Window.partitionBy(*_KEYS).orderBy("offset")
     return (
         spans.select("*", once(ends=F.sort_array(F.array_append(_span_ends(), body_start))))
         .select(*_KEYS, "broken", F.inline(let(_body_bytes(), with_lines)))
@@ -166,7 +167,7 @@ def span_lists(identifiers: DataFrame) -> DataFrame:
         ranked = F.collect_list(F.when(F.col("kind") == kind, record(rank=rank, span=span)))
         return F.sort_array(ranked).span.alias(SPAN_LISTS[kind])
 
-    return spans.groupBy(*_KEYS, "broken").agg(*map(listed, SPAN_LISTS)).drop("fingerprint")
+    return spans.groupBy(*_KEYS, "broken").agg(*map(listed, SPAN_LISTS)).drop("shard")
 
 
 def span_nesting(identifiers: DataFrame) -> DataFrame:
@@ -177,7 +178,7 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
     """
     opens = F.col("offset") == F.col("start_byte")
     in_source_order = (
-        Window.partitionBy("fingerprint")
+        Window.partitionBy(*_KEYS)
         .orderBy("offset", "opens", F.desc("start_byte"), F.desc("end_byte"))
         .rowsBetween(Window.unboundedPreceding, 0)
     )
@@ -185,9 +186,9 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
 
     # A span's start stands among its siblings, and its end at the head of its children.
     level = F.col("still_open") + F.when(F.col("opens"), -1).otherwise(1)
-    in_level = Window.partitionBy("fingerprint", "level").orderBy("start_byte", "opens")
+    in_level = Window.partitionBy(*_KEYS, "level").orderBy("start_byte", "opens")
     head = F.when(~F.col("opens"), F.struct("kind", "start_byte", "end_byte"))
-    family = Window.partitionBy("fingerprint", "level", "head.start_byte")
+    family = Window.partitionBy(*_KEYS, "level", "head.start_byte")
     return (
         with_spans(identifiers)
         .select(*_KEYS, F.inline(_span_ends()))
@@ -204,7 +205,7 @@ def span_nesting(identifiers: DataFrame) -> DataFrame:
             F.min_by("head.end_byte", "level").alias("parent_end"),
             (F.max_by("members", "level") - 1).alias("children"),
         )
-        .drop("fingerprint")
+        .drop("shard")
     )
 
 

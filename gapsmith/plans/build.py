@@ -55,7 +55,7 @@ def _described(files: DataFrame, usable_rows: DataFrame, accepted: DataFrame) ->
     pairs = usable_rows.select(*NAME_KEY, *TEST_KEY).distinct()
     names = lookup_join(files.select(*NAME_KEY).distinct(), _repo_facts(files, accepted), ["repo_id"], NAME_KEY)
     by_name = names.join(mappings.listed_tests(pairs), list(NAME_KEY))
-    return salted_join(files, by_name, NAME_KEY, ["identifier_id"], "inner")
+    return salted_join(files, by_name, NAME_KEY, ["identifier_id"], "inner", will_grow=True)
 
 
 def _dataset_rows(described_files: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def with_outline(
     With a ``depth``, what lies inside more brackets than that is only checked for balance.
     """
     line = let(literals.masked(literals.pieces(text, "java")), plain_spaces)
-    layered = with_layers(files, key, line, GRAMMAR, keep, depth)
+    layered = with_layers(files, [key], line, GRAMMAR, keep, depth)
     return layered.select(key, *keep, once(outline=_labelled_outline(depth)))
 
 

@@ -1,6 +1,6 @@
 """Turns masked code into an outline: its tokens, regrouped by bracket depth.
 
-Documents are shuffled once, whole and by their key. Tokens are exploded after that, so the window
+Documents are shuffled once, whole, by their first key. Tokens are exploded after that, so the window
 that finds their offsets and depths and the aggregations that regroup them need no further
 exchange, and no group is ever larger than one document.
 """
@@ -79,29 +79,36 @@ def _token_columns(notation: Notation) -> list[Column]:
     return [symbol.alias("symbol"), step.alias("step"), width.alias("width"), gap.alias("gap")]
 
 
-def tokens(documents: DataFrame, key: str, line: Column, notation: Notation, keep: Sequence[str]) -> DataFrame:
+def tokens(
+    documents: DataFrame, keys: Sequence[str], line: Column, notation: Notation, keep: Sequence[str]
+) -> DataFrame:
     """One row per token of a ``line`` of code, with ``symbol``, ``depth``, ``end_byte`` and ``next_byte``.
 
     An opening bracket has the depth of what it encloses, and a closing one that of what surrounds
     it. The columns to ``keep`` ride on a document's first token, which saves joining them back.
     """
     texts = F.regexp_extract_all(F.concat(F.lit(TEXT_START), or_blank(line)), F.lit(_token_with_gap(notation)), 0)
-    document = F.array(F.struct(key, *keep))
-    so_far = Window.partitionBy(key).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    document = F.array(F.struct(*keys, *keep))
+    so_far = Window.partitionBy(*keys).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     next_byte = (F.sum("width").over(so_far) - len(TEXT_START)).cast("int")
     return (
-        documents.repartition(shuffle_partitions(documents.sparkSession), key)
-        .select(key, F.posexplode(F.arrays_zip(texts.alias("text"), document.alias("document"))))
-        .select(key, "pos", "col.document", *_token_columns(notation))
+        documents.repartition(shuffle_partitions(documents.sparkSession), keys[0])
+        .select(*keys, F.posexplode(F.arrays_zip(texts.alias("text"), document.alias("document"))))
+        .select(*keys, "pos", "col.document", *_token_columns(notation))
         .select("*", next_byte.alias("next_byte"), F.sum("step").over(so_far).alias("depth"))
         .withColumn("end_byte", F.col("next_byte") - F.col("gap"))
     )
 
 
 def with_layers(
-    documents: DataFrame, key: str, line: Column, notation: Notation, keep: Sequence[str], depth: int | None = None
+    documents: DataFrame,
+    keys: Sequence[str],
+    line: Column,
+    notation: Notation,
+    keep: Sequence[str],
+    depth: int | None = None,
 ) -> DataFrame:
-    """The unique ``key``, the columns to ``keep`` and the ``layers`` of each document.
+    """The unique ``keys``, the columns to ``keep`` and the ``layers`` of each document.
 
     There is one layer per bracket depth, outermost first, with the shape and the offsets of its
     tokens. It lists its groups one after another, each led by its opening bracket, while a closing
@@ -114,18 +121,18 @@ def with_layers(
         end_bytes=F.col("members.end_byte"),
         next_bytes=F.col("members.next_byte"),
     )
-    wanted = tokens(documents, key, line, notation, keep)
+    wanted = tokens(documents, keys, line, notation, keep)
     if depth is not None:
         wanted = wanted.where((F.col("depth") <= depth) | (F.col("step") != 0))
     return (
-        wanted.groupBy(key, "depth")
+        wanted.groupBy(*keys, "depth")
         .agg(members.alias("members"), F.collect_list("document").alias("document"))
-        .groupBy(key)
+        .groupBy(*keys)
         .agg(
             F.sort_array(F.collect_list(layer)).alias("layers"),
             F.flatten(F.collect_list("document"))[0].alias("document"),
         )
-        .select(key, *(f"document.{name}" for name in keep), "layers")
+        .select(*keys, *(f"document.{name}" for name in keep), "layers")
     )
 
 

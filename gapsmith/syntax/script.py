@@ -256,29 +256,29 @@ def _labelled_outline() -> Column:
 
 def with_outline(
     documents: DataFrame,
-    key: str,
+    keys: Sequence[str],
     text: Column,
     path: str,
     keep: Sequence[str] = (),
     merge: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
-    """``key``, the columns to ``keep`` and the labelled ``outline`` of each ``text``.
+    """The ``keys``, the columns to ``keep`` and the labelled ``outline`` of each ``text``.
 
     The extension in the ``path`` column names the dialect. The outline of broken code is null,
-    and that of other languages holds no tokens. Rows that share a key need a function to ``merge``
-    them, which runs after the one shuffle.
+    and that of other languages holds no tokens. A function to ``merge`` copies may run after the one
+    shuffle, which is by the first key.
     """
     script = F.when(has_extension(path, *SCRIPT_EXTENSIONS), text)
     masked = documents.select(
-        key,
+        *keys,
         *keep,
         has_extension(path, "ts", "tsx").alias("typed"),
         literals.masked(literals.script_pieces(script, ~has_extension(path, "ts"))).alias("code"),
     )
     if merge:
-        masked = merge(masked.repartition(shuffle_partitions(documents.sparkSession), key))
-    layered = with_layers(masked, key, _line_with_breaks(), GRAMMAR, [*keep, "typed"])
-    return layered.select(key, *keep, once(outline=_labelled_outline()))
+        masked = merge(masked.repartition(shuffle_partitions(documents.sparkSession), keys[0]))
+    layered = with_layers(masked, keys, _line_with_breaks(), GRAMMAR, [*keep, "typed"])
+    return layered.select(*keys, *keep, once(outline=_labelled_outline()))
 
 
 @cache
