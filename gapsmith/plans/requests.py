@@ -3,6 +3,7 @@
 import logging
 import math
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -14,6 +15,7 @@ from gapsmith.operators.cache import PAIR
 from gapsmith.plans.cache import PredictionCache
 from gapsmith.session import checkpointed_with, staged, work_folder
 from gapsmith.sources.files import file_system
+from gapsmith.sources.store import qualified
 
 # Takes a prompt and the ``REQUEST_SETTINGS`` and returns the completion. It runs on the executors.
 # Credentials belong inside it: they are never a column, so they cannot reach an output.
@@ -29,7 +31,7 @@ class CompleterError(RuntimeError):
 
 
 class _Alarm:
-    """A file in the shared folder by which one task tells the others to stop."""
+    """A file in the shared folder by which one task tells the others to stop. It never fails a task itself."""
 
     def __init__(self, address: str):
         try:
@@ -39,11 +41,14 @@ class _Alarm:
             self.system = None
 
     def sound(self) -> None:
-        if self.system:
-            self.system.open_output_stream(self.path).close()
+        with suppress(OSError):
+            if self.system:
+                self.system.open_output_stream(self.path).close()
 
     def has_sounded(self) -> bool:
-        return bool(self.system) and self.system.get_file_info(self.path).type == FileType.File
+        with suppress(OSError):
+            return bool(self.system) and self.system.get_file_info(self.path).type == FileType.File
+        return False
 
 
 def _answers(requests: DataFrame, completer: Completer) -> DataFrame:
@@ -52,7 +57,7 @@ def _answers(requests: DataFrame, completer: Completer) -> DataFrame:
     The failure is a row and not an exception, because a failed task would lose the answers that
     are paid for and Spark would then request them again.
     """
-    address = work_folder(requests.sparkSession, "completer-failed")
+    address = qualified(requests.sparkSession, work_folder(requests.sparkSession, "completer-failed"))
     texts = (F.lit(None).cast("string").alias(name) for name in ("predicted_code", "failure"))
     declared = requests.select(*_ANSWER_KEY, *texts).schema
     schema = to_arrow_schema(declared)

@@ -24,9 +24,9 @@ _BATCH_BYTES = 16 << 20
 
 
 def file_system(address: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of an ``address`` as Spark spells it."""
-    if address.startswith("file:") or "://" not in address:
-        return fs.LocalFileSystem(), re.sub(r"\Afile:(?://(?=/))?", "", address)
+    """The file system and path of a ``qualified`` address."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem(), address.removeprefix("file:")
     return fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", address))
 
 

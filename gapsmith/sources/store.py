@@ -42,6 +42,12 @@ class Part(NamedTuple):
     path: str
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(parsed).toString()
+
+
 def list_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob, on whichever file system it names."""
     glob = spark._jvm.org.apache.hadoop.fs.Path(pattern)

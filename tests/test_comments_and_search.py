@@ -1,6 +1,9 @@
 """Comments and literals across languages."""
 
+import io
 import re
+import tokenize
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +12,7 @@ from gapsmith.operators.search import SyntaxPattern, search, search_stored_patte
 from gapsmith.plans.corpus import strip_comments
 from gapsmith.queries.corpus import syntax_pattern_search
 from gapsmith.sources.store import read_published
+from gapsmith.syntax.nested_literals import SCANNERS
 from tests.support import rows, source_files, stored_rows, table
 
 # « and » enclose the comments that are to go.
@@ -69,6 +73,15 @@ def test_comments_are_removed_and_skipped_files_listed(spark, tmp_path):
     assert reasons == ["missing", "undecodable", "other_language", "other_language"]
 
 
+def test_python_comments_are_those_of_pythons_own_tokenizer():
+    modules = sorted(Path(tokenize.__file__).parent.glob("*.py"))
+    assert len(modules) > 100
+    for text in (module.read_text(encoding="utf-8") for module in modules):
+        tokens = tokenize.generate_tokens(io.StringIO(text).readline)
+        found = [comment for _, comment, _, is_comment, _ in SCANNERS["python"].split(text) if is_comment]
+        assert found == [token.string for token in tokens if token.type == tokenize.COMMENT]
+
+
 def test_comments_of_further_languages(spark, tmp_path):
     files = source_files(spark, [("a.m", "x = a'; % b"), ("c.js", "// d")])
     outcome = strip_comments(files, str(tmp_path), {"m": "matlab"})
