@@ -6,6 +6,7 @@ add-one counts over the whole training corpus. Those counts stay a Spark table,
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +26,8 @@ from gapsmith.session import over_all_cores, staged
 _END = np.uint64(1)
 # Tasks hold the counts of this many tokens, so that no frequent one is ever a join key.
 _FREQUENT_TOKENS = 250_000
-_TOKENS_PER_TASK, _VALUES_PER_ROW = 2_000_000, 16_384
+_TOKENS_PER_TASK, _VALUES_PER_ROW, _MERGED_AT_ONCE = 2_000_000, 2_048, 32
+_PART_SCHEMA = "task long, part int, tokens long, values binary"
 
 
 @dataclass(frozen=True)
@@ -75,30 +77,35 @@ def _counts(texts: DataFrame) -> DataFrame:
     return map_slices(texts, "token long, count long", counted).groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _weighted_mean(parts: DataFrame, fallback: np.ndarray) -> np.ndarray:
-    """The mean of the tasks' arrays, weighted by ``tokens``. Each ``part`` of them is summed by one task."""
+def _weighted_mean(parts: DataFrame, tasks: int, fallback: np.ndarray) -> np.ndarray:
+    """The mean of the arrays of so many ``tasks``, weighted by their tokens and merged a few at a time."""
 
-    def averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums, weights = {}, {}
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums, weights = defaultdict(float), defaultdict(int)
         for batch in batches:
-            for part, tokens, values in zip(batch["part"].to_pylist(), batch["tokens"].to_pylist(), batch["values"]):
-                sums[part] = sums.get(part, 0) + tokens * np.frombuffer(values.as_py(), np.float32).astype(np.float64)
-                weights[part] = weights.get(part, 0) + tokens
-        yield {"part": list(sums), "values": [(sums[part] / weights[part]).tobytes() for part in sums]}
+            keys = zip(batch["task"].to_pylist(), batch["part"].to_pylist())
+            for key, tokens, values in zip(keys, batch["tokens"].to_pylist(), batch["values"]):
+                sums[key] += tokens * np.frombuffer(values.as_py(), np.float32).astype(np.float64)
+                weights[key] += tokens
+        for (task, part), tokens in weights.items():
+            mean = (sums[task, part] / tokens).astype(np.float32)
+            yield {"task": [task], "part": [part], "tokens": [tokens], "values": [mean.tobytes()]}
 
-    means = sorted(map_partitions(parts.repartition("part"), "part int, values binary", averaged).collect())
-    mean = np.frombuffer(b"".join(values for _, values in means))
-    return mean.astype(np.float32).reshape(fallback.shape) if means else fallback
+    while tasks > 1:
+        regrouped = parts.withColumn("task", F.floor(F.col("task") / _MERGED_AT_ONCE)).repartition("task", "part")
+        parts, tasks = map_partitions(regrouped, _PART_SCHEMA, merged), math.ceil(tasks / _MERGED_AT_ONCE)
+    mean = b"".join(values for _, values in sorted(parts.select("part", "values").collect()))
+    return np.frombuffer(mean, np.float32).reshape(fallback.shape) if mean else fallback
 
 
 def _train_phase(
     texts: DataFrame, known: pd.Index, network: LogBilinear, state: np.ndarray, settings: Settings, number: int
-) -> np.ndarray:
-    """Each vector and its AdaGrad sum after every task has trained on its own texts, averaged over the tasks."""
+) -> DataFrame:
+    """Each task's ``state``, the vectors and their AdaGrad sums, after it has trained on its own texts."""
 
     def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        random = np.random.default_rng([settings.seed, number, TaskContext.get().partitionId()])
-        seen = 0
+        task, seen = TaskContext.get().partitionId(), 0
+        random = np.random.default_rng([settings.seed, number, task])
         vectors, squares = np.ascontiguousarray(state[:, :-1]), state[:, -1].copy()
         for batch in batches:
             hashes, sizes = _tokens(batch["text"])
@@ -112,9 +119,10 @@ def _train_phase(
                 vectors -= gradient * (settings.learning_rate / np.sqrt(squares))[:, None]
         own = np.column_stack([vectors, squares]).ravel()
         for first in range(0, len(own) if seen else 0, _VALUES_PER_ROW):
-            yield {"part": [first], "tokens": [seen], "values": [own[first : first + _VALUES_PER_ROW].tobytes()]}
+            values = own[first : first + _VALUES_PER_ROW].tobytes()
+            yield {"task": [task], "part": [first], "tokens": [seen], "values": [values]}
 
-    return _weighted_mean(map_partitions(texts, "part int, tokens long, values binary", trained), state)
+    return map_partitions(texts, _PART_SCHEMA, trained)
 
 
 def fit_language_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
@@ -139,7 +147,7 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
     turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.phases))
     for number in range(settings.epochs * settings.phases):
         share = texts.where(turn == number % settings.phases).coalesce(tasks)
-        state = _train_phase(share, modelled.index, network, state, settings, number)
+        state = _weighted_mean(_train_phase(share, modelled.index, network, state, settings, number), tasks, state)
     return LanguageModel(counts, total, distinct, frequent, network, state[:, :-1].ravel())
 
 

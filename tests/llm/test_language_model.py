@@ -32,6 +32,7 @@ def tokens_of(text):
 def scored(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(language_model, "_FREQUENT_TOKENS", 100)
+        patch.setattr(language_model, "_MERGED_AT_ONCE", 3)
         model = fit_language_model(documents(spark, TRAINING), Settings(vocabulary=50, batch_tokens=64))
     return by_id(score_likelihood(documents(spark, RECORDS), model))
 
