@@ -77,12 +77,14 @@ def test_shrunk_rates_beat_raw_rates_and_their_bounds_hold(spark):
     assert 0.9 < np.mean([bound <= rates[host] for host, _, bound in found]) < 0.99
 
 
-def test_beta_quantiles_agree_with_simulation(spark):
+def test_beta_quantiles_agree_with_numerical_integration(spark):
     shapes = frame(spark, [(a, b) for a in (0.5, 1, 3, 40) for b in (1, 8, 500)], a="float64", b="float64")
     bounds = (url_filter.beta_quantile(F.col("a"), F.col("b"), share).alias(f"at{share}") for share in (0.05, 0.95))
     for a, b, *found in tuples(shapes, "a", "b", *bounds):
-        simulated = np.quantile(np.random.default_rng(0).beta(a, b, 200_000), [0.05, 0.95])
-        assert found == pytest.approx(list(simulated), abs=0.01 if a >= 1 else 0.03)
+        roots = (np.arange(200_000) + 0.5) / 200_000
+        mass = np.cumsum(roots ** (2 * a - 1) * (1 - roots**2) ** (b - 1))
+        exact = np.interp([0.05, 0.95], mass / mass[-1], roots**2)
+        assert found == pytest.approx(list(exact), abs=0.01 if a >= 1 else 0.03)
 
 
 def test_pages_are_judged_by_their_visible_text(spark):
