@@ -24,8 +24,10 @@ from gapsmith.llm.batches import Columns, map_partitions
 from gapsmith.llm.documents import document_key
 from gapsmith.session import checkpointed_with, over_all_cores
 
+# Takes long white space in strides. It changes no match, and spares the matcher a stack entry per character.
+_STRIDES = r"(?:\s{4096}(?=\s\s))*"
 # How byte-level vocabularies split text before merging.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|" + _STRIDES + r"\s+(?!\S)|\s+"
 
 
 @dataclass(frozen=True)

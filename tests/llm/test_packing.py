@@ -49,6 +49,18 @@ def test_documents_come_back_from_their_sequences(spark):
     assert sum(token >= 0 for tokens, _ in sequences.values() for token in tokens) == sum(map(len, restored.values()))
 
 
+@pytest.mark.parametrize("count", [2, 4_096, 4_097, 4_098, 4_099, 8_194, 1_500_000])
+def test_white_space_of_any_length_leaves_its_last_space_to_the_next_word(count):
+    merges = b"\n%s 256\n%s 257" % (base64.b64encode(b"  "), base64.b64encode(b" a"))
+    encode = packing.Vocabulary(BYTES.ranks + merges).encoder()
+
+    def spaces(length):
+        return [256] * (length // 2) + [ord(" ")] * (length % 2)
+
+    assert encode(" " * count + "a") == [*spaces(count - 1), 257, 258]
+    assert encode(" " * count) == [*spaces(count), 258]
+
+
 def test_shards_waste_little_and_ignore_row_order(spark):
     pick = random.Random(1)
     lengths = [(key, pick.choice([40, 40, pick.randrange(1, 300)])) for key in range(3_000)] + [(-1, None), (-2, 0)]
