@@ -28,7 +28,7 @@ _SECRET_PREFIXES = "AKIA|gh[opsu]_|sk-|sk_live_|xox[abp]-|Bearer "
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
-_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? )++"
+_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
@@ -45,7 +45,7 @@ class _Form(NamedTuple):
 _WORD_FORMS = (
     _Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,126}\p{L}{2,63}+"),
     _Form("secret", rf"""(?i:{_SECRET_WORDS})["']?[ \t]*+[:=][ \t]*+["']?""", r"[\w+/-]{8,}+"),
-    _Form("secret", _SECRET_PREFIXES, r"(?=[a-z_-]*+[A-Z\d])[\w-]{16,}+"),
+    _Form("secret", _SECRET_PREFIXES, r"(?=[a-z_-]{0,63}+[A-Z\d])[\w-]{16,}+"),
     _Form("iban", "", r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}+|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"),
     _Form("ipv6", "", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"),
 )
@@ -57,7 +57,9 @@ _NUMBER_FORMS = (
     _Form("phone", r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,13}"),
 )
 _FORMS = (*_WORD_FORMS, *_NUMBER_FORMS)
-_PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLE}{_NAME}(?: {_NAME})?|(?=\p{{L}}++ \p{{Lu}})(?:(?:{_GIVEN}) ){{1,2}}{_NAME})"
+# Of several titles only the last is matched, so that a run of them is not read again from each.
+_TITLED = rf"{_TITLE}(?!{_TITLE}){_NAME}(?: {_NAME})?"
+_PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLED}|(?=\p{{L}}++ \p{{Lu}})(?:(?:{_GIVEN}) ){{1,2}}{_NAME})"
 
 
 def _any_of(forms: tuple[_Form, ...]) -> str:
