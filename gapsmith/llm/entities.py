@@ -24,14 +24,29 @@ GIVEN_NAMES = {
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora г-н г-жа".split()
 # Words after which a credential is assigned, and prefixes that mark one by themselves.
 _SECRET_WORDS = "token|secret|passw(?:or)?d|pwd|(?:api|access|secret|private)[_-]?key"
-_SECRET_PREFIXES = "AKIA|gh[opsu]_|sk-|sk_live_|xox[abp]-|Bearer "
+_SECRET_PREFIXES = "AKIA|gh[opsu]_|sk-|sk_live_|xox[abp]-|Bearer |eyJ"
+# Words for a street: English ones follow its name, German ones end it, French and Spanish ones precede it.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
+_STREET_ENDING = "straße|strasse|gasse|allee"
+_STREET_BEFORE = "(?:[Rr]ue|avenue|boulevard|[Cc]alle|[Aa]venida)(?: (?:de la|del|des|de|du))?"
+STREET_WORD = rf"(?i)(?<= )(?:{_STREET_AFTER})\z|(?:{_STREET_ENDING})(?= \d)|(?<!\S){_STREET_BEFORE}(?= )"
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
 _NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
 _TITLE = rf"(?:{'|'.join(TITLES)})\.? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+_HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
+_STREET_NAME = rf"{_NAME}(?: {_NAME}){{0,2}}"
+# Thai, Lao, kana, Han and Hangul, whose words may touch an entity with no space between.
+_UNSPACED = r"฀-໿぀-ヿ㐀-鿿가-힯"
+_SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_WORD_START, _WORD_END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
+_MAILBOX = f"(?:{_SPACED}[{_SPACED}._%+-]{{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+)"
+_TOP_DOMAIN = rf"(?:[{_UNSPACED}]{{2,63}}+|[\p{{L}}&&[^{_UNSPACED}]]{{2,63}}+)"
+_ASSIGNED = rf"""(?i:{_SECRET_WORDS})["']?[ \t]*+[:=][ \t]*+"""
+_KEY_CHARACTER = f"[{_SPACED}_+/-]"
+_KEY_PARTS = rf"(?:\.{_KEY_CHARACTER}{{8,}}+)*+"
 
 
 class _Form(NamedTuple):
@@ -43,11 +58,14 @@ class _Form(NamedTuple):
 
 
 _WORD_FORMS = (
-    _Form("email", "", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,126}\p{L}{2,63}+"),
-    _Form("secret", rf"""(?i:{_SECRET_WORDS})["']?[ \t]*+[:=][ \t]*+["']?""", r"[\w+/-]{8,}+"),
-    _Form("secret", _SECRET_PREFIXES, r"(?=[a-z_-]{0,63}+[A-Z\d])[\w-]{16,}+"),
+    _Form("email", "", rf"{_MAILBOX}@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,126}}{_TOP_DOMAIN}"),
+    _Form("secret", f"""{_ASSIGNED}["']""", r"""(?=[^\s"'\d]*+\d)[^\s"']{8,}+"""),
+    _Form("secret", f"""{_ASSIGNED}["']?""", f"{_KEY_CHARACTER}{{8,}}+{_KEY_PARTS}"),
+    _Form("secret", _SECRET_PREFIXES, rf"(?=[a-z_-]{{0,63}}+[A-Z\d])[{_SPACED}_-]{{16,}}+{_KEY_PARTS}"),
     _Form("iban", "", r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}+|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"),
     _Form("ipv6", "", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"),
+    _Form("address", "", rf"\p{{Lu}}\p{{Ll}}++(?= \d)(?<={_STREET_ENDING}) {_HOUSE}"),
+    _Form("address", "", f"{_STREET_BEFORE} {_STREET_NAME},? {_HOUSE}"),
 )
 _NUMBER_FORMS = (
     _Form("ipv4", r"(?<!\d\.)", rf"{_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
@@ -55,6 +73,7 @@ _NUMBER_FORMS = (
     _Form("national_id", "", r"\d{3}-\d{2}-\d{4}"),
     _Form("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"),
     _Form("phone", r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,13}"),
+    _Form("address", "", f"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER})|,? {_STREET_BEFORE} {_STREET_NAME})"),
 )
 _FORMS = (*_WORD_FORMS, *_NUMBER_FORMS)
 # Of several titles only the last is matched, so that a run of them is not read again from each.
@@ -137,7 +156,8 @@ def split_at_entities(text: Column) -> Column:
 
     The kind is null where the value is no entity: at the end, and for numbers whose check digits are
     wrong. A person is a listed given name or a title, followed by a name. Once a text has named a
-    person, each part of that name is an entity wherever it stands in that text.
+    person, each part of that name is an entity wherever it stands in that text. An address is a
+    street with a house number, in English, German, French or Spanish.
     """
     persons = F.filter(F.regexp_extract_all(text, F.lit(MENTION), 0), lambda found: _is_whole(found, _PERSON))
     names = F.array_distinct(F.flatten(F.transform(persons, _names_in)))

@@ -80,7 +80,7 @@ def _redrawn(text: Column, seed: Column) -> Column:
     return let(text.rlike(r"\A(?=\D*+\d)[\p{XDigit}:]++\z"), all_drawn)
 
 
-def _address(original: Column, seed: Column, extra: Column) -> Column:
+def _ip_address(original: Column, seed: Column, extra: Column) -> Column:
     def octet(digits: Column, index: Column) -> Column:
         width = F.length(digits) - 1
         lowest, choices = F.lit([0, 10, 100])[width], F.lit([10, 90, 156])[width]
@@ -90,6 +90,13 @@ def _address(original: Column, seed: Column, extra: Column) -> Column:
     return F.array_join(F.transform(F.split(original, r"\."), octet), ".")
 
 
+def _street_address(original: Column, redrawn: Column, extra: Column) -> Column:
+    """``redrawn`` with the word for a street put back, and a house number that starts with no zero."""
+    word = F.lit(entities.STREET_WORD)
+    restored = F.overlay(redrawn, F.regexp_substr(original, word), F.regexp_instr(original, word) + extra)
+    return F.regexp_replace(restored, r"(?<!\d)0", "1")
+
+
 def _given_names(key: str) -> Column:
     """A map in which the names of each script and gender pass their places on, in a keyed order."""
     pairs = []
@@ -124,7 +131,8 @@ def _proposals(pending: DataFrame, key: str, attempts: range) -> DataFrame:
     check_digits = 98 - entities.iban_remainder(F.concat("head", F.lit("00"), "body"))
     surrogate = (
         F.when(kind == "given_name", _given_names(key)[original])
-        .when(kind == "ipv4", _address(original, F.col("seed"), extra))
+        .when(kind == "ipv4", _ip_address(original, F.col("seed"), extra))
+        .when(kind == "address", _street_address(original, F.col("body"), extra))
         .when(kind == "card", F.concat("head", "body", check_digit.cast("string")))
         .when(kind == "iban", F.concat("head", F.lpad(check_digits.cast("string"), 2, "0"), "body"))
         .otherwise(F.concat("head", "body", "ending"))
