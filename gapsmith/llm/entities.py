@@ -85,10 +85,10 @@ def _any_of(forms: tuple[_Form, ...]) -> str:
     return "|".join(f"(?:{form.lead})(?:{form.value})" for form in forms)
 
 
-# Most words are passed over at one glance, before any form is tried.
-_NO_PLAIN_WORD = r"(?!\s|\p{Ll}++[.,]?\s++[^:=])"
+# Most words are passed over at one glance, before the costlier test for a word's start and any form.
+_NO_PLAIN_WORD = r"(?<![a-z])(?!\s|\p{Ll}++[.,]?\s++[^:=])"
 MENTION = (
-    f"{_WORD_START}{_NO_PLAIN_WORD}"
+    f"{_NO_PLAIN_WORD}{_WORD_START}"
     rf"(?:{_any_of(_WORD_FORMS)}|(?=[\d(+])(?:{_any_of(_NUMBER_FORMS)})|{_PERSON}){_WORD_END}"
 )
 SEPARATED_KINDS = ("card", "iban", "national_id", "phone")
