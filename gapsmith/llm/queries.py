@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.llm import decontamination, language_model, licenses, near_duplicates, packing, quality, toxicity
+from gapsmith.llm.alignment import align_documents, with_link_support
+from gapsmith.llm.secrets import RULES, scan_secrets
 from gapsmith.llm.shingles import Resemblance
 from gapsmith.llm.surrogates import replace_entities
+from gapsmith.llm.token_spans import TokenizerPair, read_tokenizers
 from gapsmith.llm.url_filter import Rule, judge_urls, page_outcomes
+from gapsmith.session import over_all_cores
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -39,11 +43,20 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SECRET_SETTING, "trial run")
 
 
+def _tokenizer_file(name: str) -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}.")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def default_vocabulary() -> packing.Vocabulary:
     """The byte-level vocabulary in the folder that the environment variable TOKENIZER_DIR names."""
-    if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.tiktoken.")
-    return packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return packing.read_vocabulary(_tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def default_tokenizers() -> TokenizerPair:
+    """The byte-level tokenizer and the SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return read_tokenizers(_tokenizer_file("byte_bpe_50k.json"), _tokenizer_file("piece_bpe_32k.model"))
 
 
 def _is_in_fold(fold: int, folds: int) -> Column:
@@ -125,3 +138,29 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed, by the rules and by how its host's fetched pages turned out."""
     pages = read(spark, folder, "pages")
     return judge_urls(pages, page_outcomes(pages), URL_RULES)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that the rules found."""
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda each: F.concat_ws(":", each.kind, each.start, each.end)), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("findings", lambda each: each.kind.isin(*kinds))
+
+    kinds = [rule.kind for rule in RULES]
+    return scan_secrets(over_all_cores(read(spark, folder, "documents"))).select(
+        "doc_id",
+        *(F.array_size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+    )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how far the corpus bears out their links."""
+    aligned = align_documents(read(spark, folder, "documents"), default_tokenizers(), with_tokens=False)
+    digest = F.when(F.col("is_aligned"), F.sha2("groups", 256)).otherwise("")
+    supported = with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
