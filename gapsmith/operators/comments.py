@@ -1,13 +1,14 @@
 """Removes the comments of source files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import let, record
 from gapsmith.functions.text import extension, has_extension, text_map, utf8_text
-from gapsmith.operators.languages import file_status, require_supported
+from gapsmith.operators.languages import SUPPORTED_LANGUAGES, file_status, require_supported
+from gapsmith.operators.source_code import SourceCode
 from gapsmith.syntax import literals
 
 # The extensions whose comments are removed by default, with their languages.
@@ -36,14 +37,8 @@ def skipped_files(files: DataFrame, languages: Mapping[str, str] = STRIPPED_LANG
     return reasons.where(F.col("reason").isNotNull())
 
 
-def without_comments(files: DataFrame, languages: Mapping[str, str] = STRIPPED_LANGUAGES) -> DataFrame:
-    """Each readable file without its comments, and with runs of blank lines made one.
-
-    ``languages`` maps extensions to any of the supported languages. The block comments of Rust are
-    kept, and so are the docstrings of Python.
-    """
-    names = require_supported(languages.values())
-    language = text_map(languages)[extension("file_path")]
+def _cleaned(language: Column, languages: Sequence[str]) -> Column:
+    """The columns ``clean_text`` and ``comments_removed`` of a file in one of ``languages``."""
 
     def goes(piece: Column) -> Column:
         return piece.is_comment & ~(piece.text.startswith("/*") & (language == "rust"))
@@ -55,6 +50,22 @@ def without_comments(files: DataFrame, languages: Mapping[str, str] = STRIPPED_L
         text = F.regexp_replace(F.array_join(F.transform(pieces, kept), ""), r"\n{3,}", "\n\n")
         return F.array(record(clean_text=text, comments_removed=F.array_size(F.filter(pieces, goes))))
 
-    text = utf8_text(F.col("file_bytes"))
-    pieces = literals.pieces_by_language(text, language, names)
-    return files.where(_skip_reason(languages).isNull()).select("file_id", "file_path", F.inline(let(pieces, cleaned)))
+    return F.inline(let(literals.pieces_by_language(utf8_text(F.col("file_bytes")), language, languages), cleaned))
+
+
+def without_comments(files: DataFrame, languages: Mapping[str, str] = STRIPPED_LANGUAGES) -> DataFrame:
+    """Each readable file without its comments, and with runs of blank lines made one.
+
+    ``languages`` maps extensions to any of the supported languages. The block comments of Rust are
+    kept, and so are the docstrings of Python.
+    """
+    cleaned = _cleaned(text_map(languages)[extension("file_path")], require_supported(languages.values()))
+    return files.where(_skip_reason(languages).isNull()).select("file_id", "file_path", cleaned)
+
+
+def comment_free(code: SourceCode) -> DataFrame:
+    """``without_comments`` in all supported languages, with each file's ``lang`` as its bindings give it.
+
+    Where block comments nest, the outermost counts once. Preprocessor directives and attributes stay.
+    """
+    return code.readable().select(*code.keys, "file_path", "lang", _cleaned(F.col("lang"), SUPPORTED_LANGUAGES))

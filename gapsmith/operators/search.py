@@ -1,10 +1,8 @@
 """Searches a corpus in any supported language for token patterns that the caller supplies."""
 
 import json
-import string
 from collections import defaultdict
 from collections.abc import Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,10 +12,13 @@ from gapsmith.functions.arrays import let, once, record
 from gapsmith.functions.text import utf8_text
 from gapsmith.operators.languages import SUPPORTED_LANGUAGES, require_supported, with_language
 from gapsmith.operators.script_files import texts_in_order
+from gapsmith.operators.source_code import SourceCode
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar
+from gapsmith.syntax.lexemes import code_tokens
 from gapsmith.syntax.notation import quoted_tokens
 from gapsmith.syntax.outline import outline_of, plain_spaces, with_layers
+from gapsmith.syntax.token_patterns import GAP, KINDS, Matcher
 
 
 class SyntaxPattern(NamedTuple):
@@ -39,24 +40,15 @@ COMMON_PATTERNS = (
     SyntaxPattern("import", "'import' [NAME BRACES ',' '*']*+ LITERAL", (*_SCRIPTS, "go")),
     SyntaxPattern("import", "'import' 'static'? NAME ( '.' [NAME BRACES '*'] )*+", _DOTTED_IMPORTS),
 )
-_WILDCARDS = {
-    "<word>": "NAME",
-    "<literal>": "[LITERAL TEMPLATE]",
-    "<comment>": "BREAK",
-    "(...)": "PARENS",
-    "[...]": "SQUARE",
-    "{...}": "BRACES",
-}
-
-
-def search(
-    files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPattern], comment_tokens: bool = False
-) -> DataFrame:
+_GROUPS = ("(...)", "[...]", "{...}")
+
+
+def search(files: DataFrame, bindings: DataFrame, patterns: Sequence[SyntaxPattern]) -> DataFrame:
     """Per file and pattern name, the matching ``texts`` in source order; a range counts once per name.
 
     A pattern never matches inside comments or literals, ignores layout, and takes bracket groups
-    whole. It is tried at every token of every depth, so matches may nest. With ``comment_tokens``, a
-    comment is the token ``BREAK``. Unreadable files, broken files and those of other languages give no rows.
+    whole. It is tried at every token of every depth, so matches may nest. Unreadable files, broken
+    files and those of other languages give no rows.
     """
     searched = require_supported(name for each in patterns for name in each.languages)
     grammar = Grammar(tokens=quoted_tokens(each.pattern for each in patterns))
@@ -81,7 +73,7 @@ def search(
     masked = (
         with_language(files, "file_path", bindings)
         .where(language.isin(searched))
-        .select("file_id", "lang", "file_bytes", literals.masked(pieces, comment_tokens).alias("code"))
+        .select("file_id", "lang", "file_bytes", literals.masked(pieces).alias("code"))
     )
     return (
         with_layers(masked, ["file_id"], plain_spaces(F.col("code")), grammar, ["lang", "file_bytes"])
@@ -92,32 +84,64 @@ def search(
     )
 
 
-def search_stored_patterns(files: DataFrame, bindings: DataFrame, stored: DataFrame, limit: int = 10_000) -> DataFrame:
-    """``search`` for a ``syntax_patterns`` table. It becomes part of the plan, so over ``limit`` rows are an error.
+def _rejection() -> Column:
+    return (
+        F.when(F.zeroifnull(F.array_size("elements")) == 0, "no_elements")
+        .when(F.exists("elements", lambda element: element.isNull() | ~element.rlike(r"\S")), "blank_element")
+        .when(~F.col("lang").isin(*SUPPORTED_LANGUAGES), "unsupported_language")
+    )
+
+
+def rejected_patterns(stored: DataFrame) -> DataFrame:
+    """The rows of a ``syntax_patterns`` table that cannot be searched for, with the ``reason``."""
+    return stored.withColumn("reason", _rejection()).where(F.isnotnull("reason"))
+
+
+def _readings(stored: DataFrame) -> DataFrame:
+    """Each pattern with its elements as they stand, and again with them split into tokens if that differs."""
+
+    def spelled_out(split: bool) -> Column:
+        def tokens(element: Column) -> Column:
+            group = F.array(F.left(element, F.lit(1)), F.lit(GAP), F.right(element, F.lit(1)))
+            is_whole = (element != GAP) & (F.lit(not split) | element.isin(*KINDS) | element.rlike(r"""(["'`]).*\1"""))
+            return F.when(element.isin(*_GROUPS), group).when(is_whole, F.array(element)).otherwise(code_tokens(element))
 
-    A pattern lists ``elements`` that must follow one another, with nothing but comments between them:
-    a token's text, ``<word>``, ``<literal>``, ``<comment>``, or a bracket group such as ``(...)``. Its
-    ``lang`` is null for all languages. One without elements or of another language matches nothing.
+        return F.flatten(F.transform("elements", tokens))
+
+    readings = F.explode(F.array_distinct(F.array(spelled_out(False), spelled_out(True))))
+    return (
+        stored.where(_rejection().isNull())
+        .withColumn("tokens", readings)
+        .select(
+            "pattern_name",
+            "lang",
+            F.exists("tokens", lambda token: token.rlike(r"\A(?:<comment>|/[/*]|[#%].)")).alias("sees_comments"),
+            F.transform("tokens", lambda token: record(token=token, capture=F.lit(None).cast("string"))).alias("elements"),
+        )
+    )
+
+
+def search_stored_patterns(files: DataFrame, bindings: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file and pattern name, the ``texts`` that match a ``syntax_patterns`` table of any size, in source order.
+
+    A pattern lists ``elements`` that must follow one another among the tokens of ``SourceCode``: ``<word>``,
+    ``<literal>``, ``<comment>``, a whole bracket group such as ``(...)``, or any text of one or more tokens,
+    such as ``(``, ``>>`` or ``"x"``. Comments are passed over, unless the pattern names one. Its ``lang`` is
+    null for all languages. Every pattern is searched for except the ``rejected_patterns``.
     """
+    code = SourceCode(files, bindings)
 
-    def in_notation(elements: list[str]) -> str:
-        parts = []
-        for are_signs, run in groupby(elements, lambda element: element in set(string.punctuation) - {"'"}):
-            run = list(run)
-            apart = " BREAK* ".join(_WILDCARDS.get(element, f"'{element}'") for element in run)
-            parts.append(f"( {apart} | '{''.join(run)}' )" if are_signs else apart)
-        return " BREAK* ".join(parts)
-
-    usable = stored.where(
-        (F.array_size("elements") > 0)
-        & F.forall("elements", lambda element: element.rlike(r"\A(?:'|[^\s']+)\z"))
-        & (F.isnull("lang") | F.col("lang").isin(*SUPPORTED_LANGUAGES))
+    def with_texts(content: Column) -> Column:
+        return F.transform("found", lambda each: each.withField("texts", texts_in_order(content, each.ranges)))
+
+    return (
+        Matcher(_readings(stored), code.keys[::-1])
+        .matches(code.tokens_by_file())
+        .groupBy(*code.keys, "pattern_name")
+        .agg(F.collect_set(F.struct("start_byte", "end_byte")).alias("ranges"))
+        .groupBy(*code.keys)
+        .agg(F.collect_list(F.struct("pattern_name", "ranges")).alias("found"))
+        .join(code.readable(), code.keys)
+        .select(*code.keys, "lang", F.inline(let(F.col("file_bytes"), with_texts)))
+        .select(*code.keys, "lang", "pattern_name", F.array_size("texts").alias("matches"), "texts")
     )
-    rows = usable.take(limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"There are more than limit={limit:,} patterns.")
-    patterns = [
-        SyntaxPattern(row.pattern_name, in_notation(row.elements), [row.lang] if row.lang else SUPPORTED_LANGUAGES)
-        for row in rows
-    ]
-    return search(files, bindings, patterns, comment_tokens=True)

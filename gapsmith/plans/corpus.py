@@ -1,12 +1,16 @@
-"""Jobs over whole source files, given as a table or as a folder with one subfolder per repository."""
+"""Jobs over whole source files, given as a table or as a folder with one subfolder per repository.
 
-from collections.abc import Mapping
+Language ``bindings`` are a table, or the path of a JSON object that lists the extensions of each language.
+"""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsmith.operators import comments, java
+from gapsmith.operators import captures, comments, java, search
 from gapsmith.operators.languages import file_inventory
+from gapsmith.operators.source_code import SourceCode
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
 from gapsmith.session import checkpointed
 from gapsmith.sources.deliveries import read_bindings_json, read_source_folder
@@ -16,11 +20,17 @@ def _source_files(files: DataFrame | str) -> DataFrame:
     return read_source_folder(SparkSession.active(), files) if isinstance(files, str) else files
 
 
+def _bindings(bindings: DataFrame | str) -> DataFrame:
+    return read_bindings_json(SparkSession.active(), bindings) if isinstance(bindings, str) else bindings
+
+
+def _with_skipped(code: SourceCode, output: str, written: Outcome) -> Outcome:
+    return written.noting(skipped_files=set_aside(code.skipped(), f"{output}/skipped_files"))
+
+
 def scan_files(files: DataFrame | str, bindings: DataFrame | str) -> DataFrame:
-    """Each file's language, size and status; ``bindings`` is a table or the path of a JSON object."""
-    if isinstance(bindings, str):
-        bindings = read_bindings_json(SparkSession.active(), bindings)
-    return file_inventory(_source_files(files), bindings)
+    """Each file's language, size and status."""
+    return file_inventory(_source_files(files), _bindings(bindings))
 
 
 def extract_java_classes(files: DataFrame | str, output: str) -> Outcome:
@@ -41,3 +51,36 @@ def strip_comments(
     cleaned = comments.without_comments(files, languages)
     removed = F.zeroifnull(F.sum("comments_removed"))
     return write_result(cleaned, f"{output}/clean_files", comments_removed=removed).noting(skipped_files=skipped)
+
+
+def strip_all_comments(files: DataFrame | str, bindings: DataFrame | str, output: str) -> Outcome:
+    """``strip_comments`` in all fifteen supported languages, as ``bindings`` assign them."""
+    code, removed = SourceCode(_source_files(files), _bindings(bindings)), F.zeroifnull(F.sum("comments_removed"))
+    written = write_result(comments.comment_free(code), f"{output}/clean_files", comments_removed=removed)
+    return _with_skipped(code, output, written)
+
+
+def index_tokens(files: DataFrame | str, bindings: DataFrame | str, output: str) -> Outcome:
+    """Write every token of the corpus to ``<output>/tokens``, and list ``<output>/skipped_files``."""
+    code = SourceCode(_source_files(files), _bindings(bindings))
+    return _with_skipped(code, output, write_result(code.tokens(), f"{output}/tokens"))
+
+
+def capture_patterns(files: DataFrame | str, bindings: DataFrame | str, patterns: Sequence[str], output: str) -> Outcome:
+    """Write what ``patterns`` capture to ``<output>/captures``, and list ``<output>/skipped_files``.
+
+    ``gapsmith.operators.captures`` describes the patterns. A malformed one is an error, and nothing is written.
+    """
+    code = SourceCode(_source_files(files), _bindings(bindings))
+    return _with_skipped(code, output, write_result(captures.capture(code, patterns), f"{output}/captures"))
+
+
+def search_patterns(files: DataFrame | str, bindings: DataFrame | str, stored: DataFrame, output: str) -> Outcome:
+    """Write the matches of a ``syntax_patterns`` table to ``<output>/matches``.
+
+    What was not searched is listed with the reason, in ``<output>/rejected_patterns`` and ``<output>/skipped_files``.
+    """
+    corpus = _source_files(files), _bindings(bindings)
+    rejected = set_aside(search.rejected_patterns(stored), f"{output}/rejected_patterns")
+    written = write_result(search.search_stored_patterns(*corpus, stored), f"{output}/matches")
+    return _with_skipped(SourceCode(*corpus), output, written).noting(rejected_patterns=rejected)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.operators import java, java_graph, languages, script_files
-from gapsmith.operators.search import COMMON_PATTERNS, SyntaxPattern, search, search_stored_patterns
+from gapsmith.operators.captures import COMMON_CAPTURES
+from gapsmith.operators.search import COMMON_PATTERNS, SyntaxPattern, search
+from gapsmith.operators.source_code import SourceCode
 from gapsmith.plans import corpus
 from gapsmith.session import over_all_cores, work_folder
 from gapsmith.sources.tables import read_table, read_tables
@@ -16,6 +18,15 @@ def _files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "source_files")
 
 
+def _whole_corpus(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The files of both tables, each with its ``source_table``, and the language bindings."""
+    first, second = (
+        over_all_cores(read_table(spark, folder, name)).withColumn("source_table", F.lit(name))
+        for name in ("source_files", "polyglot_files")
+    )
+    return first.union(second), read_table(spark, folder, "language_bindings")
+
+
 def extension_language_map(spark: SparkSession, folder: str) -> DataFrame:
     """The lookup from file extension to language."""
     return languages.extension_languages(read_table(spark, folder, "language_bindings"))
@@ -31,6 +42,21 @@ def source_comment_strip(spark: SparkSession, folder: str) -> DataFrame:
     return corpus.strip_comments(over_all_cores(_files(spark, folder)), work_folder(spark, "comments")).rows
 
 
+def all_language_comment_strip(spark: SparkSession, folder: str) -> DataFrame:
+    """A comment-free copy of the whole corpus in all fifteen supported languages."""
+    return corpus.strip_all_comments(*_whole_corpus(spark, folder), work_folder(spark, "comments")).rows
+
+
+def source_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every comment, literal, number, word and sign of the whole corpus, with its byte range."""
+    return SourceCode(*_whole_corpus(spark, folder)).tokens()
+
+
+def nested_pattern_captures(spark: SparkSession, folder: str, patterns: Sequence[str] = COMMON_CAPTURES) -> DataFrame:
+    """The parts of the whole corpus that patterns capture, such as the strings that functions are called with."""
+    return corpus.capture_patterns(*_whole_corpus(spark, folder), patterns, work_folder(spark, "captures")).rows
+
+
 def file_function_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Every named JavaScript or TypeScript function and method, with its parameters and body."""
     return script_files.function_blocks(over_all_cores(_files(spark, folder)))
@@ -60,14 +86,9 @@ def syntax_pattern_search(
 
 
 def stored_pattern_search(spark: SparkSession, folder: str) -> DataFrame:
-    """The matches of a table of patterns in both corpora, by corpus, file and pattern name."""
-
-    def files_of(name: str) -> DataFrame:
-        return read_table(spark, folder, name).withColumn("file_id", F.struct(F.lit(name).alias("corpus"), "file_id"))
-
-    files = over_all_cores(files_of("source_files").union(files_of("polyglot_files")))
-    found = search_stored_patterns(files, *read_tables(spark, folder, "language_bindings", "syntax_patterns"))
-    return found.select("file_id.*", *found.columns[1:])
+    """The matches of a table of patterns in the whole corpus, by file and pattern name."""
+    stored = read_table(spark, folder, "syntax_patterns")
+    return corpus.search_patterns(*_whole_corpus(spark, folder), stored, work_folder(spark, "search")).rows
 
 
 def java_class_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from gapsmith.functions.arrays import record
 from gapsmith.functions.text import or_blank
 from gapsmith.syntax.nested_literals import SCANNERS
-from gapsmith.syntax.notation import COMMENT_FILLER, STATEMENT_BREAK
-from gapsmith.syntax.script_literals import BLANK, LINE_BREAK, LITERAL, Piece, split_script
+from gapsmith.syntax.script_literals import BLANK, LINE_BREAK, LITERAL, Piece, flattened, split_script
 
 _PIECES = pa.list_(
     pa.struct(
@@ -55,23 +54,20 @@ _C_COMMENT = rf"//{_LINE}|/\*.*?\*/"
 _C_LITERAL = _quoted('"') + "|" + _quoted("'")
 _TEXT_BLOCK = r'"""(?:[^"\\]++|\\.|"(?!""))*+"""'
 _CHARACTER = r"'(?:[^'\\\r\n]|\\.[^'\r\n]*+)'"
+_ENCODING = r"(?<![\w$])(?:u8|[uUL])"
+_RAW_START = rf'(?:{_ENCODING}|(?<![\w$]))R"'
+# What may come before a quote in C++. An apostrophe between two digits only separates them.
+_BEFORE_QUOTE = rf"(?:{_ENCODING}|(?<=\bcase|\belse)|(?!(?<=\p{{XDigit}})'\p{{XDigit}}))"
 
 # The languages in which nothing nests, so that Spark's own regular expressions can split them.
 LEXICAL_RULES = {
     "java": LexicalRules("/\"'", _C_COMMENT, f'{_TEXT_BLOCK}|(?!""")(?:{_C_LITERAL})'),
     "go": LexicalRules("/\"'`", _C_COMMENT, f"`[^`]*+`|{_C_LITERAL}", literal_start="[\"'`]"),
     "cpp": LexicalRules(
-        first_characters="/\"'R",
+        first_characters="/\"'RuUL",
         comment=_C_COMMENT,
-        literal=rf'R"(?<fence>[^\s()]*+)\(.*?\)\k<fence>"|(?<![\da-fA-F]){_CHARACTER}|' + _quoted('"'),
-        literal_start='"',
-    ),
-    "matlab": LexicalRules(
-        first_characters="%\"'",
-        comment=rf"%\{{\h*+\R.*?%\}}|%{_LINE}",
-        literal=r""""(?:[^"\r\n]++|"")*+"|(?<![\w)\]}.'])'(?:[^'\r\n]++|'')*+'""",
-        comment_start="%",
-        literal_start='"',
+        literal=rf'{_RAW_START}(?<fence>[^\s()]*+)\(.*?\)\k<fence>"|{_BEFORE_QUOTE}(?:{_C_LITERAL})',
+        literal_start=f"{_RAW_START}|{_BEFORE_QUOTE}[\"']",
     ),
 }
 
@@ -109,12 +105,18 @@ def script_pieces(text: Column, markup: Column) -> Column:
     return split_scripts(text, markup)
 
 
-def pieces_by_language(text: Column, language: Column, languages: Sequence[str]) -> Column:
-    """The pieces of texts whose ``language`` differs from row to row, among ``languages``."""
-    flat = [name for name in languages if name in LEXICAL_RULES]
+def pieces_by_language(text: Column, language: Column, languages: Sequence[str], flat: bool = False) -> Column:
+    """The pieces of texts whose ``language`` differs from row to row, among ``languages``.
+
+    If they are to be ``flat``, a template is one literal and JSX is code, so that no text is anything else.
+    """
+    regular = [name for name in languages if name in LEXICAL_RULES]
 
     def split(code: str, name: str) -> list[Piece]:
-        return SCANNERS[name].split(code) if name in SCANNERS else split_script(code, name != "typescript")
+        if name in SCANNERS:
+            return SCANNERS[name].split(code)
+        found = split_script(code, name != "typescript")
+        return flattened(found) if flat else found
 
     @F.arrow_udf(from_arrow_type(_PIECES))
     def split_nested(texts: pa.Array, names: pa.Array) -> pa.Array:
@@ -122,24 +124,21 @@ def pieces_by_language(text: Column, language: Column, languages: Sequence[str])
         return pa.array([None if code is None else split(code, name) for code, name in pairs], _PIECES)
 
     return F.coalesce(
-        split_nested(F.when(~language.isin(flat), text), language),
-        *(F.when(language == name, pieces(text, name)) for name in flat),
+        split_nested(F.when(~language.isin(regular), text), language),
+        *(F.when(language == name, pieces(text, name)) for name in regular),
     )
 
 
-def masked(text_pieces: Column, comment_tokens: bool = False) -> Column:
+def masked(text_pieces: Column) -> Column:
     """The code with stand-ins for comments and literals, so that all byte offsets stay the same.
 
     Anything unclosed becomes a mismatched pair of brackets, which marks the code as broken. A comment
-    becomes white space, or with ``comment_tokens`` a token.
+    becomes white space.
     """
 
     def mask(piece: Column) -> Column:
         filler = F.when(piece.stand_in == LITERAL, LITERAL).otherwise(BLANK)
         stand_in = F.lpad(piece.stand_in, F.octet_length(piece.text), filler)
-        if comment_tokens:
-            token = F.rpad(F.lit(STATEMENT_BREAK), F.octet_length(piece.text), COMMENT_FILLER)
-            stand_in = F.when(piece.is_comment, token).otherwise(stand_in)
         return F.concat(piece.code, F.when(piece.closed, stand_in).otherwise("(]"))
 
     return F.array_join(F.transform(text_pieces, mask), "")

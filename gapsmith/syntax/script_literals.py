@@ -8,6 +8,7 @@ import re
 from functools import cached_property
 
 LITERAL, BLANK, LINE_BREAK, TEMPLATE_OPEN, TEMPLATE_CLOSE = '"', " ", "\n", "\x02", "\x03"
+LINE_TERMINATORS = "\n\r\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
 
 _COMMENT = r"(?P<comment>//[^\r\n]*|/\*.*?(?:\*/|\Z))"
 _STRING = r"""(?P<string>"(?:[^"\\\r\n]|\\\r\n|\\.)*+"|'(?:[^'\\\r\n]|\\\r\n|\\.)*+')"""
@@ -18,7 +19,7 @@ _MARKS = {
     "braces": rf"{_CODE}|(?P<braces>{{)|(?P<braces_end>}})",
     "template": r"(?P<hole>\$\{)|(?P<template_end>`)|(?:[^`$\\]|\\.?|\$(?!\{))++",
     "tag": rf"""{_COMMENT}|(?P<hole>{{)|(?P<element_end>/\s*>)|(?P<tag_end>>)|(?P<type><)"""
-    r"""|"[^"]*"?|'[^']*'?|[^"'/<>{]+|/""",
+    r"""|(?P<string>"[^"]*"?|'[^']*'?)|[^"'/<>{]+|/""",
     "type": r"(?P<type><)|(?P<type_end>>)|(?:=>|[^<>])++",
     "children": r"(?P<hole>\{)|(?P<element_end><\s*/[^>]*>)|(?P<tag><)|[^<{]+",
 }
@@ -42,21 +43,23 @@ _MOVES = {
 }
 
 _REGEX = re.compile(r"/(?:[^/\\\[\r\n]|\\.|\[(?:[^\]\\\r\n]|\\.)*+\])++/[a-z]*")
-_ELEMENT = re.compile(r"<(?:>|(?!\d)([\w$][\w$.:-]*+)(?!\s*[,=]|\s+extends\s)(>\s*\()?)")
+_ELEMENT = re.compile(r"<\s*+(?:>|(?!\d)([\w$][\w$.:-]*+)(?!\s*[,=]|\s+extends\s)(\s*>\s*\()?)")
 _ENDS_IN_OPERAND = re.compile(rf"""(?:[\w$)\]"{TEMPLATE_CLOSE}]!*|\d\.|\+\+|--)\Z""")
 _ENDS_IN_KEYWORD = re.compile(
-    r"(?<![\w$.#])(?:await|case|default|delete|do|else|in|instanceof|new|of|return|throw|typeof"
+    r"(?<![\w$.#])(?<![^.]\. )(?:await|case|default|delete|do|else|in|instanceof|new|of|return|throw|typeof"
     r"|void|yield)!*\Z"
 )
 _CLOSING_TAG = re.compile(r"<\s*/\s*([\w$.:-]++)\s*>")
 # The brackets of masked code, named by what their group is where the code before them tells.
 _BRACKET = re.compile(
-    r"""(?x) (?<![\w$.\#]) (?:if|while|with|for(?:\s+await)?) \s*+ (?P<head>\()
+    r"""(?x) (?P<property> (?<![.\d]) \. \s++ [\w$]++ )
+    | (?<![\w$.\#]) (?:if|while|with|for(?:\s+await)?) \s*+ (?P<head>\()
     | (?: (?<=[-+*/%&|^~!?=(\[,.]) | (?<![\w$.\#]) (?:await|case|in|of|return|throw|typeof|void|yield)\b ) \s*+
       (?: (?P<object>\{) | (?:async\s++)? function\b [\s*\w$]*+ (?P<function>\() | class\b [\s\w$.]*+ (?P<class>\{) )
     | :\s*+ (?P<after_colon>\{) | (?P<block>\{) | (?P<operand>[(\[]) | (?P<closer>[)\]}])"""
 )
-_LOOK_BACK = len(".instanceof!!")
+_LOOK_BACK = len("a. instanceof!!")
+_LINE_TERMINATOR = re.compile(f"[{LINE_TERMINATORS}]")
 
 Piece = tuple[str, str, str, bool, bool]
 
@@ -79,7 +82,7 @@ class _Scan:
                 self.move(start, *_MOVES[kind])
             elif kind == "comment":
                 closed = mark[0].startswith("//") or mark[0].endswith("*/", 2)
-                self.emit(start, LINE_BREAK if "\n" in mark[0] else BLANK, True, closed)
+                self.emit(start, LINE_BREAK if _LINE_TERMINATOR.search(mark[0]) else BLANK, True, closed)
             elif kind == "angle" and self.opens_element(start):
                 self.move(start, *_MOVES["tag"])
             elif kind == "quote" or (kind == "slash" and self.expects_operand(start)):
@@ -98,17 +101,21 @@ class _Scan:
         self.emit(start, stand_in)
 
     def emit(self, start: int, stand_in: str, is_comment: bool = False, closed: bool = True):
-        self.earlier_code = self.code_before(start) if is_comment else stand_in
+        self.earlier_code = f"{self.code_before(start)} " if is_comment else stand_in
         code, text = self.text[self.code_start : start], self.text[start : self.position]
         self.pieces.append((code, text, stand_in, is_comment, closed))
         self.code_start = self.position
 
     def code_before(self, end: int) -> str:
-        """The last few characters of code before ``end``, passing over comments and white space."""
-        while end > self.code_start and self.text[end - 1].isspace():
+        """The last few characters of code before ``end``, with one space for each gap or comment between them."""
+        recent = ""
+        while end > self.code_start and len(recent) < _LOOK_BACK:
             end -= 1
-        recent = self.text[max(self.code_start, end - _LOOK_BACK) : end]
-        return (self.earlier_code + recent)[-_LOOK_BACK:]
+            if not self.text[end].isspace():
+                recent = self.text[end] + recent
+            elif recent[:1].strip():
+                recent = " " + recent
+        return " ".join(f"{self.earlier_code}{recent}".split())[-_LOOK_BACK:]
 
     def group_before(self, end: int) -> str:
         """What the bracket before ``end`` closes. Brackets are followed only as far as this is asked."""
@@ -122,7 +129,7 @@ class _Scan:
                 self.last_group = self.groups.pop() if len(self.groups) > 1 else "operand"
             elif kind == "after_colon":
                 self.groups.append("block" if self.groups[-1] in ("block", "function_body") else "object")
-            else:
+            elif kind != "property":
                 self.groups.append("function_body" if (kind, closed) == ("block", "function") else kind)
         return self.last_group
 
@@ -152,3 +159,19 @@ def split_script(text: str, markup: bool) -> list[Piece]:
     that is embedded in either, is made to look like a list.
     """
     return _Scan(text, markup).run()
+
+
+def flattened(pieces: list[Piece]) -> list[Piece]:
+    """The pieces of a script with each template as one literal, and with JSX as code but for its strings."""
+    flat, code, template, depth = [], [], [], 0
+    for before, text, stand_in, is_comment, closed in pieces:
+        (template if depth else code).append(before)
+        depth += (stand_in == TEMPLATE_OPEN) - (stand_in == TEMPLATE_CLOSE)
+        if depth:
+            template.append(text)
+        elif template or is_comment or stand_in == LITERAL:
+            flat.append(("".join(code), "".join(template) + text, LITERAL if template else stand_in, is_comment, closed))
+            code, template = [], []
+        else:
+            code.append(text)
+    return [*flat, ("".join(code), "".join(template), LITERAL, False, not template)]

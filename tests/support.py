@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gapsmith.operators.languages import SUPPORTED_LANGUAGES
 from gapsmith.queries import sql
 from gapsmith.sources.schemas import SCHEMAS
 
@@ -119,6 +120,12 @@ def source_files(spark, contents, repo_id=1):
     return table(spark, "source_files", records)
 
 
+def language_bindings(spark):
+    """Bindings in which each supported language, and one other, has its own name as its extension."""
+    names = enumerate([*SUPPORTED_LANGUAGES, "prose"])
+    return table(spark, "language_bindings", [{"entry_no": i, "lang": n, "file_extensions": [n]} for i, n in names])
+
+
 def token_soup(words, count):
     """Made-up texts with balanced brackets and otherwise random ``words``."""
     pick = random.Random(3)
