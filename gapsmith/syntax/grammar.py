@@ -2,7 +2,8 @@
 
 Labelling is a finite-state cascade (Abney, "Partial parsing via finite-state cascades", 1996): a
 fixed list of steps, each of which renames the tokens whose role their neighbours give away. No step
-adds or removes a token, so a position in a shape always leads back to a byte offset.
+adds or removes a token, so counting the tokens in a shape always leads back to a byte offset. Only
+the marks between tokens, such as those of line breaks, come and go.
 
 Patterns are tried at every token, so they run fastest when they start with a token or a set of
 tokens, and look behind them only after that.
@@ -33,15 +34,26 @@ def _split_before(shape: Column, symbols: str) -> Column:
 class Grammar(Notation):
     """A notation, with the Spark expressions that apply its patterns."""
 
-    def label(self, name: str, token: str, *, after: str = "") -> Step:
-        """A step that renames each single ``token`` that follows a match of ``after``."""
+    def _rewrite(self, symbols: str, replacement: str, after: str) -> Step:
         kept, reinserted = (f"({self.regex(after)})", "$1") if after else ("", "")
-        pattern, replacement = kept + self.regex(token), rf"{reinserted}\{self.symbols(name)}"
-        return lambda shape: F.regexp_replace(shape, pattern, replacement)
+        pattern = kept + self.regex(symbols)
+        return lambda shape: F.regexp_replace(shape, pattern, reinserted + replacement)
+
+    def label(self, name: str, token: str, *, after: str = "") -> Step:
+        """A step that renames each single ``token`` that follows a match of ``after``, or puts a mark there."""
+        return self._rewrite(token, rf"\{self.symbols(name)}", after)
+
+    def drop(self, mark: str, *, after: str = "") -> Step:
+        """A step that removes each ``mark`` that follows a match of ``after``."""
+        return self._rewrite(mark, "", after)
+
+    def without_marks(self, shape: Column) -> Column:
+        """Only the tokens of ``shape``. This is a step too."""
+        return replaced(shape, dict.fromkeys(self.symbols("MARK"), ""))
 
     def label_all(self, name: str, group_name: str, run: str) -> Step:
-        """A step that renames every token of each ``run``, and its groups to ``group_name``."""
-        renaming = [self.label(name, "[^ GROUP DEPTH]"), self.label(group_name, "GROUP")]
+        """A step that renames every token of each ``run``, and its groups to ``group_name``. Its marks go."""
+        renaming = [self.without_marks, self.label(name, "[^ GROUP DEPTH]"), self.label(group_name, "GROUP")]
 
         def renamed(stretch: Column, index: Column) -> Column:
             return F.when(index % 2 == 1, _cascade(stretch, renaming)).otherwise(stretch)
@@ -136,7 +148,7 @@ class Grammar(Notation):
             )
 
         ahead = f"(?=({self.regex(pattern)}))" if isinstance(pattern, str) else F.format_string("(?=(%s))", pattern)
-        return let(F.split(F.regexp_replace(shape, ahead, " $1\t"), "\t"), located)
+        return let(F.split(self.without_marks(F.regexp_replace(shape, ahead, " $1\t")), "\t"), located)
 
     def ranges(self, outline: Column, pattern: Column | str) -> Column:
         """The byte range of each match of ``pattern`` that is not empty."""

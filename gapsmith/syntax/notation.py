@@ -17,13 +17,12 @@ So ``'new' NAME ('.' NAME)*+ PARENS`` is a constructor call. Repeat parentheses
 
 import itertools
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
 
-TEXT_START, STATEMENT_BREAK = "\x01", "\x04"
-# Where comments are kept as tokens, each is a BREAK that this character fills out to its length.
-COMMENT_FILLER = "\x05"
+# LINE_END stands first in a gap between tokens that holds a line break.
+TEXT_START, LINE_END = "\x01", "\x04"
 OPENERS, CLOSERS = "([{" + TEMPLATE_OPEN, ")]}" + TEMPLATE_CLOSE
 # The sign and digits in which a depth is written behind an angle bracket. No token has these symbols.
 DEPTH_DIGITS = "\x7f\x01\x02\x03\x04\x05\x06\x07\x08\x0b\x0c"
@@ -44,7 +43,11 @@ class Notation:
 
     ``tokens`` are the words and punctuation that patterns may quote, and ``reserved`` the words
     that are not names. ``labels`` are further symbols that a grammar gives to tokens once it knows
-    their role; ``group_labels`` and ``start_labels`` are those for groups and their beginnings.
+    their role; ``group_labels`` and ``start_labels`` are those for groups and their beginnings. Tokens
+    that play the same part are ``alike``: each key's symbol also stands for the tokens that it lists.
+
+    ``marks`` are symbols between tokens, which a grammar may add and remove. If ``LINE`` is among
+    them, it follows each token that a ``LINE_END`` follows.
 
     Two options save tokens that no pattern needs. With ``dotted_names``, ``a.b.c`` is one name. With
     ``leaf_marks``, an innermost group counts as empty unless it holds one of those characters.
@@ -57,18 +60,23 @@ class Notation:
         labels: Iterable[str] = (),
         group_labels: Iterable[str] = (),
         start_labels: Iterable[str] = (),
+        marks: Iterable[str] = (),
+        alike: Mapping[str, str] | None = None,
         dotted_names: bool = False,
         leaf_marks: str = "",
     ):
         self.dotted_names, self.leaf_marks = dotted_names, leaf_marks
         free = map(chr, itertools.chain(range(0x21, 0x7F), range(0x0E, 0x20), itertools.count(0x3400)))
-        spelled_out = dict.fromkeys([*OPENERS, *CLOSERS, TEXT_START, STATEMENT_BREAK, ".", "...", *tokens])
+        spelled_out = dict.fromkeys([*OPENERS, *CLOSERS, TEXT_START, ".", "...", *tokens])
         self.token_symbols = {token: next(free) for token in spelled_out}
         self._sets = {f"'{token}'": symbol for token, symbol in self.token_symbols.items()}
-        for name in ("WORD", "LITERAL", "OPERATOR", "RESERVED", *group_labels, *start_labels, *labels):
+        for name in ("WORD", "LITERAL", "OPERATOR", "RESERVED", *group_labels, *start_labels, *labels, *marks):
             self._sets[name] = next(free)
-        for name, token in [*zip(BRACKET_NAMES, CLOSERS), ("BREAK", STATEMENT_BREAK)]:
+        for name, token in zip(BRACKET_NAMES, CLOSERS):
             self._sets[name] = self.token_symbols[token]
+        for token, others in (alike or {}).items():
+            self.token_symbols |= dict.fromkeys(others.split(), self.token_symbols[token])
+        self._sets["MARK"], self.line_mark = self.symbols(" ".join(marks)), self._sets.get("LINE")
         for word in reserved:
             self.token_symbols.setdefault(word, self._sets["RESERVED"])
         names = [token for token in spelled_out if re.match(r"[^\W\d]|\$", token)]

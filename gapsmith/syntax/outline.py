@@ -16,15 +16,14 @@ from pyspark.sql import functions as F
 from gapsmith.functions.arrays import record
 from gapsmith.functions.text import or_blank, replaced
 from gapsmith.session import shuffle_partitions
-from gapsmith.syntax.notation import CLOSERS, COMMENT_FILLER, OPENERS, STATEMENT_BREAK, TEXT_START, Notation
+from gapsmith.syntax.notation import CLOSERS, LINE_END, OPENERS, TEXT_START, Notation
 
 # Letters, digits, _, $ and everything beyond ASCII. Without ranges, the JVM tests a class at one go.
-_NOT_IN_WORDS = set(string.punctuation + " \r\n" + OPENERS + CLOSERS + TEXT_START + STATEMENT_BREAK) - set("_$")
+_NOT_IN_WORDS = set(string.punctuation + " \r\n" + OPENERS + CLOSERS + TEXT_START + LINE_END) - set("_$")
 WORD_CHARACTER = f"[^{re.escape(''.join(sorted(_NOT_IN_WORDS)))}]"
 
 _OTHER_TOKENS = (
     r'[(){}\[\],;]|"+|\.(?![.\d])',
-    f"{STATEMENT_BREAK}{COMMENT_FILLER}*",
     r"[-=]>|\.\.\.|\?\.(?!\d)|\+\+|--|::|[=!]==|(?:\*\*|<<|&&|\|\||\?\?)=?|[-+*/%&|^<=!:]=|>=(?!>)",
     r"0[xXbBoO]\w*|(?:\d[\d_]*(?:\.[\d_]*)?|\.\d+)(?:[eE][-+]\d)?\w*",
     f"{WORD_CHARACTER}+|[^ ]",
@@ -46,7 +45,7 @@ def _token_with_gap(notation: Notation) -> str:
     if notation.leaf_marks:
         ends = re.escape(OPENERS + CLOSERS + notation.leaf_marks)
         forms.insert(1, f"[{re.escape(OPENERS)}](?:(?>[^{ends}]+)(?=[{re.escape(CLOSERS)}]))?")
-    return f"(?:{'|'.join(forms)}) *"
+    return f"(?:{'|'.join(forms)}){LINE_END}? *"
 
 
 @cache
@@ -54,8 +53,6 @@ def _token_columns(notation: Notation) -> list[Column]:
     """A token's ``symbol``, its ``step`` in depth, and its ``width`` with the ``gap`` after it."""
 
     def class_of(character: str) -> str:
-        if character == STATEMENT_BREAK:
-            return notation.symbols("BREAK")
         if re.match(r'[\d".]', character):
             return notation.symbols("LITERAL")
         return notation.symbols("WORD" if re.match(r"[\w$#\x80]", character) else "OPERATOR")
@@ -64,6 +61,8 @@ def _token_columns(notation: Notation) -> list[Column]:
         return F.split(F.lit(" ".join(texts)), " ")
 
     token, width = F.rtrim("col.text"), F.octet_length("col.text")
+    if notation.line_mark:
+        ends_line, token = token.endswith(LINE_END), F.substring_index(token, LINE_END, 1)
     first = F.least(F.ascii("col.text"), F.lit(0x80))
     characters = [chr(code) for code in range(0x81)]
     longer = [text for text in notation.token_symbols if len(text.encode()) > 1]
@@ -74,6 +73,8 @@ def _token_columns(notation: Notation) -> list[Column]:
         .when(token.isin(longer), F.map_from_arrays(listed(longer), listed(notation.spell(longer)))[token])
         .otherwise(listed([class_of(c) for c in characters])[first])
     )
+    if notation.line_mark:
+        symbol = F.concat(symbol, F.when(ends_line, notation.line_mark).otherwise(""))
     step = F.when(opens, 1).when(first.isin(*map(ord, CLOSERS)), -1).otherwise(0)
     gap = width - F.octet_length(token)
     return [symbol.alias("symbol"), step.alias("step"), width.alias("width"), gap.alias("gap")]

@@ -2,6 +2,14 @@
 
 Every ``*_spans`` function reads the ``outline`` column and gives an array of structs that start
 with ``start_byte`` and ``end_byte``, in no particular order.
+
+Whether a line break ends a statement is decided in the cascade, as soon as the labels around it tell:
+
+1. Its two neighbours settle most. A ``LINE`` becomes a ``STATEMENT_END`` if one can end a statement
+   and the other cannot continue it, and goes if either says otherwise.
+2. No statement ends inside parentheses, lists or objects, and class members have rules of their own.
+3. Types settle the rest. An ``END_UNLESS_TYPE`` follows a word such as ``as`` or ``keyof``, which is
+   a complete name outside a type. A ``LINE`` before a bracket continues a value, but ends a type.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,20 +23,20 @@ from gapsmith.functions.text import has_extension, occurrences, replaced
 from gapsmith.session import shuffle_partitions
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar, Step
-from gapsmith.syntax.notation import STATEMENT_BREAK
-from gapsmith.syntax.outline import WORD_CHARACTER, outline_of, plain_spaces, with_layers
-from gapsmith.syntax.script_literals import TEMPLATE_CLOSE, TEMPLATE_OPEN
+from gapsmith.syntax.notation import LINE_END
+from gapsmith.syntax.outline import outline_of, plain_spaces, with_layers
+from gapsmith.syntax.script_literals import LINE_TERMINATORS
 
 SCRIPT_EXTENSIONS = ("js", "jsx", "ts", "tsx")
 
 # Masked code has no backticks, so one can stand for an = that directly follows a >.
-_PUNCTUATION = ", ; = : ? < > ! * | & - @ => ?. `"
+_PUNCTUATION = ", ; = : ? < > ! * | & - ++ ~ @ => ?. `"
 _KEYWORDS = (
     "const if new else function let var for while await try catch finally switch case default do"
-    " class extends export import void typeof enum with in"
+    " class extends export import void typeof enum with in instanceof return"
 )
-_OTHER_KEYWORDS = "return break continue throw yield delete instanceof debugger"
-_MODIFIERS = "async static get set public private protected readonly abstract override declare accessor"
+_OTHER_KEYWORDS = "throw delete"
+_MODIFIERS = "async static get set public readonly abstract declare"
 _SOFT_KEYWORDS = "of as satisfies implements type interface keyof infer unique asserts is using"
 
 GRAMMAR = Grammar(
@@ -50,6 +58,8 @@ GRAMMAR = Grammar(
         *("PLAIN_COLON", "LABEL_COLON", "TYPE_COLON"),  # a colon in JavaScript is never a type's
         *("DEFAULT", "DECLARATOR"),  # the = of a default value or field, and of a variable
     ],
+    marks=["LINE", "STATEMENT_END", "END_UNLESS_TYPE"],
+    alike={"return": "break continue debugger yield", "public": "private protected override accessor", "++": "--"},
     dotted_names=True,
     leaf_marks="=",
 )
@@ -60,6 +70,9 @@ GRAMMAR.define_sets(
     VARIABLE="'const' 'let' 'var'",
     COLON="':' PLAIN_COLON",
     TYPED="TYPE_ARGUMENT TYPE_TOKEN TYPE_GROUP",
+    TYPE_WORD="'as' 'satisfies' 'is' 'keyof' 'readonly' 'infer' 'unique' 'abstract'",
+    BREAK="STATEMENT_END END_UNLESS_TYPE",
+    TYPE_GAP="LINE END_UNLESS_TYPE",
     END="START ';' BREAK",
     ATOM="NAME LITERAL PARENS SQUARE BRACES TEMPLATE",
     OPERAND="ATOM PROPERTY ARGS INDEX TAGGED FUNCTION_VALUE CLASS_VALUE",
@@ -67,48 +80,52 @@ GRAMMAR.define_sets(
     BEFORE_STATEMENT="IN_BLOCK ';' BREAK BRACES CONDITION CLASS_BODY TYPE_GROUP LABEL_COLON 'else' 'do'",
     BEFORE_DECLARATION="BEFORE_STATEMENT 'export' 'default' 'declare' 'abstract' PROPERTY PARENS",
     BEFORE_BLOCK="BEFORE_STATEMENT OPERAND PARAMS METHOD_PARAMS TYPE_TOKEN ARROW_BODY 'try' 'catch' 'finally'",
-    IN_TYPE="NAME PROPERTY LITERAL GROUP TYPE_ARGUMENT '.' '|' '&' '-' 'void' 'typeof' 'new' 'const'",
+    IN_TYPE="NAME PROPERTY LITERAL GROUP TYPE_ARGUMENT TYPE_GAP '.' '|' '&' '-' 'void' 'typeof' 'new' 'const'",
 )
 GRAMMAR.define_angled(
     ANGLED_TYPES="IN_TYPE ',' '=>' '?' ':' 'extends'",
-    ANGLED_DEFAULTS="IN_TYPE ',' '=>' '?' ':' 'extends' '='",
+    ANGLED_DEFAULTS="IN_TYPE ',' '=>' '?' ':' 'extends' '=' 'in'",
 )
 GRAMMAR.define_rules(
     # These follow a <. A ? or : can only come after extends; before it, this is a comparison.
     NO_COMPARISON="(?! [DEPTH IN_TYPE ',' '=' '=>']*+ ['?' ':'] )",
     TYPE_ARGUMENTS="NO_COMPARISON ANGLED_TYPES",
     TYPE_PARAMETERS="NO_COMPARISON ANGLED_DEFAULTS",
-    TYPE_TERM="""['keyof' 'typeof' 'readonly' 'infer' 'unique' 'asserts' 'abstract' 'new' '-' TYPED]*
-        [ATOM ARROW_PARAMS 'void' 'const'] ( ['.' PROPERTY SQUARE TYPED] | PARENS '.' )*+""",
+    # The only word in a type that takes parentheses is import.
+    TYPE_TERM="""['keyof' 'typeof' 'readonly' 'infer' 'unique' 'asserts' 'abstract' 'new' '-' TYPED TYPE_GAP]*
+        [ATOM ARROW_PARAMS 'void' 'const'] ( (?<= WORD ) PARENS )?+ ['.' PROPERTY SQUARE TYPED]*+""",
     TYPE_UNION="""['|' '&']? TYPE_TERM
         ( ( ['|' '&' 'is'] | (?<= [PARENS ARROW_PARAMS] ) '=>' ['|' '&']? ) TYPE_TERM )*+""",
     TYPE="(?> TYPE_UNION ( (?= 'extends' ) ( ['extends' '?' ':' TYPE_COLON] TYPE_UNION )++ )? )",
     ARROW_RESULT="( TYPE | IN_TYPE++ ) (?= '=>' )",
-    DECORATOR="'@' ( PROPERTY ( '.' PROPERTY )*+ | PARENS ) TYPED*+ PARENS?+",
+    DECORATOR="'@' ( PROPERTY ( '.' PROPERTY )*+ | PARENS ) TYPED*+ ( LINE? PARENS )?+",
     OBJECT_MEMBER="[START ','] MODIFIER* '*'?",
     CLASS_MEMBER="[END BRACES] DECORATOR*+ MODIFIER* '*'?",
-    PARAMETER="[START ','] ( DECORATOR BREAK? )*+ MODIFIER* '...'?",
+    NEXT_MEMBER=r"( [END BRACES] | \G ) DECORATOR*+ MODIFIER* '*'?",
+    # These follow a LINE.
+    MAY_END="""(?<= ( [OPERAND '>' 'void'] | OPERAND '!'? ['!' '++'] | 'as' MARK? 'const' ) LINE )
+        (?<! 'implements' LINE )""",
+    MUST_START="(?= [NAME KEYWORD LITERAL '!' '~' '++' '@'] ) (?! ['in' 'instanceof' 'extends' 'implements' 'else'] )",
+    PARAMETER="[START ','] DECORATOR*+ MODIFIER* '...'?",
     FUNCTION_HEAD="'*'? NAME? TYPED*+ PARAMS TYPED*+",
     CHAIN_START="""(?= [ATOM PATTERN 'new' 'function' 'class'] [^ END ','] ) (?<! ['new' 'async'] ) 'new'*
         ( [ATOM PATTERN] | 'async'? 'function' FUNCTION_HEAD FUNCTION_VALUE
         | 'class' [^ END CLASS_VALUE CLASS_BODY]*+ CLASS_VALUE )""",
     VALUE="( [^ END ',' 'else' BLOCK ARROW_BODY LABEL_COLON]+ | ARROW_BODY COLON )*+ ARROW_BODY?+",
-    STATEMENT_HEAD="['if' 'for' 'while' 'with'] 'await'? CONDITION BREAK? | NAME LABEL_COLON",
+    STATEMENT_HEAD="['if' 'for' 'while' 'with'] 'await'? CONDITION | NAME LABEL_COLON",
     STATEMENT="""STATEMENT_HEAD*+ (?> ( 'switch' CONDITION | 'async'? DECLARED FUNCTION_HEAD )? BLOCK
         | 'try' BLOCK ( BREAK? ['catch' 'finally'] PARAMS? BLOCK )*+
         | 'do' ANY*? [BLOCK ';' BREAK] 'while' CONDITION ';'?
         | VALUE ( ',' VALUE )*+ ';'? )""",
 )
 
-_label = GRAMMAR.label
+_label, _drop, _drop_all = GRAMMAR.label, GRAMMAR.drop, GRAMMAR.without_marks
 
 
 def _member_steps(member: str) -> list[Step]:
     return [
-        # These modifiers allow a line break after them, which then counts as one more modifier.
-        _label("'static'", "BREAK", after=rf"( {member} | \G MODIFIER* ) ['get' 'set' 'static']"),
         _label("WORD", "KEYWORD", after=member),
-        _label("METHOD_PARAMS", "PARENS", after=f"{member} KEY '?'? TYPED*+"),
+        _label("METHOD_PARAMS", "PARENS", after=f"{member} KEY '?'? TYPED*+ LINE?"),
     ]
 
 
@@ -132,63 +149,96 @@ _ANGLE_STEPS = [
         TYPE_PARAMETERS
         | TYPE_ARGUMENTS (?! [WORD MODIFIER 'type' LITERAL OPERATOR '>' '-' '!' 'new' 'typeof' 'await'] )
         | (?<= [END ',' '*' BRACES PARENS PROPERTY MODIFIER] [KEY KEYWORD] '<' )
-        TYPE_PARAMETERS (?= PARENS [BRACES ':' ';' BREAK] ) )""",
+        TYPE_PARAMETERS (?= LINE? PARENS [BRACES ':' ';' BREAK] ) )""",
+    ),
+]
+_LINE_STEPS = [
+    _label(
+        "STATEMENT_END",
+        """LINE ( MUST_START MAY_END | (?<= 'return' LINE ) (?! ['else' ';' ',' '=' '?' COLON] )
+        | (?= GROUP ) (?<= ( OPERAND '++' | ['import' WORD] LITERAL | ( 'export' | 'enum' NAME ) BRACES ) LINE ) )""",
     ),
+    _label("END_UNLESS_TYPE", "STATEMENT_END", after="TYPE_WORD"),
+    _drop("LINE (?! (?= [PARENS SQUARE TEMPLATE '*'] ) MAY_END )"),
 ]
 _FIRST_STEPS = [
-    _label("PROPERTY", "[NAME KEYWORD]", after="['.' '?.' '@']"),
+    _label("PROPERTY", "[NAME KEYWORD]", after="['.' '?.' '@'] LINE?"),
+    *_LINE_STEPS,
     _label("WORD", "['new' 'import'] (?= '.' | (?<= 'import' ) PARENS )"),
+    _label("OPERATOR", "['++' '~' '-'] (?<= ['++' '~'] | OPERAND '-' )"),
     GRAMMAR.with_depths(*_ANGLE_STEPS),
-    _label("OPERATOR", "BREAK (?<= '>' BREAK )"),
+    # Nothing ends in a comparison, a cast in angle brackets or a decorator.
+    _drop("MARK", after="'>' | TYPE_ARGUMENT (?<! [OPERAND TYPED] TYPE_ARGUMENT ) TYPED*+ | DECORATOR"),
+]
+_MEMBER_LINE_STEPS = [
+    _drop("MARK", after="'=' [^ END 'as' 'satisfies']* 'void'"),
+    # A member without a value or body is complete as soon as its name or its type is.
+    _label(
+        "STATEMENT_END",
+        "LINE?+ (?= [KEY KEYWORD '*' '@'] )",
+        after="""NEXT_MEMBER ( [KEY KEYWORD] '?' | KEYWORD | [KEY KEYWORD] (?! (?<= ['get' 'set' 'static'] ) LINE )
+        ['?' '!']? ( TYPED*+ LINE? PARENS )? ( ':' TYPE )? (?= LINE ) )""",
+    ),
+    _drop("MARK", after="NEXT_MEMBER ( ['get' 'set' 'static'] | KEYWORD (?= MARK [PARENS TYPED] ) )"),
 ]
 
 _STEPS_INSIDE = {
+    "ARGS PARENS SQUARE INDEX TEMPLATE TAGGED": [_drop_all],
     "BLOCK ARROW_BODY FUNCTION_VALUE": [_label("IN_BLOCK", r"\A START"), _VARIABLE_TYPE],
     "CONDITION": [
+        _drop_all,
         _label("IN_CONDITION", r"\A START"),
         _label("RESERVED", "'of' (?<= [BINDING PROPERTY] 'of' )"),
         # The in of a loop ends the initial value of its variable, as a semicolon would.
         _label("';'", "'in' (?! [^ ';']*+ ';' )", after="IN_CONDITION 'var' NAME '=' [^ ';' 'in']*+"),
         _VARIABLE_TYPE,
     ],
-    "BRACES": _member_steps("OBJECT_MEMBER"),
+    "BRACES": [_drop_all, *_member_steps("OBJECT_MEMBER")],
     "CLASS_BODY CLASS_VALUE": [
+        *_MEMBER_LINE_STEPS,
         *_member_steps("CLASS_MEMBER"),
         _label("TYPE_COLON", "':'", after="CLASS_MEMBER KEY ['?' '!']?"),
         _label("DEFAULT", "'='", after="[END BRACES] [^ END BRACES '=']*+"),
     ],
     "PARAMS ARROW_PARAMS METHOD_PARAMS": [
+        _drop_all,
         _label("TYPE_COLON", "':'", after="PARAMETER BINDING '?'?"),
         _label("PATTERN", "[BRACES SQUARE]", after="PARAMETER"),
         _ELEMENT_DEFAULT,
     ],
     "PATTERN": [
+        _drop_all,
         _label("WORD", "KEYWORD", after="[START ',']"),
         _label("PATTERN", "[BRACES SQUARE] (?! COLON )", after="[START ','] ( '...' | KEY COLON )?"),
         _ELEMENT_DEFAULT,
     ],
-    "TYPE_GROUP": [_label("TYPE_TOKEN", "[^ START GROUP]"), _label("TYPE_GROUP", "GROUP")],
+    "TYPE_GROUP": [_drop_all, _label("TYPE_TOKEN", "[^ START GROUP]"), _label("TYPE_GROUP", "GROUP")],
 }
 
 _PARENTHESES_STEPS = [
     _label("CONDITION", "PARENS", after="['if' 'for' 'while' 'with' 'switch'] 'await'?"),
-    _label("PARAMS", "PARENS", after="['function' 'catch'] '*'? NAME? TYPED*+"),
+    _label("PARAMS", "PARENS", after="['function' 'catch'] '*'? NAME? TYPED*+ LINE?"),
     _label(
         "ARROW_PARAMS",
-        """PARENS (?= '=>' | ':' ( (?<! [WORD PROPERTY GROUP '?' 'case'] PARENS ':' ) ARROW_RESULT
+        """PARENS (?= '=>' | ':' ( (?<! [WORD PROPERTY GROUP '?' 'case'] LINE? PARENS ':' ) ARROW_RESULT
         | (?<= '?' PARENS ':' ) ARROW_RESULT [^ END ',' '?' ':']*+ ':' ) )""",
     ),
     GRAMMAR.label_all(
         "TYPE_TOKEN",
         "TYPE_GROUP",
         """[':' TYPE_COLON 'as' 'satisfies' 'type' 'interface' 'import'] (
-        (?<= TYPE_COLON | [PARAMS METHOD_PARAMS] ':' | [OPERAND TYPED] '!'? ['as' 'satisfies'] ) TYPE
+        (?<= TYPE_COLON | [PARAMS METHOD_PARAMS] ':' | [OPERAND TYPED 'const' 'void'] '!'? ['as' 'satisfies'] ) TYPE
         | (?<= ARROW_PARAMS ':' ) ARROW_RESULT
         | (?<= 'type' ) NAME TYPED*+ '=' TYPE
         | (?<= 'interface' ) NAME [^ END BRACES]*+ BRACES
         | (?<= 'import' ) NAME++ '=' [^ END]*+ )""",
     ),
 ]
+_LAST_LINE_STEPS = [
+    _label("STATEMENT_END", "LINE (?<= [TYPE_TOKEN TYPE_GROUP] LINE ) (?! '*' )"),
+    _label("STATEMENT_END", "LINE (?<= [VARIABLE ','] NAME LINE )", after="VARIABLE [^ END]*?"),
+    _drop("MARK (?<= LINE | ( 'void' | CONDITION ['!' OPERATOR]? ) MARK )"),
+]
 _BRACES_STEPS = [
     _label("LABEL_COLON", "COLON", after="'case' ( [^ END COLON '?']++ | '?' [^ END COLON]*+ COLON )*+"),
     _label("LABEL_COLON", r"COLON (?<= 'default' COLON | ( BEFORE_STATEMENT | \G ) NAME COLON )"),
@@ -199,7 +249,7 @@ _BRACES_STEPS = [
     _label("ARROW_BODY", "BRACES (?<= '=>' BRACES )"),
     _label("BLOCK", "BRACES (?<= BEFORE_BLOCK BRACES ) (?<! 'enum' NAME BRACES ) (?! '=' )"),
 ]
-_APPLIED = "(?<= [OPERAND '?.'] '!'? ANY ) (?<! VARIABLE NAME ANY )"
+_APPLIED = "(?<= [OPERAND '?.'] '!'? ANY )"
 _OPERAND_STEPS = [
     _label("WORD", "PROPERTY", after="'@'"),
     # The type arguments of a call continue its callee, as a property does.
@@ -219,24 +269,15 @@ _OPERAND_STEPS = [
     ),
 ]
 
-_WORD_START = rf"(?<!{WORD_CHARACTER}|[.\#])"
-
-# The first character of a gap that holds a line break and ends a statement: either the token before
-# it can end one and the next cannot continue it, or the word before it allows no line break.
-_STATEMENT_BREAK = rf"""(?x) [\ \r\n] (?<![\ \r\n;,{{] [\ \r\n]) (?: (?<=[\r\n]) | (?=\ *[\r\n]) ) (?:
-    (?<= (?: (?:{WORD_CHARACTER}|[")\]}}{TEMPLATE_CLOSE}])!? | \+\+ | -- | [^=]> ) \s )
-    (?= \s* (?: [\#"~@] | !(?!=) | \+\+ | -- |
-        (?!(?:in|instanceof|extends|implements|else)(?!{WORD_CHARACTER})) {WORD_CHARACTER} ) )
-    (?<! (?=[a-z]) {_WORD_START} (?: new|typeof|delete|await|in|instanceof|var|let|(?<!as\ )const
-        |else|do|case|function|class|extends|implements|export|import|keyof|void(?=\s+\d) ) \s )
-    | (?= \s* [-+(\[{{{TEMPLATE_OPEN}] ) (?<= {_WORD_START} (?:return|break|continue|yield) \s )
-)"""
+# The first character of a gap that holds a line break. Breaks that follow a separator tell nothing.
+_GAP_WITH_BREAK = r"[ \n](?<![ \n;,{(][ \n])(?:(?<=\n)|(?= *+\n))"
 
 
 @cache
 def _line_with_breaks() -> Column:
-    marked = F.regexp_replace(plain_spaces(F.col("code"), keep="\r\n"), _STATEMENT_BREAK, STATEMENT_BREAK)
-    return replaced(marked, {"\r": " ", "\n": " ", ">=": ">`", ">`>": ">=>"})
+    breaks = {other: "\n".ljust(len(other.encode())) for other in LINE_TERMINATORS if other != "\n"}
+    code = plain_spaces(replaced(F.col("code"), breaks), keep="\r\n")
+    return replaced(F.regexp_replace(code, _GAP_WITH_BREAK, LINE_END), {"\n": " ", ">=": ">`", ">`>": ">=>"})
 
 
 @cache
@@ -249,7 +290,7 @@ def _labelled_outline() -> Column:
         top="BLOCK",
         first=_FIRST_STEPS,
         inside=_STEPS_INSIDE,
-        last=[*_PARENTHESES_STEPS, *_BRACES_STEPS, *_OPERAND_STEPS],
+        last=[*_PARENTHESES_STEPS, *_LAST_LINE_STEPS, *_BRACES_STEPS, *_OPERAND_STEPS],
     )
     return outline_of(layers, GRAMMAR, shape)
 
@@ -349,7 +390,7 @@ def if_spans() -> Column:
             ),
         )
 
-    pattern = "'if' CONDITION BREAK? STATEMENT ( 'else' STATEMENT )*+"
+    pattern = "'if' CONDITION STATEMENT ( 'else' STATEMENT )*+"
     return F.transform(GRAMMAR.matches(outline.shape, pattern), span)
 
 
