@@ -283,25 +283,28 @@ def class_records(files: DataFrame) -> DataFrame:
         numbered = F.when(_is(kind), record(number=F.col(f"{kind}_no"), entry=entries[kind]))
         return F.sort_array(F.collect_list(numbered)).entry.alias(f"{kind}s")
 
-    origin, shared = ("repo_id", "file_path"), ("declarations", "file_body")
-    files = _with_declarations(_parse(files)).withColumn("file_body", utf8_text(F.col("file_bytes")))
-    in_file = Window.partitionBy("file_id")
-    records = (
-        _members(files, _nodes_of("field"), _file_node("flaw", *shared), keep=origin)
+    origin, is_class = ("repo_id", "file_path"), F.col("class_no") > 0
+    described = F.struct("class_no", *_texts("class_name", "superclass", "interfaces"), "fields", "methods")
+    files = _with_declarations(_parse(files)).withColumn("text", utf8_text(F.col("file_bytes")))
+    by_file = (
+        _members(files, _nodes_of("field"), _file_node("flaw", "declarations", "text"), keep=origin)
         .groupBy(*CLASS_KEY, *origin)
         .agg(_only(F.when(_is("class") | _is("file"), F.col("texts"))).alias("texts"), *map(listed, entries))
+        .groupBy("file_id", *origin)
+        .agg(_only(F.when(~is_class, F.col("texts"))).alias("texts"), F.collect_list(F.when(is_class, described)).alias("own"))
+        .select("file_id", *origin, *_texts("flaw", "declarations", "text"), "own")
+        .withColumn("classes_in_file", F.array_size("own"))
+        .where((F.col("classes_in_file") > 0) | F.isnotnull("flaw"))
+    )
+    # Comments are erased while a file is still one row, however many classes it has.
+    return (
+        _with_comment_free_body(by_file, F.when(F.isnull("flaw"), F.col("text")))
+        .select("*", F.inline_outer("own"))
         .select(
-            *CLASS_KEY,
-            *origin,
-            *_texts("flaw", "class_name", "superclass", "interfaces"),
-            F.max("class_no").over(in_file).alias("classes_in_file"),
-            *(F.max(F.col("texts")[name]).over(in_file).alias(name) for name in shared),
-            "fields",
-            "methods",
+            *(*CLASS_KEY, *origin, "flaw", "class_name", "superclass", "interfaces", "classes_in_file"),
+            *("declarations", "file_body", "fields", "methods"),
         )
-        .where((F.col("class_no") > 0) | F.isnotnull("flaw"))
     )
-    return _with_comment_free_body(records, F.col("file_body")).select(records.columns)
 
 
 def method_calls(files: DataFrame) -> DataFrame:

@@ -1,69 +1,153 @@
 """Deletes the text of each comment wherever it occurs in a file, comment after comment.
 
 An earlier deletion may destroy an occurrence of a later comment, or close a gap and so create one.
-Replacing each comment in the whole text would take time quadratic in the file. Here every slash is
-instead read once against a trie of all comments, and again only if what it read has been deleted.
+Replacing each comment in the whole text would take time quadratic in the file. Here the text is read
+once by an automaton of all its comments (Aho and Corasick, "Efficient string matching", 1975), whose
+state is noted at every character. After a deletion it reads on from the gap only until it is back in
+the state that it noted before, as from there on nothing has changed.
 """
 
-import re
+from array import array
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ROOT = 0
+
+
+class _Automaton:
+    """A trie with failure links, in a few bytes per character.
+
+    The nodes that one comment adds are numbered in a row, so that only the first needs an entry in
+    ``branches``. ``longest`` is the node of the longest comment that a node's text ends in, if any.
+    """
+
+    def __init__(self, comments: Iterable[str]):
+        self.onward: list[str | None] = [None]
+        self.branches: dict[tuple[int, str], int] = {}
+        self.nodes = {comment: self._add(comment) for comment in sorted(set(comments), key=len, reverse=True)}
+        self.failure, self.longest = (array("i", [_ROOT]) * len(self.onward) for _ in range(2))
+        for node in self.nodes.values():
+            self.longest[node] = node
+        self._link()
+
+    def _add(self, comment: str) -> int:
+        node = _ROOT
+        for depth, letter in enumerate(comment):
+            node = node + 1 if self.onward[node] == letter else self.branches.setdefault((node, letter), len(self.onward))
+            if node == len(self.onward):
+                self.onward += [*comment[depth + 1 :], None]
+                return len(self.onward) - 1
+        return node
+
+    def _link(self) -> None:
+        """Walk down all comments side by side, since a failure link leads to a shallower node."""
+        onward, failure, longest = self.onward, self.failure, self.longest
+        walkers, depth = [[comment, self.branches[_ROOT, comment[0]]] for comment in self.nodes], 1
+        while walkers:
+            if len(walkers[-1][0]) == depth:
+                walkers.pop()
+                continue
+            for walker in walkers:
+                letter, parent = walker[0][depth], walker[1]
+                walker[1] = node = parent + 1 if onward[parent] == letter else self.branches[parent, letter]
+                if failure[parent] or letter == "/":
+                    failure[node] = self.step(failure[parent], letter)
+                    longest[node] = longest[node] or longest[failure[node]]
+            depth += 1
+
+    def step(self, node: int, letter: str) -> int:
+        while self.onward[node] != letter:
+            if (node, letter) in self.branches or node == _ROOT:
+                return self.branches.get((node, letter), _ROOT)
+            node = self.failure[node]
+        return node + 1
+
 
 class _Erasure:
-    """A text with gaps, and for each of its slashes the comments that now start there."""
-
-    def __init__(self, text: str, comments: Sequence[str]):
-        self.text, self.alive = text, bytearray(b"\x01") * len(text)
-        self.gaps: dict[int, int] = {}
-        self.trie: dict = {}
-        self.starts: dict[str, set[int]] = defaultdict(set)
-        self.ends: dict[int, dict[str, int]] = {}
-        self.readers: dict[int, list[int]] = defaultdict(list)
-        for comment in set(comments):
-            node = self.trie
-            for character in comment:
-                node = node.setdefault(character, {})
-            node[None] = comment
-        for slash in re.finditer("/", text):
-            self.read(slash.start())
-
-    def after_gaps(self, position: int) -> int:
-        passed = []
-        while position in self.gaps:
-            passed.append(position)
-            position = self.gaps[position]
-        self.gaps.update(dict.fromkeys(passed, position))
+    """A text with gaps, and the places where comments now end in it.
+
+    A place is filed only under the longest comment that ends there. ``longer`` leads from each comment
+    to those that end in it and have any places under them, so a lookup passes over no empty ones.
+    """
+
+    def __init__(self, text: str, comments: Iterable[str]):
+        self.text, self.automaton = text, _Automaton(comments)
+        self.alive, self.states = bytearray(b"\x01") * len(text), array("i", [_ROOT]) * (len(text) + 1)
+        # The neighbours of the characters beside a gap. Position -1 is ahead of the text, and has the spare state.
+        self.before: dict[int, int] = {}
+        self.after: dict[int, int] = {}
+        self.places: dict[int, list[int]] = defaultdict(list)
+        self.longer: dict[int, set[int]] = defaultdict(set)
+        position = 0
+        while (position := text.find("/", position)) >= 0:
+            position = self._read_from(position) + 1
+
+    def _file(self, position: int) -> None:
+        longest, failure = self.automaton.longest, self.automaton.failure
+        node = longest[self.states[position]]
+        self.places[node].append(position)
+        while node and node not in self.longer[shorter := longest[failure[node]]]:
+            self.longer[shorter].add(node)
+            node = shorter
+
+    def _read_from(self, position: int) -> int:
+        """Bring the states up to date from ``position`` on, and return the first position that already was."""
+        text, states, after, automaton = self.text, self.states, self.after, self.automaton
+        onward, longest, state = automaton.onward, automaton.longest, states[self.before.get(position, position - 1)]
+        while position < len(text):
+            letter = text[position]
+            state = state + 1 if onward[state] == letter else automaton.step(state, letter)
+            if state == states[position]:
+                break
+            states[position] = state
+            if longest[state]:
+                self._file(position)
+            position = after.get(position, position + 1)
         return position
 
-    def read(self, start: int) -> None:
-        self.ends[start] = ends = {}
-        node, position = self.trie.get("/"), start + 1
-        while node:
-            if None in node:
-                ends[node[None]] = position
-                self.starts[node[None]].add(start)
-            if position in self.gaps:
-                position = self.after_gaps(position)
-            character = self.text[position : position + 1]
-            if character == "/":
-                self.readers[position].append(start)
-            node, position = node.get(character), position + 1
+    def _take_places(self, comment: str) -> list[int]:
+        longest, found, nodes = self.automaton.longest, set(), [self.automaton.nodes[comment]]
+        for node in nodes:
+            nodes += self.longer.pop(node, ())
+            found.update(at for at in self.places.pop(node, ()) if self.alive[at] and longest[self.states[at]] == node)
+        return sorted(found)
+
+    def _moved(self, position: int, distance: int) -> int:
+        """The position ``distance`` remaining characters away."""
+        if self.alive.find(0, *sorted((position, position + distance + (distance > 0)))) < 0:
+            return position + distance
+        neighbours, direction = (self.after, 1) if distance > 0 else (self.before, -1)
+        for _ in range(abs(distance)):
+            position = neighbours.get(position, position + direction)
+        return position
 
     def delete(self, comment: str) -> None:
-        stale = set()
-        for start in sorted(self.starts.pop(comment, ())):
-            if self.alive[start] and (end := self.ends[start].get(comment)):
-                self.alive[start:end], self.gaps[start] = bytes(end - start), end
-                stale.update(self.readers.pop(start, ()))
-        for start in stale:
-            if self.alive[start]:
-                self.read(start)
+        places, behind_gaps, first_free, read_to = self._take_places(comment), [], 0, 0
+        for last in places:
+            if last >= first_free:
+                first, first_free = self._moved(last, 1 - len(comment)), self._moved(last, len(comment))
+                left, right = self.before.get(first, first - 1), self.after.get(last, last + 1)
+                self._clear(first, last, len(comment))
+                self.after[left], self.before[right] = right, left
+                behind_gaps.append(right)
+        for position in behind_gaps:
+            if read_to <= position < len(self.text) and self.alive[position]:
+                read_to = self._read_from(position)
+        for position in places:
+            if self.alive[position]:
+                self._file(position)
+
+    def _clear(self, first: int, last: int, count: int) -> None:
+        if last - first + 1 == count:
+            self.alive[first : last + 1] = bytes(count)
+            return
+        for _ in range(count):
+            self.alive[first], first = 0, self.after.get(first, first + 1)
 
 
 def erase(text: str, comments: Sequence[str]) -> str:

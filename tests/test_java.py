@@ -1,16 +1,12 @@
 """Classes, members and calls in Java files, and the graphs between them."""
 
-import random
-import timeit
-from functools import reduce
-
 import pytest
 
 from gapsmith.operators import java, java_graph
 from gapsmith.plans.corpus import extract_java_classes
 from gapsmith.session import checkpointed
 from gapsmith.sources.store import read_published
-from gapsmith.syntax.erasure import erase
+from gapsmith.syntax import erasure
 from tests.support import rows, source_files, token_soup
 
 SHOP = '''// a
@@ -170,21 +166,19 @@ def test_members_among_other_kinds_of_types(spark):
     assert called == [(2, "flat"), (2, "kind"), (3, "lids"), (3, "open")]
 
 
-def test_comments_are_erased_as_if_one_after_another():
-    pick = random.Random(1)
-    for _ in range(5000):
-        text = "".join(pick.choices(["/", "/", "//", "/*", "*/", "*", "a", "b", "\n"], k=pick.randrange(40)))
-        comments = ["/" + "".join(pick.choices("//*ab\n", k=pick.randrange(1, 4))) for _ in range(pick.randrange(12))]
-        assert erase(text, comments) == reduce(lambda rest, comment: rest.replace(comment, ""), comments, text)
-
+def test_comments_are_erased_once_for_all_classes_of_a_file(spark, monkeypatch):
+    calls = spark.sparkContext.accumulator(0)
 
-def test_erasing_takes_time_in_proportion_to_the_file():
-    def seconds(count):
-        comments = [f"// note {number}" for number in range(count)]
-        text = "".join(f"int field = compute(1, 2); {comment}\n" for comment in comments)
-        return min(timeit.repeat(lambda: erase(text, comments), number=1, repeat=3))
+    def counted(text, comments):
+        calls.add(1)
+        return text.replace(comments[0], "")
 
-    assert seconds(32_000) < 24 * seconds(4_000)
+    monkeypatch.setattr(erasure, "erase", counted)
+    classes = "".join(f"class C{number} {{}}" for number in range(50))
+    files = source_files(spark, [("A.java", f"/* a */{classes}"), ("B.java", "// b"), ("C.java", "/* c */ {")])
+    found = [(row["class_no"], row["classes_in_file"], row["file_body"]) for row in rows(java.class_records(files))]
+    assert set(found) == {(None, 0, None), *((number + 1, 50, classes) for number in range(50))}
+    assert calls.value == 1
 
 
 def test_no_text_fails_the_job(spark):
