@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.clock import utc_now
 from gapsmith.functions.completions import parameter_key
-from gapsmith.functions.text import base_name
+from gapsmith.functions.text import base_name, utf8_text
 from gapsmith.operators.cache import PAIR, current_predictions
 from gapsmith.operators.problems import problem_file_name
 from gapsmith.operators.skew import broadcast_if_few
 from gapsmith.plans.outcome import Outcome, write_result
 from gapsmith.session import checkpointed_with
+from gapsmith.sources.files import list_folder
 from gapsmith.sources.schemas import SCHEMAS
 from gapsmith.sources.store import ChangeLog, FileFormat, published_path
 
@@ -59,12 +60,13 @@ def record_folder(lang: str = "ts") -> Column:
 
 
 def read_records(spark: SparkSession, path: str) -> Outcome:
-    """The JSON records under ``path``, each with its ``folder``; unreadable ones count as absent."""
+    """The JSON records under ``path``, as the executors list it, each with its ``folder``; unreadable ones are absent."""
     texts = ", ".join(f"{name} string" for name in (*FOLDER_LEVELS, "problem_name", "unreadable"))
     is_readable = F.isnull("unreadable") & F.isnotnull("problem_id") & F.isnotnull("config_id")
-    records, unreadable = checkpointed_with(
-        JSON.read(spark, [path], f"{SCHEMAS['predictions']}, {texts}"), F.count_if(~is_readable)
-    )
+    content = F.col("content")
+    lines = list_folder(spark, path).data_files().lines().where(content.cast("string").rlike(r"\S"))
+    parsed = F.from_json(utf8_text(content), f"{SCHEMAS['predictions']}, {texts}", JSON.options)
+    records, unreadable = checkpointed_with(lines.select(F.inline(F.array(parsed))), F.count_if(~is_readable))
     rows = records.where(is_readable).withColumn("folder", F.concat_ws("/", *FOLDER_LEVELS))
     return Outcome(rows.drop("unreadable"), {"unreadable": unreadable})
 

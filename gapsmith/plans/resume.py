@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import once
 from gapsmith.functions.clock import utc_now
-from gapsmith.functions.text import base_name, is_filled, utf8_text
+from gapsmith.functions.text import base_name, has_extension, is_filled, utf8_text
 from gapsmith.operators.cache import PAIR
 from gapsmith.operators.problems import numbered_problems
 from gapsmith.operators.skew import broadcast_if_few
@@ -19,7 +19,7 @@ from gapsmith.plans.evaluate import evaluate
 from gapsmith.plans.outcome import Outcome, write_result
 from gapsmith.plans.requests import Completer
 from gapsmith.session import checkpointed
-from gapsmith.sources.files import read_files
+from gapsmith.sources.files import SPLIT_BYTES, list_folder
 from gapsmith.sources.store import publish
 
 TEXT_FIELD = "llm-predicted_code"
@@ -41,29 +41,30 @@ def _parsed(texts: DataFrame) -> DataFrame:
         F.coalesce(stated("folder"), F.regexp_extract(path, r"((?:[^/]++/){3}[^/]++)/[^/]++\z", 1)).alias("folder"),
         F.when(path.rlike(_SINGLE_RECORD), base_name(path)).otherwise(stated("problem_name")).alias("problem_name"),
         F.when(fields.unreadable.isNull(), fields[TEXT_FIELD]).alias("predicted_code"),
+        F.struct("modified_at", "path", "offset").alias("written"),
     )
 
 
-def read_record_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_record_folder(spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """Per ``folder`` and ``problem_name``: its ``records``, how many are ``damaged``, and its ``predicted_code``.
 
-    That is null if no record can be read; a text prevails over an empty one. No other field is read,
-    so a service key in a record goes no further.
+    That is null if no record can be read. A text prevails over an empty one, and otherwise the newest file
+    and its last line. No other field is read, so a service key in a record goes no further. The executors
+    list the folder, and read files of lines in ranges of ``split_bytes``.
     """
-    singles = read_files(spark, folder, _SINGLE_RECORD).select("path", utf8_text(F.col("content")).alias("raw"))
-    address = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = (
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.{json,jsonl,txt}")
-        .select(address.alias("path"), F.col("value").alias("raw"))
-        .where(~F.col("path").rlike(_SINGLE_RECORD) & F.col("raw").rlike(r"\S"))
-    )
+    listing, path = list_folder(spark, folder), F.col("path")
+    singles = listing.where(path.rlike(_SINGLE_RECORD)).contents()
+    logs = listing.data_files().where(~path.rlike(_SINGLE_RECORD) & has_extension(path, "json", "jsonl", "txt"))
+    lines = logs.lines(split_bytes).where(F.col("content").cast("string").rlike(r"\S"))
+    texts = lines.unionByName(singles, allowMissingColumns=True).withColumn("raw", utf8_text(F.col("content")))
+    precedence = F.struct(F.col("predicted_code") != "", "written")
     return (
-        _parsed(singles.union(lines))
+        _parsed(texts)
         .groupBy(*_SLOT)
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.isnull("predicted_code")).alias("damaged"),
-            F.max("predicted_code").alias("predicted_code"),
+            F.max_by("predicted_code", precedence).alias("predicted_code"),
         )
     )
 

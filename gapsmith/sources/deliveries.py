@@ -12,7 +12,7 @@ from gapsmith.functions.hashing import fingerprint
 from gapsmith.functions.text import utf8_text
 from gapsmith.session import checkpointed
 from gapsmith.sources.csv import CsvRecords, read_csv
-from gapsmith.sources.files import read_files
+from gapsmith.sources.files import list_folder
 from gapsmith.sources.schemas import MAPPING_COLUMNS, PROBLEM_COLUMNS, SCHEMAS
 from gapsmith.sources.tables import require_columns
 
@@ -96,7 +96,9 @@ def read_prediction_files(spark: SparkSession, folder: str, dataset: DataFrame,
     """
     options, record = {"columnNameOfCorruptRecord": "unreadable"}, F.col("record")
     files = (
-        read_files(spark, folder, r"\.json\z")
+        list_folder(spark, folder)
+        .where(F.col("path").endswith(".json"))
+        .contents()
         .select("*", once(record=F.from_json(utf8_text(F.col("content")), _PREDICTION_FILE, options)))
         .select("path", "modified_at", "record.*", (record.isNull() | record.unreadable.isNotNull()).alias("is_broken"))
         .withColumnsRenamed({**COLUMN_ALIASES, "ground_truth": "middle"})
@@ -133,7 +135,7 @@ def read_source_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Ids are hashes of the paths. Every file gives a row, with null bytes if it cannot be read.
     """
-    files, relative = read_files(spark, folder), F.col("path")
+    files, relative = list_folder(spark, folder).contents(), F.col("path")
     return files.select(
         F.xxhash64(relative).alias("file_id"),
         F.xxhash64(F.regexp_extract(relative, r"\A([^/]*)/", 1)).alias("repo_id"),

@@ -1,26 +1,32 @@
-"""Lists and reads whole files on the executors.
+"""Lists files on the executors, and reads them whole or line by line.
 
 Spark's file sources skip empty files and all names that start with a dot or an underscore, which
 checkouts are full of, and they gather the list of all files in one place. These functions go through
 Arrow's file systems instead, a level of folders at a time.
 """
 
+import codecs
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gapsmith.session import checkpointed_with, shuffle_partitions
 from gapsmith.sources.store import list_paths
 
-_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us")})
+_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
+_LINES = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "offset": pa.int64(), "content": pa.binary()})
 _BATCH_BYTES = 16 << 20
+_READ_BYTES = 1 << 20
+SPLIT_BYTES = 64 << 20
 
 
 def file_system(address: str) -> tuple[fs.FileSystem, str]:
@@ -41,19 +47,56 @@ def _entries(system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
         is_folder, modified_at = entry.type == fs.FileType.Directory, entry.mtime_ns and entry.mtime_ns // 1000
         if not (is_folder and system.type_name == "local" and os.path.islink(entry.path)):
             path = f"{folder}/{entry.base_name}".removeprefix("/")
-            yield {"path": path, "is_folder": is_folder, "modified_at": modified_at}
+            yield {"path": path, "is_folder": is_folder, "modified_at": modified_at, "size": entry.size}
+
+
+def _opened(system: fs.FileSystem, path: str) -> pa.NativeFile:
+    """Opening a pipe or a device could block for ever, so they count as unreadable."""
+    if system.type_name == "local" and not os.path.isfile(path):
+        raise OSError(f"{path} is not a regular file")
+    return system.open_input_file(path)
 
 
 def _content(system: fs.FileSystem, path: str) -> bytes | None:
     try:
-        if system.type_name == "local" and not os.path.isfile(path):
-            return None
-        with system.open_input_stream(path, compression=None) as stream:
+        with _opened(system, path) as stream:
             return stream.read()
     except OSError:
         return None
 
 
+def _whole_lines(stream: pa.NativeFile, give_up_at: int) -> Iterator[list[bytes]]:
+    """The rest of ``stream`` in lists of lines with their ends; nothing if the first does not end by ``give_up_at``."""
+    unfinished, is_first = [], True
+    while block := stream.read(_READ_BYTES):
+        cut = max(block.rfind(b"\n"), block.rfind(b"\r")) + 1
+        if cut:
+            yield b"".join([*unfinished, block[:cut]]).splitlines(keepends=True)
+            unfinished, is_first = [], False
+        elif is_first and stream.tell() >= give_up_at:
+            return
+        unfinished.append(block[cut:])
+    yield [b"".join(unfinished)]
+
+
+def lines_between(stream: pa.NativeFile, start: int, end: int) -> Iterator[list[tuple[int, bytes]]]:
+    """The lines that begin from byte ``start`` to before ``end``, a block at a time, each with its offset.
+
+    The last of them is read to its end, wherever that lies, so adjoining ranges share out all lines of a
+    file. Lines end in LF, CR or both. Empty ones are left out, and so is a byte order mark ahead of the first.
+    """
+    # Reading starts a byte early. Whatever line holds that byte belongs to the range before.
+    position = max(start - 1, 0)
+    stream.seek(position)
+    for lines in _whole_lines(stream, give_up_at=end if start else stream.size() + 1):
+        *offsets, position = accumulate(map(len, lines), initial=position)
+        if offsets[0] == 0:
+            lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
+        yield [(at, text) for at, line in zip(offsets, lines) if start <= at < end and (text := line.rstrip(b"\r\n"))]
+        if position >= end:
+            return
+
+
 def _list_files(spark: SparkSession, address: str) -> DataFrame:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(address)
@@ -71,26 +114,66 @@ def _list_files(spark: SparkSession, address: str) -> DataFrame:
     return reduce(lambda upper, lower: upper.union(lower), levels)
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:
-    """Every file under ``folder`` whose relative ``path`` matches ``pattern``, with ``modified_at`` and ``content``.
-
-    The content is null for a file that cannot be read. Links to folders are not followed.
-    """
+@dataclass(frozen=True)
+class Listing:
+    """The ``files`` under an ``address``, as a table of relative ``path``, ``modified_at`` and ``size``."""
+
+    address: str
+    files: DataFrame
+
+    def where(self, condition: Column) -> "Listing":
+        return Listing(self.address, self.files.where(condition))
+
+    def data_files(self) -> "Listing":
+        """Without what writers keep beside their data: all under a name that starts with ``.`` or ``_``."""
+        return self.where(~F.col("path").rlike(r"(?:\A|/)(?:\.|_[^/=]*+(?:/|\z))"))
+
+    def contents(self) -> DataFrame:
+        """Each file's ``path``, ``modified_at`` and ``content``, which is null if it cannot be read."""
+        address = self.address
+
+        def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = file_system(address)
+            for batch in batches:
+                contents, size = [], 0
+                for end, path in enumerate(batch["path"].to_pylist(), 1):
+                    contents.append(_content(system, f"{root}/{path}"))
+                    size += len(contents[-1] or b"")
+                    if size >= _BATCH_BYTES or end == len(batch):
+                        yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
+                        contents, size = [], 0
+
+        files = self.files.drop("size").repartition(shuffle_partitions(self.files.sparkSession), "path")
+        return files.mapInArrow(with_contents, "path string, modified_at timestamp_ntz, content binary")
+
+    def lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+        """Each line that is not empty, with its file's ``path`` and ``modified_at``, its ``offset`` and its ``content``.
+
+        Files are cut into ranges of ``split_bytes`` that are dealt over all tasks, so neither one huge file nor
+        millions of small ones burden a single place. A file that cannot be read fails the job.
+        """
+        address, start = self.address, F.col("start")
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = file_system(address)
+            for split in (row for batch in batches for row in batch.to_pylist()):
+                with _opened(system, f"{root}/{split['path']}") as stream:
+                    for found in filter(None, lines_between(stream, split["start"], split["end"])):
+                        origin = (pa.repeat(split[name], len(found)) for name in ("path", "modified_at"))
+                        yield pa.record_batch([*origin, *zip(*found)], schema=_LINES)
+
+        return (
+            self.files.where(F.col("size") > 0)
+            .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(split_bytes))))
+            .withColumn("end", F.least(start + split_bytes, "size"))
+            .repartition(shuffle_partitions(self.files.sparkSession), "path", "start")
+            .mapInArrow(read, from_arrow_schema(_LINES, prefer_timestamp_ntz=True))
+        )
+
+
+def list_folder(spark: SparkSession, folder: str) -> Listing:
+    """Every file under ``folder``, listed once. Links to folders are not followed."""
     addresses = list_paths(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder))
     if not addresses:
         raise FileNotFoundError(f"There is no folder {folder}")
-
-    def with_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = file_system(addresses[0])
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch["path"].to_pylist(), 1):
-                contents.append(_content(system, f"{root}/{path}"))
-                size += len(contents[-1] or b"")
-                if size >= _BATCH_BYTES or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
-
-    files = _list_files(spark, addresses[0]).where(F.col("path").rlike(pattern))
-    schema = "path string, modified_at timestamp_ntz, content binary"
-    return files.repartition(shuffle_partitions(spark), "path").mapInArrow(with_contents, schema)
+    return Listing(addresses[0], _list_files(spark, addresses[0]))
