@@ -101,18 +101,8 @@ def identifier_summary(mapping: DataFrame) -> DataFrame:
 
 
 def mapped_tests(mapping: DataFrame) -> DataFrame:
-    """The distinct pairs of a name and a test among the usable rows."""
-    return mapping.where(is_usable()).select(*NAME_KEY, *TEST_KEY).distinct()
-
-
-def listed_tests(pairs: DataFrame) -> DataFrame:
-    """Per name, its distinct ``pairs`` as one sorted list of ``tests``.
-
-    The list is a single value of the result, so it has to meet in one place. Repeats are gone by
-    then, and it is put together from partial lists that were collected all over the cluster.
-    """
-    tests = F.sort_array(F.collect_list(F.struct(*TEST_KEY)))
-    return pairs.groupBy(*NAME_KEY).agg(tests.alias("tests"), F.count("*").alias("test_count"))
+    """The name and the test of each usable row."""
+    return mapping.where(is_usable()).select(*NAME_KEY, *TEST_KEY)
 
 
 def row_funnel(mapping: DataFrame) -> DataFrame:

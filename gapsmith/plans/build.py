@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gapsmith.functions.completions import scores
-from gapsmith.operators import datapoints, mapping as mappings
+from gapsmith.operators import datapoints, mapping as mappings, suites
 from gapsmith.operators.bands import band_of, length_bands
 from gapsmith.operators.datapoints import SURROUNDINGS
 from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
@@ -20,7 +20,7 @@ from gapsmith.sources.store import publish, published_path, read_published
 
 DATASET_COLUMNS = (
     "identifier_id", "kind", "repo_id", "repo_url", "commit_hash", "import_filepath", "import_name",
-    "strategy", "prefix", "middle", "suffix", "middle_length", "tests",
+    "strategy", "prefix", "middle", "suffix", "middle_length",
 )
 # Repositories are broadcast up to this many, some tens of megabytes, and joined by a shuffle beyond.
 _BROADCAST_REPOS = 500_000
@@ -47,14 +47,16 @@ def _repo_facts(cut: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _described(files: DataFrame, usable_rows: DataFrame, accepted: DataFrame) -> DataFrame:
-    """The cut files with the facts of their repository and their tests, in one shuffle of the files.
+def _described(files: DataFrame, accepted: DataFrame, pages: DataFrame | None) -> DataFrame:
+    """The cut files with the facts of their repository and any ``pages`` of tests, in at most one shuffle.
 
     The facts are joined to bare names first, so that a list of tests only takes part in the last join.
     """
-    pairs = usable_rows.select(*NAME_KEY, *TEST_KEY).distinct()
-    names = lookup_join(files.select(*NAME_KEY).distinct(), _repo_facts(files, accepted), ["repo_id"], NAME_KEY)
-    by_name = names.join(mappings.listed_tests(pairs), list(NAME_KEY))
+    facts = _repo_facts(files, accepted)
+    if pages is None:
+        return lookup_join(files, facts, ["repo_id"], ["identifier_id"])
+    names = lookup_join(files.select(*NAME_KEY).distinct(), facts, ["repo_id"], NAME_KEY)
+    by_name = names.join(suites.whole_suites(pages), list(NAME_KEY))
     return salted_join(files, by_name, NAME_KEY, ["identifier_id"], "inner", will_grow=True)
 
 
@@ -62,7 +64,7 @@ def _dataset_rows(described_files: DataFrame) -> DataFrame:
     length, band = F.length("middle"), F.col("bands")[F.col("kind")]
     is_usual = band_of(length, band.low_hundredths, band.high_hundredths) == "within"
     rows = datapoints.rendered(described_files).withColumn("middle_length", F.when(is_usual, length))
-    return rows.select(*DATASET_COLUMNS)
+    return rows.select(*DATASET_COLUMNS, *{"tests"} & set(rows.columns))
 
 
 def build_dataset(
@@ -73,6 +75,7 @@ def build_dataset(
     *,
     drop_outliers: bool = False,
     lossless: bool = False,
+    shared_tests: bool = False,
 ) -> Outcome:
     """Cut every mapped identifier by five strategies, and attach its tests, address and commit.
 
@@ -80,6 +83,11 @@ def build_dataset(
     ``<output>/dataset_csv``, and unusable rows to ``<output>/rejected_rows``. ``middle_length`` is
     null for a middle outside the usual band of its kind in its repository, and ``drop_outliers``
     leaves those rows out. ``lossless`` keeps the two line breaks that a cut by lines would lose.
+
+    Every row lists all ``tests`` of its name, so m identifiers of one name with n tests hold m times n of
+    them. With ``shared_tests`` the rows have no such list. Each name's tests are stored once instead, as
+    pages in ``<output>/suites`` and ``<output>/suites_csv`` under the repository, path and name that the
+    rows have too. ``suites.with_tests`` looks them up for the rows that need them.
     """
     figures = {}
     if isinstance(mapping, str):
@@ -90,17 +98,20 @@ def build_dataset(
 
     def judge_rows() -> tuple[DataFrame, int]:
         judged = staged(_judged_rows(mapping, checkouts), "rows")
-        return judged.where(is_usable), set_aside(judged.where(~is_usable), f"{output}/rejected_rows")
+        pages = suites.suite_pages(judged.where(is_usable))
+        if shared_tests:
+            publish(flattened(publish(pages, f"{output}/suites")), f"{output}/suites_csv", CSV)
+        return pages, set_aside(judged.where(~is_usable), f"{output}/rejected_rows")
 
-    # Whole files are shuffled twice: to merge and parse their copies, and to meet their tests.
+    # Whole files are shuffled to merge and parse their copies, and again only if they are to meet their tests.
     def cut_files() -> DataFrame:
         identifiers = mappings.thinned_identifiers(mapping.join(accepted, "repo_id", "left_semi"))
         cut = datapoints.with_cuts(identifiers, seed=seed, keep=[*NAME_KEY, *SURROUNDINGS], lossless=lossless)
         return staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("fingerprint"), "cuts")
 
-    (usable_rows, figures["rejected_rows"]), files = side_by_side(repos.sparkSession, judge_rows, cut_files)
+    (pages, figures["rejected_rows"]), files = side_by_side(repos.sparkSession, judge_rows, cut_files)
     parsing, counts = Observation(), (F.count("*").alias("identifiers"), F.count_if("broken").alias("broken"))
-    rows = _dataset_rows(_described(files, usable_rows, accepted).observe(parsing, *counts))
+    rows = _dataset_rows(_described(files, accepted, None if shared_tests else pages).observe(parsing, *counts))
     if drop_outliers:
         rows = rows.where(F.isnotnull("middle_length"))
     dataset = write_result(rows, f"{output}/dataset")
@@ -133,10 +144,11 @@ def rehearse(mapping: DataFrame | str, repos: DataFrame, output: str, seed: int
 
     This shows, per repository and kind, what is lost on the way before any model call is paid for.
     The results go to ``<output>/results``. A stage that ``output`` already holds is not run again.
+    Scoring needs no tests, so a dataset that is built here has ``shared_tests``.
     """
     spark = repos.sparkSession
     if not published_path(spark, f"{output}/dataset_csv"):
-        build_dataset(mapping, repos, output, seed)
+        build_dataset(mapping, repos, output, seed, shared_tests=True)
     dataset = read_published(spark, f"{output}/dataset")
     if not published_path(spark, f"{output}/results"):
         write_result(_perfect_results(dataset), f"{output}/results")

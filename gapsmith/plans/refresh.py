@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapsmith.operators import datapoints, mapping as mappings
+from gapsmith.operators import datapoints, mapping as mappings, suites
 from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
 from gapsmith.operators.skew import lookup_join
 from gapsmith.session import staged
@@ -39,7 +39,7 @@ class RefreshedDataset:
         known = self._stored("identifier")
         cut = datapoints.with_cuts(seen.join(known, "fingerprint", "left_anti"), seed=self.seed)
         ids = seen.select("fingerprint", "identifier_id", *NAME_KEY)
-        tests = mappings.mapped_tests(delivery).select(*NAME_KEY, F.struct(*TEST_KEY).alias("test"))
+        tests = mappings.mapped_tests(delivery).distinct().select(*NAME_KEY, F.struct(*TEST_KEY).alias("test"))
         additions = {
             "cut": datapoints.rendered(cut).drop("cut", "identifier_id"),
             "identifier": ids.join(known, ["fingerprint", "identifier_id"], "left_anti"),
@@ -60,12 +60,19 @@ class RefreshedDataset:
             )
         )
 
-    def datapoints(self) -> DataFrame:
-        """Every stored cut, with its identifier and the current list of its tests."""
-        tests = mappings.listed_tests(self._stored("test").select(*NAME_KEY, "test.*"))
-        described = lookup_join(self._identifiers(), tests, NAME_KEY, ["fingerprint"])
+    def suite_pages(self) -> DataFrame:
+        """The current tests of every name, in pages."""
+        return suites.suite_pages(self._stored("test").select(*NAME_KEY, "test.*"))
+
+    def datapoints(self, shared_tests: bool = False) -> DataFrame:
+        """Every stored cut with its identifier and its current ``tests``, unless those are left to ``suite_pages``."""
+        described = self._identifiers().select("fingerprint", "identifier_id", *NAME_KEY)
         cuts = self._stored("cut").select("fingerprint", "kind", "strategy", "prefix", "middle", "suffix")
-        return described.join(cuts, "fingerprint").select("identifier_id", *NAME_KEY, *cuts.columns[1:], "tests")
+        columns = [*described.columns[1:], *cuts.columns[1:]]
+        if not shared_tests:
+            described = lookup_join(described, suites.whole_suites(self.suite_pages()), NAME_KEY, ["fingerprint"])
+            columns.append("tests")
+        return described.join(cuts, "fingerprint").select(columns)
 
     def changes(self) -> DataFrame:
         """Per identifier, whether the last delivery ``inserted`` it, ``updated`` its tests or neither."""

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from gapsmith.functions.clock import utc_time
 from gapsmith.functions.text import newline_count
-from gapsmith.operators import datapoints, languages, mapping as mappings, spans
+from gapsmith.operators import datapoints, languages, mapping as mappings, spans, suites
 from gapsmith.plans import build, ingest
 from gapsmith.plans.refresh import RefreshedDataset
 from gapsmith.session import over_all_cores, work_folder
+from gapsmith.sources.store import read_published
 from gapsmith.sources.tables import read_table, read_tables
 
 _PIECES = ("prefix", "middle", "suffix")
@@ -35,6 +36,22 @@ def fim_dataset_build(spark: SparkSession, folder: str, seed: int = 0) -> DataFr
     return build.build_dataset(mapping, repos, work_folder(spark, "build"), seed).rows
 
 
+def _shared_build(spark: SparkSession, folder: str, seed: int) -> tuple[DataFrame, DataFrame]:
+    (mapping, repos), output = read_tables(spark, folder, "identifier_tests", "repos"), work_folder(spark, "build")
+    built = build.build_dataset(mapping, repos, output, seed, shared_tests=True)
+    return built.rows, read_published(spark, f"{output}/suites")
+
+
+def fim_dataset_shared_tests(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """The dataset of all repositories, with each name's tests stored once beside it instead of in every row."""
+    return _shared_build(spark, folder, seed)[0]
+
+
+def verification_plan(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    """Per test file, how many datapoints it verifies, to budget an evaluation that runs the tests."""
+    return suites.verification_plan(*_shared_build(spark, folder, seed))
+
+
 def fim_dataset_refresh(spark: SparkSession, folder: str, second_from: str = "2025-03-22") -> DataFrame:
     """What happens to each stored identifier when the rows mapped from a given time on are merged."""
     mapping = _mapping(spark, folder)
@@ -69,7 +86,12 @@ def distinct_identifiers(spark: SparkSession, folder: str) -> DataFrame:
 
 def tests_per_identifier(spark: SparkSession, folder: str) -> DataFrame:
     """The tests that exercise each function or class."""
-    return mappings.listed_tests(mappings.mapped_tests(_mapping(spark, folder)))
+    return suites.whole_suites(identifier_test_pages(spark, folder))
+
+
+def identifier_test_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The tests that exercise each function or class, in ordered pages of a thousand."""
+    return suites.suite_pages(mappings.mapped_tests(_mapping(spark, folder)))
 
 
 def map_row_funnel(spark: SparkSession, folder: str) -> DataFrame:
