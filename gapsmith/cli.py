@@ -4,6 +4,7 @@ import argparse
 import json
 import pkgutil
 from collections.abc import Mapping, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ from gapsmith.plans.refresh import RefreshedDataset
 from gapsmith.session import create_session
 from gapsmith.sources.deliveries import read_prediction_files
 from gapsmith.sources.schemas import SCHEMAS
+from gapsmith.sources.store import read_published
 from gapsmith.sources.tables import read_path
 
 Figures = Mapping[str, float]
@@ -24,18 +26,23 @@ def _files(spark: SparkSession, args: argparse.Namespace) -> DataFrame | str:
     return args.files if args.checkouts else read_path(spark, args.files, "source_files")
 
 
+def _corpus(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame | str, DataFrame | str]:
+    is_json = args.bindings.endswith(".json")
+    return _files(spark, args), args.bindings if is_json else read_path(spark, args.bindings, "language_bindings")
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Build the dataset of many repositories from their mapping and their table of checkouts."""
     repos = read_path(spark, args.repos, "repos")
     mapping = args.mapping if args.csv else read_path(spark, args.mapping, "identifier_tests")
-    return build.build_dataset(mapping, repos, args.output, args.seed).figures
+    return build.build_dataset(mapping, repos, args.output, args.seed, shared_tests=args.shared_tests).figures
 
 
 def _build_repo(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Build the dataset of one repository from its mapping as CSV, its address and its commit."""
     mapping = ingest.ingest_mapping(spark, args.mapping, args.output, repo_id=1)
     repos = spark.createDataFrame([(1, args.url, args.commit, ["repo"])], SCHEMAS["repos"])
-    built = build.build_dataset(mapping.rows, repos, args.output, args.seed)
+    built = build.build_dataset(mapping.rows, repos, args.output, args.seed, shared_tests=args.shared_tests)
     return built.noting(malformed=mapping.figures["malformed"]).figures
 
 
@@ -56,7 +63,7 @@ def _evaluation_inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[D
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Figures:
-    """Evaluate configurations with a completer, and optionally named layouts, given as module:name."""
+    """Evaluate configurations with a completer, and optionally compare named layouts; give both as module:name."""
     (dataset, configs), predictions, dropped = _evaluation_inputs(spark, args), None, {}
     if args.prediction_files:
         saved = read_prediction_files(spark, args.prediction_files, dataset, configs)
@@ -64,10 +71,17 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> Figures:
     if args.predictions:
         table = read_path(spark, args.predictions, "predictions")
         predictions = table if predictions is None else predictions.unionByName(table)
+    inputs = dataset, configs, predictions, args.output, pkgutil.resolve_name(args.completer)
     layouts = pkgutil.resolve_name(args.layouts) if args.layouts else PLAIN_PROMPTER
-    completer, options = pkgutil.resolve_name(args.completer), {"parallel_calls": args.parallel_calls}
-    results = evaluate.evaluate(dataset, configs, predictions, args.output, completer, layouts=layouts, **options)
-    evaluate.report_results(results.rows, args.output).rows.show(truncate=False)
+    options = {"layouts": layouts, "also_under": args.also_under, "parallel_calls": args.parallel_calls}
+    if isinstance(layouts, Mapping):
+        results = evaluate.compare_layouts(*inputs, **options)
+        read_published(spark, f"{args.output}/layout_accuracy").orderBy("config_id", "layout_name").show(truncate=False)
+        scored = evaluate.under_own_layouts(results.rows, configs)
+    else:
+        results = evaluate.evaluate(*inputs, **options)
+        scored = results.rows
+    evaluate.report_results(scored, args.output).rows.show(truncate=False)
     return results.noting(**dropped).figures
 
 
@@ -99,10 +113,29 @@ def _java_classes(spark: SparkSession, args: argparse.Namespace) -> Figures:
 
 
 def _strip_comments(spark: SparkSession, args: argparse.Namespace) -> Figures:
-    """Write a comment-free copy of source files."""
+    """Write a comment-free copy of source files: in all fifteen languages by their bindings, else of eight extensions."""
+    if args.bindings:
+        return corpus.strip_all_comments(*_corpus(spark, args), args.output).figures
     return corpus.strip_comments(_files(spark, args), args.output).figures
 
 
+def _tokens(spark: SparkSession, args: argparse.Namespace) -> Figures:
+    """Index source files by their comments, literals, numbers, words and signs."""
+    return corpus.index_tokens(*_corpus(spark, args), args.output).figures
+
+
+def _capture(spark: SparkSession, args: argparse.Namespace) -> Figures:
+    """Extract named parts of source files with the patterns in a local text file, one a line."""
+    patterns = list(filter(str.strip, Path(args.patterns).read_text(encoding="utf-8").splitlines()))
+    return corpus.capture_patterns(*_corpus(spark, args), patterns, args.output).figures
+
+
+def _search(spark: SparkSession, args: argparse.Namespace) -> Figures:
+    """Search source files for a table of patterns, and list those that cannot be searched for."""
+    stored = read_path(spark, args.patterns, "syntax_patterns")
+    return corpus.search_patterns(*_corpus(spark, args), stored, args.output).figures
+
+
 def _answer(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Answer a log of editor requests."""
     return serve.answer_requests(read_path(spark, args.requests, "editor_requests"), args.output).figures
@@ -116,13 +149,13 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Figures:
 
 # Per subcommand: its function, its required options, and its other options with their defaults.
 _COMMANDS = {
-    "build": (_build, ["mapping", "repos"], {"csv": False, "seed": 0}),
-    "build-repo": (_build_repo, ["mapping", "url", "commit"], {"seed": 0}),
+    "build": (_build, ["mapping", "repos"], {"csv": False, "seed": 0, "shared-tests": False}),
+    "build-repo": (_build_repo, ["mapping", "url", "commit"], {"seed": 0, "shared-tests": False}),
     "refresh": (_refresh, ["mapping", "label"], {"csv": False, "seed": 0}),
     "evaluate": (
         _evaluate,
         ["dataset", "configs", "completer"],
-        {"csv": False, "parallel-calls": 5, "layouts": "", "predictions": "", "prediction-files": ""},
+        {"csv": False, "parallel-calls": 5, "layouts": "", "also-under": [], "predictions": "", "prediction-files": ""},
     ),
     "resume": (
         _resume,
@@ -136,10 +169,20 @@ _COMMANDS = {
     ),
     "training-inputs": (_training_inputs, ["texts", "classes", "vocabulary"], {"split": "train", "length": 256}),
     "java-classes": (_java_classes, ["files"], {"checkouts": False}),
-    "strip-comments": (_strip_comments, ["files"], {"checkouts": False}),
+    "strip-comments": (_strip_comments, ["files"], {"checkouts": False, "bindings": ""}),
+    "tokens": (_tokens, ["files", "bindings"], {"checkouts": False}),
+    "capture": (_capture, ["files", "bindings", "patterns"], {"checkouts": False}),
+    "search": (_search, ["files", "bindings", "patterns"], {"checkouts": False}),
     "answer": (_answer, ["requests"], {}),
     "query": (_query, ["name", "tables"], {}),
 }
+_HELP = {
+    "also-under": "layouts under which every configuration runs besides its own",
+    "bindings": "a language_bindings table, or a .json file with the extensions of each language",
+    "checkouts": "the input is a folder of checkouts, not Parquet",
+    "csv": "the input is CSV, not Parquet",
+    "shared-tests": "store the tests of each name once, in OUTPUT/suites, instead of in every row",
+}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -149,12 +192,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for option in [*required, "output"]:
-            command.add_argument(f"--{option}", required=True)
+            command.add_argument(f"--{option}", required=True, help=_HELP.get(option))
         for option, default in optional.items():
-            if default is False:
-                command.add_argument(f"--{option}", action="store_true", help=f"the input is {option}, not Parquet")
-            else:
-                command.add_argument(f"--{option}", type=type(default), default=default, help=f"default: {default!r}")
+            form = {bool: {"action": "store_true"}, list: {"nargs": "+"}}.get(type(default), {"type": type(default)})
+            command.add_argument(f"--{option}", default=default, help=_HELP.get(option, f"default: {default!r}"), **form)
     return parser
 
 

@@ -156,6 +156,12 @@ def compare_layouts(
     return results.noting(unmapped_configs=unmapped_configs)
 
 
+def under_own_layouts(results: DataFrame, configs: DataFrame) -> DataFrame:
+    """Those results of ``compare_layouts`` in which a configuration ran under the layout that it names."""
+    own = broadcast_if_few(configs.select("config_id", F.col("template_name").alias("layout_name")))
+    return results.join(own, own.columns, "left_semi")
+
+
 def store_prompts(dataset: DataFrame, output: str, prompter: Prompter = PLAIN_PROMPTER) -> Outcome:
     """Write every problem's prompt to ``<output>/prompts/<layout>``, counting the empty ones."""
     prompts = prompted_problems(dataset, prompter).select("problem_id", "prompt", "prompt_chars")

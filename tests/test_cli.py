@@ -8,7 +8,8 @@ import pytest
 from gapsmith.cli import main
 from gapsmith.sources.schemas import MAPPING_COLUMNS
 from gapsmith.sources.store import read_published
-from tests.support import mapping_row
+from tests.support import config_row, mapping_row, problem_row, rows
+from tests.test_worked_reports import stored
 
 
 @pytest.fixture
@@ -41,3 +42,41 @@ def test_build_then_evaluate(spark, run, small_tables, tmp_path):
     )
     assert evaluated["rows"] == evaluated["requests"] == 16
     assert {row.ts for row in read_published(spark, f"{tmp_path}/accuracy").collect()} == {0.0}
+
+
+def test_layouts_are_compared_and_unmapped_configurations_listed(spark, run, tmp_path):
+    stored(tmp_path, fim_problems=[problem_row(1)], model_configs=[config_row(1), config_row(2, template_name="other")])
+    figures = run(
+        f"evaluate --dataset {tmp_path}/fim_problems.parquet --configs {tmp_path}/model_configs.parquet"
+        " --layouts gapsmith.operators.prompts:NAMED_LAYOUTS --also-under retrieved_context"
+        f" --completer gapsmith.queries.evaluation:echo_completer --output {tmp_path}"
+    )
+
+    def written(name, *columns):
+        return {tuple(row.values()) for row in rows(read_published(spark, f"{tmp_path}/{name}").select(*columns))}
+
+    assert (figures["rows"], figures["unmapped_configs"]) == (3, 1)
+    assert written("unmapped_configs", "config_id", "template_name") == {(2, "other")}
+    runs = {(1, "infill_markers"), (1, "retrieved_context"), (2, "retrieved_context")}
+    assert written("layout_accuracy", "config_id", "layout_name") == runs
+    assert len(written("accuracy", "model")) == 1
+
+
+def test_checkouts_in_further_languages(spark, run, tmp_path):
+    (tmp_path / "corpus/app").mkdir(parents=True)
+    inputs = {
+        "corpus/app/a.rb": "get('/a') # note",
+        "corpus/app/b.txt": "prose",
+        "bindings.json": '{"ruby": ["rb"]}',
+        "good.txt": "get ( <literal>@route ... )\n\n",
+        "bad.txt": "<name>@a",
+    }
+    for path, text in inputs.items():
+        (tmp_path / path).write_text(text)
+    corpus = f"--files {tmp_path}/corpus --checkouts --bindings {tmp_path}/bindings.json --output {tmp_path}"
+    assert run(f"strip-comments {corpus}") == {"rows": 1, "comments_removed": 1, "skipped_files": 1}
+    assert run(f"tokens {corpus}") == {"rows": 5, "skipped_files": 1}
+    assert run(f"capture {corpus} --patterns {tmp_path}/good.txt") == {"rows": 1, "skipped_files": 1}
+    with pytest.raises(ValueError, match="<name>@a names no kind of token"):
+        run(f"capture {corpus} --patterns {tmp_path}/bad.txt")
+    assert read_published(spark, f"{tmp_path}/captures").first().capture_text == "'/a'"
