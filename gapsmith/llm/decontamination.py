@@ -1,93 +1,28 @@
 """Finds benchmark items in documents, also where their numbers, names and units were changed.
 
-Every text is read in two forms: word for word, and as a template with a typed slot for each number,
-name and unit. Windows of both forms are hashed and joined to those of the benchmark. A template
-match counts only if the document fills the slots consistently, as a rewritten question does.
+Every text is read word for word, and as ``templates`` with a typed slot for each number, name and
+unit. Windows of all forms are hashed and joined to those of the benchmark. A template match counts
+only if the document fills the slots consistently, as a rewritten question does.
 """
 
 from collections.abc import Iterator, Sequence
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import record
-from gapsmith.llm.batches import Columns, lists, map_partitions, signed
+from gapsmith.llm.batches import Columns, lists, map_partitions, map_slices, signed
 from gapsmith.llm.documents import BROADCAST_ROWS, boxed, document_key, unboxed
 from gapsmith.llm.sieve import Sieve, sieve_of
-from gapsmith.llm.words import Words, bounds_of, mix, runs, split_words, within, word_hashes
+from gapsmith.llm.templates import BY_CASE, LITERAL, NAME, NUMBER, VERBATIM, Reader, Reading, split_tokens
+from gapsmith.llm.words import Words, runs, within
 from gapsmith.operators.skew import broadcast_if_few, with_group_size
 from gapsmith.session import checkpointed
 
-LITERAL, NUMBER, NAME, UNIT = range(4)
-
-# English words by the type of slot they fill. The literals are capitalised only to open a sentence.
-_LEXICON = {
-    NUMBER: "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen "
-    "seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million dozen",
-    UNIT: "mm cm km meter meters metre metres kilometer kilometers kilometres inch inches foot feet yard yards mile "
-    "miles mg kg gram grams kilogram kilograms ounce ounces pound pounds lb lbs ton tons ml liter liters litre litres "
-    "cup cups gallon gallons second seconds minute minutes hour hours day days week weeks month months year years "
-    "cent cents dollar dollars euro euros percent degree degrees mph kph",
-    LITERAL: "a after all an and are as at before but by calculate can did do does each every find for from given how "
-    "i if in is it let of on so suppose that the then there they this to we what when where which while who why with "
-    "you",
-}
-# Pronouns change along with names, so they all count as one word.
-_PRONOUNS = "he she him his her hers"
-
-_MIN_ITEM_WORDS, _MIN_WINDOW_LITERALS = 5, 3
-
-
-class _Reading(NamedTuple):
-    """One form of a batch of texts. A token spans from one word to another, and is hashed as ``symbols``."""
-
-    verbatim: bool
-    firsts: np.ndarray
-    lasts: np.ndarray
-    symbols: np.ndarray
-    kinds: np.ndarray
-    values: np.ndarray
-
-
-class _Reader:
-    """Reads batches of texts in both forms."""
-
-    def __init__(self):
-        listed = {**_LEXICON, LITERAL: f"{_LEXICON[LITERAL]} {_PRONOUNS}"}
-        self.known = pd.Index(word_hashes(" ".join(listed.values())))
-        self.kinds = np.repeat(list(listed), [len(words.split()) for words in listed.values()]).astype(np.uint8)
-        self.first_pronoun = len(self.known) - len(_PRONOUNS.split())
-        self.placeholders = mix(np.arange(1, 5, dtype=np.uint64))
-        self.kind_by_start = np.full((256, 256), LITERAL, np.uint8)
-        for character in map(chr, range(0x800)):
-            if character.isupper() or character.isdecimal():
-                self.kind_by_start[tuple(character.encode())] = NAME if character.isupper() else NUMBER
-
-    def readings(self, words: Words) -> tuple[_Reading, _Reading]:
-        hashes, every = words.hashes(), np.arange(len(words.starts))
-        raw, entries = np.frombuffer(words.raw, np.uint8), self.known.get_indexer(hashes)
-        by_start = self.kind_by_start[raw[words.starts], raw[words.starts + 1]]
-        kinds = np.where(entries >= 0, self.kinds[entries], by_start)
-        symbols = np.where((kinds != LITERAL) | (entries >= self.first_pronoun), self.placeholders[kinds], hashes)
-        # "1,250.5", "twenty-five" and "New York" each fill one slot.
-        continues = np.zeros(len(hashes) + 1, bool)
-        continues[1:-1] = (kinds[1:] == kinds[:-1]) & (kinds[1:] != LITERAL) & (words.starts[1:] == words.ends[:-1] + 1)
-        continues[bounds_of(words.counts)] = False
-        firsts, lasts = np.flatnonzero(~continues[:-1]), np.flatnonzero(~continues[1:])
-        values, further = hashes[firsts], np.flatnonzero(continues)
-        tokens = np.searchsorted(firsts, further) - 1
-        np.add.at(values, tokens, mix(within(further - firsts[tokens], hashes[further])))
-        return (
-            _Reading(True, every, every, hashes, np.zeros_like(kinds), hashes),
-            _Reading(False, firsts, lasts, symbols[firsts], kinds[firsts], values),
-        )
-
 
-def _variables(words: Words, reading: _Reading) -> np.ndarray:
+def _variables(words: Words, reading: Reading) -> np.ndarray:
     """For each token, the first place in its text with the same value.
 
     Two equal one-digit numbers may well be a coincidence, so each stands for itself.
@@ -99,76 +34,92 @@ def _variables(words: Words, reading: _Reading) -> np.ndarray:
     return (firsts - np.searchsorted(owners, owners)).astype(np.uint64)
 
 
-def _windows(texts: DataFrame, widths: Sequence[int], sieve: Sieve | None) -> DataFrame:
+def _vocabulary(benchmark: DataFrame) -> Sieve:
+    """The words that some item uses as neither number, name nor unit."""
+
+    def ordinary(batch: pa.RecordBatch) -> Columns:
+        reading = Reader().readings(split_tokens(batch["text"]))[BY_CASE]
+        return {"word": signed(np.unique(reading.symbols[reading.kinds == LITERAL]))}
+
+    return sieve_of(checkpointed(map_slices(benchmark.select("text"), "word long", ordinary)), "word")
+
+
+def _windows(texts: DataFrame, widths: Sequence[int], vocabulary: Sieve, sieve: Sieve | None) -> DataFrame:
     """The windows of each ``key`` and ``text``; the low two bits of each of their ``slots`` are its type.
 
     With a ``sieve``, these are the windows of all ``widths`` that pass it, and slots hold values.
     Without, a text gives all its windows of the greatest width that it can, and slots hold variables.
     """
 
-    def windows_of(batch: pa.RecordBatch, words: Words, reading: _Reading, width: int) -> Columns:
+    def windows_of(batch: pa.RecordBatch, reader: Reader, words: Words, reading: Reading, width: int) -> Columns:
         owners = words.owners[reading.firsts]
         starts, hashes = runs(reading.symbols, owners, width)
         if sieve is None:
-            chosen = np.flatnonzero(np.minimum(np.bincount(owners)[owners[starts]], max(widths)) == width)
+            is_widest = np.minimum(np.bincount(owners, minlength=len(batch)), max(widths)) == width
+            chosen = np.flatnonzero((is_widest & reader.is_telling(words, reading))[owners[starts]])
         else:
             chosen = sieve.passing(hashes)
-        members = starts[chosen, None] + np.arange(width)
-        is_telling = (reading.kinds[members] == LITERAL).sum(axis=1) >= _MIN_WINDOW_LITERALS
-        members, starts = members[is_telling], starts[chosen[is_telling]]
+        members, starts = starts[chosen, None] + np.arange(width), starts[chosen]
         values = _variables(words, reading) if sieve is None else reading.values
         window, place = np.nonzero(reading.kinds[members])
         slots = members[window, place]
         return {
             "key": batch["key"].take(owners[starts]),
-            "verbatim": np.full(len(starts), reading.verbatim),
+            "form": np.full(len(starts), reading.form),
             "width": np.full(len(starts), width),
             "place": starts - np.searchsorted(owners, owners[starts]),
-            "hash": signed(hashes[chosen[is_telling]]),
+            "hash": signed(hashes[chosen]),
             "slots": lists(window, len(starts), signed((values[slots] << 2) | reading.kinds[slots])),
             **words.byte_ranges(reading.firsts[starts], reading.lasts[starts + width - 1]),
         }
 
     def all_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        reader = _Reader()
+        reader = Reader(vocabulary)
         for batch in batches:
-            words = split_words(batch["text"], beyond_ascii=True)
+            words = split_tokens(batch["text"])
             for reading in reader.readings(words):
-                yield from (windows_of(batch, words, reading, width) for width in widths)
+                yield from (windows_of(batch, reader, words, reading, width) for width in widths)
 
     schema = (
-        f"key {texts.schema['key'].dataType.simpleString()}, verbatim boolean, width int, place long, hash long, "
+        f"key {texts.schema['key'].dataType.simpleString()}, form int, width int, place long, hash long, "
         "slots array<long>, start_byte long, end_byte long"
     )
     return map_partitions(texts, schema, all_windows)
 
 
-def _patterns(benchmark: DataFrame, width: int, min_share: float) -> DataFrame:
-    """The windows of each distinct form of an item, under the smallest ``item_id`` that has it.
-
-    A document with the ``needed`` number of a pattern's windows has one of its rarest few, the
-    anchors. So an instruction that many items share pairs no document with all of them.
-    """
+def _patterns(benchmark: DataFrame, vocabulary: Sieve, width: int, min_share: float, long_run: int) -> DataFrame:
+    """The windows of each distinct form of an item, under the smallest ``item_id`` that has it."""
     items = benchmark.groupBy("text").agg(F.min("item_id").cast("long").alias("item_id"))
     keyed = items.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("key"), "text")
     size = F.array_size("windows")
-    windows = checkpointed(
-        _windows(keyed, range(min(_MIN_ITEM_WORDS, width), width + 1), None)
-        .groupBy("key", "verbatim", "width")
+    return checkpointed(
+        _windows(keyed, range(1, width + 1), vocabulary, None)
+        .groupBy("key", "form", "width")
         .agg(F.sort_array(F.collect_list(F.struct("place", "hash", "slots"))).alias("windows"))
-        .groupBy("verbatim", "width", "windows")
+        .groupBy("form", "width", "windows")
         .agg(F.min("key.item_id").alias("item_id"))
         .select(
-            F.xxhash64("verbatim", "windows").alias("pattern"),
-            *("item_id", "verbatim", "width"),
+            F.xxhash64("form", "windows").alias("pattern"),
+            *("item_id", "form", "width"),
             size.alias("item_windows"),
-            F.ceil(F.round(size * min_share, 9)).alias("needed"),
+            F.least(F.ceil(F.round(size * min_share, 9)), F.lit(max(long_run - width, 0) + 1)).alias("needed"),
             F.inline("windows").alias("item_place", "hash", "variables"),
         )
     )
+
+
+def _anchors(patterns: DataFrame, min_share: float) -> DataFrame:
+    """The windows by which a document becomes a candidate for a pattern.
+
+    A document with ``min_share`` of a pattern's windows has one of its rarest few. Beyond those, each window
+    leads to only one pattern. So an instruction that many items share pairs no document with all of them.
+    """
+    window, size = ["form", "hash"], F.col("item_windows")
     rarity = F.row_number().over(Window.partitionBy("pattern").orderBy("sharing", "item_place"))
-    counted = with_group_size(windows, ["verbatim", "hash"], ["pattern"], "sharing")
-    return checkpointed(counted.withColumn("is_anchor", rarity <= F.col("item_windows") - F.col("needed") + 1))
+    ranked = with_group_size(patterns, window, ["pattern"], "sharing").withColumn("rarity", rarity)
+    rarest = ranked.where(F.col("rarity") <= size - F.ceil(F.round(size * min_share, 9)) + 1)
+    first = patterns.groupBy(*window).agg(F.min(F.struct("item_id", "pattern")).pattern.alias("pattern"))
+    return checkpointed(first.union(rarest.select(first.columns)).distinct())
 
 
 def _slot_consistency(bindings: Column) -> Column:
@@ -182,22 +133,45 @@ def _slot_consistency(bindings: Column) -> Column:
     return 1 - conflicts / F.greatest(F.array_size(bindings), F.lit(1))
 
 
+def item_coverage(benchmark: DataFrame) -> DataFrame:
+    """Per row of ``benchmark``: ``item_id``, ``n_tokens``, and whether it is sought ``verbatim`` and ``rewritten``.
+
+    Only an item without any word cannot be sought at all. One whose template says nothing, such as
+    "What is NAME", is sought only verbatim. Look at the shortest items too: they may occur by chance.
+    """
+
+    def covered(batch: pa.RecordBatch) -> Columns:
+        reader, words = Reader(), split_tokens(batch["text"])
+        verbatim, rewritten = (reader.is_telling(words, reading) for reading in reader.readings(words))
+        return {"item_id": batch["item_id"], "n_tokens": words.counts, "verbatim": verbatim, "rewritten": rewritten}
+
+    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    return map_slices(items, "item_id long, n_tokens long, verbatim boolean, rewritten boolean", covered)
+
+
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, width: int = 8, min_share: float = 0.4, min_consistency: float = 1.0
+    documents: DataFrame,
+    benchmark: DataFrame,
+    width: int = 8,
+    min_share: float = 0.4,
+    long_run: int = 32,
+    min_consistency: float = 1.0,
 ) -> DataFrame:
-    """Every place where a document holds ``min_share`` of the windows of a benchmark item, in their order.
+    """Every place where a document holds, in their order, enough windows of a benchmark item.
 
+    Enough is ``min_share`` of them, or as many as ``long_run`` consecutive words give, whichever is less.
     ``benchmark`` has an ``item_id`` and a ``text``. Gives the document's ``key``, the ``item_id``, the
     ``share``, whether it matched ``verbatim``, its ``slot_consistency`` and its byte range. Case and
-    punctuation are ignored. Items that are equal, or share a template, go by their smallest id. An
-    item shorter than ``width`` words must occur whole; one under five words, or null, matches nothing.
+    punctuation are ignored. Items that are equal, or share a template or a long run, go by their smallest
+    id. An item shorter than ``width`` words must occur whole; ``item_coverage`` lists those that cannot.
     """
-    patterns = _patterns(benchmark, width, min_share)
+    vocabulary, window = _vocabulary(benchmark), ["form", "hash"]
+    patterns = _patterns(benchmark, vocabulary, width, min_share, long_run)
     widths = patterns.agg(F.collect_set("width")).first()[0]
     keyed = documents.select(document_key().alias("key"), "text")
-    hits = checkpointed(_windows(keyed, widths, sieve_of(patterns, "hash")).drop("width").distinct())
-    patterns, window = broadcast_if_few(patterns, BROADCAST_ROWS), ["verbatim", "hash"]
-    candidates = hits.join(patterns.where("is_anchor").select(*window, "pattern"), window).select("key", "pattern")
+    hits = checkpointed(_windows(keyed, widths, vocabulary, sieve_of(patterns, "hash")).drop("width").distinct())
+    anchors, patterns = (broadcast_if_few(each, BROADCAST_ROWS) for each in (_anchors(patterns, min_share), patterns))
+    candidates = hits.join(anchors, window).select("key", "pattern")
     # An inserted or deleted word shifts the alignment a little; a second occurrence shifts it a lot.
     shift = F.col("place") - F.col("item_place")
     aligned = Window.partitionBy("key", "pattern").orderBy(shift)
@@ -209,7 +183,7 @@ def find_leaks(
         .join(hits, ["key", *window])
         .withColumn("jumps", shift - F.lag(shift).over(aligned) >= F.col("width"))
         .withColumn("occurrence", F.count_if("jumps").over(aligned))
-        .groupBy("key", "pattern", "occurrence", "item_id", "verbatim", "item_windows", "needed")
+        .groupBy("key", "pattern", "occurrence", "item_id", "form", "item_windows", "needed")
         .agg(
             F.array_size(F.collect_set("item_place")).alias("matched"),
             _slot_consistency(bindings).alias("slot_consistency"),
@@ -217,8 +191,9 @@ def find_leaks(
             F.max("end_byte").alias("end_byte"),
         )
         .where((F.col("matched") >= F.col("needed")) & (F.col("slot_consistency") >= min_consistency))
-        .withColumn("share", F.col("matched") / F.col("item_windows"))
+        .withColumns({"share": F.col("matched") / F.col("item_windows"), "verbatim": F.col("form") == VERBATIM})
         .select("key", "item_id", "share", "verbatim", "slot_consistency", "start_byte", "end_byte")
+        .distinct()
     )
 
 
