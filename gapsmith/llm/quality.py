@@ -5,6 +5,7 @@ weight vector serves all grades, and P(grade >= k) = sigmoid(weights . features
 """
 
 import string
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
@@ -89,7 +90,8 @@ def _rated_sample(documents: DataFrame, ratings: DataFrame, bits: int, max_ratin
         features = {"slots": lists(owners, len(batch), slots), "values": lists(owners, len(batch), values)}
         return {"draw": batch["draw"], "grade": batch["grade"], **features}
 
-    drawn = ratings.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "grade").limit(max_ratings)
+    of_documents = ratings.join(texts_of(documents), "doc_id", "left_semi")
+    drawn = of_documents.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw", "grade").limit(max_ratings)
     rated = texts_of(documents).join(F.broadcast(drawn), "doc_id")
     sample = checkpointed(map_slices(rated, "draw long, grade int, slots array<int>, values array<float>", featurised))
     sizes = sample.groupBy("draw").agg(F.sum(F.array_size("slots")).alias("size")).toArrow().sort_by("draw")
@@ -139,6 +141,8 @@ def fit_quality(
         for block in _rated_sample(documents, usable, bits, max_ratings, max_features).to_batches(1_000)
         if len(block)
     ]
+    if not blocks:
+        warnings.warn("No rated document is in the sample, so the quality model grades all texts alike.", stacklevel=2)
     size = 1 << bits
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gapsmith.llm import quality
@@ -62,10 +63,28 @@ def test_the_loss_and_its_gradients_follow_from_the_cumulative_probabilities():
 
 def test_without_ratings_in_the_sample_all_grades_are_equally_likely(spark):
     table = documents(spark, RECORDS[:8])
-    model = quality.fit_quality(table, ratings(spark, [(0, 0), (1, 0)]), grades=3, max_features=10)
+    with pytest.warns(UserWarning, match="No rated document"):
+        model = quality.fit_quality(table, ratings(spark, [(0, 0), (1, 0)]), grades=3, max_features=10)
     assert quality.grade_documents(table, model).first().expected_grade == pytest.approx(1, abs=0.01)
 
 
+def test_ratings_without_a_document_do_not_use_up_the_sample(spark):
+    table = documents(spark, RECORDS[:200])
+    few, many = (spark.range(count).selectExpr("id AS doc_id", "id % 4 AS grade") for count in (200, 1_000_000))
+    expected, found = (quality.fit_quality(table, given, grades=4) for given in (few, many))
+    assert found.thresholds == pytest.approx(expected.thresholds, abs=0.01) and np.abs(found.weights).max() > 0.1
+
+
+def test_grades_equal_summing_over_the_distribution_of_each_text(spark, model):
+    found, _ = by_id(quality.grade_documents(documents(spark, RECORDS[:40]), model, min_grade=2))
+    for doc_id, text in RECORDS[:40]:
+        _, slots, values = quality._features(pa.array([text]), 16)
+        chances = np.diff([0, *sigmoid(model.thresholds - model.weights[slots] @ values), 1])
+        expected = chances @ range(4), chances[2:].sum()
+        assert (found[doc_id]["expected_grade"], found[doc_id]["tail_probability"]) == pytest.approx(expected, abs=1e-5)
+
+
+@pytest.mark.filterwarnings("ignore:No rated document")
 def test_empty_tables(spark):
     nothing = documents(spark, [])
     assert tuples(quality.grade_documents(nothing, quality.fit_quality(nothing, ratings(spark, []), grades=2))) == []
