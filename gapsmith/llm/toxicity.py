@@ -7,7 +7,7 @@ passage is for a text of its length. A long text is thus not toxic merely for be
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,17 +16,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapsmith.functions.arrays import once
 from gapsmith.functions.text import or_blank
 from gapsmith.llm.batches import Columns, lists, map_slices, signed, unsigned
 from gapsmith.llm.documents import BROADCAST_ROWS, texts_of
 from gapsmith.llm.numerics import minimise, sigmoid
+from gapsmith.llm.sieve import sieve_of
 from gapsmith.llm.words import Words, repeats, split_words
 from gapsmith.operators.skew import broadcast_if_few
-from gapsmith.session import checkpointed, staged
+from gapsmith.session import checkpointed, checkpointed_with, staged
 
 # A word also counts as its first bytes, so that rare inflections share the evidence of their stem.
 _STEM_BYTES = (4, 6)
 _FOLDS = 4
+# Tasks hold the scores of this many tokens, so that no frequent one is ever a join key.
+_FREQUENT_TOKENS = 500_000
 # The extreme-value law describes the segments that score above this. Weaker ones surprise nobody.
 _TAIL_START = 0.5
 
@@ -56,25 +60,57 @@ def _tokens(words: Words) -> list[np.ndarray]:
     return [words.hashes(), *(words.hashes(size) + np.uint64(size) for size in _STEM_BYTES)]
 
 
+def _distinct_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``_tokens`` of each text, and the text that each belongs to."""
+    words = split_words(texts, beyond_ascii=True)
+    tokens, owners = np.concatenate(_tokens(words)), np.tile(words.owners, 1 + len(_STEM_BYTES))
+    is_new = ~repeats(owners, tokens)
+    return tokens[is_new], owners[is_new]
+
+
+def _with_rare_scores(texts: DataFrame, rare: DataFrame) -> DataFrame:
+    """Add to each text the list of the ``rare`` tokens that it holds, with their scores."""
+    sieve = sieve_of(rare, "token")
+
+    def suspected(batch: pa.RecordBatch) -> Columns:
+        tokens, owners = _distinct_tokens(batch["text"])
+        passing = sieve.passing(tokens)
+        return {"row": batch["row"].take(owners[passing]), "token": signed(tokens[passing])}
+
+    rows = staged(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    held = map_slices(rows, "row long, token long", suspected).join(rare, "token")
+    return rows.join(held.groupBy("row").agg(F.collect_list(F.struct("token", "scores")).alias("rare")), "row", "left")
+
+
+def _score_table(tokens: pa.Array, scores: pa.ListArray) -> tuple[pd.Index, np.ndarray]:
+    """The distinct ``tokens``, and a row of scores for each. A last row of zeros serves all other tokens."""
+    distinct, firsts = np.unique(unsigned(tokens), return_index=True)
+    return pd.Index(distinct), np.pad(scores.flatten().to_numpy().reshape(-1, _FOLDS + 1)[firsts], ((0, 1), (0, 0)))
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The ``scores`` of the ``tokens`` that speak for toxicity, and the negative ``drift`` of all others.
+    """The ``scores`` of each ``token`` that speaks for toxicity, and the negative ``drift`` of all others.
 
-    There is a row of both for each fold that was left out, and a last one from all labels.
+    There is one of both for each fold that was left out, and a last one from all labels. The ``frequent``
+    tokens travel with the tasks. If there are more, they stay a table of ``rare`` ones that is joined.
     """
 
-    tokens: np.ndarray
-    scores: np.ndarray
+    frequent: tuple[pd.Index, np.ndarray]
+    rare: DataFrame | None
     drift: np.ndarray
 
     def scan(self, texts: DataFrame, keep: str) -> DataFrame:
-        """The column to ``keep``, ``n_words`` and the ``segments`` of each ``text``, by the row of its ``fold``."""
-        known, scores, drift = pd.Index(self.tokens), np.pad(self.scores, ((0, 0), (0, 1))), self.drift
+        """The column to ``keep``, ``n_words`` and the ``segments`` of each ``text``, by the scores of its ``fold``."""
+        frequent, drift, has_rare = self.frequent, self.drift, self.rare is not None
+        texts = _with_rare_scores(texts, self.rare) if has_rare else texts
 
         def scanned(batch: pa.RecordBatch) -> Columns:
             words = split_words(batch["text"], beyond_ascii=True)
             folds = batch["fold"].to_numpy()[words.owners]
-            best = np.max([scores[folds, known.get_indexer(tokens)] for tokens in _tokens(words)], axis=0)
+            tables = [frequent, _score_table(*batch["rare"].flatten().flatten())] if has_rare else [frequent]
+            looked_up = (scores[known.get_indexer(own), folds] for own in _tokens(words) for known, scores in tables)
+            best = np.max(list(looked_up), axis=0)
             totals, places = np.cumsum(np.where(best > 0, best, drift[folds])), np.flatnonzero(best > 0)
             found = []
             for own in np.split(places, np.flatnonzero(np.diff(words.owners[places])) + 1):
@@ -88,40 +124,42 @@ class Lexicon:
         return map_slices(texts, f"{keep} long, n_words long, segments array<{segment}>", scanned)
 
 
-def _fit_lexicon(labelled: DataFrame, prior: float, caution: float, min_share: float) -> Lexicon:
+def _fit_lexicon(labelled: DataFrame, prior: float, caution: float) -> Lexicon:
     cells = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
 
     def counted(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"], beyond_ascii=True)
-        tokens, owners = np.concatenate(_tokens(words)), np.tile(words.owners, 1 + len(_STEM_BYTES))
-        is_new = ~repeats(owners, tokens)
-        numbers, distinct = pd.factorize(tokens[is_new])
-        cell = (batch["toxic"].to_numpy() * _FOLDS + batch["fold"].to_numpy())[owners[is_new]]
+        tokens, owners = _distinct_tokens(batch["text"])
+        numbers, distinct = pd.factorize(tokens)
+        cell = (batch["toxic"].to_numpy() * _FOLDS + batch["fold"].to_numpy())[owners]
         counts = np.bincount(cell * len(distinct) + numbers, minlength=len(cells) * len(distinct))
         return {"token": signed(distinct), **dict(zip(cells, counts.reshape(len(cells), -1)))}
 
     sums = [F.coalesce(F.sum(cell), F.lit(0)).alias(cell) for cell in cells]
     schema = ", ".join(["token long", *(f"{cell} int" for cell in cells)])
     counts = staged(map_slices(labelled, schema, counted).groupBy("token").agg(*sums), "word-counts")
-    totals = np.reshape(counts.agg(*sums).first(), (2, _FOLDS, 1))
-    clean_total, toxic_total = (int(total) + 1 for total in totals.sum(axis=(1, 2)))
-    clean, toxic = sum(map(F.col, cells[:_FOLDS])), sum(map(F.col, cells[_FOLDS:]))
-    suspects = counts.where((toxic >= max(min_share * toxic_total, 2)) & (toxic / toxic_total > clean / clean_total))
-    suspects = suspects.toArrow().sort_by("token")
-
-    def without_each_fold(by_fold: np.ndarray) -> np.ndarray:
-        return by_fold.sum(axis=1, keepdims=True) - np.pad(by_fold, ((0, 0), (0, 1), (0, 0)))
-
-    sizes = without_each_fold(totals) + 1
-    seen = without_each_fold(np.reshape([suspects[cell].to_numpy() for cell in cells], (2, _FOLDS, -1)))
-    smoothed = seen + prior * sizes / sizes.sum(axis=0)
-    log_rates = np.log(smoothed / sizes)
-    scores = np.maximum(log_rates[1] - log_rates[0] - caution * np.sqrt((1 / smoothed).sum(axis=0)), 0)
-    log_rests = np.log1p(-(seen * (scores > 0) / sizes).sum(axis=2))
-    drift, is_used = np.minimum(log_rests[1] - log_rests[0], -1e-3), scores.any(axis=0)
-    # Multiples of a power of two add up exactly, so a text scores the same in any batch.
-    scores, drift = (np.round(values * 2**20) / 2**20 for values in (scores[:, is_used], drift))
-    return Lexicon(unsigned(suspects["token"])[is_used], scores, drift)
+
+    def without_each_fold(by_cell: Sequence) -> list[tuple]:
+        """The clean and the toxic sum without each fold, and then with all."""
+        clean, toxic = by_cell[:_FOLDS], by_cell[_FOLDS:]
+        return [(sum(clean) - c, sum(toxic) - t) for c, t in [*zip(clean, toxic), (0, 0)]]
+
+    def score(seen: Sequence[Column], size: Sequence[int]) -> Column:
+        clean, toxic = (count + prior * own / sum(size) for count, own in zip(seen, size))
+        bound = F.log(toxic / size[1]) - F.log(clean / size[0]) - caution * F.sqrt(1 / clean + 1 / toxic)
+        # Multiples of a power of two add up exactly, so a text scores the same in any batch.
+        return F.rint(F.greatest(bound, F.lit(0.0)) * 2**20) / 2**20
+
+    sizes, seen = np.array(without_each_fold(counts.agg(*sums).first())) + 1, without_each_fold([*map(F.col, cells)])
+    scored = counts.select("*", once(scores=F.array(*map(score, seen, sizes.tolist()))))
+    suspects, count = checkpointed_with(scored.where(F.array_max("scores") > 0), F.count("*"))
+    covered = (F.when(F.col("scores")[fold] > 0, own) for fold, both in enumerate(seen) for own in both)
+    log_rests = np.log1p(-np.reshape(suspects.agg(*(F.zeroifnull(F.sum(own)) for own in covered)).first(), (-1, 2)) / sizes)
+    drift = np.round(np.minimum(log_rests[:, 1] - log_rests[:, 0], -1e-3) * 2**20) / 2**20
+    frequency = sum(seen[-1])
+    top = suspects.select("token", "scores", frequency.alias("n")).orderBy(F.desc("n"), "token").limit(_FREQUENT_TOKENS)
+    tokens, scores, frequencies = (column.combine_chunks() for column in top.toArrow().columns)
+    rare = suspects.where(frequency <= frequencies[-1].as_py()) if count > _FREQUENT_TOKENS else None
+    return Lexicon(_score_table(tokens, scores), rare, drift)
 
 
 @dataclass(frozen=True)
@@ -179,16 +217,14 @@ class ToxicityModel:
     slope: float
 
 
-def fit_toxicity(
-    documents: DataFrame, labels: DataFrame, prior: float = 10.0, caution: float = 2.0, min_share: float = 2e-6
-) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, prior: float = 10.0, caution: float = 2.0) -> ToxicityModel:
     """Learn from all documents that ``labels`` marks, by ``doc_id``, as ``toxic`` 0 or 1.
 
     A word counts once per text, and a text once per label however many copies it has. Each word has
     ``prior`` imagined occurrences at even odds, and its log-odds are lowered by ``caution`` standard
-    errors. It is scored only if it makes up ``min_share`` of the toxic counts, so the model never
-    holds more than ``1 / min_share`` words. Calibration scores each text without its own fold's
-    counts. Other labels, and those without a document, are ignored; without any, nothing is toxic.
+    errors. Every word for which they stay positive is scored, however rare. Calibration scores each text
+    without its own fold's counts. A text with both labels counts for both. Other labels, and those without
+    a document, are ignored; without any, nothing is toxic.
     """
     marks = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     labelled = staged(
@@ -199,7 +235,7 @@ def fit_toxicity(
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(_FOLDS))),
         "labelled",
     )
-    lexicon = _fit_lexicon(labelled, prior, caution, min_share)
+    lexicon = _fit_lexicon(labelled, prior, caution)
     scanned = checkpointed(lexicon.scan(labelled, "toxic"))
     law = _fit_law(scanned.where("toxic = 0"))
     evidence = law.evidence(F.col("segments"), F.col("n_words"))
@@ -211,7 +247,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, max_p_value: floa
 
     These are all segments with a ``p_value`` of at most ``max_p_value``, in order, with their byte
     ranges. A null or empty text has none, and the score of a text without evidence. Repeated rows
-    and rows without an id are scored like any other. Nothing is shuffled.
+    and rows without an id are scored like any other. Of overlapping segments with one score the shortest
+    counts. Nothing is shuffled unless the lexicon is too large for a task.
     """
     segments, n_words = F.col("segments"), F.col("n_words")
 

@@ -1,12 +1,14 @@
 """Toxic passages. The insults are nonsense words, made up for the test."""
 
 import random
+import zlib
 from itertools import accumulate
 
 import numpy as np
 import pytest
 
-from gapsmith.llm import toxicity
+from gapsmith.llm import queries, toxicity
+from tests.conftest import stored_tables
 from tests.llm.corpus import ODD_ROWS, by_id, documents, frame, ids_of, prose, tuples
 
 INSULTS = ["zorkwit", "zorkface", "quuxhead", "vexnog"]
@@ -67,6 +69,33 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert row.score > 0.9
 
 
+def test_scores_are_the_same_if_most_of_the_lexicon_is_joined(spark, monkeypatch):
+    table, marks = documents(spark, RECORDS[:300]), labels(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    held = toxicity.fit_toxicity(table, marks)
+    monkeypatch.setattr(toxicity, "_FREQUENT_TOKENS", 2)
+    joined = toxicity.fit_toxicity(table, marks)
+    assert held.lexicon.rare is None and len(joined.lexicon.frequent[0]) == 2
+    expected, found = (tuples(toxicity.score_toxicity(table, each), "doc_id", "score") for each in (held, joined))
+    assert dict(found) == pytest.approx(dict(expected))
+
+
+def test_a_rare_toxic_word_is_scored_among_millions_of_others(spark):
+    """It makes up one in a million of the toxic counts."""
+    words = "concat_ws(' ', transform(sequence(1, 600), n -> (id * 7 + n * n) % 5003), if(id < 8 AND id % 2 = 1, 'zork', ''))"
+    table = spark.range(4_000).selectExpr("id AS doc_id", f"{words} AS text", "id % 2 AS toxic")
+    lexicon = toxicity.fit_toxicity(table, table, prior=1.0, caution=1.0).lexicon
+    assert lexicon.scan(spark.range(1).selectExpr("id", "'zork' AS text", "4 AS fold"), "id").first().segments
+
+
+def test_query_recalls_the_held_out_toxic_documents(spark):
+    folder = stored_tables("sf0.1")
+    scored = queries.toxicity_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
+    found = tuples(scored, "doc_id", "held_out", "predicted", "toxic")
+    assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0) for doc_id, held_out, *_ in found)
+    predicted, toxic = np.array([row[2:] for row in found if row[1]]).T
+    assert predicted @ toxic >= 0.9 * max(toxic.sum(), predicted.sum(), 10)
+
+
 def test_without_labels_nothing_is_toxic(spark):
     model = toxicity.fit_toxicity(documents(spark, []), labels(spark, []))
     assert tuples(toxicity.score_toxicity(documents(spark, []), model)) == []
