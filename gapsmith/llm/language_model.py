@@ -1,38 +1,42 @@
 """Trains a log-bilinear language model on a whole corpus, and scores documents with it.
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and one end token per text.
-The network predicts the frequent words, and the rare ones as one; which rare word it is follows from
-add-one counts over the whole training corpus. Those counts stay a Spark table, joined when scoring.
+Every known word has a trained output vector: its own if it is frequent, and else one that is hashed from
+its ending and its whole spelling. The network shifts each word's add-one count over the whole training
+corpus. Those counts stay a Spark table, joined when scoring.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapsmith.llm.batches import Columns, lists, map_partitions, map_slices, signed, unsigned
 from gapsmith.llm.documents import texts_of
-from gapsmith.llm.log_bilinear import LogBilinear
-from gapsmith.llm.words import NON_SPACE, places, split_words, within
+from gapsmith.llm.log_bilinear import SIDE, LogBilinear
+from gapsmith.llm.words import NON_SPACE, mix, places, split_words, within
 from gapsmith.session import over_all_cores, staged
 
 _END = np.uint64(1)
 # Tasks hold the counts of this many tokens, so that no frequent one is ever a join key.
 _FREQUENT_TOKENS = 250_000
-_TOKENS_PER_TASK, _VALUES_PER_ROW, _MERGED_AT_ONCE = 2_000_000, 2_048, 32
+_MIN_SHARDS, _TOKENS_PER_SHARD, _TOKENS_SHUFFLED = 8, 2_000_000, 150_000
+_VALUES_PER_ROW, _MERGED_AT_ONCE = 2_048, 32
+_CELLS, _ENDING_BYTES = SIDE * SIDE, 3
 _PART_SCHEMA = "task long, part int, tokens long, values binary"
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the network, and how it is trained."""
+    """The size of the network, and how it is trained. The commonest ``vocabulary`` words get vectors of their own."""
 
     vocabulary: int = 8_192
     context: int = 3
@@ -58,15 +62,20 @@ class LanguageModel:
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all tokens of a batch, and how many each text has."""
+    """The hashes of all tokens of a batch, and how many each text has. A hash modulo ``_CELLS`` is its word's cell."""
     words = split_words(texts, NON_SPACE)
-    return np.insert(words.hashes(), np.cumsum(words.counts), _END), words.counts + 1
+    codes, endings = np.frombuffer(words.lower, np.uint8), np.zeros(len(words.ends), np.uint64)
+    for back in range(1, _ENDING_BYTES + 1):
+        endings = endings << 8 | codes.take(np.maximum(words.ends - back, words.starts))
+    row_bits = np.uint64(_CELLS - SIDE)
+    hashes = words.hashes() & ~row_bits | mix(endings) & row_bits
+    return np.insert(hashes, np.cumsum(words.counts), _END), words.counts + 1
 
 
-def _numbers(ranks: np.ndarray, network: LogBilinear) -> np.ndarray:
-    """The network's number for tokens of the given frequency ranks, where -1 is none."""
+def _numbers(hashes: np.ndarray, ranks: np.ndarray, network: LogBilinear) -> np.ndarray:
+    """A frequent token's rank, and for any other, which may have the rank -1, its cell counted on from there."""
     rare = network.start - 1
-    return np.where(ranks < 0, rare, np.minimum(ranks, rare))
+    return np.where((ranks < 0) | (ranks >= rare), rare + signed(hashes % _CELLS), ranks)
 
 
 def _counts(texts: DataFrame) -> DataFrame:
@@ -92,46 +101,91 @@ def _weighted_mean(parts: DataFrame, tasks: int, fallback: np.ndarray) -> np.nda
             yield {"task": [task], "part": [part], "tokens": [tokens], "values": [mean.tobytes()]}
 
     while tasks > 1:
-        regrouped = parts.withColumn("task", F.floor(F.col("task") / _MERGED_AT_ONCE)).repartition("task", "part")
+        regrouped = parts.withColumns({"source": F.col("task"), "task": F.floor(F.col("task") / _MERGED_AT_ONCE)})
+        regrouped = regrouped.repartition("task", "part").sortWithinPartitions("source")
         parts, tasks = map_partitions(regrouped, _PART_SCHEMA, merged), math.ceil(tasks / _MERGED_AT_ONCE)
     mean = b"".join(values for _, values in sorted(parts.select("part", "values").collect()))
     return np.frombuffer(mean, np.float32).reshape(fallback.shape) if mean else fallback
 
 
-def _train_phase(
-    texts: DataFrame, known: pd.Index, network: LogBilinear, state: np.ndarray, settings: Settings, number: int
-) -> DataFrame:
-    """Each task's ``state``, the vectors and their AdaGrad sums, after it has trained on its own texts."""
+def _dealt(texts: DataFrame, known: pd.Index, network: LogBilinear, phases: int, shards: int) -> DataFrame:
+    """Each text as its token ``numbers``, stored once, with the ``phase`` and ``shard`` that its hash ``draw`` gives."""
 
-    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        task, seen = TaskContext.get().partitionId(), 0
-        random = np.random.default_rng([settings.seed, number, task])
+    def numbered(batch: pa.RecordBatch) -> Columns:
+        hashes, sizes = _tokens(batch["text"])
+        numbers = _numbers(hashes, known.get_indexer(hashes), network).astype(_number_type(network))
+        return {"draw": batch["draw"], "numbers": [own.tobytes() for own in np.split(numbers, np.cumsum(sizes)[:-1])]}
+
+    rows = map_slices(texts.withColumn("draw", F.xxhash64("doc_id", "text")), "draw long, numbers binary", numbered)
+    hand = F.pmod("draw", F.lit(phases * shards))
+    dealt = rows.withColumns({"phase": hand % phases, "shard": F.floor(hand / phases).cast("int")})
+    return staged(dealt, "token-numbers", ["phase"])
+
+
+def _number_type(network: LogBilinear) -> np.dtype:
+    return np.min_scalar_type(network.start + _CELLS)
+
+
+def _bundles(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Consecutive texts whose tokens are shuffled together. Where Spark's batches end plays no part."""
+    bundle, size = [], 0
+    for numbers in texts:
+        if size >= _TOKENS_SHUFFLED:
+            yield bundle
+            bundle, size = [], 0
+        bundle.append(numbers)
+        size += len(numbers)
+    yield bundle
+
+
+def _train_phase(texts: DataFrame, network: LogBilinear, state: np.ndarray, settings: Settings, number: int) -> DataFrame:
+    """Each shard's ``state``, the vectors and their AdaGrad sums, after it has trained on its own sorted texts."""
+    rare, samples = network.start - 1, settings.noise_samples
+
+    def trained_on(shard: int, own_texts: Iterable[np.ndarray]) -> Iterator[Columns]:
+        random, seen = np.random.default_rng([settings.seed, number, shard]), 0
         vectors, squares = np.ascontiguousarray(state[:, :-1]), state[:, -1].copy()
-        for batch in batches:
-            hashes, sizes = _tokens(batch["text"])
-            tokens = _numbers(known.get_indexer(hashes), network)
-            contexts, seen = network.contexts(tokens, places(sizes)), seen + len(tokens)
-            for step in np.array_split(random.permutation(len(tokens)), math.ceil(len(tokens) / settings.batch_tokens)):
-                contrasts = network.contrasts(tokens.take(step), settings.noise_samples, random)
-                gradient = network.contrastive_gradient(vectors.ravel(), contexts.take(step, axis=0), contrasts)
+        for bundle in _bundles(own_texts):
+            numbers = np.concatenate(bundle, dtype=np.int64)
+            contexts = network.contexts(np.minimum(numbers, rare), places(np.array([*map(len, bundle)])))
+            steps, seen = math.ceil(len(numbers) / settings.batch_tokens), seen + len(numbers)
+            for step in np.array_split(random.permutation(len(numbers)), steps):
+                chosen = numbers.take(step)
+                contrasts = network.contrasts(np.minimum(chosen, rare), samples, random)
+                cells = network.rare_contrasts(chosen[chosen >= rare] - rare, samples, random)
+                gradient = network.contrastive_gradient(vectors.ravel(), contexts.take(step, axis=0), contrasts, cells)
                 gradient = gradient.reshape(vectors.shape)
                 squares += np.einsum("vd,vd->v", gradient, gradient) / settings.dimensions
                 vectors -= gradient * (settings.learning_rate / np.sqrt(squares))[:, None]
         own = np.column_stack([vectors, squares]).ravel()
-        for first in range(0, len(own) if seen else 0, _VALUES_PER_ROW):
+        for first in range(0, len(own), _VALUES_PER_ROW):
             values = own[first : first + _VALUES_PER_ROW].tobytes()
-            yield {"task": [task], "part": [first], "tokens": [seen], "values": [values]}
+            yield {"task": [shard], "part": [first], "tokens": [seen], "values": [values]}
+
+    def trained(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["numbers"]))
+        for shard, own in groupby(rows, itemgetter(0)):
+            yield from trained_on(shard, (np.frombuffer(text.as_buffer(), _number_type(network)) for _, text in own))
 
     return map_partitions(texts, _PART_SCHEMA, trained)
 
 
+def _cell_counts(counts: DataFrame, modelled: pd.Series) -> np.ndarray:
+    """Per cell, the add-one counts of all words that are not ``modelled`` by vectors of their own."""
+    cell = F.pmod("token", F.lit(_CELLS)).alias("cell")
+    sums = counts.groupBy(cell).agg(F.sum(F.col("count") + 1).alias("sum")).toArrow()
+    own = np.bincount(signed(modelled.index.to_numpy() % _CELLS), modelled + 1, _CELLS)
+    return np.bincount(sums["cell"].to_numpy(), sums["sum"].to_numpy(), _CELLS) - own
+
+
 def fit_language_model(documents: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count every token of ``documents``, and train on every one by noise-contrastive estimation.
 
-    An epoch is dealt into phases, after each of which the tasks' weights are averaged (McDonald, Hall
-    and Mann, "Distributed training strategies for the structured perceptron", 2010). The weights
-    therefore depend on how the input is split; the counts do not. A null text is empty, repeated rows
-    count each time, and without any rows every token is unknown and certain.
+    An epoch is dealt into phases, after each of which the shards' weights are averaged (McDonald, Hall
+    and Mann, "Distributed training strategies for the structured perceptron", 2010). A large corpus gets
+    one more phase with each doubling. Texts are dealt and ordered by their hash, so the model depends on
+    neither the cluster nor how the input is split. A null text is empty, repeated rows count each time,
+    and without any rows every token is unknown and certain.
     """
     texts = over_all_cores(texts_of(documents))
     counts = staged(_counts(texts), "token-counts")
@@ -139,15 +193,17 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
     top = counts.orderBy(F.desc("count"), "token").limit(max(_FREQUENT_TOKENS, settings.vocabulary)).toArrow()
     frequent = pd.Series(top["count"].to_numpy(), unsigned(top["token"]))
     modelled = frequent.iloc[: settings.vocabulary]
-    network = LogBilinear(np.append(modelled, total - modelled.sum() + 1), settings.context, settings.dimensions)
+    class_counts = np.append(modelled, total - modelled.sum() + 1)
+    network = LogBilinear(class_counts, settings.context, settings.dimensions, _cell_counts(counts, modelled))
     vectors = network.initial_weights(np.random.default_rng(settings.seed)).reshape(-1, settings.dimensions)
     state = np.pad(vectors, ((0, 0), (0, 1)), constant_values=1)
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(total / settings.phases / _TOKENS_PER_TASK))
-    turn = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(settings.phases))
-    for number in range(settings.epochs * settings.phases):
-        share = texts.where(turn == number % settings.phases).coalesce(tasks)
-        state = _weighted_mean(_train_phase(share, modelled.index, network, state, settings, number), tasks, state)
+    phases = max(settings.phases, (total // _TOKENS_PER_SHARD).bit_length())
+    shards = max(_MIN_SHARDS, math.ceil(total / phases / _TOKENS_PER_SHARD))
+    dealt = _dealt(texts, modelled.index, network, phases, shards)
+    for number in range(settings.epochs * phases):
+        share = dealt.where(F.col("phase") == number % phases).repartitionById(shards, "shard")
+        trained = _train_phase(share.sortWithinPartitions("shard", "draw"), network, state, settings, number)
+        state = _weighted_mean(trained, shards, state)
     return LanguageModel(counts, total, distinct, frequent, network, state[:, :-1].ravel())
 
 
@@ -164,25 +220,32 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def scored(batch: pa.RecordBatch) -> Columns:
         hashes, sizes = _tokens(batch["text"])
         ranks, owners = frequent.index.get_indexer(hashes), np.repeat(np.arange(len(batch)), sizes)
-        tokens = _numbers(ranks, network)
-        logs = network.log_probabilities(weights, network.contexts(tokens, places(sizes)), tokens) / math.log(10)
-        log_counts = frequent_logs.take(ranks)
+        numbers = _numbers(hashes, ranks, network)
+        tokens, hashed = np.minimum(numbers, rare), np.flatnonzero(numbers >= rare)
+        contexts, fits = network.contexts(tokens, places(sizes)), np.zeros(len(tokens))
+        logs = network.log_probabilities(weights, contexts, tokens)
+        fits[hashed], log_sums = network.rare_scores(weights, contexts.take(hashed, axis=0), numbers[hashed] - rare)
+        logs[hashed] -= log_sums
+        logs, fits, log_counts = logs / math.log(10), fits / math.log(10), frequent_logs.take(ranks)
+        # Whether the other tokens are known, and so have a count and a vector, only the join will tell.
         others = np.flatnonzero(ranks < 0)
-        _, firsts, times = np.unique(within(owners[others], hashes[others]), return_index=True, return_counts=True)
-        others, times = others[np.sort(firsts)], times[np.argsort(firsts)]
+        groups, _ = pd.factorize(within(owners[others], hashes[others]))
+        firsts = others[np.flatnonzero(np.diff(np.maximum.accumulate(groups), prepend=-1))]
+        pending = {"token": signed(hashes[firsts]), "times": np.bincount(groups)}
+        pending["fit"], fits[others] = np.bincount(groups, fits[others]).astype(np.float32), 0
         return {
             "doc_id": batch["doc_id"],
             "n_tokens": sizes,
             "n_known": np.bincount(owners[ranks >= 0], minlength=len(batch)),
             "n_rare": np.bincount(owners[tokens == rare], minlength=len(batch)),
             "base_score": np.bincount(owners, log_counts),
-            "score": np.bincount(owners, logs + np.where(tokens == rare, log_counts, 0)),
-            "others": lists(owners[others], len(batch), {"token": signed(hashes[others]), "times": times}),
+            "score": np.bincount(owners, logs + fits + np.where(tokens == rare, log_counts, 0)),
+            "others": lists(owners[firsts], len(batch), pending),
         }
 
     schema = (
         "doc_id long, n_tokens long, n_known long, n_rare long, base_score double, score double, "
-        "others array<struct<token: long, times: long>>"
+        "others array<struct<token: long, times: long, fit: float>>"
     )
     partial = map_slices(over_all_cores(texts_of(documents)), schema, scored)
     partial = staged(partial.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
@@ -190,11 +253,15 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
         partial.select("row", F.inline("others"))
         .join(model.counts, "token")
         .groupBy("row")
-        .agg(F.sum("times").alias("found"), F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("log_counts"))
+        .agg(
+            F.sum("times").alias("found"),
+            F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("log_counts"),
+            F.sum("fit").alias("fits"),
+        )
     )
     all_mass = model.train_tokens + model.distinct_tokens + 1
     rare_mass = all_mass - int(frequent.iloc[:rare].sum()) - rare
-    n_tokens, log_counts = F.col("n_tokens"), F.coalesce("log_counts", F.lit(0.0))
+    n_tokens, log_counts, fits = F.col("n_tokens"), F.zeroifnull("log_counts"), F.zeroifnull("fits")
     return (
         partial.join(looked_up, "row", "left")
         .select(
@@ -202,7 +269,7 @@ def score_likelihood(documents: DataFrame, model: LanguageModel) -> DataFrame:
             "n_tokens",
             (F.col("n_known") + F.coalesce("found", F.lit(0))).alias("n_known"),
             (F.col("base_score") + log_counts - n_tokens * math.log10(all_mass)).alias("base_score"),
-            (F.col("score") + log_counts - F.col("n_rare") * math.log10(rare_mass)).alias("score"),
+            (F.col("score") + log_counts + fits - F.col("n_rare") * math.log10(rare_mass)).alias("score"),
         )
         .withColumn("perplexity", F.pow(10.0, -F.col("score") / n_tokens))
     )

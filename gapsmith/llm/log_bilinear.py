@@ -3,6 +3,10 @@
 The vectors of the preceding words, each scaled by the weights of its position, predict a vector for
 the next word (Mnih and Teh, "A fast and simple algorithm for training neural probabilistic language
 models", 2012). A word is chosen as a class and then a member, so two small softmaxes normalise exactly.
+
+Frequent words have output vectors of their own. That of any other word is the sum of two hashed vectors,
+for the row and the column of its *cell* in a square table. Their softmax, over however many words, is then
+two small matrix products and a bilinear form in the table of counts per cell.
 """
 
 import math
@@ -13,9 +17,16 @@ import numpy as np
 from gapsmith.llm.numerics import sigmoid
 from gapsmith.llm.words import bounds_of
 
-_NOISE_TABLE, _LOGITS_AT_ONCE = 4_096, 100_000
-# Single precision can hold the exponential of any score within this bound.
-_MAX_SCORE = 60
+SIDE = 128
+
+_NOISE_TABLE, _RARE_NOISE_TABLE, _LOGITS_AT_ONCE = 4_096, 1 << 18, 100_000
+# Single precision can hold the exponential of the sum of two scores within this bound.
+_MAX_SCORE = 40
+
+
+def _blocks(first: int, end: int, choices: int) -> list[slice]:
+    step = math.ceil(_LOGITS_AT_ONCE / choices)
+    return [slice(at, min(at + step, end)) for at in range(first, end, step)]
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -28,12 +39,19 @@ def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
 class LogBilinear:
     """The shape of a model over words numbered by descending ``counts``; its weights are one flat array.
 
-    The last count is that of all rare words together, which have a class to themselves. One more
-    number stands for the start of a text. Scores are offsets from the unigram model.
+    The last count is that of all rare words together, which have a class to themselves, and ``cell_counts``
+    says how they divide. One more number stands for the start of a text. Scores are offsets from the
+    unigram model.
     """
 
-    def __init__(self, counts: np.ndarray, context: int, dimensions: int):
+    def __init__(self, counts: np.ndarray, context: int, dimensions: int, cell_counts: np.ndarray | None = None):
         self.context, self.dimensions, self.start = context, dimensions, len(counts)
+        cell_counts = np.zeros(SIDE * SIDE) if cell_counts is None else cell_counts
+        # The unknown word is one more rare word, with a count of one and no vector.
+        self.unknown_share = 1 / float(cell_counts.sum() + 1)
+        self.cell_shares = (cell_counts * self.unknown_share).astype(np.float32).reshape(SIDE, SIDE)
+        drawn = (np.arange(_RARE_NOISE_TABLE) + 0.5) / _RARE_NOISE_TABLE * cell_counts.sum()
+        self.cell_noise = np.searchsorted(np.cumsum(cell_counts), drawn).astype(np.uint16)
         # Classes of equal root frequency keep both softmaxes small for the average token.
         mass = np.sqrt(counts[:-1])
         classes = ((np.cumsum(mass) - mass) / max(mass.sum(), 1) * (math.isqrt(len(counts)) // 2)).astype(np.int64)
@@ -46,7 +64,7 @@ class LogBilinear:
             shares[first:end] /= shares[first:end].sum()
             tables.append(first + np.searchsorted(np.cumsum(shares[first:end]), quantiles))
         self.shares, self.noise = shares.astype(np.float32), np.array(tables, np.min_scalar_type(len(shares)))
-        self.shapes = [(self.start + 1, dimensions), (context, dimensions), (len(shares), dimensions)]
+        self.shapes = [(self.start + 1, dimensions), (context, dimensions), (len(shares) + 2 * SIDE, dimensions)]
 
     def _parts(self, flat: np.ndarray) -> list[np.ndarray]:
         """The context vectors, position weights and output vectors inside a flat array."""
@@ -73,8 +91,20 @@ class LogBilinear:
         contrasts[1, 0], contrasts[1, 1:] = tokens, self.noise.take(classes * _NOISE_TABLE + draws[1])
         return contrasts.transpose(2, 0, 1)
 
-    def contrastive_gradient(self, weights: np.ndarray, contexts: np.ndarray, contrasts: np.ndarray) -> np.ndarray:
-        """The gradient of the noise-contrastive loss: how badly the model tells ``contrasts`` apart."""
+    def rare_contrasts(self, cells: np.ndarray, samples: int, random: np.random.Generator) -> np.ndarray:
+        """A row with the ``cells`` of some rare words, and ``samples`` rows of draws from the unigram model."""
+        return np.vstack([cells, self.cell_noise.take(random.integers(_RARE_NOISE_TABLE, size=(samples, len(cells))))])
+
+    def _hashed_rows(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return len(self.shares) + cells // SIDE, len(self.shares) + SIDE + cells % SIDE
+
+    def contrastive_gradient(
+        self, weights: np.ndarray, contexts: np.ndarray, contrasts: np.ndarray, rare: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The gradient of the noise-contrastive loss: how badly the model tells ``contrasts`` apart.
+
+        ``rare`` holds the ``rare_contrasts`` of the rare words among the tokens.
+        """
         inputs, positions, outputs = self._parts(weights)
         count, _, choices = contrasts.shape
         contexts, contrasts = np.ascontiguousarray(contexts.T), contrasts.reshape(count, -1).T
@@ -85,6 +115,15 @@ class LogBilinear:
         by_predicted = np.einsum("ct,ctd->td", errors, offered)
         gradient = np.zeros_like(weights)
         by_inputs, by_positions, by_outputs = self._parts(gradient)
+        if rare is not None:
+            places, halves = np.flatnonzero(contrasts[choices] == self.start - 1), self._hashed_rows(rare)
+            guesses, hashed = predicted.take(places, axis=0), sum(outputs.take(rows, axis=0) for rows in halves)
+            misses = sigmoid(np.einsum("td,ctd->ct", guesses, hashed) - math.log(len(rare) - 1))
+            misses[0] -= 1
+            by_predicted[places] += np.einsum("ct,ctd->td", misses, hashed)
+            pulls = np.einsum("td,ct->ctd", guesses, misses).reshape(-1, self.dimensions)
+            for rows in halves:
+                _add_rows(by_outputs, rows.ravel(), pulls)
         by_positions[:] = np.einsum("ptd,td->pd", history, by_predicted)
         for rows, position in zip(contexts, positions):
             _add_rows(by_inputs, rows, by_predicted * position)
@@ -92,29 +131,45 @@ class LogBilinear:
             _add_rows(by_outputs, rows, np.einsum("td,t->td", predicted, error))
         return gradient
 
-    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """The natural log of each token's normalised probability after its context."""
+    def _predictions(self, weights: np.ndarray, contexts: np.ndarray) -> np.ndarray:
         inputs, positions, outputs = self._parts(weights)
-        predicted = np.empty((len(tokens), self.dimensions), weights.dtype)
-        logs, classes = np.zeros(len(tokens)), self.class_of.take(tokens)
+        predicted = np.empty((len(contexts), self.dimensions), weights.dtype)
         longest = _MAX_SCORE / max(np.linalg.norm(outputs, axis=1).max(), 1)
+        for rows in _blocks(0, len(contexts), self.context * self.dimensions):
+            vectors = np.einsum("ptd,pd->td", inputs.take(contexts[rows].T, axis=0), positions)
+            lengths = np.sqrt(np.einsum("td,td->t", vectors, vectors))
+            predicted[rows] = vectors * (longest / np.maximum(lengths, longest))[:, None]
+        return predicted
+
+    def rare_scores(self, weights: np.ndarray, contexts: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each rare word's score after its context, and the log of the sum that normalises those of all rare words.
+
+        Their difference is the natural log of how much likelier the word is among them than its count says.
+        """
+        hashed = np.ascontiguousarray(self._parts(weights)[2][len(self.shares) :].T)
+        predicted, (scores, log_sums) = self._predictions(weights, contexts), np.zeros((2, len(cells)))
+        for rows in _blocks(0, len(cells), 2 * SIDE):
+            logits, own = predicted[rows] @ hashed, np.arange(len(cells[rows])) * 2 * SIDE
+            scores[rows] = logits.take(own + cells[rows] // SIDE) + logits.take(own + SIDE + cells[rows] % SIDE)
+            odds = np.exp(logits, out=logits)
+            sums = np.einsum("tc,tc->t", odds[:, :SIDE] @ self.cell_shares, odds[:, SIDE:])
+            log_sums[rows] = np.log(sums + self.unknown_share)
+        return scores, log_sums
+
+    def log_probabilities(self, weights: np.ndarray, contexts: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+        """The natural log of each token's normalised probability after its context; for a rare word, of its class."""
+        outputs, predicted = self._parts(weights)[2], self._predictions(weights, contexts)
+        logs, classes = np.zeros(len(tokens)), self.class_of.take(tokens)
 
         def log_softmax(vectors: np.ndarray, first: int, end: int, chosen: np.ndarray) -> np.ndarray:
             odds = vectors @ outputs[first:end].T
             own = np.exp(odds, out=odds).take(np.arange(len(chosen)) * (end - first) + chosen - first)
             return np.log(own) + np.log(self.shares.take(chosen) / (odds @ self.shares[first:end]))
 
-        def blocks(first: int, end: int, choices: int) -> list[slice]:
-            step = math.ceil(_LOGITS_AT_ONCE / choices)
-            return [slice(at, min(at + step, end)) for at in range(first, end, step)]
-
-        for rows in blocks(0, len(tokens), len(self.bounds)):
-            vectors = np.einsum("ptd,pd->td", inputs.take(contexts[rows].T, axis=0), positions)
-            lengths = np.sqrt(np.einsum("td,td->t", vectors, vectors))
-            predicted[rows] = vectors * (longest / np.maximum(lengths, longest))[:, None]
-            logs[rows] = log_softmax(predicted[rows], self.start, len(outputs), self.start + classes[rows])
+        for rows in _blocks(0, len(tokens), len(self.bounds)):
+            logs[rows] = log_softmax(predicted[rows], self.start, len(self.shares), self.start + classes[rows])
         by_class, ends = np.argsort(classes.astype(np.uint16), kind="stable"), bounds_of(np.bincount(classes))
         for (first, end), members in zip(pairwise(self.bounds[:-1]), pairwise(ends)):
-            for rows in (by_class[block] for block in blocks(*members, end - first)):
+            for rows in (by_class[block] for block in _blocks(*members, end - first)):
                 logs[rows] += log_softmax(predicted.take(rows, axis=0), first, end, tokens.take(rows))
         return logs

@@ -2,15 +2,18 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from gapsmith.llm import language_model
+from gapsmith.llm import language_model, queries
 from gapsmith.llm.language_model import Settings, fit_language_model, score_likelihood
-from gapsmith.llm.log_bilinear import LogBilinear
+from gapsmith.llm.log_bilinear import SIDE, LogBilinear
 from tests.llm.corpus import ODD_ROWS, WORDS, by_id, documents, ids_of, tuples
+from tests.support import stored_rows
 
 
 def chain_text(doc_id):
@@ -90,6 +93,71 @@ def test_the_gradient_is_that_of_the_noise_contrastive_loss(network):
         assert shape.contrastive_gradient(weights, contexts, contrasts) @ nudge == pytest.approx(slope, rel=1e-4)
 
 
+def test_rare_words_are_normalised_and_have_the_gradient_of_their_loss():
+    pick = np.random.default_rng(2)
+    counts = pick.integers(5, size=SIDE * SIDE)
+    shape = LogBilinear(np.array([9, 5, counts.sum()]), 2, 4, counts)
+    weights = pick.normal(size=len(shape.initial_weights(pick))) / 2
+    scores, log_sums = shape.rare_scores(weights, np.tile([0, 2], (len(counts), 1)), np.arange(len(counts)))
+    assert (counts @ np.exp(scores) + 1) / (counts.sum() + 1) == pytest.approx(np.exp(log_sums[0]), rel=1e-5)
+    tokens = np.array([2, 0, 2])
+    inputs = shape.contexts(tokens, np.arange(3)), shape.contrasts(tokens, 2, pick)
+    cells = shape.rare_contrasts(np.array([5, 700]), 2, pick)
+
+    def loss(at):
+        vectors, positions, outputs = shape._parts(at)
+        hashed = outputs[-2 * SIDE + cells // SIDE] + outputs[-SIDE + cells % SIDE]
+        logits = np.einsum("tpd,pd,ctd->ct", vectors[inputs[0][[0, 2]]], positions, hashed) - np.log(2)
+        return np.logaddexp(0, -logits[0]).sum() + np.logaddexp(0, logits[1:]).sum()
+
+    gradient = shape.contrastive_gradient(weights, *inputs, cells) - shape.contrastive_gradient(weights, *inputs)
+    nudge = pick.normal(size=len(weights)) * 1e-6
+    assert gradient @ nudge == pytest.approx((loss(weights + nudge) - loss(weights - nudge)) / 2, rel=1e-4)
+
+
+def plain_score(model, counts, text):
+    """A softmax over the classes, and one over every single word of the token's class."""
+    shape, total = model.network, 0.0
+    (inputs, positions, outputs), rare = shape._parts(model.weights.astype(np.float64)), shape.start - 1
+    numbers, history = dict(zip(model.frequent.index.tolist(), range(rare))), [shape.start] * shape.context
+    words = {token: (shape.class_of[n], shape.shares[n], outputs[n]) for token, n in numbers.items()}
+    for token in counts.keys() - numbers.keys():
+        hashed = outputs[-2 * SIDE + token // SIDE % SIDE] + outputs[-SIDE + token % SIDE]
+        words[token] = shape.class_of[rare], counts[token] + 1, hashed
+    words[None] = shape.class_of[rare], 1, 0 * outputs[0]
+    for token in language_model._tokens(pa.array([text]))[0].tolist():
+        predicted, token = (inputs[history[: shape.context]] * positions).sum(axis=0), token if token in words else None
+        classes = shape.shares[shape.start :] * np.exp(outputs[shape.start : len(shape.shares)] @ predicted)
+        own = words[token][0]
+        members = {word: n * np.exp(vector @ predicted) for word, (kind, n, vector) in words.items() if kind == own}
+        total += math.log10(classes[own] / classes.sum() * members[token] / sum(members.values()))
+        history.insert(0, numbers.get(token, rare))
+    return total
+
+
+def test_scores_equal_full_softmaxes_whatever_the_splits_and_rare_words_learn_their_places(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_FREQUENT_TOKENS", 10)
+    pick = random.Random(1)
+    texts = [" ".join(f"a {pick.choice(WORDS[:20])} b {pick.choice(WORDS[-20:])}" for _ in range(20)) for _ in range(300)]
+    training, settings = documents(spark, enumerate(texts)), Settings(vocabulary=2, batch_tokens=64)
+    model, other = (fit_language_model(training.repartition(splits), settings) for splits in (3, 8))
+    assert np.array_equal(model.weights, other.weights)
+    probes = [f"a {WORDS[0]} b {WORDS[-1]} " * 5, f"a {WORDS[-1]} b {WORDS[0]} " * 5, f"{texts[0]} unseen a unseen"]
+    scores = [score for _, score in tuples(score_likelihood(documents(spark, enumerate(probes)), model), "doc_id", "score")]
+    counts = {token % 2**64: count for token, count in tuples(model.counts)}
+    assert scores == pytest.approx([plain_score(model, counts, text) for text in probes], rel=1e-4)
+    assert scores[0] > scores[1] + 5
+
+
+def test_query_learns_only_from_the_documents_that_are_not_held_out(spark, small_tables):
+    stored = {row["doc_id"]: tokens_of(row["text"]) for row in stored_rows(small_tables, "documents")}
+    held_out = {doc_id for doc_id in stored if zlib.crc32(str(doc_id).encode()) % 7 == 2}
+    counts = Counter(token for doc_id in stored.keys() - held_out for token in stored[doc_id])
+    found = tuples(queries.likelihood_scores(spark, small_tables), "doc_id", "held_out", "n_known", "train_tokens")
+    expected = ((n, n in held_out, sum(token in counts for token in own), counts.total()) for n, own in stored.items())
+    assert found == sorted(expected, key=repr)
+
+
 def test_an_empty_table(spark):
     model = fit_language_model(documents(spark, []))
     assert tuples(score_likelihood(documents(spark, []), model)) == []
