@@ -1,8 +1,9 @@
 """The exact search for links inside crowds of similar documents, which neighbours alone cannot settle.
 
-A prefix filter (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007) first breaks
-up crowds that only share boilerplate. What remains is compared in tiles of bounded size by matrix
-products, and a tile returns only as many links as it takes to connect what it found.
+A prefix filter (Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007) lists under each
+rare shingle the documents that it may link. Lists that overlap form a pool. Each pool is compared either
+list by list or as a whole, whichever moves fewer bytes, in tiles of bounded size by matrix products. A tile
+returns only as many links as it takes to connect what it found.
 """
 
 import numpy as np
@@ -21,6 +22,7 @@ from gapsmith.session import checkpointed
 # Any order of shingles gives the same links. Knowing this many of the commonest makes it a quick one.
 _COMMON_SHINGLES = 1_000_000
 _BLOCK_BYTES, _BYTES_PER_DOCUMENT, _MATRIX_COLUMNS = 1 << 20, 2_000, 4_096
+_GROUP = ("pool", "is_list", "group")
 
 
 def _common_shingles(members: DataFrame, resemblance: Resemblance) -> np.ndarray:
@@ -36,11 +38,11 @@ def _common_shingles(members: DataFrame, resemblance: Resemblance) -> np.ndarray
     return unsigned(shared.orderBy(F.desc("holders"), "shingle").limit(_COMMON_SHINGLES).toArrow()["shingle"])[::-1]
 
 
-def _pools(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Groups of members, by ``doc_id`` and ``pool``, between which there is no link left to find.
+def _lists(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each ``doc_id`` of each distinct ``group`` of members, with one ``holder`` per group. Every link lies in one.
 
-    With shingles ordered from rare to common, two linked sets share one that lies in the long prefix
-    of both and in the short prefix of the smaller.
+    With shingles ordered from rare to common, the first that two linked sets share lies in the long prefix
+    of both and in the short prefix of the smaller, and enough shingles follow it in both.
     """
     common, percent = pd.Index(_common_shingles(members, resemblance)), resemblance.percent
 
@@ -52,34 +54,62 @@ def _pools(members: DataFrame, resemblance: Resemblance) -> DataFrame:
         in_long = 100 * from_here >= percent * sizes[owners]
         in_short = (100 + percent) * from_here >= 2 * percent * sizes[owners]
         ids = {name: batch[name].take(owners[in_long]) for name in ("doc_id", "component")}
-        return {**ids, "shingle": signed(shingles[in_long]), "in_short": in_short[in_long]}
+        facts = {"shingle": signed(shingles), "in_short": in_short, "size": sizes[owners], "from_here": from_here}
+        return {**ids, **{name: values[in_long] for name, values in facts.items()}}
 
-    schema = "doc_id long, component long, shingle long, in_short boolean"
+    schema = "doc_id long, component long, shingle long, in_short boolean, size long, from_here long"
     prefixes = checkpointed(map_slices(members, schema, prefixes_of))
     may_link = F.bool_or("in_short") & (F.min("component") != F.max("component"))
-    shingles = prefixes.groupBy("shingle").agg(F.min("doc_id").alias("holder"), may_link.alias("may_link"))
-    ties = lookup_join(prefixes, shingles.where("may_link").drop("may_link"), ["shingle"], ["doc_id"], "inner")
-    return connected_components(ties.select("doc_id", "holder")).toDF("doc_id", "pool")
+    # Shingles with the same holders, such as those around one changed word, make one group.
+    group = F.xxhash64(F.sum(F.xxhash64("doc_id").cast("decimal(38, 0)"))).alias("group")
+    least = F.min("doc_id").alias("holder"), F.min("size").alias("smallest")
+    shingles = prefixes.groupBy("shingle").agg(group, *least, may_link.alias("may_link"))
+    entries = lookup_join(prefixes, shingles.where("may_link").drop("may_link"), ["shingle"], ["doc_id"], "inner")
+    has_room = (100 + percent) * F.col("from_here") >= percent * (F.col("size") + F.col("smallest"))
+    return checkpointed(entries.where(has_room).select("doc_id", "group", "holder").distinct())
+
+
+def _layouts(groups: DataFrame, members: DataFrame) -> DataFrame:
+    """The blocks of the groups that are compared: per pool, itself or its lists, by the bytes that they send."""
+    size = F.octet_length("text") + _BYTES_PER_DOCUMENT
+    inner = F.when(F.max("size") > _BLOCK_BYTES, F.max("size")).otherwise(0)
+    outer = F.when(F.count("*") > 1, F.sum("size") - inner).otherwise(0)
+    inner_blocks, outer_blocks = F.ceil(inner / _BLOCK_BYTES), F.ceil(outer / _BLOCK_BYTES)
+    layouts = checkpointed(
+        groups.join(members.select("doc_id", "component", size.alias("size")), "doc_id")
+        .groupBy(*_GROUP, "component")
+        .agg(F.sum("size").alias("size"))
+        .groupBy(*_GROUP)
+        .agg(
+            F.max(F.struct("size", "component")).component.alias("largest"),
+            inner_blocks.alias("inner_blocks"),
+            outer_blocks.alias("outer_blocks"),
+            (1.0 * inner * outer_blocks + 1.0 * outer * (inner_blocks + outer_blocks)).alias("traffic"),
+        )
+        .where("outer_blocks > 0")
+    )
+    saving = F.sum(F.when(F.col("is_list"), -F.col("traffic")).otherwise(F.col("traffic")))
+    choices = layouts.groupBy("pool").agg((saving > 0).alias("is_list"))
+    return lookup_join(layouts.drop("traffic"), choices, ["pool", "is_list"], ["group"], "inner")
 
 
-def _tiles(pooled: DataFrame) -> DataFrame:
-    """Each document once per pair of blocks that its own block belongs to.
+def _tiles(members: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Each document once per pair of blocks that it belongs to, in each group in which it is compared.
 
-    A pool's largest component has blocks of its own, numbered below 0, which need not meet each
-    other. A huge group of copies with a few stragglers thus costs one pass over the group.
+    If a group's largest component fills a block, it has blocks of its own, numbered below 0, which need not
+    meet each other. A huge group of copies with a few stragglers thus costs one pass over the group.
     """
-    weights = pooled.groupBy("pool", "component").agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT).alias("size"))
-    layout = weights.groupBy("pool").agg(
-        F.max(F.struct("size", "component")).component.alias("largest"),
-        F.ceil(F.max("size") / _BLOCK_BYTES).alias("inner_blocks"),
-        F.ceil((F.sum("size") - F.max("size")) / _BLOCK_BYTES).alias("outer_blocks"),
-    )
-    is_inner, draw = F.col("component") == F.col("largest"), F.xxhash64("doc_id", "text")
+    lists = _lists(members, resemblance)
+    pools = connected_components(lists.select("doc_id", "holder")).toDF("doc_id", "pool")
+    whole = pools.withColumns({"is_list": F.lit(False), "group": F.col("pool")})
+    groups = checkpointed(whole.union(lists.join(pools, "doc_id").select("doc_id", "pool", F.lit(True), "group")))
+    is_inner, draw = (F.col("component") == F.col("largest")) & (F.col("inner_blocks") > 0), F.xxhash64("doc_id", "text")
     block = F.when(is_inner, -1 - F.pmod(draw, "inner_blocks")).otherwise(F.pmod(draw, "outer_blocks"))
     partners = F.sequence(F.when(is_inner, 0).otherwise(-F.col("inner_blocks")), F.col("outer_blocks") - 1)
     return (
-        lookup_join(pooled, layout, ["pool"], ["doc_id"])
-        .select("pool", "component", "text", block.alias("block"), F.explode(partners).alias("partner"))
+        lookup_join(groups, _layouts(groups, members), _GROUP, ["doc_id"], "inner")
+        .join(members, "doc_id")
+        .select(*_GROUP, "component", "text", block.alias("block"), F.explode(partners).alias("partner"))
         .withColumns({"block": F.least("block", "partner"), "partner": F.greatest("block", "partner")})
     )
 
@@ -105,11 +135,10 @@ def crowd_links(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Pairs of components that between them imply every link inside a crowd.
 
     ``members`` has the ``doc_id``, ``text``, ``crowd`` and present ``component`` of each document.
-    The work is quadratic only in documents that pass the prefix filter and yet stay apart.
+    The work is quadratic only in documents that have one and the same shingle in their prefixes and yet stay apart.
     """
 
     def links_of(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, resemblance)
 
-    pooled = checkpointed(members.join(_pools(members, resemblance), "doc_id"))
-    return _tiles(pooled).groupBy("pool", "block", "partner").applyInArrow(links_of, "a long, b long")
+    return _tiles(members, resemblance).groupBy(*_GROUP, "block", "partner").applyInArrow(links_of, "a long, b long")

@@ -5,10 +5,11 @@ import random
 
 import pytest
 
-from gapsmith.llm import crowds, near_duplicates
+from gapsmith.llm import crowds, near_duplicates, queries
 from gapsmith.llm.components import connected_components
 from gapsmith.llm.shingles import Resemblance
 from tests.llm.corpus import ODD_ROWS, documents, frame, prose, tuples
+from tests.support import stored_rows
 
 
 def variant(words, edits, pick):
@@ -71,6 +72,37 @@ def test_the_exact_search_alone_finds_every_link_across_many_tiles(spark, monkey
     assert groups == {doc_id: group for doc_id, _, group, _ in brute_force(records, resemblance)}
 
 
+def template_pages(count, values):
+    """Pages of one 200-word template with ten slots. Every tenth differs from the one before in three at most."""
+    pick, words, pages = random.Random(count), prose(7, 200), []
+    for doc_id in range(count):
+        for place in range(10, 70 if doc_id % 10 == 9 else 200, 20):
+            words[place] = f"value{pick.randrange(values)}"
+        pages.append((doc_id, " ".join(words)))
+    return pages
+
+
+def as_crowd(spark, records):
+    return documents(spark, records).selectExpr("doc_id", "text", "0L AS crowd", "doc_id AS component")
+
+
+def test_template_pages_are_compared_list_by_list_and_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(crowds, "_BLOCK_BYTES", 60_000)
+    records, resemblance = template_pages(400, 30), Resemblance(3, 85)
+    groups = smallest_reachable(dict(records), tuples(crowds.crowd_links(as_crowd(spark, records), resemblance)))
+    assert groups == {doc_id: group for doc_id, _, group, _ in brute_force(records, resemblance)}
+
+
+def test_twice_as_many_template_pages_send_twice_as_many_texts(spark):
+    few, many = (crowds._tiles(as_crowd(spark, template_pages(n, 100)), Resemblance(3, 85)).count() for n in (4000, 8000))
+    assert many < 2.1 * few < 2.1 * 8 * 4000
+
+
+def test_query_equals_brute_force(spark, small_tables):
+    records = [(row["doc_id"], row["text"]) for row in stored_rows(small_tables, "documents")]
+    assert tuples(queries.near_duplicate_groups(spark, small_tables)) == brute_force(records, Resemblance(3, 85))
+
+
 def test_components_of_chains_and_stars_that_span_many_tasks(spark):
     nodes = random.Random(1).sample(range(-5_000, 5_000), 900)
     links = [*itertools.pairwise(nodes[:400]), *((nodes[400], leaf) for leaf in nodes[401:700])]
