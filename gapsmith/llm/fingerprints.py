@@ -8,8 +8,9 @@ digest; an insertion therefore changes one section and shifts none. Everything i
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import indexes_where, let, record
+from gapsmith.functions.arrays import indexes_where, let, once, record, running_totals
 from gapsmith.functions.text import or_blank
+from gapsmith.llm.documents import boxed, unboxed
 
 _PARAGRAPH = r"[^\n]*+\n(?:[ \t\r]*+\n)*+|[^\n]++"
 _PARAGRAPHS_PER_SECTION = 8
@@ -27,6 +28,15 @@ def _parent(level: str, children: Column, name: str) -> Column:
     )
 
 
+def _cut_at(items: Column, firsts: Column) -> Column:
+    """``items`` as consecutive groups that start at the indexes ``firsts``."""
+
+    def between(first: Column, following: Column) -> Column:
+        return F.slice(items, first + 1, F.coalesce(following, F.array_size(items)) - first)
+
+    return let(firsts, lambda at: F.zip_with(at, F.slice(at, 2, F.array_size(at)), between))
+
+
 def merkle_tree(text: Column | str) -> Column:
     """The root, with its ``sections`` and their ``paragraphs``; each has a SHA-256 ``digest`` and ``n_chars``.
 
@@ -41,11 +51,7 @@ def merkle_tree(text: Column | str) -> Column:
         return paragraph.is_heading | (F.crc32(paragraph.digest.cast("binary")) % _PARAGRAPHS_PER_SECTION == 0)
 
     def sections(leaves: Column) -> Column:
-        def between(first: Column, following: Column) -> Column:
-            return F.slice(leaves, first + 1, F.coalesce(following, F.array_size(leaves)) - first)
-
-        firsts = F.array_union(F.array(F.lit(0)), indexes_where(leaves, opens_section))
-        groups = let(firsts, lambda at: F.zip_with(at, F.slice(at, 2, F.array_size(at)), between))
+        groups = _cut_at(leaves, F.array_union(F.array(F.lit(0)), indexes_where(leaves, opens_section)))
         filled = F.filter(groups, lambda group: F.array_size(group) > 0)
         return F.transform(filled, lambda group: _parent("section", group, "paragraphs"))
 
@@ -76,6 +82,64 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left.digest == right.digest, 1.0).otherwise(2.0 * shared / total)
 
 
+def _placed(nodes: Column, start: Column, is_new: Column) -> Column:
+    """Consecutive ``nodes`` of one version, each with the ``start`` of its text."""
+
+    def placed(node: Column, offset: Column) -> Column:
+        return record(digest=node.digest, is_new=is_new, start=start + offset, node=node)
+
+    return F.zip_with(nodes, F.slice(let(nodes.n_chars, running_totals), 1, F.array_size(nodes)), placed)
+
+
+def _without_twins(placed: Column) -> Column:
+    """The placed nodes that are left when equal ones of the two versions pair off, earliest first."""
+
+    def surplus(equals: Column) -> Column:
+        old = F.array_size(F.filter(equals, lambda each: ~each.is_new))
+        new = F.array_size(equals) - old
+        return F.when(old > new, F.slice(equals, new + 1, old - new)).otherwise(F.slice(equals, 2 * old + 1, new - old))
+
+    def unpaired(ordered: Column) -> Column:
+        firsts = F.transform(ordered, lambda each, at: F.when(~each.digest.eqNullSafe(F.get(ordered, at - 1).digest), at))
+        return F.flatten(F.transform(_cut_at(ordered, F.array_compact(firsts)), surplus))
+
+    return let(F.sort_array(placed), unpaired)
+
+
+def edited_ranges(old: Column, new: Column) -> Column:
+    """The paragraphs that are ``removed`` from one tree or ``added`` in the other, with ``start`` and ``n_chars``.
+
+    This is ``locate_edits`` for two trees in one row, without moves and without a shuffle. Only differing
+    roots are opened, and only their differing sections.
+    """
+    sections = F.concat(_placed(old.sections, F.lit(0), F.lit(False)), _placed(new.sections, F.lit(0), F.lit(True)))
+    opened = F.transform(_without_twins(sections), lambda each: _placed(each.node.paragraphs, each.start, each.is_new))
+    edits = F.transform(
+        _without_twins(F.flatten(opened)),
+        lambda each: record(change=F.when(each.is_new, "added").otherwise("removed"), start=each.start, n_chars=each.node.n_chars),
+    )
+    return F.when(old.digest == new.digest, F.array()).otherwise(F.sort_array(edits))
+
+
+def compare_versions(rows: DataFrame, text: str, edited: str, other: str) -> DataFrame:
+    """Compare the column ``text`` of each row with an ``edited`` version of it, and with some ``other`` text.
+
+    Adds its ``n_chars`` and ``fingerprint``, the ``edited_fingerprint``, its ``likeness`` to both as ``near_edited``
+    and ``near_other``, and the ``edited_ranges`` as ``edits``. These replace columns of their names. Null texts
+    are empty, and every row stays.
+    """
+    own, changed = F.col("own"), F.col("changed")
+    return unboxed(
+        boxed(rows, once(own=merkle_tree(text), changed=merkle_tree(edited), other=merkle_tree(other))),
+        n_chars=own.n_chars.cast("long"),
+        fingerprint=own.digest,
+        edited_fingerprint=changed.digest,
+        near_edited=likeness(own, changed),
+        near_other=likeness(own, F.col("other")),
+        edits=edited_ranges(own, changed),
+    )
+
+
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, the root ``fingerprint`` and the ``tree`` of every row, repeated or without an id alike."""
     trees = documents.select("doc_id", merkle_tree("text").alias("tree"))
