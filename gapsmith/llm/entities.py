@@ -20,10 +20,24 @@ GIVEN_NAMES = {
     ("Greek", "female"): "Αγγελική Βασιλική Γεωργία Δήμητρα Ειρήνη Ελένη Κατερίνα Μαρία Σοφία",
     ("Greek", "male"): "Ανδρέας Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος",
 }
-# Forms of address that a name follows.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Mme Mlle Monsieur Madame Sr Sra Srta Señor Señora г-н г-жа".split()
+# Frequent family names.
+FAMILY_NAMES = (
+    "Ali Anderson Chen Davis Dubois Fernandez Fischer Garcia Gonzalez Gupta Hernandez Huang Jackson Johnson Jones Khan "
+    "Kim Kumar Lee Li Liu Lopez Martinez Meyer Miller Moore Müller Nguyen Patel Perez Robinson Rodriguez Rossi Sanchez "
+    "Santos Sato Schmidt Schneider Sharma Silva Singh Smith Suzuki Tanaka Taylor Thompson Wang Williams Wilson Wu Yang "
+    "Zhang Zhao Zhou"
+)
+# Forms of address and other cues that a name follows, by the gender that they tell.
+TITLES = {
+    "female": "Mrs|Ms|Miss|Frau|Mme|Mlle|Madame|Sra|Srta|Señora|г-жа",
+    "male": "Mr|Herr|Monsieur|Sr|Señor|г-н",
+    None: "Dr|Prof|name is|[Ss]igned by|[Ww]ritten by|Author:|Signed-off-by:",
+}
+# English words that have a capital only because they open a sentence.
+_OPENERS = "A|After|And|As|At|But|By|Dear|For|From|Hello|Hi|If|In|Now|On|Since|So|That|The|Then|This|To|When|While|With"
 # Words after which a credential is assigned, and prefixes that mark one by themselves.
-_SECRET_WORDS = "token|secret|passw(?:or)?d|pwd|(?:api|access|secret|private)[_-]?key"
+_PASSWORD_WORDS = "passw(?:or)?d|passphrase|pwd"
+_SECRET_WORDS = f"token|secret|{_PASSWORD_WORDS}|(?:api|access|secret|private)[_-]?key"
 _SECRET_PREFIXES = "AKIA|gh[opsu]_|sk-|sk_live_|xox[abp]-|Bearer |eyJ"
 # Words for a street: English ones follow its name, German ones end it, French and Spanish ones precede it.
 _STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane"
@@ -32,38 +46,52 @@ _STREET_BEFORE = "(?:[Rr]ue|avenue|boulevard|[Cc]alle|[Aa]venida)(?: (?:de la|de
 STREET_WORD = rf"(?i)(?<= )(?:{_STREET_AFTER})\z|(?:{_STREET_ENDING})(?= \d)|(?<!\S){_STREET_BEFORE}(?= )"
 
 _GIVEN = "|".join(" ".join(GIVEN_NAMES.values()).split())
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
+_FAMILY = "|".join(FAMILY_NAMES.split())
+NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)*+"
+_INITIAL = r"[A-Z]\."
+_TITLE = rf"(?:{'|'.join(TITLES.values())})\.? "
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}+"
 _HOUSE = r"[1-9]\d{0,4}+[A-Za-z]?"
-_STREET_NAME = rf"{_NAME}(?: {_NAME}){{0,2}}"
+_STREET_NAME = rf"{NAME}(?: (?!(?:{_STREET_AFTER}|{_STREET_BEFORE})\b){NAME})*+"
 # Thai, Lao, kana, Han and Hangul, whose words may touch an entity with no space between.
 _UNSPACED = r"฀-໿぀-ヿ㐀-鿿가-힯"
 _SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
 _WORD_START, _WORD_END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
-_MAILBOX = f"(?:{_SPACED}[{_SPACED}._%+-]{{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}]{{1,64}}+)"
+# A mailbox is read only from the start of its run of characters, so it may be of any length.
+_MAILBOX_START = f"(?:(?<![._%+-])[._%+-]*+|(?=[{_UNSPACED}]))"
+_MAILBOX = f"(?:{_SPACED}[{_SPACED}._%+-]*+|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
 _TOP_DOMAIN = rf"(?:[{_UNSPACED}]{{2,63}}+|[\p{{L}}&&[^{_UNSPACED}]]{{2,63}}+)"
-_ASSIGNED = rf"""(?i:{_SECRET_WORDS})["']?[ \t]*+[:=][ \t]*+"""
+_ASSIGNED, _PASSWORD = (rf"""(?i:{words})["']?[ \t]*+[:=][ \t]*+""" for words in (_SECRET_WORDS, _PASSWORD_WORDS))
+# What code puts where a credential could stand: a call, a subscript, a type or a placeholder.
+_NO_CODE = r"(?![\w.]++[(\[<]|(?:(?:\p{Lu}\p{Ll}{2,}+)++|(?:[iu]|u?int|bytes)(?:8|16|32|64|128|256))\b|[$<{%*=>])"
+_PRIVATE_KEY = r"-----BEGIN (?:(?!PRIVATE)[A-Z\d]++ )*+PRIVATE KEY(?: BLOCK)?-----\s*+"
 _KEY_CHARACTER = f"[{_SPACED}_+/-]"
 _KEY_PARTS = rf"(?:\.{_KEY_CHARACTER}{{8,}}+)*+"
 
 
 class _Form(NamedTuple):
-    """A way to write an entity: a ``lead`` that says nothing about anyone, then the ``value``."""
+    """A way to write an entity: the ``value``, between a ``lead`` and a ``tail`` that say nothing about anyone."""
 
     kind: str
     lead: str
     value: str
+    tail: str = ""
 
 
 _WORD_FORMS = (
-    _Form("email", "", rf"{_MAILBOX}@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,126}}{_TOP_DOMAIN}"),
+    _Form("secret", _PRIVATE_KEY, r"[^-]++(?:-(?!----)[^-]*+)*+", "-----END"),
+    _Form("secret", _PRIVATE_KEY, r"[A-Za-z\d+/=]++(?:\r?\n[A-Za-z\d+/=]++)*+"),
+    _Form("secret", r"[a-z\d]++://[^\s:/@]*+:", r"(?![$<{*])[^\s/@]++", "@[\\w.-]++"),
+    _Form("email", _MAILBOX_START, rf"{_MAILBOX}@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,126}}{_TOP_DOMAIN}"),
+    _Form("secret", f"""{_PASSWORD}["']""", r"""(?![$<{%*])(?=[^\s"'\w]*+\w)[^\s"']++"""),
+    _Form("secret", _PASSWORD, rf"""{_NO_CODE}(?=[^\s"'\d,;)&=:]*+\d)(?:[^\s"'.,;)&]++|\.(?=\w))++"""),
     _Form("secret", f"""{_ASSIGNED}["']""", r"""(?=[^\s"'\d]*+\d)[^\s"']{8,}+"""),
-    _Form("secret", f"""{_ASSIGNED}["']?""", f"{_KEY_CHARACTER}{{8,}}+{_KEY_PARTS}"),
+    _Form("secret", f"""{_ASSIGNED}(?:["']|{_NO_CODE})""", f"{_KEY_CHARACTER}{{8,}}+{_KEY_PARTS}"),
     _Form("secret", _SECRET_PREFIXES, rf"(?=[a-z_-]{{0,63}}+[A-Z\d])[{_SPACED}_-]{{16,}}+{_KEY_PARTS}"),
     _Form("iban", "", r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}+|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"),
     _Form("ipv6", "", rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"),
+    _Form("ipv6", "", rf"(?i:f[c-f]|2\p{{XDigit}}(?!00))\p{{XDigit}}{{2}}:(?::{_HEXTET}){{1,6}}"),
     _Form("address", "", rf"\p{{Lu}}\p{{Ll}}++(?= \d)(?<={_STREET_ENDING}) {_HOUSE}"),
     _Form("address", "", f"{_STREET_BEFORE} {_STREET_NAME},? {_HOUSE}"),
 )
@@ -73,24 +101,30 @@ _NUMBER_FORMS = (
     _Form("national_id", "", r"\d{3}-\d{2}-\d{4}"),
     _Form("phone", r"(?:\+\d{1,3}[ .-]?)?", r"(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"),
     _Form("phone", r"\+(?:[17]|\d{3}(?=[ .(-])|\d\d)[ .-]?", r"\(?\d(?:[ .()-]{0,2}\d){6,13}"),
+    _Form("phone", r"(?<!\d )", r"[2-9]\d\d [2-9]\d\d \d{4}(?! \d)"),
     _Form("address", "", f"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER})|,? {_STREET_BEFORE} {_STREET_NAME})"),
 )
 _FORMS = (*_WORD_FORMS, *_NUMBER_FORMS)
-# Of several titles only the last is matched, so that a run of them is not read again from each.
-_TITLED = rf"{_TITLE}(?!{_TITLE}){_NAME}(?: {_NAME})?"
-_PERSON = rf"(?=[\p{{Lu}}г])(?:{_TITLED}|(?=\p{{L}}++ \p{{Lu}})(?:(?:{_GIVEN}) ){{1,2}}{_NAME})"
+_NEXT_NAME = rf" (?:{_INITIAL} )*+(?!{_TITLE}){NAME}{_WORD_END}"
+# How a person's name starts. Of several titles only the last is matched, so a run of them is read once.
+_NAME_STARTS = (
+    rf"{_TITLE}(?:{_INITIAL} )*+(?!{_TITLE}){NAME}",
+    rf"(?:{_GIVEN}){_NEXT_NAME}",
+    rf"(?<!\p{{Ll}}-)(?!(?:{_OPENERS}) |{_TITLE}){NAME}(?: {_INITIAL}|{_NEXT_NAME})?? (?:{_FAMILY}){_WORD_END}",
+    rf"(?:{_FAMILY}), (?:{_GIVEN}){_WORD_END}",
+    rf"(?:{_GIVEN.upper()}) (?:{_INITIAL} |\p{{Lu}}++ )?(?:{_FAMILY.upper()}){_WORD_END}",
+)
+_PERSON = rf"(?=[\p{{Lu}}гnsw])(?=.['’]?\p{{L}}*+(?:[.,:]? \p{{Lu}}|-| is | by ))(?:{'|'.join(_NAME_STARTS)})(?:{_NEXT_NAME})*+"
 
 
 def _any_of(forms: tuple[_Form, ...]) -> str:
-    return "|".join(f"(?:{form.lead})(?:{form.value})" for form in forms)
+    return "|".join(f"(?:{form.lead})(?:{form.value}){form.tail}" for form in forms)
 
 
-# Most words are passed over at one glance, before the costlier test for a word's start and any form.
-_NO_PLAIN_WORD = r"(?<![a-z])(?!\s|\p{Ll}++[.,]?\s++[^:=])"
-MENTION = (
-    f"{_NO_PLAIN_WORD}{_WORD_START}"
-    rf"(?:{_any_of(_WORD_FORMS)}|(?=[\d(+])(?:{_any_of(_NUMBER_FORMS)})|{_PERSON}){_WORD_END}"
-)
+UNFILTERED_MENTION = rf"{_WORD_START}(?:{_any_of(_WORD_FORMS)}|(?=[\d(+])(?:{_any_of(_NUMBER_FORMS)})|{_PERSON}){_WORD_END}"
+# Most words are passed over at one glance: all in lower case but those with which a form may start.
+_NO_PLAIN_WORD = r"(?<![a-z])(?!\s|(?!(?=[abcnrsw])(?:rue|aven|boulevard|calle|name|signed|written))\p{Ll}++[.,]?\s++[^:=])"
+MENTION = _NO_PLAIN_WORD + UNFILTERED_MENTION
 SEPARATED_KINDS = ("card", "iban", "national_id", "phone")
 
 
@@ -129,38 +163,51 @@ def _is_whole(text: Column, pattern: str) -> Column:
 
 
 def _names_in(person: Column) -> Column:
-    return F.split(F.regexp_replace(person, rf"\A{_TITLE}", ""), " ")
+    return F.split(F.regexp_replace(person, rf"\A{_TITLE}", ""), "[.,]? ")
 
 
 def _pieces_of(gap: Column, mention: Column) -> Column:
-    def piece(before: Column, kind: Column, value: Column) -> Column:
-        return record(before=before, kind=kind, value=value)
+    nothing = F.lit(None).cast("string")
+
+    def piece(before: Column, kind: Column = nothing, value: Column = F.lit(""), gender: Column = nothing) -> Column:
+        return record(before=before, kind=kind, value=value, gender=gender)
+
+    def name_pieces(person: Column) -> Column:
+        def name_piece(name: Column, index: Column) -> Column:
+            before = F.when(index == 0, F.concat(gap, person.title)).otherwise(F.get(person.gaps, index - 1))
+            kind = F.when(F.length(name) == 1, "initial").when(_is_whole(name, f"(?iu){_GIVEN}"), "given_name")
+            told = (F.when(_is_whole(person.title, rf"(?:{TITLES[each]})\.? "), each) for each in ("female", "male"))
+            is_given = (index == 0) & (F.array_size(person.gaps) > 0)
+            return piece(before, kind.otherwise("name"), name, F.when(is_given, F.coalesce(*told)))
 
-    def name_piece(name: Column, index: Column) -> Column:
-        before = F.when(index == 0, F.concat(gap, F.regexp_extract(mention, rf"\A{_TITLE}", 0))).otherwise(" ")
-        return piece(before, F.when(_is_whole(name, _GIVEN), "given_name").otherwise("name"), name)
+        return F.transform(_names_in(mention), name_piece)
 
+    title = F.regexp_extract(mention, rf"\A{_TITLE}", 0)
+    gaps = F.regexp_extract_all(F.substr(mention, F.length(title) + 1), F.lit("[.,]? "), 0)
     bare = F.regexp_replace(mention, r"\W", "")
     checks = {"card": luhn_remainder(bare) == 0, "iban": iban_remainder(bare) == 1}
-    pieces = F.when(mention.isNull(), F.array(piece(gap, F.lit(None).cast("string"), F.lit(""))))
+    pieces = F.when(mention.isNull(), F.array(piece(gap)))
     for form in _FORMS:
-        pattern = rf"\A({form.lead})({form.value})\z"
-        lead, value = (F.regexp_extract(mention, pattern, group) for group in (1, 2))
-        kind = F.when(checks.get(form.kind, F.lit(True)), form.kind)
-        pieces = pieces.when(mention.rlike(pattern), F.array(piece(F.concat(gap, lead), kind, value)))
-    return pieces.otherwise(F.transform(_names_in(mention), name_piece))
+        pattern = rf"\A({form.lead})({form.value})({form.tail})\z"
+        lead, value, tail = (F.regexp_extract(mention, pattern, group) for group in (1, 2, 3))
+        own = piece(F.concat(gap, lead), F.when(checks.get(form.kind, F.lit(True)), form.kind), value)
+        pieces = pieces.when(mention.rlike(pattern), F.array(own, piece(tail)) if form.tail else F.array(own))
+    return pieces.otherwise(let(record(title=title, gaps=gaps), name_pieces))
 
 
 def split_at_entities(text: Column) -> Column:
     """``text`` as pieces, each the plain text ``before`` an entity, then its ``kind`` and ``value``.
 
     The kind is null where the value is no entity: at the end, and for numbers whose check digits are
-    wrong. A person is a listed given name or a title, followed by a name. Once a text has named a
-    person, each part of that name is an entity wherever it stands in that text. An address is a
-    street with a house number, in English, German, French or Spanish.
+    wrong. A person is a whole run of capitalised words and initials that follows a title or another cue,
+    starts with a listed given name, or has a listed family name among its first three. A title also tells the
+    ``gender`` of the given name. Once a text has named a person, each part of that name and every listed given
+    name is an entity wherever it stands in that text. An address is a street with a house number, in English,
+    German, French or Spanish.
     """
     persons = F.filter(F.regexp_extract_all(text, F.lit(MENTION), 0), lambda found: _is_whole(found, _PERSON))
-    names = F.array_distinct(F.flatten(F.transform(persons, _names_in)))
+    parts = F.flatten(F.transform(persons, lambda person: F.array_append(_names_in(person), f"(?:{_GIVEN})")))
+    names = F.filter(F.array_distinct(parts), lambda name: F.length(name) > 1)
     longest_first = F.array_join(F.array_append(F.sort_array(names, asc=False), "(?!)"), "|")
     pattern = F.concat(F.lit(rf"{MENTION}|(?=\p{{Lu}}){_WORD_START}(?:"), longest_first, F.lit(f"){_WORD_END}"))
 

@@ -47,6 +47,14 @@ _SCRIPTS = {
 }
 # Endings of family names that tell gender.
 _GENDERED_ENDINGS = "ова|ева|ина|ская|ов|ев|ин|ский|ová|ova|ov|ska|ski|dóttir|son|ου|ος|ης|ας"
+# Per gender: given names that stand in for unlisted ones, and Latin, Cyrillic and Greek endings for made-up ones.
+SPARE_NAMES = {
+    "female": "agatha beatrice cecilia dorothy edith flora gertrude harriet imogen judith lydia matilda nora ruth vera",
+    "male": "albert bernard cedric dennis edmund felix gilbert harold ivor jasper leonard miles norman oscar victor",
+}
+_GIVEN_ENDINGS = {"female": ("ina", "ина", "ίνα"), "male": ("us", "ий", "ος")}
+# These identify nobody by themselves, and are permuted within their lists.
+_PERMUTED_KINDS = ("given_name", "initial")
 
 _ATTEMPTS_PER_PASS, _ATTEMPTS_PER_WIDTH = 16, 32
 _ENTITY_LIST = "array<struct<kind: string, start: int, n_chars: int>>"
@@ -98,14 +106,23 @@ def _street_address(original: Column, redrawn: Column, extra: Column) -> Column:
 
 
 def _given_names(key: str) -> Column:
-    """A map in which the names of each script and gender pass their places on, in a keyed order."""
+    """A map in which the initials, and the names of each script and gender, pass their places on, in a keyed order."""
     pairs = []
-    for listed in entities.GIVEN_NAMES.values():
+    for listed in (*entities.GIVEN_NAMES.values(), " ".join(string.ascii_lowercase)):
         names = sorted(listed.lower().split(), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         pairs += map(":".join, zip(names, [*names[1:], names[0]]))
     return F.str_to_map(F.lit(",".join(pairs)))
 
 
+def _gendered_name(gender: str, stem: Column, seed: Column, attempt: Column) -> Column:
+    """At first a spare name if ``stem`` is Latin, and else ``stem`` with an ending of that ``gender``."""
+    spare, (latin, cyrillic, greek) = SPARE_NAMES[gender].split(), _GIVEN_ENDINGS[gender]
+    is_latin = stem.rlike(r"\p{IsLatin}")
+    ending = F.when(is_latin, latin).when(stem.rlike(r"\p{IsCyrillic}"), cyrillic).when(stem.rlike(r"\p{IsGreek}"), greek)
+    drawn = F.lit(spare)[F.pmod(F.xxhash64(seed), F.lit(len(spare))).cast("int")]
+    return F.when(is_latin & (attempt < _ATTEMPTS_PER_PASS // 2), drawn).otherwise(F.concat_ws("", stem, ending))
+
+
 def _proposals(pending: DataFrame, key: str, attempts: range) -> DataFrame:
     """A ``surrogate`` per entity and attempt. Late attempts are longer, so a full format cannot stall."""
     kind, original, attempt = F.col("kind"), F.col("identity"), F.col("attempt")
@@ -115,7 +132,7 @@ def _proposals(pending: DataFrame, key: str, attempts: range) -> DataFrame:
         .when(kind == "phone", "(.)(.+)()")
         .when(kind == "card", "(.)(.+).()")
         .when(kind == "iban", "(..)..(.+)()")
-        .otherwise("()(.+)()")
+        .otherwise("(?s)()(.+)()")
     )
     head, body, ending = (F.call_function("regexp_extract", original, layout, F.lit(group)) for group in (1, 2, 3))
     secret = F.lit(hmac.digest(key.encode(), b"surrogates", "sha256").hex())
@@ -123,14 +140,16 @@ def _proposals(pending: DataFrame, key: str, attempts: range) -> DataFrame:
     extra = F.floor(attempt / _ATTEMPTS_PER_WIDTH).cast("int")
     widened = F.concat(F.repeat(F.left(body, F.lit(1)), extra), body)
     drawn = (
-        pending.select("kind", "identity", F.explode(F.lit(list(attempts))).alias("attempt"))
+        pending.select("kind", "identity", "gender", F.explode(F.lit(list(attempts))).alias("attempt"))
         .select("*", seed.alias("seed"), head.alias("head"), widened.alias("body"), ending.alias("ending"))
         .withColumn("body", _redrawn(F.col("body"), F.col("seed")))
     )
     check_digit = (10 - entities.luhn_remainder(F.concat("head", "body", F.lit("0")))) % 10
     check_digits = 98 - entities.iban_remainder(F.concat("head", F.lit("00"), "body"))
     surrogate = (
-        F.when(kind == "given_name", _given_names(key)[original])
+        F.when(kind.isin(*_PERMUTED_KINDS), _given_names(key)[original])
+        .when(F.col("gender") == "female", _gendered_name("female", F.col("body"), F.col("seed"), attempt))
+        .when(F.col("gender") == "male", _gendered_name("male", F.col("body"), F.col("seed"), attempt))
         .when(kind == "ipv4", _ip_address(original, F.col("seed"), extra))
         .when(kind == "address", _street_address(original, F.col("body"), extra))
         .when(kind == "card", F.concat("head", "body", check_digit.cast("string")))
@@ -140,15 +159,20 @@ def _proposals(pending: DataFrame, key: str, attempts: range) -> DataFrame:
     return drawn.select("kind", "identity", "attempt", F.explode(F.array(surrogate)).alias("surrogate"))
 
 
-def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
-    """The ``surrogate`` of each distinct ``kind`` and ``identity`` in ``found``.
+def assign_surrogates(found: DataFrame, key: str, standing: DataFrame | None = None) -> DataFrame:
+    """The ``surrogate`` of each distinct ``kind`` and ``identity`` in ``found``, of any ``gender`` that it states.
 
-    A proposal is refused if it is a real entity of the corpus, has been given out, or is also made
-    by an entity with an earlier claim; the loser draws again. Given names, which identify nobody by
-    themselves, are the exception that may be real: they are permuted within their list.
+    A proposal is refused if it is a real entity of the corpus, has been given out, or is also made by
+    an entity with an earlier claim; the loser draws again. So is a name that is among the words left
+    ``standing``. Only listed given names and initials may be real, as they are permuted. A name with
+    both genders counts as female.
     """
-    pending = checkpointed(found.select("kind", "identity").distinct())
-    taken = pending.where(F.col("kind") != "given_name").toDF("kind", "surrogate")
+    gender = F.col("gender") if "gender" in found.columns else F.lit(None).cast("string")
+    pending = checkpointed(found.groupBy("kind", "identity").agg(F.min(gender).alias("gender")))
+    listed = found.sparkSession.range(1).select(F.explode(F.map_keys(_given_names(key))))
+    words = (listed if standing is None else listed.union(standing)).toDF("surrogate").distinct()
+    real = pending.where(~F.col("kind").isin(*_PERMUTED_KINDS)).drop("gender")
+    taken = words.select(F.lit("name").alias("kind"), "surrogate").union(real)
     settled, attempts = [], range(2)
     for end in itertools.count(_ATTEMPTS_PER_PASS, _ATTEMPTS_PER_PASS):
         granted = (
@@ -161,7 +185,7 @@ def assign_surrogates(found: DataFrame, key: str) -> DataFrame:
         )
         refused = F.col("surrogate").isNull()
         outcome, left = checkpointed_with(pending.join(granted, ["kind", "identity"], "left"), F.count_if(refused))
-        settled.append(outcome.where(~refused))
+        settled.append(outcome.where(~refused).drop("gender"))
         if not left:
             break
         pending, attempts = outcome.where(refused).drop("surrogate"), range(attempts.stop, end)
@@ -177,7 +201,9 @@ def _spelled_like(kind: Column, value: Column, surrogate: Column) -> Column:
         return F.concat(or_blank(F.left(model, F.length(model) - 1)), _in_case_of(model, character))
 
     spelled = F.array_join(F.zip_with(F.regexp_extract_all(value, cell, 0), characters(surrogate), filled), "")
-    return F.when(kind.isNull(), value).when(kind == "secret", surrogate).otherwise(spelled)
+    is_shouted = kind.endswith("name") & (value == F.upper(value))
+    cased = F.when(kind == "secret", surrogate).when(is_shouted, F.upper(surrogate)).otherwise(spelled)
+    return F.when(kind.isNull(), value).otherwise(cased)
 
 
 def _located(pieces: Column, values: Column) -> Column:
@@ -196,7 +222,7 @@ def replace_entities(documents: DataFrame, key: str, located_in: str | None = "e
     """``documents`` with surrogates in ``text``, and their kinds and code point ranges ``located_in`` a column.
 
     The same ``key`` and corpus give the same result; keep the key, and logs of query plans, secret.
-    Every row stays, repeated or without an id, and so does every column of another name.
+    Every row stays, repeated or without an id, and every column but one called ``located_in``, which is replaced.
     Texts without entities, null and empty ones among them, are neither changed nor shuffled.
     """
     rows = boxed(documents, "text")
@@ -209,9 +235,12 @@ def replace_entities(documents: DataFrame, key: str, located_in: str | None = "e
         )
     )
     kind, value, pieces, values = F.col("kind"), F.col("value"), F.col("pieces"), F.col("values")
-    mentions = affected.select("row", F.posexplode("pieces")).select("row", "pos", "col.kind", "col.value")
+    mentions = affected.select("row", F.posexplode("pieces")).select("row", "pos", "col.kind", "col.value", "col.gender")
     mentions = mentions.withColumn("identity", entities.identity(kind, value))
-    surrogates = assign_surrogates(mentions.where(kind.isNotNull()), key)
+    with_names = affected.where(F.array_contains(pieces.kind, "name"))
+    capitalised = F.regexp_extract_all(F.array_join(pieces.before, " "), F.lit(entities.NAME), 0)
+    standing = with_names.select(F.explode(F.transform(capitalised, F.lower)))
+    surrogates = assign_surrogates(mentions.where(kind.isNotNull()), key, standing)
     replacements = (
         lookup_join(mentions, surrogates, ["kind", "identity"], ["row"])
         .select("row", "pos", _spelled_like(kind, value, F.col("surrogate")).alias("value"))
