@@ -1,23 +1,25 @@
-"""Finds license notices: fixed phrases, and paragraphs that contain most of a notice's template.
-
-A paragraph and a template are each the set of their pairs of adjacent words, so a notice is found
-whatever its line breaks, comment marks and small changes. The join is exact. It orders tokens by
-their frequency in the corpus, and prunes by prefix, length and position (Xiao and others,
-"Efficient similarity joins for near duplicate detection", 2008) before it compares whole sets.
+"""Finds license notices: fixed phrases, and stretches of text that contain most of a notice's template.
+
+Tokens are the pairs of adjacent words of a paragraph, so a notice is found whatever its line breaks,
+comment marks and small changes. It must lie within twice as many words as its template has. Texts are
+therefore cut into half-overlapping blocks, sized to the templates, of which one holds any such stretch.
+The join of blocks and templates is exact. It orders tokens by their frequency in the corpus, and prunes
+by prefix, length and position (Xiao and others, "Efficient similarity joins for near duplicate
+detection", 2008) before it compares whole sets.
 """
 
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gapsmith.functions.arrays import or_empty
+from gapsmith.functions.arrays import or_empty, record
 from gapsmith.llm.batches import Columns, lists, map_slices, signed
 from gapsmith.llm.documents import BROADCAST_ROWS, texts_of
 from gapsmith.llm.sieve import Sieve, sieve_of
-from gapsmith.llm.words import Words, bounds_of, repeats, runs, split_words, word_hashes
+from gapsmith.llm.words import Words, bounds_of, repeats, runs, split_words, within, word_hashes
 from gapsmith.operators.skew import broadcast_if_few, lookup_join
 from gapsmith.session import checkpointed, staged
 
@@ -52,11 +54,14 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License"),
     ("unlicense", "This is free and unencumbered software released into the public domain."),
 )
+# Words without which a notice is that of another license.
+_KEY_WORDS = {"agpl": "GNU Affero", "epl": "Eclipse Public", "mpl": "Mozilla Public"}
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """``NOTICES`` as a table of ``label`` and ``text``."""
-    return spark.createDataFrame(pa.table(list(zip(*NOTICES)), names=["label", "text"]))
+    """``NOTICES`` as a table of ``label``, ``text`` and ``key_words``."""
+    labels, texts = zip(*NOTICES)
+    return spark.createDataFrame(pa.table({"label": labels, "text": texts, "key_words": [*map(_KEY_WORDS.get, labels)]}))
 
 
 def _paragraph_numbers(words: Words) -> np.ndarray:
@@ -68,7 +73,7 @@ def _paragraph_numbers(words: Words) -> np.ndarray:
 
 
 def _scan(texts: DataFrame, phrases: Mapping[str, str], sieve: Sieve) -> DataFrame:
-    """Per row, the places of the phrases, and its paragraphs with the tokens that a template may have."""
+    """Per row, the places of the phrases, and the ``hits``: the tokens that a template may have."""
     wanted = [word_hashes(phrase) for phrase in phrases]
     labels = pa.array(phrases.values(), pa.string())
 
@@ -85,33 +90,45 @@ def _scan(texts: DataFrame, phrases: Mapping[str, str], sieve: Sieve) -> DataFra
         places = {"word": starts - bounds_of(words.counts)[words.owners[starts]], "label": labels.take(numbers)}
         firsts, tokens = runs(hashes, paragraphs, 2)
         passing = sieve.passing(tokens)
-        passing = passing[~repeats(paragraphs[firsts[passing]], tokens[passing])]
-        holders, holder = np.unique(paragraphs[firsts[passing]], return_inverse=True)
-        opening, closing = np.searchsorted(paragraphs, holders), np.searchsorted(paragraphs, holders, "right") - 1
-        blocks = {**words.byte_ranges(opening, closing), "tokens": lists(holder, len(holders), signed(tokens[passing]))}
+        firsts, holders = firsts[passing], words.owners[firsts[passing]]
+        hits = {"word": firsts - bounds_of(words.counts)[holders], "token": signed(tokens[passing])}
         return {
             "doc_id": batch["doc_id"],
             "n_words": words.counts,
             "places": lists(words.owners[starts], len(batch), places),
-            "blocks": lists(words.owners[opening], len(batch), blocks),
+            "hits": lists(holders, len(batch), hits | words.byte_ranges(firsts, firsts + 1)),
         }
 
     schema = (
         "doc_id long, n_words long, places array<struct<word: long, label: string>>, "
-        "blocks array<struct<start_byte: long, end_byte: long, tokens: array<long>>>"
+        "hits array<struct<word: long, token: long, start_byte: long, end_byte: long>>"
     )
     return map_slices(texts, schema, scanned)
 
 
 def _template_tokens(templates: DataFrame) -> DataFrame:
+    """Each distinct ``token`` of each ``template``, and whether it ``is_key``.
+
+    A template is its label, its hash, its numbers of tokens and of keys, and the ``span`` of words for a notice.
+    """
+
+    def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = split_words(texts)
+        firsts, tokens = runs(words.hashes(), _paragraph_numbers(words), 2)
+        is_new = ~repeats(words.owners[firsts], tokens)
+        return words.owners[firsts[is_new]], tokens[is_new], words.counts
+
     def tokenised(batch: pa.RecordBatch) -> Columns:
-        words = split_words(batch["text"])
-        firsts, tokens = runs(words.hashes(), words.owners, 2)
-        return {"template": batch["template"].take(words.owners[firsts]), "token": signed(tokens)}
+        owners, tokens, counts = pairs(batch["text"])
+        is_key = np.isin(within(owners, tokens), within(*pairs(batch["key_words"])[:2]))
+        sizes, keys = (np.bincount(own, minlength=len(batch)) for own in (owners, owners[is_key]))
+        facts = {"label": batch["label"], "hash": batch["hash"], "size": sizes, "keys": keys, "span": 2 * counts}
+        return {"template": pa.record_batch(facts).to_struct_array().take(owners), "token": signed(tokens), "is_key": is_key}
 
-    template = F.struct("label", F.xxhash64("text").alias("text_hash")).alias("template")
-    keyed = templates.select("label", "text").dropna().select(template, "text")
-    return map_slices(keyed, "template struct<label: string, text_hash: long>, token long", tokenised).distinct()
+    key_words = F.col("key_words") if "key_words" in templates.columns else F.lit("")
+    usable = templates.select("label", "text", key_words.alias("key_words")).dropna(subset=["label", "text"]).distinct()
+    schema = "template struct<label: string, hash: long, size: long, keys: long, span: long>, token long, is_key boolean"
+    return map_slices(usable.withColumn("hash", F.xxhash64("text", "key_words")), schema, tokenised)
 
 
 def containment_join(blocks: DataFrame, templates: DataFrame, percent: int) -> DataFrame:
@@ -156,26 +173,70 @@ def containment_join(blocks: DataFrame, templates: DataFrame, percent: int) -> D
     )
 
 
+def _suspects(hits: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
+    """Each ``row`` and ``template`` where a block of the row has ``percent`` of the template.
+
+    A template's stride is the power of four that its span needs. Its blocks start a stride apart and are two
+    strides long, and tokens are kept apart by stride, so that a template meets only blocks of its own size.
+    """
+    stride, token = F.col("stride"), F.xxhash64("stride", "token").alias("token")
+    wanted = wanted.withColumn("stride", F.pow(4, F.ceil(F.log(4.0, "template.span"))).cast("long"))
+    strides = broadcast_if_few(wanted.select("token", "stride").distinct(), BROADCAST_ROWS)
+    own = F.floor(F.col("word") / stride)
+    blocks = hits.join(strides, "token").withColumn("number", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
+    blocks = checkpointed(blocks.select(F.struct("row", "stride", "number").alias("block"), token).distinct())
+    return containment_join(blocks, wanted.select("template", token), percent).select("block.row", "template").distinct()
+
+
+def _notices(held: DataFrame, percent: int) -> DataFrame:
+    """From the hits that each ``row`` holds of a ``template``: the stretches with enough of them within its span.
+
+    A window slides along by its first word. A hit adds to it once it is in reach and any earlier hit of its
+    token has been left behind, and stops doing so when it is passed; so a running sum counts distinct tokens.
+    """
+    pair, word, step, template = ["row", "template"], F.col("word"), F.col("step"), F.col("template")
+    earlier = F.lag(word).over(Window.partitionBy(*pair, "token").orderBy(word))
+    enters, leaves = record(at=F.greatest(earlier + 1, word - template.span + 2), step=F.lit(1)), record(at=word, step=F.lit(-1))
+    so_far = Window.partitionBy(*pair).orderBy("at", F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
+    sums = {"found": F.sum(step), "keys": F.sum(step * F.col("is_key").cast("int")), "end_byte": F.max("end_byte")}
+    in_order = Window.partitionBy(*pair).orderBy("at")
+    return (
+        held.repartition(*pair)
+        .withColumn("events", F.array(enters, leaves))
+        .select(*held.columns, F.inline("events"))
+        .withColumns({name: total.over(so_far) for name, total in sums.items()})
+        .where((step < 0) & (100 * F.col("found") >= percent * template.size) & (F.col("keys") == template["keys"]))
+        .withColumn("is_apart", F.col("start_byte") >= F.lag("end_byte").over(in_order))
+        .withColumn("notice", F.count_if("is_apart").over(in_order))
+        .groupBy(*pair, "notice")
+        .agg(
+            F.min("start_byte").alias("start_byte"),
+            F.max("end_byte").alias("end_byte"),
+            F.max(F.col("found") / template.size).alias("containment"),
+        )
+    )
+
+
 def scan_licenses(
     documents: DataFrame, templates: DataFrame, phrases: Mapping[str, str] = PHRASES, percent: int = 80
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, the ``places`` of the ``phrases`` and the ``notices`` found.
 
     A place is the number of a phrase's first ``word``, from 0, and its ``label``. A notice is the
-    byte range of a paragraph, the ``label`` of a template of which it has at least ``percent``, and
-    that ``containment``; a paragraph may match several. ``templates`` has a ``label`` and a ``text``;
-    those with a null or fewer than two words match nothing, and repeated ones count once. A null text
-    is empty. Repeated rows and rows without an id are scanned like any other.
+    byte range of a stretch, the ``label`` of a template of which it has at least ``percent``, and that
+    ``containment``. Overlapping stretches of one template make one notice; those of several all count.
+    ``templates`` has a ``label``, a ``text`` of any length, and optionally ``key_words`` from it that a notice
+    must have. Those with a null or fewer than two words match nothing, and repeated ones count once. A
+    null text is empty. Repeated rows and rows without an id are scanned like any other.
     """
     wanted = checkpointed(_template_tokens(templates))
     scanned = _scan(texts_of(documents), phrases, sieve_of(wanted, "token"))
     scanned = staged(scanned.withColumn("row", F.monotonically_increasing_id()), "license-scan")
-    blocks = scanned.select("row", F.inline("blocks")).select(
-        F.struct("row", "start_byte", "end_byte").alias("block"), F.explode("tokens").alias("token")
-    )
-    notice = F.struct("block.start_byte", "block.end_byte", "template.label", "containment")
-    matches = containment_join(blocks, wanted, percent)
-    notices = matches.groupBy("block.row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
+    hits = scanned.select("row", F.inline("hits"))
+    sought = lookup_join(_suspects(hits, wanted, percent), wanted, ["template"], ["row"], "inner")
+    notice = F.struct("start_byte", "end_byte", "template.label", "containment")
+    matches = _notices(sought.join(hits, ["row", "token"]), percent)
+    notices = matches.groupBy("row").agg(F.sort_array(F.collect_set(notice)).alias("notices"))
     return scanned.join(notices, "row", "left").select(
         "doc_id", "n_words", "places", or_empty(F.col("notices")).alias("notices")
     )

@@ -1,11 +1,14 @@
 """License phrases and notices, and the containment join against the comparison of all pairs."""
 
 import random
+import re
+from itertools import pairwise
 
 import pytest
 
-from gapsmith.llm import licenses
-from tests.llm.corpus import ODD_ROWS, by_id, documents, frame, ids_of, tuples
+from gapsmith.llm import licenses, queries
+from tests.llm.corpus import ODD_ROWS, by_id, documents, frame, ids_of, prose, tuples
+from tests.support import stored_rows
 
 WRAPPED = "Permission is hereby granted, free of charge, to any\r\n * one obtaining a copy of this software"
 RECORDS = [
@@ -62,6 +65,43 @@ def test_the_join_equals_brute_force(spark, percent):
     assert tuples(found) == sorted(expected, key=repr) != []
 
 
+def test_long_templates_scattered_words_and_key_words(spark):
+    terms, filler = "\n\n".join(" ".join(prose(seed, 90)) for seed in range(3)), " ".join(prose(9, 3_000))
+    mozilla = dict(licenses.NOTICES)["mpl"]
+    texts = [f"{filler} {terms} {filler}", f"all rights {filler} rights reserved", mozilla.replace("Mozilla", "Sun"), mozilla]
+    own = frame(spark, [("terms", terms, None)], label="string", text="string", key_words="string")
+    found, _ = by_id(licenses.scan_licenses(documents(spark, enumerate(texts)), licenses.standard_templates(spark).union(own)))
+    start = len(filler) + 1
+    expected = [[(start, start + len(terms), "terms", 1)], [], [], [(0, len(mozilla), "mpl", 1)]]
+    assert [[tuple(notice.values()) for notice in found[number]["notices"]] for number in range(4)] == expected
+
+
+def test_notices_equal_trying_every_window(spark):
+    pick, expected = random.Random(4), {}
+    texts, templates = ([pick.choices("abcde", k=pick.randint(2, most)) for _ in range(40)] for most in (150, 14))
+    for doc_id, text in enumerate(texts):
+        for label, template in enumerate(templates):
+            wanted, windows = set(pairwise(template)), (text[at : at + 2 * len(template)] for at in range(len(text)))
+            if 100 * (best := max(len(wanted & set(pairwise(window))) for window in windows)) >= 80 * len(wanted):
+                expected[doc_id, str(label)] = best / len(wanted)
+    table = frame(spark, [(str(n), " ".join(words)) for n, words in enumerate(templates)], label="string", text="string")
+    found = licenses.scan_licenses(documents(spark, enumerate(map(" ".join, texts))), table)
+    best = found.selectExpr("doc_id", "inline(notices)").groupBy("doc_id", "label").max("containment")
+    assert {row[:2]: row[2] for row in tuples(best)} == expected and 100 < len(expected) < 1_000
+
+
+def test_query_equals_a_plain_search_for_the_phrases(spark, tables):
+    found, _ = by_id(queries.license_labels(spark, tables))
+    for document in stored_rows(tables, "documents"):
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", document["text"].encode().lower().decode())
+        stretches = ((at, " ".join(words[at : at + size])) for size in (2, 4) for at in range(len(words) - size + 1))
+        places = {at: licenses.PHRASES[stretch] for at, stretch in stretches if stretch in licenses.PHRASES}
+        row, labels = found[document["doc_id"]], sorted(set(places.values()))
+        expected = len(words), len(places), min(places, default=None), max(places, default=None), ",".join(labels)
+        assert tuple(row.values())[1:6] == expected and set(labels) <= set(row["labels"].split(","))
+        assert ("all-rights-reserved" in row["labels"]) == ("all rights reserved" in " ".join(words))
+
+
 def test_empty_tables_and_unusable_templates(spark):
     templates = frame(spark, [("a", None), (None, "cc by"), ("b", "cc")], label="string", text="string")
     found = licenses.scan_licenses(documents(spark, RECORDS[1:2]), templates, phrases={})
