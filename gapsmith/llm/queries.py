@@ -1,10 +1,12 @@
 """The corpus operators as functions of a session and a folder of Parquet tables.
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, quality, toxic), ``benchmark``
-(item_id, text) and ``pages`` (page_id, url, html).
+(item_id, text) and ``pages`` (page_id, url, html). It may also hold ``page_outcomes`` (url, is_bad) and
+``public_suffixes`` (suffix).
 """
 
 import os
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from gapsmith.llm.surrogates import replace_entities
 from gapsmith.llm.token_spans import TokenizerPair, read_tokenizers
 from gapsmith.llm.url_filter import Rule, judge_urls, page_outcomes
 from gapsmith.session import over_all_cores
+from gapsmith.sources.store import list_paths
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -32,6 +35,10 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _read_if_present(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    return read(spark, folder, name) if list_paths(spark, f"{folder}/{name}.parquet") else None
+
+
 def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """A model of three grades: 0 for poor text, 1 for sound but toxic text, 2 for the rest."""
     grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.coalesce("toxic", F.lit(0)))
@@ -39,8 +46,17 @@ def quality_model(documents: DataFrame, labels: DataFrame) -> quality.QualityMod
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    """The session's secret. Without one, surrogates follow from a public key and suit only trial runs."""
-    return spark.conf.get(SECRET_SETTING, "trial run")
+    """The session's secret, or with a warning a stand-in.
+
+    On one machine that is a public key, with which trial runs repeat and anyone can reverse the surrogates
+    of numbers. On a cluster it is a random key that is kept nowhere.
+    """
+    if key := spark.conf.get(SECRET_SETTING, None):
+        return key
+    is_local = spark.sparkContext.master.partition("[")[0] == "local"
+    consequence = "follow from a public key" if is_local else "differ from run to run"
+    warnings.warn(f"{SECRET_SETTING} is not set, so surrogates {consequence}.", stacklevel=2)
+    return "trial run" if is_local else os.urandom(32).hex()
 
 
 def _tokenizer_file(name: str) -> str:
@@ -135,9 +151,13 @@ def packed_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's URL is allowed, by the rules and by how its host's fetched pages turned out."""
-    pages = read(spark, folder, "pages")
-    return judge_urls(pages, page_outcomes(pages), URL_RULES)
+    """Whether each page's URL is allowed, by the rules and by how its host's pages turned out.
+
+    Without a table of labelled outcomes, the fetched pages are judged by their visible text.
+    """
+    pages, outcomes = read(spark, folder, "pages"), _read_if_present(spark, folder, "page_outcomes")
+    suffixes = _read_if_present(spark, folder, "public_suffixes")
+    return judge_urls(pages, page_outcomes(pages) if outcomes is None else outcomes, URL_RULES, suffixes=suffixes)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:

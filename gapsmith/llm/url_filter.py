@@ -5,25 +5,24 @@ on its suffix's, and the suffix's on that of all pages. How tightly each level f
 is estimated from the outcomes (empirical Bayes). Everything is built-in SQL.
 """
 
+import json
 import re
 import string
 from collections.abc import Sequence
 from statistics import NormalDist
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapsmith.functions.arrays import let, record
-from gapsmith.functions.text import or_blank
+from gapsmith.functions.text import occurrences, or_blank
 from gapsmith.operators.skew import lookup_join
 from gapsmith.session import checkpointed
 
-# Common public suffixes of more than one label; any other host's suffix is its last label.
-COMPOUND_SUFFIXES = (
-    "ac.uk co.uk gov.uk org.uk com.au net.au org.au com.br com.cn co.in co.jp ne.jp co.kr com.mx co.nz com.tr co.za "
-    "blogspot.com github.io"
-).split()
+# Labels under which many countries register domains, and hosts whose subdomains belong to their users.
+_COUNTRY_LEVELS = "ac co com edu gob gov mil ne net or org".split()
+_SHARED_HOSTS = ["blogspot.com", "github.io"]
 
 _LEVELS = ("everything", "suffix", "domain", "site")
 _DEFAULT_STRENGTH, _MAX_STRENGTH = 10.0, 1_000.0
@@ -43,20 +42,50 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"), path.alias("path")
 
 
-def _lineage(host: Column, suffixes: Sequence[str]) -> list[Column]:
-    """A host's key at each level. User, port and a final dot do not count; addresses share one suffix."""
-    site = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(?::\d*+)?\z", "")
-    suffix_labels = F.lit(1)
-    for count in sorted({suffix.count(".") + 1 for suffix in suffixes}):
-        suffix_labels = F.when(F.substring_index(site, ".", -count).isin(*suffixes), count).otherwise(suffix_labels)
-    is_address = site.rlike(r"\A(?:\[.*|[\d.]++)\z")
+def common_suffixes(spark: SparkSession) -> DataFrame:
+    """A stand-in for a real list of public suffixes: the usual second levels under any two letters."""
+    letters = F.split(F.lit(string.ascii_lowercase), "")
+    countries = spark.range(1).select(F.explode(letters).alias("first")).select("first", F.explode(letters).alias("last"))
+    compound = F.explode(F.transform(F.lit(_COUNTRY_LEVELS), lambda level: F.concat(level, F.lit("."), "first", "last")))
+    return countries.select(compound.alias("suffix")).union(spark.range(1).select(F.explode(F.lit(_SHARED_HOSTS))))
+
+
+def _labels(name: Column | str) -> Column:
+    return occurrences(name, ".") + 1
+
+
+def _last_labels(name: Column, count: Column) -> Column:
+    return F.call_function("substring_index", name, F.lit("."), -count)
+
+
+def _join_tails(rows: DataFrame, name: str, table: DataFrame, how: str) -> DataFrame:
+    """Join ``table`` by its ``tail`` to each ending of whole labels, of the column ``name``, that it could hold."""
+    longest = table.agg(F.max(_labels("tail"))).first()[0] or 1
+    counts = F.explode(F.sequence(F.lit(1), F.least(_labels(name), F.lit(longest))))
+    tails = rows.withColumn("labels", counts).withColumn("tail", _last_labels(F.col(name), F.col("labels")))
+    return lookup_join(tails, table, ["tail"], [name], how)
+
 
-    def last_labels(count: Column) -> Column:
-        return F.call_function("substring_index", site, F.lit("."), -count)
+def _lineages(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """Each ``host`` with its key at each level. User, port and a final dot do not count; addresses share one suffix.
 
-    suffix = F.when(is_address, "[address]").otherwise(last_labels(suffix_labels))
-    domain = F.when(is_address, site).otherwise(last_labels(suffix_labels + 1))
-    return [key.alias(level) for key, level in zip((F.lit("*"), suffix, domain, site), _LEVELS)]
+    The longest ``suffix`` that fits counts, and else the last label. As in the public suffix list, ``*.ck``
+    makes every name directly under ck a suffix, and ``!www.ck`` is an exception that prevails.
+    """
+    entry, mark, site, labels = F.lower(F.trim("suffix")), F.col("mark"), F.col("site"), F.col("labels")
+    table = suffixes.select(F.regexp_replace(entry, r"\A(?:\*\.|!)", "").alias("tail"), F.left(entry, F.lit(1)).alias("mark"))
+    sites = hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(?::\d*+)?\z", ""))
+    by_exception = F.max(F.when(mark == "!", labels - 1))
+    by_entry = F.max(F.when(mark == "*", F.when(labels < _labels(site), labels + 1)).when(mark.isNotNull(), labels))
+    is_address = site.rlike(r"\A(?:\[.*|[\d.]++)\z")
+    suffix = F.when(is_address, "[address]").otherwise(_last_labels(site, labels))
+    domain = F.when(is_address, site).otherwise(_last_labels(site, labels + 1))
+    return checkpointed(
+        _join_tails(sites, "site", table, "left")
+        .groupBy("host", "site")
+        .agg(F.coalesce(by_exception, by_entry, F.lit(1)).alias("labels"))
+        .select("host", *(key.alias(level) for key, level in zip((F.lit("*"), suffix, domain, site), _LEVELS)))
+    )
 
 
 def _strength(members: DataFrame, parent: Sequence[str]) -> float:
@@ -102,22 +131,26 @@ def beta_quantile(alpha: Column, beta: Column, probability: float) -> Column:
 
 
 def host_reputation(
-    hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = COMPOUND_SUFFIXES
+    hosts: DataFrame, outcomes: DataFrame, confidence: float = 0.95, suffixes: DataFrame | None = None
 ) -> DataFrame:
     """Per distinct ``host``: its ``judged_pages``, posterior ``bad_rate`` and that rate's ``lower_bound``.
 
     ``outcomes`` has a ``url`` and a boolean ``is_bad`` per judged page; every row counts, but for
     those without a host or an outcome. A member passes on to its parent only as many pages as it is
     informative about it, so one huge host cannot decide its neighbours' fate. An unseen host gets
-    the estimate of its nearest seen ancestor, and a half if there are no outcomes at all.
+    the estimate of its nearest seen ancestor, and a half if there are no outcomes at all. A null host is
+    empty. ``suffixes`` lists each public ``suffix``, with wildcards and exceptions; the default is ``common_suffixes``.
     """
-    counts = (
+    counts = checkpointed(
         outcomes.select(host_and_path("url")[0], F.col("is_bad").cast("double"))
         .where((F.col("host") != "") & F.col("is_bad").isNotNull())
         .groupBy("host")
         .agg(F.sum("is_bad").alias("bad"), F.count("*").cast("double").alias("pages"))
-        .select(*_lineage(F.col("host"), suffixes), "bad", "pages", F.lit(1.0).alias("share"))
     )
+    hosts = checkpointed(hosts.select(or_blank("host").alias("host")).distinct())
+    suffixes = common_suffixes(hosts.sparkSession) if suffixes is None else suffixes
+    lineages = _lineages(hosts.union(counts.select("host")), suffixes)
+    counts = counts.join(lineages, "host").withColumn("share", F.lit(1.0))
     bad, pages, share = F.col("bad"), F.col("pages"), F.col("share")
     tallies = []
     for depth in range(len(_LEVELS), 0, -1):
@@ -128,8 +161,7 @@ def host_reputation(
         tallies.append((_LEVELS[:depth], counts, strength))
 
     alpha, beta = F.col("alpha"), F.col("beta")
-    rated = hosts.select("host").distinct().select("host", *_lineage(or_blank("host"), suffixes))
-    rated = rated.withColumns({"alpha": F.lit(0.5), "beta": F.lit(0.5)})
+    rated = hosts.join(lineages, "host").withColumns({"alpha": F.lit(0.5), "beta": F.lit(0.5)})
     for keys, counts, strength in reversed(tallies):
         # An uncertain parent makes a weaker prior than a well-known one.
         weight = strength / (strength + alpha + beta + 1) if len(keys) > 1 else F.lit(1.0)
@@ -146,36 +178,54 @@ def host_reputation(
     )
 
 
-def _fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    found = F.lit(None).cast("struct<name: string, verdict: string>")
-    for rule in sorted(rules, key=lambda rule: (len(rule.host + rule.path), rule.verdict == "block")):
-        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        found = F.when(fits, record(name=F.lit(rule.host + rule.path), verdict=F.lit(rule.verdict))).otherwise(found)
-    return found
+def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
+    listed = F.lit(json.dumps([rule._asdict() for rule in rules]))
+    return spark.range(1).select(F.inline(F.from_json(listed, "array<struct<verdict: string, host: string, path: string>>")))
+
+
+def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """The longest fitting ``rule`` and its ``ruling`` for each distinct ``host`` and ``path`` that has one.
+
+    A place is cut to each path length that the rules of its hosts have, and then joined on equality. So a
+    host with a million rules costs each of its pages a few lookups, not a million comparisons.
+    """
+    rules = checkpointed(rules.select(F.col("host").alias("tail"), F.col("path").alias("start"), "verdict").dropna())
+    lengths = rules.select("tail", F.length("start").alias("length")).distinct()
+    cuts = _join_tails(places.select("host", "path"), "host", lengths, "inner").where(F.col("length") <= F.length("path"))
+    name, verdict = F.concat("tail", "start"), F.col("verdict")
+    ranked = record(size=F.length(name), blocks=verdict == "block", rule=name, ruling=verdict)
+    return (
+        lookup_join(cuts.withColumn("start", F.left("path", "length")), rules, ["tail", "start"], ["host", "path"], "inner")
+        .groupBy("host", "path")
+        .agg(F.max(ranked).alias("best"))
+        .select("host", "path", "best.rule", "best.ruling")
+    )
 
 
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: DataFrame | Sequence[Rule] = (),
     max_bad_rate: float = 0.25,
     confidence: float = 0.95,
-    suffixes: Sequence[str] = COMPOUND_SUFFIXES,
+    suffixes: DataFrame | None = None,
 ) -> DataFrame:
     """Per row of ``pages``: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and the ``host_reputation``.
 
+    ``rules`` may be a table of any size with the fields of ``Rule``; rows with a null are ignored.
     The longest fitting rule decides, and of two as long the one that blocks. Without one, a page is
     blocked if its host's bad rate exceeds ``max_bad_rate`` with the given ``confidence``. A null or
     malformed URL has an empty host, which is judged like an unseen one. Repeated rows stay repeated.
     """
     located = pages.select("page_id", *host_and_path("url"))
     reputation = host_reputation(located, outcomes, confidence, suffixes)
-    rule = _fitting_rule(F.col("host"), F.col("path"), rules)
+    rules = rules if isinstance(rules, DataFrame) else _rule_table(pages.sparkSession, rules)
+    ruled = lookup_join(located, _fitting_rules(located, rules), ["host", "path"], ["page_id"])
     by_reputation = F.when(F.col("lower_bound") > max_bad_rate, "block").otherwise("allow")
-    return lookup_join(located, reputation, ["host"], ["page_id", "path"]).select(
+    return lookup_join(ruled, reputation, ["host"], ["page_id", "path"]).select(
         *located.columns,
-        rule["name"].alias("rule"),
-        F.coalesce(rule["verdict"], by_reputation).alias("verdict"),
+        "rule",
+        F.coalesce("ruling", by_reputation).alias("verdict"),
         *reputation.columns[1:],
     )
 
