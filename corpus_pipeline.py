@@ -1,7 +1,8 @@
-"""From raw documents to a layout of training sequences, in five stages.
+"""From raw documents to training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but
-the last return the columns of ``documents``.
+the last return the columns of ``documents``, whichever those are. Every stage reads texts of any
+length whole, and gives no rows for an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,32 +11,43 @@ from pyspark.sql import functions as F
 from gapsmith.llm import decontamination, near_duplicates, packing, quality, surrogates
 from gapsmith.llm.queries import default_vocabulary, quality_model, read, surrogate_key
 from gapsmith.session import staged
+from gapsmith.sources.store import publish
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are more likely poor than not, by a model of the labelled ones."""
+    """Drop the documents that are more likely poor than not, by a model of the labelled ones.
+
+    A null text is graded as an empty one, and repeated rows share their fate. Without any labels all rows stay.
+    """
     return quality.drop_low_quality(docs, quality_model(docs, read(spark, sf_dir, "labels")))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    Null and empty texts and rows without an id all stay. Of rows with one id, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
+    """Drop the documents that hold a benchmark item. Null and empty texts stay, and repeated rows share their fate."""
     return decontamination.drop_contaminated(docs, read(spark, sf_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data and credentials."""
+    """Put surrogates in place of personal data and credentials. Every row stays, and a null text stays null."""
     replaced = surrogates.replace_entities(docs, surrogate_key(spark), located_in=None)
     return replaced.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else replaced
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay out the documents' tokens in sequences of several lengths."""
-    return packing.pack_documents(docs, default_vocabulary(), packing.sequence_costs())
+    """Fill sequences of several lengths with the documents' tokens, noting which document each piece is from.
+
+    A null or empty text is just its end token, and equal rows are packed once.
+    """
+    vocabulary = default_vocabulary()
+    return packing.fill_sequences(docs, packing.pack_documents(docs, vocabulary, packing.sequence_costs()), vocabulary)
 
 
 STAGES = [
@@ -47,9 +59,14 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``; each result is written as Parquet and read again."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The training sequences of the documents in ``sf_dir``; each stage's result is written as Parquet and read again.
+
+    With an ``output`` folder, those results are published there under the names of their stages: the cleaned
+    texts are then in ``personal_data``, and the sequences in ``packing``.
+    """
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir), name)
+        result = stage(spark, docs, sf_dir)
+        docs = publish(result, f"{output}/{name}") if output else staged(result, name)
     return docs

@@ -145,7 +145,11 @@ def pack_documents(documents: DataFrame, vocabulary: Vocabulary, costs: Mapping[
 
 
 def fill_sequences(documents: DataFrame, layout: DataFrame, vocabulary: Vocabulary, pad_token: int = 0) -> DataFrame:
-    """Per ``sequence_id`` of a ``pack_documents`` layout: its padded ``tokens``, and the ``ends`` of its pieces."""
+    """Per ``sequence_id`` of a ``pack_documents`` layout: its padded ``tokens``, and three lists about its pieces.
+
+    They hold where each piece ``ends`` in the sequence, its document among the ``doc_ids``, and its place in that
+    document among the ``token_starts``.
+    """
     tokens = _encoded(documents, vocabulary, "tokens array<int>", list).dropDuplicates(["key"])
     piece = F.slice("tokens", F.col("token_start").cast("int") + 1, F.col("n_tokens").cast("int"))
     content = F.flatten("pieces.tokens")
@@ -155,6 +159,10 @@ def fill_sequences(documents: DataFrame, layout: DataFrame, vocabulary: Vocabula
         .join(tokens, "key")
         .withColumns({"end": F.col("offset") + F.col("n_tokens"), "tokens": piece})
         .groupBy("sequence_id", "sequence_length")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "tokens"))).alias("pieces"))
-        .select("sequence_id", F.concat(content, padding).alias("tokens"), F.col("pieces.end").alias("ends"))
+        .agg(F.sort_array(F.collect_list(F.struct("end", "doc_id", "token_start", "tokens"))).alias("pieces"))
+        .select(
+            "sequence_id",
+            F.concat(content, padding).alias("tokens"),
+            *(F.col("pieces")[name].alias(f"{name}s") for name in ("end", "doc_id", "token_start")),
+        )
     )

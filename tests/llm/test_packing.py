@@ -40,8 +40,9 @@ def test_documents_come_back_from_their_sequences(spark):
     sequences = {number: rest for number, *rest in tuples(packing.fill_sequences(table, layout, BYTES, pad_token=-1))}
     restored = defaultdict(list)
     for piece in layout.orderBy("token_start").collect():
-        tokens, ends = sequences[piece.sequence_id]
-        assert len(tokens) == piece.sequence_length and piece.offset + piece.n_tokens in ends
+        tokens, ends, *origins = sequences[piece.sequence_id]
+        assert len(tokens) == piece.sequence_length
+        assert (piece.offset + piece.n_tokens, piece.doc_id, piece.token_start) in zip(ends, *origins)
         assert piece.token_start % 256 == 0 and piece.sequence_length == min(n for n in COSTS if n >= ends[-1])
         restored[piece.doc_id, piece.text_hash] += tokens[piece.offset : piece.offset + piece.n_tokens]
     expected = [(doc_id, [*(text or "").encode(), 256]) for doc_id, text in set(records)]

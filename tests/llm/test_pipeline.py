@@ -1,13 +1,21 @@
 """The five stages in a row, on made-up documents with one planted case for each."""
 
+import base64
+from collections import defaultdict
+from itertools import pairwise
+
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from gapsmith.llm import quality, queries
 from gapsmith.session import staged
+from gapsmith.sources.store import read_published
 from tests.llm.corpus import ODD_ROWS, documents, prose, tuples
 
+pytestmark = pytest.mark.filterwarnings("ignore:No rated document", "ignore:.*surrogates follow from a public key")
+
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {doc_id: " ".join(prose(doc_id, 120)) for doc_id in range(60)}
@@ -29,8 +37,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert gone == [set(junk), {200, 201}, {202}, set()]
     texts = dict(tuples(docs.where("doc_id >= 0 AND n_chars = length(text)"), "doc_id", "text"))
     assert address not in texts.pop(203) and texts == clean
-    layout = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
-    assert set(tuples(layout, "doc_id")) == set(tuples(docs, "doc_id"))
+    sequences = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert set(tuples(sequences.selectExpr("explode(doc_ids)"))) == set(tuples(docs, "doc_id"))
+
+
+def test_the_published_sequences_decode_to_the_published_texts(spark, small_tables, tmp_path):
+    spelling = [base64.b64decode(line.split()[0]) for line in queries.default_vocabulary().ranks.splitlines()] + [b""]
+    pieces, decoded = [], defaultdict(bytes)
+    for _, tokens, ends, doc_ids, token_starts in tuples(corpus_pipeline.run(spark, small_tables, str(tmp_path))):
+        pieces += zip(doc_ids, token_starts, (tokens[start:end] for start, end in pairwise([0, *ends])))
+    for doc_id, _, tokens in sorted(pieces):
+        decoded[doc_id] += b"".join(spelling[token] for token in tokens)
+    cleaned = tuples(read_published(spark, f"{tmp_path}/personal_data"), "doc_id", "text")
+    assert decoded == {doc_id: text.encode() for doc_id, text in cleaned} and len(cleaned) > 100
+
+
+@pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES))
+def test_each_stage_takes_an_empty_table(spark, small_tables, stage):
+    assert dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, []), small_tables).count() == 0
 
 
 def test_the_classifiers_agree_with_held_out_labels_of_the_stored_tables(spark, tables):
