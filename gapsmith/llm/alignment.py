@@ -164,6 +164,7 @@ def with_link_support(aligned: DataFrame, common_pairs: int = _COMMON_PAIRS) ->
     supported = links.join(common, "pair")
     if pairs > common_pairs:
         supported = supported.union(links.join(common, "pair", "left_anti").join(counts.where(~is_common), "pair"))
-    figures = {"n_best": F.col("times") * F.col("is_best").cast("int"), "count_sum": F.col("times") * F.col("documents")}
+    times = F.col("times")
+    figures = {"n_best": times * F.col("is_best").cast("int"), "count_sum": times * F.col("documents")}
     support = supported.groupBy("row").agg(*(F.sum(term).alias(name) for name, term in figures.items()))
     return unboxed(stored.join(support, "row", "left"), **{name: F.zeroifnull(name) for name in figures})

@@ -36,7 +36,7 @@ _REPORT = f"{' long, '.join(FIGURES)} long, audit string"
 _PARTS = f"part long, {_REPORT}, turns array<struct<edit: string, turn: long, role: string, text: string>>"
 # What a part knows of its conversation, with the values for one that is whole.
 _CONTEXT = "state int, behind array<double>, previous_turn long, previous_initial string, is_last boolean"
-_ALONE = {"part": 0, "state": START, "behind": NO_COSTS, "previous_turn": None, "previous_initial": None, "is_last": True}
+_ALONE = dict(part=0, state=START, behind=NO_COSTS, previous_turn=None, previous_initial=None, is_last=True)
 
 
 def _fault(is_repeat: Column) -> Column:

@@ -103,7 +103,8 @@ def _tiles(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     pools = connected_components(lists.select("doc_id", "holder")).toDF("doc_id", "pool")
     whole = pools.withColumns({"is_list": F.lit(False), "group": F.col("pool")})
     groups = checkpointed(whole.union(lists.join(pools, "doc_id").select("doc_id", "pool", F.lit(True), "group")))
-    is_inner, draw = (F.col("component") == F.col("largest")) & (F.col("inner_blocks") > 0), F.xxhash64("doc_id", "text")
+    is_inner = (F.col("component") == F.col("largest")) & (F.col("inner_blocks") > 0)
+    draw = F.xxhash64("doc_id", "text")
     block = F.when(is_inner, -1 - F.pmod(draw, "inner_blocks")).otherwise(F.pmod(draw, "outer_blocks"))
     partners = F.sequence(F.when(is_inner, 0).otherwise(-F.col("inner_blocks")), F.col("outer_blocks") - 1)
     return (

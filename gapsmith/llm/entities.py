@@ -114,16 +114,19 @@ _NAME_STARTS = (
     rf"(?:{_FAMILY}), (?:{_GIVEN}){_WORD_END}",
     rf"(?:{_GIVEN.upper()}) (?:{_INITIAL} |\p{{Lu}}++ )?(?:{_FAMILY.upper()}){_WORD_END}",
 )
-_PERSON = rf"(?=[\p{{Lu}}гnsw])(?=.['’]?\p{{L}}*+(?:[.,:]? \p{{Lu}}|-| is | by ))(?:{'|'.join(_NAME_STARTS)})(?:{_NEXT_NAME})*+"
+_MAY_BE_PERSON = r"(?=[\p{Lu}гnsw])(?=.['’]?\p{L}*+(?:[.,:]? \p{Lu}|-| is | by ))"
+_PERSON = rf"{_MAY_BE_PERSON}(?:{'|'.join(_NAME_STARTS)})(?:{_NEXT_NAME})*+"
 
 
 def _any_of(forms: tuple[_Form, ...]) -> str:
     return "|".join(f"(?:{form.lead})(?:{form.value}){form.tail}" for form in forms)
 
 
-UNFILTERED_MENTION = rf"{_WORD_START}(?:{_any_of(_WORD_FORMS)}|(?=[\d(+])(?:{_any_of(_NUMBER_FORMS)})|{_PERSON}){_WORD_END}"
+_ANY_FORM = rf"{_any_of(_WORD_FORMS)}|(?=[\d(+])(?:{_any_of(_NUMBER_FORMS)})"
+UNFILTERED_MENTION = f"{_WORD_START}(?:{_ANY_FORM}|{_PERSON}){_WORD_END}"
 # Most words are passed over at one glance: all in lower case but those with which a form may start.
-_NO_PLAIN_WORD = r"(?<![a-z])(?!\s|(?!(?=[abcnrsw])(?:rue|aven|boulevard|calle|name|signed|written))\p{Ll}++[.,]?\s++[^:=])"
+_LOWER_CASE_START = "(?=[abcnrsw])(?:rue|aven|boulevard|calle|name|signed|written)"
+_NO_PLAIN_WORD = rf"(?<![a-z])(?!\s|(?!{_LOWER_CASE_START})\p{{Ll}}++[.,]?\s++[^:=])"
 MENTION = _NO_PLAIN_WORD + UNFILTERED_MENTION
 SEPARATED_KINDS = ("card", "iban", "national_id", "phone")
 

@@ -100,7 +100,10 @@ def _without_twins(placed: Column) -> Column:
         return F.when(old > new, F.slice(equals, new + 1, old - new)).otherwise(F.slice(equals, 2 * old + 1, new - old))
 
     def unpaired(ordered: Column) -> Column:
-        firsts = F.transform(ordered, lambda each, at: F.when(~each.digest.eqNullSafe(F.get(ordered, at - 1).digest), at))
+        def opens_run(node: Column, index: Column) -> Column:
+            return F.when(~node.digest.eqNullSafe(F.get(ordered, index - 1).digest), index)
+
+        firsts = F.transform(ordered, opens_run)
         return F.flatten(F.transform(_cut_at(ordered, F.array_compact(firsts)), surplus))
 
     return let(F.sort_array(placed), unpaired)
@@ -116,7 +119,9 @@ def edited_ranges(old: Column, new: Column) -> Column:
     opened = F.transform(_without_twins(sections), lambda each: _placed(each.node.paragraphs, each.start, each.is_new))
     edits = F.transform(
         _without_twins(F.flatten(opened)),
-        lambda each: record(change=F.when(each.is_new, "added").otherwise("removed"), start=each.start, n_chars=each.node.n_chars),
+        lambda each: record(
+            change=F.when(each.is_new, "added").otherwise("removed"), start=each.start, n_chars=each.node.n_chars
+        ),
     )
     return F.when(old.digest == new.digest, F.array()).otherwise(F.sort_array(edits))
 

@@ -109,7 +109,7 @@ def _weighted_mean(parts: DataFrame, tasks: int, fallback: np.ndarray) -> np.nda
 
 
 def _dealt(texts: DataFrame, known: pd.Index, network: LogBilinear, phases: int, shards: int) -> DataFrame:
-    """Each text as its token ``numbers``, stored once, with the ``phase`` and ``shard`` that its hash ``draw`` gives."""
+    """Each text as its token ``numbers``, stored once, with the ``phase`` and ``shard`` of its hash ``draw``."""
 
     def numbered(batch: pa.RecordBatch) -> Columns:
         hashes, sizes = _tokens(batch["text"])
@@ -138,7 +138,9 @@ def _bundles(texts: Iterable[np.ndarray]) -> Iterator[list[np.ndarray]]:
     yield bundle
 
 
-def _train_phase(texts: DataFrame, network: LogBilinear, state: np.ndarray, settings: Settings, number: int) -> DataFrame:
+def _train_phase(
+    texts: DataFrame, network: LogBilinear, state: np.ndarray, settings: Settings, number: int
+) -> DataFrame:
     """Each shard's ``state``, the vectors and their AdaGrad sums, after it has trained on its own sorted texts."""
     rare, samples = network.start - 1, settings.noise_samples
 

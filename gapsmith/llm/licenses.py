@@ -61,7 +61,8 @@ _KEY_WORDS = {"agpl": "GNU Affero", "epl": "Eclipse Public", "mpl": "Mozilla Pub
 def standard_templates(spark: SparkSession) -> DataFrame:
     """``NOTICES`` as a table of ``label``, ``text`` and ``key_words``."""
     labels, texts = zip(*NOTICES)
-    return spark.createDataFrame(pa.table({"label": labels, "text": texts, "key_words": [*map(_KEY_WORDS.get, labels)]}))
+    key_words = list(map(_KEY_WORDS.get, labels))
+    return spark.createDataFrame(pa.table({"label": labels, "text": texts, "key_words": key_words}))
 
 
 def _paragraph_numbers(words: Words) -> np.ndarray:
@@ -123,11 +124,13 @@ def _template_tokens(templates: DataFrame) -> DataFrame:
         is_key = np.isin(within(owners, tokens), within(*pairs(batch["key_words"])[:2]))
         sizes, keys = (np.bincount(own, minlength=len(batch)) for own in (owners, owners[is_key]))
         facts = {"label": batch["label"], "hash": batch["hash"], "size": sizes, "keys": keys, "span": 2 * counts}
-        return {"template": pa.record_batch(facts).to_struct_array().take(owners), "token": signed(tokens), "is_key": is_key}
+        template = pa.record_batch(facts).to_struct_array()
+        return {"template": template.take(owners), "token": signed(tokens), "is_key": is_key}
 
     key_words = F.col("key_words") if "key_words" in templates.columns else F.lit("")
     usable = templates.select("label", "text", key_words.alias("key_words")).dropna(subset=["label", "text"]).distinct()
-    schema = "template struct<label: string, hash: long, size: long, keys: long, span: long>, token long, is_key boolean"
+    schema = """template struct<label: string, hash: long, size: long, keys: long, span: long>,
+        token long, is_key boolean"""
     return map_slices(usable.withColumn("hash", F.xxhash64("text", "key_words")), schema, tokenised)
 
 
@@ -185,7 +188,8 @@ def _suspects(hits: DataFrame, wanted: DataFrame, percent: int) -> DataFrame:
     own = F.floor(F.col("word") / stride)
     blocks = hits.join(strides, "token").withColumn("number", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
     blocks = checkpointed(blocks.select(F.struct("row", "stride", "number").alias("block"), token).distinct())
-    return containment_join(blocks, wanted.select("template", token), percent).select("block.row", "template").distinct()
+    joined = containment_join(blocks, wanted.select("template", token), percent)
+    return joined.select("block.row", "template").distinct()
 
 
 def _notices(held: DataFrame, percent: int) -> DataFrame:
@@ -196,7 +200,8 @@ def _notices(held: DataFrame, percent: int) -> DataFrame:
     """
     pair, word, step, template = ["row", "template"], F.col("word"), F.col("step"), F.col("template")
     earlier = F.lag(word).over(Window.partitionBy(*pair, "token").orderBy(word))
-    enters, leaves = record(at=F.greatest(earlier + 1, word - template.span + 2), step=F.lit(1)), record(at=word, step=F.lit(-1))
+    enters = record(at=F.greatest(earlier + 1, word - template.span + 2), step=F.lit(1))
+    leaves = record(at=word, step=F.lit(-1))
     so_far = Window.partitionBy(*pair).orderBy("at", F.desc("step")).rowsBetween(Window.unboundedPreceding, -1)
     sums = {"found": F.sum(step), "keys": F.sum(step * F.col("is_key").cast("int")), "end_byte": F.max("end_byte")}
     in_order = Window.partitionBy(*pair).orderBy("at")

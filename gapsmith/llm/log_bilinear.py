@@ -141,7 +141,7 @@ class LogBilinear:
             predicted[rows] = vectors * (longest / np.maximum(lengths, longest))[:, None]
         return predicted
 
-    def rare_scores(self, weights: np.ndarray, contexts: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def rare_scores(self, weights: np.ndarray, contexts: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
         """Each rare word's score after its context, and the log of the sum that normalises those of all rare words.
 
         Their difference is the natural log of how much likelier the word is among them than its count says.

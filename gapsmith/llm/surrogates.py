@@ -118,7 +118,8 @@ def _gendered_name(gender: str, stem: Column, seed: Column, attempt: Column) ->
     """At first a spare name if ``stem`` is Latin, and else ``stem`` with an ending of that ``gender``."""
     spare, (latin, cyrillic, greek) = SPARE_NAMES[gender].split(), _GIVEN_ENDINGS[gender]
     is_latin = stem.rlike(r"\p{IsLatin}")
-    ending = F.when(is_latin, latin).when(stem.rlike(r"\p{IsCyrillic}"), cyrillic).when(stem.rlike(r"\p{IsGreek}"), greek)
+    is_cyrillic, is_greek = stem.rlike(r"\p{IsCyrillic}"), stem.rlike(r"\p{IsGreek}")
+    ending = F.when(is_latin, latin).when(is_cyrillic, cyrillic).when(is_greek, greek)
     drawn = F.lit(spare)[F.pmod(F.xxhash64(seed), F.lit(len(spare))).cast("int")]
     return F.when(is_latin & (attempt < _ATTEMPTS_PER_PASS // 2), drawn).otherwise(F.concat_ws("", stem, ending))
 
@@ -235,7 +236,7 @@ def replace_entities(documents: DataFrame, key: str, located_in: str | None = "e
         )
     )
     kind, value, pieces, values = F.col("kind"), F.col("value"), F.col("pieces"), F.col("values")
-    mentions = affected.select("row", F.posexplode("pieces")).select("row", "pos", "col.kind", "col.value", "col.gender")
+    mentions = affected.select("row", F.posexplode("pieces")).select("row", "pos", "col.*").drop("before")
     mentions = mentions.withColumn("identity", entities.identity(kind, value))
     with_names = affected.where(F.array_contains(pieces.kind, "name"))
     capitalised = F.regexp_extract_all(F.array_join(pieces.before, " "), F.lit(entities.NAME), 0)

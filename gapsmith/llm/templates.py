@@ -53,7 +53,8 @@ def _with_bounds(words: Words, starts: np.ndarray, ends: np.ndarray) -> Words:
     """``words`` with further places where a word starts and where one ends. Words that become empty go."""
     if not len(starts):
         return words
-    starts, ends = (np.sort(np.concatenate(both), kind="stable") for both in ((words.starts, starts), (words.ends, ends)))
+    starts = np.sort(np.concatenate([words.starts, starts]), kind="stable")
+    ends = np.sort(np.concatenate([words.ends, ends]), kind="stable")
     starts, ends = starts[starts < ends], ends[starts < ends]
     counts = np.diff(np.searchsorted(starts, words.text_starts))
     owners = np.repeat(np.arange(len(counts)), counts)

@@ -153,7 +153,8 @@ def _fit_lexicon(labelled: DataFrame, prior: float, caution: float) -> Lexicon:
     scored = counts.select("*", once(scores=F.array(*map(score, seen, sizes.tolist()))))
     suspects, count = checkpointed_with(scored.where(F.array_max("scores") > 0), F.count("*"))
     covered = (F.when(F.col("scores")[fold] > 0, own) for fold, both in enumerate(seen) for own in both)
-    log_rests = np.log1p(-np.reshape(suspects.agg(*(F.zeroifnull(F.sum(own)) for own in covered)).first(), (-1, 2)) / sizes)
+    covered = suspects.agg(*(F.zeroifnull(F.sum(own)) for own in covered)).first()
+    log_rests = np.log1p(-np.reshape(covered, (-1, 2)) / sizes)
     drift = np.round(np.minimum(log_rests[:, 1] - log_rests[:, 0], -1e-3) * 2**20) / 2**20
     frequency = sum(seen[-1])
     top = suspects.select("token", "scores", frequency.alias("n")).orderBy(F.desc("n"), "token").limit(_FREQUENT_TOKENS)

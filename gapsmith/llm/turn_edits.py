@@ -126,7 +126,8 @@ class Editor:
             vectors = self._vectors(block, [0 if state == last else math.inf for state in STATES])
             for first, cost in enumerate(vectors[0]):
                 if cost < math.inf:
-                    found.append(("".join(edit.letter for edit in self._walk(block, vectors, first)), first, last, cost))
+                    audit = "".join(edit.letter for edit in self._walk(block, vectors, first))
+                    found.append((audit, first, last, cost))
         return [crossing[1:] for crossing in sorted(found)]
 
 

@@ -45,8 +45,8 @@ def host_and_path(url: Column | str) -> tuple[Column, Column]:
 def common_suffixes(spark: SparkSession) -> DataFrame:
     """A stand-in for a real list of public suffixes: the usual second levels under any two letters."""
     letters = F.split(F.lit(string.ascii_lowercase), "")
-    countries = spark.range(1).select(F.explode(letters).alias("first")).select("first", F.explode(letters).alias("last"))
-    compound = F.explode(F.transform(F.lit(_COUNTRY_LEVELS), lambda level: F.concat(level, F.lit("."), "first", "last")))
+    countries = spark.range(1).withColumn("a", F.explode(letters)).withColumn("b", F.explode(letters))
+    compound = F.explode(F.transform(F.lit(_COUNTRY_LEVELS), lambda level: F.concat(level, F.lit("."), "a", "b")))
     return countries.select(compound.alias("suffix")).union(spark.range(1).select(F.explode(F.lit(_SHARED_HOSTS))))
 
 
@@ -73,7 +73,7 @@ def _lineages(hosts: DataFrame, suffixes: DataFrame) -> DataFrame:
     makes every name directly under ck a suffix, and ``!www.ck`` is an exception that prevails.
     """
     entry, mark, site, labels = F.lower(F.trim("suffix")), F.col("mark"), F.col("site"), F.col("labels")
-    table = suffixes.select(F.regexp_replace(entry, r"\A(?:\*\.|!)", "").alias("tail"), F.left(entry, F.lit(1)).alias("mark"))
+    table = suffixes.select(F.regexp_replace(entry, r"\A(?:\*\.|!)", ""), F.left(entry, F.lit(1))).toDF("tail", "mark")
     sites = hosts.withColumn("site", F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(?::\d*+)?\z", ""))
     by_exception = F.max(F.when(mark == "!", labels - 1))
     by_entry = F.max(F.when(mark == "*", F.when(labels < _labels(site), labels + 1)).when(mark.isNotNull(), labels))
@@ -180,7 +180,8 @@ def host_reputation(
 
 def _rule_table(spark: SparkSession, rules: Sequence[Rule]) -> DataFrame:
     listed = F.lit(json.dumps([rule._asdict() for rule in rules]))
-    return spark.range(1).select(F.inline(F.from_json(listed, "array<struct<verdict: string, host: string, path: string>>")))
+    schema = "array<struct<verdict: string, host: string, path: string>>"
+    return spark.range(1).select(F.inline(F.from_json(listed, schema)))
 
 
 def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
@@ -191,11 +192,12 @@ def _fitting_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = checkpointed(rules.select(F.col("host").alias("tail"), F.col("path").alias("start"), "verdict").dropna())
     lengths = rules.select("tail", F.length("start").alias("length")).distinct()
-    cuts = _join_tails(places.select("host", "path"), "host", lengths, "inner").where(F.col("length") <= F.length("path"))
+    cuts = _join_tails(places.select("host", "path"), "host", lengths, "inner").where("length <= length(path)")
+    cuts = cuts.withColumn("start", F.left("path", "length"))
     name, verdict = F.concat("tail", "start"), F.col("verdict")
     ranked = record(size=F.length(name), blocks=verdict == "block", rule=name, ruling=verdict)
     return (
-        lookup_join(cuts.withColumn("start", F.left("path", "length")), rules, ["tail", "start"], ["host", "path"], "inner")
+        lookup_join(cuts, rules, ["tail", "start"], ["host", "path"], "inner")
         .groupBy("host", "path")
         .agg(F.max(ranked).alias("best"))
         .select("host", "path", "best.rule", "best.ruling")

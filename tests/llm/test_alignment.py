@@ -92,7 +92,8 @@ def assert_aligned(spark, texts, pair, **options):
         row, expected = found[number], plain.align(text)
         links = expected.pop("links")
         assert {name: row[name] for name in expected} == expected, repr(text)
-        assert [((link["a_id"], link["b_id"]), link["times"]) for link in row["links"]] == sorted(Counter(links).items())
+        counted = [((link["a_id"], link["b_id"]), link["times"]) for link in row["links"]]
+        assert counted == sorted(Counter(links).items())
         assert (row["n_a"], row["n_b"], row["n_links"]) == (len(row["a_ids"]), len(row["b_ids"]), len(links))
         assert row["is_aligned"] == bool(links)
         a_ends, b_ends = (list(accumulate(row[f"{side}_bytes"])) for side in "ab")
@@ -103,7 +104,8 @@ def assert_aligned(spark, texts, pair, **options):
 
 def test_alignments_equal_those_of_whole_texts(spark, texts, pair):
     found = assert_aligned(spark, texts, pair)
-    assert {texts[number] for number, row in found.items() if not row["is_aligned"]} == {"", "a▁ b", "a ▁b", "▁", "b a▁"}
+    unaligned = {texts[number] for number, row in found.items() if not row["is_aligned"]}
+    assert unaligned == {"", "a▁ b", "a ▁b", "▁", "b a▁"}
 
 
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, texts, pair):

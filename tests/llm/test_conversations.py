@@ -34,7 +34,8 @@ def every_repair(rows, costs, initials=""):
             reached = initials + "".join(line[0] for line in lines)
             ends = [(0, "", [])] if re.fullmatch("(s?(ua)+)?", reached) else []
             for later in every_repair(rows[1:], costs, reached) if rows else ends:
-                yield len(inserted) * costs.insert + cost + later[0], "I" * len(inserted) + letter + later[1], lines + later[2]
+                audit = "I" * len(inserted) + letter + later[1]
+                yield len(inserted) * costs.insert + cost + later[0], audit, lines + later[2]
 
 
 def plain_report(conv_id, turns, costs=EditCosts()):

@@ -138,12 +138,14 @@ def plain_score(model, counts, text):
 def test_scores_equal_full_softmaxes_whatever_the_splits_and_rare_words_learn_their_places(spark, monkeypatch):
     monkeypatch.setattr(language_model, "_FREQUENT_TOKENS", 10)
     pick = random.Random(1)
-    texts = [" ".join(f"a {pick.choice(WORDS[:20])} b {pick.choice(WORDS[-20:])}" for _ in range(20)) for _ in range(300)]
+    phrases = [f"a {pick.choice(WORDS[:20])} b {pick.choice(WORDS[-20:])}" for _ in range(6_000)]
+    texts = [" ".join(phrases[first : first + 20]) for first in range(0, 6_000, 20)]
     training, settings = documents(spark, enumerate(texts)), Settings(vocabulary=2, batch_tokens=64)
     model, other = (fit_language_model(training.repartition(splits), settings) for splits in (3, 8))
     assert np.array_equal(model.weights, other.weights)
     probes = [f"a {WORDS[0]} b {WORDS[-1]} " * 5, f"a {WORDS[-1]} b {WORDS[0]} " * 5, f"{texts[0]} unseen a unseen"]
-    scores = [score for _, score in tuples(score_likelihood(documents(spark, enumerate(probes)), model), "doc_id", "score")]
+    scored = score_likelihood(documents(spark, enumerate(probes)), model)
+    scores = [score for _, score in tuples(scored, "doc_id", "score")]
     counts = {token % 2**64: count for token, count in tuples(model.counts)}
     assert scores == pytest.approx([plain_score(model, counts, text) for text in probes], rel=1e-4)
     assert scores[0] > scores[1] + 5

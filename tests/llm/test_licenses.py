@@ -68,9 +68,11 @@ def test_the_join_equals_brute_force(spark, percent):
 def test_long_templates_scattered_words_and_key_words(spark):
     terms, filler = "\n\n".join(" ".join(prose(seed, 90)) for seed in range(3)), " ".join(prose(9, 3_000))
     mozilla = dict(licenses.NOTICES)["mpl"]
-    texts = [f"{filler} {terms} {filler}", f"all rights {filler} rights reserved", mozilla.replace("Mozilla", "Sun"), mozilla]
+    other = mozilla.replace("Mozilla", "Sun")
+    texts = [f"{filler} {terms} {filler}", f"all rights {filler} rights reserved", other, mozilla]
     own = frame(spark, [("terms", terms, None)], label="string", text="string", key_words="string")
-    found, _ = by_id(licenses.scan_licenses(documents(spark, enumerate(texts)), licenses.standard_templates(spark).union(own)))
+    templates = licenses.standard_templates(spark).union(own)
+    found, _ = by_id(licenses.scan_licenses(documents(spark, enumerate(texts)), templates))
     start = len(filler) + 1
     expected = [[(start, start + len(terms), "terms", 1)], [], [], [(0, len(mozilla), "mpl", 1)]]
     assert [[tuple(notice.values()) for notice in found[number]["notices"]] for number in range(4)] == expected
@@ -84,7 +86,7 @@ def test_notices_equal_trying_every_window(spark):
             wanted, windows = set(pairwise(template)), (text[at : at + 2 * len(template)] for at in range(len(text)))
             if 100 * (best := max(len(wanted & set(pairwise(window))) for window in windows)) >= 80 * len(wanted):
                 expected[doc_id, str(label)] = best / len(wanted)
-    table = frame(spark, [(str(n), " ".join(words)) for n, words in enumerate(templates)], label="string", text="string")
+    table = frame(spark, [(str(n), " ".join(own)) for n, own in enumerate(templates)], label="string", text="string")
     found = licenses.scan_licenses(documents(spark, enumerate(map(" ".join, texts))), table)
     best = found.selectExpr("doc_id", "inline(notices)").groupBy("doc_id", "label").max("containment")
     assert {row[:2]: row[2] for row in tuples(best)} == expected and 100 < len(expected) < 1_000

@@ -94,7 +94,8 @@ def test_template_pages_are_compared_list_by_list_and_lose_no_link(spark, monkey
 
 
 def test_twice_as_many_template_pages_send_twice_as_many_texts(spark):
-    few, many = (crowds._tiles(as_crowd(spark, template_pages(n, 100)), Resemblance(3, 85)).count() for n in (4000, 8000))
+    pages = (as_crowd(spark, template_pages(count, 100)) for count in (4000, 8000))
+    few, many = (crowds._tiles(members, Resemblance(3, 85)).count() for members in pages)
     assert many < 2.1 * few < 2.1 * 8 * 4000
 
 

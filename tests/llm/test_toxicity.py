@@ -81,7 +81,8 @@ def test_scores_are_the_same_if_most_of_the_lexicon_is_joined(spark, monkeypatch
 
 def test_a_rare_toxic_word_is_scored_among_millions_of_others(spark):
     """It makes up one in a million of the toxic counts."""
-    words = "concat_ws(' ', transform(sequence(1, 600), n -> (id * 7 + n * n) % 5003), if(id < 8 AND id % 2 = 1, 'zork', ''))"
+    common, rare = "transform(sequence(1, 600), n -> (id * 7 + n * n) % 5003)", "if(id < 8 AND id % 2 = 1, 'zork', '')"
+    words = f"concat_ws(' ', {common}, {rare})"
     table = spark.range(4_000).selectExpr("id AS doc_id", f"{words} AS text", "id % 2 AS toxic")
     lexicon = toxicity.fit_toxicity(table, table, prior=1.0, caution=1.0).lexicon
     assert lexicon.scan(spark.range(1).selectExpr("id", "'zork' AS text", "4 AS fold"), "id").first().segments

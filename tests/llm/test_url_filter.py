@@ -47,19 +47,22 @@ def test_a_table_of_rules_equals_trying_each_of_them(spark):
     def place():
         return ".".join(pick.choices(["a", "b", "ab"], k=pick.randint(1, 4))), "/".join(["", *pick.choices("xy", k=3)])
 
-    rules = [(pick.choice(["allow", "block"]), host, path[: pick.randrange(2, 7)]) for host, path in (place() for _ in range(40))]
+    ruled = (place() for _ in range(40))
+    rules = [(pick.choice(["allow", "block"]), host, path[: pick.randrange(2, 7)]) for host, path in ruled]
     places, expected = [place() for _ in range(300)], []
     for page_id, (host, path) in enumerate(places):
         fitting = [(len(h + p), v, h + p) for v, h, p in rules if f".{host}".endswith(f".{h}") and path.startswith(p)]
         expected.append((page_id, *max(fitting, default=(0, "allow", None))[1:]))
     table = frame(spark, [*rules, ("block", None, "/")], verdict="string", host="string", path="string")
-    judged = url_filter.judge_urls(pages_of(spark, [f"http://{h}{p}" for h, p in places]), outcomes_of(spark, {}), table)
+    pages = pages_of(spark, [f"http://{host}{path}" for host, path in places])
+    judged = url_filter.judge_urls(pages, outcomes_of(spark, {}), table)
     assert tuples(judged, "page_id", "verdict", "rule") == sorted(expected, key=repr)
 
 
 def test_registered_domains_follow_wildcards_and_exceptions(spark):
     domains = {"a.shop.com.ar": "shop.com.ar", "a.b.c.ck": "b.c.ck", "a.www.ck": "www.ck", "a.b.ar": "b.ar", "ck": "ck"}
-    suffixes = url_filter.common_suffixes(spark).union(frame(spark, [("*.ck",), ("!www.ck",), (None,)], suffix="string"))
+    own = frame(spark, [("*.ck",), ("!www.ck",), (None,)], suffix="string")
+    suffixes = url_filter.common_suffixes(spark).union(own)
     lineages = url_filter._lineages(frame(spark, list(zip(domains)), host="string"), suffixes)
     assert dict(tuples(lineages, "host", "domain")) == domains
 
@@ -76,14 +79,16 @@ def test_a_huge_bad_host_does_not_condemn_its_neighbours(spark):
 
 def test_query_uses_stored_outcomes_and_suffixes(spark, tmp_path):
     neighbours = {f"a.site{n}.host.example": (0, 20) for n in range(20)}
+    farm_hosts = {f"{sub}.farm.host.example": (19, 20) for sub in "abc"}
     tables = {
         "pages": pages_of(spark, ["http://new.farm.host.example/", "http://new.fair.host.example/"]),
-        "page_outcomes": outcomes_of(spark, SOUND_HOSTS | neighbours | {f"{sub}.farm.host.example": (19, 20) for sub in "abc"}),
+        "page_outcomes": outcomes_of(spark, SOUND_HOSTS | neighbours | farm_hosts),
         "public_suffixes": frame(spark, [("host.example",)], suffix="string"),
     }
     for name, table in tables.items():
         table.write.parquet(f"{tmp_path}/{name}.parquet")
-    (_, farm, farm_bound), (_, _, fair_bound) = tuples(url_verdicts(spark, str(tmp_path)), "page_id", "verdict", "lower_bound")
+    judged = url_verdicts(spark, str(tmp_path))
+    (_, farm, farm_bound), (_, _, fair_bound) = tuples(judged, "page_id", "verdict", "lower_bound")
     assert farm == "block" and fair_bound < farm_bound - 0.2
 
 
