@@ -171,6 +171,10 @@ _FIRST_STEPS = [
     _drop("MARK", after="'>' | TYPE_ARGUMENT (?<! [OPERAND TYPED] TYPE_ARGUMENT ) TYPED*+ | DECORATOR"),
 ]
 _MEMBER_LINE_STEPS = [
+    _drop(
+        "END_UNLESS_TYPE",
+        after=r"( [END BRACES] [^ END BRACES '=' ':']*+ ':' | \G ) [^ END BRACES '=']*+ | OPERAND ['as' 'satisfies']",
+    ),
     _drop("MARK", after="'=' [^ END 'as' 'satisfies']* 'void'"),
     # A member without a value or body is complete as soon as its name or its type is.
     _label(

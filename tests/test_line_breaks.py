@@ -37,46 +37,62 @@ PLAIN = {
         "«a = b ? «c = 1» : «d = e ? 1 : 2»» ¶ «f = async·( g = 1 )·=> «h = 2»» ¶ «i = yield» ¶ «j = yield·* k»",
         "«a = function f ( b = 1 ) { }» ¶ «c = class D extends E { f = 1 ¶ g = 2 }» ¶ «h = @ dec class { }» ¶ i",
         "«a = unique» ¶ «b = as» ¶ «c = d | keyof» ¶ «e = f ? g : readonly» ¶ «h = is» ¶ «i = get» ¶ «j = async» ¶ k",
-        "«a = b . default» ¶ «c = d ?. new» ¶ «e = f . void» ¶ «g = of» ¶ «type = 1» ¶ «h = type» ¶ «i = j ( k ) [ l ]»",
+        "«a = b . default» ¶ «c = d ?. new» ¶ «e = f . void» ¶ «g = of» ¶ «type = 1» ¶ «h = type» ¶ "
+        "«i = j ( k ) [ l ]»",
         "if ( a ) «b = 1» ¶ else «b = 2» ¶ let c ¶ «[ c ] = d» ¶ «e = f» ¶ { «g = 1» } «h = `i`» ¶ «j = /k/» ¶ ! l",
     ],
     "function": [
         "«function a ( ) { «async·function b ( ) { }» }» c = function d ( ) { «function e ( ) { }» } ¶ f",
         "x = { «a ( ) { }» , «async·* b ( c ) { }» , «get d ( ) { }» , «'e' ( ) { }» , «set [ f ] ( g ) { }» }",
-        "class A { «static async·#b ( ) { }» x = 1 ¶ «delete ( k ) { }» «static get [ c ] ( ) { }» «static * d ( ) { }» }",
-        "class A { a ¶ «* b ( ) { }» c ¶ «[ d ] ( ) { }» async ¶ «e ( ) { }» default ¶ new ¶ «f ( ) { }» g = get ¶ «h ( ) { }» }",
+        "class A { «static async·#b ( ) { }» x = 1 ¶ "
+        "«delete ( k ) { }» «static get [ c ] ( ) { }» «static * d ( ) { }» }",
+        "class A { a ¶ «* b ( ) { }» c ¶ «[ d ] ( ) { }» async ¶ «e ( ) { }» default ¶ new ¶ "
+        "«f ( ) { }» g = get ¶ «h ( ) { }» }",
         "async ¶ «function f ( ) { }» export default «function g ( ) { }» a : «function h ( ) { }»",
     ],
     "if": [
         "«if ( a ) { } else «if ( b ) { } else { «if ( c ) d ( ) ;» }»» e ( ) ¶ o . if ( 1 )",
         "«if ( a ) «if ( b ) c ( ) ¶ else d ( )»» ¶ «if ( e ) return» ¶ f ( ) ¶ «if ( g ) break ¶ else continue·h» ¶ i",
-        "«if ( a ) for ( ; ; ) «if ( b ) ++ c»» ¶ «if ( d ) ! e» ¶ «if ( f ) throw·new G ( )» ¶ «if ( h ) return·i , j» ¶ k",
+        "«if ( a ) for ( ; ; ) «if ( b ) ++ c»» ¶ «if ( d ) ! e» ¶ «if ( f ) throw·new G ( )» ¶ "
+        "«if ( h ) return·i , j» ¶ k",
         "«if ( a ) do b ( ) ¶ while ( c ) ¶ else try { } catch { } finally { }» «if ( d ) e : while ( f ) g» ¶ h",
     ],
 }
 TYPED = {
     "call": [
         "«f < A·< B > , C·[ ] > ( x )» ¶ «new Map < keyof K , ( ) => void > ( )» ¶ «a·! . b·! ( )» ¶ a < b - c > ( d )",
-        "let v : A·< B > ¶ «( a ) ( )» ¶ let w : C ¶ «[ b ] . c ( )» ¶ x = y·as D ¶ «( d ) ( )» ¶ type·E = F ¶ «( e ) ( )»",
-        "x = < T > «( y ) . z ( )» ¶ let f : ( ) => void ¶ «g ( )» ¶ h = ( )·=> void «i ( )» ¶ let j : import ( 'k' ) . L",
+        "let v : A·< B > ¶ «( a ) ( )» ¶ let w : C ¶ «[ b ] . c ( )» ¶ x = y·as D ¶ «( d ) ( )» ¶ "
+        "type·E = F ¶ «( e ) ( )»",
+        "x = < T > «( y ) . z ( )» ¶ let f : ( ) => void ¶ «g ( )» ¶ h = ( )·=> void «i ( )» ¶ "
+        "let j : import ( 'k' ) . L",
         "abstract·class A { abstract·m ( ) : void ¶ o ( a : B ) : C ¶ @ «dec ( )» p < T > ( @ «inj ( )» q : T ) { } }",
         "interface·I < T > extends J { n ( ) : void ¶ new ( a ) : I } ¶ «( k ) ( )» ¶ enum·E·{ A } ¶ «( l ) ( )»",
     ],
     "assignment": [
         "const «a = b·as Foo» ; const «c = d·satisfies Foo» ¶ «e = [ ]·as const·satisfies F» ¶ «g = h·as any·as I» ¶ j",
-        "let «t : typeof import ( 'a' ) = q» ; let «u : import ( 'a' ) . B·< C > = r» ¶ «v = w·as typeof import ( 'x' )» ¶ y",
-        "const «a : keyof typeof b = c» , «d : readonly E·[ ] = f» , «g : unique symbol = h» ¶ «i = j·as readonly [ K ]» ¶ l",
-        "let «a : | B | ( C & D ) = e» ¶ let «f : abstract new ( g : H ) => I = j» ¶ let «k : < T > ( l : T ) => void = m»",
+        "let «t : typeof import ( 'a' ) = q» ; let «u : import ( 'a' ) . B·< C > = r» ¶ "
+        "«v = w·as typeof import ( 'x' )» ¶ y",
+        "const «a : keyof typeof b = c» , «d : readonly E·[ ] = f» , «g : unique symbol = h» ¶ "
+        "«i = j·as readonly [ K ]» ¶ l",
+        "let «a : | B | ( C & D ) = e» ¶ let «f : abstract new ( g : H ) => I = j» ¶ "
+        "let «k : < T > ( l : T ) => void = m»",
         "type·A < B = C > = B·extends D·< infer E > ? keyof E : never ¶ «f = g» ¶ type·H = void ¶ «i = j·as void» ¶ k",
-        "«a = < T > b» ¶ «c = d < E >» ¶ «f = g·!» ¶ «h = i·as J * 2» ¶ «k = async·< T > ( l : T = m ) : Promise·< T >·=> l»",
-        "«a = ( b ) : b·is C·=> d» ¶ «e = function ( f = 1 ) : asserts·f·is G { }» ¶ let «h : Map·< I , J > = new Map < I , J >»",
+        "«a = < T > b» ¶ «c = d < E >» ¶ «f = g·!» ¶ «h = i·as J * 2» ¶ "
+        "«k = async·< T > ( l : T = m ) : Promise·< T >·=> l»",
+        "«a = ( b ) : b·is C·=> d» ¶ «e = function ( f = 1 ) : asserts·f·is G { }» ¶ "
+        "let «h : Map·< I , J > = new Map < I , J >»",
+        "let «a : B·extends infer U·extends C ? 1 : - 2 = d» ¶ let «e : ( f ) => f·is G = h» ; «( < I > j ) . k = 1»",
+        "«a = b ? ( c ) : D·=> e : f» ¶ «g = < const T > ( h : T )·=> h» ¶ for ( let «i : `${ J }` = k» ; ; ) ;",
         "class A < in T = U > implements B , C { p ? : D·< E > = 1 ¶ q·! : F ¶ [ r ] : G = 2 ¶ s = ( )·=> «t = 3» }",
     ],
     "function": [
         "«function f ( x : any ) : x·is Foo { g ( ) }» «function h < T > ( i : T ) : asserts·i·is keyof T { }»",
         "function a ( ) : void ¶ «function a < T = U > ( b ? : T ) : { c : T } | null { }» «function d ( ) : void { }»",
-        "class A { a : T ¶ «* b ( ) { }» c : ( ) => void ¶ «d ( ) { }» e : F·< G > ¶ «[ h ] ( ) { }» i ? ¶ j ? ¶ «k ( ) { }» }",
+        "class A { a : T ¶ «* b ( ) { }» c : ( ) => void ¶ «d ( ) { }» e : F·< G > ¶ "
+        "«[ h ] ( ) { }» i ? ¶ j ? ¶ «k ( ) { }» }",
         "class A { @ dec «public·d < T > ( ) : readonly B·[ ] { }» e ( ) : C ¶ «[ f ] ( g ) : this·is H { }» }",
+        "class A { «a ( ) : keyof typeof b { }» «c ( ) : abstract new ( ) => keyof readonly [ D ] { }» }",
+        "class A { constructor ( a : B ) ¶ «constructor ( private·readonly·c ) { }» «get d ( ) : - 1 { }» static { } }",
         "class A { readonly ¶ «a ( ) { }» b = c·as D ¶ «e ( ) { }» f = unique ¶ «g ( ) : keyof T { }» }",
     ],
     "if": [
@@ -133,6 +149,7 @@ def test_a_line_break_in_any_gap_leaves_the_spans_as_they_are(found, number):
 
 
 def test_flags_of_spans_whose_types_span_lines(spark):
-    (row,) = spans_of(spark, [mapping_row(1, "{ let t: typeof import('a') = q; if (k) a = b as\n Foo; else c(); }")]).values()
+    body = "{ let t: typeof import('a') = q; if (k) a = b as\n Foo; else c(); }"
+    row = spans_of(spark, [mapping_row(1, body)])[1]
     assert [span["is_declarator"] for span in row["assignments"]] == [True, False]
     assert [span["has_else"] for span in row["ifs"]] == [True]
