@@ -113,7 +113,7 @@ def _java_classes(spark: SparkSession, args: argparse.Namespace) -> Figures:
 
 
 def _strip_comments(spark: SparkSession, args: argparse.Namespace) -> Figures:
-    """Write a comment-free copy of source files: in all fifteen languages by their bindings, else of eight extensions."""
+    """Write a comment-free copy of source files: in all fifteen languages given bindings, else in eight."""
     if args.bindings:
         return corpus.strip_all_comments(*_corpus(spark, args), args.output).figures
     return corpus.strip_comments(_files(spark, args), args.output).figures
@@ -195,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", required=True, help=_HELP.get(option))
         for option, default in optional.items():
             form = {bool: {"action": "store_true"}, list: {"nargs": "+"}}.get(type(default), {"type": type(default)})
-            command.add_argument(f"--{option}", default=default, help=_HELP.get(option, f"default: {default!r}"), **form)
+            described = _HELP.get(option, f"default: {default!r}")
+            command.add_argument(f"--{option}", default=default, help=described, **form)
     return parser
 
 

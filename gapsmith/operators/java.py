@@ -291,7 +291,10 @@ def class_records(files: DataFrame) -> DataFrame:
         .groupBy(*CLASS_KEY, *origin)
         .agg(_only(F.when(_is("class") | _is("file"), F.col("texts"))).alias("texts"), *map(listed, entries))
         .groupBy("file_id", *origin)
-        .agg(_only(F.when(~is_class, F.col("texts"))).alias("texts"), F.collect_list(F.when(is_class, described)).alias("own"))
+        .agg(
+            _only(F.when(~is_class, F.col("texts"))).alias("texts"),
+            F.collect_list(F.when(is_class, described)).alias("own"),
+        )
         .select("file_id", *origin, *_texts("flaw", "declarations", "text"), "own")
         .withColumn("classes_in_file", F.array_size("own"))
         .where((F.col("classes_in_file") > 0) | F.isnotnull("flaw"))

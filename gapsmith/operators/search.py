@@ -104,11 +104,13 @@ def _readings(stored: DataFrame) -> DataFrame:
         def tokens(element: Column) -> Column:
             group = F.array(F.left(element, F.lit(1)), F.lit(GAP), F.right(element, F.lit(1)))
             is_whole = (element != GAP) & (F.lit(not split) | element.isin(*KINDS) | element.rlike(r"""(["'`]).*\1"""))
-            return F.when(element.isin(*_GROUPS), group).when(is_whole, F.array(element)).otherwise(code_tokens(element))
+            plain = F.when(is_whole, F.array(element)).otherwise(code_tokens(element))
+            return F.when(element.isin(*_GROUPS), group).otherwise(plain)
 
         return F.flatten(F.transform("elements", tokens))
 
     readings = F.explode(F.array_distinct(F.array(spelled_out(False), spelled_out(True))))
+    no_name = F.lit(None).cast("string")
     return (
         stored.where(_rejection().isNull())
         .withColumn("tokens", readings)
@@ -116,7 +118,7 @@ def _readings(stored: DataFrame) -> DataFrame:
             "pattern_name",
             "lang",
             F.exists("tokens", lambda token: token.rlike(r"\A(?:<comment>|/[/*]|[#%].)")).alias("sees_comments"),
-            F.transform("tokens", lambda token: record(token=token, capture=F.lit(None).cast("string"))).alias("elements"),
+            F.transform("tokens", lambda token: record(token=token, capture=no_name)).alias("elements"),
         )
     )
 

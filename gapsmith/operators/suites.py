@@ -31,7 +31,8 @@ def _ranged_pages(pairs: DataFrame, page_size: int) -> DataFrame:
     page_no = F.floor(F.col("position") / page_size).cast("int").alias("page_no")
     page_count = F.ceil(F.col("group_rows") / page_size).cast("int").alias("page_count")
     numbered = with_positions(staged(pairs, "crowded-suites"), TEST_KEY, NAME_KEY)
-    return numbered.groupBy(*NAME_KEY, page_no, page_count, F.col("group_rows").alias("test_count")).agg(_sorted_tests())
+    test_count = F.col("group_rows").alias("test_count")
+    return numbered.groupBy(*NAME_KEY, page_no, page_count, test_count).agg(_sorted_tests())
 
 
 def suite_pages(pairs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -86,5 +87,6 @@ def verification_plan(datapoints: DataFrame, pages: DataFrame) -> DataFrame:
         .distinct()
         .unionByName(tests, allowMissingColumns=True)
         .groupBy(*file_key)
-        .agg(F.sum("tests").alias("tests"), F.count("datapoints").alias("names"), F.sum("datapoints").alias("datapoints"))
+        .agg(F.sum("tests"), F.count("datapoints"), F.sum("datapoints"))
+        .toDF(*file_key, "tests", "names", "datapoints")
     )

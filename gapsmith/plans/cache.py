@@ -60,7 +60,7 @@ def record_folder(lang: str = "ts") -> Column:
 
 
 def read_records(spark: SparkSession, path: str) -> Outcome:
-    """The JSON records under ``path``, as the executors list it, each with its ``folder``; unreadable ones are absent."""
+    """The JSON records that the executors find under ``path``, each with its ``folder``; unreadable ones are absent."""
     texts = ", ".join(f"{name} string" for name in (*FOLDER_LEVELS, "problem_name", "unreadable"))
     is_readable = F.isnull("unreadable") & F.isnotnull("problem_id") & F.isnotnull("config_id")
     content = F.col("content")

@@ -66,7 +66,9 @@ def index_tokens(files: DataFrame | str, bindings: DataFrame | str, output: str)
     return _with_skipped(code, output, write_result(code.tokens(), f"{output}/tokens"))
 
 
-def capture_patterns(files: DataFrame | str, bindings: DataFrame | str, patterns: Sequence[str], output: str) -> Outcome:
+def capture_patterns(
+    files: DataFrame | str, bindings: DataFrame | str, patterns: Sequence[str], output: str
+) -> Outcome:
     """Write what ``patterns`` capture to ``<output>/captures``, and list ``<output>/skipped_files``.
 
     ``gapsmith.operators.captures`` describes the patterns. A malformed one is an error, and nothing is written.

@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gapsmith.session import checkpointed_with, shuffle_partitions
 from gapsmith.sources.store import list_paths
 
-_ENTRIES = pa.schema({"path": pa.string(), "is_folder": pa.bool_(), "modified_at": pa.timestamp("us"), "size": pa.int64()})
-_LINES = pa.schema({"path": pa.string(), "modified_at": pa.timestamp("us"), "offset": pa.int64(), "content": pa.binary()})
+_ORIGIN = {"path": pa.string(), "modified_at": pa.timestamp("us")}
+_ENTRIES = pa.schema({**_ORIGIN, "is_folder": pa.bool_(), "size": pa.int64()})
+_LINES = pa.schema({**_ORIGIN, "offset": pa.int64(), "content": pa.binary()})
 _BATCH_BYTES = 16 << 20
 _READ_BYTES = 1 << 20
 SPLIT_BYTES = 64 << 20
@@ -37,11 +38,11 @@ def file_system(address: str) -> tuple[fs.FileSystem, str]:
 
 
 def _entries(system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
-    """What a folder holds. One that cannot be listed becomes a file, which will prove unreadable."""
+    """What a folder holds. One that cannot be listed becomes a file, which it is or else will prove unreadable."""
     try:
         found = system.get_file_info(fs.FileSelector(f"{root}/{folder}"))
     except OSError:
-        yield {"path": folder, "is_folder": False}
+        yield {"path": folder, "is_folder": False, "size": None if folder else system.get_file_info(root).size}
         return
     for entry in found:
         is_folder, modified_at = entry.type == fs.FileType.Directory, entry.mtime_ns and entry.mtime_ns // 1000
@@ -52,6 +53,7 @@ def _entries(system: fs.FileSystem, root: str, folder: str) -> Iterator[dict]:
 
 def _opened(system: fs.FileSystem, path: str) -> pa.NativeFile:
     """Opening a pipe or a device could block for ever, so they count as unreadable."""
+    path = path.removesuffix("/")
     if system.type_name == "local" and not os.path.isfile(path):
         raise OSError(f"{path} is not a regular file")
     return system.open_input_file(path)
@@ -147,7 +149,7 @@ class Listing:
         return files.mapInArrow(with_contents, "path string, modified_at timestamp_ntz, content binary")
 
     def lines(self, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-        """Each line that is not empty, with its file's ``path`` and ``modified_at``, its ``offset`` and its ``content``.
+        """Each line that is not empty, as its file's ``path`` and ``modified_at``, its ``offset`` and ``content``.
 
         Files are cut into ranges of ``split_bytes`` that are dealt over all tasks, so neither one huge file nor
         millions of small ones burden a single place. A file that cannot be read fails the job.

@@ -38,7 +38,8 @@ class _Automaton:
     def _add(self, comment: str) -> int:
         node = _ROOT
         for depth, letter in enumerate(comment):
-            node = node + 1 if self.onward[node] == letter else self.branches.setdefault((node, letter), len(self.onward))
+            is_next = self.onward[node] == letter
+            node = node + 1 if is_next else self.branches.setdefault((node, letter), len(self.onward))
             if node == len(self.onward):
                 self.onward += [*comment[depth + 1 :], None]
                 return len(self.onward) - 1

@@ -53,7 +53,6 @@ _LINE = r"[^\r\n]*+"
 _C_COMMENT = rf"//{_LINE}|/\*.*?\*/"
 _C_LITERAL = _quoted('"') + "|" + _quoted("'")
 _TEXT_BLOCK = r'"""(?:[^"\\]++|\\.|"(?!""))*+"""'
-_CHARACTER = r"'(?:[^'\\\r\n]|\\.[^'\r\n]*+)'"
 _ENCODING = r"(?<![\w$])(?:u8|[uUL])"
 _RAW_START = rf'(?:{_ENCODING}|(?<![\w$]))R"'
 # What may come before a quote in C++. An apostrophe between two digits only separates them.

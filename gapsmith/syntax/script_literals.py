@@ -170,7 +170,8 @@ def flattened(pieces: list[Piece]) -> list[Piece]:
         if depth:
             template.append(text)
         elif template or is_comment or stand_in == LITERAL:
-            flat.append(("".join(code), "".join(template) + text, LITERAL if template else stand_in, is_comment, closed))
+            whole = "".join([*template, text])
+            flat.append(("".join(code), whole, LITERAL if template else stand_in, is_comment, closed))
             code, template = [], []
         else:
             code.append(text)

@@ -41,7 +41,8 @@ def _segments(patterns: DataFrame) -> DataFrame:
     elements, bounds, number, own = map(F.col, ("elements", "bounds", "segment_no", "own"))
 
     def rarity(element: Column, index: Column) -> Column:
-        rank = F.when(element.token == "<word>", 0).when(element.token.isin(*KINDS), 2).otherwise(F.length(element.token))
+        is_kind = element.token.isin(*KINDS)
+        rank = F.when(element.token == "<word>", 0).when(is_kind, 2).otherwise(F.length(element.token))
         return record(rank=rank, at=index, token=element.token)
 
     gaps = indexes_where(elements, lambda element: element.token == GAP)
@@ -82,14 +83,16 @@ def _with_scopes(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     opening = F.when(previous > 0, record(bracket=previous, at=F.col("start_byte")))
     is_mismatched = (bracket < 0) & (opener.bracket != -bracket)
     scope = F.shiftleft(F.coalesce(opener.at, F.col("depth") - 1), 32) + F.col("mismatches")
-    token = record(text=F.col("text"), kind=F.col("kind"), start=F.col("start_byte"), end=F.col("end_byte"), scope=scope)
+    start, end = F.col("start_byte").alias("start"), F.col("end_byte").alias("end")
+    token = F.struct("text", "kind", start, end, scope.alias("scope"))
+    number = F.instr(F.lit(_OPENERS), text) - F.instr(F.lit(_CLOSERS), text)
     return (
         tokens.select(
             *keys,
             *("lang", "start_byte", "end_byte"),
             F.when(F.col("kind") != END_OF_FILE, F.xxhash64(text)).alias("text"),
             F.xxhash64(F.concat(F.lit("<"), "kind", F.lit(">"))).alias("kind"),
-            F.when(is_sign, F.instr(F.lit(_OPENERS), text) - F.instr(F.lit(_CLOSERS), text)).otherwise(0).alias("bracket"),
+            F.when(is_sign, number).otherwise(0).alias("bracket"),
         )
         .withColumns(
             {

@@ -25,20 +25,24 @@ EXAMPLES = [
     ("java", "⟦1_000L⟧ ⟦1.e+3f⟧ ⟦0x1.8p-1⟧ ⟦0xE⟧+⟦1⟧ ‹'\\''› @A ‹\"\"\"\n\"//\"\"\"› «/*/ a */» ‹'"),
     ("go", "a := ‹`\\`› + ‹'\"'› + ⟦2.5i⟧ «/* /* */» b */ ‹`open\n"),
     ("python", "‹rb'\\''› ‹F\"{a[\"#\"]:>{b}}\"› ‹u'''\n#'''› if‹'a'›or‹\"b\"› c //⟦1e5j⟧ «# d»\n‹b'open"),
-    ("rust", "fn f<'a>(b: &'a u8) { 'c: ‹b'('› ‹'d'› ‹br#\"\"//\"#› ‹c\"\n\"› ⟦1⟧..⟦2u8⟧ ⟦1⟧.max(t.⟦0⟧) r#if } «//! e»"),
+    ("rust", "fn f<'a>(b: &'a u8) { 'c: ‹b'('› ‹'d'› ‹br#\"\"//\"#› ‹c\"\n\"› } «//! e»"),
+    ("rust", "⟦1⟧..⟦2u8⟧ ⟦1⟧.max(t.⟦0⟧) r#if"),
     ("rust", "«/* a /* b */ // c */» #[d] ‹r#\"open\" //"),
     ("rust", "a(‹'\\'"),
     ("scala", "‹s\"a ${b(\")\")} $c\"› ‹raw\"\"\"\\\"\"\"› 'd ‹'e'› ⟦1⟧.toLong «/* /* f */ */» «/* /* open */ g"),
     ("swift", "$0.a ⟦0⟧..<⟦17⟧ ‹#\"\"\\\"#› ‹\"\\(b(\")\"))\"› #if c = ‹/d\"+/› / e «/* /* */ */» ‹#\"open \"//\" "),
-    ("csharp", "#region it's\n‹@\"\\\"\"//\"› ‹$\"{a(\"}\")}\"› ‹\"\"\"\n\"//\n\"\"\"› ⟦1.5m⟧ «/// b»\n‹\"\"\"open \"//\""),
+    ("csharp", "#region it's\n‹@\"\\\"\"//\"› ‹$\"{a(\"}\")}\"› ⟦1.5m⟧"),
+    ("csharp", '‹"""\n"//\n"""› «/// b»\n‹"""open "//"'),
     ("csharp", "a(‹'/ // b"),
-    ("cpp", "#include <a> «// b»\n⟦12'500⟧ ⟦0xa'bul⟧ ‹u8\"c\"› ‹u8'd'› ‹L'\"'› case‹'e'›: ‹uR\"x()\" //)x\"› FOR‹\"(\"›"),
+    ("cpp", "#include <a> «// b»\n⟦12'500⟧ ⟦0xa'bul⟧ ‹u8\"c\"› ‹u8'd'› ‹L'\"'› case‹'e'›:"),
+    ("cpp", '‹uR"x()" //)x"› FOR‹"("›'),
     ("cpp", "a ‹R\"x(open )\" // b"),
     ("cpp", "a(‹'/ // b"),
     ("php", "<?php #[A(⟦1⟧)] $b = ‹<<<T\n# it's\n T›; «# c»\n‹\"{$d[\"//\"]}\"› «/* e */» ‹<<<'T'\nopen # f"),
     ("ruby", "\ufeff«=begin\r\n# a\r\n=end»\nb = ‹<<~T\n T isn't #\n T›\n‹%q(c (#) d)› =~ ‹/#'/ix› e / f «# g»"),
     ("ruby", "@a = $' + ‹%r{b{2}#}i›, ‹?#›, :‹\"#{c(\"#\")}\"›, ⟦1⟧.times, d << e ‹<<~T\nopen # f"),
-    ("matlab", "a = [⟦1⟧ ⟦2.⟧]' + b.' * ⟦3⟧./‹'c''%'› ‹\"d\"\"%\"›' «%% e»\n  «%{\n f\n %{\r\n %}\n%} g\n%}»\nh «%{»\ni"),
+    ("matlab", "a = [⟦1⟧ ⟦2.⟧]' + b.' * ⟦3⟧./‹'c''%'› ‹\"d\"\"%\"›' «%% e»"),
+    ("matlab", "e\n  «%{\n f\n %{\r\n %}\n%} g\n%}»\nh «%{»\ni"),
     ("matlab", "«%{ a»\nb «%}»\n«%{\nopen"),
     ("matlab", "a(‹'open % b"),
     ("go", ""),
@@ -80,7 +84,7 @@ def test_tokens(tokens, number):
 
 def test_comments_go_in_every_language(code):
     assert {name for name, _ in EXAMPLES} == set(SUPPORTED_LANGUAGES)
-    found = {row["file_id"]: (row["lang"], row["clean_text"], row["comments_removed"]) for row in rows(comment_free(code))}
+    found = {row["file_id"]: tuple(row.values())[2:] for row in rows(comment_free(code))}
     expected = {}
     for number, (name, marked) in enumerate(EXAMPLES):
         text, removed = re.subn(r"«//[^»]*»?" if name == "rust" else "«[^»]*»?", "", marked)

@@ -62,7 +62,7 @@ def test_a_million_tests_of_one_name_are_sorted_over_many_tasks(spark):
 def namesakes(spark, count):
     """``count`` bodies under one name, each mapped to a test of its own in one of two files, and one other name."""
     records = [
-        mapping_row(i, f"{{ run({i:04}); }}", import_name="helper", test_filepath=f"{i % 2}.ts", test_name=f"case {i:04}")
+        mapping_row(i, f"{{ run({i:04}); }}", import_name="f", test_filepath=f"{i % 2}.ts", test_name=f"case {i:04}")
         for i in range(count)
     ]
     records += [mapping_row(-1, test_filepath="0.ts", test_name="case 0000"), mapping_row(-1, test_filepath=None)]

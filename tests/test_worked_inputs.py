@@ -28,7 +28,7 @@ def item(name, chunk):
 def test_truncation_at_255_256_and_257_tokens(spark, tmp_path):
     by_total = [(f"total {total}", "a" * (total - 6), 0) for total in (255, 256, 257)]
     by_prompt = [(f"prompt {prompt}", "a" * (prompt - 3), 1) for prompt in (255, 256, 257)]
-    mixed = [("mixed", text, label) for text, label in [("", 1), ("🙂", 1), ("a" * 999, 1), (None, 1), ("a", 9), ("a", None)]]
+    mixed = [("mixed", *each) for each in [("", 1), ("🙂", 1), ("a" * 999, 1), (None, 1), ("a", 9), ("a", None)]]
     labelled = texts(*by_total, *by_prompt, *mixed)
     folder = stored(tmp_path, labelled_texts=labelled, label_classes=CLASSES, token_vocab=VOCABULARY)
     assert_rows(
