@@ -47,7 +47,7 @@ def test_documents_come_back_from_their_sequences(spark):
         restored[piece.doc_id, piece.text_hash] += tokens[piece.offset : piece.offset + piece.n_tokens]
     expected = [(doc_id, [*(text or "").encode(), 256]) for doc_id, text in set(records)]
     assert sorted(((key[0], tokens) for key, tokens in restored.items()), key=repr) == sorted(expected, key=repr)
-    assert sum(token >= 0 for tokens, _ in sequences.values() for token in tokens) == sum(map(len, restored.values()))
+    assert sum(token >= 0 for tokens, *_ in sequences.values() for token in tokens) == sum(map(len, restored.values()))
 
 
 @pytest.mark.parametrize("count", [2, 4_096, 4_097, 4_098, 4_099, 8_194, 1_500_000])
