@@ -108,14 +108,12 @@ class _Scan:
 
     def code_before(self, end: int) -> str:
         """The last few characters of code before ``end``, with one space for each gap or comment between them."""
-        recent = ""
-        while end > self.code_start and len(recent) < _LOOK_BACK:
-            end -= 1
-            if not self.text[end].isspace():
-                recent = self.text[end] + recent
-            elif recent[:1].strip():
-                recent = " " + recent
-        return " ".join(f"{self.earlier_code}{recent}".split())[-_LOOK_BACK:]
+        reach = 2 * _LOOK_BACK
+        while end - reach > self.code_start:
+            if len(recent := " ".join(self.text[end - reach : end].split())) >= _LOOK_BACK:
+                return recent[-_LOOK_BACK:]
+            reach *= 2
+        return " ".join(f"{self.earlier_code}{self.text[self.code_start : end]}".split())[-_LOOK_BACK:]
 
     def group_before(self, end: int) -> str:
         """What the bracket before ``end`` closes. Brackets are followed only as far as this is asked."""
