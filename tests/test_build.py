@@ -5,6 +5,7 @@ from fractions import Fraction
 
 import pytest
 
+from gapsmith.operators.suites import with_tests
 from gapsmith.plans import build, ingest
 from gapsmith.plans.refresh import RefreshedDataset
 from gapsmith.sources.csv import CSV
@@ -113,6 +114,8 @@ def test_refresh_arrives_at_the_full_build(spark, built, tmp_path):
     assert (changes[1], changes[2], changes[29]) == (("inserted", 2, 1), ("unchanged", 2, 1), ("updated", 4, 2))
     stored.merge(second, "under-another-label")
     assert_same_rows(rows(stored.datapoints().select(*CUT)), rows(built[0].rows.select(*CUT)))
+    looked_up = with_tests(stored.datapoints(shared_tests=True), stored.suite_pages())
+    assert_same_rows(rows(looked_up), rows(stored.datapoints()))
 
 
 def test_span_lists_are_stored_with_a_count_of_broken_code(inputs, tmp_path):

@@ -76,7 +76,10 @@ def test_random_patterns_equal_trying_every_way(spark):
     assert all(texts[file_id][start:end] == text for file_id, _, start, end, text in found)
 
 
-def test_captures_worked_out_by_hand(spark):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_captures_worked_out_by_hand(spark, broadcast_limit):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     text = """import { a, é as c } from "m"; d = /* e */ ""; f = ''; g == "";
         h(i("j"), `k`, ['l']); if (m /* n */ (o)) { p; throw q } if (r) { { throw s } } if () { throw t } u("v" """
     found = defaultdict(list)
