@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -29,7 +29,7 @@ _END = np.uint64(1)
 # Tasks hold the counts of this many tokens, so that no frequent one is ever a join key.
 _FREQUENT_TOKENS = 250_000
 _MIN_SHARDS, _TOKENS_PER_SHARD, _TOKENS_SHUFFLED = 8, 2_000_000, 150_000
-_VALUES_PER_ROW, _MERGED_AT_ONCE = 2_048, 32
+_VALUES_PER_ROW, _MERGED_AT_ONCE, _SLICES_COUNTED = 2_048, 32, 32
 _CELLS, _ENDING_BYTES = SIDE * SIDE, 3
 _PART_SCHEMA = "task long, part int, tokens long, values binary"
 
@@ -79,11 +79,12 @@ def _numbers(hashes: np.ndarray, ranks: np.ndarray, network: LogBilinear) -> np.
 
 
 def _counts(texts: DataFrame) -> DataFrame:
-    def counted(batch: pa.RecordBatch) -> Columns:
-        tokens, counts = np.unique(_tokens(batch["text"])[0], return_counts=True)
-        return {"token": signed(tokens), "count": counts}
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for several in batched((_tokens(batch["text"])[0] for batch in batches), _SLICES_COUNTED):
+            tokens, counts = np.unique(np.concatenate(several), return_counts=True)
+            yield {"token": signed(tokens), "count": counts}
 
-    return map_slices(texts, "token long, count long", counted).groupBy("token").agg(F.sum("count").alias("count"))
+    return map_partitions(texts, "token long, count long", counted).groupBy("token").agg(F.sum("count").alias("count"))
 
 
 def _weighted_mean(parts: DataFrame, tasks: int, fallback: np.ndarray) -> np.ndarray:
