@@ -87,6 +87,15 @@ def _counts(texts: DataFrame) -> DataFrame:
     return map_partitions(texts, "token long, count long", counted).groupBy("token").agg(F.sum("count").alias("count"))
 
 
+def _commonest(counts: DataFrame, wanted: int) -> pd.Series:
+    """The ``wanted`` highest counts by token. Their histogram rules out the rest before any task sorts them."""
+    histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
+    enough = histogram["count"].to_numpy()[np.cumsum(histogram["tokens"].to_numpy()) >= wanted]
+    contenders = counts.where(F.col("count") >= int(enough.max(initial=0)))
+    top = contenders.orderBy(F.desc("count"), "token").limit(wanted).toArrow()
+    return pd.Series(top["count"].to_numpy(), unsigned(top["token"]))
+
+
 def _weighted_mean(parts: DataFrame, tasks: int, fallback: np.ndarray) -> np.ndarray:
     """The mean of the arrays of so many ``tasks``, weighted by their tokens and merged a few at a time."""
 
@@ -193,8 +202,7 @@ def fit_language_model(documents: DataFrame, settings: Settings = Settings()) ->
     texts = over_all_cores(texts_of(documents))
     counts = staged(_counts(texts), "token-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "token").limit(max(_FREQUENT_TOKENS, settings.vocabulary)).toArrow()
-    frequent = pd.Series(top["count"].to_numpy(), unsigned(top["token"]))
+    frequent = _commonest(counts, max(_FREQUENT_TOKENS, settings.vocabulary))
     modelled = frequent.iloc[: settings.vocabulary]
     class_counts = np.append(modelled, total - modelled.sum() + 1)
     network = LogBilinear(class_counts, settings.context, settings.dimensions, _cell_counts(counts, modelled))
