@@ -71,6 +71,7 @@ GRAMMAR.define_sets(
     COLON="':' PLAIN_COLON",
     TYPED="TYPE_ARGUMENT TYPE_TOKEN TYPE_GROUP",
     TYPE_WORD="'as' 'satisfies' 'is' 'keyof' 'readonly' 'infer' 'unique' 'abstract'",
+    JOINER="'in' 'instanceof' 'extends' 'implements' 'else'",  # starts no statement, but may name a class member
     BREAK="STATEMENT_END END_UNLESS_TYPE",
     TYPE_GAP="LINE END_UNLESS_TYPE",
     END="START ';' BREAK",
@@ -105,7 +106,7 @@ GRAMMAR.define_rules(
     # These follow a LINE.
     MAY_END="""(?<= ( [OPERAND '>' 'void'] | OPERAND '!'? ['!' '++'] | 'as' MARK? 'const' ) LINE )
         (?<! 'implements' LINE )""",
-    MUST_START="(?= [NAME KEYWORD LITERAL '!' '~' '++' '@'] ) (?! ['in' 'instanceof' 'extends' 'implements' 'else'] )",
+    MUST_START="(?= [NAME KEYWORD LITERAL '!' '~' '++' '@'] ) (?! JOINER )",
     PARAMETER="[START ','] DECORATOR*+ MODIFIER* '...'?",
     FUNCTION_HEAD="'*'? NAME? TYPED*+ PARAMS TYPED*+",
     CHAIN_START="""(?= [ATOM PATTERN 'new' 'function' 'class'] [^ END ','] ) (?<! ['new' 'async'] ) 'new'*
@@ -129,7 +130,8 @@ def _member_steps(member: str) -> list[Step]:
     ]
 
 
-_VARIABLE_TYPE = _label("TYPE_COLON", "':' (?<= [VARIABLE ','] BINDING '!'? ':' )")
+_VARIABLE_TYPE = _label("TYPE_COLON", "':' (?<= ( [VARIABLE ','] BINDING '!'? | 'using' NAME ) ':' )")
+_JOINED_LINES = _drop("LINE (?= JOINER )")
 _ELEMENT_DEFAULT = _label("DEFAULT", "'='", after="[START ','] [^ START ',' '=']*+")
 
 _ANGLE_STEPS = [
@@ -159,7 +161,7 @@ _LINE_STEPS = [
         | (?= GROUP ) (?<= ( OPERAND '++' | ['import' WORD] LITERAL | ( 'export' | 'enum' NAME ) BRACES ) LINE ) )""",
     ),
     _label("END_UNLESS_TYPE", "STATEMENT_END", after="TYPE_WORD"),
-    _drop("LINE (?! (?= [PARENS SQUARE TEMPLATE '*'] ) MAY_END )"),
+    _drop("LINE (?! (?= [PARENS SQUARE TEMPLATE '*' JOINER] ) MAY_END )"),
 ]
 _FIRST_STEPS = [
     _label("PROPERTY", "[NAME KEYWORD]", after="['.' '?.' '@'] LINE?"),
@@ -184,11 +186,13 @@ _MEMBER_LINE_STEPS = [
         ['?' '!']? ( TYPED*+ LINE? PARENS )? ( ':' TYPE )? (?= LINE ) )""",
     ),
     _drop("MARK", after="NEXT_MEMBER ( ['get' 'set' 'static'] | KEYWORD (?= MARK [PARENS TYPED] ) )"),
+    _label("STATEMENT_END", "LINE (?= ['else' 'extends' 'implements'] )", after="'=' [^ END 'class']*?"),
+    _JOINED_LINES,
 ]
 
 _STEPS_INSIDE = {
     "ARGS PARENS SQUARE INDEX TEMPLATE TAGGED": [_drop_all],
-    "BLOCK ARROW_BODY FUNCTION_VALUE": [_label("IN_BLOCK", r"\A START"), _VARIABLE_TYPE],
+    "BLOCK ARROW_BODY FUNCTION_VALUE": [_label("IN_BLOCK", r"\A START"), _JOINED_LINES, _VARIABLE_TYPE],
     "CONDITION": [
         _drop_all,
         _label("IN_CONDITION", r"\A START"),

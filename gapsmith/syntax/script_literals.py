@@ -6,6 +6,7 @@ this the one step of the syntax analysis that a Spark expression cannot state.
 
 import re
 from functools import cached_property
+from itertools import chain, groupby
 
 LITERAL, BLANK, LINE_BREAK, TEMPLATE_OPEN, TEMPLATE_CLOSE = '"', " ", "\n", "\x02", "\x03"
 LINE_TERMINATORS = "\n\r\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}"
@@ -43,12 +44,20 @@ _MOVES = {
 }
 
 _REGEX = re.compile(r"/(?:[^/\\\[\r\n]|\\.|\[(?:[^\]\\\r\n]|\\.)*+\])++/[a-z]*")
+# Read as two divisions, this would have nothing to divide by.
+_TESTED_REGEX = re.compile(rf"{_REGEX.pattern}(?<=/)\s*+\.\s*+(?:test|exec)\s*+\(")
 _ELEMENT = re.compile(r"<\s*+(?:>|(?!\d)([\w$][\w$.:-]*+)(?!\s*[,=]|\s+extends\s)(\s*>\s*\()?)")
 _ENDS_IN_OPERAND = re.compile(rf"""(?:[\w$)\]"{TEMPLATE_CLOSE}]!*|\d\.|\+\+|--)\Z""")
 _ENDS_IN_KEYWORD = re.compile(
     r"(?<![\w$.#])(?<![^.]\. )(?:await|case|default|delete|do|else|in|instanceof|new|of|return|throw|typeof"
     r"|void|yield)!*\Z"
 )
+# A statement that ends in something that cannot be divided, such as a type, and a line break that cannot end one.
+_ENDS_WITHOUT_VALUE = re.compile(
+    r"""(?x) (?<![\w$.(\#]) (?<![.(]\s) (?: (?:let|var) \s (?:[^=;()]|=>|\([^()]*+\))*+ | type \s [\w$]++ \s? [<=] [^;]*+
+    | (?:import|from) \s? " | (?:break|continue) (?:\s[\w$]++)? | debugger ) \Z"""
+)
+_RUNS_ON = re.compile(r"(?:[.:=|&,(]|\b(?:let|var|import|from))\n|\n[.:=|&,]")
 _CLOSING_TAG = re.compile(r"<\s*/\s*([\w$.:-]++)\s*>")
 # The brackets of masked code, named by what their group is where the code before them tells.
 _BRACKET = re.compile(
@@ -131,12 +140,31 @@ class _Scan:
                 self.groups.append("function_body" if (kind, closed) == ("block", "function") else kind)
         return self.last_group
 
+    def statement_above(self, position: int) -> str:
+        """The masked statement before ``position`` with one space per gap, or nothing unless a line starts there."""
+        earlier = (reversed(code + stand_in) for code, _, stand_in, *_ in reversed(self.pieces))
+        own = (self.text[at] for at in range(position - 1, self.code_start - 1, -1))
+        words, ends_line = [], False
+        for is_gap, run in groupby(chain(own, chain.from_iterable(earlier)), str.isspace):
+            if is_gap:
+                ends_line = any(character in LINE_TERMINATORS for character in run)
+                continue
+            word = "".join(run)[::-1] if words or ends_line else ""
+            if not word or (words and ends_line and not _RUNS_ON.search(f"{word}\n{words[-1]}")):
+                break
+            words.append(word)
+        return " ".join(reversed(words))
+
     def expects_operand(self, position: int) -> bool:
-        """Whether an operand may start here, as it also may after ``if (a)`` or a block."""
+        """Whether an operand may start here, as it also may after ``if (a)``, a block or a line that ends in a type."""
         code = self.code_before(position)
         if code.endswith((")", "}")):
-            return self.group_before(position) in ("head", "block")
-        return not _ENDS_IN_OPERAND.search(code) or bool(_ENDS_IN_KEYWORD.search(code))
+            follows_operand = self.group_before(position) not in ("head", "block")
+        else:
+            follows_operand = _ENDS_IN_OPERAND.search(code) and not _ENDS_IN_KEYWORD.search(code)
+        if follows_operand and (above := self.statement_above(position)):
+            return bool(_ENDS_WITHOUT_VALUE.search(above) or _TESTED_REGEX.match(self.text, position))
+        return not follows_operand
 
     @cached_property
     def last_closing_tags(self) -> dict[str, int]:

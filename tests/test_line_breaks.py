@@ -28,6 +28,11 @@ PLAIN = {
         "a·++ ¶ «( b ) ( )» ¶ let c , d ¶ «[ e ] . f ( )» ¶ return ¶ «( g ) ( )» ¶ x = ( )·=> { } ¶ «( h ) ( )»",
         "import·'a' ¶ «( b ) ( )» ¶ import c from·'d' ¶ «[ e ] . f ( )» ¶ export·{ g } ¶ «( h ) ( )»",
         "x = c ? «f ( y )» : z·=> «g ( z )» ¶ do «a ( )» ¶ while ( «b ( )» ) «( c ) ( )»",
+        "let a ¶ «/'/g . test ( b )» ¶ import c from·'d' ¶ «/[(]/i . exec ( e )» ¶ f = g / h / «i . test ( j )»",
+        "a : for ( ; ; ) { continue·a ¶ «/'/ . test ( b )» ¶ break ¶ «/`/ . test ( c )» } "
+        "for ( let d of e / «f ( )» / 2 ) g . break / «h ( )» / 2",
+        "«super . a ( )» ¶ «this . #b ?. [ c ] ?. ( )» ¶ «async·( d )» ¶ «import . meta . e ( )» ¶ «1.5 . f ( )»",
+        "«new class { } ( )» ¶ «new ( «a ( )» ) ( )» ¶ «new function ( ) { } ( )» ¶ «new a [ b ] ( )» ¶ void ( d )",
     ],
     "assignment": [
         "const «a = 1» , b , «{ c = 2 , d : [ e = 3 ] } = f» ¶ «g = «h = 1»» ¶ i += 1 ¶ «j = k > l» ¶ «m = n >= o»",
@@ -40,6 +45,10 @@ PLAIN = {
         "«a = b . default» ¶ «c = d ?. new» ¶ «e = f . void» ¶ «g = of» ¶ «type = 1» ¶ «h = type» ¶ "
         "«i = j ( k ) [ l ]»",
         "if ( a ) «b = 1» ¶ else «b = 2» ¶ let c ¶ «[ c ] = d» ¶ «e = f» ¶ { «g = 1» } «h = `i`» ¶ «j = /k/» ¶ ! l",
+        "export default «a = 1» ¶ b : «c = 2» ¶ switch ( d ) { case «e = 3» : «f = 4» ¶ default : «g = h ? i : j» }",
+        "if ( a ) var b ¶ else «c = d in e» ¶ «f = class G extends ( H ) { }» ¶ «i = j instanceof ( K )» ¶ l",
+        "«a = b ? .5 : 1» ¶ c ||= «d = 2» ¶ e >>>= f ¶ «g = h >> i >= j» ; ( «{ k = 1 } = l» ) ; «( m ) = n»",
+        "«a = async·b·=> c» ¶ «d = e·=> f·=> { }» ¶ «g = async·function * ( ) { }» ¶ «h = i ? j·=> { } : k·=> { }» ¶ l",
     ],
     "function": [
         "«function a ( ) { «async·function b ( ) { }» }» c = function d ( ) { «function e ( ) { }» } ¶ f",
@@ -49,6 +58,10 @@ PLAIN = {
         "class A { a ¶ «* b ( ) { }» c ¶ «[ d ] ( ) { }» async ¶ «e ( ) { }» default ¶ new ¶ "
         "«f ( ) { }» g = get ¶ «h ( ) { }» }",
         "async ¶ «function f ( ) { }» export default «function g ( ) { }» a : «function h ( ) { }»",
+        "class A { a ¶ «in ( ) { }» b = 1 ¶ «else ( ) { }» c = d ¶ «extends ( ) { }» e ¶ «instanceof ( f ) { }» }",
+        "class A { a = b in ( c ) ¶ d = class E extends ( F ) { } ¶ «g ( ) { }» h = 1 ¶ «implements ( ) { }» }",
+        "class A { «get ( ) { }» «static ( ) { }» «static static ( ) { }» «async ( ) { }» «1 ( ) { }» }",
+        "x = { «function ( ) { }» , «class ( ) { }» , «get if ( ) { }» , a : function ( ) { } , «async·new ( ) { }» }",
     ],
     "if": [
         "«if ( a ) { } else «if ( b ) { } else { «if ( c ) d ( ) ;» }»» e ( ) ¶ o . if ( 1 )",
@@ -56,6 +69,7 @@ PLAIN = {
         "«if ( a ) for ( ; ; ) «if ( b ) ++ c»» ¶ «if ( d ) ! e» ¶ «if ( f ) throw·new G ( )» ¶ "
         "«if ( h ) return·i , j» ¶ k",
         "«if ( a ) do b ( ) ¶ while ( c ) ¶ else try { } catch { } finally { }» «if ( d ) e : while ( f ) g» ¶ h",
+        "«if ( a ) ; else ;» «if ( b ) var c ¶ else d = class { }» ¶ «if ( e ) f = ( )·=> { } ¶ else switch ( g ) { }»",
     ],
 }
 TYPED = {
@@ -67,6 +81,11 @@ TYPED = {
         "let j : import ( 'k' ) . L",
         "abstract·class A { abstract·m ( ) : void ¶ o ( a : B ) : C ¶ @ «dec ( )» p < T > ( @ «inj ( )» q : T ) { } }",
         "interface·I < T > extends J { n ( ) : void ¶ new ( a ) : I } ¶ «( k ) ( )» ¶ enum·E·{ A } ¶ «( l ) ( )»",
+        "let a : B ¶ «/'/g . test ( c )» ¶ type·D = | E | F . G[] ¶ «/[(]/i . exec ( f )» ¶ g = h·as I / «j ( )» / 2",
+        "«a ?. < B > ( c )» ¶ «d < { e ( ) : F } > ( )» ¶ «g < typeof h , 'i' , - 1 > ( )» ¶ «j < K·extends L ? M : N > ( )»",
+        "declare·function a ( b : C ) : D ¶ namespace·E . F { «g ( )» } const enum·H·{ I = «j ( )» } ¶ «k ( )»",
+        "class A extends B < C > implements D { [ e : string ] : F ¶ g ? ( ) : void ¶ h : ( i : J ) => K = «l ( )» }",
+        "«a < < T > ( b : T ) => void > ( c )» ¶ «d < [ e : F , g ? : H ] > ( )» ¶ «i < `j${ K }` > ( )»",
     ],
     "assignment": [
         "const «a = b·as Foo» ; const «c = d·satisfies Foo» ¶ «e = [ ]·as const·satisfies F» ¶ «g = h·as any·as I» ¶ j",
@@ -84,6 +103,11 @@ TYPED = {
         "let «a : B·extends infer U·extends C ? 1 : - 2 = d» ¶ let «e : ( f ) => f·is G = h» ; «( < I > j ) . k = 1»",
         "«a = b ? ( c ) : D·=> e : f» ¶ «g = < const T > ( h : T )·=> h» ¶ for ( let «i : `${ J }` = k» ; ; ) ;",
         "class A < in T = U > implements B , C { p ? : D·< E > = 1 ¶ q·! : F ¶ [ r ] : G = 2 ¶ s = ( )·=> «t = 3» }",
+        "export = a ¶ import b = c . d ¶ namespace·E { export const «f = 1» } declare·global { var g : H } «i·! = 2»",
+        "let «a : { [ K in B ] ? : C } = { }» , «d : E·[ 'f' ]·[ ] = [ ]» , «g : this = h» , «i : null | undefined = j»",
+        "using·«a = b» ¶ await·using·«c : D = e» ¶ try { } catch ( f : unknown ) { «g = f» } «( h·as I ) = j»",
+        "export type·A < B extends C = D > = ( e : B ) => void ¶ «f = g» ¶ let «h : ( ) => asserts·this·is I = j»",
+        "«a = b ? c·as D : e·as F» ¶ «g = ( h ? : I ) : void·=> { }» ¶ «j = k·as L·< M >·[ 'n' ]» ¶ o",
     ],
     "function": [
         "«function f ( x : any ) : x·is Foo { g ( ) }» «function h < T > ( i : T ) : asserts·i·is keyof T { }»",
@@ -94,6 +118,11 @@ TYPED = {
         "class A { «a ( ) : keyof typeof b { }» «c ( ) : abstract new ( ) => keyof readonly [ D ] { }» }",
         "class A { constructor ( a : B ) ¶ «constructor ( private·readonly·c ) { }» «get d ( ) : - 1 { }» static { } }",
         "class A { readonly ¶ «a ( ) { }» b = c·as D ¶ «e ( ) { }» f = unique ¶ «g ( ) : keyof T { }» }",
+        "class A { a : B ¶ «extends ( ) { }» c : D·< E > ¶ «in < F > ( ) : G { }» "
+        "h ? ¶ «else ( ) { }» i : J ¶ in : K ¶ «l ( ) { }» }",
+        "«function a ( this : B ) : ( ) => { c : D } { }» «function e ( ) : F·extends G ? { } : { } { }» "
+        "namespace·H { «function i ( ) { }» }",
+        "class A { «override·async·* a < const T > ( ) : B·< T > { }» accessor·c = 1 ¶ «protected·static get d ( ) { }» }",
     ],
     "if": [
         "«if ( k ) a = b·as Foo ; else c ( ) ;» «if ( k ) a = b·satisfies keyof Foo ¶ else c = d·as E·< F >» ¶ g ( )",
