@@ -61,16 +61,22 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     will_grow: bool = False,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that is unique in ``keys``, spreading each key by other columns.
 
     Spark merges partitions that look small, unless it is told that their rows ``will_grow`` afterwards.
+    Rows may come ``in_parts`` that agree in ``keys`` and ``spread_by``. The same shuffle then puts them
+    together, and takes each column from a part in which it is not null.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     salted = rows.withColumn("_salt", _salt(spread_by, partitions))
     copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    if will_grow:
+    if will_grow or in_parts:
         salted = salted.repartition(partitions, *keys, "_salt")
+    if in_parts:
+        filled = (F.first(name, True).alias(name) for name in rows.columns if name not in (*keys, *spread_by))
+        salted = salted.groupBy(*keys, "_salt", *spread_by).agg(*filled)
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gapsmith.functions.completions import scores
 from gapsmith.operators import datapoints, mapping as mappings, suites
 from gapsmith.operators.bands import band_of, length_bands
-from gapsmith.operators.datapoints import SURROUNDINGS
 from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
 from gapsmith.operators.prompts import prompted_problems
 from gapsmith.operators.repos import validate_checkouts
@@ -47,17 +46,17 @@ def _repo_facts(cut: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _described(files: DataFrame, accepted: DataFrame, pages: DataFrame | None) -> DataFrame:
-    """The cut files with the facts of their repository and any ``pages`` of tests, in at most one shuffle.
+def _described(files: DataFrame, cuts: DataFrame, accepted: DataFrame, pages: DataFrame | None) -> DataFrame:
+    """Each distinct file with its ``cuts``, the facts of its repository and any ``pages`` of tests.
 
-    The facts are joined to bare names first, so that a list of tests only takes part in the last join.
+    This is the only shuffle of whole files. The facts are joined to bare names first, so that a list
+    of tests only takes part in the last join.
     """
-    facts = _repo_facts(files, accepted)
-    if pages is None:
-        return lookup_join(files, facts, ["repo_id"], ["identifier_id"])
-    names = lookup_join(files.select(*NAME_KEY).distinct(), facts, ["repo_id"], NAME_KEY)
-    by_name = names.join(suites.whole_suites(pages), list(NAME_KEY))
-    return salted_join(files, by_name, NAME_KEY, ["identifier_id"], "inner", will_grow=True)
+    by_name = lookup_join(cuts.select(*NAME_KEY).distinct(), _repo_facts(cuts, accepted), ["repo_id"], NAME_KEY)
+    if pages is not None:
+        by_name = by_name.join(suites.whole_suites(pages), list(NAME_KEY))
+    parts = files.drop("identifier_id").unionByName(cuts.drop("lengths"), allowMissingColumns=True)
+    return salted_join(parts, by_name, NAME_KEY, ["fingerprint"], "inner", will_grow=True, in_parts=True)
 
 
 def _dataset_rows(described_files: DataFrame) -> DataFrame:
@@ -103,15 +102,15 @@ def build_dataset(
             publish(flattened(publish(pages, f"{output}/suites")), f"{output}/suites_csv", CSV)
         return pages, set_aside(judged.where(~is_usable), f"{output}/rejected_rows")
 
-    # Whole files are shuffled to merge and parse their copies, and again only if they are to meet their tests.
-    def cut_files() -> DataFrame:
-        identifiers = mappings.thinned_identifiers(mapping.join(accepted, "repo_id", "left_semi"))
-        cut = datapoints.with_cuts(identifiers, seed=seed, keep=[*NAME_KEY, *SURROUNDINGS], lossless=lossless)
-        return staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("fingerprint"), "cuts")
+    # Only headers and bodies go through the analysis. The text around them waits until the cuts are known.
+    def cut_files() -> tuple[DataFrame, DataFrame]:
+        files = staged(mappings.thinned_identifiers(mapping.join(accepted, "repo_id", "left_semi")), "files")
+        cut = datapoints.with_cuts(files, seed=seed, keep=NAME_KEY, lossless=lossless)
+        return files, staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("body"), "cuts")
 
-    (pages, figures["rejected_rows"]), files = side_by_side(repos.sparkSession, judge_rows, cut_files)
+    (pages, figures["rejected_rows"]), (files, cuts) = side_by_side(repos.sparkSession, judge_rows, cut_files)
     parsing, counts = Observation(), (F.count("*").alias("identifiers"), F.count_if("broken").alias("broken"))
-    rows = _dataset_rows(_described(files, accepted, None if shared_tests else pages).observe(parsing, *counts))
+    rows = _dataset_rows(_described(files, cuts, accepted, None if shared_tests else pages).observe(parsing, *counts))
     if drop_outliers:
         rows = rows.where(F.isnotnull("middle_length"))
     dataset = write_result(rows, f"{output}/dataset")
