@@ -72,12 +72,17 @@ CLASSES = (
     CharacterClass("entropy_lower", "a-z0-9", 24, 3.6),
     CharacterClass("entropy_base64", r"a-zA-Z0-9+/_\-", 24, 3.9),
 )
+# A small letter after two capitals, or a capital and one small letter without a vowel. A name in camel case
+# has fewer than four of those, and forty random letters have about six.
+_ODD_HUMP = r"(?:(?<=[A-Z]{2})[a-z]|(?<=[B-DF-HJ-NP-TV-XZ])[b-df-hj-np-tv-xz](?![a-z]))"
+_WORDS = rf"(?!(?>[A-Za-z]*?{_ODD_HUMP}){{4}})[A-Za-z]++"
 HARMLESS = AllowList(
     patterns=(
-        r"\A(?:(?:[A-Za-z]++\d{0,4}+|\d*+)(?:[-_/+]++|\z))++\z",  # words, identifiers, paths and numbers
+        rf"\A(?:(?:{_WORDS}\d{{0,4}}+|\d*+)(?:[-_/+]++|\z))++\z",  # words, identifiers, paths and numbers
         r"\A\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}\z",  # UUIDs
         r"\Asha(?:1|256|384|512)-",  # integrity digests of packages
-        r"(?i:example|placeholder|changeme|abcdefgh|12345678|qwertyui)",  # samples and alphabets
+        r"(?i:example|placeholder|changeme)(?!\w{0,16}+/)",  # samples, but not the folders that are named so
+        r"(?i:abcdefgh|12345678|qwertyui)",  # alphabets
     )
 )
 

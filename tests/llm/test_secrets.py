@@ -114,6 +114,25 @@ def test_allow_list_suppresses_entropy_but_no_rule(spark):
     assert findings(spark, [key, digest], allowed=known) == [[], [("hex", 0, 40, None)]]
 
 
+def test_keys_of_letters_alone_are_told_from_identifiers(spark):
+    pick = random.Random(3)
+    keys = ["key_" + "".join(pick.choices(string.ascii_letters, k=40)) for _ in range(200)]
+    identifiers = [
+        "getUserByIdOrNameInDbWithQuickFallback",
+        "parseHtmlToPdfWithCssRulesAndSvgJobs",
+        "XMLHttpRequestToJSONViaURLQueryBuilder",
+        "lib/XMLHttp/JSONParser/URLLoader/DBPool/IOQueue",
+    ]
+    found = findings(spark, keys + identifiers)
+    assert sum(map(bool, found[:200])) >= 180 and not any(found[200:])
+
+
+def test_a_sample_word_hides_no_key_further_along_a_path(spark):
+    path = "org/example/hooks/q7Zp2Kx9Vb4Nw8Rt1Ym6Hc3Jd5Lf0GsA"
+    ((span,),) = findings(spark, [path])
+    assert span[1] <= path.index("q7") and span[2] == len(path)
+
+
 def test_own_rules_and_classes(spark):
     options = {"rules": [Rule("pin", r"pin (\d+)", 1, 4)], "classes": [CharacterClass("digits", "0-9", 4, 2.0)]}
     found = findings(spark, ["pin 12, pin 1123455"], allowed=AllowList(), **options)
