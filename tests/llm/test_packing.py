@@ -5,9 +5,11 @@ import random
 from collections import defaultdict
 
 import pytest
+from tokenizers import Tokenizer
 
-from gapsmith.llm import packing
+from gapsmith.llm import packing, queries
 from tests.llm.corpus import ODD_ROWS, documents, frame, prose, tuples
+from tests.support import stored_rows
 
 # One token per byte, so the end token is 256.
 BYTES = packing.Vocabulary(b"\n".join(b"%s %d" % (base64.b64encode(bytes([code])), code) for code in range(256)))
@@ -72,6 +74,20 @@ def test_shards_waste_little_and_ignore_row_order(spark):
     assert sum(size or 0 for _, size in lengths) == sum(row[2] for row in layout) > 0.94 * sum(capacities.values())
 
 
+def test_query_places_every_token_once_and_lets_no_pieces_overlap(spark, small_tables):
+    tokenizer = Tokenizer.from_str(queries.default_tokenizers().byte_level)
+    tokenizer.encode_special_tokens = True
+    layout, placed, filled = queries.packed_layout(spark, small_tables).collect(), defaultdict(int), defaultdict(int)
+    for piece in sorted(layout, key=lambda piece: piece.token_start):
+        assert piece.token_start == placed[piece.doc_id]
+        placed[piece.doc_id] += piece.n_tokens
+    for piece in sorted(layout, key=lambda piece: piece.offset):
+        assert piece.offset == filled[piece.sequence_id] <= piece.sequence_length - piece.n_tokens
+        filled[piece.sequence_id] += piece.n_tokens
+    texts = {row["doc_id"]: row["text"] or "" for row in stored_rows(small_tables, "documents")}
+    assert placed == {key: len(tokenizer.encode(text, add_special_tokens=False)) + 1 for key, text in texts.items()}
+
+
 def test_an_empty_table_and_no_lengths(spark):
     assert tuples(packing.pack_documents(documents(spark, []), BYTES, COSTS)) == []
     with pytest.raises(ValueError):
