@@ -1,20 +1,30 @@
 """Hot keys are spread without changing results, and plans keep the shape that large inputs need."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
 
 from gapsmith.operators import skew
 from gapsmith.operators.numbering import with_positions
+from gapsmith.plans import build
 from gapsmith.queries import corpus, dataset, evaluation
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, mapping_row, repo_row, rows, table
 
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(frame, column):
+    """How many exchanges in the plan carry ``column``. A plan that has run would list each twice."""
+    with redirect_stdout(io.StringIO()) as plan:
+        frame.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))
+
+
 @pytest.fixture
 def no_broadcasts(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -43,6 +53,28 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, request):
     assert large.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 700
 
 
+def test_rows_in_parts_are_put_together_by_the_shuffle_of_their_join(spark, skewed, no_broadcasts):
+    whole, lookup = skewed.selectExpr("*", "hex(id) AS wide", "-id AS slim"), spark.range(30).selectExpr("id AS key")
+    parts = whole.drop("slim").union(whole.drop("slim")).unionByName(whole.drop("wide"), allowMissingColumns=True)
+    joined = skew.salted_join(parts, lookup, ["key"], ["id"], "inner", in_parts=True)
+    assert shuffles_of(joined, "wide") == 1
+    assert_same_rows(rows(joined), rows(whole.join(lookup, "key")))
+
+
+@pytest.mark.parametrize("shared_tests", [False, True])
+def test_a_build_shuffles_whole_files_once(spark, tmp_path, monkeypatch, no_broadcasts, shared_tests):
+    written = []
+
+    def noting(write):
+        return lambda frame, *arguments: written.append(frame) or write(frame, *arguments)
+
+    for name in ("staged", "write_result"):
+        monkeypatch.setattr(build, name, noting(getattr(build, name)))
+    mapping = table(spark, "identifier_tests", [mapping_row(1), mapping_row(2)])
+    build.build_dataset(mapping, table(spark, "repos", [repo_row(1)]), str(tmp_path), shared_tests=shared_tests)
+    assert sum(shuffles_of(frame, "file_prefix") for frame in written) == 1
+
+
 def test_tiled_join_and_group_sizes_equal_their_plain_forms(skewed, no_broadcasts):
     other = skewed.where("id BETWEEN 980 AND 1020").withColumnRenamed("id", "other_id")
     assert_same_rows(
