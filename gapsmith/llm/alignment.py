@@ -9,6 +9,7 @@ once, and puts every text together from its words.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,10 @@ _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 _TOKEN_LISTS = ("a_ids", "a_bytes", "a_per_group", "b_ids", "b_bytes", "b_per_group")
 _ALIGNED = f"""doc_id long, is_aligned boolean, {" long, ".join(_COUNTS)} long, groups string,
     links array<struct<a_id: int, b_id: int, times: int>>"""
-# Words are looked up among those of this much text. A task needs about ten times as much memory.
+# Words are looked up among those of this much text. A task needs a few times as much memory.
 _BLOCK_BYTES = 32 << 20
+# Words are aligned this many bytes at a time, since the working arrays take over a hundred bytes per token.
+_STRETCH_BYTES = 128 << 10
 # At most this many id pairs are broadcast, some tens of megabytes.
 _COMMON_PAIRS = 1_000_000
 
@@ -57,14 +60,32 @@ def _align_words(words: pa.LargeBinaryArray, spellers: Sequence[Speller]) -> tup
     return pa.record_batch({**columns, **counts, "groups": pc.binary_join(groups, ";")}), pairs
 
 
-def _words(texts: pa.Array, spellers: Sequence[Speller]) -> tuple[pa.LargeBinaryArray, np.ndarray]:
+def _align_in_stretches(
+    words: pa.LargeBinaryArray, spellers: Sequence[Speller], with_tokens: bool
+) -> tuple[pa.RecordBatch, np.ndarray]:
+    """``_align_words`` for any number of words, with working arrays for only a stretch of them at a time."""
+    firsts = np.flatnonzero(np.diff(unpacked(words)[1][:-1] // _STRETCH_BYTES, prepend=-1))
+    parts, own_pairs = [], []
+    for first, end in pairwise([*firsts, len(words)]):
+        part, pairs = _align_words(words[first:end], spellers)
+        parts.append(part if with_tokens else part.drop_columns(list(_TOKEN_LISTS)))
+        own_pairs.append(pairs)
+    pairs = np.unique(np.concatenate(own_pairs))
+    for number, (part, own) in enumerate(zip(parts, own_pairs)):
+        positions = np.searchsorted(pairs, own).astype(np.int32)[part["links"].values.to_numpy()]
+        links = pa.ListArray.from_arrays(part["links"].offsets, positions)
+        parts[number] = part.drop_columns("links").append_column("links", links)
+    return pa.Table.from_batches(parts).combine_chunks().to_batches()[0], pairs
+
+
+def _words(texts: pa.Array, spellers: Sequence[Speller]) -> tuple[pa.DictionaryArray, np.ndarray]:
     """A space and each text, cut into words where the tokenizers allow it, and the bounds of each text's words."""
     space, nothing = (pa.scalar(text, pa.large_binary()) for text in (b" ", b""))
     content, bounds = unpacked(pc.binary_join_element_wise(space, texts.fill_null("").cast(space.type), nothing))
     starts = is_word_start(content, bounds) & all(speller.keeps_words_apart for speller in spellers)
     starts[bounds[:-1]] = True
     cuts = np.append(np.flatnonzero(starts), len(content))
-    return packed(content, cuts), np.searchsorted(cuts, bounds)
+    return packed(content, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
 
 
 def _assembled(words: pa.RecordBatch, bounds: np.ndarray, pairs: np.ndarray) -> Columns:
@@ -86,9 +107,10 @@ def _assembled(words: pa.RecordBatch, bounds: np.ndarray, pairs: np.ndarray) ->
 
 def _align_block(block: list[pa.RecordBatch], spellers: Sequence[Speller], with_tokens: bool) -> Iterator[Columns]:
     words, bounds = zip(*(_words(batch["text"], spellers) for batch in block))
-    words = pc.dictionary_encode(pa.chunked_array(words)).chunks
-    known, pairs = _align_words(words[-1].dictionary, spellers)
-    known = known if with_tokens else known.drop_columns(list(_TOKEN_LISTS))
+    words = pa.chunked_array(words).unify_dictionaries().chunks
+    # Arrow keeps what its hash tables have freed, where NumPy and the tokenizers cannot use it.
+    pa.default_memory_pool().release_unused()
+    known, pairs = _align_in_stretches(words[-1].dictionary, spellers, with_tokens)
     is_sound = known["is_aligned"].to_numpy(zero_copy_only=False)
     for batch, own_words, own_bounds in zip(block, words, bounds):
         numbers, sizes = own_words.indices.to_numpy(), np.diff(own_bounds)
@@ -125,10 +147,10 @@ def align_documents(
     """
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        spellers = None
         for block in _blocks(batches, block_bytes):
-            spellers = spellers or tokenizers.load()
-            yield from _align_block(block, spellers, with_tokens)
+            yield from _align_block(block, tokenizers.load(), with_tokens)
+            block.clear()
+            pa.default_memory_pool().release_unused()
 
     token_lists = "".join(f", {name} array<int>" for name in _TOKEN_LISTS if with_tokens)
     texts = over_all_cores(texts_of(documents)).withColumn("text", F.try_validate_utf8("text"))

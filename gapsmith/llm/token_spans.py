@@ -9,6 +9,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -84,7 +85,9 @@ class TokenizerPair:
     byte_level: str
     piece_model: bytes
 
+    @lru_cache(maxsize=1)
     def load(self) -> tuple[Speller, Speller]:
+        """Both tokenizers. A process keeps the last pair for its later tasks."""
         return _byte_level(self.byte_level), _sentence_pieces(self.piece_model)
 
 

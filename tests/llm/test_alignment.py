@@ -7,11 +7,13 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
 from pyspark.sql import functions as F
 
+from gapsmith.llm import alignment
 from gapsmith.llm.alignment import align_documents, pair_counts, with_link_support
 from gapsmith.llm.queries import default_tokenizers, token_alignments
 from tests.llm.corpus import ODD_ROWS, by_id, documents, ids_of, tuples
@@ -156,3 +158,21 @@ def test_query_equals_the_plain_version(spark, small_tables, pair):
         for document, each, support in zip(stored, alignments, plain_support(alignments))
     ]
     assert tuples(token_alignments(spark, small_tables)) == sorted(expected, key=repr)
+
+
+def test_many_distinct_words_are_tokenized_a_stretch_at_a_time(pair, monkeypatch):
+    pick, tokenize, sizes = random.Random(1), alignment.tokenize, []
+    texts = [" ".join(pick.randbytes(10).hex() for _ in range(2_000)) for _ in range(8)]
+    block = [pa.record_batch({"doc_id": [number], "text": [text]}) for number, text in enumerate(texts)]
+
+    def aligned(batches):
+        return [pa.record_batch(dict(each)).to_pylist() for each in alignment._align_block(batches, pair.load(), True)]
+
+    def recording(speller, words):
+        sizes.append(sum(map(len, words.to_pylist())))
+        return tokenize(speller, words)
+
+    one_by_one = [aligned([batch])[0] for batch in block]
+    monkeypatch.setattr(alignment, "tokenize", recording)
+    assert aligned(block) == one_by_one
+    assert max(sizes) < sum(map(len, texts)) / 2
