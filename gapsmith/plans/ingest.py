@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapsmith.operators.problems import load_problems
 from gapsmith.operators.repos import validate_checkouts
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
-from gapsmith.sources.csv import CSV, flattened
+from gapsmith.sources.csv import GZIPPED_CSV, flattened, in_bounded_files
 from gapsmith.sources.deliveries import read_mapping_csv, read_problems_csv, read_problems_table
 from gapsmith.sources.schemas import PROBLEM_COLUMNS
 from gapsmith.sources.store import published_path
@@ -36,9 +36,9 @@ def ingest_mapping(
 
 
 def hand_over_mapping(mapping: DataFrame, output: str) -> Outcome:
-    """Write a mapping to ``<output>/mapping_csv`` and ingest it, which proves the files complete."""
+    """Write a mapping to ``<output>/mapping_csv`` as gzipped CSV and ingest it, which proves the files complete."""
     spark, folder = mapping.sparkSession, f"{output}/mapping_csv"
-    written = write_result(mapping, folder, CSV).figures["rows"]
+    written = write_result(mapping, folder, in_bounded_files(mapping, GZIPPED_CSV)).figures["rows"]
     return ingest_mapping(spark, published_path(spark, folder), output, expected_records=written)
 
 
@@ -63,9 +63,9 @@ def open_dataset(spark: SparkSession, path: str, output: str, *, csv: bool = Fal
 
 
 def hand_over_dataset(dataset: DataFrame, output: str) -> DataFrame:
-    """Write a dataset to ``<output>/dataset_csv``, and open it from there."""
-    spark, folder = dataset.sparkSession, f"{output}/dataset_csv"
-    write_result(flattened(dataset), folder, CSV)
+    """Write a dataset to ``<output>/dataset_csv`` as gzipped CSV, and open it from there."""
+    spark, folder, records = dataset.sparkSession, f"{output}/dataset_csv", flattened(dataset)
+    write_result(records, folder, in_bounded_files(records, GZIPPED_CSV))
     return open_dataset(spark, published_path(spark, folder), output, csv=True)
 
 

@@ -12,6 +12,10 @@ from gapsmith.session import staged
 from gapsmith.sources.store import FileFormat
 from gapsmith.sources.tables import require_columns
 
+# A file with multi-line cells cannot be split, so one task has to read all of it.
+_FILE_RECORDS, _FILE_BYTES = 1 << 14, 128 << 20
+_LEAST_FILE_RECORDS = 16
+
 # With the record separator fixed, CR and LF inside quoted cells are never translated.
 CSV = FileFormat(
     "csv",
@@ -24,8 +28,11 @@ CSV = FileFormat(
         "ignoreLeadingWhiteSpace": False,
         "ignoreTrailingWhiteSpace": False,
         "enforceSchema": False,
+        "maxRecordsPerFile": _FILE_RECORDS,
     },
 )
+# For records that each repeat a whole source file. Spark, pandas and DuckDB read ``.csv.gz`` as it is.
+GZIPPED_CSV = FileFormat("csv", {**CSV.options, "compression": "gzip", "zlib.compress.level": "BEST_SPEED"})
 
 # The texts that pandas reads as missing values, for callers who want its behaviour.
 PANDAS_NULLS = (
@@ -49,6 +56,33 @@ def flattened(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.to_json(name, {"ignoreNullFields": "false"}) for name in nested})
 
 
+def in_bounded_files(rows: DataFrame, file_format: FileFormat, file_bytes: int = _FILE_BYTES) -> FileFormat:
+    """``file_format`` with so few records to a file that none holds over ``file_bytes`` of the cells of ``rows``.
+
+    A writer fills its files with consecutive rows, so one pass can measure the files of each power of two.
+    However long the records are, a file may hold sixteen.
+    """
+
+    def number_by(records: Column) -> Column:
+        return F.call_function("div", F.col("row"), records).alias("number")
+
+    size = sum(F.zeroifnull(F.octet_length(rows[at].cast("string"))) for at in range(len(rows.columns)))
+    choices = [_LEAST_FILE_RECORDS << shift for shift in range((_FILE_RECORDS // _LEAST_FILE_RECORDS).bit_length())]
+    fitting = (
+        rows.select(F.monotonically_increasing_id().alias("row"), size.alias("size"))
+        .groupBy(number_by(F.lit(_LEAST_FILE_RECORDS)))
+        .agg(F.min("row").alias("row"), F.sum("size").alias("size"))
+        .withColumn("records", F.explode(F.lit(choices)))
+        .groupBy("records", number_by(F.col("records")))
+        .agg(F.sum("size").alias("size"))
+        .groupBy("records")
+        .agg(F.max("size").alias("largest"))
+        .where(F.col("largest") <= file_bytes)
+    )
+    records = max((choice.records for choice in fitting.collect()), default=_LEAST_FILE_RECORDS)
+    return FileFormat(file_format.name, {**file_format.options, "maxRecordsPerFile": records})
+
+
 def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names of the first file, and the separator that ends its records."""
     line = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()

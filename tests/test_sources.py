@@ -11,7 +11,7 @@ from gapsmith.operators.languages import extension_languages
 from gapsmith.plans import ingest
 from gapsmith.plans.corpus import extract_java_classes, scan_files
 from gapsmith.session import checkpoint_folder, work_folder
-from gapsmith.sources.csv import PANDAS_NULLS
+from gapsmith.sources.csv import CSV, PANDAS_NULLS, in_bounded_files
 from gapsmith.sources.deliveries import COLUMN_ALIASES, read_bindings_json, read_source_folder
 from gapsmith.sources.schemas import MAPPING_COLUMNS
 from gapsmith.sources.store import ChangeLog, KeyedLog, publish, read_published
@@ -132,3 +132,18 @@ def test_every_file_of_a_folder_is_read(spark, tmp_path):
     assert [row["class_name"] for row in rows(extract_java_classes(files, str(tmp_path)).rows)] == ["B"]
     unsound = read_published(spark, f"{tmp_path}/unsound_files")
     assert rows(unsound.select("file_path", "reason")) == [{"file_path": "Pipe.java", "reason": "missing"}]
+
+
+def test_a_large_partition_is_handed_over_in_several_files(spark, tmp_path):
+    row = table(spark, "identifier_tests", [mapping_row(0, '{\r\n a("b,");\n}')]).drop("map_id")
+    mapping = spark.range(40_000, numPartitions=1).toDF("map_id").crossJoin(F.broadcast(row))
+    assert ingest.hand_over_mapping(mapping, str(tmp_path)).figures == {"rows": 40_000, "malformed": 0}
+    files = [pd.read_csv(path) for path in tmp_path.glob("mapping_csv/*/part-*")]
+    assert max(map(len, files)) < 20_000
+    assert sorted(pd.concat(files)["map_id"]) == list(range(40_000))
+
+
+def test_a_run_of_long_records_makes_no_large_csv_file(spark, tmp_path):
+    records = spark.range(2_000, numPartitions=2).selectExpr("id", "repeat('x', if(id > 1700, 1000, 1)) AS text")
+    assert publish(records, str(tmp_path), in_bounded_files(records, CSV, 100_000)).count() == 2_000
+    assert 50_000 < max(path.stat().st_size for path in tmp_path.glob("*/part-*")) <= 100_000
