@@ -1,15 +1,17 @@
 """Evaluates model configurations on a dataset, and writes the results and reports."""
 
+import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapsmith.functions.arrays import record
 from gapsmith.functions.completions import cleaned, scores, short_model_name
 from gapsmith.functions.text import is_filled, or_blank
 from gapsmith.operators import accuracy
 from gapsmith.operators.cache import PAIR
+from gapsmith.operators.problems import load_problems
 from gapsmith.operators.prompts import PLAIN_PROMPTER, Prompter, prompted_problems
 from gapsmith.operators.scores import scored_predictions
 from gapsmith.operators.skew import broadcast_if_few
@@ -18,47 +20,67 @@ from gapsmith.plans.outcome import Outcome, set_aside, write_result
 from gapsmith.plans.requests import PROMPT_KEY, REQUEST_SETTINGS, Completer, request_missing
 from gapsmith.session import checkpointed, side_by_side, staged
 from gapsmith.sources.csv import CSV
-from gapsmith.sources.store import newest_splits
+from gapsmith.sources.store import COMPACT_PARQUET, newest_splits
 
 _PROBLEM_FACTS = ("repo_url", "commit_hash", "import_filepath", "import_name", "strategy", "ground_truth")
+# A task sorts its results by model before it writes them, and this many bytes are sorted without a spill.
+_TASK_BYTES = 256 << 20
+_LEAST_TASK_BYTES = 16 << 20
+# What a result is reckoned to hold besides its prompt and its ground truth.
+_ANSWER_BYTES = 1_000
 
 
 def _prompts(dataset: DataFrame, layouts: Mapping[str, Prompter]) -> DataFrame:
-    def under(name: str) -> DataFrame:
-        prompted = prompted_problems(dataset, layouts[name]).withColumn("layout_name", F.lit(name))
-        return prompted.select(*PROMPT_KEY, *_PROBLEM_FACTS, "prompt", "prompt_chars")
-
-    return reduce(DataFrame.union, map(under, layouts)).withColumn("prompt_hash", F.xxhash64("prompt"))
+    """A row per problem and layout. A problem's rows stay side by side, where the code that they share compresses."""
+    columns = {name: f"_prompt_{number}" for number, name in enumerate(layouts)}
+    for name, column in columns.items():
+        dataset = layouts[name].with_prompts(dataset).withColumnRenamed("prompt", column)
+    laid_out = (record(layout_name=F.lit(name), prompt=F.col(column)) for name, column in columns.items())
+    prompts = load_problems(dataset).select("problem_id", *_PROBLEM_FACTS, F.inline(F.array(*laid_out)))
+    return prompts.withColumns({"prompt_chars": F.length("prompt"), "prompt_hash": F.xxhash64("prompt")})
 
 
 def _attempts(stored: DataFrame, name: str) -> DataFrame:
-    """Per problem and layout, the last attempt of each configuration and prompt, the best first.
+    """Per problem, the last attempt of each configuration, layout and prompt, the best first.
 
     An answer to a known prompt is better than a supplied one whatever their clocks say.
     """
     last = F.max(F.struct("saved_at", "prediction_id", "predicted_code")).alias("last")
-    attempt = F.struct(F.isnotnull("prompt_hash"), "last.*", "config_id", "prompt_hash")
+    attempt = F.struct(F.isnotnull("prompt_hash"), "last.*", "config_id", "layout_name", "prompt_hash")
     by_prompt = stored.groupBy(*PROMPT_KEY, "config_id", "prompt_hash").agg(last)
-    return by_prompt.groupBy(*PROMPT_KEY).agg(F.sort_array(F.collect_list(attempt), asc=False).alias(name))
+    return by_prompt.groupBy("problem_id").agg(F.sort_array(F.collect_list(attempt), asc=False).alias(name))
 
 
 def _answer(attempts: str) -> Column:
-    """The text of the best usable attempt for a row's configuration and prompt, or null."""
+    """The text of the best usable attempt for a row's configuration, layout and prompt, or null."""
 
     def serves(attempt: Column) -> Column:
+        same_run = (attempt.config_id == F.col("config_id")) & (attempt.layout_name == F.col("layout_name"))
         same_prompt = attempt.prompt_hash.isNull() | (attempt.prompt_hash == F.col("prompt_hash"))
-        return (attempt.config_id == F.col("config_id")) & same_prompt & is_filled(attempt.predicted_code)
+        return same_run & same_prompt & is_filled(attempt.predicted_code)
 
     return F.get(F.filter(attempts, serves), 0).predicted_code
 
 
+def _answered(prompts: DataFrame, cached: DataFrame, fresh_answers: DataFrame, configs: int) -> DataFrame:
+    """Each prompt with its problem's attempts, in partitions sized for the copies that all ``configs`` will get."""
+    row_bytes = F.col("prompt_chars").cast("long") + F.octet_length("ground_truth") + _ANSWER_BYTES
+    size = (prompts.agg(F.sum(row_bytes)).first()[0] or 0) * configs
+    cores = prompts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(size / _TASK_BYTES), min(cores, size // _LEAST_TASK_BYTES + 1))
+    prompts, cached, fresh = (rows.repartition(tasks, "problem_id") for rows in (prompts, cached, fresh_answers))
+    answered = prompts.join(_attempts(fresh, "fresh").hint("merge"), "problem_id", "left")
+    return answered.join(cached, "problem_id", "left")
+
+
 def _results(answered: DataFrame, runs: DataFrame) -> DataFrame:
     """Every run of every problem, scored. A problem meets its answers before it is copied for each run."""
-    skipped, cached = F.col("prompt_chars") == 0, _answer("cached")
-    text = F.when(skipped, "").otherwise(cleaned(or_blank("answer"), F.col("model_name")))
+    skipped, cached, text = F.col("prompt_chars") == 0, F.col("cached_answer"), F.col("predicted_code")
     return (
         answered.join(runs, "layout_name")
+        .withColumn("cached_answer", _answer("cached"))
         .withColumn("answer", F.coalesce(cached, _answer("fresh")))
+        .withColumn("predicted_code", F.when(skipped, "").otherwise(cleaned(or_blank("answer"), F.col("model_name"))))
         .select(
             *PAIR,
             "layout_name",
@@ -68,7 +90,7 @@ def _results(answered: DataFrame, runs: DataFrame) -> DataFrame:
             "prompt",
             "prompt_chars",
             F.when(skipped, "skipped").when(cached.isNull(), "completer").otherwise("cache").alias("origin"),
-            text.alias("predicted_code"),
+            text,
             (~skipped & scores(text, F.col("ground_truth"))["is_correct"]).alias("is_correct"),
         )
     )
@@ -103,7 +125,7 @@ def evaluate(
         raise ValueError("There must be a layout, and one for every name in also_under.")
     own = broadcast_if_few(configs.select("config_id", F.col("template_name").alias("layout_name"), *REQUEST_SETTINGS))
     runs = own.withColumn("layout_name", F.explode(F.array_distinct(F.array("layout_name", *map(F.lit, also_under)))))
-    spark, key = dataset.sparkSession, list(PROMPT_KEY)
+    spark = dataset.sparkSession
     cache = PredictionCache(spark, f"{output}/cache")
 
     def load_cache() -> DataFrame:
@@ -111,20 +133,22 @@ def evaluate(
             cache.upsert(predictions.drop("layout_name").join(own.select("config_id", "layout_name"), "config_id"))
         return checkpointed(_attempts(cache.log.rows(), "cached"))
 
-    cached, prompts = side_by_side(spark, load_cache, lambda: staged(_prompts(dataset, layouts), "prompts"))
+    def render_prompts() -> DataFrame:
+        return staged(_prompts(dataset, layouts), "prompts", **COMPACT_PARQUET.options)
+
+    cached, prompts = side_by_side(spark, load_cache, render_prompts)
     earlier_loads = cache.log.parts()
     missing = (
-        prompts.join(cached, key, "left")
+        prompts.join(cached, "problem_id", "left")
         .join(runs, "layout_name")
         .where((F.col("prompt_chars") > 0) & _answer("cached").isNull())
-        .groupBy(*key)
-        .agg(F.collect_list("config_id").alias("config_ids"))
     )
     requests = request_missing(missing, prompts, own, cache, completer, parallel_calls, requests_per_save)
-    fresh = _attempts(cache.log.rows(cache.log.parts()[len(earlier_loads) :]), "fresh")
+    fresh_answers = cache.log.rows(cache.log.parts()[len(earlier_loads) :])
     return write_result(
-        _results(prompts.join(cached, key, "left").join(fresh, key, "left"), runs),
+        _results(_answered(prompts, cached, fresh_answers, configs.count()), runs),
         f"{output}/results",
+        COMPACT_PARQUET,
         split_by=["model"],
         skipped=F.count_if(F.col("origin") == "skipped"),
         correct=F.count_if("is_correct"),

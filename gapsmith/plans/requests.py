@@ -7,15 +7,15 @@ from contextlib import suppress
 
 import pyarrow as pa
 from pyarrow.fs import FileType
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from gapsmith.operators.cache import PAIR
 from gapsmith.plans.cache import PredictionCache
-from gapsmith.session import checkpointed_with, staged, work_folder
+from gapsmith.session import staged, work_folder
 from gapsmith.sources.files import file_system
-from gapsmith.sources.store import qualified
+from gapsmith.sources.store import COMPACT_PARQUET, qualified
 
 # Takes a prompt and the ``REQUEST_SETTINGS`` and returns the completion. It runs on the executors.
 # Credentials belong inside it: they are never a column, so they cannot reach an output.
@@ -24,6 +24,8 @@ Completer = Callable[[str, Mapping[str, object]], str]
 REQUEST_SETTINGS = ("model_name", "temperature", "max_tokens", "top_p", "stop_sequences")
 PROMPT_KEY = ("problem_id", "layout_name")
 _ANSWER_KEY = (*PAIR, "layout_name", "prompt_hash")
+# This many prompts, with their answers, are Python objects at a time.
+_SLICE_ROWS = 256
 
 
 class CompleterError(RuntimeError):
@@ -51,34 +53,69 @@ class _Alarm:
         return False
 
 
+def _calls(requests: pa.RecordBatch) -> Iterator[tuple[dict, str, dict]]:
+    """The answer's key, the prompt and the settings for each of the ``runs`` of each row."""
+    for row in requests.to_pylist():
+        prompt, runs = row.pop("prompt"), row.pop("runs")
+        for settings in runs:
+            yield {**row, "config_id": settings.pop("config_id")}, prompt, settings
+
+
 def _answers(requests: DataFrame, completer: Completer) -> DataFrame:
-    """Call the completer once per row, one call at a time per partition, until any call fails.
+    """Call the completer for each of the ``runs`` of each row, one call at a time per partition, until any call fails.
 
     The failure is a row and not an exception, because a failed task would lose the answers that
     are paid for and Spark would then request them again.
     """
     address = qualified(requests.sparkSession, work_folder(requests.sparkSession, "completer-failed"))
     texts = (F.lit(None).cast("string").alias(name) for name in ("predicted_code", "failure"))
-    declared = requests.select(*_ANSWER_KEY, *texts).schema
+    declared = requests.select("*", F.inline("runs")).select(*_ANSWER_KEY, *texts).schema
     schema = to_arrow_schema(declared)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         alarm, stopped = _Alarm(address), False
-        for batch in batches:
+        slices = (batch.slice(at, _SLICE_ROWS) for batch in batches for at in range(0, len(batch), _SLICE_ROWS))
+        for some in slices:
             answered = []
-            for request in () if stopped else batch.to_pylist():
+            for key, prompt, settings in () if stopped else _calls(some):
                 if stopped := stopped or alarm.has_sounded():
                     break
-                key = {name: request.pop(name) for name in _ANSWER_KEY}
                 try:
-                    answered.append({**key, "predicted_code": completer(request.pop("prompt"), request)})
+                    answered.append({**key, "predicted_code": completer(prompt, settings)})
                 except Exception as error:
                     answered.append({**key, "failure": repr(error)})
                     alarm.sound()
                     stopped = True
             yield pa.RecordBatch.from_pylist(answered, schema)
 
-    return requests.select(*_ANSWER_KEY, "prompt", *REQUEST_SETTINGS).mapInArrow(answer, declared)
+    return requests.select(*PROMPT_KEY, "prompt_hash", "prompt", "runs").mapInArrow(answer, declared)
+
+
+def _in_waves(missing: DataFrame, prompts: DataFrame, configs: DataFrame, waves: int) -> DataFrame:
+    """Each prompt that lacks answers, once, with the settings of those ``runs`` and its ``wave``.
+
+    The join's partitions each hold a single wave, so filing them by wave takes no further shuffle.
+    """
+
+    def is_own(request: Column) -> Column:
+        return (request.layout_name == F.col("layout_name")) & (request.prompt_hash == F.col("prompt_hash"))
+
+    tasks = waves * math.ceil(missing.sparkSession.sparkContext.defaultParallelism / waves)
+    run = F.struct("config_id", *REQUEST_SETTINGS).alias("run")
+    wanted = (
+        missing.join(configs.select("config_id", run), "config_id")
+        .repartition(tasks, "problem_id")
+        .groupBy("problem_id")
+        .agg(F.collect_list(F.struct("layout_name", "prompt_hash", "run")).alias("requests"))
+    )
+    work = (
+        prompts.repartition(tasks, "problem_id")
+        .join(wanted.hint("merge"), "problem_id")
+        .select(*PROMPT_KEY, "prompt_hash", "prompt", F.filter("requests", is_own).run.alias("runs"))
+        .where(F.array_size("runs") > 0)
+        .withColumn("wave", F.pmod(F.hash("problem_id"), F.lit(waves)))
+    )
+    return staged(work, "waves", ["wave"], **COMPACT_PARQUET.options) if waves > 1 else work
 
 
 def request_missing(
@@ -90,24 +127,19 @@ def request_missing(
     parallel_calls: int,
     requests_per_save: int,
 ) -> int:
-    """Complete each of the ``prompts`` for its ``missing`` list of ``config_ids``, and count the requests.
+    """Complete the ``prompts`` for each ``missing`` problem, configuration, layout and hash; count the requests.
 
     They go out in waves that are saved one by one, so a lost task repeats only its share of one wave.
     After a failure, the calls that are under way finish and are saved, and no others start.
     """
-    missing, requests = checkpointed_with(missing, F.sum(F.array_size("config_ids")))
+    missing = staged(missing.select(*_ANSWER_KEY), "missing")
+    requests = missing.agg(F.count("config_id")).first()[0]
+    if not requests:
+        return 0
     waves = math.ceil(requests / requests_per_save)
-    work = missing.join(prompts.select(*PROMPT_KEY, "prompt", "prompt_hash"), list(PROMPT_KEY))
-    work = work.withColumn("wave", F.pmod(F.xxhash64(*PROMPT_KEY), F.lit(waves)))
-    if waves > 1:
-        work = staged(work.repartitionByRange("wave", "problem_id"), "waves", partition_by=["wave"])
+    work = _in_waves(missing, prompts, configs, waves)
     for wave in range(waves):
-        calls = (
-            work.where(F.col("wave") == wave)
-            .withColumn("config_id", F.explode("config_ids"))
-            .join(configs.select("config_id", *REQUEST_SETTINGS), "config_id")
-            .repartition(parallel_calls, "prompt_hash")
-        )
+        calls = work.where(F.col("wave") == wave).repartition(parallel_calls, "problem_id")
         failures = Observation()
         answers = _answers(calls, completer).observe(failures, F.max("failure").alias("failure"))
         cache.add_answers(answers.where(F.isnull("failure")))

@@ -34,6 +34,8 @@ class FileFormat:
 
 
 PARQUET, BUCKETED_PARQUET = FileFormat("parquet"), FileFormat("parquet", SHORT_PAGES)
+# For tables whose rows repeat long texts, which take about half the room this way.
+COMPACT_PARQUET = FileFormat("parquet", {"compression": "zstd"})
 
 
 class Part(NamedTuple):

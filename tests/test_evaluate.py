@@ -6,6 +6,7 @@ from dataclasses import replace
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,3 +225,15 @@ def test_exporting_one_model_leaves_the_others(spark, inputs, tmp_path):
     totals = evaluate.export_results(again, dataset, configs, str(tmp_path)).rows.select("model", "results", "correct")
     expected = [{"model": "coder-1", "results": 1, "correct": 0}, {"model": "gpt-4o", "results": 1, "correct": 1}]
     assert_same_rows(rows(totals), expected)
+
+
+def test_results_are_written_in_bounded_tasks_that_keep_a_problem_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(evaluate, "_TASK_BYTES", 50_000)
+    dataset = table(spark, "fim_problems", [problem_row(i, prefix=f"line {i}\n" * 200) for i in range(100)])
+    inputs = dataset, table(spark, "model_configs", [config_row(1)]), None, str(tmp_path), lambda prompt, _: "fresh"
+    assert evaluate.compare_layouts(*inputs, NAMED_LAYOUTS, ["retrieved_context"]).figures["requests"] == 200
+    files = [pq.ParquetFile(path).read().to_pydict() for path in tmp_path.glob("results/*/*/part-*")]
+    assert sum(len(file["prompt"]) for file in files) == 200
+    for file in files:
+        assert file["problem_id"][::2] == file["problem_id"][1::2]
+        assert sum(map(len, file["prompt"])) < 100_000
