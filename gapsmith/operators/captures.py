@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from gapsmith.functions.arrays import let
 from gapsmith.functions.text import range_text
-from gapsmith.operators.source_code import SourceCode
+from gapsmith.operators.source_code import FILE_KEY, SourceCode
 from gapsmith.syntax.token_patterns import GAP, PATTERNS, Matcher
 
 COMMON_CAPTURES = (
@@ -83,10 +83,10 @@ def capture(code: SourceCode, patterns: Sequence[str]) -> DataFrame:
         return F.transform("ranges", lambda each: each.withField("capture_text", range_text(content, each)))
 
     return (
-        Matcher(table, code.keys[::-1])
+        Matcher(table, FILE_KEY)
         .captures(code.tokens_by_file())
-        .groupBy(*code.keys)
+        .groupBy(*FILE_KEY)
         .agg(F.collect_set(found).alias("ranges"))
-        .join(files, code.keys)
+        .transform(code.with_files)
         .select(*code.keys, F.inline(let(F.col("file_bytes"), with_texts)))
     )

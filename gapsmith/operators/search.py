@@ -12,7 +12,7 @@ from gapsmith.functions.arrays import let, once, record
 from gapsmith.functions.text import utf8_text
 from gapsmith.operators.languages import SUPPORTED_LANGUAGES, require_supported, with_language
 from gapsmith.operators.script_files import texts_in_order
-from gapsmith.operators.source_code import SourceCode
+from gapsmith.operators.source_code import FILE_KEY, SourceCode
 from gapsmith.syntax import literals
 from gapsmith.syntax.grammar import Grammar
 from gapsmith.syntax.lexemes import code_tokens
@@ -137,13 +137,13 @@ def search_stored_patterns(files: DataFrame, bindings: DataFrame, stored: DataFr
         return F.transform("found", lambda each: each.withField("texts", texts_in_order(content, each.ranges)))
 
     return (
-        Matcher(_readings(stored), code.keys[::-1])
+        Matcher(_readings(stored), FILE_KEY)
         .matches(code.tokens_by_file())
-        .groupBy(*code.keys, "pattern_name")
+        .groupBy(*FILE_KEY, "pattern_name")
         .agg(F.collect_set(F.struct("start_byte", "end_byte")).alias("ranges"))
-        .groupBy(*code.keys)
+        .groupBy(*FILE_KEY)
         .agg(F.collect_list(F.struct("pattern_name", "ranges")).alias("found"))
-        .join(code.readable(), code.keys)
+        .transform(code.with_files)
         .select(*code.keys, "lang", F.inline(let(F.col("file_bytes"), with_texts)))
         .select(*code.keys, "lang", "pattern_name", F.array_size("texts").alias("matches"), "texts")
     )

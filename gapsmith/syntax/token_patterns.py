@@ -57,7 +57,7 @@ def _segments(patterns: DataFrame) -> DataFrame:
             F.zeroifnull(anchor.at).alias("anchor_at"),
             F.xxhash64(F.to_json(F.struct(*patterns.columns))).alias("pattern"),
             "pattern_name",
-            F.col("lang").alias("pattern_lang"),
+            F.when(F.isnotnull("lang"), F.xxhash64("lang")).alias("pattern_lang"),
             "segment_no",
             (number == F.array_size(bounds) - 2).alias("is_last"),
             F.transform(own.token, lambda token: F.xxhash64(token)).alias("wanted"),
@@ -89,7 +89,8 @@ def _with_scopes(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         tokens.select(
             *keys,
-            *("lang", "start_byte", "end_byte"),
+            F.xxhash64("lang").alias("lang"),
+            *("start_byte", "end_byte"),
             F.when(F.col("kind") != END_OF_FILE, F.xxhash64(text)).alias("text"),
             F.xxhash64(F.concat(F.lit("<"), "kind", F.lit(">"))).alias("kind"),
             F.when(is_sign, number).otherwise(0).alias("bracket"),
@@ -114,6 +115,7 @@ class Matcher:
 
     def __init__(self, patterns: DataFrame, keys: Sequence[str]):
         self.segments, self.keys = _segments(patterns), [*keys, "sees_comments"]
+        is_one_token = (F.col("segment_no") == 0) & F.col("is_last") & (F.array_size("wanted") == 1)
         self.needs = self.segments.agg(
             F.zeroifnull(F.max("segment_no")).alias("gaps"),
             F.zeroifnull(F.max("anchor_at")).alias("behind"),
@@ -121,13 +123,26 @@ class Matcher:
             F.zeroifnull(F.max(F.array_size("wanted"))).alias("width"),
             F.bool_or(F.array_size("wanted") == 0).alias("anywhere"),
             F.collect_set("sees_comments").alias("views"),
+            F.bool_and(F.when(F.col("sees_comments"), is_one_token)).alias("comments_alone"),
         ).first()
 
+    def _in_views(self, tokens: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The tokens and the segments of each view, which ``sees_comments`` or does not.
+
+        A pattern of one token looks at no neighbours. If only such patterns see comments, the code is not copied:
+        their view holds just the comments, and they are sought in both.
+        """
+        sees_comments, is_comment = F.col("sees_comments"), F.col("kind") == "comment"
+        if self.needs.comments_alone:
+            views = F.explode(F.array_distinct(F.array(sees_comments, F.lit(False))))
+            return tokens.withColumn("sees_comments", is_comment), self.segments.withColumn("sees_comments", views)
+        viewed = tokens.withColumn("sees_comments", F.explode(F.lit(self.needs.views or [False])))
+        return viewed.where(sees_comments | ~is_comment), self.segments
+
     def _occurrences(self, tokens: DataFrame) -> DataFrame:
         """Each occurrence of a segment with its ``first`` and ``last`` token and the ones ``before`` and ``after``."""
         needs, token, wanted, nearby = self.needs, F.col("token"), F.col("wanted"), F.col("nearby")
-        viewed = tokens.withColumn("sees_comments", F.explode(F.lit(needs.views or [False])))
-        seen = viewed.where(F.col("sees_comments") | (F.col("kind") != "comment"))
+        seen, segments = self._in_views(tokens)
         in_order = Window.partitionBy(*self.keys).orderBy("start_byte")
         around = [F.lead(token, at).over(in_order) if at else token for at in range(-needs.behind - 1, needs.ahead + 1)]
         anchors = F.array(token.text, token.kind, *[F.xxhash64(F.lit(_ANYWHERE))] * bool(needs.anywhere))
@@ -146,7 +161,7 @@ class Matcher:
         is_own_language = F.isnull("pattern_lang") | (F.col("pattern_lang") == F.col("lang"))
         places = {"before": -1, "first": 0, "last": F.array_size(wanted) - 1, "after": F.array_size(wanted)}
         return (
-            lookup_join(probes, self.segments, ["anchor", "sees_comments"], self.keys, "inner")
+            lookup_join(probes, segments, ["anchor", "sees_comments"], self.keys, "inner")
             .where(reduce(and_, map(fits, range(needs.width)), is_own_language))
             .select(
                 *self.keys,
@@ -161,8 +176,11 @@ class Matcher:
         scope = F.when(F.col("segment_no") < gap, F.col("after.scope")).otherwise(F.col("first.scope"))
         return Window.partitionBy(*self.keys, "pattern", scope)
 
-    def _reached(self, tokens: DataFrame) -> DataFrame:
-        """The occurrences that all earlier segments lead to, with the ``match_start`` of the earliest way there."""
+    def _reached(self, tokens: DataFrame, only_ends: bool = False) -> DataFrame:
+        """The occurrences that all earlier segments lead to, with the ``match_start`` of the earliest way there.
+
+        With ``only_ends``, a segment that ends no pattern is dropped as soon as the next one has looked back at it.
+        """
         number, start = F.col("segment_no"), F.col("first.start")
         rows = self._occurrences(tokens).withColumn("match_start", start)
         for gap in range(1, self.needs.gaps + 1):
@@ -172,6 +190,8 @@ class Matcher:
                 .where((number != gap) | (F.col("way.start") <= start))
                 .withColumn("match_start", F.coalesce("way.match_start", "match_start"))
             )
+            if only_ends:
+                rows = rows.where((number >= gap) | F.col("is_last"))
         return rows.drop("way")
 
     def matches(self, tokens: DataFrame) -> DataFrame:
@@ -179,7 +199,7 @@ class Matcher:
 
         Those are all matches if every gap fills a pair of brackets, as in ``( ... )``.
         """
-        ends = self._reached(tokens).where("is_last")
+        ends = self._reached(tokens, only_ends=True).where("is_last")
         found = F.col("match_start").alias("start_byte"), F.col("last.end").alias("end_byte")
         return ends.select(*self.keys, "pattern_name", *found)
 

@@ -6,10 +6,11 @@ from collections import defaultdict
 import pytest
 
 from gapsmith.operators.captures import COMMON_CAPTURES, capture, elements_of
-from gapsmith.operators.source_code import SourceCode
+from gapsmith.operators.source_code import FILE_KEY, SourceCode
 from gapsmith.plans.corpus import search_patterns
 from gapsmith.queries import corpus
 from gapsmith.sources.store import read_published
+from gapsmith.syntax.token_patterns import PATTERNS, Matcher
 from tests.support import language_bindings, rows, source_files, table
 
 CLOSER_OF = dict(zip("([{", ")]}"))
@@ -158,3 +159,13 @@ def test_every_stored_pattern_is_matched_or_rejected(spark, tmp_path):
     }
     rejected = rows(read_published(spark, f"{tmp_path}/rejected_patterns").orderBy("pattern_name"))
     assert [row["reason"] for row in rejected] == ["unsupported_language", *["no_elements"] * 2, *["blank_element"] * 2]
+
+
+def test_patterns_of_one_token_see_comments_without_a_second_copy_of_the_code(spark):
+    code = SourceCode(source_files(spark, [("a.java", 'f("x"); /*a*/ /*b*/')]), language_bindings(spark))
+    tokens = code.tokens_by_file()
+    records = [(kind, None, True, [(kind, None)]) for kind in ("<comment>", "<literal>")]
+    matcher = Matcher(spark.createDataFrame(records, PATTERNS), FILE_KEY)
+    assert matcher._in_views(tokens)[0].count() == tokens.count()
+    found = matcher.matches(tokens).select("pattern_name", "start_byte", "end_byte").collect()
+    assert sorted(found) == [("<comment>", 8, 13), ("<comment>", 14, 19), ("<literal>", 2, 5)]
