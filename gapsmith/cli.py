@@ -35,14 +35,16 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Build the dataset of many repositories from their mapping and their table of checkouts."""
     repos = read_path(spark, args.repos, "repos")
     mapping = args.mapping if args.csv else read_path(spark, args.mapping, "identifier_tests")
-    return build.build_dataset(mapping, repos, args.output, args.seed, shared_tests=args.shared_tests).figures
+    options = {"shared_tests": args.shared_tests, "plain_csv": args.plain_csv}
+    return build.build_dataset(mapping, repos, args.output, args.seed, **options).figures
 
 
 def _build_repo(spark: SparkSession, args: argparse.Namespace) -> Figures:
     """Build the dataset of one repository from its mapping as CSV, its address and its commit."""
     mapping = ingest.ingest_mapping(spark, args.mapping, args.output, repo_id=1)
     repos = spark.createDataFrame([(1, args.url, args.commit, ["repo"])], SCHEMAS["repos"])
-    built = build.build_dataset(mapping.rows, repos, args.output, args.seed, shared_tests=args.shared_tests)
+    options = {"shared_tests": args.shared_tests, "plain_csv": args.plain_csv}
+    built = build.build_dataset(mapping.rows, repos, args.output, args.seed, **options)
     return built.noting(malformed=mapping.figures["malformed"]).figures
 
 
@@ -149,8 +151,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Figures:
 
 # Per subcommand: its function, its required options, and its other options with their defaults.
 _COMMANDS = {
-    "build": (_build, ["mapping", "repos"], {"csv": False, "seed": 0, "shared-tests": False}),
-    "build-repo": (_build_repo, ["mapping", "url", "commit"], {"seed": 0, "shared-tests": False}),
+    "build": (_build, ["mapping", "repos"], {"csv": False, "seed": 0, "shared-tests": False, "plain-csv": False}),
+    "build-repo": (_build_repo, ["mapping", "url", "commit"], {"seed": 0, "shared-tests": False, "plain-csv": False}),
     "refresh": (_refresh, ["mapping", "label"], {"csv": False, "seed": 0}),
     "evaluate": (
         _evaluate,
@@ -182,6 +184,7 @@ _HELP = {
     "checkouts": "the input is a folder of checkouts, not Parquet",
     "csv": "the input is CSV, not Parquet",
     "shared-tests": "store the tests of each name once, in OUTPUT/suites, instead of in every row",
+    "plain-csv": "write OUTPUT/dataset_csv without gzip",
 }
 
 

@@ -14,8 +14,8 @@ from gapsmith.operators.spans import span_lists
 from gapsmith.plans.ingest import ingest_mapping
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
 from gapsmith.session import side_by_side, staged
-from gapsmith.sources.csv import CSV, flattened
-from gapsmith.sources.store import publish, published_path, read_published
+from gapsmith.sources.csv import CSV, GZIPPED_CSV, flattened
+from gapsmith.sources.store import COMPACT_PARQUET, publish, published_path, read_published
 
 DATASET_COLUMNS = (
     "identifier_id", "kind", "repo_id", "repo_url", "commit_hash", "import_filepath", "import_name",
@@ -75,6 +75,7 @@ def build_dataset(
     drop_outliers: bool = False,
     lossless: bool = False,
     shared_tests: bool = False,
+    plain_csv: bool = False,
 ) -> Outcome:
     """Cut every mapped identifier by five strategies, and attach its tests, address and commit.
 
@@ -82,6 +83,7 @@ def build_dataset(
     ``<output>/dataset_csv``, and unusable rows to ``<output>/rejected_rows``. ``middle_length`` is
     null for a middle outside the usual band of its kind in its repository, and ``drop_outliers``
     leaves those rows out. ``lossless`` keeps the two line breaks that a cut by lines would lose.
+    Each row holds a whole source file, so the dataset's CSV files are gzipped unless ``plain_csv`` is set.
 
     Every row lists all ``tests`` of its name, so m identifiers of one name with n tests hold m times n of
     them. With ``shared_tests`` the rows have no such list. Each name's tests are stored once instead, as
@@ -113,8 +115,8 @@ def build_dataset(
     rows = _dataset_rows(_described(files, cuts, accepted, None if shared_tests else pages).observe(parsing, *counts))
     if drop_outliers:
         rows = rows.where(F.isnotnull("middle_length"))
-    dataset = write_result(rows, f"{output}/dataset")
-    publish(flattened(dataset.rows), f"{output}/dataset_csv", CSV)
+    dataset = write_result(rows, f"{output}/dataset", COMPACT_PARQUET)
+    publish(flattened(dataset.rows), f"{output}/dataset_csv", CSV if plain_csv else GZIPPED_CSV)
     return dataset.noting(**figures, **parsing.get)
 
 

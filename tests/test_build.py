@@ -2,7 +2,9 @@
 
 from collections import Counter, defaultdict
 from fractions import Fraction
+from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from gapsmith.operators.suites import with_tests
@@ -124,3 +126,11 @@ def test_span_lists_are_stored_with_a_count_of_broken_code(inputs, tmp_path):
     assert rows(outcome.rows.where("identifier_id = 31")) == [
         {"identifier_id": 31, "calls": [], "assignments": [], "functions": [], "ifs": []}
     ]
+
+
+def test_the_csv_copy_holds_all_code_in_a_fraction_of_its_size(built):
+    outcome, output = built
+    files = list(Path(output).glob("dataset_csv/*/part-*"))
+    prefixes = pd.concat(pd.read_csv(file, dtype=str, keep_default_na=False) for file in files)["prefix"]
+    assert sorted(prefixes) == sorted(row["prefix"] for row in rows(outcome.rows))
+    assert sum(file.stat().st_size for file in files) < sum(map(len, prefixes)) / 4

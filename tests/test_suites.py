@@ -1,5 +1,6 @@
 """The tests of a name as pages, and datasets that refer to them."""
 
+import gzip
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -84,7 +85,8 @@ def test_shared_tests_resolve_to_the_default_dataset(spark, shared, tmp_path):
 
 def test_a_dataset_with_shared_tests_grows_linearly_with_namesakes(spark, shared, tmp_path):
     def csv_bytes(output):
-        return sum(file.stat().st_size for file in Path(output).glob("*_csv/*/*.csv"))
+        unzipped = sum(len(gzip.decompress(file.read_bytes())) for file in Path(output).glob("*_csv/*/*.csv.gz"))
+        return unzipped + sum(file.stat().st_size for file in Path(output).glob("*_csv/*/*.csv"))
 
     assert build_dataset(*namesakes(spark, 1600), str(tmp_path), shared_tests=True).figures["rows"] == 3202
     assert read_published(spark, f"{tmp_path}/suites").count() == 3
