@@ -107,6 +107,7 @@ def evaluate(
     also_under: Sequence[str] = (),
     parallel_calls: int = 5,
     requests_per_save: int = 25_000,
+    seconds_per_save: float = 20,
 ) -> Outcome:
     """Score every configuration on every problem, requesting only what is not cached.
 
@@ -117,6 +118,9 @@ def evaluate(
     are merged into ``<output>/cache``. A fresh one is reused only under the same layout and for the
     same prompt, so a restart requests nothing again, and a changed layout or budget requests what it
     changes. Results go to ``<output>/results``, by model. Empty prompts are never sent, and are wrong.
+
+    Answers are saved after about ``requests_per_save`` requests or ``seconds_per_save`` seconds of them,
+    whichever is more. That much is requested again if the job is killed.
     """
     if isinstance(layouts, Prompter):
         configs = configs.withColumn("template_name", F.lit(layouts.layout.name))
@@ -143,7 +147,8 @@ def evaluate(
         .join(runs, "layout_name")
         .where((F.col("prompt_chars") > 0) & _answer("cached").isNull())
     )
-    requests = request_missing(missing, prompts, own, cache, completer, parallel_calls, requests_per_save)
+    pace = parallel_calls, requests_per_save, seconds_per_save
+    requests = request_missing(missing, prompts, own, cache, completer, *pace)
     fresh_answers = cache.log.rows(cache.log.parts()[len(earlier_loads) :])
     return write_result(
         _results(_answered(prompts, cached, fresh_answers, configs.count()), runs),

@@ -2,6 +2,7 @@
 
 import logging
 import math
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import suppress
 
@@ -126,10 +127,13 @@ def request_missing(
     completer: Completer,
     parallel_calls: int,
     requests_per_save: int,
+    seconds_per_save: float,
 ) -> int:
     """Complete the ``prompts`` for each ``missing`` problem, configuration, layout and hash; count the requests.
 
-    They go out in waves that are saved one by one, so a lost task repeats only its share of one wave.
+    They go out in waves of about ``requests_per_save``, and a lost task repeats only its share of one save.
+    Each save is a Spark job, so waves that are answered within ``seconds_per_save`` share one. Their number
+    at most doubles from one save to the next, and falls back to one if the completer slows down.
     After a failure, the calls that are under way finish and are saved, and no others start.
     """
     missing = staged(missing.select(*_ANSWER_KEY), "missing")
@@ -138,11 +142,15 @@ def request_missing(
         return 0
     waves = math.ceil(requests / requests_per_save)
     work = _in_waves(missing, prompts, configs, waves)
-    for wave in range(waves):
-        calls = work.where(F.col("wave") == wave).repartition(parallel_calls, "problem_id")
+    wave, together = 0, 1
+    while wave < waves:
+        began = time.perf_counter()
+        calls = work.where(F.col("wave").between(wave, wave + together - 1)).repartition(parallel_calls, "problem_id")
         failures = Observation()
         answers = _answers(calls, completer).observe(failures, F.max("failure").alias("failure"))
         cache.add_answers(answers.where(F.isnull("failure")))
         if failures.get["failure"]:
             raise CompleterError(failures.get["failure"])
+        wave += together
+        together = max(1, int(together * min(2, seconds_per_save / (time.perf_counter() - began))))
     return requests

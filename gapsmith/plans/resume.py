@@ -82,14 +82,15 @@ def _summary(results: DataFrame, before: DataFrame, added: DataFrame, folders: D
     )
     found = before.select("folder", "problem_id", "records", F.col("predicted_code").alias("found"))
     figures = (
-        results.join(folders, "config_id")
+        results.select(*PAIR, "origin", "is_correct", F.length("predicted_code").alias("chars"))
+        .join(folders, "config_id")
         .join(found, ["folder", "problem_id"], "left")
         .withColumn("state", state)
         .groupBy("config_id")
         .agg(
             *map(problems_that_are, ("skipped", "missing", "unreadable", "empty_answers", "reused")),
             F.count_if("is_correct").alias("correct"),
-            F.sum(F.length("predicted_code")).alias("predicted_chars"),
+            F.sum("chars").alias("predicted_chars"),
         )
     )
     readable = before.dropna(subset=["problem_id", "predicted_code"]).select(*_SLOT).union(added.select(*_SLOT))

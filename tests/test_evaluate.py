@@ -237,3 +237,13 @@ def test_results_are_written_in_bounded_tasks_that_keep_a_problem_together(spark
     for file in files:
         assert file["problem_id"][::2] == file["problem_id"][1::2]
         assert sum(map(len, file["prompt"])) < 100_000
+
+
+@pytest.mark.parametrize(("seconds_per_save", "saves"), [(3_600, 3), (0, 7)])
+def test_waves_share_a_save_only_while_they_are_quick(spark, tmp_path, seconds_per_save, saves):
+    dataset = table(spark, "fim_problems", list(map(problem_row, range(70))))
+    inputs = dataset, table(spark, "model_configs", [config_row(1)]), None, str(tmp_path), lambda prompt, _: "fresh"
+    evaluate.evaluate(*inputs, requests_per_save=10, seconds_per_save=seconds_per_save)
+    log = PredictionCache(spark, f"{tmp_path}/cache").log
+    assert len(log.parts()) == saves
+    assert sorted(row["problem_id"] for row in rows(log.rows())) == list(range(70))
