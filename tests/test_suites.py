@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,9 @@ def test_verification_plan_worked_out_by_hand(spark, shared):
     # Every identifier has two datapoints, and both names share the first test of 0.ts.
     expected = {(1, "0.ts", 50, 2, 202), (1, "1.ts", 50, 1, 200), (1, None, 1, 1, 2)}
     assert {tuple(row.values()) for row in rows(plan)} == expected
+
+
+def test_a_dataset_with_shared_tests_is_stored_compactly(shared):
+    tables = [pq.read_metadata(path) for path in shared[1].glob("dataset/*/part-*")]
+    assert {each.row_group(0).column(0).compression for each in tables if each.num_rows} == {"ZSTD"}
+    assert {path.suffix for path in shared[1].glob("dataset_csv/*/part-*")} == {".gz"}
