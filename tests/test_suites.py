@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from gapsmith.operators import suites
 from gapsmith.operators.mapping import NAME_KEY, TEST_KEY, mapped_tests
 from gapsmith.plans.build import build_dataset
+from gapsmith.queries import dataset as queries
 from gapsmith.sources.store import read_published
-from tests.support import assert_same_rows, mapping_row, repo_row, rows, table
+from tests.support import arrow_table, assert_same_rows, mapping_row, repo_row, rows, table
 
 
 def in_order(tests):
@@ -106,3 +107,13 @@ def test_a_dataset_with_shared_tests_is_stored_compactly(shared):
     tables = [pq.read_metadata(path) for path in shared[1].glob("dataset/*/part-*")]
     assert {each.row_group(0).column(0).compression for each in tables if each.num_rows} == {"ZSTD"}
     assert {path.suffix for path in shared[1].glob("dataset_csv/*/part-*")} == {".gz"}
+
+
+def test_a_verification_plan_writes_less_than_the_code_of_its_datapoints(spark, tmp_path, monkeypatch):
+    prefix = "".join(f"import {{ part{i} }} from './parts/part{i}';\n" for i in range(1_000))
+    mapping = [mapping_row(i, file_prefix_to_identifier=prefix) for i in range(20)]
+    for name, records in {"identifier_tests": mapping, "repos": [repo_row(1)]}.items():
+        pq.write_table(arrow_table(name, records), tmp_path / f"{name}.parquet")
+    monkeypatch.setattr(queries, "work_folder", lambda *_: str(tmp_path / "out"))
+    assert queries.verification_plan(spark, str(tmp_path)).collect() == [(1, "a.test.ts", 1, 20, 40)]
+    assert 0 < sum(path.stat().st_size for path in tmp_path.glob("out/**/part-*")) < 40 * len(prefix) / 2
