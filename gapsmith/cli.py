@@ -184,7 +184,7 @@ _HELP = {
     "checkouts": "the input is a folder of checkouts, not Parquet",
     "csv": "the input is CSV, not Parquet",
     "shared-tests": "store the tests of each name once, in OUTPUT/suites, instead of in every row",
-    "plain-csv": "write OUTPUT/dataset_csv without gzip",
+    "plain-csv": "write OUTPUT/dataset_csv and OUTPUT/suites_csv without gzip",
 }
 
 

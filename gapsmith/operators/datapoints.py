@@ -50,14 +50,16 @@ def with_cuts(
     seed: int = DEFAULT_SEED,
     keep: Sequence[str] = SURROUNDINGS,
     lossless: bool = False,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Each identifier with its body, whether that is ``broken``, and the ``cuts`` that it allows.
 
-    Of its other columns, only those to ``keep`` go through the analysis with it.
+    Of its other columns, only those to ``keep`` go through the analysis with it. Unless its number of
+    ``partitions`` is given, that follows from the size of the input's files.
     """
     span_kinds = [kind for kind in kinds if kind in SPAN_LISTS]
     if span_kinds:
-        rows = with_spans(identifiers, span_kinds, keep)
+        rows = with_spans(identifiers, span_kinds, keep, partitions)
     else:
         rows = identifiers.withColumn("broken", F.lit(False))
     attempts = F.array(*(_cut_of_kind(kind, seed, lossless) for kind in kinds))

@@ -1,19 +1,21 @@
 """Builds the fill-in-the-middle dataset of many repositories, and proves it usable."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gapsmith.functions.completions import scores
 from gapsmith.operators import datapoints, mapping as mappings, suites
 from gapsmith.operators.bands import band_of, length_bands
-from gapsmith.operators.mapping import NAME_KEY, TEST_KEY
+from gapsmith.operators.mapping import FILE_PARTS, NAME_KEY, TEST_KEY
 from gapsmith.operators.prompts import prompted_problems
 from gapsmith.operators.repos import validate_checkouts
-from gapsmith.operators.skew import broadcast_if_few, lookup_join, salted_join
+from gapsmith.operators.skew import broadcast_if_few, lookup_join, salted_join, with_bundles
 from gapsmith.operators.spans import span_lists
 from gapsmith.plans.ingest import ingest_mapping
 from gapsmith.plans.outcome import Outcome, set_aside, write_result
-from gapsmith.session import side_by_side, staged
+from gapsmith.session import partitions_for, side_by_side, staged, work_folder
 from gapsmith.sources.csv import CSV, GZIPPED_CSV, flattened
 from gapsmith.sources.store import COMPACT_PARQUET, publish, published_path, read_published
 
@@ -23,6 +25,32 @@ DATASET_COLUMNS = (
 )
 # Repositories are broadcast up to this many, some tens of megabytes, and joined by a shuffle beyond.
 _BROADCAST_REPOS = 500_000
+# What a task sorts without a spill: code, whose tokens take tens of times its room, and whole files.
+_TASK_CODE_BYTES, _TASK_FILE_BYTES = 4 << 20, 64 << 20
+# The identifiers of one source file stay together up to this size, which is that of a Parquet page.
+_BUNDLE_BYTES = 1 << 20
+# What an identifier is reckoned to hold besides its file: its keys and its cuts.
+_CUT_BYTES = 500
+
+
+class _Files(NamedTuple):
+    """Stored identifiers with their ``file_bytes``, and the partitions that their code and their files need."""
+
+    rows: DataFrame
+    code_partitions: int
+    file_partitions: int
+
+
+def _staged_files(identifiers: DataFrame) -> _Files:
+    spark, sizes = identifiers.sparkSession, Observation()
+    rows = identifiers.withColumn("file_bytes", sum(map(F.octet_length, FILE_PARTS), F.lit(_CUT_BYTES).cast("long")))
+    totals = {"code": F.octet_length("header") + F.octet_length("body"), "files": "file_bytes"}
+    rows = rows.observe(sizes, *(F.zeroifnull(F.sum(size)).alias(name) for name, size in totals.items()))
+    return _Files(
+        write_result(rows, work_folder(spark, "files"), COMPACT_PARQUET).rows,
+        partitions_for(spark, sizes.get["code"], _TASK_CODE_BYTES),
+        partitions_for(spark, sizes.get["files"], _TASK_FILE_BYTES),
+    )
 
 
 def _judged_rows(mapping: DataFrame, checkouts: DataFrame) -> DataFrame:
@@ -46,17 +74,23 @@ def _repo_facts(cut: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _described(files: DataFrame, cuts: DataFrame, accepted: DataFrame, pages: DataFrame | None) -> DataFrame:
+def _described(files: _Files, cuts: DataFrame, accepted: DataFrame, pages: DataFrame | None) -> DataFrame:
     """Each distinct file with its ``cuts``, the facts of its repository and any ``pages`` of tests.
 
-    This is the only shuffle of whole files. The facts are joined to bare names first, so that a list
-    of tests only takes part in the last join.
+    This is the only shuffle of whole files. Without tests, the identifiers of a source file stay side by
+    side, so the text that they all repeat compresses in the shuffle and in every output. With tests, rows
+    go by name, and the facts are joined to bare names first, so that a list only takes part in the last join.
     """
-    by_name = lookup_join(cuts.select(*NAME_KEY).distinct(), _repo_facts(cuts, accepted), ["repo_id"], NAME_KEY)
-    if pages is not None:
-        by_name = by_name.join(suites.whole_suites(pages), list(NAME_KEY))
-    parts = files.drop("identifier_id").unionByName(cuts.drop("lengths"), allowMissingColumns=True)
-    return salted_join(parts, by_name, NAME_KEY, ["fingerprint"], "inner", will_grow=True, in_parts=True)
+    parts = files.rows.drop("identifier_id").unionByName(cuts.drop("lengths"), allowMissingColumns=True)
+    facts = _repo_facts(cuts, accepted)
+    options = {"how": "inner", "will_grow": True, "in_parts": True, "partitions": files.file_partitions}
+    if pages is None:
+        parts = with_bundles(parts, ["repo_id", "import_filepath"], ["fingerprint"], "file_bytes", _BUNDLE_BYTES)
+        keys, options["salt"] = ["repo_id"], "bundle"
+    else:
+        by_name = lookup_join(cuts.select(*NAME_KEY).distinct(), facts, ["repo_id"], NAME_KEY)
+        keys, facts = NAME_KEY, by_name.join(suites.whole_suites(pages), list(NAME_KEY))
+    return salted_join(parts.drop("file_bytes"), facts, keys, ["fingerprint"], **options)
 
 
 def _dataset_rows(described_files: DataFrame) -> DataFrame:
@@ -83,14 +117,14 @@ def build_dataset(
     ``<output>/dataset_csv``, and unusable rows to ``<output>/rejected_rows``. ``middle_length`` is
     null for a middle outside the usual band of its kind in its repository, and ``drop_outliers``
     leaves those rows out. ``lossless`` keeps the two line breaks that a cut by lines would lose.
-    Each row holds a whole source file, so the dataset's CSV files are gzipped unless ``plain_csv`` is set.
+    Each row holds a whole source file, so all CSV files are gzipped unless ``plain_csv`` is set.
 
     Every row lists all ``tests`` of its name, so m identifiers of one name with n tests hold m times n of
     them. With ``shared_tests`` the rows have no such list. Each name's tests are stored once instead, as
     pages in ``<output>/suites`` and ``<output>/suites_csv`` under the repository, path and name that the
     rows have too. ``suites.with_tests`` looks them up for the rows that need them.
     """
-    figures = {}
+    figures, csv_format = {}, CSV if plain_csv else GZIPPED_CSV
     if isinstance(mapping, str):
         ingested = ingest_mapping(repos.sparkSession, mapping, output)
         mapping, figures["malformed"] = ingested.rows, ingested.figures["malformed"]
@@ -101,13 +135,15 @@ def build_dataset(
         judged = staged(_judged_rows(mapping, checkouts), "rows")
         pages = suites.suite_pages(judged.where(is_usable))
         if shared_tests:
-            publish(flattened(publish(pages, f"{output}/suites")), f"{output}/suites_csv", CSV)
+            publish(flattened(publish(pages, f"{output}/suites")), f"{output}/suites_csv", csv_format)
         return pages, set_aside(judged.where(~is_usable), f"{output}/rejected_rows")
 
     # Only headers and bodies go through the analysis. The text around them waits until the cuts are known.
-    def cut_files() -> tuple[DataFrame, DataFrame]:
-        files = staged(mappings.thinned_identifiers(mapping.join(accepted, "repo_id", "left_semi")), "files")
-        cut = datapoints.with_cuts(files, seed=seed, keep=NAME_KEY, lossless=lossless)
+    def cut_files() -> tuple[_Files, DataFrame]:
+        files = _staged_files(mappings.thinned_identifiers(mapping.join(accepted, "repo_id", "left_semi")))
+        cut = datapoints.with_cuts(
+            files.rows, seed=seed, keep=NAME_KEY, lossless=lossless, partitions=files.code_partitions
+        )
         return files, staged(cut.withColumn("lengths", datapoints.middle_lengths()).drop("body"), "cuts")
 
     (pages, figures["rejected_rows"]), (files, cuts) = side_by_side(repos.sparkSession, judge_rows, cut_files)
@@ -116,7 +152,7 @@ def build_dataset(
     if drop_outliers:
         rows = rows.where(F.isnotnull("middle_length"))
     dataset = write_result(rows, f"{output}/dataset", COMPACT_PARQUET)
-    publish(flattened(dataset.rows), f"{output}/dataset_csv", CSV if plain_csv else GZIPPED_CSV)
+    publish(flattened(dataset.rows), f"{output}/dataset_csv", csv_format)
     return dataset.noting(**figures, **parsing.get)
 
 

@@ -1,9 +1,12 @@
 """Hot keys are spread without changing results, and plans keep the shape that large inputs need."""
 
 import io
+import random
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from gapsmith.operators import skew
 from gapsmith.operators.numbering import with_positions
 from gapsmith.plans import build
 from gapsmith.queries import corpus, dataset, evaluation
-from tests.support import assert_same_rows, mapping_row, repo_row, rows, table
+from tests.support import arrow_table, assert_same_rows, mapping_row, repo_row, rows, table
 
 
 def plan_of(frame):
@@ -34,6 +37,14 @@ def no_broadcasts(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+@pytest.fixture
+def two_partitions(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 2)
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def skewed(spark):
     """Half of the rows have the key 0, and a few have none."""
@@ -75,6 +86,54 @@ def test_a_build_shuffles_whole_files_once(spark, tmp_path, monkeypatch, no_broa
     assert sum(shuffles_of(frame, "file_prefix") for frame in written) == 1
 
 
+@pytest.mark.parametrize("shared_tests", [False, True])
+def test_a_build_sorts_more_code_in_more_tasks(spark, tmp_path, monkeypatch, two_partitions, shared_tests):
+    plans = {}
+
+    def noting(write):
+        def noted(frame, place, *arguments):
+            plans[place.rpartition("/")[2]] = plan_of(frame)
+            return write(frame, place, *arguments)
+
+        return noted
+
+    for name in ("staged", "write_result"):
+        monkeypatch.setattr(build, name, noting(getattr(build, name)))
+    # 10 MB of code in 150 MB of files, which compress to next to nothing.
+    texts = {
+        "identifier_body_content": F.lit("{ run(); /*" + "x" * 5_000 + "*/ }"),
+        "file_prefix_to_identifier": F.repeat(F.lit("\n"), 70_000),
+    }
+    mapping = table(spark, "identifier_tests", [mapping_row(i) for i in range(2_000)]).repartition(8).withColumns(texts)
+    repos = table(spark, "repos", [repo_row(1)])
+    assert build.build_dataset(mapping, repos, str(tmp_path), shared_tests=shared_tests).figures["rows"] == 4_000
+    for step in ("cuts", "dataset"):
+        assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plans[step]) == ["3"]
+    written = [pq.read_metadata(path).num_rows for path in tmp_path.glob("dataset/*/part-*")]
+    assert len(written) == 3 and max(written) < 2_000
+
+
+def test_a_larger_input_has_its_tokens_sorted_by_more_tasks(spark, tmp_path, two_partitions):
+    # Made-up bodies, whose comments of random digits fill about 20 MB of files.
+    pick, folder = random.Random(1), tmp_path / "odd name 100%" / "identifier_tests.parquet"
+    folder.mkdir(parents=True)
+    for i in range(100):
+        record = mapping_row(i, f"{{ run(); /*{pick.randbytes(50_000).hex()}*/ }}")
+        pq.write_table(arrow_table("identifier_tests", [record]), folder / f"{i}.parquet", compression="none")
+    calls = dataset.call_spans(spark, str(folder.parent))
+    assert re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(calls)) == ["3"]
+    assert [call["span_text"] for call in rows(calls)] == ["run()"] * 100
+
+
+def test_bundles_keep_small_keys_whole_and_spread_a_crowded_one(skewed):
+    sized = skewed.withColumn("size", F.lit(3))
+    bundled = skew.with_bundles(sized, ["key"], ["id"], "size", 300)
+    assert_same_rows(rows(bundled.drop("bundle")), rows(sized))
+    bundles = rows(bundled.groupBy("key", "bundle").count())
+    assert Counter(bundle["key"] for bundle in bundles) == {0: 10, None: 1, **dict.fromkeys(range(1, 50), 1)}
+    assert max(bundle["count"] for bundle in bundles) < 150
+
+
 def test_tiled_join_and_group_sizes_equal_their_plain_forms(skewed, no_broadcasts):
     other = skewed.where("id BETWEEN 980 AND 1020").withColumnRenamed("id", "other_id")
     assert_same_rows(

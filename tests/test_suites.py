@@ -1,10 +1,12 @@
 """The tests of a name as pages, and datasets that refer to them."""
 
 import gzip
+import json
 import random
 from collections import defaultdict
 from pathlib import Path
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -109,6 +111,35 @@ def test_a_dataset_with_shared_tests_is_stored_compactly(shared):
     assert {path.suffix for path in shared[1].glob("dataset_csv/*/part-*")} == {".gz"}
 
 
+def test_the_csv_copy_of_the_suites_is_gzipped_and_whole(spark, shared):
+    files = list(shared[1].glob("suites_csv/*/part-*"))
+    assert {file.suffix for file in files} == {".gz"}
+    pages = pd.concat(map(pd.read_csv, files))
+    stored = {page["import_name"]: page["tests"] for page in rows(read_published(spark, f"{shared[1]}/suites"))}
+    assert dict(zip(pages["import_name"], map(json.loads, pages["tests"]))) == stored
+
+
+def test_the_identifiers_of_a_source_file_share_the_room_of_its_text(spark, tmp_path):
+    # Made-up files: eight functions behind a comment of random digits, which compress only against a copy.
+    pick, records = random.Random(5), []
+    definitions = [f"function f{i}() {{ run(); }}" for i in range(8)]
+    for file in range(10):
+        comment = f"// {pick.randbytes(10_000).hex()}\n"
+        records += [
+            mapping_row(
+                8 * file + i,
+                header=f"function f{i}() ",
+                import_filepath=f"{file}.ts",
+                file_prefix_to_identifier=comment + "".join(definitions[:i]),
+                file_suffix_to_identifier="".join(definitions[i + 1 :]),
+            )
+            for i in range(8)
+        ]
+    inputs = table(spark, "identifier_tests", pick.sample(records, 80)), table(spark, "repos", [repo_row(1)])
+    assert build_dataset(*inputs, str(tmp_path), shared_tests=True).figures["rows"] == 160
+    assert sum(path.stat().st_size for path in tmp_path.glob("dataset/*/part-*")) < 2 * 10 * 10_000
+
+
 def test_a_verification_plan_writes_less_than_the_code_of_its_datapoints(spark, tmp_path, monkeypatch):
     prefix = "".join(f"import {{ part{i} }} from './parts/part{i}';\n" for i in range(1_000))
     mapping = [mapping_row(i, file_prefix_to_identifier=prefix) for i in range(20)]
