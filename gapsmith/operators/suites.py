@@ -19,11 +19,11 @@ _BROADCAST_NAMES = 1_000_000
 
 
 def _sorted_tests() -> Column:
-    return F.sort_array(F.collect_list(F.struct(*TEST_KEY))).alias("tests")
+    return F.sort_array(F.collect_set(F.struct(*TEST_KEY))).alias("tests")
 
 
 def _single_pages(pairs: DataFrame) -> DataFrame:
-    suites = pairs.groupBy(*NAME_KEY).agg(F.count("*").alias("test_count"), _sorted_tests())
+    suites = pairs.groupBy(*NAME_KEY).agg(_sorted_tests()).withColumn("test_count", F.size("tests").cast("long"))
     return suites.select(*NAME_KEY, F.lit(0).alias("page_no"), F.lit(1).alias("page_count"), "test_count", "tests")
 
 
@@ -48,10 +48,10 @@ def suite_pages(pairs: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     sizes = pairs.groupBy(name_hash.alias("crowded")).count()
     crowded, count = checkpointed_with(sizes.where(F.col("count") > page_size).drop("count"), F.count("*"))
     if not count:
-        return _single_pages(pairs.distinct())
+        return _single_pages(pairs)
     crowded = F.broadcast(crowded) if count <= _BROADCAST_NAMES else crowded
-    few, many = (pairs.join(crowded, name_hash == F.col("crowded"), how).distinct() for how in ("anti", "semi"))
-    return _single_pages(few).union(_ranged_pages(many, page_size))
+    few, many = (pairs.join(crowded, name_hash == F.col("crowded"), how) for how in ("anti", "semi"))
+    return _single_pages(few).union(_ranged_pages(many.distinct(), page_size))
 
 
 def whole_suites(pages: DataFrame) -> DataFrame:
@@ -77,10 +77,13 @@ def verification_plan(datapoints: DataFrame, pages: DataFrame) -> DataFrame:
 
     Running a file once per datapoint is what checking completions by execution costs. Datapoints are counted
     per name before they meet its suite, so the work is linear in both however many namesakes there are.
+    A name has one first page, so only the later pages of long suites need a salted join.
     """
     file_key = ["repo_id", "test_filepath"]
     per_name = datapoints.groupBy(*NAME_KEY).agg(F.count("*").alias("datapoints"))
-    pairs = salted_join(pages, per_name, NAME_KEY, ["page_no"], "inner").select("*", F.inline("tests"))
+    is_first = F.col("page_no") == 0
+    later = salted_join(pages.where(~is_first), per_name, NAME_KEY, ["page_no"], "inner")
+    pairs = pages.where(is_first).join(per_name, list(NAME_KEY)).unionByName(later).select("*", F.inline("tests"))
     tests = pairs.select("repo_id", *TEST_KEY).distinct().groupBy(*file_key).agg(F.count("*").alias("tests"))
     return (
         pairs.select(*NAME_KEY, "test_filepath", "datapoints")

@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from gapsmith.operators import skew
+from gapsmith.operators import skew, suites
+from gapsmith.operators.mapping import mapped_tests
 from gapsmith.operators.numbering import with_positions
 from gapsmith.plans import build
 from gapsmith.queries import corpus, dataset, evaluation
@@ -134,6 +135,15 @@ def test_bundles_keep_small_keys_whole_and_spread_a_crowded_one(skewed):
     assert max(bundle["count"] for bundle in bundles) < 150
 
 
+def test_short_suites_lose_their_repeats_in_the_shuffle_that_collects_them(spark):
+    names = [None, "", "a"]
+    records = [mapping_row(i, import_name=f"f{i % 2_000}", test_name=names[i % 3]) for i in range(18_000)]
+    pages = suites.suite_pages(mapped_tests(table(spark, "identifier_tests", records)))
+    assert plan_of(pages).count("- Exchange ") == 1
+    found = [(page["test_count"], [test["test_name"] for test in page["tests"]]) for page in rows(pages)]
+    assert found == [(3, names)] * 2_000
+
+
 def test_tiled_join_and_group_sizes_equal_their_plain_forms(skewed, no_broadcasts):
     other = skewed.where("id BETWEEN 980 AND 1020").withColumnRenamed("id", "other_id")
     assert_same_rows(

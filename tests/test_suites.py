@@ -105,6 +105,15 @@ def test_verification_plan_worked_out_by_hand(spark, shared):
     assert {tuple(row.values()) for row in rows(plan)} == expected
 
 
+def test_a_verification_plan_salts_only_later_pages_and_counts_their_names_once(spark, shared, monkeypatch):
+    salted, join = [], suites.salted_join
+    monkeypatch.setattr(suites, "salted_join", lambda pages, *rest: salted.append(pages) or join(pages, *rest))
+    plan = suites.verification_plan(shared[0], suites.suite_pages(mapped_tests(namesakes(spark, 100)[0]), 30))
+    expected = {(1, "0.ts", 50, 2, 202), (1, "1.ts", 50, 1, 200), (1, None, 1, 1, 2)}
+    assert {tuple(row.values()) for row in rows(plan)} == expected
+    assert sorted(page["page_no"] for pages in salted for page in rows(pages)) == [1, 2, 3]
+
+
 def test_a_dataset_with_shared_tests_is_stored_compactly(shared):
     tables = [pq.read_metadata(path) for path in shared[1].glob("dataset/*/part-*")]
     assert {each.row_group(0).column(0).compression for each in tables if each.num_rows} == {"ZSTD"}
